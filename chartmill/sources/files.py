@@ -1,0 +1,56 @@
+"""The few file operations that DataFrames lack, on any file system that Spark can reach."""
+
+from uuid import uuid4
+
+from pyspark.sql import SparkSession
+
+
+def _resolve(spark: SparkSession, location: str):
+    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
+
+
+def exists(spark: SparkSession, location: str) -> bool:
+    """Whether a file or folder is there."""
+    file_system, path = _resolve(spark, location)
+    return file_system.exists(path)
+
+
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names of a folder's children; none if the folder is missing."""
+    file_system, path = _resolve(spark, folder)
+    if not file_system.exists(path):
+        return []
+    return sorted(child.getPath().getName() for child in file_system.listStatus(path))
+
+
+def read_text(spark: SparkSession, location: str) -> str:
+    """The content of a small UTF-8 file."""
+    file_system, path = _resolve(spark, location)
+    stream = file_system.open(path)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
+def create_text(spark: SparkSession, location: str, text: str) -> None:
+    """Create a small UTF-8 file that appears whole or not at all; never replace an existing one."""
+    file_system, path = _resolve(spark, location)
+    draft = path.suffix(f".{uuid4().hex}.draft")
+    stream = file_system.create(draft, False)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+    if file_system.exists(path) or not file_system.rename(draft, path):
+        raise FileExistsError(location)
+
+
+def create_session_folder(spark: SparkSession, parent: str) -> str:
+    """Create a new folder inside `parent`. That folder alone goes when the application ends."""
+    folder = f"{parent.rstrip('/')}/chartmill-{uuid4().hex}"
+    file_system, path = _resolve(spark, folder)
+    file_system.mkdirs(path)
+    file_system.deleteOnExit(path)
+    return folder

@@ -1,0 +1,40 @@
+"""Intermediate results in the cluster's shared folder, where they outlive lost executors."""
+
+import tempfile
+
+from pyspark.sql import Column, DataFrame, SparkSession
+
+from chartmill.sources import files
+
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
+
+
+def scratch_folder(spark: SparkSession) -> str:
+    """A new, empty folder under `spark.checkpoint.dir` that lasts as long as the application."""
+    context = spark.sparkContext
+    shared = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    if not shared:
+        if not context.master.startswith("local"):
+            raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="chartmill-"))
+        shared = context.getCheckpointDir()
+    return files.create_session_folder(spark, shared)
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute the rows once, as a Parquet table that later steps read.
+
+    This cuts the lineage like `checkpoint()`. In addition each reader scans only the columns it
+    needs, and Spark learns the true size of the table when it plans a join.
+    """
+    spark = rows.sparkSession
+    location = f"{scratch_folder(spark)}/rows"
+    rows.write.parquet(location)
+    return spark.read.schema(rows.schema).parquet(location)
+
+
+def materialize_measured(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
+    """Like `materialize`, and also return some aggregates of the rows, such as their number."""
+    stored = materialize(rows)
+    named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
+    return stored, stored.agg(*named).first().asDict()

@@ -30,6 +30,11 @@ def in_units(value: Column | str, per_one: int) -> Column:
     return F.rint(_column(value).cast("double") * per_one).cast("long")
 
 
+def clamped(value: Column | str, low: float, high: float) -> Column:
+    """The value, or the bound that it lies beyond."""
+    return F.least(F.greatest(value, F.lit(low)), F.lit(high))
+
+
 def total(value: Column | str) -> Column:
     """Aggregate: a sum that is 0, rather than null, without values."""
     return F.coalesce(F.sum(value), F.lit(0))

@@ -7,10 +7,11 @@ from pyspark.sql import types as T
 # The spellings of a missing value. "NA" is not among them: it is a market.
 NULL_TOKENS = ("", "NaN", "nan", "NULL", "null", "None")
 
+# A quote protects commas and line breaks only at the start of a field; elsewhere it is text.
 # The quantifiers are possessive, so a long field neither backtracks nor overflows the stack.
-_QUOTED = r'"(?:[^"]++|"")*+"'
-_FIELD = rf"(?:{_QUOTED})?+(?:[^,\r\n]++|\r(?!\n))*+"
-_RECORD = rf"(?=[^\r\n]|\r(?!\n)){_FIELD}(?:,{_FIELD})*+"
+_QUOTED = r'(?:"[^"]*+")++'
+_RECORD = rf'(?:[^"\r\n]++|(?<![^,\n]){_QUOTED}|"|\r(?!\n))++'
+_FIELD = rf"(?:{_QUOTED})?+[^,]*+"
 
 # What a field must look like to have each type; the group is the part that is cast.
 # Spark's casts alone are more lenient: they take "2024" for a date and "y" for a boolean.
@@ -37,7 +38,8 @@ def csv_fields(record: Column | str) -> Column:
 def unquoted(field: Column) -> Column:
     """The text that a CSV field stands for."""
     inner = F.substring(field, 2, F.length(field) - 2)
-    return F.when(field.like('"%"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+    is_quoted = field.startswith('"') & field.endswith('"') & (field != '"')
+    return F.when(is_quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
 def typed(text: Column, data_type: T.DataType) -> Column:

@@ -4,10 +4,11 @@ from functools import partial
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chartmill.concurrency import run_together
+from chartmill.functions.numbers import clamped
 from chartmill.learning.splits import is_train, split_of_track
 from chartmill.model import SOUND_FEATURES
 from chartmill.operators.combining import stacked_by
@@ -47,8 +48,7 @@ def learn_missing_audio(tracks: DataFrame, **groupings: DataFrame) -> DataFrame:
     fits = [partial(learner.fit, examples.where(is_train())) for learner in learners]
     for model in run_together(tracks.sparkSession, *fits):
         estimate = model.getPredictionCol()
-        clamped = F.least(F.greatest(estimate, F.lit(0.0)), F.lit(1.0))
-        examples = model.transform(examples).withColumn(estimate, clamped)
+        examples = model.transform(examples).withColumn(estimate, clamped(estimate, 0.0, 1.0))
     return examples.drop("features")
 
 
@@ -65,7 +65,7 @@ def _group_evidence(
     members = stacked_by("grouping", groups).where(F.isnotnull("group")).join(tracks, "track_id")
     members = materialize(members.withColumn("fold", fold))
 
-    def in_other_folds(column: str):
+    def in_other_folds(column: str) -> Column:
         return F.sum(column).over(Window.partitionBy("grouping", "group")) - F.col(column)
 
     deviations = [

@@ -5,23 +5,25 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from chartmill.analytics.base import Charts
+from chartmill.functions.numbers import clamped
 from chartmill.learning.splits import is_train, split_of_track
-from chartmill.model import MEASURES, TOP_TEN
+from chartmill.model import CHART_SIZE, MEASURES, MOVEMENTS, TOP_TEN
 from chartmill.sources.scratch import materialize_measured
 
 HORIZON_DAYS = 28
+MIDDLING_POPULARITY = 50
 
 _RESULT = ("track_id", "market", "debut_date", "debut_rank", "label", "split")
 
 
-def learn_top_ten_breakout(charts: Charts, horizon_days: int = HORIZON_DAYS) -> DataFrame:
+def learn_top_ten_breakout(facts: DataFrame, horizon_days: int = HORIZON_DAYS) -> DataFrame:
     """Per debut below the top ten: whether it got there in time, and the modelled probability.
 
-    The model is a logistic regression on what was known at the end of the debut day.
+    The facts must have their movements. The model is a logistic regression on what was known at
+    the end of the debut day.
     """
     examples, sizes = materialize_measured(
-        _debuts(charts, horizon_days).select(*_RESULT, _features().alias("features")),
+        _debuts(facts, horizon_days).select(*_RESULT, _features().alias("features")),
         n_train=F.count_if(is_train()),
         n_breakouts=F.count_if(is_train() & F.col("label")),
     )
@@ -36,12 +38,13 @@ def learn_top_ten_breakout(charts: Charts, horizon_days: int = HORIZON_DAYS) ->
     return model.transform(examples).select(*_RESULT, chance)
 
 
-def _debuts(charts: Charts, horizon_days: int) -> DataFrame:
+def _debuts(facts: DataFrame, horizon_days: int) -> DataFrame:
     """Each debut below the top ten, with the track's debuts elsewhere up to the same day."""
     day = F.col("snapshot_date")
     so_far = Window.partitionBy("track_id").orderBy("debut_date")
+    in_time = F.datediff("breakout_date", "debut_date") <= horizon_days
     return (
-        charts.facts.groupBy("track_id", "market")
+        facts.groupBy("track_id", "market")
         .agg(
             F.min(day).alias("debut_date"),
             *[F.min_by(measure, day).alias(measure) for measure in MEASURES],
@@ -51,28 +54,30 @@ def _debuts(charts: Charts, horizon_days: int) -> DataFrame:
         .withColumns(
             {
                 "n_markets": F.count("*").over(so_far),
-                "best_debut": F.min("debut_rank").over(so_far),
+                "days_around": F.datediff("debut_date", F.min("debut_date").over(so_far)),
                 "known_popularity": F.avg("popularity").over(so_far),
-                "label": (F.datediff("breakout_date", "debut_date") <= horizon_days).eqNullSafe(True),
+                "label": in_time.eqNullSafe(True),
                 "split": split_of_track(),
             }
         )
         .where(F.col("debut_rank") > TOP_TEN)
-        .join(charts.tracks_with_albums, "track_id")
     )
 
 
 def _features() -> Column:
-    album_age = F.greatest(F.datediff("debut_date", "album_release_date"), F.lit(0))
+    """Rank and popularity count differently for a true newcomer, which has no movement, than for
+    a track that was charting before the feed first showed it."""
+    rank = F.log(F.col("debut_rank") / CHART_SIZE)
+    popularity = F.zeroifnull(F.coalesce("popularity", "known_popularity") - MIDDLING_POPULARITY)
+    is_new = F.isnull("daily_movement").cast("int")
     features = [
-        F.log("debut_rank"),
-        F.log("best_debut"),
+        rank,
+        popularity,
+        is_new,
+        is_new * rank,
+        is_new * popularity,
         F.log("n_markets"),
-        F.coalesce("popularity", "known_popularity", F.lit(50)),
-        F.log1p(album_age),
-        F.zeroifnull("daily_movement"),
-        F.zeroifnull("weekly_movement"),
-        F.isnull("daily_movement"),
-        F.isnull("weekly_movement"),
+        F.log1p("days_around"),
+        *[clamped(F.zeroifnull(movement), -CHART_SIZE, CHART_SIZE) for movement in MOVEMENTS],
     ]
     return F.array(*[feature.cast("double") for feature in features])

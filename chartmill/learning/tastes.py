@@ -1,8 +1,9 @@
 """Grouping markets by how their charts sound."""
 
 from functools import partial
+from itertools import count, islice
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,29 +11,43 @@ from pyspark.sql import functions as F
 from chartmill.analytics.base import Charts
 from chartmill.analytics.sound import market_profiles
 from chartmill.concurrency import run_together
+from chartmill.operators.ranking import numbered
 from chartmill.sources.scratch import materialize_measured
 
-N_STARTS = 4
+N_STARTS = 6
 
 
 def cluster_market_tastes(charts: Charts, k: int = 4, n_starts: int = N_STARTS) -> DataFrame:
     """Each market's sound profile, its k-means `cluster_id` and its `distance` from the centre.
 
-    k-means can settle on a poor grouping, so it is started several times side by side and the
-    tightest outcome is kept. Markets without a complete profile are left out.
+    Markets without a complete profile are left out. With no more than k distinct profiles, each
+    is a cluster of its own.
     """
-    profiles, sizes = materialize_measured(market_profiles(charts).dropna(), n=F.count("*"))
-    if not sizes["n"]:
-        return profiles.withColumns({"cluster_id": F.lit(0), "distance": F.lit(0.0)})
-
+    profiles = market_profiles(charts).dropna()
     axes = profiles.drop("market").columns
+    profiles, sizes = materialize_measured(profiles, n_distinct=F.count_distinct(*axes))
+    if sizes["n_distinct"] <= k:
+        clusters = numbered(profiles.select(axes).distinct(), by=[], order=axes)
+        return profiles.join(clusters, axes).selectExpr(
+            *profiles.columns, "position - 1 AS cluster_id", "double(0) AS distance"
+        )
+
     points = profiles.withColumn("features", array_to_vector(F.array(*axes)))
-    starts = [
-        KMeans(k=k, seed=seed, tol=1e-9, maxIter=1000, predictionCol="cluster_id")
-        for seed in range(n_starts)
-    ]
-    models = run_together(points.sparkSession, *[partial(start.fit, points) for start in starts])
-    best = min(models, key=lambda model: model.summary.trainingCost)
-    centre = F.get(F.lit([centre.tolist() for centre in best.clusterCenters()]), "cluster_id")
+    model = _tightest_clustering(points, k, n_starts)
+    centre = F.get(F.lit([centre.tolist() for centre in model.clusterCenters()]), "cluster_id")
     distance = F.sqrt(sum((F.col(axis) - centre[index]) ** 2 for index, axis in enumerate(axes)))
-    return best.transform(points).drop("features").withColumn("distance", distance)
+    return model.transform(points).drop("features").withColumn("distance", distance)
+
+
+def _tightest_clustering(points: DataFrame, k: int, n_starts: int) -> KMeansModel:
+    """k-means can settle on a poor grouping or leave a cluster empty, so it is started from several
+    seeds side by side."""
+    seeds = count()
+    while True:
+        starts = [
+            KMeans(k=k, seed=seed, tol=1e-9, maxIter=1000, predictionCol="cluster_id")
+            for seed in islice(seeds, n_starts)
+        ]
+        models = run_together(points.sparkSession, *[partial(s.fit, points) for s in starts])
+        if complete := [model for model in models if all(model.summary.clusterSizes)]:
+            return min(complete, key=lambda model: model.summary.trainingCost)

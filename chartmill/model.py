@@ -12,7 +12,8 @@ NO_GENRE = "(none)"
 
 GRAIN = ("track_id", "market", "snapshot_date")
 MARKET_WEEK = ("market", "year", "week")
-MEASURES = ("daily_rank", "daily_movement", "weekly_movement", "popularity")
+MOVEMENTS = ("daily_movement", "weekly_movement")
+MEASURES = ("daily_rank", *MOVEMENTS, "popularity")
 ALBUM_COLUMNS = ("album_name", "album_release_date")
 
 SOUND_FEATURES = ("danceability", "energy", "valence")

@@ -9,14 +9,7 @@ from pyspark.sql import functions as F
 from chartmill.functions.ids import album_id, album_name, content_id
 from chartmill.functions.numbers import total
 from chartmill.functions.text import has_names, split_names
-from chartmill.model import (
-    AUDIO_COLUMNS,
-    GLOBAL_MARKET,
-    GRAIN,
-    MEASURES,
-    USUAL_DURATION_MS,
-    VALID_RANGES,
-)
+from chartmill.model import AUDIO_COLUMNS, GLOBAL_MARKET, GRAIN, USUAL_DURATION_MS, VALID_RANGES
 from chartmill.operators.combining import broadcast_if_small
 from chartmill.operators.ranking import keep_last
 from chartmill.sources.scratch import materialize, materialize_measured
@@ -119,19 +112,20 @@ class CleanFeed:
     alone, in the columns that a reader asks for. `keep` names further columns to hold on every row.
     """
 
-    def __init__(self, feed: DataFrame, keep: Sequence[Column | str] = ()):
+    def __init__(self, feed: DataFrame, keep: Sequence[str] = ()):
         self.feed = feed
-        self._columns = [*MEASURES, has_names("artists").alias("has_artists"), *keep]
+        self._keep = keep
 
     @cached_property
     def rows(self) -> DataFrame:
-        """The clean rows: grain, `row_seq`, measures and the kept columns."""
-        return materialize(clean_rows(self.feed, self._columns))
+        """The clean rows: grain, row_seq, daily_rank, popularity and the kept columns."""
+        columns = ["daily_rank", "popularity", has_names("artists").alias("has_artists")]
+        return materialize(clean_rows(self.feed, [*columns, *self._keep]))
 
     @property
     def entries(self) -> DataFrame:
         """The clean rows that are valid chart entries."""
-        return self.rows.where(is_entry()).select(*GRAIN, *MEASURES)
+        return self.rows.where(is_entry()).drop("row_seq", "has_artists")
 
     @property
     def credited_entries(self) -> DataFrame:

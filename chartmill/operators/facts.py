@@ -12,6 +12,7 @@ from chartmill.functions.ids import album_id, surrogate_key
 from chartmill.functions.measures import chart_points
 from chartmill.functions.text import has_names, join_names, split_names
 from chartmill.model import GRAIN
+from chartmill.sources.scratch import materialize
 
 RUNNING_MEASURES = ("days_on_chart", "peak_rank", "n_countries_charted")
 FACT_MEASURES = (
@@ -67,9 +68,14 @@ def with_track_links(tracks: DataFrame) -> DataFrame:
 
 
 def track_links(first_rows: DataFrame) -> DataFrame:
-    """The same keys, straight from one wide feed row per track."""
+    """The same keys, straight from one wide feed row per track.
+
+    They are written down, or Spark would push a later test for nulls, with all its hashing, onto
+    every row of the feed.
+    """
     names = F.when(has_names("artists"), join_names(split_names("artists"))).alias("artist_names")
-    return with_track_links(first_rows.select("track_id", album_id().alias("album_id"), names))
+    tracks = with_track_links(first_rows.select("track_id", album_id().alias("album_id"), names))
+    return materialize(tracks.drop("album_id", "artist_names"))
 
 
 def build_facts(entries: DataFrame, linked_tracks: DataFrame) -> DataFrame:

@@ -57,8 +57,13 @@ def label_artists_from_log(artists: DataFrame, log: DataFrame) -> DataFrame:
 
 
 def fill_artists_from_tracks(artists: DataFrame, credits: DataFrame, tracks: DataFrame) -> DataFrame:
-    """Give each unlabelled artist the commonest genre of its tracks."""
-    labelled = tracks.where(F.isnotnull("genre")).select("track_id", "genre")
+    """Give each unlabelled artist the commonest genre of its tracks.
+
+    A genre that a track got from an artist has no vote, or every rerun would spread it further.
+    """
+    has_own_genre = F.isnotnull("genre") & ~F.col("source").eqNullSafe("artist")
+    tracks = with_text_columns(tracks, "genre", "source")
+    labelled = tracks.where(has_own_genre).select("track_id", "genre")
     votes = credits.join(labelled, "track_id").groupBy("artist_id")
     labels = votes.agg(commonest_genre().alias("genre"))
     return _apply(artists, "artist_id", labels, "tracks", overwrite=False)
@@ -66,7 +71,7 @@ def fill_artists_from_tracks(artists: DataFrame, credits: DataFrame, tracks: Dat
 
 def fill_tracks_from_artists(tracks: DataFrame, credits: DataFrame, artists: DataFrame) -> DataFrame:
     """Give each unlabelled track the genre of its earliest-listed labelled artist, the `donor`."""
-    labelled = artists.where(F.isnotnull("genre")).select("artist_id", "genre")
+    labelled = with_text_columns(artists, "genre").select("artist_id", "genre").dropna()
     offer = F.struct("genre", F.col("artist_name").alias("donor"))
     labels = (
         credits.join(labelled, "artist_id")

@@ -16,7 +16,7 @@ STATUS_OK = 200
 EQUAL_NAME_SCORE = 1.0
 PARTIAL_NAME_SCORE = 0.8
 
-_ENVELOPE = "body struct<artists: struct<items: array<string>>>, is_complete boolean"
+_ENVELOPE = "bodies array<struct<artists: struct<items: array<string>>>>, is_complete boolean"
 _ITEM = "name string, genres array<string>"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
@@ -24,12 +24,14 @@ _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 def _search_results(body: Column) -> Column:
     """The items of a response as JSON texts; null unless the whole body is valid JSON.
 
-    Spark returns whatever it could read of broken JSON. The body is therefore followed by a
-    marker, which the parser reaches only if everything before it was sound.
+    Spark returns whatever it could read of broken JSON and overlooks trailing text. The body is
+    therefore made the only element of a list and followed by a marker, which the parser reaches
+    only if everything before it was sound.
     """
-    wrapped = F.concat(F.lit('{"body":'), body, F.lit(',"is_complete":true}'))
+    wrapped = F.concat(F.lit('{"bodies":['), body, F.lit('],"is_complete":true}'))
     envelope = F.from_json(wrapped, _ENVELOPE, _STRICT_JSON)
-    return F.when(envelope["is_complete"], envelope["body"]["artists"]["items"])
+    is_sound = envelope["is_complete"] & (F.array_size(envelope["bodies"]) == 1)
+    return F.when(is_sound, F.get(envelope["bodies"], 0)["artists"]["items"])
 
 
 def deciding_responses(responses: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from chartmill.functions.numbers import percent, total, weighted_mean
 from chartmill.functions.text import join_names
-from chartmill.model import AUDIO_COLUMNS, NO_GENRE
+from chartmill.model import AUDIO_COLUMNS, MOVEMENTS, NO_GENRE
 from chartmill.operators.combining import aggregate_each, stacked, stacked_by
 from chartmill.operators.ranking import numbered, with_running_total
 
@@ -18,7 +18,7 @@ Bounds = tuple[float, float]
 # given the date); a movement is missing because the entry is new (missing not at random).
 MISSING_CLASSES = {
     **dict.fromkeys(AUDIO_COLUMNS, "MAR"),
-    **dict.fromkeys(("daily_movement", "weekly_movement"), "MNAR"),
+    **dict.fromkeys(MOVEMENTS, "MNAR"),
 }
 UNEXPLAINED = "review"
 

@@ -37,7 +37,9 @@ def keep_last(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataF
     """
     values = [field for field in rows.schema if field.name not in by]
     if len(order) == 1 and all(isinstance(field.dataType, _FIXED_WIDTH) for field in values):
-        return rows.groupBy(*by).agg(*[F.max_by(v.name, *order).alias(v.name) for v in values])
+        names = [field.name for field in values]
+        latest = [F.max(name) if name in order else F.max_by(name, *order) for name in names]
+        return rows.groupBy(*by).agg(*latest).toDF(*by, *names)
     return keep_first(rows, by, [F.desc(column) for column in order])
 
 

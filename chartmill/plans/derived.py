@@ -15,12 +15,11 @@ from chartmill.concurrency import run_together
 from chartmill.functions.ids import album_name
 from chartmill.functions.measures import chart_points, credit_weight
 from chartmill.functions.text import join_names, split_names
-from chartmill.model import ALBUM_COLUMNS, SOUND_FEATURES
+from chartmill.model import ALBUM_COLUMNS, GRAIN, MEASURES, MOVEMENTS, SOUND_FEATURES
 from chartmill.operators import cleaning, genres, lookups
 from chartmill.operators.catalogue import classify_catalogue
 from chartmill.operators.dimensions import dim_date
 from chartmill.operators.facts import daily_reach, with_market_history
-from chartmill.operators.keywords import KeywordRules
 from chartmill.sources.inputs import Inputs
 from chartmill.sources.scratch import materialize
 
@@ -32,17 +31,12 @@ class DerivedTables:
         self.inputs = inputs
         self.clean = cleaning.CleanFeed(inputs.feed, keep)
 
-    @cached_property
-    def rules(self) -> KeywordRules:
-        """The genre rules."""
-        return KeywordRules(self.inputs.genre_rules)
-
     @cached_property
     def catalogue(self) -> DataFrame:
         """The classified catalogue. The feed is cleaned meanwhile, as every reader needs both."""
         classified, _ = run_together(
             self.inputs.spark,
-            lambda: materialize(classify_catalogue(self.inputs.catalogue, self.rules)),
+            lambda: materialize(classify_catalogue(self.inputs.catalogue, self.inputs.genre_rules)),
             lambda: self.clean.credits,
         )
         return classified
@@ -58,7 +52,7 @@ class DerivedTables:
     def complete_log(self) -> DataFrame:
         """The lookup log, with a row for every artist that it lacked."""
         log = self.inputs.lookup_log
-        answers = lookups.classify_responses(self.inputs.lookup_responses, self.rules)
+        answers = lookups.classify_responses(self.inputs.lookup_responses, self.inputs.genre_rules)
         pending = lookups.pending_artists(cleaning.extract_artists(self.clean.credits), log)
         added = lookups.match_artists(pending, answers).withColumn("log_seq", F.lit(0))
         return log.unionByName(added, allowMissingColumns=True)
@@ -80,25 +74,26 @@ class DerivedTables:
         artists = self.artists
         return self._with_genres(cleaning.extract_tracks(self.clean.first_rows), artists)
 
-    @property
-    def normalized(self) -> dict[str, DataFrame]:
-        """The seven normalized tables after all genre passes. The album columns must be kept."""
-        tracks, clean = self.tracks, self.clean
-        return {
-            "calendar": dim_date(clean.rows),
-            "markets": clean.rows.select("market").distinct(),
-            "albums": cleaning.extract_albums(clean.rows),
-            "tracks": materialize(tracks),
-            "artists": self.artists,
-            "credits": clean.credits,
-            "entries": clean.entries,
-        }
-
     def _with_genres(self, tracks: DataFrame, artists: DataFrame) -> DataFrame:
         labelled = genres.label_tracks_from_catalogue(tracks, self.catalogue)
         return genres.fill_tracks_from_artists(labelled, self.clean.credits, artists)
 
 
+def normalized_tables(inputs: Inputs) -> dict[str, DataFrame]:
+    """The seven normalized tables after all three genre passes, with no staging in between."""
+    derived = DerivedTables(inputs, keep=[*MOVEMENTS, *ALBUM_COLUMNS])
+    tracks, clean = materialize(derived.tracks), derived.clean
+    return {
+        "calendar": dim_date(clean.rows),
+        "markets": clean.rows.select("market").distinct(),
+        "albums": cleaning.extract_albums(clean.rows),
+        "tracks": tracks,
+        "artists": derived.artists,
+        "credits": clean.credits,
+        "entries": clean.entries.select(*GRAIN, *MEASURES),
+    }
+
+
 class FeedCharts(Charts):
     """The charts as they follow from the raw inputs."""
 
@@ -164,4 +159,4 @@ class FeedCharts(Charts):
 
     def _labelled(self, table: DataFrame, key: str) -> DataFrame:
         labelled = table.where(F.isnotnull("genre")).select(key, "genre")
-        return genres.with_macro_genre(labelled, key, self._derived.rules)
+        return genres.with_macro_genre(labelled, key, self._derived.inputs.genre_rules)

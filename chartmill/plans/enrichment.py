@@ -4,7 +4,7 @@ Every pass publishes one release and can be repeated without changing its outcom
 label something also leave `genre_coverage`, the distribution of genres over tracks and artists.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +14,7 @@ from chartmill.operators.catalogue import classify_catalogue
 from chartmill.operators.combining import side_by_side, stacked_by
 from chartmill.operators.keywords import KeywordRules
 from chartmill.operators.profiling import genre_distribution, row_count
+from chartmill.sources.inputs import Inputs
 from chartmill.sources.scratch import materialize
 from chartmill.sources.store import Release, Store
 
@@ -72,9 +73,9 @@ def resume_lookups(
 def lookup_pass(normalized: Store) -> Release:
     """Second pass: overwrite artists' genres from the log, then label others by their tracks."""
     with normalized.publish() as draft:
-        tracks = genres.with_text_columns(draft["tracks"], "genre")
         artists = genres.label_artists_from_log(draft["artists"], draft["lookup_log"])
-        draft.replace("artists", genres.fill_artists_from_tracks(artists, draft["credits"], tracks))
+        artists = genres.fill_artists_from_tracks(artists, draft["credits"], draft["tracks"])
+        draft.replace("artists", artists)
         draft.replace("genre_coverage", _coverage(draft))
     return draft
 
@@ -83,8 +84,7 @@ def propagation_pass(normalized: Store) -> Release:
     """Third pass: label the remaining tracks by their artists. `propagation_report` counts them."""
     with normalized.publish() as draft:
         before = genres.with_text_columns(draft["tracks"], "genre")
-        artists = genres.with_text_columns(draft["artists"], "genre")
-        after = genres.fill_tracks_from_artists(before, draft["credits"], artists)
+        after = genres.fill_tracks_from_artists(before, draft["credits"], draft["artists"])
         after = draft.replace("tracks", after)
         report = side_by_side(
             before.agg(F.count("genre").alias("n_labelled_before")),
@@ -94,6 +94,18 @@ def propagation_pass(normalized: Store) -> Release:
     return draft
 
 
+def genre_steps(inputs: Inputs, normalized: Store) -> dict[str, Callable[[], object]]:
+    """The four steps by name, in their order. Each opens its inputs only when it is run."""
+    return {
+        "catalogue": lambda: catalogue_pass(normalized, inputs.catalogue, inputs.genre_rules),
+        "resume": lambda: resume_lookups(
+            normalized, inputs.lookup_responses, inputs.genre_rules, inputs.lookup_log
+        ),
+        "lookups": lambda: lookup_pass(normalized),
+        "propagate": lambda: propagation_pass(normalized),
+    }
+
+
 def _coverage(tables: Mapping[str, DataFrame]) -> DataFrame:
     return genre_coverage(
         track=genres.with_text_columns(tables["tracks"], "genre"),

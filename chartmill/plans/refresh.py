@@ -2,7 +2,6 @@
 
 import logging
 
-from chartmill.operators.keywords import KeywordRules
 from chartmill.plans import enrichment, publishing
 from chartmill.plans.loading import load_normalized
 from chartmill.plans.staging import stage_feed
@@ -25,23 +24,21 @@ def refresh(inputs: Inputs, output_folder: str) -> Release:
     def store(name: str) -> Store:
         return Store(inputs.spark, f"{output_folder}/{name}")
 
-    normalized, rules = store("normalized"), KeywordRules(inputs.genre_rules)
-
     log.info("Cleaning the feed")
     staged = stage_feed(inputs.feed, store("staging"))
+
     log.info("Loading the normalized tables")
+    normalized = store("normalized")
     load_normalized(staged, normalized)
-
-    log.info("Labelling from the catalogue")
-    enrichment.catalogue_pass(normalized, inputs.catalogue, rules)
-    log.info("Labelling from the artist lookups")
-    enrichment.resume_lookups(normalized, inputs.lookup_responses, rules, inputs.lookup_log)
-    enrichment.lookup_pass(normalized)
-    log.info("Labelling tracks from their artists")
-    enriched = enrichment.propagation_pass(normalized)
+    for name, step in enrichment.genre_steps(inputs, normalized).items():
+        log.info("Labelling genres: %s", name)
+        step()
 
     log.info("Building the warehouse")
-    star = build_warehouse(enriched, inputs.market_meta, rules, store("warehouse"))
+    star = build_warehouse(
+        normalized.current(), inputs.market_meta, inputs.genre_rules, store("warehouse")
+    )
+
     log.info("Exporting")
     published = publishing.export_parquet(star, store("export_parquet"))
     publishing.export_csv(star, store("export_csv"))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from chartmill.functions.ids import album_id
 from chartmill.functions.numbers import percent, total
-from chartmill.model import ALBUM_COLUMNS, GRAIN, MEASURES
+from chartmill.model import ALBUM_COLUMNS, GRAIN, MEASURES, MOVEMENTS
 from chartmill.operators import cleaning
 from chartmill.operators.cleaning import CleanFeed
 from chartmill.operators.combining import side_by_side
@@ -20,7 +20,7 @@ def stage_feed(feed: DataFrame, staging: Store) -> Release:
     Two reports go with them: `cleaning_summary` and `range_violations`. Implausible values are
     counted there, but it is for the load to decide about them.
     """
-    clean = CleanFeed(feed, keep=[*ALBUM_COLUMNS, *CHECKED_ATTRIBUTES])
+    clean = CleanFeed(feed, keep=[*MOVEMENTS, *ALBUM_COLUMNS, *CHECKED_ATTRIBUTES])
     chart_rows = clean.rows.select(
         *GRAIN,
         "row_seq",

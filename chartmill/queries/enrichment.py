@@ -6,7 +6,6 @@ from chartmill.operators import cleaning
 from chartmill.operators.catalogue import classify_catalogue, vote_artist_genres
 from chartmill.operators.combining import stacked_by
 from chartmill.operators.genres import label_tracks_from_catalogue
-from chartmill.operators.keywords import KeywordRules
 from chartmill.operators.lookups import classify_responses
 from chartmill.operators.spreading import spread_genres
 from chartmill.plans import enrichment
@@ -17,7 +16,7 @@ from chartmill.sources.inputs import Inputs
 def classify_catalogue_tags(spark: SparkSession, folder: str) -> DataFrame:
     """One standard genre for each catalogue track, from its free-text genre or its tags."""
     inputs = Inputs(spark, folder)
-    return classify_catalogue(inputs.catalogue, KeywordRules(inputs.genre_rules))
+    return classify_catalogue(inputs.catalogue, inputs.genre_rules)
 
 
 def catalogue_artist_vote(spark: SparkSession, folder: str) -> DataFrame:
@@ -28,20 +27,20 @@ def catalogue_artist_vote(spark: SparkSession, folder: str) -> DataFrame:
 def classify_lookup_responses(spark: SparkSession, folder: str) -> DataFrame:
     """Each searched artist's deciding answer, with its genres reduced to one standard genre."""
     inputs = Inputs(spark, folder)
-    return classify_responses(inputs.lookup_responses, KeywordRules(inputs.genre_rules))
+    return classify_responses(inputs.lookup_responses, inputs.genre_rules)
 
 
 def enrich_from_catalogue(spark: SparkSession, folder: str) -> DataFrame:
     """Run the first genre pass; return every track and artist with its genre and the source."""
     derived = tables_in(spark, folder)
-    credits = derived.clean.credits
+    inputs, credits = derived.inputs, derived.clean.credits
     tables = {
         "tracks": derived.clean.track_ids,
         "artists": cleaning.extract_artists(credits),
         "credits": credits,
     }
     store = scratch_store(spark, tables)
-    labelled = enrichment.catalogue_pass(store, derived.inputs.catalogue, derived.rules)
+    labelled = enrichment.catalogue_pass(store, inputs.catalogue, inputs.genre_rules)
     members = {
         "track": labelled["tracks"].selectExpr("track_id AS id", "genre", "source"),
         "artist": labelled["artists"].selectExpr("artist_id AS id", "genre", "source"),
@@ -54,7 +53,7 @@ def resume_artist_lookups(spark: SparkSession, folder: str) -> DataFrame:
     derived = tables_in(spark, folder)
     inputs, credits = derived.inputs, cleaning.extract_credits(derived.clean.first_rows)
     store = scratch_store(spark, {"artists": cleaning.extract_artists(credits)})
-    added = enrichment.resume_lookups(store, inputs.lookup_responses, derived.rules, inputs.lookup_log)
+    added = enrichment.resume_lookups(store, inputs.lookup_responses, inputs.genre_rules, inputs.lookup_log)
     return added.select("artist_id", "name", "name_score", "genres_raw", "genre")
 
 

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from chartmill.learning import audio, breakout, genre, tastes
-from chartmill.operators.cleaning import extract_tracks
-from chartmill.queries.common import charts_in, tables_in
+from chartmill.model import MOVEMENTS
+from chartmill.operators.cleaning import CleanFeed, extract_tracks
+from chartmill.queries.common import charts_in, feed_in, tables_in
 
 
 def learn_track_genre(spark: SparkSession, folder: str) -> DataFrame:
@@ -16,7 +17,8 @@ def learn_track_genre(spark: SparkSession, folder: str) -> DataFrame:
 
 def learn_top_ten_breakout(spark: SparkSession, folder: str) -> DataFrame:
     """The chance that a new entry reaches its market's top ten within four weeks."""
-    return breakout.learn_top_ten_breakout(charts_in(spark, folder))
+    clean = CleanFeed(feed_in(spark, folder), keep=MOVEMENTS)
+    return breakout.learn_top_ten_breakout(clean.credited_entries)
 
 
 def learn_missing_audio(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,11 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chartmill.model import ALBUM_COLUMNS
+from chartmill.model import ALBUM_COLUMNS, MOVEMENTS
 from chartmill.operators import cleaning, constraints, profiling, sketches
 from chartmill.operators.cleaning import CleanFeed
 from chartmill.plans import intake, staging, warehouse
-from chartmill.queries.common import feed_in, scratch_store, tables_in
+from chartmill.plans.derived import DerivedTables
+from chartmill.queries.common import feed_in, scratch_store
 from chartmill.sources.inputs import Inputs
 from chartmill.sources.scratch import materialize
 
@@ -71,7 +72,7 @@ def orphan_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 def layer_profiles(spark: SparkSession, folder: str) -> DataFrame:
     """Completeness, cardinality and validity of ten columns before and after the warehouse build."""
-    derived = tables_in(spark, folder)
+    derived = DerivedTables(Inputs(spark, folder), keep=MOVEMENTS)
     tracks, artists, clean = materialize(derived.tracks), derived.artists, derived.clean
     return warehouse.layer_profiles(
         source=warehouse.layer_profile(tracks, artists, clean.entries),

@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chartmill.model import ALBUM_COLUMNS
+from chartmill.model import ALBUM_COLUMNS, MOVEMENTS
 from chartmill.operators import cleaning, dimensions, facts
 from chartmill.operators.cleaning import CleanFeed
 from chartmill.plans import incremental, publishing, serving, warehouse
-from chartmill.plans.derived import DerivedTables
+from chartmill.plans.derived import normalized_tables
 from chartmill.plans.refresh import refresh
 from chartmill.queries.common import charts_in, feed_in, scratch_store, tables_in
 from chartmill.sources.deliveries import typed_records
@@ -32,7 +32,7 @@ def build_dim_market(spark: SparkSession, folder: str) -> DataFrame:
 def build_dim_genre(spark: SparkSession, folder: str) -> DataFrame:
     """The genres of tracks and artists, each with its macro genre."""
     derived = tables_in(spark, folder)
-    return dimensions.dim_genre(derived.track_genres, derived.artists, derived.rules)
+    return dimensions.dim_genre(derived.track_genres, derived.artists, derived.inputs.genre_rules)
 
 
 def build_dim_track(spark: SparkSession, folder: str) -> DataFrame:
@@ -43,7 +43,7 @@ def build_dim_track(spark: SparkSession, folder: str) -> DataFrame:
 def build_dim_artist(spark: SparkSession, folder: str) -> DataFrame:
     """The artists with their genre and macro genre."""
     derived = tables_in(spark, folder)
-    return dimensions.dim_artist(derived.artists, derived.rules)
+    return dimensions.dim_artist(derived.artists, derived.inputs.genre_rules)
 
 
 def build_dim_album(spark: SparkSession, folder: str) -> DataFrame:
@@ -62,7 +62,7 @@ def build_artist_bridge(spark: SparkSession, folder: str) -> DataFrame:
 
 def build_fact_table(spark: SparkSession, folder: str) -> DataFrame:
     """Store the facts by year; return them with their running measures."""
-    clean = CleanFeed(feed_in(spark, folder))
+    clean = CleanFeed(feed_in(spark, folder), keep=MOVEMENTS)
     stored = incremental.store_facts(clean.entries, clean.first_rows, scratch_store(spark))
     return stored["fact_chart"].select("track_id", "market", "date_key", "year", *facts.FACT_MEASURES)
 
@@ -85,9 +85,9 @@ def warehouse_signature(spark: SparkSession, folder: str) -> DataFrame:
 
 def build_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     """Build and check the eight star tables; return their row counts and the skipped entries."""
-    derived = DerivedTables(Inputs(spark, folder), keep=ALBUM_COLUMNS)
+    inputs = Inputs(spark, folder)
     built = warehouse.build_warehouse(
-        derived.normalized, derived.inputs.market_meta, derived.rules, scratch_store(spark)
+        normalized_tables(inputs), inputs.market_meta, inputs.genre_rules, scratch_store(spark)
     )
     return built["table_counts"]
 
@@ -117,5 +117,5 @@ def refresh_and_publish(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _star_in(spark: SparkSession, folder: str) -> warehouse.Tables:
-    derived = DerivedTables(Inputs(spark, folder), keep=ALBUM_COLUMNS)
-    return warehouse.star_tables(derived.normalized, derived.inputs.market_meta, derived.rules)
+    inputs = Inputs(spark, folder)
+    return warehouse.star_tables(normalized_tables(inputs), inputs.market_meta, inputs.genre_rules)

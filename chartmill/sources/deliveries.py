@@ -35,21 +35,19 @@ def split_records(delivered_files: DataFrame) -> DataFrame:
     `places` gives, for each feed column, its index among the fields, or -1 if the file lacks it.
     """
     wanted = F.lit(StructType.fromDDL(schemas.FEED_RECORD).names)
-    header = F.transform(csv_fields(F.get("records", 0)), unquoted)
+    # Fields are cut before the explode, which keeps later filters from repeating that work.
+    records = F.transform(
+        csv_records("content"),
+        lambda record: F.struct(record.alias("record"), csv_fields(record).alias("fields")),
+    )
     places = F.transform(wanted, lambda name: F.array_position("header", name).cast("int") - 1)
     return (
-        delivered_files.select("file_id", "file_name", csv_records("content").alias("records"))
-        .withColumn("header", header)
+        delivered_files.select("file_id", "file_name", records.alias("records"))
+        .withColumn("header", F.transform(F.get("records", 0)["fields"], unquoted))
         .withColumns({"places": places, "n_expected": F.size("header")})
-        .select(
-            "file_id",
-            "file_name",
-            "places",
-            "n_expected",
-            F.posexplode_outer("records").alias("record_no", "record"),
-        )
+        .select("*", F.posexplode_outer("records").alias("record_no", "cut"))
         .where(F.col("record_no") > 0)
-        .withColumn("fields", csv_fields("record"))
+        .select("file_id", "file_name", "places", "n_expected", "record_no", "cut.*")
     )
 
 

@@ -4,6 +4,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from chartmill.operators.keywords import KeywordRules
 from chartmill.sources import files, schemas
 from chartmill.sources.csv_files import read_csv
 from chartmill.sources.deliveries import read_delivery_folder
@@ -60,9 +61,9 @@ class Inputs:
         return listed.withColumnRenamed("country_code", "market")
 
     @cached_property
-    def genre_rules(self) -> DataFrame:
+    def genre_rules(self) -> KeywordRules:
         """Keyword rules that map free text to genres; a lower `rule_id` wins."""
-        return self._table("genre_rules", schemas.GENRE_RULES, order_column="rule_id")
+        return KeywordRules(self._table("genre_rules", schemas.GENRE_RULES, order_column="rule_id"))
 
     def locate(self, name: str, *suffixes: str) -> str:
         """The location of an input under the first of the suffixes that exists."""

@@ -126,6 +126,12 @@ def chart_runs(draft: Draft, batch: DataFrame) -> None:
         draft.replace_partitions("chart_runs", runs, "month", months)
 
 
+UPDATES = {
+    update.__name__: update
+    for update in (clean_entries, weekly_points, daily_overlap, track_reach, chart_runs)
+}
+
+
 def _sightings(batch: DataFrame) -> DataFrame:
     ranked = complete_rows(batch).where(~out_of_range("daily_rank"))
     return ranked.select(*GRAIN, "daily_rank", month_key("snapshot_date").alias("month"))

@@ -1 +1 @@
-"""Analyses of the charts. Each takes a `Charts` and returns a lazy DataFrame."""
+"""Analyses of the charts. Each takes a `Charts` and returns a DataFrame."""

@@ -37,9 +37,8 @@ def artist_weighted_points(charts: Charts) -> DataFrame:
 def artist_titles(charts: Charts, artist: str | None = None) -> DataFrame:
     """The charted titles of every artist, or of one, longest-running first. Case is ignored."""
     names = F.transform(unjoin_names("artist_names"), lambda name: F.lower(name))
-    credited = charts.tracks.select(
-        "track_id", "title", "artist_names", F.explode(F.array_distinct(names)).alias("artist")
-    )
+    tracks = charts.tracks("title", "artist_names")
+    credited = tracks.withColumn("artist", F.explode(F.array_distinct(names)))
     if artist is not None:
         credited = credited.where(F.col("artist") == F.lower(F.lit(artist)))
     day = F.unix_date("snapshot_date")
@@ -62,7 +61,13 @@ def artist_titles(charts: Charts, artist: str | None = None) -> DataFrame:
         .agg(F.sum(F.bit_count("days")).cast("int").alias("days_on_chart"), *bests)
     )
     return number_large_groups(titles, ["artist"], [F.desc("days_on_chart"), "title"]).select(
-        "artist", "title", "position", "artist_names", "best_rank", "days_on_chart", "max_popularity"
+        "artist",
+        "title",
+        "position",
+        "artist_names",
+        "best_rank",
+        "days_on_chart",
+        "max_popularity",
     )
 
 
@@ -72,9 +77,11 @@ def collaboration_groups(charts: Charts) -> DataFrame:
     Linking the members of a line-up to its first member connects as much as linking all pairs.
     """
     line_ups = materialize(
-        charts.tracks.select("artist_names")
+        charts.tracks("artist_names")
+        .select("artist_names")
         .distinct()
-        .select(F.md5("artist_names").alias("line_up"), unjoin_names("artist_names").alias("members"))
+        .select(F.md5("artist_names"), unjoin_names("artist_names"))
+        .toDF("line_up", "members")
     )
     links = line_ups.where(F.size("members") > 1).select(
         F.explode(F.slice("members", 2, F.size("members"))).alias("node"),
@@ -116,7 +123,8 @@ def _collaborator_counts(line_ups: DataFrame) -> DataFrame:
         .distinct()
         .join(line_ups, "line_up")
         .join(line_ups.toDF("home", "at_home"), "home")
-        .select("home", "line_up", F.explode(F.array_except("members", "at_home")).alias("newcomer"))
+        .withColumn("newcomer", F.explode(F.array_except("members", "at_home")))
+        .select("home", "line_up", "newcomer")
     )
     further = (
         visits.join(newcomers, ["home", "line_up"])

@@ -70,7 +70,7 @@ class Charts(ABC):
             chosen = self.track_genres.where(F.col("macro_genre").contains(scope.genre))
             facts = facts.join(chosen, "track_id", "left_semi")
         if scope.title is not None:
-            chosen = self.tracks.where(F.col("title") == scope.title)
+            chosen = self.tracks("title").where(F.col("title") == scope.title)
             facts = facts.join(chosen, "track_id", "left_semi")
         return facts
 
@@ -84,16 +84,10 @@ class Charts(ABC):
     def with_reach(self, facts: DataFrame) -> DataFrame:
         """The given facts with their `n_countries_charted`."""
 
-    @property
-    @abstractmethod
-    def tracks(self) -> DataFrame:
-        """Per track_id, with facts or not: title, artist_names, duration_ms, is_explicit,
-        danceability, energy and valence."""
-
-    @property
     @abstractmethod
-    def tracks_with_albums(self) -> DataFrame:
-        """`tracks` with album_name and album_release_date."""
+    def tracks(self, *attributes: str) -> DataFrame:
+        """Per track_id, with facts or not, the named ones of: title, artist_names, duration_ms,
+        is_explicit, danceability, energy, valence, album_name and album_release_date."""
 
     @property
     @abstractmethod

@@ -11,16 +11,17 @@ from chartmill.model import MARKET_WEEK
 from chartmill.operators.ranking import top
 from chartmill.sources.scratch import materialize
 
+_NAMES = ("title", "artist_names")
 
-def best_titles(
-    facts: DataFrame, tracks: DataFrame, levels: Sequence[str], k: int, details: Sequence[str] = ()
-) -> DataFrame:
+
+def best_titles(facts: DataFrame, tracks: DataFrame, levels: Sequence[str], k: int) -> DataFrame:
     """For each member of the levels, the k titles with the best daily rank.
 
-    Namesakes merge if they also agree in the track attributes `details`, and a title lists the
+    Namesakes merge if they also agree in any further columns of `tracks`, and a title lists the
     artists of all its merged tracks. Names are gathered only after the k titles are chosen.
     """
-    listed = tracks.select("track_id", "artist_names", F.struct("title", *details).alias("listing"))
+    listing = tracks.drop("track_id", "artist_names").columns
+    listed = tracks.select("track_id", "artist_names", F.struct(*listing).alias("listing"))
     per_track = materialize(
         facts.groupBy("track_id", *levels)
         .agg(F.min("daily_rank").alias("best_rank"))
@@ -28,7 +29,7 @@ def best_titles(
         .drop("track_id")
     )
     listings = per_track.groupBy(*levels, "listing").agg(F.min("best_rank").alias("best_rank"))
-    order = ["best_rank", *[F.asc_nulls_last(f"listing.{name}") for name in ("title", *details)]]
+    order = ["best_rank", *[F.asc_nulls_last(f"listing.{name}") for name in listing]]
     return (
         top(listings, k, order, by=levels)
         .join(per_track.drop("best_rank"), [*levels, "listing"])
@@ -41,24 +42,24 @@ def best_titles(
 
 def market_best_titles(charts: Charts, k: int = 5) -> DataFrame:
     """Slice: each market's best titles of all time, with their valence."""
-    best = best_titles(charts.facts, charts.tracks, ["market"], k, details=["valence"])
+    best = best_titles(charts.facts, charts.tracks(*_NAMES, "valence"), ["market"], k)
     return best.select("market", "position", "title", "artist_names", "best_rank", "valence")
 
 
 def genre_week_best_titles(charts: Charts, genre: str, k: int = 5) -> DataFrame:
     """Dice: the best titles of each market's week among those whose macro genre holds `genre`."""
     chosen = charts.track_genres.where(F.col("macro_genre").contains(genre))
-    tracks = charts.tracks.join(chosen, "track_id")
-    return best_titles(charts.facts, tracks, MARKET_WEEK, k, details=["macro_genre"])
+    tracks = materialize(charts.tracks(*_NAMES).join(chosen.drop("genre"), "track_id"))
+    return best_titles(charts.facts.join(tracks, "track_id", "left_semi"), tracks, MARKET_WEEK, k)
 
 
 def week_best_titles(charts: Charts, k: int = 5) -> DataFrame:
     """Drill down: the best titles of each market's week. The level above is the global chart."""
-    best = best_titles(charts.facts, charts.tracks, MARKET_WEEK, k)
+    best = best_titles(charts.facts, charts.tracks(*_NAMES), MARKET_WEEK, k)
     return best.withColumn("period", F.format_string("%d, week %d", "year", "week"))
 
 
 def income_group_best_titles(charts: Charts, k: int = 5) -> DataFrame:
     """Pivot from geography to wealth: the best titles of each income group's week."""
     facts = charts.with_market(charts.facts, "income_group").where(F.isnotnull("income_group"))
-    return best_titles(facts, charts.tracks, ["income_group", "year", "week"], k)
+    return best_titles(facts, charts.tracks(*_NAMES), ["income_group", "year", "week"], k)

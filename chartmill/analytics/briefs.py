@@ -51,13 +51,17 @@ def market_briefs(weekly_chart: DataFrame) -> DataFrame:
     )
 
 
-def narrative_requests(charts: Charts, briefs: DataFrame, against: str = GLOBAL_MARKET) -> DataFrame:
+def narrative_requests(
+    charts: Charts, briefs: DataFrame, against: str = GLOBAL_MARKET
+) -> DataFrame:
     """What there is to comment on: each brief alone, and beside that week's brief of `against`.
 
     `subject` and `rival` are the figures of the two sides; `compared_with` and `rival` are null for
     a brief that stands alone.
     """
-    figures = F.from_json("brief", "avg_valence double, avg_energy double, top_titles array<string>")
+    figures = F.from_json(
+        "brief", "avg_valence double, avg_energy double, top_titles array<string>"
+    )
     side = F.struct("country_name", "n_titles", "is_upbeat", "is_energetic", "figures.*")
     sides = (
         charts.with_market(briefs, "country_name")

@@ -7,7 +7,8 @@ from chartmill.analytics.base import Charts
 from chartmill.functions.dates import decade, season
 from chartmill.functions.measures import band
 from chartmill.functions.numbers import feature_mean
-from chartmill.model import ALL, MARKET_WEEK, SOUND_FEATURES, UNKNOWN
+from chartmill.model import MARKET_WEEK, SOUND_FEATURES, UNKNOWN
+from chartmill.operators.combining import with_subtotals
 
 
 def weekly_market_stats(charts: Charts) -> DataFrame:
@@ -16,7 +17,7 @@ def weekly_market_stats(charts: Charts) -> DataFrame:
         F.count("*").alias("n"), F.sum("daily_rank").alias("sum_rank")
     )
     return (
-        charts.with_market(per_track.join(charts.tracks, "track_id"), "country_name")
+        charts.with_market(per_track.join(charts.tracks("valence"), "track_id"), "country_name")
         .groupBy("year", "week", "country_name")
         .agg(
             F.sum("n").alias("n_facts"),
@@ -34,7 +35,7 @@ def weekly_cube(charts: Charts) -> DataFrame:
         F.avg("daily_rank").alias("avg_rank"),
         F.avg("popularity").alias("avg_popularity"),
     )
-    described = per_track.join(charts.tracks, "track_id")
+    described = per_track.join(charts.tracks("title", *SOUND_FEATURES), "track_id")
     return charts.with_market(described, "country_name", "continent").select(
         "year",
         "week",
@@ -69,7 +70,7 @@ def points_cube(charts: Charts) -> DataFrame:
     def summed(*names: str) -> list[Column]:
         return [F.sum(name).alias(name) for name in names]
 
-    tracks = charts.tracks_with_albums.select(
+    tracks = charts.tracks("valence", "album_release_date").select(
         "track_id",
         F.coalesce(band("valence"), F.lit(UNKNOWN)).alias("mood_band"),
         F.coalesce(decade("album_release_date"), F.lit(UNKNOWN)).alias("release_decade"),
@@ -81,7 +82,7 @@ def points_cube(charts: Charts) -> DataFrame:
     )
     dimensions = ["continent", "season", "mood_band", "release_decade"]
     cells = (
-        _with_subtotals(per_track, "continent", "season")
+        with_subtotals(per_track, "continent", "season")
         .groupBy("track_id", "continent", "season")
         .agg(*summed("n_facts", "points"))
         .join(tracks, "track_id")
@@ -89,14 +90,7 @@ def points_cube(charts: Charts) -> DataFrame:
         .agg(*summed("n_facts", "points"), F.count("*").alias("n_tracks"))
     )
     return (
-        _with_subtotals(cells, "mood_band", "release_decade")
+        with_subtotals(cells, "mood_band", "release_decade")
         .groupBy(dimensions)
         .agg(*summed("n_facts", "points", "n_tracks"))
     )
-
-
-def _with_subtotals(rows: DataFrame, *dimensions: str) -> DataFrame:
-    """Repeat each row under ALL in every combination of the dimensions."""
-    for name in dimensions:
-        rows = rows.withColumn(name, F.explode(F.array_distinct(F.array(name, F.lit(ALL)))))
-    return rows

@@ -6,9 +6,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chartmill.analytics.base import Charts
-from chartmill.functions.numbers import in_units, rounded_percent, rounded_ratio, total, weighted_mean
-from chartmill.model import ALL, OTHER_GENRE
-from chartmill.operators.combining import stacked_by
+from chartmill.functions.numbers import (
+    in_units,
+    rounded_percent,
+    rounded_ratio,
+    total,
+    weighted_mean,
+)
+from chartmill.model import OTHER_GENRE
+from chartmill.operators.combining import stacked_by, with_subtotals
 from chartmill.operators.facts import debuts
 from chartmill.operators.ranking import numbered, top
 from chartmill.operators.similarity import nearest_sets
@@ -17,7 +23,9 @@ from chartmill.operators.similarity import nearest_sets
 TREND_POINTS = 2.0
 
 
-def count_overlap(facts: DataFrame, global_facts: DataFrame, period: Sequence[str] = ()) -> DataFrame:
+def count_overlap(
+    facts: DataFrame, global_facts: DataFrame, period: Sequence[str] = ()
+) -> DataFrame:
     """Per market and period: its distinct tracks, and those in the same period's global chart."""
     key = ["track_id", *period]
     hits = global_facts.select(key).distinct().withColumn("is_hit", F.lit(True))
@@ -52,15 +60,15 @@ def compare_markets(charts: Charts, markets: DataFrame) -> DataFrame:
 
 def overlap_trend(charts: Charts) -> DataFrame:
     """Overlap with the same year's global chart, per market and for ALL their tracks pooled."""
-    also_pooled = F.explode(F.array("market", F.lit(ALL)))
-    return count_overlap(charts.local_facts.withColumn("market", also_pooled), charts.global_facts, ["year"])
+    facts = with_subtotals(charts.local_facts, "market")
+    return count_overlap(facts, charts.global_facts, ["year"])
 
 
 def overlap_by_continent(overlap: DataFrame) -> DataFrame:
     """From `market_overlap`: the plain mean over the markets of each continent, and over ALL."""
     tenths = F.sum(in_units("overlap_pct", 10))
     return (
-        overlap.withColumn("continent", F.explode(F.array_distinct(F.array("continent", F.lit(ALL)))))
+        with_subtotals(overlap, "continent")
         .groupBy("continent")
         .agg(
             F.count("*").alias("n_markets"),
@@ -102,7 +110,8 @@ def overlap_extremes(overlap: DataFrame, k: int = 7) -> DataFrame:
 
 def local_exclusives(charts: Charts, k: int = 5, by_genre: bool = False) -> DataFrame:
     """Each market's k longest-charting titles among tracks that never made the global chart."""
-    tracks = charts.tracks.join(charts.global_facts.select("track_id").distinct(), "track_id", "anti")
+    hits = charts.global_facts.select("track_id").distinct()
+    tracks = charts.tracks("title", "artist_names").join(hits, "track_id", "left_anti")
     title = ["title"]
     if by_genre:
         title.append("macro_genre")

@@ -15,7 +15,7 @@ from chartmill.analytics.base import Charts
 from chartmill.functions.dates import DAYS_PER_BLOCK, day_bit, day_block
 from chartmill.functions.numbers import feature_mean, rounded_ratio
 from chartmill.model import MARKET_WEEK, SOUND_FEATURES
-from chartmill.operators.ranking import numbered, top
+from chartmill.operators.ranking import groups_fit_a_task, number_large_groups, numbered, top
 
 HIT_POPULARITY = 75
 
@@ -47,7 +47,7 @@ def _title_totals(
         F.count("popularity").alias("n_popularity"),
         *[F.bit_or(bits).alias(name) for name, bits in days.items()],
     )
-    tracks, chart = charts.tracks, list(period)
+    tracks, chart = charts.tracks("title", "artist_names", *SOUND_FEATURES), list(period)
     if by_genre:
         tracks, chart = tracks.join(charts.track_genres, "track_id"), [*period, "macro_genre"]
     totals = (
@@ -79,7 +79,9 @@ def weekly_chart(charts: Charts, by_genre: bool = False) -> DataFrame:
     """
     totals, chart = _title_totals(charts, MARKET_WEEK, by_genre)
     order = [F.desc("points"), _mean_popularity().desc_nulls_last(), "title"]
-    return numbered(totals, chart, order).select(
+    # A week normally has some 350 facts, but nothing forces a market to stop at fifty a day.
+    number = numbered if groups_fit_a_task(charts.facts, MARKET_WEEK) else number_large_groups
+    return number(totals, chart, order).select(
         *chart,
         "position",
         "title",
@@ -154,14 +156,15 @@ def weighted_chart(
 
 def universal_hits(charts: Charts, k: int = 10) -> DataFrame:
     """The k titles that had reached the most markets while they were in the global chart."""
+    widest_first = F.struct(-F.col("n_markets"), "track_id")
     titles = (
         charts.with_reach(charts.global_facts)
         .groupBy("track_id")
         .agg(F.max("n_countries_charted").cast("long").alias("n_markets"))
-        .join(charts.tracks, "track_id")
+        .join(charts.tracks("title", "artist_names"), "track_id")
         .groupBy("title")
         .agg(
-            F.min_by("artist_names", F.struct(-F.col("n_markets"), "track_id")).alias("artist_names"),
+            F.min_by("artist_names", widest_first).alias("artist_names"),
             F.max("n_markets").alias("n_markets"),
         )
     )
@@ -174,7 +177,7 @@ def popular_tracks(charts: Charts, k: int = 400) -> DataFrame:
         charts.facts.select("track_id", "popularity")
         .where(F.isnotnull("popularity"))
         .distinct()
-        .join(charts.tracks, "track_id")
+        .join(charts.tracks("title", "energy", "danceability"), "track_id")
         .select("title", "energy", "danceability", "popularity")
         .distinct()
     )

@@ -26,20 +26,20 @@ def _profile() -> list[Column]:
     return [feature_mean(name, "n_facts").alias(f"avg_{name}") for name in PROFILE_FEATURES]
 
 
-def _market_tracks(facts: DataFrame, tracks: DataFrame) -> DataFrame:
+def _market_tracks(charts: Charts, facts: DataFrame) -> DataFrame:
     counted = facts.groupBy("track_id", "market").agg(F.count("*").alias("n_facts"))
-    return counted.join(tracks, "track_id")
+    return counted.join(charts.tracks(*SOUND_FEATURES, "is_explicit"), "track_id")
 
 
 def market_profiles(charts: Charts) -> DataFrame:
     """Each market's mean valence, energy and danceability, without the global chart."""
-    return _market_tracks(charts.local_facts, charts.tracks).groupBy("market").agg(*_profile())
+    return _market_tracks(charts, charts.local_facts).groupBy("market").agg(*_profile())
 
 
 def profiles_by_region(charts: Charts, n_languages: int = 10) -> DataFrame:
     """The mean sound of continents, income groups and the n happiest languages, happiest first."""
     dimensions = ["continent", "language", "income_group"]
-    tracks = charts.with_market(_market_tracks(charts.facts, charts.tracks), *dimensions)
+    tracks = charts.with_market(_market_tracks(charts, charts.facts), *dimensions)
     profiles = (
         tracks.unpivot(["n_facts", *PROFILE_FEATURES], dimensions, "dimension", "member")
         .where((F.col("dimension") == "continent") | (F.col("member") != NOT_AVAILABLE))
@@ -57,25 +57,26 @@ def market_vs_global(charts: Charts) -> DataFrame:
     """Each market's mean features and explicit share beside the global chart's, one per row."""
     facts = charts.local_facts.unionByName(charts.global_facts)
     is_global = F.col("market") == GLOBAL_MARKET
-    global_value = F.max(F.when(is_global, F.col("market_value"))).over(Window.partitionBy("metric"))
+    global_value = F.max(F.when(is_global, F.col("market_value")))
     return (
-        _market_tracks(facts, charts.tracks)
+        _market_tracks(charts, facts)
         .groupBy("market")
         .agg(
             *[feature_mean(name, "n_facts").alias(name) for name in PROFILE_FEATURES],
             _explicit_share("n_facts").alias("explicit"),
         )
         .unpivot("market", None, "metric", "market_value")
-        .withColumn("global_value", global_value)
+        .withColumn("global_value", global_value.over(Window.partitionBy("metric")))
         .where(~is_global)
     )
 
 
-def _tracks_with_tier_counts(charts: Charts) -> DataFrame:
+def _tracks_with_tier_counts(charts: Charts, *attributes: str) -> DataFrame:
     """Every track, with its number of facts in each of the rank tiers."""
     rank = F.col("daily_rank")
     counts = [F.count_if(rank.between(*ranks)).alias(tier) for tier, ranks in RANK_TIERS.items()]
-    return charts.tracks.join(charts.facts.groupBy("track_id").agg(*counts), "track_id", "left")
+    counted = charts.facts.groupBy("track_id").agg(*counts)
+    return charts.tracks(*attributes).join(counted, "track_id", "left")
 
 
 def hits_vs_all_tracks(charts: Charts) -> DataFrame:
@@ -86,14 +87,15 @@ def hits_vs_all_tracks(charts: Charts) -> DataFrame:
         return {"n_members": total(weight), **means, "explicit_share": _explicit_share(weight)}
 
     populations = {"all_tracks": sound(F.lit(1)), "top_10": sound(F.col("rank_1_10"))}
-    return aggregate_each(_tracks_with_tier_counts(charts), "population", populations)
+    tracks = _tracks_with_tier_counts(charts, *SOUND_FEATURES, "is_explicit")
+    return aggregate_each(tracks, "population", populations)
 
 
 def duration_by_tier(charts: Charts) -> DataFrame:
     """Mean duration of all tracks, each counted once, and of the rank tiers, per appearance."""
     weights = {"all_tracks": F.lit(1), **{tier: F.col(tier) for tier in RANK_TIERS}}
     tiers = {
-        tier: {"n_members": total(weight), "avg_seconds": weighted_mean("duration_ms", weight, 1000)}
-        for tier, weight in weights.items()
+        tier: {"n_members": total(n), "avg_seconds": weighted_mean("duration_ms", n, divisor=1000)}
+        for tier, n in weights.items()
     }
-    return aggregate_each(_tracks_with_tier_counts(charts), "tier", tiers)
+    return aggregate_each(_tracks_with_tier_counts(charts, "duration_ms"), "tier", tiers)

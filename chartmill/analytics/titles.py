@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from chartmill.analytics.base import Charts
 from chartmill.functions.measures import band
 from chartmill.functions.text import matches_search
-from chartmill.model import SOUND_FEATURES
+from chartmill.model import ALBUM_COLUMNS, SOUND_FEATURES
 from chartmill.operators.ranking import numbered, top
 from chartmill.sources.scratch import materialize
 
@@ -32,7 +32,10 @@ def _careers(facts: DataFrame) -> DataFrame:
 
 def track_detail(charts: Charts) -> DataFrame:
     """The card of every track with facts: attributes, bands, album, artists and career bests."""
-    return charts.tracks_with_albums.join(_careers(charts.facts), "track_id").select(
+    tracks = charts.tracks(
+        "title", "artist_names", *ALBUM_COLUMNS, "duration_ms", "is_explicit", *SOUND_FEATURES
+    )
+    return tracks.join(_careers(charts.facts), "track_id").select(
         "track_id",
         "title",
         "artist_names",
@@ -52,8 +55,7 @@ def track_detail(charts: Charts) -> DataFrame:
 
 def search_titles(charts: Charts, text: str, k: int = 15) -> DataFrame:
     """The k longest-running titles that contain the text, whatever its case."""
-    matching = charts.tracks.where(matches_search("title", text))
-    found = materialize(matching.select("track_id", "title", "artist_names"))
+    found = materialize(charts.tracks("title", "artist_names").where(matches_search("title", text)))
     titles = (
         _careers(charts.facts.join(found, "track_id", "left_semi"))
         .join(found, "track_id")
@@ -70,7 +72,7 @@ def search_titles(charts: Charts, text: str, k: int = 15) -> DataFrame:
 
 def rank_history(charts: Charts) -> DataFrame:
     """Each title's rank per market and day, beside its rank in that day's global chart."""
-    titles = charts.tracks.select("track_id", "title")
+    titles = charts.tracks("title")
     global_ranks = (
         charts.global_facts.join(titles, "track_id")
         .groupBy("title", "snapshot_date")
@@ -90,7 +92,7 @@ def title_markets(charts: Charts) -> DataFrame:
     charted = (
         charts.facts.select("track_id", "market")
         .distinct()
-        .join(charts.tracks, "track_id")
+        .join(charts.tracks("title"), "track_id")
         .select("title", "market")
         .distinct()
     )

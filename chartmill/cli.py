@@ -70,7 +70,8 @@ def build(spark: SparkSession, inputs: str, normalized: str, warehouse: str) ->
 
 def export(spark: SparkSession, warehouse: str, target: str, file_format: str = "parquet") -> None:
     """Export the star tables as parquet or csv, and print where each one lies."""
-    write = _chosen({"parquet": publishing.export_parquet, "csv": publishing.export_csv}, file_format)
+    formats = {"parquet": publishing.export_parquet, "csv": publishing.export_csv}
+    write = _chosen(formats, file_format)
     exported = write(Warehouse.open(spark, warehouse).tables, Store(spark, target))
     for name in exported:
         print(name, *exported.locations(name))
@@ -106,7 +107,9 @@ def narrate(spark: SparkSession, warehouse: str, store: str, against: str = GLOB
     _show(texts)
 
 
-def stream(spark: SparkSession, table: str, feed: str, store: str, every: str | None = None) -> None:
+def stream(
+    spark: SparkSession, table: str, feed: str, store: str, every: str | None = None
+) -> None:
     """Update a streamed table from new feed files: once, or at an interval such as '1 minute'."""
     update = _chosen(UPDATES, table)
     follow(read_feed_stream(spark, feed), Store(spark, store), update, every).awaitTermination()

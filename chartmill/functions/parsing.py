@@ -46,5 +46,5 @@ def typed(text: Column, data_type: T.DataType) -> Column:
     """The value of a field; null for a null token or for text that does not fit the type."""
     if isinstance(data_type, T.StringType):
         return F.when(~text.isin(*NULL_TOKENS), text)
-    value = F.regexp_extract(text, _SPELLINGS[type(data_type)], 1)
-    return F.nullif(value, F.lit("")).try_cast(data_type)
+    matches = F.regexp_extract_all(text, F.lit(_SPELLINGS[type(data_type)]), 1)
+    return F.get(matches, 0).try_cast(data_type)

@@ -17,7 +17,7 @@ def learn_track_genre(tracks: DataFrame, known_genres: DataFrame) -> DataFrame:
     `known_genres` has track_id and genre; Other says nothing about sound and counts as unlabelled.
     The model is a multinomial logistic regression.
     """
-    labels = known_genres.where(F.col("genre") != OTHER_GENRE).selectExpr("track_id", "genre AS label")
+    labels = known_genres.select("track_id", F.nullif("genre", F.lit(OTHER_GENRE)).alias("label"))
     examples, sizes = materialize_measured(
         tracks.dropna(subset=AUDIO_COLUMNS)
         .join(labels, "track_id", "left")

@@ -6,6 +6,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chartmill.model import ALL
+
 BROADCAST_LIMIT_BYTES = 64 * 2**20
 
 
@@ -36,6 +38,14 @@ def aggregate_each(
     return rows.agg(F.array(*results).alias("results")).select(F.inline("results"))
 
 
+def with_subtotals(rows: DataFrame, *dimensions: str) -> DataFrame:
+    """Repeat each row under ALL in every combination of the dimensions, ready to be aggregated."""
+    for name in dimensions:
+        levels = F.when(F.col(name) == ALL, F.array(name)).otherwise(F.array(name, F.lit(ALL)))
+        rows = rows.withColumn(name, F.explode(levels))
+    return rows
+
+
 def broadcast_if_small(rows: DataFrame, measured_bytes: int) -> DataFrame:
     """Mark rows of a measured size for broadcast. Larger ones are left to a shuffle join."""
     return F.broadcast(rows) if measured_bytes <= BROADCAST_LIMIT_BYTES else rows

@@ -42,7 +42,9 @@ def with_market_attributes(rows: DataFrame, market_meta: DataFrame, *attributes:
     """Add attributes of each row's market. An unlisted one goes by its code, continent Unknown."""
     fallbacks = {"country_name": F.col("market"), "continent": F.lit(UNKNOWN)}
     joined = rows.join(market_meta.select("market", *attributes), "market", "left")
-    return joined.withColumns({a: F.coalesce(a, fallbacks[a]) for a in attributes if a in fallbacks})
+    return joined.withColumns(
+        {name: F.coalesce(name, value) for name, value in fallbacks.items() if name in attributes}
+    )
 
 
 def dim_market(rows: DataFrame, market_meta: DataFrame) -> DataFrame:

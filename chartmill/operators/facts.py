@@ -38,7 +38,10 @@ def with_market_history(entries: DataFrame) -> DataFrame:
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     return entries.withColumns(
-        {"days_on_chart": F.row_number().over(so_far), "peak_rank": F.min("daily_rank").over(so_far)}
+        {
+            "days_on_chart": F.row_number().over(so_far),
+            "peak_rank": F.min("daily_rank").over(so_far),
+        }
     )
 
 
@@ -86,7 +89,7 @@ def build_facts(entries: DataFrame, linked_tracks: DataFrame) -> DataFrame:
     well and aggregates by track shrink before their shuffle.
     """
     links = linked_tracks.select("track_id", "album_key", "artist_group_key").dropna()
-    track_days = daily_reach(entries).join(links, "track_id")
+    track_days = materialize(daily_reach(entries).join(links, "track_id"))
     facts = with_market_history(entries.join(track_days, ["track_id", "snapshot_date"]))
     derived = {
         "year": F.year("snapshot_date"),

@@ -20,7 +20,9 @@ def with_text_columns(table: DataFrame, *columns: str) -> DataFrame:
     return table.withColumns(dict.fromkeys(missing, F.lit(None).cast("string")))
 
 
-def _apply(table: DataFrame, key: str, labels: DataFrame, source: str, overwrite: bool) -> DataFrame:
+def _apply(
+    table: DataFrame, key: str, labels: DataFrame, source: str, overwrite: bool
+) -> DataFrame:
     """Copy the labels' columns onto the table's rows. A null genre never replaces anything."""
     labels = labels.where(F.isnotnull("genre")).withColumn("source", F.lit(source))
     columns = [column for column in labels.columns if column != key]
@@ -56,7 +58,9 @@ def label_artists_from_log(artists: DataFrame, log: DataFrame) -> DataFrame:
     return _apply(artists, "artist_id", logged_genres(log), "lookup", overwrite=True)
 
 
-def fill_artists_from_tracks(artists: DataFrame, credits: DataFrame, tracks: DataFrame) -> DataFrame:
+def fill_artists_from_tracks(
+    artists: DataFrame, credits: DataFrame, tracks: DataFrame
+) -> DataFrame:
     """Give each unlabelled artist the commonest genre of its tracks.
 
     A genre that a track got from an artist has no vote, or every rerun would spread it further.
@@ -69,7 +73,9 @@ def fill_artists_from_tracks(artists: DataFrame, credits: DataFrame, tracks: Dat
     return _apply(artists, "artist_id", labels, "tracks", overwrite=False)
 
 
-def fill_tracks_from_artists(tracks: DataFrame, credits: DataFrame, artists: DataFrame) -> DataFrame:
+def fill_tracks_from_artists(
+    tracks: DataFrame, credits: DataFrame, artists: DataFrame
+) -> DataFrame:
     """Give each unlabelled track the genre of its earliest-listed labelled artist, the `donor`."""
     labelled = with_text_columns(artists, "genre").select("artist_id", "genre").dropna()
     offer = F.struct("genre", F.col("artist_name").alias("donor"))

@@ -54,7 +54,8 @@ class KeywordRules:
             return F.get(F.filter(rules, lambda rule: matches(term, rule.keyword)), 0)
 
         hits = F.array_compact(F.transform(terms, best_rule))
-        return rows.withColumn(into, (F.get(hits, 0) if first_term_wins else F.array_min(hits)).label)
+        winner = F.get(hits, 0) if first_term_wins else F.array_min(hits)
+        return rows.withColumn(into, winner["label"])
 
 
 def _best_rule_per_term(places: DataFrame, rules: DataFrame, matches) -> DataFrame:

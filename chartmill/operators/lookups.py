@@ -35,7 +35,7 @@ def _search_results(body: Column) -> Column:
 
 
 def deciding_responses(responses: DataFrame) -> DataFrame:
-    """Per artist, the first attempt that was not retried: response_id, status and body, or nulls."""
+    """Per artist: response_id, status and body of the first attempt not retried, or nulls."""
     attempts = responses.select("artist_id", "response_id", "status", "body").distinct()
     is_final = ~F.col("status").isin(*RETRIED_STATUSES)
     answer = F.struct("response_id", "status", "body")

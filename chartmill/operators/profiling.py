@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from chartmill.functions.numbers import percent, total, weighted_mean
 from chartmill.functions.text import join_names
 from chartmill.model import AUDIO_COLUMNS, MOVEMENTS, NO_GENRE
-from chartmill.operators.combining import aggregate_each, stacked, stacked_by
+from chartmill.operators.combining import aggregate_each, stacked
 from chartmill.operators.ranking import numbered, with_running_total
 
 Bounds = tuple[float, float]
@@ -178,9 +178,16 @@ def row_count(rows: DataFrame, name: str = "n_rows") -> DataFrame:
     return rows.agg(F.count("*").alias(name))
 
 
-def table_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Per `table_name`: its number of rows."""
-    return stacked_by("table_name", {name: row_count(table) for name, table in tables.items()})
+def table_counts(tables: Mapping[str, DataFrame], **related: Mapping[str, DataFrame]) -> DataFrame:
+    """Per `table_name`: its `n_rows`. Each keyword adds a column that counts the rows of another
+    table for some of the names, and is 0 for the rest."""
+    columns = {"n_rows": tables, **related}
+    counts = stacked(
+        row_count(table, column).withColumn("table_name", F.lit(name))
+        for column, counted in columns.items()
+        for name, table in counted.items()
+    )
+    return counts.groupBy("table_name").agg(*[total(column).alias(column) for column in columns])
 
 
 class Link(NamedTuple):

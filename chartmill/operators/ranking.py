@@ -10,6 +10,8 @@ from chartmill.sources.scratch import materialize
 
 Order = Sequence[Column | str]
 
+ROWS_PER_TASK = 1_000_000
+
 _FIXED_WIDTH = (T.NumericType, T.BooleanType, T.DateType)
 
 
@@ -65,13 +67,28 @@ def with_running_total(
     )
 
 
+def groups_fit_a_task(rows: DataFrame, by: Sequence[str]) -> bool:
+    """Count the groups' rows, and tell whether one task can comfortably sort the largest."""
+    return rows.groupBy(*by).count().where(F.col("count") > ROWS_PER_TASK).isEmpty()
+
+
 def number_large_groups(rows: DataFrame, by: Sequence[str], order: Order) -> DataFrame:
     """Like `numbered`, for groups that may be too large for one task.
 
-    Range partitioning cuts the rows into even parts. Its bounds differ from one evaluation to the
-    next, so the parts are written down before they are counted.
+    Range partitioning cuts the rows into even parts, and each task counts through its own. The
+    bounds differ from one evaluation to the next, so the parts are written down before the counts
+    of a group's parts are put end to end.
     """
-    ranged = rows.repartitionByRange(*by, *order).withColumn("_part", F.spark_partition_id())
-    counted = with_running_total(materialize(ranged), by, "_part", order, F.lit(1))
-    position = F.col("running_total").cast("int")
-    return counted.withColumn("position", position).drop("_part", "running_total")
+    parts = materialize(
+        rows.repartitionByRange(*by, *order)
+        .sortWithinPartitions(*by, *order)
+        .withColumns({"_part": F.spark_partition_id(), "_count": F.monotonically_increasing_id()})
+    )
+    up_to_part = F.sum("_size").over(Window.partitionBy(*by).orderBy("_part"))
+    shifts = (
+        parts.groupBy(*by, "_part")
+        .agg(F.count("*").alias("_size"), F.max("_count").alias("_last"))
+        .select(*by, "_part", (up_to_part - F.col("_last")).alias("_shift"))
+    )
+    position = (F.col("_count") + F.col("_shift")).cast("int").alias("position")
+    return parts.join(shifts, [*by, "_part"]).select(*rows.columns, position)

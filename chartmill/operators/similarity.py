@@ -41,7 +41,9 @@ def nearest_sets(
     )
     n_tiles = max(ceil(counts["n_sets"] / sets_per_tile), 1)
     tile_rows = counts["n_rows"] / n_tiles + counts["largest"]
-    n_shards = max(ceil(min(2 * tile_rows, counts["n_rows"]) / rows_per_block), 1)
+    to_fit = ceil(min(2 * tile_rows, counts["n_rows"]) / rows_per_block)
+    to_fill_cores = ceil(members.sparkSession.sparkContext.defaultParallelism / n_tiles**2)
+    n_shards = max(to_fit, to_fill_cores)
 
     shared = _overlaps(members, n_tiles, n_shards)
     either = F.col("size") + F.col("neighbour_size") - F.col("n_shared")

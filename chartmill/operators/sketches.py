@@ -69,7 +69,7 @@ def overlap_summaries(entries: DataFrame) -> DataFrame:
         F.count("*").alias("n_entries")
     )
     is_global = F.col("market") == GLOBAL_MARKET
-    hits = track_years.where(is_global).select("track_id", "year", F.col("track_id").alias("hit_id"))
+    hits = track_years.where(is_global).selectExpr("track_id", "year", "track_id AS hit_id")
     return (
         track_years.where(~is_global)
         .join(hits, ["track_id", "year"], "left")

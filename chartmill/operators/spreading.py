@@ -38,9 +38,9 @@ def spread_genres(tracks: DataFrame, credits: DataFrame) -> DataFrame:
 
 def _step(state: DataFrame) -> DataFrame:
     """The open credits again, with a genre on those of the tracks that this step labels."""
-    offers = (
-        state.where(F.isnotnull("genre")).groupBy("artist_id").agg(commonest_genre().alias("offer"))
-    )
+    votes = state.where(F.isnotnull("genre")).groupBy("artist_id")
+    # Spark splits a hot artist in the join only if it does not reuse the aggregate's partitioning.
+    offers = votes.agg(commonest_genre().alias("offer")).hint("rebalance")
     first_offer = F.min_by("offer", F.when(F.isnotnull("offer"), F.col("credit_pos")))
     return (
         state.where(F.isnull("genre"))

@@ -15,7 +15,7 @@ from chartmill.concurrency import run_together
 from chartmill.functions.ids import album_name
 from chartmill.functions.measures import chart_points, credit_weight
 from chartmill.functions.text import join_names, split_names
-from chartmill.model import ALBUM_COLUMNS, GRAIN, MEASURES, MOVEMENTS, SOUND_FEATURES
+from chartmill.model import ALBUM_COLUMNS, GRAIN, MEASURES, MOVEMENTS
 from chartmill.operators import cleaning, genres, lookups
 from chartmill.operators.catalogue import classify_catalogue
 from chartmill.operators.dimensions import dim_date
@@ -48,11 +48,15 @@ class DerivedTables:
         artists = genres.label_artists_from_catalogue(cleaning.extract_artists(credits), catalogue)
         return genres.fill_artists_from_tracks(artists, credits, catalogue)
 
-    @property
+    @cached_property
     def complete_log(self) -> DataFrame:
         """The lookup log, with a row for every artist that it lacked."""
-        log = self.inputs.lookup_log
-        answers = lookups.classify_responses(self.inputs.lookup_responses, self.inputs.genre_rules)
+        log, rules = self.inputs.lookup_log, self.inputs.genre_rules
+        answers, _ = run_together(
+            self.inputs.spark,
+            lambda: materialize(lookups.classify_responses(self.inputs.lookup_responses, rules)),
+            lambda: self.catalogue,
+        )
         pending = lookups.pending_artists(cleaning.extract_artists(self.clean.credits), log)
         added = lookups.match_artists(pending, answers).withColumn("log_seq", F.lit(0))
         return log.unionByName(added, allowMissingColumns=True)
@@ -60,7 +64,8 @@ class DerivedTables:
     @cached_property
     def artists(self) -> DataFrame:
         """The artists with their final genres."""
-        return materialize(genres.label_artists_from_log(self.catalogue_artists, self.complete_log))
+        log = self.complete_log
+        return materialize(genres.label_artists_from_log(self.catalogue_artists, log))
 
     @property
     def track_genres(self) -> DataFrame:
@@ -115,22 +120,15 @@ class FeedCharts(Charts):
         entries = self._clean.credited_entries.join(tracks, "track_id", "left_semi")
         return facts.join(daily_reach(entries), ["track_id", "snapshot_date"])
 
-    @property
-    def tracks(self) -> DataFrame:
-        return self.tracks_with_albums.drop(*ALBUM_COLUMNS)
-
-    @cached_property
-    def tracks_with_albums(self) -> DataFrame:
-        return self._clean.first_rows.select(
-            "track_id",
-            F.col("name").alias("title"),
-            join_names(split_names("artists")).alias("artist_names"),
-            "duration_ms",
-            cleaning.explicit_unless_denied().alias("is_explicit"),
-            *SOUND_FEATURES,
-            album_name().alias("album_name"),
-            "album_release_date",
-        )
+    def tracks(self, *attributes: str) -> DataFrame:
+        derived = {
+            "title": F.col("name"),
+            "artist_names": join_names(split_names("artists")),
+            "is_explicit": cleaning.explicit_unless_denied(),
+            "album_name": album_name(),
+        }
+        tracks = self._clean.first_rows.withColumns(derived)
+        return materialize(tracks.select("track_id", *attributes))
 
     @property
     def track_genres(self) -> DataFrame:

@@ -75,8 +75,8 @@ def refresh_facts(records: DataFrame, store: Store) -> Release:
     with store.publish() as draft:
         _upsert_records(draft, records)
         history = draft["clean_rows"].join(tracks, "track_id", "left_semi")
-        history = materialize(history.select(*GRAIN, *ARRIVAL, *MEASURES, *ALBUM_COLUMNS, "artists"))
-        entries, first_rows = _entries_and_first_rows(history)
+        needed = [*GRAIN, *ARRIVAL, *MEASURES, *ALBUM_COLUMNS, "artists"]
+        entries, first_rows = _entries_and_first_rows(materialize(history.select(needed)))
         stored = draft["fact_chart"]
         changes = _fact_changes(
             before=stored.join(tracks, "track_id", "left_semi"),
@@ -101,10 +101,10 @@ def _upsert_records(draft: Draft, records: DataFrame) -> None:
 
 
 def _latest_arrival(rows: DataFrame) -> DataFrame:
-    values = F.struct(*rows.drop(*GRAIN, "in_feed").columns)
+    latest = F.max_by(F.struct(*rows.drop(*GRAIN, "in_feed").columns), F.struct(*ARRIVAL))
     return (
         rows.groupBy(*GRAIN)
-        .agg(F.max_by(values, F.struct(*ARRIVAL)).alias("latest"), F.max("in_feed").alias("in_feed"))
+        .agg(latest.alias("latest"), F.max("in_feed").alias("in_feed"))
         .select(*GRAIN, "latest.*", "in_feed")
     )
 

@@ -62,9 +62,8 @@ def load_normalized(staged: Mapping[str, DataFrame], normalized: Store) -> Relea
 
 def load_counts(normalized: Mapping[str, DataFrame]) -> DataFrame:
     """Per normalized table: the rows that are stored, and those that were quarantined."""
-    stored = profiling.table_counts({name: normalized[name] for name in NORMALIZED_TABLES})
-    held = profiling.table_counts({"entries": normalized["quarantine"]})
-    return stored.join(held.toDF("table_name", "n_quarantined"), "table_name", "left").fillna(0)
+    tables = {name: normalized[name] for name in NORMALIZED_TABLES}
+    return profiling.table_counts(tables, n_quarantined={"entries": normalized["quarantine"]})
 
 
 def _check_keys(tables: Mapping[str, DataFrame]) -> DataFrame:

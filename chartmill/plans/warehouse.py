@@ -31,7 +31,11 @@ STAR_PARTITIONS = {"fact_chart": "year"}
 
 # The columns whose quality is compared before and after the build, with their plausible bounds.
 PROFILED_COLUMNS = {
-    "track": {**dict.fromkeys(SOUND_FEATURES, (0, 1)), "duration_ms": (1000, 900_000), "genre": None},
+    "track": {
+        **dict.fromkeys(SOUND_FEATURES, (0, 1)),
+        "duration_ms": (1000, 900_000),
+        "genre": None,
+    },
     "artist": {"genre": None},
     "entry": {
         "daily_rank": (1, 200),
@@ -109,18 +113,15 @@ def layer_profiles(source: DataFrame, built: DataFrame) -> DataFrame:
 
 
 def _table_counts(normalized: Tables, star: Tables) -> DataFrame:
-    offered = profiling.table_counts({"fact_chart": normalized["entries"]})
-    n_skipped = F.coalesce(F.col("n_offered") - F.col("n_rows"), F.lit(0))
-    return (
-        profiling.table_counts(star)
-        .join(offered.toDF("table_name", "n_offered"), "table_name", "left")
-        .select("table_name", "n_rows", n_skipped.alias("n_skipped"))
-    )
+    counts = profiling.table_counts(star, n_offered={"fact_chart": normalized["entries"]})
+    n_skipped = F.greatest(F.col("n_offered") - F.col("n_rows"), F.lit(0))
+    return counts.select("table_name", "n_rows", n_skipped.alias("n_skipped"))
 
 
 def _check_links(star: Tables) -> DataFrame:
     fact, bridge, tracks = star["fact_chart"], star["bridge_artist"], star["dim_track"]
     groups = tracks.select("artist_group_key", "artist_names").distinct()
+    bridged_groups = bridge.select("artist_group_key").distinct()
     genre_uses = tracks.select("genre_key").union(star["dim_artist"].select("genre_key")).dropna()
     return profiling.check_links(
         {
@@ -128,7 +129,7 @@ def _check_links(star: Tables) -> DataFrame:
             "fact_market": Link(fact, star["dim_market"], "country_key"),
             "fact_track": Link(fact, tracks, "track_key"),
             "fact_album": Link(fact, star["dim_album"], "album_key"),
-            "fact_group": Link(fact, bridge.select("artist_group_key").distinct(), "artist_group_key"),
+            "fact_group": Link(fact, bridged_groups, "artist_group_key"),
             "bridge_group": Link(bridge, groups, "artist_group_key"),
             "bridge_artist": Link(bridge, star["dim_artist"], "artist_key"),
             "genre": Link(genre_uses, star["dim_genre"], "genre_key"),
@@ -162,14 +163,12 @@ class Warehouse(Charts):
     def with_reach(self, facts: DataFrame) -> DataFrame:
         return facts
 
-    @cached_property
-    def tracks(self) -> DataFrame:
-        return self.tables["dim_track"].withColumnRenamed("name", "title").drop("genre")
-
-    @property
-    def tracks_with_albums(self) -> DataFrame:
-        albums = self.tables["dim_album"].select("album_key", "name", "release_date")
-        return self.tracks.join(albums.toDF("album_key", *ALBUM_COLUMNS), "album_key")
+    def tracks(self, *attributes: str) -> DataFrame:
+        tracks = self.tables["dim_track"].withColumnRenamed("name", "title")
+        if set(attributes) & set(ALBUM_COLUMNS):
+            albums = self.tables["dim_album"].select("album_key", "name", "release_date")
+            tracks = tracks.join(albums.toDF("album_key", *ALBUM_COLUMNS), "album_key")
+        return tracks.select("track_id", *attributes)
 
     @property
     def track_genres(self) -> DataFrame:
@@ -179,9 +178,8 @@ class Warehouse(Charts):
     @property
     def credits(self) -> DataFrame:
         members = self.tables["bridge_artist"].join(self.tables["dim_artist"], "artist_key")
-        return self.tracks.join(members, "artist_group_key").select(
-            "track_id", F.col("name").alias("artist_name"), "weight_factor"
-        )
+        credits = self.tracks("artist_group_key").join(members, "artist_group_key")
+        return credits.select("track_id", F.col("name").alias("artist_name"), "weight_factor")
 
     @property
     def artist_names(self) -> DataFrame:

@@ -75,7 +75,9 @@ def weekly_cube(spark: SparkSession, folder: str) -> DataFrame:
     return serving.store_weekly_cube(charts_in(spark, folder), scratch_store(spark))
 
 
-def weekly_cube_slice(spark: SparkSession, folder: str, year: int = 2024, week: int = 1) -> DataFrame:
+def weekly_cube_slice(
+    spark: SparkSession, folder: str, year: int = 2024, week: int = 1
+) -> DataFrame:
     """One week, read from the stored weekly aggregate."""
     return cubes.cube_slice(weekly_cube(spark, folder), year, week)
 

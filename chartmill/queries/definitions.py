@@ -24,7 +24,18 @@ from chartmill.queries import (
     warehouse,
 )
 
-_MODULES = (quality, loading, enrichment, warehouse, overlap, charts, taste, browsing, streams, learning)
+_MODULES = (
+    quality,
+    loading,
+    enrichment,
+    warehouse,
+    overlap,
+    charts,
+    taste,
+    browsing,
+    streams,
+    learning,
+)
 _SQL_FOLDER = resources.files(__package__) / "sql"
 
 

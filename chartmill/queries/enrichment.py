@@ -53,7 +53,9 @@ def resume_artist_lookups(spark: SparkSession, folder: str) -> DataFrame:
     derived = tables_in(spark, folder)
     inputs, credits = derived.inputs, cleaning.extract_credits(derived.clean.first_rows)
     store = scratch_store(spark, {"artists": cleaning.extract_artists(credits)})
-    added = enrichment.resume_lookups(store, inputs.lookup_responses, inputs.genre_rules, inputs.lookup_log)
+    added = enrichment.resume_lookups(
+        store, inputs.lookup_responses, inputs.genre_rules, inputs.lookup_log
+    )
     return added.select("artist_id", "name", "name_score", "genres_raw", "genre")
 
 

@@ -22,7 +22,7 @@ def learn_top_ten_breakout(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def learn_missing_audio(spark: SparkSession, folder: str) -> DataFrame:
-    """Danceability, energy and valence estimated from a track's artists, album, genre and markets."""
+    """Danceability, energy and valence as suggested by artists, album, genre and markets."""
     derived = tables_in(spark, folder)
     genres, clean = derived.catalogue, derived.clean
     tracks = extract_tracks(clean.first_rows)

@@ -50,7 +50,7 @@ def range_violations(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def cleaning_summary(spark: SparkSession, folder: str) -> DataFrame:
-    """What became of every raw row, and how many tracks, artists, albums, markets and days remain."""
+    """What became of every raw row, and how many tracks, artists, albums and so on remain."""
     return staging.cleaning_summary(CleanFeed(feed_in(spark, folder), keep=ALBUM_COLUMNS))
 
 
@@ -71,7 +71,7 @@ def orphan_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def layer_profiles(spark: SparkSession, folder: str) -> DataFrame:
-    """Completeness, cardinality and validity of ten columns before and after the warehouse build."""
+    """Completeness, cardinality and validity of ten columns before and after the build."""
     derived = DerivedTables(Inputs(spark, folder), keep=MOVEMENTS)
     tracks, artists, clean = materialize(derived.tracks), derived.artists, derived.clean
     return warehouse.layer_profiles(

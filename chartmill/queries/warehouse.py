@@ -64,7 +64,8 @@ def build_fact_table(spark: SparkSession, folder: str) -> DataFrame:
     """Store the facts by year; return them with their running measures."""
     clean = CleanFeed(feed_in(spark, folder), keep=MOVEMENTS)
     stored = incremental.store_facts(clean.entries, clean.first_rows, scratch_store(spark))
-    return stored["fact_chart"].select("track_id", "market", "date_key", "year", *facts.FACT_MEASURES)
+    columns = ["track_id", "market", "date_key", "year", *facts.FACT_MEASURES]
+    return stored["fact_chart"].select(columns)
 
 
 def refresh_facts_incrementally(spark: SparkSession, folder: str) -> DataFrame:
@@ -72,8 +73,9 @@ def refresh_facts_incrementally(spark: SparkSession, folder: str) -> DataFrame:
     inputs, store = Inputs(spark, folder), scratch_store(spark)
     incremental.store_clean_rows(inputs.feed, store)
     incremental.rebuild_facts(store)
-    changes = incremental.refresh_facts(typed_records(inputs.delivered_files), store)["fact_changes"]
-    return changes.where("outcome != 'relinked'").select(
+    refreshed = incremental.refresh_facts(typed_records(inputs.delivered_files), store)
+    changes = refreshed["fact_changes"].where("outcome != 'relinked'")
+    return changes.select(
         "track_id", "market", "date_key", "outcome", "daily_rank", *facts.RUNNING_MEASURES
     )
 

@@ -4,7 +4,7 @@ Spark's CSV source applies one header to all files and does not number records,
 read as a single value and cut up with column expressions. No shuffle is involved.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -13,6 +13,18 @@ from chartmill.operators.ranking import number_large_groups
 from chartmill.sources import schemas
 
 
+def read_delivery_table(spark: SparkSession, location: str) -> DataFrame:
+    """Deliveries that were landed in a Parquet table, one row per file.
+
+    Cutting up a file costs far more than reading it, so a small table is spread over all cores.
+    """
+    delivered = spark.read.schema(schemas.FEED_FILES).parquet(location)
+    cores = spark.sparkContext.defaultParallelism
+    if len(delivered.inputFiles()) < cores:
+        return delivered.repartition(cores, "file_id")
+    return delivered
+
+
 def read_delivery_folder(spark: SparkSession, folder: str) -> DataFrame:
     """One row per CSV file below the folder: file_id, file_name and content.
 
@@ -29,48 +41,45 @@ def read_delivery_folder(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def split_records(delivered_files: DataFrame) -> DataFrame:
-    """One row per data record, numbered from 1 within its file, with its fields as text.
+def typed_records(delivered_files: DataFrame) -> DataFrame:
+    """The records that have as many fields as their header: file_id, record_no, feed columns.
 
-    `places` gives, for each feed column, its index among the fields, or -1 if the file lacks it.
+    Columns bind by exact name; unknown ones are ignored and absent ones are null. The records are
+    typed before they are exploded, so that a later filter cannot make Spark repeat the work.
     """
-    wanted = F.lit(StructType.fromDDL(schemas.FEED_RECORD).names)
-    # Fields are cut before the explode, which keeps later filters from repeating that work.
-    records = F.transform(
-        csv_records("content"),
-        lambda record: F.struct(record.alias("record"), csv_fields(record).alias("fields")),
-    )
-    places = F.transform(wanted, lambda name: F.array_position("header", name).cast("int") - 1)
-    return (
-        delivered_files.select("file_id", "file_name", records.alias("records"))
-        .withColumn("header", F.transform(F.get("records", 0)["fields"], unquoted))
-        .withColumns({"places": places, "n_expected": F.size("header")})
-        .select("*", F.posexplode_outer("records").alias("record_no", "cut"))
-        .where(F.col("record_no") > 0)
-        .select("file_id", "file_name", "places", "n_expected", "record_no", "cut.*")
+    columns = StructType.fromDDL(schemas.FEED_RECORD)
+    places = F.transform(
+        F.lit(columns.names), lambda name: F.array_position("header", name).cast("int") - 1
     )
 
+    def as_row(fields: Column) -> Column:
+        texts = [unquoted(F.get(fields, F.get("places", index))) for index in range(len(columns))]
+        row = [typed(text, c.dataType).alias(c.name) for text, c in zip(texts, columns)]
+        return F.when(F.size(fields) == F.size("header"), F.struct(*row))
 
-def typed_records(delivered_files: DataFrame) -> DataFrame:
-    """The records that have as many fields as their header: file_id, record_no, feed columns."""
-    columns = StructType.fromDDL(schemas.FEED_RECORD)
-    whole = split_records(delivered_files).where(F.size("fields") == F.col("n_expected"))
-    texts = whole.select(
-        "file_id",
-        "record_no",
-        *[
-            unquoted(F.get("fields", F.get("places", index))).alias(name)
-            for index, name in enumerate(columns.names)
-        ],
+    rows = F.transform(F.transform("records", csv_fields), as_row)
+    return (
+        _with_records(delivered_files)
+        .withColumn("places", places)
+        .select("file_id", F.posexplode(rows).alias("record_no", "row"))
+        .where((F.col("record_no") > 0) & F.isnotnull("row"))
+        .select("file_id", "record_no", "row.*")
     )
-    return texts.withColumns({c.name: typed(F.col(c.name), c.dataType) for c in columns})
 
 
 def broken_records(delivered_files: DataFrame) -> DataFrame:
     """The records with too few or too many fields, as they were delivered."""
     return (
-        split_records(delivered_files)
-        .withColumn("n_fields", F.size("fields"))
+        _with_records(delivered_files)
+        .withColumn("n_expected", F.size("header"))
+        .select("*", F.posexplode_outer("records").alias("record_no", "record"))
+        .withColumn("n_fields", F.size(csv_fields("record")))
         .where(F.col("n_fields") != F.col("n_expected"))
         .select("file_id", "file_name", "record_no", "n_fields", "n_expected", "record")
     )
+
+
+def _with_records(delivered_files: DataFrame) -> DataFrame:
+    """Add each file's `records`, of which number 0 is the header, and the `header`'s names."""
+    cut = delivered_files.withColumn("records", csv_records("content"))
+    return cut.withColumn("header", F.transform(csv_fields(F.get("records", 0)), unquoted))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from chartmill.operators.keywords import KeywordRules
 from chartmill.sources import files, schemas
 from chartmill.sources.csv_files import read_csv
-from chartmill.sources.deliveries import read_delivery_folder
+from chartmill.sources.deliveries import read_delivery_folder, read_delivery_table
 
 
 class Inputs:
@@ -32,7 +32,7 @@ class Inputs:
         """Chart files that came after the feed, one row per file."""
         location = self.locate("feed_files", ".parquet", "")
         if location.endswith(".parquet"):
-            return self.spark.read.schema(schemas.FEED_FILES).parquet(location)
+            return read_delivery_table(self.spark, location)
         return read_delivery_folder(self.spark, location)
 
     @cached_property

@@ -29,7 +29,12 @@ def merged(stored: DataFrame, news: DataFrame, key: Sequence[str], combine: Comb
 
 
 def upsert(
-    draft: Draft, name: str, rows: DataFrame, key: Sequence[str], partition_by: str, combine: Combine
+    draft: Draft,
+    name: str,
+    rows: DataFrame,
+    key: Sequence[str],
+    partition_by: str,
+    combine: Combine,
 ) -> Rewritten:
     """Merge rows into a table, creating it if need be. The key must determine the partition.
 

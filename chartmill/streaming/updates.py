@@ -58,7 +58,8 @@ def daily_overlap(draft: Draft, batch: DataFrame) -> None:
     seen = _sightings(batch).drop("daily_rank")
     months, rows = upsert(draft, "sightings", seen, GRAIN, "month", lambda rows: rows.distinct())
     is_global = F.col("market") == GLOBAL_MARKET
-    overlap = count_overlap(rows.where(~is_global), rows.where(is_global), ["snapshot_date", "month"])
+    day = ["snapshot_date", "month"]
+    overlap = count_overlap(rows.where(~is_global), rows.where(is_global), period=day)
     draft.replace_partitions("daily_overlap", overlap, "month", months)
 
 
@@ -95,7 +96,9 @@ def track_reach(draft: Draft, batch: DataFrame) -> None:
 
     day = F.col("snapshot_date")
     seen = _sightings(batch).withColumnRenamed("daily_rank", "peak_rank")
-    seen = seen.withColumns({"days": day_bit(F.dayofmonth(day)), "first_date": day, "last_date": day})
+    seen = seen.withColumns(
+        {"days": day_bit(F.dayofmonth(day)), "first_date": day, "last_date": day}
+    )
     upsert(draft, "track_months", seen, key, "month", by_month)
     if "track_reach" in draft:
         tracks = materialize(seen.select("track_id").distinct())

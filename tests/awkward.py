@@ -15,16 +15,17 @@ from chartmill.model import MOVEMENTS, UNIT_FEATURES
 from tests.tables import COLUMNS
 
 TEXTS = [
-    *("Kappa", "kappa", " Kappa ", "SKA", "Beta", "Béta", "Béta", "", " ", "NA", "NULL"),
+    *("Kappa", "kappa", " Kappa ", "SKA", "Beta", "Béta", "Be\u0301ta", "", " ", "NA", "NULL"),
     *('say "ka"', '"', '""', "a,b", "back\\slash\\", "two\nlines", "cr\rlf\r\n", "#1", "50%_off"),
-    *("﻿marked", "日本", "～", "🌙", "x" * 501, "🌙" * 500),
+    *("\ufeffmarked", "日本", "～", "🌙", "x" * 501, "🌙" * 500),
 ]
 ARTISTS = [
-    *("Ada", "ada", "Bo", "Cy", "Kara", "KAI", "Di,Ed", "Fay,", "\tGus", "Hal ", "Émile", "🌙"),
+    *("Ada", "ada", "Bo", "Cy", "Kara", "KAI", "Di,Ed", "Fay,", "\tGus", "Hal\u00a0", "Émile", "🌙"),
     *('The "Q"', "NULL", "line\nbreak", "y" * 256, *(f"Guest {n}" for n in range(60))),
 ]
-NAMELESS = ["", " ", ", ", " ,  ", " , \t"]
-COUNTRIES = [None, None, "GL", "IT", "US", "NA", "NA-07", "it", "XX", "ZZ"]
+FREQUENT_IDS = ["hit", "Hit", "hit ", "", "z" * 23]
+NAMELESS = ["", " ", ", ", " ,  ", "\u2003, \t"]
+COUNTRIES = [None, None, "GL", "IT", "US", "NA", "NA-07", "it", "", "ZZ"]
 DAYS = [
     start + timedelta(days)
     for start in (date(2022, 12, 30), date(2023, 12, 30), date(2024, 5, 30), date(2024, 12, 29))
@@ -90,7 +91,7 @@ def _feed_row(random: Random) -> dict:
     line_up = ", ".join(random.choices(ARTISTS, k=pick([1, 1, 1, 2, 2, 3])))
     crowd = ", ".join(random.sample(ARTISTS, 32))
     row = {
-        "track_id": pick(["hit", "Hit", "z" * 23, *[f"t{int(random.expovariate(0.03))}"] * 9]),
+        "track_id": pick([pick(FREQUENT_IDS), *[f"t{int(random.expovariate(0.03))}"] * 3]),
         "name": pick(TEXTS),
         "artists": random.choices([line_up, pick(NAMELESS), crowd], [90, 8, 2])[0],
         "country": pick(COUNTRIES),
@@ -116,7 +117,7 @@ def _delivered_file(random: Random) -> str:
     header = [*list(COLUMNS["chart_feed"])[1 : random.choice([14, 26])], "note"]
     random.shuffle(header)
     text = io.StringIO()
-    text.write(random.choice(["", "﻿"]))
+    text.write(random.choice(["", "\ufeff"]))
     writer = csv.writer(text, lineterminator=random.choice(["\n", "\r\n"]))
     writer.writerow(header)
     for _ in range(25):

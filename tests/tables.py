@@ -27,7 +27,10 @@ COLUMNS = {
         **dict.fromkeys(("key", "mode", "time_signature"), INT),
     },
     "feed_files": {"file_id": LONG, "file_name": TEXT, "content": TEXT},
-    "tag_catalogue": {"row_seq": LONG, "track_id": TEXT, "artist": TEXT, "genre": TEXT, "tags": TEXT},
+    "tag_catalogue": {
+        "row_seq": LONG,
+        **dict.fromkeys(("track_id", "artist", "genre", "tags"), TEXT),
+    },
     "lookup_responses": {"response_id": LONG, "artist_id": TEXT, "status": INT, "body": TEXT},
     "lookup_log": {
         "log_seq": LONG,

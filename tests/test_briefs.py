@@ -16,7 +16,13 @@ from tests.tables import feed_rows, write_tables
 
 FEED = feed_rows(
     {"valence": Decimal("0.1"), "energy": Decimal("0.81")},
-    {"track_id": "t2", "name": 'Be"ta', "artists": "Cy, Bo", "daily_rank": 2, "valence": Decimal("1.1")},
+    {
+        "track_id": "t2",
+        "name": 'Be"ta',
+        "artists": "Cy, Bo",
+        "daily_rank": 2,
+        "valence": Decimal("1.1"),
+    },
     {"country": None},
     {"snapshot_date": date(2024, 1, 8)},
 )

@@ -32,7 +32,7 @@ def test_feed_profile_is_close(spark, request, tables):
     markets = defaultdict(list, ALL=[])
     for row in run_sql(folder, "FROM chart_feed").to_pylist():
         markets["ALL"].append(row)
-        markets[row["country"] or "GL"].append(row)
+        markets["GL" if row["country"] is None else row["country"]].append(row)
 
     profile = approx_feed_profile(spark, folder).collect()
     assert sorted(estimate.market for estimate in profile) == sorted(markets)

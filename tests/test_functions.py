@@ -25,7 +25,7 @@ def names_in(packed: str) -> list[str]:
     return list(dict.fromkeys(filter(None, map(str.strip, packed.split(", ")))))
 
 
-PACKED = ["".join(letters) for n in range(6) for letters in product("a,  \n", repeat=n)]
+PACKED = ["".join(letters) for n in range(6) for letters in product("a, \u00a0\n", repeat=n)]
 
 
 def test_names_split_at_comma_and_space_only(apply):
@@ -49,8 +49,9 @@ def test_album_without_name_and_date_has_an_id(spark):
 @pytest.mark.parametrize("whole", [16, 2000])
 def test_percentages_round_exact_halves_up(apply, whole):
     parts = list(range(whole + 1))
-    exact = [(Decimal(100 * part) / whole).quantize(Decimal("0.1"), ROUND_HALF_UP) for part in parts]
-    assert apply(lambda c: numbers.rounded_percent(c, F.lit(whole)), parts) == list(map(float, exact))
+    exact = [(Decimal(100 * n) / whole).quantize(Decimal("0.1"), ROUND_HALF_UP) for n in parts]
+    rounded = apply(lambda c: numbers.rounded_percent(c, F.lit(whole)), parts)
+    assert rounded == list(map(float, exact))
 
 
 def test_percentages_of_nothing_are_null(apply):
@@ -66,7 +67,8 @@ def test_credit_weights_round_halves_to_even(apply):
 
 def test_bands_include_their_bounds_in_medium(apply):
     features = [*map(Decimal, ("0.299", "0.300", "0.700", "0.701")), None]
-    assert apply(lambda _: measures.band("value"), features) == ["Low", "Medium", "Medium", "High", None]
+    bands = apply(lambda _: measures.band("value"), features)
+    assert bands == ["Low", "Medium", "Medium", "High", None]
 
 
 def test_seasons_start_in_december(apply):
@@ -84,7 +86,11 @@ def test_block_and_bit_tell_all_days_apart(apply):
     ("data_type", "fitting", "unfitting"),
     [
         (T.StringType(), {"NA": "NA", " null": " null", "NONE": "NONE"}, parsing.NULL_TOKENS),
-        (T.IntegerType(), {"3.0": 3, "-12": -12, "007": 7}, ["7.5", "2147483648", "1e2", "3\n", ""]),
+        (
+            T.IntegerType(),
+            {"3.0": 3, "-12": -12, "007": 7},
+            ["7.5", "2147483648", "1e2", "3\n", ""],
+        ),
         (T.BooleanType(), {"TRUE": True, "fAlse": False}, ["y", "1", "maybe"]),
         (T.DateType(), {"2024-02-29": date(2024, 2, 29)}, ["2023-02-29", "2024", "2024-1-1"]),
         (

@@ -116,7 +116,8 @@ def test_stored_passes_report_their_work_and_can_be_repeated(spark, awkward_fold
     assert len(log) == inputs.lookup_log.count() + n_pending
     assert [run["lookup_report"].first().n_pending for run in (first, second)] == [n_pending, 0]
     n_donated = first["tracks"].where("source = 'artist'").count()
-    assert [run["propagation_report"].first().n_updated for run in (first, second)] == [n_donated, 0]
+    n_updated = [run["propagation_report"].first().n_updated for run in (first, second)]
+    assert n_updated == [n_donated, 0]
     assert first["catalogue_report"].first().n_rows == inputs.catalogue.count()
 
 

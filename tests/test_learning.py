@@ -1,6 +1,5 @@
 """The models beat their baselines on tracks they have not seen, and learn from nothing else."""
 
-from datetime import date
 from decimal import Decimal
 from itertools import combinations
 
@@ -74,7 +73,8 @@ def test_audio_of_test_tracks_is_not_used(spark, sample_folder):
     credits = spark.createDataFrame(defined(sample_folder, "extract_credits"))
 
     def estimates(tracks) -> dict:
-        estimated = audio.learn_missing_audio(tracks, artist=credits.select("track_id", "artist_id"))
+        by_artist = credits.select("track_id", "artist_id")
+        estimated = audio.learn_missing_audio(tracks, artist=by_artist)
         return values(estimated, "track_id", "predicted_energy")
 
     silenced = for_test_tracks(tracks, "energy", Decimal(0))

@@ -60,7 +60,8 @@ def test_collaboration_groups_are_the_circles_of_the_credits(spark, request, tab
 @pytest.mark.parametrize(("sets_per_tile", "rows_per_block"), [(1000, 10**6), (7, 10**6), (7, 900)])
 def test_nearest_sets_are_exact_however_the_product_is_cut(spark, sets_per_tile, rows_per_block):
     random = Random(2)
-    sets = {f"s{n}": {0, *random.sample(range(9000), random.choice([3, 50, 2500]))} for n in range(30)}
+    sizes = [3, 50, 2500] * 10
+    sets = {f"s{n}": {0, *random.sample(range(9000), size)} for n, size in enumerate(sizes)}
     sets |= {"alone": {-1}, "twin": {-2, -3}, "other twin": {-2, -3}}
     expected = set()
     for name, items in sets.items():
@@ -76,7 +77,8 @@ def test_nearest_sets_are_exact_however_the_product_is_cut(spark, sets_per_tile,
 
 def test_large_groups_are_numbered_like_small_ones(spark, configure):
     configure(KEEP_ALL_PARTITIONS)
-    rows = spark.range(5000).selectExpr("id", "if(id % 2 = 0, 0, id % 70) AS owner", "id % 3 AS tie")
+    columns = ["id", "if(id % 2 = 0, 0, id % 70) AS owner", "id % 3 AS tie"]
+    rows = spark.range(5000).selectExpr(columns)
     order = [F.desc("tie"), "id"]
     expected = ranking.numbered(rows, ["owner"], order)
     numbered = ranking.number_large_groups(rows, ["owner"], order)
@@ -86,7 +88,8 @@ def test_large_groups_are_numbered_like_small_ones(spark, configure):
 @pytest.mark.parametrize("value_type", ["int", "string"])
 def test_the_last_row_wins_with_its_nulls(spark, value_type):
     rows = spark.sql("VALUES ('a', 2, NULL), ('a', 1, 7), (NULL, 3, 8) AS t(key, seq, value)")
-    last = ranking.keep_last(rows.withColumn("value", rows.value.cast(value_type)), ["key"], ["seq"])
+    rows = rows.withColumn("value", rows.value.cast(value_type))
+    last = ranking.keep_last(rows, ["key"], ["seq"])
     assert values(last.selectExpr("key", "int(value) AS n"), "key", "n") == {"a": None, None: 8}
 
 

@@ -11,6 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from chartmill import Inputs, Store
+from chartmill.functions.parsing import NULL_TOKENS
 from chartmill.queries import enrichment, loading, overlap
 from chartmill.sources import deliveries, schemas
 from chartmill.sources.csv_files import read_csv
@@ -27,13 +28,13 @@ def test_deliveries_are_cut_like_the_standard_library_cuts_them(spark):
     files = awkward_tables()["feed_files"]
     titles, broken = {}, set()
     for file_id, _, content in files:
-        header, *records = filter(None, csv.reader(io.StringIO(content.removeprefix("﻿"), "")))
+        header, *records = filter(None, csv.reader(io.StringIO(content.removeprefix("\ufeff"), "")))
         for number, record in enumerate(records, 1):
             if len(record) != len(header):
                 broken.add((file_id, number))
             else:
                 title = record[header.index("name")]
-                titles[file_id, number] = None if title in ("", "NaN", "NULL", "null", "None") else title
+                titles[file_id, number] = None if title in NULL_TOKENS else title
 
     table = frame(spark, "feed_files", files)
     typed, set_aside = deliveries.typed_records(table), deliveries.broken_records(table)
@@ -46,7 +47,7 @@ def test_deliveries_are_cut_like_the_standard_library_cuts_them(spark):
     ("content", "expected"),
     [
         ("", {}),
-        ("﻿name,artists", {}),
+        ("\ufeffname,artists", {}),
         ('\n\r\n"name",artists\n\na,b\r\n\r\nc,', {1: ("a", "b"), 2: ("c", None)}),
         ('name,artists\n12" mix,b\n7" mix,d\n', {1: ('12" mix', "b"), 2: ('7" mix', "d")}),
         ("name,artists\na\rb,c\n \nd,e", {1: ("a\rb", "c"), 3: ("d", "e")}),

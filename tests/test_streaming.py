@@ -18,7 +18,9 @@ class Arrivals:
     """A feed folder that files are dropped into, and the store that follows it."""
 
     def __init__(self, spark, folder):
-        self.spark, self.feed, self.store = spark, folder / "feed [1]", Store(spark, folder / "store")
+        self.spark = spark
+        self.store = Store(spark, folder / "store")
+        self.feed = folder / "feed [1]"
         self.feed.mkdir()
 
     def drop(self, table):
@@ -69,7 +71,8 @@ def test_a_batch_that_was_cut_short_counts_once(arrivals, monkeypatch, was_publi
 def test_a_correction_takes_back_points_but_a_stale_row_does_not(arrivals):
     def points_after(row: dict) -> list[int]:
         arrivals.drop_rows(row)
-        return [week.points for week in arrivals.catch_up(updates.weekly_points)["weekly_points"].collect()]
+        weeks = arrivals.catch_up(updates.weekly_points)["weekly_points"]
+        return [week.points for week in weeks.collect()]
 
     assert points_after({"row_seq": 5, "daily_rank": 1}) == [50]
     assert points_after({"row_seq": 4, "daily_rank": 9}) == [50]
@@ -83,4 +86,5 @@ def test_a_late_day_joins_two_runs_across_a_month(arrivals):
 
     arrivals.drop_rows({"snapshot_date": date(2024, 2, 1), "daily_rank": 3})
     runs = arrivals.catch_up(updates.chart_runs)["chart_runs"]
-    assert values(runs, "start_date", "end_date", "n_days", "best_rank") == {days[0]: (days[2], 4, 3)}
+    spans = values(runs, "start_date", "end_date", "n_days", "best_rank")
+    assert spans == {days[0]: (days[2], 4, 3)}

@@ -6,7 +6,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from chartmill import FeedCharts, Inputs, Store, Warehouse, refresh
-from chartmill.analytics import artists, best_titles, cubes, genres, overlap, rankings, sound, titles
+from chartmill.analytics import (
+    artists,
+    best_titles,
+    cubes,
+    genres,
+    overlap,
+    rankings,
+    sound,
+    titles,
+)
 from chartmill.operators.constraints import IntegrityError
 from chartmill.plans import enrichment, publishing
 from chartmill.plans.loading import NORMALIZED_TABLES, load_normalized
@@ -119,7 +128,9 @@ def test_a_refresh_that_stops_midway_is_made_good_by_the_next(
         ("artists", lambda rows: rows.replace("Bo", None), "artists_name_missing"),
     ],
 )
-def test_a_load_with_broken_keys_publishes_nothing(spark, output, tmp_path, table, damage, complaint):
+def test_a_load_with_broken_keys_publishes_nothing(
+    spark, output, tmp_path, table, damage, complaint
+):
     staged, target = dict(Store(spark, output / "staging").current()), Store(spark, tmp_path)
     with pytest.raises(IntegrityError, match=complaint):
         load_normalized({**staged, table: damage(staged[table])}, target)
@@ -158,7 +169,8 @@ def test_a_scope_gives_that_slice_of_the_whole(charts, awkward_folder, analysis,
 def test_a_genre_scope_gives_that_genres_chart(charts):
     by_genre = rankings.yearly_chart(charts, by_genre=True).where("macro_genre = 'Hip-Hop/Rap'")
     assert not by_genre.isEmpty()
-    assert_same_rows(rankings.yearly_chart(charts.where(genre="Hip-Hop")), by_genre.drop("macro_genre"))
+    scoped = rankings.yearly_chart(charts.where(genre="Hip-Hop"))
+    assert_same_rows(scoped, by_genre.drop("macro_genre"))
 
 
 def test_one_artists_titles_ignore_case(charts):

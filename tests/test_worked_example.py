@@ -77,7 +77,8 @@ def test_week_one_takes_in_late_december_and_merges_namesakes(spark, folder):
 
 def test_local_exclusives_merge_namesakes(spark, folder):
     exclusives = overlap.local_exclusives(spark, folder)
-    assert values(exclusives, "market", "title", "presence") == {"IT": ("Beta", 2), "US": ("Gamma", 1)}
+    longest = values(exclusives, "market", "title", "presence")
+    assert longest == {"IT": ("Beta", 2), "US": ("Gamma", 1)}
 
 
 def test_signatures_hash_the_control_totals(spark, folder):

@@ -13,7 +13,7 @@ from chartmill.functions.numbers import (
     total,
     weighted_mean,
 )
-from chartmill.model import OTHER_GENRE
+from chartmill.model import MARKET_ATTRIBUTES, OTHER_GENRE
 from chartmill.operators.combining import stacked_by, with_subtotals
 from chartmill.operators.facts import debuts
 from chartmill.operators.ranking import numbered, top
@@ -52,6 +52,11 @@ def market_overlap(charts: Charts) -> DataFrame:
     return numbered(named, by=[], order=["overlap_pct", "market"])
 
 
+def market_cards(charts: Charts) -> DataFrame:
+    """The geographic and economic attributes of the markets that have facts in scope."""
+    return charts.with_market(charts.facts.select("market").distinct(), *MARKET_ATTRIBUTES)
+
+
 def compare_markets(charts: Charts, markets: DataFrame) -> DataFrame:
     """The overlap of each given `market`. One without a chart has 0 tracks and no percentage."""
     overlap = count_overlap(charts.facts, charts.global_facts)

@@ -1,160 +1,90 @@
-"""The command line. Each command is a function below; its parameters are the arguments."""
+"""The command line. Its commands and their options are read off the library's functions."""
 
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import fields
 from typing import get_args
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chartmill.model import GLOBAL_MARKET
-from chartmill.operators.profiling import table_counts
-from chartmill.plans import enrichment, incremental, intake, publishing, serving
-from chartmill.plans.loading import load_counts, load_normalized
-from chartmill.plans.refresh import refresh as refresh_all
-from chartmill.plans.staging import stage_feed
-from chartmill.plans.warehouse import Warehouse, build_warehouse
+from chartmill.analytics import (
+    artists,
+    best_titles,
+    cubes,
+    genres,
+    overlap,
+    rankings,
+    sound,
+    titles,
+)
+from chartmill.analytics.base import Scope
+from chartmill.commands import COMMANDS, show
+from chartmill.plans.warehouse import Warehouse
 from chartmill.queries.definitions import all_queries
 from chartmill.session import build_session
-from chartmill.sources.deliveries import typed_records
-from chartmill.sources.inputs import Inputs
-from chartmill.sources.store import Store
-from chartmill.streaming.feed import follow, read_feed_stream
-from chartmill.streaming.updates import UPDATES
-
-SHOWN_ROWS = 50
-SHOWN_WIDTH = 60
-
-
-def profile(spark: SparkSession, inputs: str, reports: str) -> None:
-    """Profile the raw feed."""
-    stored = intake.profile_feed(Inputs(spark, inputs).feed, Store(spark, reports))
-    _report(stored, *stored)
-
-
-def ingest(spark: SparkSession, inputs: str, store: str) -> None:
-    """Read the delivered CSV files into a typed table, setting broken records aside."""
-    stored = intake.ingest_deliveries(Inputs(spark, inputs).delivered_files, Store(spark, store))
-    _show(table_counts(stored))
-
-
-def clean(spark: SparkSession, inputs: str, staging: str) -> None:
-    """Clean the raw feed into staged CSV tables."""
-    staged = stage_feed(Inputs(spark, inputs).feed, Store(spark, staging))
-    _report(staged, "cleaning_summary", "range_violations")
-
-
-def load(spark: SparkSession, staging: str, normalized: str) -> None:
-    """Load the staged tables into the normalized tables."""
-    loaded = load_normalized(Store(spark, staging).current(), Store(spark, normalized))
-    _show(load_counts(loaded))
-
-
-def enrich(spark: SparkSession, inputs: str, normalized: str, only: str | None = None) -> None:
-    """Run the genre steps catalogue, resume, lookups and propagate, or only one of them."""
-    raw, store = Inputs(spark, inputs), Store(spark, normalized)
-    steps = enrichment.genre_steps(raw, store)
-    for step in [_chosen(steps, only)] if only else steps.values():
-        step()
-    tables = store.current()
-    _report(tables, *[name for name in tables if name.endswith(("_report", "_coverage"))])
-
-
-def build(spark: SparkSession, inputs: str, normalized: str, warehouse: str) -> None:
-    """Build the star schema from the normalized tables."""
-    raw, source = Inputs(spark, inputs), Store(spark, normalized).current()
-    built = build_warehouse(source, raw.market_meta, raw.genre_rules, Store(spark, warehouse))
-    _report(built, "table_counts", "signature", "quality_change")
-
-
-def export(spark: SparkSession, warehouse: str, target: str, file_format: str = "parquet") -> None:
-    """Export the star tables as parquet or csv, and print where each one lies."""
-    formats = {"parquet": publishing.export_parquet, "csv": publishing.export_csv}
-    write = _chosen(formats, file_format)
-    exported = write(Warehouse.open(spark, warehouse).tables, Store(spark, target))
-    for name in exported:
-        print(name, *exported.locations(name))
-
-
-def refresh(spark: SparkSession, inputs: str, output: str) -> None:
-    """Run everything from the raw feed to the published warehouse."""
-    published = refresh_all(Inputs(spark, inputs), output)
-    _show(publishing.control_totals(published))
-
-
-def merge(spark: SparkSession, inputs: str, store: str) -> None:
-    """Apply the delivered files to stored clean rows and facts; start both from the feed if new."""
-    raw, target = Inputs(spark, inputs), Store(spark, store)
-    if "clean_rows" not in target.current():
-        incremental.store_clean_rows(raw.feed, target)
-    if "fact_chart" not in target.current():
-        incremental.rebuild_facts(target)
-    changes = incremental.refresh_facts(typed_records(raw.delivered_files), target)["fact_changes"]
-    _show(changes.groupBy("year", "outcome").count())
 
-
-def dashboard(spark: SparkSession, warehouse: str, extracts: str) -> None:
-    """Store the dashboard's extracts and its weekly aggregate."""
-    charts, store = Warehouse.open(spark, warehouse), Store(spark, extracts)
-    serving.store_weekly_cube(charts, store)
-    _show(serving.headline_figures(serving.store_extracts(charts, store)))
-
-
-def narrate(spark: SparkSession, warehouse: str, store: str, against: str = GLOBAL_MARKET) -> None:
-    """Write a commentary on every market's week, reusing the texts that are still current."""
-    texts = serving.narrate_markets(Warehouse.open(spark, warehouse), Store(spark, store), against)
-    _show(texts)
-
-
-def stream(
-    spark: SparkSession, table: str, feed: str, store: str, every: str | None = None
-) -> None:
-    """Update a streamed table from new feed files: once, or at an interval such as '1 minute'."""
-    update = _chosen(UPDATES, table)
-    follow(read_feed_stream(spark, feed), Store(spark, store), update, every).awaitTermination()
-
-
-def sql(spark: SparkSession, warehouse: str, statement: str) -> None:
-    """Run a SQL statement over the star tables."""
-    Warehouse.open(spark, warehouse).register_views()
-    _show(spark.sql(statement))
-
-
-def unused(spark: SparkSession, store: str) -> None:
-    """List the folders of a store that its current release no longer needs."""
-    print(*Store(spark, store).unused_folders(), sep="\n")
-
-
-COMMANDS = (
-    profile,
-    ingest,
-    clean,
-    load,
-    enrich,
-    build,
-    export,
-    refresh,
-    merge,
-    dashboard,
-    narrate,
-    stream,
-    sql,
-    unused,
+ANALYSES = (
+    overlap.market_overlap,
+    overlap.overlap_trend,
+    overlap.local_exclusives,
+    overlap.divergence_drilldown,
+    overlap.global_hit_lag,
+    overlap.similar_markets,
+    overlap.market_cards,
+    rankings.weekly_chart,
+    rankings.yearly_chart,
+    rankings.worldwide_chart,
+    rankings.weighted_chart,
+    rankings.universal_hits,
+    rankings.popular_tracks,
+    best_titles.market_best_titles,
+    best_titles.genre_week_best_titles,
+    best_titles.week_best_titles,
+    best_titles.income_group_best_titles,
+    cubes.weekly_market_stats,
+    cubes.points_cube,
+    genres.genre_share_by_continent,
+    genres.top_artist_genres,
+    sound.profiles_by_region,
+    sound.market_vs_global,
+    sound.hits_vs_all_tracks,
+    sound.duration_by_tier,
+    titles.search_titles,
+    titles.track_detail,
+    titles.rank_history,
+    titles.title_markets,
+    artists.search_artists,
+    artists.artist_titles,
+    artists.artist_weighted_points,
+    artists.collaboration_groups,
 )
 
+_SCOPE_LEVELS = {level.name: get_args(level.type)[0] for level in fields(Scope)}
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the command that the arguments name."""
     options = vars(_parser().parse_args(arguments))
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("chartmill").setLevel(logging.INFO)
+    spark = build_session(options.pop("master"))
     function, save_to = options.pop("function"), options.pop("save_to", None)
-    result = function(build_session(options.pop("master")), **options)
+    if "where" in options:
+        result = _analyse(spark, function, **options)
+    else:
+        result = function(spark, **options)
     if save_to:
         result.write.parquet(save_to)
     elif result is not None:
-        _show(result)
+        show(result)
+
+
+def _analyse(
+    spark: SparkSession, analysis: Callable, warehouse: str, where: list[tuple], **parameters
+) -> DataFrame:
+    return analysis(Warehouse.open(spark, warehouse).where(**dict(where)), **parameters)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -163,39 +93,45 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="command")
     for command in COMMANDS:
         _add_command(commands, command)
+
+    saving = argparse.ArgumentParser(add_help=False)
+    saving.add_argument("--save-to", help="a new folder for the whole result, as Parquet")
     query = commands.add_parser("query", help="Answer a ready-made question from the raw inputs.")
     queries = query.add_subparsers(required=True, metavar="name")
     for function in all_queries().values():
-        _add_command(queries, function).add_argument("--save-to", help="a new folder, for Parquet")
+        _add_command(queries, function, saving)
+
+    scoping = argparse.ArgumentParser(add_help=False)
+    scoping.add_argument("warehouse")
+    scoping.add_argument("--where", nargs="+", type=_condition, default=[], metavar="LEVEL=MEMBER")
+    analyse = commands.add_parser("analyse", help="Analyse a stored warehouse, or a slice of it.")
+    analyses = analyse.add_subparsers(required=True, metavar="name")
+    for function in ANALYSES:
+        _add_command(analyses, function, scoping, saving)
     return parser
 
 
-def _add_command(commands, function: Callable) -> argparse.ArgumentParser:
-    summary = inspect.getdoc(function)
-    parser = commands.add_parser(function.__name__, help=summary, description=summary)
+def _add_command(commands, function: Callable, *shared: argparse.ArgumentParser) -> None:
+    """Every parameter but the first becomes an argument; those with a default become options."""
+    text = inspect.getdoc(function)
+    parser = commands.add_parser(
+        function.__name__, help=text.splitlines()[0], description=text, parents=shared
+    )
     parser.set_defaults(function=function)
     _, *parameters = inspect.signature(function).parameters.values()
     for parameter in parameters:
+        kind, *_ = get_args(parameter.annotation) or [parameter.annotation]
+        flag = f"--{parameter.name.replace('_', '-')}"
         if parameter.default is parameter.empty:
-            parser.add_argument(parameter.name)
+            parser.add_argument(parameter.name, type=kind)
+        elif kind is bool:
+            parser.add_argument(flag, action="store_true")
         else:
-            kind, *_ = get_args(parameter.annotation) or [parameter.annotation]
-            flag = f"--{parameter.name.replace('_', '-')}"
             parser.add_argument(flag, type=kind, default=parameter.default)
-    return parser
-
-
-def _chosen(choices: Mapping[str, Callable], name: str) -> Callable:
-    if name not in choices:
-        raise SystemExit(f"Unknown choice {name!r}; take one of {', '.join(choices)}.")
-    return choices[name]
-
-
-def _show(rows: DataFrame) -> None:
-    rows.show(SHOWN_ROWS, SHOWN_WIDTH)
 
 
-def _report(tables: Mapping[str, DataFrame], *names: str) -> None:
-    for name in names:
-        print(name)
-        _show(tables[name])
+def _condition(text: str) -> tuple[str, str | int]:
+    level, _, member = text.partition("=")
+    if level not in _SCOPE_LEVELS:
+        raise argparse.ArgumentTypeError(f"the level must be one of {', '.join(_SCOPE_LEVELS)}")
+    return level, _SCOPE_LEVELS[level](member)

@@ -14,7 +14,7 @@ from chartmill.concurrency import run_together
 from chartmill.operators.ranking import numbered
 from chartmill.sources.scratch import materialize_measured
 
-N_STARTS = 6
+N_STARTS = 8
 
 
 def cluster_market_tastes(charts: Charts, k: int = 4, n_starts: int = N_STARTS) -> DataFrame:

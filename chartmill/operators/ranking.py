@@ -72,7 +72,9 @@ def groups_fit_a_task(rows: DataFrame, by: Sequence[str]) -> bool:
     return rows.groupBy(*by).count().where(F.col("count") > ROWS_PER_TASK).isEmpty()
 
 
-def number_large_groups(rows: DataFrame, by: Sequence[str], order: Order) -> DataFrame:
+def number_large_groups(
+    rows: DataFrame, by: Sequence[str], order: Order, position_type: str = "int"
+) -> DataFrame:
     """Like `numbered`, for groups that may be too large for one task.
 
     Range partitioning cuts the rows into even parts, and each task counts through its own. The
@@ -90,5 +92,5 @@ def number_large_groups(rows: DataFrame, by: Sequence[str], order: Order) -> Dat
         .agg(F.count("*").alias("_size"), F.max("_count").alias("_last"))
         .select(*by, "_part", (up_to_part - F.col("_last")).alias("_shift"))
     )
-    position = (F.col("_count") + F.col("_shift")).cast("int").alias("position")
+    position = (F.col("_count") + F.col("_shift")).cast(position_type).alias("position")
     return parts.join(shifts, [*by, "_part"]).select(*rows.columns, position)

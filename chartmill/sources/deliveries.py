@@ -33,9 +33,9 @@ def read_delivery_folder(spark: SparkSession, folder: str) -> DataFrame:
     reader = spark.read.options(recursiveFileLookup=True, pathGlobFilter="*.csv")
     found = reader.load(folder, "binaryFile")
     arrivals = found.select("modificationTime", "path")
-    order = number_large_groups(arrivals, by=[], order=["modificationTime", "path"])
+    order = number_large_groups(arrivals, by=[], order=arrivals.columns, position_type="long")
     return found.join(order, "path").select(
-        F.col("position").cast("long").alias("file_id"),
+        F.col("position").alias("file_id"),
         F.substring_index("path", "/", -1).alias("file_name"),
         F.col("content").cast("string"),
     )

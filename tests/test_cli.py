@@ -27,6 +27,9 @@ def test_stage_by_stage_from_feed_to_dashboard(spark, run, awkward_folder, tmp_p
     assert "widest_hit" in run("dashboard", warehouse, tmp_path / "extracts")
     assert "In week" in run("narrate", warehouse, tmp_path / "texts", "--against", "IT")
     assert "Twinland" in run("sql", warehouse, "SELECT * FROM dim_market WHERE market = 'IT'")
+    sliced = run("analyse", "yearly_chart", warehouse, "--by-genre", "--where", "year=2023")
+    assert "|2023|" in sliced and "|2024|" not in sliced and "macro_genre" in sliced
+    assert "Italian" in run("analyse", "market_cards", warehouse, "--where", "market=IT")
     assert run("unused", warehouse).strip() == ""
     totals = control_totals(Store(spark, export).current())
     assert_as_defined(totals, awkward_folder, "refresh_and_publish")

@@ -11,6 +11,7 @@ from chartmill.model import MOVEMENTS
 from chartmill.operators import facts
 from chartmill.operators.cleaning import CleanFeed
 from chartmill.plans import incremental
+from chartmill.plans.intake import extended_feed
 from chartmill.sources.deliveries import typed_records
 from tests.comparing import assert_as_defined, assert_same_rows
 from tests.tables import feed_rows, frame, values
@@ -36,9 +37,7 @@ def test_files_in_any_order_and_repeated_equal_a_full_rebuild(spark, awkward_fol
         refreshed = incremental.refresh_facts(records.where(files), store)
     assert refreshed["fact_changes"].isEmpty()
 
-    arrival = F.expr("1000000 * file_id + record_no")
-    extended = inputs.feed.unionByName(records.withColumn("row_seq", arrival), True)
-    clean = CleanFeed(extended, keep=MOVEMENTS)
+    clean = CleanFeed(extended_feed(inputs.feed, records), keep=MOVEMENTS)
     rebuilt = facts.build_facts(clean.entries, facts.track_links(clean.first_rows))
     assert_same_rows(refreshed["fact_chart"], rebuilt)
     outcomes = incremental.merge_outcomes(refreshed["clean_rows"])

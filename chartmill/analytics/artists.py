@@ -8,7 +8,7 @@ from chartmill.functions.dates import day_bit, day_block
 from chartmill.functions.text import matches_search, unjoin_names
 from chartmill.operators.graph import connected_components
 from chartmill.operators.ranking import number_large_groups, top
-from chartmill.sources.scratch import materialize
+from chartmill.scratch import materialize
 
 
 def search_artists(charts: Charts, text: str, k: int = 15) -> DataFrame:

@@ -9,7 +9,7 @@ from chartmill.analytics.base import Charts
 from chartmill.functions.text import join_names, unjoin_names
 from chartmill.model import MARKET_WEEK
 from chartmill.operators.ranking import top
-from chartmill.sources.scratch import materialize
+from chartmill.scratch import materialize
 
 _NAMES = ("title", "artist_names")
 

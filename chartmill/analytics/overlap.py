@@ -15,7 +15,7 @@ from chartmill.functions.numbers import (
 )
 from chartmill.model import MARKET_ATTRIBUTES, OTHER_GENRE
 from chartmill.operators.combining import stacked_by, with_subtotals
-from chartmill.operators.facts import debuts
+from chartmill.operators.facts import stays
 from chartmill.operators.ranking import numbered, top
 from chartmill.operators.similarity import nearest_sets
 
@@ -152,14 +152,12 @@ def global_hit_lag(charts: Charts) -> DataFrame:
 
     Lags are counted before they are summarized, so the exact median needs one entry per lag.
     """
-    global_debuts = debuts(charts.global_facts).select(
-        "track_id", F.col("snapshot_date").alias("global_debut")
-    )
+    global_debuts = stays(charts.global_facts).selectExpr("track_id", "debut AS global_debut")
     lag, n = F.col("lag"), F.col("n")
     return (
-        debuts(charts.local_facts)
+        stays(charts.local_facts)
         .join(global_debuts, "track_id")
-        .groupBy("market", F.datediff("snapshot_date", "global_debut").alias("lag"))
+        .groupBy("market", F.datediff("debut", "global_debut").alias("lag"))
         .agg(F.count("*").alias("n"))
         .groupBy("market")
         .agg(

@@ -15,10 +15,13 @@ from chartmill.analytics.base import Charts
 from chartmill.functions.dates import DAYS_PER_BLOCK, day_bit, day_block
 from chartmill.functions.numbers import feature_mean, rounded_ratio
 from chartmill.model import MARKET_WEEK, SOUND_FEATURES
-from chartmill.operators.ranking import groups_fit_a_task, number_large_groups, numbered, top
+from chartmill.operators.ranking import has_group_over, number_large_groups, numbered, top
 
 HIT_POPULARITY = 75
 
+# Decades of daily charts. If a market has more facts, one of its weeks may be too much for a task.
+ORDINARY_MARKET_FACTS = 500_000
+
 
 def _day_sets(period: Sequence[str]) -> list[Column]:
     """Bit sets that tell the days of a period apart: one for a week, six for a year."""
@@ -52,7 +55,7 @@ def _title_totals(
         tracks, chart = tracks.join(charts.track_genres, "track_id"), [*period, "macro_genre"]
     totals = (
         per_track.join(tracks, "track_id")
-        .groupBy(*chart, "title")
+        .groupBy("title", *chart)
         .agg(
             *[F.sum(name).alias(name) for name in ("points", "sum_popularity", "n_popularity")],
             *[F.min(name).alias(name) for name in ("best_rank", "running_peak", "artist_names")],
@@ -79,8 +82,8 @@ def weekly_chart(charts: Charts, by_genre: bool = False) -> DataFrame:
     """
     totals, chart = _title_totals(charts, MARKET_WEEK, by_genre)
     order = [F.desc("points"), _mean_popularity().desc_nulls_last(), "title"]
-    # A week normally has some 350 facts, but nothing forces a market to stop at fifty a day.
-    number = numbered if groups_fit_a_task(charts.facts, MARKET_WEEK) else number_large_groups
+    is_outsized = has_group_over(charts.facts, ["market"], ORDINARY_MARKET_FACTS)
+    number = number_large_groups if is_outsized else numbered
     return number(totals, chart, order).select(
         *chart,
         "position",

@@ -8,7 +8,7 @@ from chartmill.functions.measures import band
 from chartmill.functions.text import matches_search
 from chartmill.model import ALBUM_COLUMNS, SOUND_FEATURES
 from chartmill.operators.ranking import numbered, top
-from chartmill.sources.scratch import materialize
+from chartmill.scratch import materialize
 
 
 def _careers(facts: DataFrame) -> DataFrame:

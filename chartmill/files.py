@@ -1,5 +1,6 @@
 """The few file operations that DataFrames lack, on any file system that Spark can reach."""
 
+import re
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -24,6 +25,18 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(child.getPath().getName() for child in file_system.listStatus(path))
 
 
+def glob_literal(location: str) -> str:
+    """The glob pattern that matches just this location."""
+    return re.sub(r"[\\\[\]{}*?,]", r"\\\g<0>", location)
+
+
+def last_name(spark: SparkSession, folder: str, pattern: str) -> str | None:
+    """The greatest name in a folder that matches a glob pattern, without fetching all the names."""
+    file_system, glob = _resolve(spark, f"{glob_literal(folder)}/{pattern}")
+    in_order = file_system.globStatus(glob)
+    return in_order[-1].getPath().getName() if in_order else None
+
+
 def read_text(spark: SparkSession, location: str) -> str:
     """The content of a small UTF-8 file."""
     file_system, path = _resolve(spark, location)

@@ -14,6 +14,11 @@ def month_key(date: Column | str) -> Column:
     return F.year(date) * 100 + F.month(date)
 
 
+def month_number(date: Column | str) -> Column:
+    """A count of months that runs on from one year to the next."""
+    return F.year(date) * 12 + F.month(date)
+
+
 def date_key(date: Column | str) -> Column:
     """The integer yyyyMMdd."""
     return month_key(date) * 100 + F.dayofmonth(date)

@@ -12,7 +12,7 @@ from chartmill.functions.numbers import clamped
 from chartmill.learning.splits import is_train, split_of_track
 from chartmill.model import SOUND_FEATURES
 from chartmill.operators.combining import stacked_by
-from chartmill.sources.scratch import materialize, materialize_measured
+from chartmill.scratch import materialize, materialize_measured
 
 N_FOLDS = 10
 # A group's mean is pulled towards the overall one as if it had this many more, average, tracks.

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from chartmill.functions.numbers import clamped
 from chartmill.learning.splits import is_train, split_of_track
 from chartmill.model import CHART_SIZE, MEASURES, MOVEMENTS, TOP_TEN
-from chartmill.sources.scratch import materialize_measured
+from chartmill.scratch import materialize_measured
 
 HORIZON_DAYS = 28
 MIDDLING_POPULARITY = 50

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from chartmill.learning.splits import is_train, split_of_track
 from chartmill.model import AUDIO_COLUMNS, OTHER_GENRE
-from chartmill.sources.scratch import materialize_measured
+from chartmill.scratch import materialize_measured
 
 
 def learn_track_genre(tracks: DataFrame, known_genres: DataFrame) -> DataFrame:

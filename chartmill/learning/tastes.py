@@ -12,7 +12,7 @@ from chartmill.analytics.base import Charts
 from chartmill.analytics.sound import market_profiles
 from chartmill.concurrency import run_together
 from chartmill.operators.ranking import numbered
-from chartmill.sources.scratch import materialize_measured
+from chartmill.scratch import materialize_measured
 
 N_STARTS = 8
 

@@ -10,7 +10,9 @@ UNKNOWN_ALBUM = "[Unknown Album]"
 OTHER_GENRE = "Other"
 NO_GENRE = "(none)"
 
-GRAIN = ("track_id", "market", "snapshot_date")
+# A track's stay in a market, and one day of it: the key of a chart row.
+STAY = ("track_id", "market")
+GRAIN = (*STAY, "snapshot_date")
 MARKET_WEEK = ("market", "year", "week")
 MOVEMENTS = ("daily_movement", "weekly_movement")
 MEASURES = ("daily_rank", *MOVEMENTS, "popularity")

@@ -3,19 +3,30 @@
 from collections.abc import Sequence
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chartmill.functions.ids import album_id, album_name, content_id
 from chartmill.functions.numbers import total
 from chartmill.functions.text import has_names, split_names
-from chartmill.model import AUDIO_COLUMNS, GLOBAL_MARKET, GRAIN, USUAL_DURATION_MS, VALID_RANGES
+from chartmill.model import (
+    AUDIO_COLUMNS,
+    CHART_SIZE,
+    GLOBAL_MARKET,
+    GRAIN,
+    STAY,
+    USUAL_DURATION_MS,
+    VALID_RANGES,
+)
 from chartmill.operators.combining import broadcast_if_small
-from chartmill.operators.ranking import keep_last
-from chartmill.sources.scratch import materialize, materialize_measured
+from chartmill.operators.ranking import has_group_over, keep_last
+from chartmill.scratch import materialize, materialize_measured
 
 REQUIRED_COLUMNS = ("track_id", "name", "artists", "snapshot_date")
 
+# A daily chart that was sent twenty times over.
+ORDINARY_CHART_ROWS = 20 * CHART_SIZE
+
 # What a broadcast row takes apart from its text.
 _ROW_BYTES = 32
 
@@ -39,11 +50,28 @@ def clean_rows(feed: DataFrame, columns: Sequence[Column | str] | None = None) -
     """The last complete row per track, market and day: a repeat corrects what came before it.
 
     Name the `columns` that are needed beside the grain and `row_seq` to shuffle only those.
+
+    The rows of each daily chart are counted first. If no chart is outsized, a track has few rows
+    in a market, and the shuffle leaves them side by side; that makes later aggregates by track
+    several times cheaper. Otherwise a row may have a flood of copies, and these are collapsed
+    before a shuffle on the full key.
     """
     rows = complete_rows(feed)
     if columns is not None:
         rows = rows.select(*GRAIN, "row_seq", *columns)
-    return keep_last(rows, GRAIN, ["row_seq"])
+    dated = feed.where(F.isnotnull("snapshot_date"))
+    if has_group_over(dated, ["country", "snapshot_date"], ORDINARY_CHART_ROWS):
+        return keep_last(rows, GRAIN, "row_seq")
+
+    # Leading with a hash lets the sort tell most rows apart without comparing their text.
+    in_order = Window.partitionBy(F.hash(*STAY), *STAY).orderBy("snapshot_date", "row_seq")
+    is_superseded = F.lead("snapshot_date").over(in_order).eqNullSafe(F.col("snapshot_date"))
+    return (
+        rows.repartition(*STAY)
+        .withColumn("is_superseded", is_superseded)
+        .where(~F.col("is_superseded"))
+        .drop("is_superseded")
+    )
 
 
 def out_of_range(column: str) -> Column:

@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Mapping
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartmill.model import ALL
@@ -38,6 +38,11 @@ def aggregate_each(
     return rows.agg(F.array(*results).alias("results")).select(F.inline("results"))
 
 
+def name_rows(spark: SparkSession, label: str, names: Iterable[str]) -> DataFrame:
+    """One row per name. Added to an aggregate's input, they keep names without data in a report."""
+    return spark.range(1, numPartitions=1).select(F.explode(F.lit(list(names))).alias(label))
+
+
 def with_subtotals(rows: DataFrame, *dimensions: str) -> DataFrame:
     """Repeat each row under ALL in every combination of the dimensions, ready to be aggregated."""
     for name in dimensions:

@@ -1,18 +1,18 @@
 """The fact table: one row per track, market and day, with running measures.
 
 A worldwide hit is in nearly every chart, so nothing here gathers all the rows of a track. The work
-is cut by track and market (one row per day at most) or by track and day (one row per market).
+is cut by track and market, which leaves one row per day at most, or by track and month.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from chartmill.functions.dates import date_key
+from chartmill.functions.dates import date_key, month_number
 from chartmill.functions.ids import album_id, surrogate_key
 from chartmill.functions.measures import chart_points
 from chartmill.functions.text import has_names, join_names, split_names
 from chartmill.model import GRAIN
-from chartmill.sources.scratch import materialize
+from chartmill.scratch import materialize
 
 RUNNING_MEASURES = ("days_on_chart", "peak_rank", "n_countries_charted")
 FACT_MEASURES = (
@@ -45,21 +45,43 @@ def with_market_history(entries: DataFrame) -> DataFrame:
     )
 
 
-def debuts(entries: DataFrame) -> DataFrame:
-    """Each track's first `snapshot_date` in each market."""
-    return entries.groupBy("track_id", "market").agg(F.min("snapshot_date").alias("snapshot_date"))
+def stays(entries: DataFrame) -> DataFrame:
+    """Each track's `debut` and `last_date` in each market."""
+    return entries.groupBy("track_id", "market").agg(
+        F.min("snapshot_date").alias("debut"), F.max("snapshot_date").alias("last_date")
+    )
+
 
+def reach_steps(entries: DataFrame) -> DataFrame:
+    """Each track's `n_countries_charted`, the markets entered so far, from a `debut` `until` the
+    day before the next. A step is listed once for every month that it touches."""
+    track = Window.partitionBy("track_id")
+    in_order = track.orderBy("debut")
+    until = F.coalesce(F.lead("debut").over(in_order) - 1, F.max("last_date").over(track))
+    return (
+        stays(entries)
+        .groupBy("track_id", "debut")
+        .agg(F.count("*").alias("n_debuts"), F.max("last_date").alias("last_date"))
+        .select(
+            "track_id",
+            "debut",
+            until.alias("until"),
+            F.sum("n_debuts").over(in_order).cast("int").alias("n_countries_charted"),
+        )
+        .withColumn("month_no", F.explode(F.sequence(month_number("debut"), month_number("until"))))
+    )
 
-def daily_reach(entries: DataFrame) -> DataFrame:
-    """`n_countries_charted` for every day of every track: the markets it has entered by then."""
-    days = entries.select("track_id", "snapshot_date", F.lit(0).alias("n_debuts"))
-    arrivals = debuts(entries).select("track_id", "snapshot_date", F.lit(1).alias("n_debuts"))
-    reach = F.sum("n_debuts").over(Window.partitionBy("track_id").orderBy("snapshot_date"))
+
+def with_reach(entries: DataFrame, steps: DataFrame) -> DataFrame:
+    """Give each entry the columns of the one step that covers its date.
+
+    Joining on the month as well splits a hot track, and leaves at most 31 steps to choose from.
+    """
     return (
-        days.unionByName(arrivals)
-        .groupBy("track_id", "snapshot_date")
-        .agg(F.sum("n_debuts").alias("n_debuts"))
-        .select("track_id", "snapshot_date", reach.cast("int").alias("n_countries_charted"))
+        entries.withColumn("month_no", month_number("snapshot_date"))
+        .join(materialize(steps), ["track_id", "month_no"])
+        .where(F.col("snapshot_date").between(F.col("debut"), F.col("until")))
+        .drop("month_no", "debut", "until")
     )
 
 
@@ -89,8 +111,7 @@ def build_facts(entries: DataFrame, linked_tracks: DataFrame) -> DataFrame:
     well and aggregates by track shrink before their shuffle.
     """
     links = linked_tracks.select("track_id", "album_key", "artist_group_key").dropna()
-    track_days = materialize(daily_reach(entries).join(links, "track_id"))
-    facts = with_market_history(entries.join(track_days, ["track_id", "snapshot_date"]))
+    facts = with_market_history(with_reach(entries, reach_steps(entries).join(links, "track_id")))
     derived = {
         "year": F.year("snapshot_date"),
         "date_key": date_key("snapshot_date"),

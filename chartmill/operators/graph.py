@@ -7,7 +7,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chartmill.sources.scratch import materialize, materialize_measured
+from chartmill.scratch import materialize, materialize_measured
 
 EDGES_PER_CHUNK = 1_000_000
 

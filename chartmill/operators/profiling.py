@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from chartmill.functions.numbers import percent, total, weighted_mean
 from chartmill.functions.text import join_names
 from chartmill.model import AUDIO_COLUMNS, MOVEMENTS, NO_GENRE
-from chartmill.operators.combining import aggregate_each, stacked
+from chartmill.operators.combining import aggregate_each, name_rows, stacked
 from chartmill.operators.ranking import numbered, with_running_total
 
 Bounds = tuple[float, float]
@@ -106,9 +106,10 @@ def distributions(rows: DataFrame, valid_ranges: Mapping[str, Bounds]) -> DataFr
     totals = histogram.groupBy("column_name").agg(
         F.sum(n).alias("n_values"), weighted_mean(value, n).alias("mean")
     )
-    bounds = {name: {"low": F.lit(b[0]), "high": F.lit(b[1])} for name, b in valid_ranges.items()}
-    columns = aggregate_each(rows.limit(0), "column_name", bounds)
-    n_values = F.max("n_values")
+    outside = [
+        F.when(F.col("column_name") == name, ~value.between(*bounds))
+        for name, bounds in valid_ranges.items()
+    ]
 
     def value_at(index: Column) -> Column:
         return F.min(F.when(F.col("running_total") > index, value)).cast("double")
@@ -120,17 +121,18 @@ def distributions(rows: DataFrame, valid_ranges: Mapping[str, Bounds]) -> DataFr
 
     squares = F.sum(n * F.pow(value - F.col("mean"), 2))
     counted = with_running_total(histogram, ["column_name"], "stretch", ["value"], n)
+    names = name_rows(rows.sparkSession, "column_name", valid_ranges)
     return (
-        columns.join(counted.join(totals, "column_name"), "column_name", "left")
+        stacked([names, counted.join(totals, "column_name")])
         .groupBy("column_name")
         .agg(
             total(n).alias("n_values"),
             F.max("mean").alias("mean"),
-            F.sqrt(F.try_divide(squares, n_values - 1)).alias("std"),
+            F.sqrt(F.try_divide(squares, F.sum(n) - 1)).alias("std"),
             F.min(value).alias("min_value"),
             *[quantile(share).alias(name) for name, share in QUARTILES.items()],
             F.max(value).alias("max_value"),
-            total(F.when(~value.between(F.col("low"), F.col("high")), n)).alias("n_out_of_range"),
+            total(F.when(F.coalesce(*outside), n)).alias("n_out_of_range"),
         )
     )
 
@@ -209,10 +211,9 @@ def check_links(links: Mapping[str, Link]) -> DataFrame:
         by_type = f"key_{table.schema[key].dataType.typeName()}"
         return table.select(F.lit(relation), key, F.lit(True)).toDF("relation", by_type, side)
 
-    sides = []
+    spark = next(iter(links.values())).child.sparkSession
+    sides = [name_rows(spark, "relation", links)]
     for relation, (child, parent, key) in links.items():
-        placeholder = child.sparkSession.range(1, numPartitions=1)
-        sides.append(placeholder.select(F.lit(relation).alias("relation")))
         sides.append(keys(relation, child, key, "is_child"))
         sides.append(keys(relation, parent.where(F.isnotnull(key)), key, "is_parent"))
     rows = stacked(sides)

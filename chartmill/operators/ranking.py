@@ -6,12 +6,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from chartmill.sources.scratch import materialize
+from chartmill.scratch import materialize
 
 Order = Sequence[Column | str]
 
-ROWS_PER_TASK = 1_000_000
-
 _FIXED_WIDTH = (T.NumericType, T.BooleanType, T.DateType)
 
 
@@ -32,17 +30,16 @@ def keep_first(rows: DataFrame, by: Sequence[str], order: Order) -> DataFrame:
     return top(rows, 1, order, by).drop("position")
 
 
-def keep_last(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """The last row of each group by `order`, which must differ between the rows of a group.
+def keep_last(rows: DataFrame, by: Sequence[str], sequence: str) -> DataFrame:
+    """The row of each group with the highest `sequence`, which must differ within a group.
 
     Values of fixed width fit a hash aggregate, which saves sorting on both sides of the shuffle.
     """
-    values = [field for field in rows.schema if field.name not in by]
-    if len(order) == 1 and all(isinstance(field.dataType, _FIXED_WIDTH) for field in values):
-        names = [field.name for field in values]
-        latest = [F.max(name) if name in order else F.max_by(name, *order) for name in names]
-        return rows.groupBy(*by).agg(*latest).toDF(*by, *names)
-    return keep_first(rows, by, [F.desc(column) for column in order])
+    values = rows.drop(*by, sequence).schema
+    if not all(isinstance(value.dataType, _FIXED_WIDTH) for value in values):
+        return keep_first(rows, by, [F.desc(sequence)])
+    latest = [F.max_by(name, sequence).alias(name) for name in values.names]
+    return rows.groupBy(*by).agg(F.max(sequence).alias(sequence), *latest).select(rows.columns)
 
 
 def with_running_total(
@@ -67,9 +64,9 @@ def with_running_total(
     )
 
 
-def groups_fit_a_task(rows: DataFrame, by: Sequence[str]) -> bool:
-    """Count the groups' rows, and tell whether one task can comfortably sort the largest."""
-    return rows.groupBy(*by).count().where(F.col("count") > ROWS_PER_TASK).isEmpty()
+def has_group_over(rows: DataFrame, by: Sequence[str], limit: int) -> bool:
+    """Count the rows of each group, and tell whether any has more than the limit."""
+    return not rows.groupBy(*by).count().where(F.col("count") > limit).isEmpty()
 
 
 def number_large_groups(

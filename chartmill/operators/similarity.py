@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from chartmill.functions.numbers import total
 from chartmill.operators.ranking import top
-from chartmill.sources.scratch import materialize, materialize_measured
+from chartmill.scratch import materialize, materialize_measured
 
 SETS_PER_TILE = 1000
 ROWS_PER_BLOCK = 500_000

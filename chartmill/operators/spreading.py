@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from chartmill.operators.combining import stacked
 from chartmill.operators.genres import commonest_genre
-from chartmill.sources.scratch import materialize, materialize_measured
+from chartmill.scratch import materialize, materialize_measured
 
 _RESULTS_PER_UNION = 16
 

@@ -19,9 +19,9 @@ from chartmill.model import ALBUM_COLUMNS, GRAIN, MEASURES, MOVEMENTS
 from chartmill.operators import cleaning, genres, lookups
 from chartmill.operators.catalogue import classify_catalogue
 from chartmill.operators.dimensions import dim_date
-from chartmill.operators.facts import daily_reach, with_market_history
+from chartmill.operators.facts import reach_steps, with_market_history, with_reach
+from chartmill.scratch import materialize
 from chartmill.sources.inputs import Inputs
-from chartmill.sources.scratch import materialize
 
 
 class DerivedTables:
@@ -118,7 +118,7 @@ class FeedCharts(Charts):
     def with_reach(self, facts: DataFrame) -> DataFrame:
         tracks = materialize(facts.select("track_id").distinct())
         entries = self._clean.credited_entries.join(tracks, "track_id", "left_semi")
-        return facts.join(daily_reach(entries), ["track_id", "snapshot_date"])
+        return with_reach(facts, reach_steps(entries))
 
     def tracks(self, *attributes: str) -> DataFrame:
         derived = {

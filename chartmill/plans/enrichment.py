@@ -14,8 +14,8 @@ from chartmill.operators.catalogue import classify_catalogue
 from chartmill.operators.combining import side_by_side, stacked_by
 from chartmill.operators.keywords import KeywordRules
 from chartmill.operators.profiling import genre_distribution, row_count
+from chartmill.scratch import materialize
 from chartmill.sources.inputs import Inputs
-from chartmill.sources.scratch import materialize
 from chartmill.sources.store import Release, Store
 
 

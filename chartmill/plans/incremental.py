@@ -14,7 +14,7 @@ from chartmill.operators import cleaning, facts
 from chartmill.operators.combining import side_by_side
 from chartmill.operators.profiling import row_count
 from chartmill.operators.ranking import keep_first
-from chartmill.sources.scratch import materialize
+from chartmill.scratch import materialize
 from chartmill.sources.store import Draft, Release, Store
 from chartmill.sources.upserts import upsert
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from chartmill.model import NO_GENRE
 from chartmill.operators.combining import stacked_by
 from chartmill.plans.warehouse import STAR_PARTITIONS, STAR_TABLES, Tables, Warehouse
-from chartmill.sources.scratch import materialize
+from chartmill.scratch import materialize
 from chartmill.sources.store import Release, Store
 
 # The dimensions of a track are put together first, so that the facts meet one large table only.

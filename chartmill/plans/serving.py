@@ -14,7 +14,7 @@ from chartmill.operators.profiling import row_count
 from chartmill.operators.ranking import numbered
 from chartmill.operators.sketches import overlap_summaries
 from chartmill.plans.warehouse import Warehouse
-from chartmill.sources.scratch import materialize
+from chartmill.scratch import materialize
 from chartmill.sources.store import Release, Store
 
 # From the year, the week and the figures of the two sides to the text.

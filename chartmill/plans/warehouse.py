@@ -14,7 +14,7 @@ from chartmill.operators.constraints import require_zero
 from chartmill.operators.genres import with_text_columns
 from chartmill.operators.keywords import KeywordRules
 from chartmill.operators.profiling import Link
-from chartmill.sources.scratch import materialize
+from chartmill.scratch import materialize
 from chartmill.sources.store import Release, Store
 
 STAR_TABLES = (
@@ -178,7 +178,8 @@ class Warehouse(Charts):
     @property
     def credits(self) -> DataFrame:
         members = self.tables["bridge_artist"].join(self.tables["dim_artist"], "artist_key")
-        credits = self.tracks("artist_group_key").join(members, "artist_group_key")
+        groups = self.tables["dim_track"].select("track_id", "artist_group_key")
+        credits = groups.join(members, "artist_group_key")
         return credits.select("track_id", F.col("name").alias("artist_name"), "weight_factor")
 
     @property

@@ -5,8 +5,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from chartmill.plans.derived import DerivedTables, FeedCharts
+from chartmill.scratch import scratch_folder
 from chartmill.sources.inputs import Inputs
-from chartmill.sources.scratch import scratch_folder
 from chartmill.sources.store import Store
 
 

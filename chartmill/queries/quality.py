@@ -8,8 +8,8 @@ from chartmill.operators.cleaning import CleanFeed
 from chartmill.plans import intake, staging, warehouse
 from chartmill.plans.derived import DerivedTables
 from chartmill.queries.common import feed_in, scratch_store
+from chartmill.scratch import materialize
 from chartmill.sources.inputs import Inputs
-from chartmill.sources.scratch import materialize
 
 
 def profile_feed(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,7 +4,7 @@ import tempfile
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from chartmill.sources import files
+from chartmill import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from chartmill.functions.parsing import typed
-from chartmill.sources.scratch import materialize
+from chartmill.scratch import materialize
 
 _STANDARD_QUOTING = {"header": True, "encoding": "UTF-8", "quote": '"', "escape": '"'}
 

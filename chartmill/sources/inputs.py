@@ -4,8 +4,9 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from chartmill import files
 from chartmill.operators.keywords import KeywordRules
-from chartmill.sources import files, schemas
+from chartmill.sources import schemas
 from chartmill.sources.csv_files import read_csv
 from chartmill.sources.deliveries import read_delivery_folder, read_delivery_table
 

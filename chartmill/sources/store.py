@@ -22,8 +22,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from chartmill import files
 from chartmill.concurrency import run_together
-from chartmill.sources import csv_files, files
+from chartmill.sources import csv_files
 
 _WRITE_OPTIONS = {"parquet": {"compression": "snappy"}, "csv": csv_files.WRITE_OPTIONS}
 _READ_OPTIONS = {"parquet": {}, "csv": csv_files.READ_OPTIONS}
@@ -179,8 +180,7 @@ class Store:
         ]
 
     def _newest_manifest(self) -> dict:
-        names = files.list_names(self.spark, self._manifests)
-        published = [name for name in names if name.endswith(".json")]
-        if not published:
+        newest = files.last_name(self.spark, self._manifests, "*.json")
+        if newest is None:
             return {"number": 0, "notes": {}, "tables": {}}
-        return json.loads(files.read_text(self.spark, f"{self._manifests}/{published[-1]}"))
+        return json.loads(files.read_text(self.spark, f"{self._manifests}/{newest}"))

@@ -6,7 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chartmill.sources.scratch import materialize_measured
+from chartmill.scratch import materialize_measured
 from chartmill.sources.store import Draft
 
 Combine = Callable[[DataFrame], DataFrame]

@@ -4,12 +4,12 @@ No row is ever too late, so no watermark could bound the state. The state is the
 stored tables themselves, by month, rather than in the executors.
 """
 
-import re
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from chartmill.files import glob_literal
 from chartmill.sources import schemas
 from chartmill.sources.store import Draft, Release, Store
 
@@ -21,7 +21,7 @@ def read_feed_stream(
 ) -> DataFrame:
     """The Parquet feed, a folder that files arrive in or a single file, as a stream."""
     # Spark streams a single file only if it is given as a pattern, so the name is put in braces.
-    parent, _, name = re.sub(r"[\\\[\]{}*?,]", r"\\\g<0>", location.rstrip("/")).rpartition("/")
+    parent, _, name = glob_literal(location).rstrip("/").rpartition("/")
     reader = spark.readStream.schema(schemas.CHART_FEED)
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)

@@ -11,14 +11,12 @@ from pyspark.sql import functions as F
 from chartmill.analytics.overlap import count_overlap
 from chartmill.functions.dates import day_bit, month_key, week_start
 from chartmill.functions.measures import chart_points
-from chartmill.model import GLOBAL_MARKET, GRAIN, MEASURES
+from chartmill.model import GLOBAL_MARKET, GRAIN, MEASURES, STAY
 from chartmill.operators.cleaning import complete_rows, is_entry, out_of_range
-from chartmill.sources.scratch import materialize, materialize_measured
+from chartmill.scratch import materialize, materialize_measured
 from chartmill.sources.store import Draft
 from chartmill.sources.upserts import Rewritten, merged, upsert
 
-_STAY = ("track_id", "market")
-
 
 def clean_entries(draft: Draft, batch: DataFrame) -> Rewritten:
     """`clean_entries`: the latest row per track, market and day, and how many versions it had.
@@ -69,7 +67,7 @@ def track_reach(draft: Draft, batch: DataFrame) -> None:
     It is summed up from `track_months`, which holds a month's days in a market as the bits of one
     integer. A repeat sets a bit that is already set.
     """
-    key = [*_STAY, "month"]
+    key = [*STAY, "month"]
     extremes = [
         F.min("peak_rank").alias("peak_rank"),
         F.min("first_date").alias("first_date"),
@@ -82,7 +80,7 @@ def track_reach(draft: Draft, batch: DataFrame) -> None:
     def by_track(months: DataFrame) -> DataFrame:
         global_date = F.when(F.col("market") == GLOBAL_MARKET, F.col("first_date"))
         return (
-            months.groupBy(*_STAY)
+            months.groupBy(*STAY)
             .agg(F.sum(F.bit_count("days")).alias("n_days"), *extremes)
             .groupBy("track_id")
             .agg(
@@ -116,7 +114,7 @@ def chart_runs(draft: Draft, batch: DataFrame) -> None:
     day cannot change and are not read.
     """
     day = F.col("snapshot_date")
-    days = _sightings(batch).groupBy(*_STAY, day.alias("start_date"), day.alias("end_date"))
+    days = _sightings(batch).groupBy(*STAY, day.alias("start_date"), day.alias("end_date"))
     runs = _join_touching(days.agg(F.min("daily_rank").alias("best_rank")))
     if "chart_runs" not in draft:
         draft.replace("chart_runs", runs, "month")
@@ -125,7 +123,7 @@ def chart_runs(draft: Draft, batch: DataFrame) -> None:
     if seen["eve"] is not None:
         months = [month for month in draft.partitions("chart_runs") if month >= seen["eve"]]
         stored = draft["chart_runs"].where(F.col("month").isin(months))
-        runs = merged(stored, runs, _STAY, _join_touching)
+        runs = merged(stored, runs, STAY, _join_touching)
         draft.replace_partitions("chart_runs", runs, "month", months)
 
 
@@ -142,12 +140,12 @@ def _sightings(batch: DataFrame) -> DataFrame:
 
 def _join_touching(runs: DataFrame) -> DataFrame:
     """Merge the runs of a track in a market that overlap or follow one another without a gap."""
-    in_order = Window.partitionBy(*_STAY).orderBy("start_date")
+    in_order = Window.partitionBy(*STAY).orderBy("start_date")
     reached = F.max("end_date").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (
         runs.withColumn("after_gap", F.datediff("start_date", reached) > 1)
         .withColumn("run_no", F.count_if("after_gap").over(in_order))
-        .groupBy(*_STAY, "run_no")
+        .groupBy(*STAY, "run_no")
         .agg(
             F.min("start_date").alias("start_date"),
             F.max("end_date").alias("end_date"),

@@ -1,5 +1,7 @@
 """Every query gives what its SQL definition gives, on realistic, awkward and empty tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from chartmill.queries.definitions import all_queries, has_sql
@@ -9,11 +11,31 @@ QUERIES = all_queries()
 DEFINED = [name for name in QUERIES if has_sql(name) or name in PARTLY_DEFINED]
 
 
-@pytest.mark.parametrize("tables", ["sample_folder", "awkward_folder", "empty_folder"])
+@pytest.fixture(scope="module", params=["sample_folder", "awkward_folder", "empty_folder"])
+def folder(request) -> str:
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="module")
+def results(spark, folder, request):
+    """The results of the selected queries. A small query leaves cores idle, so four run at once."""
+    selected = dict.fromkeys(
+        test.callspec.params["name"]
+        for test in request.session.items
+        if test.function is test_query_matches_its_definition
+    )
+
+    def run(name: str):
+        return QUERIES[name](spark, folder).toArrow()
+
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {name: pool.submit(run, name) for name in selected}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", DEFINED)
-def test_query_matches_its_definition(spark, request, name, tables):
-    folder = request.getfixturevalue(tables)
-    assert_as_defined(QUERIES[name](spark, folder), folder, name)
+def test_query_matches_its_definition(results, folder, name):
+    assert_as_defined(results[name].result(), folder, name)
 
 
 def test_queries_without_a_definition_are_those_tested_another_way():

@@ -44,6 +44,12 @@ def test_files_in_any_order_and_repeated_equal_a_full_rebuild(spark, awkward_fol
     assert_as_defined(outcomes, awkward_folder, "merge_feed_files")
 
 
+def test_entries_of_a_track_without_artists_are_reported_as_skipped(spark, tmp_path):
+    feed = feed_rows({}, {"track_id": "t2", "artists": " , "}, {"country": "US", "daily_rank": 0})
+    report = start(spark, frame(spark, "chart_feed", feed), tmp_path).current()["fact_report"]
+    assert report.first().asDict() == {"n_read": 2, "n_loaded": 1, "n_skipped": 1}
+
+
 @pytest.fixture
 def three_years(spark, tmp_path) -> Store:
     days = [{"snapshot_date": date(year, 6, 1), "daily_rank": 9} for year in (2023, 2024, 2025)]

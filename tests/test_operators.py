@@ -89,7 +89,7 @@ def test_large_groups_are_numbered_like_small_ones(spark, configure):
 def test_the_last_row_wins_with_its_nulls(spark, value_type):
     rows = spark.sql("VALUES ('a', 2, NULL), ('a', 1, 7), (NULL, 3, 8) AS t(key, seq, value)")
     rows = rows.withColumn("value", rows.value.cast(value_type))
-    last = ranking.keep_last(rows, ["key"], ["seq"])
+    last = ranking.keep_last(rows, ["key"], "seq")
     assert values(last.selectExpr("key", "int(value) AS n"), "key", "n") == {"a": None, None: 8}
 
 

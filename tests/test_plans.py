@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from chartmill import FeedCharts, Inputs, Store, Warehouse
 from chartmill.analytics import cubes, rankings, titles
 from chartmill.cli import ANALYSES
-from chartmill.operators import cleaning, combining, ranking
+from chartmill.operators import cleaning, combining
 from chartmill.plans import publishing, serving
 from chartmill.plans.derived import normalized_tables
 from chartmill.plans.warehouse import star_tables
 from chartmill.sources.deliveries import typed_records
 from tests.comparing import assert_as_defined
+from tests.tables import feed_rows, frame
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 REQUIRED_ARGUMENTS = {
@@ -41,14 +42,23 @@ def warehouse(spark, sample_folder, tmp_path_factory):
     return Warehouse(publishing.export_parquet(star, Store(spark, tmp_path_factory.mktemp("star"))))
 
 
-def test_cleaning_reads_few_columns_and_combines_before_its_one_shuffle(
-    spark, sample_folder, plan_of
-):
+def test_cleaning_reads_few_columns_and_shuffles_once(spark, sample_folder, plan_of):
     plan = plan_of(cleaning.clean_rows(Inputs(spark, sample_folder).feed, ["daily_rank"]))
-    assert plan.count("Exchange") == 1 and "partial_max_by" in plan and "Sort" not in plan
+    assert plan.count("Exchange") == 1
     assert "IsNotNull(track_id)" in plan and "valence" not in plan
 
 
+@pytest.mark.parametrize(
+    ("column", "early_step"), [("daily_rank", "partial_max_by"), ("album_name", "1, Partial")]
+)
+def test_a_flood_of_copies_collapses_before_the_shuffle(spark, plan_of, column, early_step):
+    copies = F.explode(F.sequence(F.lit(1), F.lit(5000)))
+    feed = frame(spark, "chart_feed", feed_rows({})).withColumn("row_seq", copies)
+    rows = cleaning.clean_rows(feed, [column])
+    assert early_step in plan_of(rows).partition("Exchange")[2]
+    assert [row.row_seq for row in rows.collect()] == [5000]
+
+
 def test_a_filter_on_delivered_records_does_not_repeat_the_parsing(spark, sample_folder, plan_of):
     records = typed_records(Inputs(spark, sample_folder).delivered_files)
     plain, filtered = plan_of(records), plan_of(cleaning.complete_rows(records))
@@ -101,7 +111,8 @@ def test_the_ways_taken_beyond_the_size_limits_give_the_same_chart(
 ):
     configure({**NO_BROADCASTS, "spark.sql.adaptive.coalescePartitions.enabled": "false"})
     monkeypatch.setattr(combining, "BROADCAST_LIMIT_BYTES", 0)
-    monkeypatch.setattr(ranking, "ROWS_PER_TASK", 1)
+    monkeypatch.setattr(cleaning, "ORDINARY_CHART_ROWS", 1)
+    monkeypatch.setattr(rankings, "ORDINARY_MARKET_FACTS", 1)
     chart = rankings.weekly_chart(FeedCharts(Inputs(spark, awkward_folder)))
     assert "_part" in plan_of(chart)
     assert_as_defined(chart, awkward_folder, "weekly_chart")

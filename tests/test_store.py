@@ -6,7 +6,7 @@ from unittest.mock import Mock
 import pytest
 
 from chartmill import Store
-from chartmill.sources.scratch import CHECKPOINT_SETTING, scratch_folder
+from chartmill.scratch import CHECKPOINT_SETTING, scratch_folder
 
 
 @pytest.fixture

@@ -6,8 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from chartmill import Store
-from chartmill.sources import files
+from chartmill import Store, files
 from chartmill.streaming import updates
 from chartmill.streaming.feed import catch_up, read_feed_stream
 from tests.comparing import assert_as_defined

@@ -95,6 +95,14 @@ def test_exports_keep_all_values_and_types(spark, output, stored, export):
         assert_same_rows(exported[table], stored.tables[table])
 
 
+@pytest.mark.parametrize("export", [publishing.export_parquet, publishing.export_csv])
+def test_an_export_replaces_the_one_before(spark, stored, tmp_path, export):
+    target, one_year = Store(spark, tmp_path), stored.tables["fact_chart"].where("year = 2023")
+    export(stored.tables, target)
+    export({**stored.tables, "fact_chart": one_year}, target)
+    assert_same_rows(Warehouse.open(spark, tmp_path).tables["fact_chart"], one_year)
+
+
 def test_quarantined_rows_carry_their_reasons(spark, output):
     quarantine = Store(spark, output / "normalized").current()["quarantine"]
     reasons = {row.reasons for row in quarantine.collect()}

@@ -79,14 +79,11 @@ def refresh(spark: SparkSession, inputs: str, output: str, with_deliveries: bool
     show(publishing.control_totals(refresh_all(raw, output)))
 
 
-def merge(spark: SparkSession, inputs: str, store: str) -> None:
-    """Apply the delivered files to stored clean rows and facts; start both from the feed if new."""
-    raw, target = Inputs(spark, inputs), Store(spark, store)
-    if "clean_rows" not in target.current():
-        incremental.store_clean_rows(raw.feed, target)
-    if "fact_chart" not in target.current():
-        incremental.rebuild_facts(target)
-    changes = incremental.refresh_facts(typed_records(raw.delivered_files), target)["fact_changes"]
+def merge(spark: SparkSession, inputs: str, warehouse: str) -> None:
+    """Apply the delivered files to a warehouse; the first run starts it from the feed."""
+    raw, store = Inputs(spark, inputs), Store(spark, warehouse)
+    incremental.start_from_feed(raw, store)
+    changes = incremental.refresh_warehouse(raw, store)["fact_changes"]
     show(changes.groupBy("year", "outcome").count())
 
 

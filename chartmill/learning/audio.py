@@ -58,9 +58,9 @@ def _group_evidence(
     """Per track, grouping and feature: how far the train tracks of its groups are from the mean.
 
     A train track sees only the other folds, or the regression would learn to trust its own answer.
-    The folds also cut a large group into parts for the join.
+    All other tracks are in extra folds, which add nothing. Folds also split a large group's join.
     """
-    fold = F.when(is_train(), F.pmod(F.xxhash64("track_id"), N_FOLDS)).otherwise(-1)
+    fold = F.pmod(F.xxhash64("track_id"), N_FOLDS) + F.when(is_train(), 0).otherwise(N_FOLDS)
     groups = {name: pairs.toDF("track_id", "group") for name, pairs in groupings.items()}
     members = stacked_by("grouping", groups).where(F.isnotnull("group")).join(tracks, "track_id")
     members = materialize(members.withColumn("fold", fold))

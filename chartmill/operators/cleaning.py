@@ -1,5 +1,6 @@
 """From the raw feed to clean rows, and from those to tracks, artists, credits and albums."""
 
+from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from functools import cached_property
 
@@ -14,6 +15,7 @@ from chartmill.model import (
     CHART_SIZE,
     GLOBAL_MARKET,
     GRAIN,
+    MEASURES,
     STAY,
     USUAL_DURATION_MS,
     VALID_RANGES,
@@ -132,7 +134,37 @@ def extract_albums(rows: DataFrame) -> DataFrame:
     )
 
 
-class CleanFeed:
+class CleanRows(ABC):
+    """Clean rows and what follows from them, however they came to be clean."""
+
+    @property
+    @abstractmethod
+    def rows(self) -> DataFrame:
+        """One row per track, market and day."""
+
+    @property
+    @abstractmethod
+    def first_rows(self) -> DataFrame:
+        """Each track's first clean row in full. It fixes the track's attributes, nulls included."""
+
+    @property
+    def entries(self) -> DataFrame:
+        """The clean rows that are valid chart entries, with the measures that they hold."""
+        measures = [measure for measure in MEASURES if measure in self.rows.columns]
+        return self.rows.where(is_entry()).select(*GRAIN, *measures)
+
+    @property
+    def track_ids(self) -> DataFrame:
+        """The id of every track."""
+        return self.first_rows.select("track_id")
+
+    @cached_property
+    def credits(self) -> DataFrame:
+        """The credits of all tracks."""
+        return materialize(extract_credits(self.first_rows))
+
+
+class CleanFeed(CleanRows):
     """A feed, cleaned once for all the tables that derive from it. Each part is built on first use.
 
     The wide, repeated track attributes stay out of the deduplication. It yields narrow rows; those
@@ -150,45 +182,34 @@ class CleanFeed:
         columns = ["daily_rank", "popularity", has_names("artists").alias("has_artists")]
         return materialize(clean_rows(self.feed, [*columns, *self._keep]))
 
-    @property
-    def entries(self) -> DataFrame:
-        """The clean rows that are valid chart entries."""
-        return self.rows.where(is_entry()).drop("row_seq", "has_artists")
-
     @property
     def credited_entries(self) -> DataFrame:
         """The entries of tracks that have artists. These become the facts."""
-        debuts, sizes = self._debuts
-        uncredited = debuts.where(~F.col("has_artists")).select("track_id")
+        firsts, sizes = self._firsts
+        uncredited = firsts.where(~F.col("has_artists")).select("track_id")
         uncredited = broadcast_if_small(uncredited, sizes["uncredited_bytes"])
         return self.entries.join(uncredited, "track_id", "left_anti")
 
     @property
     def track_ids(self) -> DataFrame:
-        """The id of every track."""
-        return self._debuts[0].select("track_id")
+        return self._firsts[0].select("track_id")
 
     @cached_property
     def first_rows(self) -> DataFrame:
-        """Each track's first clean row in full. It fixes the track's attributes, nulls included."""
-        debuts, sizes = self._debuts
-        wanted = broadcast_if_small(debuts.select("row_seq"), sizes["n_tracks"] * _ROW_BYTES)
+        firsts, sizes = self._firsts
+        wanted = broadcast_if_small(firsts.select("row_seq"), sizes["n_tracks"] * _ROW_BYTES)
         return self.feed.join(wanted, "row_seq", "left_semi")
 
     @cached_property
-    def credits(self) -> DataFrame:
-        """The credits of all tracks."""
-        return materialize(extract_credits(self.first_rows))
-
-    @cached_property
-    def _debuts(self) -> tuple[DataFrame, dict]:
-        debuts = self.rows.groupBy("track_id").agg(
+    def _firsts(self) -> tuple[DataFrame, dict]:
+        """Where each track's first clean row is, and the sizes that decide about broadcasts."""
+        firsts = self.rows.groupBy("track_id").agg(
             F.min("row_seq").alias("row_seq"),
             F.min_by("has_artists", "row_seq").alias("has_artists"),
         )
         id_bytes = F.octet_length("track_id") + _ROW_BYTES
         return materialize_measured(
-            debuts,
+            firsts,
             n_tracks=F.count("*"),
             uncredited_bytes=total(F.when(~F.col("has_artists"), id_bytes)),
         )

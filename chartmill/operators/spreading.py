@@ -2,14 +2,14 @@
 
 from itertools import count
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartmill.operators.combining import stacked
 from chartmill.operators.genres import commonest_genre
-from chartmill.scratch import materialize, materialize_measured
+from chartmill.scratch import materialize
 
-_RESULTS_PER_UNION = 16
+_LAYERS_PER_UNION = 16
 
 
 def spread_genres(tracks: DataFrame, credits: DataFrame) -> DataFrame:
@@ -19,32 +19,34 @@ def spread_genres(tracks: DataFrame, credits: DataFrame) -> DataFrame:
     every step such artists take the commonest genre of their labelled tracks, and then unlabelled
     tracks take the genre of their earliest-listed labelled artist. A label never changes.
 
-    A step looks only at the credits that are still open and at the tracks of the step before,
-    since an artist with an older labelled track would have been labelled already.
+    This is a breadth-first search. The neighbours of one layer lie in the layer before it or in
+    the one after it, so a step needs just the last two layers, and writes only the new ones.
     """
     tracks = materialize(tracks.select("track_id", "genre"))
-    state = credits.select("track_id", "artist_id", "credit_pos").join(tracks, "track_id")
-    is_labelled = F.isnotnull("genre")
-    results = [tracks.where(is_labelled).withColumn("round_no", F.lit(0))]
+    unlabelled = tracks.where(F.isnull("genre"))
+    open_credits = materialize(credits.join(unlabelled, "track_id", "left_semi"))
+
+    newest_tracks = tracks.where(F.isnotnull("genre"))
+    open_artists = open_credits.select("artist_id").distinct()
+    artists = _votes(newest_tracks, credits).join(open_artists, "artist_id", "left_semi")
+    layers = [newest_tracks.withColumn("round_no", F.lit(0))]
     for round_no in count(1):
-        state, sizes = materialize_measured(_step(state), n_labelled=F.count("genre"))
-        if not sizes["n_labelled"]:
-            return tracks.select("track_id").join(stacked(results), "track_id", "left")
-        leads = state.where(is_labelled & (F.col("credit_pos") == 1))
-        results.append(leads.select("track_id", "genre", F.lit(round_no).alias("round_no")))
-        if len(results) > _RESULTS_PER_UNION:
-            results = [materialize(stacked(results))]
-
-
-def _step(state: DataFrame) -> DataFrame:
-    """The open credits again, with a genre on those of the tracks that this step labels."""
-    votes = state.where(F.isnotnull("genre")).groupBy("artist_id")
-    # Spark splits a hot artist in the join only if it does not reuse the aggregate's partitioning.
-    offers = votes.agg(commonest_genre().alias("offer")).hint("rebalance")
-    first_offer = F.min_by("offer", F.when(F.isnotnull("offer"), F.col("credit_pos")))
-    return (
-        state.where(F.isnull("genre"))
-        .join(offers, "artist_id", "left")
-        .withColumn("genre", first_offer.over(Window.partitionBy("track_id")))
-        .drop("offer")
-    )
+        artists = materialize(artists)
+        if artists.isEmpty():
+            return tracks.select("track_id").join(stacked(layers), "track_id", "left")
+        newest_tracks = materialize(
+            open_credits.join(artists, "artist_id")
+            .join(newest_tracks, "track_id", "left_anti")
+            .groupBy("track_id")
+            .agg(F.min_by("genre", "credit_pos").alias("genre"))
+        )
+        artists = _votes(newest_tracks, open_credits).join(artists, "artist_id", "left_anti")
+        layers.append(newest_tracks.withColumn("round_no", F.lit(round_no)))
+        if len(layers) > _LAYERS_PER_UNION:
+            layers = [materialize(stacked(layers))]
+
+
+def _votes(tracks: DataFrame, credits: DataFrame) -> DataFrame:
+    """For each artist of the tracks, their commonest genre."""
+    by_artist = credits.join(tracks, "track_id").groupBy("artist_id")
+    return by_artist.agg(commonest_genre().alias("genre"))

@@ -4,7 +4,6 @@ Each part is computed when it is first asked for, so a question that needs no ge
 the catalogue. The same operators as in the stored jobs do the work, with the same results.
 """
 
-from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -15,9 +14,10 @@ from chartmill.concurrency import run_together
 from chartmill.functions.ids import album_name
 from chartmill.functions.measures import chart_points, credit_weight
 from chartmill.functions.text import join_names, split_names
-from chartmill.model import ALBUM_COLUMNS, GRAIN, MEASURES, MOVEMENTS
+from chartmill.model import ALBUM_COLUMNS, MOVEMENTS
 from chartmill.operators import cleaning, genres, lookups
 from chartmill.operators.catalogue import classify_catalogue
+from chartmill.operators.cleaning import CleanFeed, CleanRows
 from chartmill.operators.dimensions import dim_date
 from chartmill.operators.facts import reach_steps, with_market_history, with_reach
 from chartmill.scratch import materialize
@@ -27,9 +27,9 @@ from chartmill.sources.inputs import Inputs
 class DerivedTables:
     """The cleaned feed, and its tracks and artists as they stand after each genre pass."""
 
-    def __init__(self, inputs: Inputs, keep: Sequence[str] = ()):
+    def __init__(self, inputs: Inputs, clean: CleanRows | None = None):
         self.inputs = inputs
-        self.clean = cleaning.CleanFeed(inputs.feed, keep)
+        self.clean = clean or CleanFeed(inputs.feed)
 
     @cached_property
     def catalogue(self) -> DataFrame:
@@ -70,24 +70,23 @@ class DerivedTables:
     @property
     def track_genres(self) -> DataFrame:
         """Every track_id with its final genre, source and donor."""
-        artists = self.artists
-        return self._with_genres(self.clean.track_ids, artists)
+        return self._with_genres(self.artists, self.clean.track_ids)
 
     @property
     def tracks(self) -> DataFrame:
         """The track table with its final genres."""
-        artists = self.artists
-        return self._with_genres(cleaning.extract_tracks(self.clean.first_rows), artists)
+        return self._with_genres(self.artists, cleaning.extract_tracks(self.clean.first_rows))
 
-    def _with_genres(self, tracks: DataFrame, artists: DataFrame) -> DataFrame:
+    def _with_genres(self, artists: DataFrame, tracks: DataFrame) -> DataFrame:
         labelled = genres.label_tracks_from_catalogue(tracks, self.catalogue)
         return genres.fill_tracks_from_artists(labelled, self.clean.credits, artists)
 
 
-def normalized_tables(inputs: Inputs) -> dict[str, DataFrame]:
+def normalized_tables(inputs: Inputs, clean: CleanRows | None = None) -> dict[str, DataFrame]:
     """The seven normalized tables after all three genre passes, with no staging in between."""
-    derived = DerivedTables(inputs, keep=[*MOVEMENTS, *ALBUM_COLUMNS])
-    tracks, clean = materialize(derived.tracks), derived.clean
+    clean = clean or CleanFeed(inputs.feed, keep=[*MOVEMENTS, *ALBUM_COLUMNS])
+    derived = DerivedTables(inputs, clean)
+    tracks = materialize(derived.tracks)
     return {
         "calendar": dim_date(clean.rows),
         "markets": clean.rows.select("market").distinct(),
@@ -95,7 +94,7 @@ def normalized_tables(inputs: Inputs) -> dict[str, DataFrame]:
         "tracks": tracks,
         "artists": derived.artists,
         "credits": clean.credits,
-        "entries": clean.entries.select(*GRAIN, *MEASURES),
+        "entries": clean.entries,
     }
 
 
@@ -103,8 +102,8 @@ class FeedCharts(Charts):
     """The charts as they follow from the raw inputs."""
 
     def __init__(self, inputs: Inputs):
-        self._derived = DerivedTables(inputs)
-        self._clean = self._derived.clean
+        self._clean = CleanFeed(inputs.feed)
+        self._derived = DerivedTables(inputs, self._clean)
 
     @cached_property
     def all_facts(self) -> DataFrame:

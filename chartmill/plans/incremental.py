@@ -11,16 +11,37 @@ from pyspark.sql import functions as F
 from chartmill.functions.dates import month_key
 from chartmill.model import ALBUM_COLUMNS, GRAIN, MEASURES
 from chartmill.operators import cleaning, facts
+from chartmill.operators.cleaning import CleanRows
 from chartmill.operators.combining import side_by_side
+from chartmill.operators.constraints import require_zero
 from chartmill.operators.profiling import row_count
 from chartmill.operators.ranking import keep_first
+from chartmill.plans.derived import normalized_tables
+from chartmill.plans.warehouse import check_star_links, dimension_tables
 from chartmill.scratch import materialize
+from chartmill.sources.deliveries import typed_records
+from chartmill.sources.inputs import Inputs
 from chartmill.sources.store import Draft, Release, Store
 from chartmill.sources.upserts import upsert
 
 ARRIVAL = ("file_id", "row_seq")
 
 
+class StoredCleanRows(CleanRows):
+    """Rows of the table `clean_rows`: all of them, or all those of some tracks."""
+
+    def __init__(self, rows: DataFrame):
+        self._rows = rows
+
+    @property
+    def rows(self) -> DataFrame:
+        return self._rows
+
+    @property
+    def first_rows(self) -> DataFrame:
+        return keep_first(self._rows, ["track_id"], [F.asc_nulls_first(c) for c in ARRIVAL])
+
+
 def store_clean_rows(feed: DataFrame, store: Store) -> Release:
     """Start the table `clean_rows` from the whole feed."""
     origin = {
@@ -47,20 +68,22 @@ def merge_outcomes(clean_rows: DataFrame) -> DataFrame:
     return clean_rows.select(*GRAIN, *MEASURES, outcome.alias("outcome"), "file_id")
 
 
-def store_facts(entries: DataFrame, first_rows: DataFrame, store: Store) -> Release:
+def store_facts(clean: CleanRows, store: Store) -> Release:
     """Replace `fact_chart`, stored by year. `fact_report` counts rows read, loaded and skipped."""
     with store.publish() as draft:
-        rows = facts.build_facts(entries, facts.track_links(first_rows))
-        loaded = draft.replace("fact_chart", rows, "year")
-        report = side_by_side(row_count(entries, "n_read"), row_count(loaded, "n_loaded"))
+        loaded = draft.replace("fact_chart", _facts_of(clean), "year")
+        report = side_by_side(row_count(clean.entries, "n_read"), row_count(loaded, "n_loaded"))
         n_skipped = F.col("n_read") - F.col("n_loaded")
         draft.replace("fact_report", report.withColumn("n_skipped", n_skipped))
     return draft
 
 
-def rebuild_facts(store: Store) -> Release:
-    """Build `fact_chart` in full from the store's own `clean_rows`."""
-    return store_facts(*_entries_and_first_rows(store.current()["clean_rows"]), store)
+def start_from_feed(inputs: Inputs, store: Store) -> None:
+    """Build `clean_rows` and `fact_chart` in full, as far as the store does not have them yet."""
+    if "clean_rows" not in store.current():
+        store_clean_rows(inputs.feed, store)
+    if "fact_chart" not in store.current():
+        store_facts(StoredCleanRows(store.current()["clean_rows"]), store)
 
 
 def refresh_facts(records: DataFrame, store: Store) -> Release:
@@ -70,26 +93,48 @@ def refresh_facts(records: DataFrame, store: Store) -> Release:
     years in which a fact differs are rewritten. `fact_changes` lists those facts with an `outcome`:
     inserted, updated, deleted, or relinked if only the album or artist key moved.
     """
-    records = materialize(records)
-    tracks = materialize(records.where(cleaning.is_complete()).select("track_id").distinct())
     with store.publish() as draft:
-        _upsert_records(draft, records)
-        history = draft["clean_rows"].join(tracks, "track_id", "left_semi")
-        needed = [*GRAIN, *ARRIVAL, *MEASURES, *ALBUM_COLUMNS, "artists"]
-        entries, first_rows = _entries_and_first_rows(materialize(history.select(needed)))
-        stored = draft["fact_chart"]
-        changes = _fact_changes(
-            before=stored.join(tracks, "track_id", "left_semi"),
-            after=facts.build_facts(entries, facts.track_links(first_rows)),
-        )
-        changes = draft.replace("fact_changes", changes, "year")
-        years = draft.partitions("fact_changes")
-        unchanged = stored.where(F.col("year").isin(years)).join(changes, list(GRAIN), "left_anti")
-        repaired = unchanged.unionByName(changes.where("outcome != 'deleted'").drop("outcome"))
-        draft.replace_partitions("fact_chart", facts.in_storage_order(repaired), "year", years)
+        _repair_facts(draft, records)
+    return draft
+
+
+def refresh_warehouse(inputs: Inputs, store: Store) -> Release:
+    """Like `refresh_facts` for the delivered files, with the dimensions rebuilt in the same
+    release, so that the store opens as a `Warehouse`. Keys derive from content, which is why the
+    facts that were left alone still find their rows."""
+    with store.publish() as draft:
+        _repair_facts(draft, typed_records(inputs.delivered_files))
+        normalized = normalized_tables(inputs, StoredCleanRows(draft["clean_rows"]))
+        draft.replace_all(dimension_tables(normalized, inputs.market_meta, inputs.genre_rules))
+        links = draft.replace("link_checks", check_star_links(draft))
+        require_zero(links, "n_orphans", "n_repeated_keys")
     return draft
 
 
+def _facts_of(clean: CleanRows) -> DataFrame:
+    return facts.build_facts(clean.entries, facts.track_links(clean.first_rows))
+
+
+def _repair_facts(draft: Draft, records: DataFrame) -> None:
+    records = materialize(records)
+    tracks = materialize(records.where(cleaning.is_complete()).select("track_id").distinct())
+    _upsert_records(draft, records)
+
+    history = draft["clean_rows"].select(*GRAIN, *ARRIVAL, *MEASURES, *ALBUM_COLUMNS, "artists")
+    history = materialize(history.join(tracks, "track_id", "left_semi"))
+    stored = draft["fact_chart"]
+    changes = _fact_changes(
+        before=stored.join(tracks, "track_id", "left_semi"),
+        after=_facts_of(StoredCleanRows(history)),
+    )
+    changes = draft.replace("fact_changes", changes, "year")
+
+    years = draft.partitions("fact_changes")
+    unchanged = stored.where(F.col("year").isin(years)).join(changes, list(GRAIN), "left_anti")
+    repaired = unchanged.unionByName(changes.where("outcome != 'deleted'").drop("outcome"))
+    draft.replace_partitions("fact_chart", facts.in_storage_order(repaired), "year", years)
+
+
 def _upsert_records(draft: Draft, records: DataFrame) -> None:
     updates = (
         cleaning.complete_rows(records)
@@ -109,11 +154,6 @@ def _latest_arrival(rows: DataFrame) -> DataFrame:
     )
 
 
-def _entries_and_first_rows(clean_rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-    entries = clean_rows.where(cleaning.is_entry()).select(*GRAIN, *MEASURES)
-    return entries, keep_first(clean_rows, ["track_id"], [F.asc_nulls_first(c) for c in ARRIVAL])
-
-
 def _fact_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     """The facts that differ, as they are afterwards; a deleted one keeps only its place."""
     place = [*GRAIN, "year", "date_key"]

@@ -48,8 +48,8 @@ PROFILED_COLUMNS = {
 Tables = Mapping[str, DataFrame]
 
 
-def star_tables(normalized: Tables, market_meta: DataFrame, rules: KeywordRules) -> Tables:
-    """The eight star tables that follow from the normalized ones."""
+def dimension_tables(normalized: Tables, market_meta: DataFrame, rules: KeywordRules) -> Tables:
+    """The six dimensions and the artist bridge that follow from the normalized tables."""
     line_ups = dimensions.line_ups(normalized["credits"])
     tracks = with_text_columns(normalized["tracks"], "genre").join(line_ups, "track_id", "left")
     links = ("artist_names", "album_key", "artist_group_key")
@@ -64,10 +64,15 @@ def star_tables(normalized: Tables, market_meta: DataFrame, rules: KeywordRules)
         "dim_artist": dimensions.dim_artist(artists, rules),
         "dim_album": dimensions.dim_album(normalized["albums"]),
         "bridge_artist": bridge.select("artist_group_key", "artist_key", "weight_factor"),
-        "fact_chart": facts.build_facts(normalized["entries"], dim_track),
     }
 
 
+def star_tables(normalized: Tables, market_meta: DataFrame, rules: KeywordRules) -> Tables:
+    """All eight star tables."""
+    tables = dimension_tables(normalized, market_meta, rules)
+    return {**tables, "fact_chart": facts.build_facts(normalized["entries"], tables["dim_track"])}
+
+
 def build_warehouse(
     normalized: Tables, market_meta: DataFrame, rules: KeywordRules, warehouse: Store
 ) -> Release:
@@ -83,7 +88,7 @@ def build_warehouse(
         after = layer_profile(star["dim_track"], artists, star["fact_chart"])
         reports = draft.replace_all(
             {
-                "link_checks": _check_links(star),
+                "link_checks": check_star_links(star),
                 "table_counts": _table_counts(normalized, star),
                 "signature": facts.signature(star["fact_chart"]),
                 "layer_profiles": layer_profiles(before, after),
@@ -118,7 +123,7 @@ def _table_counts(normalized: Tables, star: Tables) -> DataFrame:
     return counts.select("table_name", "n_rows", n_skipped.alias("n_skipped"))
 
 
-def _check_links(star: Tables) -> DataFrame:
+def check_star_links(star: Tables) -> DataFrame:
     fact, bridge, tracks = star["fact_chart"], star["bridge_artist"], star["dim_track"]
     groups = tracks.select("artist_group_key", "artist_names").distinct()
     bridged_groups = bridge.select("artist_group_key").distinct()

@@ -72,8 +72,10 @@ def orphan_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 def layer_profiles(spark: SparkSession, folder: str) -> DataFrame:
     """Completeness, cardinality and validity of ten columns before and after the build."""
-    derived = DerivedTables(Inputs(spark, folder), keep=MOVEMENTS)
-    tracks, artists, clean = materialize(derived.tracks), derived.artists, derived.clean
+    inputs = Inputs(spark, folder)
+    clean = CleanFeed(inputs.feed, keep=MOVEMENTS)
+    derived = DerivedTables(inputs, clean)
+    tracks, artists = materialize(derived.tracks), derived.artists
     return warehouse.layer_profiles(
         source=warehouse.layer_profile(tracks, artists, clean.entries),
         built=warehouse.layer_profile(tracks, artists, clean.credited_entries),

@@ -63,7 +63,7 @@ def build_artist_bridge(spark: SparkSession, folder: str) -> DataFrame:
 def build_fact_table(spark: SparkSession, folder: str) -> DataFrame:
     """Store the facts by year; return them with their running measures."""
     clean = CleanFeed(feed_in(spark, folder), keep=MOVEMENTS)
-    stored = incremental.store_facts(clean.entries, clean.first_rows, scratch_store(spark))
+    stored = incremental.store_facts(clean, scratch_store(spark))
     columns = ["track_id", "market", "date_key", "year", *facts.FACT_MEASURES]
     return stored["fact_chart"].select(columns)
 
@@ -71,8 +71,7 @@ def build_fact_table(spark: SparkSession, folder: str) -> DataFrame:
 def refresh_facts_incrementally(spark: SparkSession, folder: str) -> DataFrame:
     """Store the facts and apply the delivered files; return the facts whose measures changed."""
     inputs, store = Inputs(spark, folder), scratch_store(spark)
-    incremental.store_clean_rows(inputs.feed, store)
-    incremental.rebuild_facts(store)
+    incremental.start_from_feed(inputs, store)
     refreshed = incremental.refresh_facts(typed_records(inputs.delivered_files), store)
     changes = refreshed["fact_changes"].where("outcome != 'relinked'")
     return changes.select(
@@ -80,6 +79,13 @@ def refresh_facts_incrementally(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def refresh_warehouse_incrementally(spark: SparkSession, folder: str) -> DataFrame:
+    """Bring facts and dimensions up to date with the delivered files; return control totals."""
+    inputs, store = Inputs(spark, folder), scratch_store(spark)
+    incremental.start_from_feed(inputs, store)
+    return publishing.control_totals(incremental.refresh_warehouse(inputs, store))
+
+
 def warehouse_signature(spark: SparkSession, folder: str) -> DataFrame:
     """Control totals and fingerprints of the facts."""
     return facts.signature(charts_in(spark, folder).facts)

@@ -9,9 +9,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from chartmill.functions.parsing import csv_fields, csv_records, typed, unquoted
-from chartmill.operators.ranking import number_large_groups
+from chartmill.operators.ranking import numbered
+from chartmill.scratch import materialize
 from chartmill.sources import schemas
 
+_FILES_PER_MILLISECOND = 1_000_000
+
 
 def read_delivery_table(spark: SparkSession, location: str) -> DataFrame:
     """Deliveries that were landed in a Parquet table, one row per file.
@@ -28,14 +31,16 @@ def read_delivery_table(spark: SparkSession, location: str) -> DataFrame:
 def read_delivery_folder(spark: SparkSession, folder: str) -> DataFrame:
     """One row per CSV file below the folder: file_id, file_name and content.
 
-    `file_id` is the order of delivery: by modification time, then by path.
+    `file_id` follows the order of delivery: by modification time, then by path. It is made from
+    that time, so it stays the same when older files are cleared out of the folder.
     """
     reader = spark.read.options(recursiveFileLookup=True, pathGlobFilter="*.csv")
     found = reader.load(folder, "binaryFile")
-    arrivals = found.select("modificationTime", "path")
-    order = number_large_groups(arrivals, by=[], order=arrivals.columns, position_type="long")
-    return found.join(order, "path").select(
-        F.col("position").alias("file_id"),
+    ties = numbered(found.select("modificationTime", "path"), ["modificationTime"], ["path"])
+    file_id = F.unix_millis("modificationTime") * _FILES_PER_MILLISECOND + F.col("position")
+    file_ids = materialize(ties.select("path", file_id.alias("file_id")))
+    return found.join(file_ids, "path").select(
+        "file_id",
         F.substring_index("path", "/", -1).alias("file_name"),
         F.col("content").cast("string"),
     )

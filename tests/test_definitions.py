@@ -44,4 +44,5 @@ def test_queries_without_a_definition_are_those_tested_another_way():
         "approx_overlap_rollup",
         "market_narratives",
         "propagate_genres_to_fixpoint",
+        "refresh_warehouse_incrementally",
     }

@@ -7,20 +7,22 @@ import pytest
 from pyspark.sql import functions as F
 
 from chartmill import Inputs, Store
-from chartmill.model import MOVEMENTS
 from chartmill.operators import facts
-from chartmill.operators.cleaning import CleanFeed
 from chartmill.plans import incremental
+from chartmill.plans.derived import normalized_tables
 from chartmill.plans.intake import extended_feed
+from chartmill.plans.publishing import control_totals
+from chartmill.plans.warehouse import star_tables
+from chartmill.queries.warehouse import refresh_warehouse_incrementally
 from chartmill.sources.deliveries import typed_records
 from tests.comparing import assert_as_defined, assert_same_rows
 from tests.tables import feed_rows, frame, values
 
 
 def start(spark, feed, folder) -> Store:
-    store = Store(spark, folder)
-    incremental.store_clean_rows(feed, store)
-    incremental.rebuild_facts(store)
+    inputs, store = Inputs(spark, folder), Store(spark, folder)
+    inputs.feed = feed
+    incremental.start_from_feed(inputs, store)
     return store
 
 
@@ -29,21 +31,33 @@ def delivery(spark, *changes: dict):
     return rows.withColumn("file_id", F.lit(1).cast("long"))
 
 
+def rebuilt_with_deliveries(spark, folder: str):
+    inputs = Inputs(spark, folder)
+    inputs.feed = extended_feed(inputs.feed, typed_records(inputs.delivered_files))
+    return star_tables(normalized_tables(inputs), inputs.market_meta, inputs.genre_rules)
+
+
 def test_files_in_any_order_and_repeated_equal_a_full_rebuild(spark, awkward_folder, tmp_path):
     inputs = Inputs(spark, awkward_folder)
-    records = typed_records(inputs.delivered_files)
     store = start(spark, inputs.feed, tmp_path)
-    for files in ("file_id > 4", "file_id <= 4", "true"):
-        refreshed = incremental.refresh_facts(records.where(files), store)
+    for files in ("file_id > 4", "file_id <= 4"):
+        incremental.refresh_facts(typed_records(inputs.delivered_files).where(files), store)
+    refreshed = incremental.refresh_warehouse(inputs, store)
     assert refreshed["fact_changes"].isEmpty()
 
-    clean = CleanFeed(extended_feed(inputs.feed, records), keep=MOVEMENTS)
-    rebuilt = facts.build_facts(clean.entries, facts.track_links(clean.first_rows))
-    assert_same_rows(refreshed["fact_chart"], rebuilt)
+    for name, rebuilt in rebuilt_with_deliveries(spark, awkward_folder).items():
+        assert_same_rows(refreshed[name], rebuilt)
     outcomes = incremental.merge_outcomes(refreshed["clean_rows"])
     assert_as_defined(outcomes, awkward_folder, "merge_feed_files")
 
 
+@pytest.mark.parametrize("tables", ["sample_folder", "empty_folder"])
+def test_control_totals_equal_those_of_a_full_rebuild(spark, request, tables):
+    folder = request.getfixturevalue(tables)
+    rebuilt = control_totals(rebuilt_with_deliveries(spark, folder))
+    assert_same_rows(refresh_warehouse_incrementally(spark, folder), rebuilt)
+
+
 def test_entries_of_a_track_without_artists_are_reported_as_skipped(spark, tmp_path):
     feed = feed_rows({}, {"track_id": "t2", "artists": " , "}, {"country": "US", "daily_rank": 0})
     report = start(spark, frame(spark, "chart_feed", feed), tmp_path).current()["fact_report"]

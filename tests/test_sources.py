@@ -9,6 +9,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from chartmill import Inputs, Store
 from chartmill.functions.parsing import NULL_TOKENS
@@ -66,14 +67,34 @@ def test_a_very_long_field_is_read_whole(spark):
     assert deliveries.typed_records(delivered(spark, content)).first().name == title
 
 
-def test_a_folder_of_deliveries_gives_the_same_table(spark, sample_folder, tmp_path):
-    for file in pq.read_table(f"{sample_folder}/feed_files.parquet").to_pylist():
-        path = tmp_path / "feed_files" / f"drop {file['file_id']}" / file["file_name"]
-        path.parent.mkdir(parents=True)
+def deliver(folder: Path, files: list[dict]) -> str:
+    """Write the files as if each had arrived `file_id` seconds after the epoch."""
+    for file in files:
+        path = folder / "feed_files" / f"drop {file['file_id']}" / file["file_name"]
+        path.parent.mkdir(parents=True, exist_ok=True)
         path.write_bytes(file["content"].encode())
         os.utime(path, (file["file_id"], file["file_id"]))
-    records = loading.ingest_feed_files(spark, str(tmp_path))
-    assert_as_defined(records, sample_folder, "ingest_feed_files")
+    return str(folder)
+
+
+def test_a_folder_of_deliveries_gives_the_same_table(spark, sample_folder, tmp_path):
+    files = pq.read_table(f"{sample_folder}/feed_files.parquet").to_pylist()
+    records = loading.ingest_feed_files(spark, deliver(tmp_path, files))
+    in_seconds = records.withColumn("file_id", F.expr("file_id div 1000000000"))
+    assert_as_defined(in_seconds, sample_folder, "ingest_feed_files")
+
+
+def test_file_ids_break_ties_by_name_and_outlast_older_files(spark, tmp_path):
+    arrivals = {"z.csv": 1, "b.csv": 2, "a.csv": 2}
+    files = [{"file_id": at, "file_name": name, "content": "x"} for name, at in arrivals.items()]
+
+    def file_ids(kept: list[dict]) -> dict:
+        inputs = Inputs(spark, deliver(tmp_path / str(len(kept)), kept))
+        return values(inputs.delivered_files, "file_name", "file_id")
+
+    whole, cleared = file_ids(files), file_ids(files[1:])
+    assert whole["z.csv"] < whole["a.csv"] < whole["b.csv"]
+    assert cleared.items() < whole.items()
 
 
 @pytest.fixture(scope="module")

@@ -60,10 +60,16 @@ def create_text(spark: SparkSession, location: str, text: str) -> None:
         raise FileExistsError(location)
 
 
-def create_session_folder(spark: SparkSession, parent: str) -> str:
-    """Create a new folder inside `parent`. That folder alone goes when the application ends."""
-    folder = f"{parent.rstrip('/')}/chartmill-{uuid4().hex}"
-    file_system, path = _resolve(spark, folder)
-    file_system.mkdirs(path)
-    file_system.deleteOnExit(path)
-    return folder
+class TemporaryFolder:
+    """A new folder inside `parent`. It goes when it is discarded or the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self.location = f"{parent.rstrip('/')}/chartmill-{uuid4().hex}"
+        self._file_system, self._path = _resolve(spark, self.location)
+        self._file_system.mkdirs(self._path)
+        self._file_system.deleteOnExit(self._path)
+
+    def discard(self) -> None:
+        """Remove the folder that this object created."""
+        self._file_system.delete(self._path, True)
+        self._file_system.cancelDeleteOnExit(self._path)

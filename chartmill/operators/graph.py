@@ -52,6 +52,7 @@ def _local_roots(edges: DataFrame, seed: int, edges_per_chunk: int) -> DataFrame
     """For each chunk of edges and node in it, the best node that the chunk connects it to."""
 
     def roots_of(chunk: pd.DataFrame) -> pd.DataFrame:
+        # Nodes are numbered by priority, so that the lowest number in a component is its best.
         priorities = np.concatenate([chunk["node_priority"], chunk["other_priority"]])
         order = np.argsort(priorities, kind="stable")
         numbers, nodes = pd.factorize(np.concatenate([chunk["node"], chunk["other"]])[order])
@@ -60,6 +61,7 @@ def _local_roots(edges: DataFrame, seed: int, edges_per_chunk: int) -> DataFrame
         node_priorities = np.empty(len(nodes), dtype=np.int64)
         node_priorities[ends] = priorities
 
+        # Hook each root under the lowest one that it has an edge to, then flatten the trees.
         root = np.arange(len(nodes))
         left, right = np.split(ends, 2)
         while (left != right).any():

@@ -1,6 +1,7 @@
 """Labelling free text by ordered keyword rules."""
 
 import json
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -58,7 +59,9 @@ class KeywordRules:
         return rows.withColumn(into, winner["label"])
 
 
-def _best_rule_per_term(places: DataFrame, rules: DataFrame, matches) -> DataFrame:
+def _best_rule_per_term(
+    places: DataFrame, rules: DataFrame, matches: Callable[[Column, Column], Column]
+) -> DataFrame:
     """Each distinct term meets only the keywords whose opening letters occur somewhere in it."""
     stems = (
         places.select("term")

@@ -60,6 +60,7 @@ def _overlaps(members: DataFrame, n_tiles: int, n_shards: int) -> DataFrame:
     """`n_shared` for each name and neighbour that have an item in common."""
 
     def multiply(key: tuple, block: pd.DataFrame) -> pd.DataFrame:
+        # Most items are in one set only and add nothing to any overlap.
         block = block[block.duplicated("item", keep=False)]
         items, _ = pd.factorize(block["item"])
         sets, names = pd.factorize(block["name"])

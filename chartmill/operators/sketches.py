@@ -13,6 +13,7 @@ HLL_LOG_SIZE = 14
 # A KLL sketch of this size misplaces a quantile by about 0.3% of the values at most.
 KLL_SIZE = 1000
 
+_LEVELS = ("market", "continent", "world")
 _COUNTED = {"n_tracks": "track_id", "n_titles": "name", "n_artist_texts": "artists"}
 _QUANTILES = {
     "popularity_p50": ("popularity", 0.5),
@@ -21,20 +22,24 @@ _QUANTILES = {
 }
 
 
-def _distinct_sketch(text: Column) -> Column:
-    """The sketch is fed hashes, because it would pass over empty text."""
-    return F.hll_sketch_agg(F.when(text.isNotNull(), F.xxhash64(text)), HLL_LOG_SIZE)
+def _hashed(rows: DataFrame, *texts: str) -> DataFrame:
+    """Sketches are fed hashes, which are narrower than text; empty text they would pass over."""
+    return rows.withColumns({text: F.when(F.isnotnull(text), F.xxhash64(text)) for text in texts})
+
+
+def _distinct_sketch(column: str) -> Column:
+    return F.hll_sketch_agg(column, HLL_LOG_SIZE)
 
 
 def approximate_profile(feed: DataFrame) -> DataFrame:
     """Row counts, cardinalities and quantiles per market, and for ALL from the same sketches."""
     measured = sorted({column for column, _ in _QUANTILES.values()})
     markets = (
-        with_market(feed)
+        _hashed(with_market(feed), *_COUNTED.values())
         .groupBy("market")
         .agg(
             F.count("*").alias("n_rows"),
-            *[_distinct_sketch(F.col(column)).alias(name) for name, column in _COUNTED.items()],
+            *[_distinct_sketch(column).alias(name) for name, column in _COUNTED.items()],
             *[F.kll_sketch_agg_bigint(column, KLL_SIZE).alias(column) for column in measured],
             *[F.count(column).alias(f"n_{column}") for column in measured],
         )
@@ -65,8 +70,10 @@ def overlap_summaries(entries: DataFrame) -> DataFrame:
     The shared tracks get a sketch of their own. Intersecting with a sketch of the global chart
     would be imprecise for a market that is much smaller than it.
     """
-    track_years = entries.groupBy("track_id", "market", F.year("snapshot_date").alias("year")).agg(
-        F.count("*").alias("n_entries")
+    track_years = (
+        _hashed(entries, "track_id")
+        .groupBy("track_id", "market", F.year("snapshot_date").alias("year"))
+        .agg(F.count("*").alias("n_entries"))
     )
     is_global = F.col("market") == GLOBAL_MARKET
     hits = track_years.where(is_global).selectExpr("track_id", "year", "track_id AS hit_id")
@@ -76,24 +83,20 @@ def overlap_summaries(entries: DataFrame) -> DataFrame:
         .groupBy("market", "year")
         .agg(
             F.sum("n_entries").alias("n_entries"),
-            _distinct_sketch(F.col("track_id")).alias("tracks"),
-            _distinct_sketch(F.col("hit_id")).alias("shared_tracks"),
+            _distinct_sketch("track_id").alias("tracks"),
+            _distinct_sketch("hit_id").alias("shared_tracks"),
         )
     )
 
 
 def roll_up_overlap(summaries: DataFrame, market_meta: DataFrame) -> DataFrame:
     """Yearly overlap with the global chart for markets, continents and the world."""
-    members = F.create_map(
-        *(F.lit("market"), F.col("market")),
-        *(F.lit("continent"), F.col("continent")),
-        *(F.lit("world"), F.lit(ALL)),
-    )
     n_tracks = F.hll_sketch_estimate(F.hll_union_agg("tracks"))
     n_shared = F.hll_sketch_estimate(F.hll_union_agg("shared_tracks"))
     return (
         with_market_attributes(summaries, market_meta, "continent")
-        .select("*", F.explode(members).alias("level", "member"))
+        .withColumn("world", F.lit(ALL))
+        .unpivot(summaries.drop("market").columns, _LEVELS, "level", "member")
         .groupBy("level", "member", "year")
         .agg(
             F.sum("n_entries").alias("n_entries"),

@@ -1,13 +1,18 @@
 """Intermediate results in the cluster's shared folder, where they outlive lost executors."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from chartmill import files
+from chartmill.files import TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_made_in_block: ContextVar[list[TemporaryFolder] | None] = ContextVar("scratch", default=None)
+
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new, empty folder under `spark.checkpoint.dir` that lasts as long as the application."""
@@ -18,7 +23,23 @@ def scratch_folder(spark: SparkSession) -> str:
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="chartmill-"))
         shared = context.getCheckpointDir()
-    return files.create_session_folder(spark, shared)
+    folder = TemporaryFolder(spark, shared)
+    if (made := _made_in_block.get()) is not None:
+        made.append(folder)
+    return folder.location
+
+
+@contextmanager
+def short_lived_scratch() -> Iterator[None]:
+    """Discard at the end of the block the scratch folders that this thread made within it."""
+    made: list[TemporaryFolder] = []
+    outer = _made_in_block.set(made)
+    try:
+        yield
+    finally:
+        _made_in_block.reset(outer)
+        for folder in made:
+            folder.discard()
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -168,16 +168,23 @@ class Store:
         files.create_text(self.spark, location, json.dumps(draft.manifest()))
 
     def unused_folders(self) -> list[str]:
-        """The folders of older and failed releases, for a retention policy to clear away."""
-        manifest = self._newest_manifest()
-        tables = manifest["tables"].values()
-        used = {folder.partition("/")[0] for table in tables for folder in table["folders"]}
-        next_release = f"release={manifest['number'] + 1:08d}"
-        return [
-            f"{self.root}/{name}"
-            for name in files.list_names(self.spark, self.root)
-            if name.startswith("release=") and name < next_release and name not in used
-        ]
+        """The folders that were replaced or never published, for a retention policy to clear away.
+
+        Those of a release that may still be in the making are not among them.
+        """
+        current = self.current()
+        used = {location for name in current for location in current.locations(name)}
+        in_the_making = f"{self.root}/release={current.number + 1:08d}"
+
+        def unused_within(parent: str) -> Iterator[str]:
+            for name in files.list_names(self.spark, parent):
+                folder = f"{parent}/{name}"
+                if any(location.startswith(f"{folder}/") for location in used):
+                    yield from unused_within(folder)
+                elif "=" in name and folder not in used and folder < in_the_making:
+                    yield folder
+
+        return list(unused_within(self.root))
 
     def _newest_manifest(self) -> dict:
         newest = files.last_name(self.spark, self._manifests, "*.json")

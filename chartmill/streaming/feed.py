@@ -9,7 +9,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from chartmill.files import glob_literal
+from chartmill.files import exists, glob_literal
+from chartmill.scratch import short_lived_scratch
 from chartmill.sources import schemas
 from chartmill.sources.store import Draft, Release, Store
 
@@ -36,15 +37,18 @@ def follow(
     The release that a batch produces records the batch's number. When Spark replays that batch
     after a stop, it is recognized and passed over.
     """
+    progress = f"{store.root}/_stream"
+    if "last_batch_id" in store.current().notes and not exists(store.spark, progress):
+        raise FileNotFoundError(f"{progress} is gone, so rows would be counted twice")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         if batch_id > store.current().notes.get("last_batch_id", -1):
-            with store.publish() as draft:
+            with short_lived_scratch(), store.publish() as draft:
                 update(draft, batch)
                 draft.notes["last_batch_id"] = batch_id
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    writer = stream.writeStream.option("checkpointLocation", f"{store.root}/_stream")
+    writer = stream.writeStream.option("checkpointLocation", progress)
     return writer.foreachBatch(apply).trigger(**trigger).start()
 
 

@@ -14,15 +14,15 @@ from random import Random
 from chartmill.model import MOVEMENTS, UNIT_FEATURES
 from tests.tables import COLUMNS
 
-TEXTS = [
-    *("Kappa", "kappa", " Kappa ", "SKA", "Beta", "Béta", "Be\u0301ta", "", " ", "NA", "NULL"),
-    *('say "ka"', '"', '""', "a,b", "back\\slash\\", "two\nlines", "cr\rlf\r\n", "#1", "50%_off"),
-    *("\ufeffmarked", "日本", "～", "🌙", "x" * 501, "🌙" * 500),
-]
-ARTISTS = [
-    *("Ada", "ada", "Bo", "Cy", "Kara", "KAI", "Di,Ed", "Fay,", "\tGus", "Hal\u00a0", "Émile", "🌙"),
-    *('The "Q"', "NULL", "line\nbreak", "y" * 256, *(f"Guest {n}" for n in range(60))),
-]
+ALIKE = ["Kappa", "kappa", " Kappa ", "SKA", "Beta", "Béta", "Be\u0301ta", "", " ", "NA", "NULL"]
+PUNCTUATED = ['say "ka"', '"', '""', "a,b", "back\\slash\\", "two\nlines", "cr\rlf\r\n"]
+EXOTIC = ["#1", "50%_off", "\ufeffmarked", "日本", "～", "🌙", "x" * 501, "🌙" * 500]
+TEXTS = [*ALIKE, *PUNCTUATED, *EXOTIC]
+
+STARS = ["Ada", "ada", "Bo", "Cy", "Kara", "KAI", "Di,Ed", "Fay,", "\tGus", "Hal\u00a0", "Émile"]
+GUESTS = [f"Guest {n}" for n in range(60)]
+ARTISTS = [*STARS, "🌙", 'The "Q"', "NULL", "line\nbreak", "y" * 256, *GUESTS]
+
 FREQUENT_IDS = ["hit", "Hit", "hit ", "", "z" * 23]
 NAMELESS = ["", " ", ", ", " ,  ", "\u2003, \t"]
 COUNTRIES = [None, None, "GL", "IT", "US", "NA", "NA-07", "it", "", "ZZ"]

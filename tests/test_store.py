@@ -6,7 +6,8 @@ from unittest.mock import Mock
 import pytest
 
 from chartmill import Store
-from chartmill.scratch import CHECKPOINT_SETTING, scratch_folder
+from chartmill.files import exists
+from chartmill.scratch import CHECKPOINT_SETTING, scratch_folder, short_lived_scratch
 
 
 @pytest.fixture
@@ -70,6 +71,7 @@ def test_partitions_are_replaced_emptied_or_left_alone(spark, store):
     assert ids(store.current()["a"]) == [1, 12, 31]
     assert second.partitions("a") == [0, 1, 3]
     assert second.locations("a")[0] == first.locations("a")[0]
+    assert store.unused_folders() == first.locations("a")[1:]
 
 
 def test_superseded_folders_are_reported_but_not_removed(spark, store):
@@ -88,6 +90,14 @@ def test_scratch_folders_lie_in_the_shared_folder(spark):
     assert folder.startswith(shared) and folder != scratch_folder(spark)
 
 
+def test_short_lived_scratch_takes_only_its_own_folders(spark):
+    lasting = scratch_folder(spark)
+    with short_lived_scratch():
+        passing = scratch_folder(spark)
+        assert exists(spark, passing)
+    assert exists(spark, lasting) and not exists(spark, passing)
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = Mock()
     cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None

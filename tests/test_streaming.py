@@ -67,6 +67,13 @@ def test_a_batch_that_was_cut_short_counts_once(arrivals, monkeypatch, was_publi
     assert arrivals.catch_up(updates.clean_entries)["clean_entries"].first().n_versions == 2
 
 
+def test_a_store_without_its_stream_progress_is_not_fed_again(arrivals):
+    with arrivals.store.publish() as draft:
+        draft.notes["last_batch_id"] = 3
+    with pytest.raises(FileNotFoundError, match="counted twice"):
+        arrivals.catch_up(updates.clean_entries)
+
+
 def test_a_correction_takes_back_points_but_a_stale_row_does_not(arrivals):
     def points_after(row: dict) -> list[int]:
         arrivals.drop_rows(row)

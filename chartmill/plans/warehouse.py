@@ -83,6 +83,7 @@ def build_warehouse(
     """
     before = materialize(layer_profile(*[normalized[t] for t in ("tracks", "artists", "entries")]))
     with warehouse.publish() as draft:
+        draft.start_empty()
         star = draft.replace_all(star_tables(normalized, market_meta, rules), STAR_PARTITIONS)
         artists = star["dim_artist"].withColumnRenamed("genre_raw", "genre")
         after = layer_profile(star["dim_track"], artists, star["fact_chart"])

@@ -96,6 +96,10 @@ class Draft(Release):
         self._folder = f"release={self.number:08d}-{uuid4().hex[:8]}"
         self._writes: Counter[str] = Counter()
 
+    def start_empty(self) -> None:
+        """Carry none of the current tables over into this release."""
+        self._tables.clear()
+
     def replace(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Replace a whole table. `partition_by` names an integer column without nulls."""
         self._tables[name] = self._write(name, rows, partition_by)

@@ -16,6 +16,9 @@ from chartmill.sources.store import Draft, Release, Store
 
 Update = Callable[[Draft, DataFrame], object]
 
+# By default Spark passes over a file that arrives with a time stamp more than a week old.
+_ANY_AGE = "36500d"
+
 
 def read_feed_stream(
     spark: SparkSession, location: str, files_per_batch: int | None = 1000
@@ -23,7 +26,7 @@ def read_feed_stream(
     """The Parquet feed, a folder that files arrive in or a single file, as a stream."""
     # Spark streams a single file only if it is given as a pattern, so the name is put in braces.
     parent, _, name = glob_literal(location).rstrip("/").rpartition("/")
-    reader = spark.readStream.schema(schemas.CHART_FEED)
+    reader = spark.readStream.schema(schemas.CHART_FEED).option("maxFileAge", _ANY_AGE)
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(f"{parent or '.'}/{{{name}}}")

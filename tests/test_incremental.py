@@ -12,7 +12,7 @@ from chartmill.plans import incremental
 from chartmill.plans.derived import normalized_tables
 from chartmill.plans.intake import extended_feed
 from chartmill.plans.publishing import control_totals
-from chartmill.plans.warehouse import star_tables
+from chartmill.plans.warehouse import build_warehouse, star_tables
 from chartmill.queries.warehouse import refresh_warehouse_incrementally
 from chartmill.sources.deliveries import typed_records
 from tests.comparing import assert_as_defined, assert_same_rows
@@ -101,6 +101,12 @@ def test_correcting_a_tracks_first_row_hands_its_album_to_the_next(spark, tmp_pa
     assert first_album not in {row.album_key for row in after["fact_chart"].collect()}
 
 
+def test_a_full_build_leaves_no_stale_clean_rows_to_merge_into(spark, three_years, empty_folder):
+    inputs = Inputs(spark, empty_folder)
+    build_warehouse(normalized_tables(inputs), inputs.market_meta, inputs.genre_rules, three_years)
+    assert "clean_rows" not in three_years.current()
+
+
 def test_a_stop_between_rows_and_facts_loses_nothing(spark, three_years, monkeypatch):
     news = delivery(spark, {"snapshot_date": date(2025, 6, 2)})
     with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):

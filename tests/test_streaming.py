@@ -1,5 +1,6 @@
 """Streamed tables do not depend on batch boundaries, order of arrival or restarts."""
 
+import os
 from datetime import date
 
 import pyarrow.parquet as pq
@@ -74,6 +75,14 @@ def test_a_store_without_its_stream_progress_is_not_fed_again(arrivals):
         arrivals.catch_up(updates.clean_entries)
 
 
+def test_a_file_with_an_old_time_stamp_is_still_read(arrivals):
+    arrivals.drop_rows({})
+    arrivals.catch_up(updates.clean_entries)
+    arrivals.drop_rows({"row_seq": 2})
+    os.utime(arrivals.feed / "1.parquet", (1, 1))
+    assert arrivals.catch_up(updates.clean_entries)["clean_entries"].first().n_versions == 2
+
+
 def test_a_correction_takes_back_points_but_a_stale_row_does_not(arrivals):
     def points_after(row: dict) -> list[int]:
         arrivals.drop_rows(row)

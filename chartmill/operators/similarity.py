@@ -12,7 +12,7 @@ from chartmill.operators.ranking import top
 from chartmill.scratch import materialize, materialize_measured
 
 SETS_PER_TILE = 1000
-ROWS_PER_BLOCK = 500_000
+ROWS_PER_BLOCK = 2_000_000
 _ITEMS_PER_PRODUCT = 4096
 
 
@@ -29,7 +29,7 @@ def nearest_sets(
     Joining the rows on their item would emit every pair of sets once per common item, which is
     ruinous for items that are in nearly all sets. The overlaps are instead the product of the
     item-by-set matrix with itself. That product is cut into blocks of bounded size, by tiles of
-    sets and shards of items, and each task returns only the totals of its block.
+    sets and shards of items, and a task returns no more than the totals of its block.
     """
     members = members.select(F.col(set_column).alias("name"), F.col(item_column).alias("item"))
     members = materialize(members.distinct())
@@ -45,7 +45,7 @@ def nearest_sets(
     to_fill_cores = ceil(members.sparkSession.sparkContext.defaultParallelism / n_tiles**2)
     n_shards = max(to_fit, to_fill_cores)
 
-    shared = _overlaps(members, n_tiles, n_shards)
+    shared = _overlaps(members, n_tiles, n_shards, k)
     either = F.col("size") + F.col("neighbour_size") - F.col("n_shared")
     similar = (
         shared.join(sizes, "name")
@@ -56,29 +56,39 @@ def nearest_sets(
     return nearest.select(F.col("name").alias(set_column), "position", "neighbour", "similarity")
 
 
-def _overlaps(members: DataFrame, n_tiles: int, n_shards: int) -> DataFrame:
-    """`n_shared` for each name and neighbour that have an item in common."""
+def _overlaps(members: DataFrame, n_tiles: int, n_shards: int, k: int) -> DataFrame:
+    """`n_shared` for each name and every neighbour that could be among its k nearest."""
 
-    def multiply(key: tuple, block: pd.DataFrame) -> pd.DataFrame:
-        # Most items are in one set only and add nothing to any overlap.
-        block = block[block.duplicated("item", keep=False)]
-        items, _ = pd.factorize(block["item"])
-        sets, names = pd.factorize(block["name"])
-        product = np.zeros((len(names), len(names)), dtype=np.int64)
+    def count_shared(items: np.ndarray, sets: np.ndarray, n_sets: int) -> np.ndarray:
+        shared = np.zeros((n_sets, n_sets), dtype=np.int64)
         slabs, rows = np.divmod(items, _ITEMS_PER_PRODUCT)
         for slab in np.unique(slabs):
-            matrix = np.zeros((_ITEMS_PER_PRODUCT, len(names)), dtype=np.float32)
+            matrix = np.zeros((_ITEMS_PER_PRODUCT, n_sets), dtype=np.float32)
             matrix[rows[slabs == slab], sets[slabs == slab]] = 1
-            product += (matrix.T @ matrix).astype(np.int64)
+            shared += (matrix.T @ matrix).astype(np.int64)
+        return shared
+
+    def multiply(key: tuple, block: pd.DataFrame) -> pd.DataFrame:
+        sets, names = pd.factorize(block["name"], sort=True)
+        # Most items are in one set only and add nothing to any overlap.
+        recurs = block.duplicated("item", keep=False).to_numpy()
+        shared = count_shared(pd.factorize(block["item"][recurs])[0], sets[recurs], len(names))
 
-        tiles = np.empty(len(names), dtype=np.int64)
-        tiles[sets] = block["tile"]
-        first, second = np.nonzero(product)
         # Two sets of one tile are counted in that tile's own block and in no other.
-        own = first != second if key[0] == key[1] else tiles[first] != tiles[second]
-        first, second = first[own], second[own]
+        np.fill_diagonal(shared, 0)
+        if key[0] != key[1]:
+            tiles = block["tile"].groupby(sets).first().to_numpy()
+            shared[tiles[:, None] == tiles] = 0
+
+        # With a single shard the counts are final, and the block can pick its own best k.
+        if n_shards == 1:
+            sizes = np.bincount(sets)
+            similarity = shared / (sizes[:, None] + sizes - shared)
+            np.put_along_axis(shared, np.argsort(-similarity, kind="stable")[:, k:], 0, axis=1)
+
+        first, second = np.nonzero(shared)
         return pd.DataFrame(
-            {"name": names[first], "neighbour": names[second], "n_shared": product[first, second]}
+            {"name": names[first], "neighbour": names[second], "n_shared": shared[first, second]}
         )
 
     blocks = (

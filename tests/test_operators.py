@@ -63,6 +63,7 @@ def test_nearest_sets_are_exact_however_the_product_is_cut(spark, sets_per_tile,
     sizes = [3, 50, 2500] * 10
     sets = {f"s{n}": {0, *random.sample(range(9000), size)} for n, size in enumerate(sizes)}
     sets |= {"alone": {-1}, "twin": {-2, -3}, "other twin": {-2, -3}}
+    sets |= {f"tied {name}": {-4} for name in "zyxwvuéA🌙～"}
     expected = set()
     for name, items in sets.items():
         scores = [(-len(items & its) / len(items | its), other) for other, its in sets.items()]

@@ -68,7 +68,7 @@ def _overlaps(members: DataFrame, n_tiles: int, n_shards: int, k: int) -> DataFr
             shared += (matrix.T @ matrix).astype(np.int64)
         return shared
 
-    def multiply(key: tuple, block: pd.DataFrame) -> pd.DataFrame:
+    def multiply(block: pd.DataFrame) -> pd.DataFrame:
         sets, names = pd.factorize(block["name"], sort=True)
         # Most items are in one set only and add nothing to any overlap.
         recurs = block.duplicated("item", keep=False).to_numpy()
@@ -76,7 +76,7 @@ def _overlaps(members: DataFrame, n_tiles: int, n_shards: int, k: int) -> DataFr
 
         # Two sets of one tile are counted in that tile's own block and in no other.
         np.fill_diagonal(shared, 0)
-        if key[0] != key[1]:
+        if (block["tile"] != block["facing"]).any():
             tiles = block["tile"].groupby(sets).first().to_numpy()
             shared[tiles[:, None] == tiles] = 0
 
@@ -91,15 +91,15 @@ def _overlaps(members: DataFrame, n_tiles: int, n_shards: int, k: int) -> DataFr
             {"name": names[first], "neighbour": names[second], "n_shared": shared[first, second]}
         )
 
-    blocks = (
-        members.withColumn("tile", F.pmod(F.xxhash64("name"), n_tiles))
-        .withColumn("facing", F.explode(F.sequence(F.lit(0), F.lit(n_tiles - 1))))
-        .withColumn("low_tile", F.least("tile", "facing"))
-        .withColumn("high_tile", F.greatest("tile", "facing"))
-        .withColumn("shard", F.pmod(F.xxhash64("item"), n_shards))
-    )
+    low, high = F.least("tile", "facing"), F.greatest("tile", "facing")
+    tile_pair = (high * (high + 1) / 2).cast("int") + low
+    n_tile_pairs = n_tiles * (n_tiles + 1) // 2
     return (
-        blocks.groupBy("low_tile", "high_tile", "shard")
+        members.withColumn("tile", F.pmod(F.hash("name"), n_tiles))
+        .withColumn("facing", F.explode(F.sequence(F.lit(0), F.lit(n_tiles - 1))))
+        .withColumn("block", tile_pair * n_shards + F.pmod(F.hash("item"), n_shards))
+        .repartitionById(n_tile_pairs * n_shards, "block")
+        .groupBy("block")
         .applyInPandas(multiply, "name string, neighbour string, n_shared long")
         .groupBy("name", "neighbour")
         .agg(F.sum("n_shared").alias("n_shared"))

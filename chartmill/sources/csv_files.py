@@ -1,6 +1,6 @@
 """CSV in two forms: our own, which keeps every value exactly, and loosely typed outside files."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -40,20 +40,23 @@ def read_csv(
     location: str,
     schema: str,
     order_column: str | None = None,
+    required: Sequence[str] = (),
     renames: Mapping[str, str] | None = None,
     multi_line: bool = True,
 ) -> DataFrame:
     """Read outside UTF-8 CSV files that share one header, with or without a byte-order mark.
 
-    Columns bind by name, after `renames`; unknown ones are ignored and absent ones are null, as
-    are values that do not fit their type. If `order_column` is absent, it is filled with the
-    order of the lines, files taken by name. Pass `multi_line=False` where no field holds a line
-    break: Spark can then split a large file among tasks.
+    Columns bind by name, after `renames`. Unknown ones are ignored; absent ones are null unless
+    they are `required`, and so are values that do not fit their type. If `order_column` is absent,
+    it is filled with the order of the lines, files taken by name. Pass `multi_line=False` where no
+    field holds a line break: Spark can then split a large file among tasks.
     """
     fields = StructType.fromDDL(schema)
     reader = spark.read.options(**_STANDARD_QUOTING, multiLine=multi_line, enforceSchema=False)
     text = reader.csv(location)
     header = {(renames or {}).get(name, name): name for name in text.columns}
+    if missing := [name for name in required if name not in header]:
+        raise ValueError(f"{location} lacks {', '.join(missing)}; it has {', '.join(header)}")
     values = [
         typed(text[header[field.name]], field.dataType).alias(field.name)
         if field.name in header

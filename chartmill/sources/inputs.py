@@ -1,10 +1,13 @@
 """The raw inputs, found by name in one folder."""
 
+import json
+from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from chartmill import files
+from chartmill.operators.cleaning import REQUIRED_COLUMNS
 from chartmill.operators.keywords import KeywordRules
 from chartmill.sources import schemas
 from chartmill.sources.csv_files import read_csv
@@ -15,8 +18,9 @@ class Inputs:
     """Opens each input when it is first used, and fails with FileNotFoundError if it is missing.
 
     An input is `<name>.parquet`, or else its text form (`<name>.csv`, `lookup_responses.json`,
-    a `feed_files` folder of CSV files). Either may be one file or a folder of files. To take an
-    input from elsewhere, assign a DataFrame to its attribute.
+    a `feed_files` folder of CSV files). Either may be one file or a folder of files. An optional
+    `<name>.csv.json` holds the `renames` and `multi_line` of `read_csv`. To take an input from
+    elsewhere, assign it to its attribute.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -26,7 +30,7 @@ class Inputs:
     @cached_property
     def feed(self) -> DataFrame:
         """The wide chart feed, in order of arrival by `row_seq`."""
-        return self._table("chart_feed", schemas.CHART_FEED, order_column="row_seq")
+        return self._table("chart_feed", schemas.CHART_FEED, "row_seq", REQUIRED_COLUMNS)
 
     @cached_property
     def delivered_files(self) -> DataFrame:
@@ -39,7 +43,7 @@ class Inputs:
     @cached_property
     def catalogue(self) -> DataFrame:
         """An outside catalogue of tracks with free-text genres and listeners' tags."""
-        return self._table("tag_catalogue", schemas.TAG_CATALOGUE, order_column="row_seq")
+        return self._table("tag_catalogue", schemas.TAG_CATALOGUE, "row_seq", ["track_id"])
 
     @cached_property
     def lookup_responses(self) -> DataFrame:
@@ -51,20 +55,21 @@ class Inputs:
     def lookup_log(self) -> DataFrame:
         """The log that earlier lookup runs left; empty if there were none."""
         try:
-            return self._table("lookup_log", schemas.LOOKUP_LOG, order_column="log_seq")
+            return self._table("lookup_log", schemas.LOOKUP_LOG, "log_seq", ["artist_id"])
         except FileNotFoundError:
             return self.spark.createDataFrame([], schemas.LOOKUP_LOG)
 
     @cached_property
     def market_meta(self) -> DataFrame:
         """Geographic and economic facts, by `market`."""
-        listed = self._table("market_meta", schemas.MARKET_META)
+        listed = self._table("market_meta", schemas.MARKET_META, None, ["country_code"])
         return listed.withColumnRenamed("country_code", "market")
 
     @cached_property
     def genre_rules(self) -> KeywordRules:
         """Keyword rules that map free text to genres; a lower `rule_id` wins."""
-        return KeywordRules(self._table("genre_rules", schemas.GENRE_RULES, order_column="rule_id"))
+        required = ["rule_set", "keyword", "label"]
+        return KeywordRules(self._table("genre_rules", schemas.GENRE_RULES, "rule_id", required))
 
     def locate(self, name: str, *suffixes: str) -> str:
         """The location of an input under the first of the suffixes that exists."""
@@ -74,8 +79,13 @@ class Inputs:
                 return location
         raise FileNotFoundError(f"Input {name} is missing: expected {' or '.join(candidates)}")
 
-    def _table(self, name: str, schema: str, order_column: str | None = None) -> DataFrame:
+    def _table(
+        self, name: str, schema: str, order_column: str | None, required: Sequence[str]
+    ) -> DataFrame:
         location = self.locate(name, ".parquet", ".csv")
         if location.endswith(".parquet"):
             return self.spark.read.schema(schema).parquet(location)
-        return read_csv(self.spark, location, schema, order_column)
+        dialect_file, dialect = f"{location}.json", {}
+        if files.exists(self.spark, dialect_file):
+            dialect = json.loads(files.read_text(self.spark, dialect_file))
+        return read_csv(self.spark, location, schema, order_column, required, **dialect)

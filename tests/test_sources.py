@@ -14,8 +14,7 @@ from pyspark.sql import functions as F
 from chartmill import Inputs, Store
 from chartmill.functions.parsing import NULL_TOKENS
 from chartmill.queries import enrichment, loading, overlap
-from chartmill.sources import deliveries, schemas
-from chartmill.sources.csv_files import read_csv
+from chartmill.sources import deliveries
 from tests.awkward import TEXTS, awkward_tables
 from tests.comparing import assert_as_defined, assert_same_rows
 from tests.tables import frame, values
@@ -129,16 +128,24 @@ def test_text_inputs_give_the_same_results(spark, sample_folder, text_folder, qu
 
 
 def test_line_order_survives_when_files_are_split(spark, configure, tmp_path):
+    dialect = {"renames": {"id": "track_id"}, "multi_line": False}
+    (tmp_path / "tag_catalogue.csv.json").write_text(json.dumps(dialect))
+    parts = tmp_path / "tag_catalogue.csv"
+    parts.mkdir()
     for part in range(3):
         lines = [f"{part * 2000 + line}\n" for line in range(2000)]
-        (tmp_path / f"part{part}.csv").write_text("id\n" + "".join(lines))
+        (parts / f"part{part}.csv").write_text("id\n" + "".join(lines))
     configure({"spark.sql.files.maxPartitionBytes": "3000", "spark.sql.files.openCostInBytes": "1"})
-    rows = read_csv(
-        spark, str(tmp_path), schemas.TAG_CATALOGUE, "row_seq", {"id": "track_id"}, multi_line=False
-    )
+    rows = Inputs(spark, tmp_path).catalogue
     assert [int(row.track_id) for row in rows.orderBy("row_seq").collect()] == list(range(6000))
 
 
+def test_a_feed_without_its_id_column_is_refused(spark, tmp_path):
+    (tmp_path / "chart_feed.csv").write_text("id,name,artists,snapshot_date\n")
+    with pytest.raises(ValueError, match="lacks track_id"):
+        loading.clean_feed(spark, str(tmp_path))
+
+
 def test_a_missing_input_is_named(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="chart_feed"):
         loading.clean_feed(spark, str(tmp_path))

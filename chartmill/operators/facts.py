@@ -111,7 +111,7 @@ def build_facts(entries: DataFrame, linked_tracks: DataFrame) -> DataFrame:
     well and aggregates by track shrink before their shuffle.
     """
     links = linked_tracks.select("track_id", "album_key", "artist_group_key").dropna()
-    facts = with_market_history(with_reach(entries, reach_steps(entries).join(links, "track_id")))
+    facts = with_reach(with_market_history(entries), reach_steps(entries).join(links, "track_id"))
     derived = {
         "year": F.year("snapshot_date"),
         "date_key": date_key("snapshot_date"),

@@ -36,6 +36,13 @@ def test_has_names_agrees_with_the_split(apply):
     assert apply(text.has_names, PACKED) == [bool(names_in(packed)) for packed in PACKED]
 
 
+def test_trimming_and_has_names_know_the_same_white_space(apply):
+    letters = [chr(code) for code in range(0x3100)]
+    is_name = [letter not in text.WHITE_SPACE for letter in letters]
+    assert apply(text.has_names, letters) == is_name
+    assert apply(lambda c: text.blank_to_null(c).isNotNull(), letters) == is_name
+
+
 def test_joined_names_come_apart_again(apply):
     round_trip = apply(lambda c: text.unjoin_names(text.join_names(text.split_names(c))), PACKED)
     assert round_trip == [sorted(names_in(packed)) for packed in PACKED]

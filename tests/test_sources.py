@@ -4,6 +4,7 @@ import csv
 import io
 import json
 import os
+from itertools import product
 from pathlib import Path
 
 import pyarrow as pa
@@ -42,6 +43,20 @@ def test_deliveries_are_cut_like_the_standard_library_cuts_them(spark):
     assert {(row.file_id, row.record_no) for row in set_aside.collect()} == broken != set()
 
 
+def test_every_short_run_of_special_characters_comes_back(spark):
+    texts = ["".join(letters) for n in range(1, 5) for letters in product('a,"\r\n ', repeat=n)]
+    records = list(zip(texts, reversed(texts)))
+    files = []
+    for ending, quoting in product(["\n", "\r\n"], [csv.QUOTE_MINIMAL, csv.QUOTE_ALL]):
+        content = io.StringIO()
+        writer = csv.writer(content, lineterminator=ending, quoting=quoting)
+        writer.writerows([("name", "artists"), *records])
+        files.append((len(files), "chart.csv", content.getvalue()))
+    typed = deliveries.typed_records(frame(spark, "feed_files", files))
+    in_order = typed.orderBy("file_id", "record_no").select("name", "artists")
+    assert in_order.collect() == records * len(files)
+
+
 # The damaged files below are made up for the test.
 @pytest.mark.parametrize(
     ("content", "expected"),

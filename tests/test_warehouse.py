@@ -174,10 +174,11 @@ def test_a_scope_gives_that_slice_of_the_whole(charts, awkward_folder, analysis,
     assert_same_rows(sliced, expected.select(sliced.columns))
 
 
-def test_a_genre_scope_gives_that_genres_chart(charts):
-    by_genre = rankings.yearly_chart(charts, by_genre=True).where("macro_genre = 'Hip-Hop/Rap'")
+@pytest.mark.parametrize("chart", [rankings.yearly_chart, rankings.weighted_chart])
+def test_a_genre_scope_gives_that_genres_chart(charts, chart):
+    by_genre = chart(charts, by_genre=True).where("macro_genre = 'Hip-Hop/Rap'")
     assert not by_genre.isEmpty()
-    scoped = rankings.yearly_chart(charts.where(genre="Hip-Hop"))
+    scoped = chart(charts.where(genre="Hip-Hop"))
     assert_same_rows(scoped, by_genre.drop("macro_genre"))
 
 

@@ -31,7 +31,7 @@ def best_titles(facts: DataFrame, tracks: DataFrame, levels: Sequence[str], k: i
     listings = per_track.groupBy(*levels, "listing").agg(F.min("best_rank").alias("best_rank"))
     order = ["best_rank", *[F.asc_nulls_last(f"listing.{name}") for name in listing]]
     return (
-        top(listings, k, order, by=levels)
+        materialize(top(listings, k, order, by=levels))
         .join(per_track.drop("best_rank"), [*levels, "listing"])
         .withColumn("artist_name", F.explode(unjoin_names("artist_names")))
         .groupBy(*levels, "listing", "position", "best_rank")

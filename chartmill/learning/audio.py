@@ -82,7 +82,7 @@ def _group_evidence(
     ]
     return (
         members.select("track_id", *folds)
-        .join(by_fold.withColumns(shifts), folds)
+        .join(by_fold.withColumns(shifts).hint("merge"), folds)
         .groupBy("track_id")
         .agg(*averages)
     )

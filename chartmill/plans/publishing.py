@@ -10,6 +10,7 @@ from chartmill.scratch import materialize
 from chartmill.sources.store import Release, Store
 
 # The dimensions of a track are put together first, so that the facts meet one large table only.
+# Facts compress so well that, without the hint, Spark can mistake them for the side to broadcast.
 _DESCRIBED_FACTS = """
     WITH line_ups AS (
         SELECT artist_group_key, array_join(sort_array(collect_list(name)), ', ') AS artist_names
@@ -23,7 +24,8 @@ _DESCRIBED_FACTS = """
         JOIN dim_album USING (album_key)
         LEFT JOIN dim_genre USING (genre_key)
     )
-    SELECT tracks.track_id, dim_market.market, dim_date.snapshot_date, week, daily_rank, title,
+    SELECT /*+ MERGE(tracks) */
+           tracks.track_id, dim_market.market, dim_date.snapshot_date, week, daily_rank, title,
            artist_names, album_name, genre, country_name, continent
     FROM fact_chart
     JOIN tracks USING (track_key)

@@ -84,6 +84,10 @@ def test_a_cube_slice_prunes_by_year_and_week(spark, warehouse, plan_of, tmp_pat
     assert "EqualTo(week,1)" in plan
 
 
+def test_facts_are_not_broadcast_to_their_tracks(warehouse, plan_of):
+    assert "SortMergeJoin [track_key" in plan_of(publishing.described_facts(warehouse.tables))
+
+
 def test_top_lists_are_cut_before_their_shuffle(warehouse, plan_of):
     assert re.search(r"WindowGroupLimit .* 10, Partial", plan_of(rankings.yearly_chart(warehouse)))
     assert "TakeOrderedAndProject(limit=400" in plan_of(rankings.popular_tracks(warehouse))

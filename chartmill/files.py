@@ -48,12 +48,17 @@ def read_text(spark: SparkSession, location: str) -> str:
 
 
 def create_text(spark: SparkSession, location: str, text: str) -> None:
-    """Create a small UTF-8 file that appears whole or not at all; never replace an existing one."""
+    """Create a small UTF-8 file, as `create_bytes` does."""
+    create_bytes(spark, location, text.encode())
+
+
+def create_bytes(spark: SparkSession, location: str, content: bytes) -> None:
+    """Create a small file that appears whole or not at all; never replace an existing one."""
     file_system, path = _resolve(spark, location)
     draft = path.suffix(f".{uuid4().hex}.draft")
     stream = file_system.create(draft, False)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
     if file_system.exists(path) or not file_system.rename(draft, path):

@@ -16,8 +16,11 @@ from pyspark.sql import functions as F
 
 from chartmill.llm import bpe
 from chartmill.llm.decontamination import decontaminate
+from chartmill.llm.embedding_dedup import embedding_classes
+from chartmill.llm.jaccard_join import jaccard_classes
 from chartmill.llm.line_dedup import remove_repeated_lines
 from chartmill.llm.secret_scan import KINDS, scan_secrets
+from chartmill.llm.substring_dedup import remove_repeated_passages
 from chartmill.llm.token_counts import count_tokens
 
 COUNTING_TOKENIZER = "byte_bpe_50k.json"
@@ -90,6 +93,15 @@ def bpe_round_trip(spark: SparkSession, folder: str, tokenizer_dir: str | None =
     )
 
 
+def substring_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words each document loses to earlier passages, and a digest of the kept words."""
+    documents = read_table(spark, folder, "documents")
+    single_spaced = F.trim(F.regexp_replace("kept_text", r"\s{2,}|[\t-\r]", " "))
+    return remove_repeated_passages(documents).select(
+        "doc_id", "n_words", "n_removed", F.sha2(single_spaced, 256).alias("kept_sha256")
+    )
+
+
 def decontamination(spark: SparkSession, folder: str) -> DataFrame:
     """How much of each document repeats benchmark items, which ones, and whether it is too much."""
     documents, items = (read_table(spark, folder, name) for name in ("documents", "benchmark"))
@@ -103,9 +115,20 @@ def decontamination(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def jaccard_join(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's class and links among those that share 85% of their four-word shingles."""
+    documents = read_table(spark, folder, "documents")
+    return jaccard_classes(documents, shingle_words=4, min_percent=85)
+
+
 def line_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's text without the chunks of lines that the corpus holds earlier."""
     documents = read_table(spark, folder, "documents").select("doc_id", "text")
     return remove_repeated_lines(documents).select(
         "doc_id", F.col("kept_text").alias("text"), "n_removed_chunks", "n_removed_lines"
     )
+
+
+def embedding_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """Each vector's class and links among the vectors of its label, and whether it is kept."""
+    return embedding_classes(read_table(spark, folder, "embeddings"))

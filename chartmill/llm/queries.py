@@ -17,11 +17,15 @@ from pyspark.sql import functions as F
 from chartmill.llm import bpe
 from chartmill.llm.decontamination import decontaminate
 from chartmill.llm.embedding_dedup import embedding_classes
+from chartmill.llm.html_extraction import extract_main_text
 from chartmill.llm.jaccard_join import jaccard_classes
+from chartmill.llm.language_id import declared_language, identify_languages
+from chartmill.llm.language_model import LanguageModel
 from chartmill.llm.line_dedup import remove_repeated_lines
 from chartmill.llm.secret_scan import KINDS, scan_secrets
 from chartmill.llm.substring_dedup import remove_repeated_passages
 from chartmill.llm.token_counts import count_tokens
+from chartmill.scratch import materialize
 
 COUNTING_TOKENIZER = "byte_bpe_50k.json"
 ENCODING_RANKS = "byte_bpe_multi_50k.tiktoken"
@@ -74,6 +78,24 @@ def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def language_id(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document and of every page's main text, and whether it is accepted.
+
+    A row has a `doc_id` or a `page_id`. Pages bring their URL and declared language as evidence,
+    documents their source. The text model is trained on the documents' `lang`.
+    """
+    documents = read_table(spark, folder, "documents")
+    pages = read_table(spark, folder, "pages").withColumn("declared", declared_language(F.col("html")))
+    texts = documents.select("doc_id", "text", F.col("source").alias("url")).unionByName(
+        materialize(extract_main_text(pages).select("page_id", "text", "url", "declared")),
+        allowMissingColumns=True,
+    )
+    identified = identify_languages(
+        texts, LanguageModel.train(documents), address_column="url", declared_column="declared"
+    )
+    return identified.select("doc_id", "page_id", "language", "confidence", "accepted")
+
+
 def bpe_round_trip(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's number of tokens, and digests of its ids and of what they decode to."""
     vocabulary = bpe.Vocabulary.read(tokenizer_file(ENCODING_RANKS, tokenizer_dir))
@@ -115,6 +137,12 @@ def decontamination(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def html_extraction(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of each page, and its length in code points."""
+    extracted = extract_main_text(read_table(spark, folder, "pages"))
+    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
 def jaccard_join(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's class and links among those that share 85% of their four-word shingles."""
     documents = read_table(spark, folder, "documents")

@@ -7,6 +7,7 @@ from chartmill.analytics.base import Charts
 from chartmill.functions.dates import day_bit, day_block
 from chartmill.functions.text import matches_search, unjoin_names
 from chartmill.operators.graph import connected_components
+from chartmill.operators.joining import join_in_parts
 from chartmill.operators.ranking import number_large_groups, top
 from chartmill.scratch import materialize
 
@@ -96,7 +97,7 @@ def collaboration_groups(charts: Charts) -> DataFrame:
     groups = artists.groupBy("component").agg(
         F.min("artist_name").alias("group_name"), F.count("*").alias("group_size")
     )
-    return artists.join(materialize(groups), "component").select(
+    return join_in_parts(artists, groups, "component", spread_by="artist_name").select(
         "artist_name", "group_name", "group_size", "n_collaborators"
     )
 
@@ -104,34 +105,43 @@ def collaboration_groups(charts: Charts) -> DataFrame:
 def _collaborator_counts(line_ups: DataFrame) -> DataFrame:
     """The distinct other members of each artist's line-ups, without pairing up the members.
 
-    An artist's largest line-up, its home, is counted by its size. Each other line-up adds only the
-    members that the home lacks, and those are worked out once per home and line-up.
+    Artists who are in exactly the same line-ups have the same count, so one of them is counted for
+    all. That artist's largest line-up, its home, is counted by its size. Each other line-up adds
+    only the members that the home lacks, and those are worked out once per home and line-up.
     """
     places = line_ups.select(
         "line_up", F.size("members").alias("size"), F.explode("members").alias("artist_name")
     )
-    homes = materialize(
+    # A 128-bit digest of an artist's set of line-ups, which needs no list of them.
+    career = F.array(*[F.bit_xor(F.xxhash64(F.lit(seed), "line_up")) for seed in (1, 2)])
+    artists = materialize(
         places.groupBy("artist_name").agg(
-            F.max_by("line_up", F.struct("size", "line_up")).alias("home"),
-            F.max("size").alias("home_size"),
+            career.alias("career"), F.max(F.struct("size", "line_up")).alias("largest")
         )
     )
-    visits = places.where(F.col("size") > 1).join(homes, "artist_name")
-    visits = visits.where(F.col("line_up") != F.col("home"))
+    careers = materialize(
+        artists.groupBy("career", "largest")
+        .agg(F.min("artist_name").alias("artist_name"))
+        .selectExpr("career", "artist_name", "largest.line_up AS home", "largest.size AS home_size")
+    )
+    visits = join_in_parts(places.where(F.col("size") > 1), careers, "artist_name", "line_up")
+    visits = materialize(visits.where("line_up != home").select("career", "home", "line_up"))
     newcomers = (
         visits.select("home", "line_up")
         .distinct()
         .join(line_ups, "line_up")
         .join(line_ups.toDF("home", "at_home"), "home")
-        .withColumn("newcomer", F.explode(F.array_except("members", "at_home")))
-        .select("home", "line_up", "newcomer")
+        .select("home", "line_up", F.array_except("members", "at_home").alias("newcomers"))
     )
     further = (
         visits.join(newcomers, ["home", "line_up"])
-        .groupBy("artist_name")
+        .select("career", F.explode("newcomers").alias("newcomer"))
+        .groupBy("career")
         .agg(F.count_distinct("newcomer").alias("n_further"))
     )
     n_collaborators = F.col("home_size") - 1 + F.coalesce("n_further", F.lit(0))
-    return homes.join(further, "artist_name", "left").select(
-        "artist_name", n_collaborators.alias("n_collaborators")
+    counts = careers.join(further, "career", "left").select(
+        "career", n_collaborators.alias("n_collaborators")
     )
+    counted = join_in_parts(artists, counts, "career", spread_by="artist_name")
+    return counted.select("artist_name", "n_collaborators")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from chartmill.model import GLOBAL_MARKET
 from chartmill.operators.dimensions import with_market_attributes
+from chartmill.operators.joining import join_in_parts
 
 
 @dataclass(frozen=True)
@@ -24,6 +25,11 @@ class Scope:
     title: str | None = None
 
 
+def of_tracks(facts: DataFrame, tracks: DataFrame) -> DataFrame:
+    """The facts of the given tracks. A hit's facts are matched market by market."""
+    return join_in_parts(facts, tracks.select("track_id"), "track_id", "market", "left_semi")
+
+
 class Charts(ABC):
     """Chart facts and what describes them, either stored or derived from the raw inputs.
 
@@ -68,10 +74,10 @@ class Charts(ABC):
                 facts = self.with_market(facts, level).where(F.col(level) == member).drop(level)
         if scope.genre is not None:
             chosen = self.track_genres.where(F.col("macro_genre").contains(scope.genre))
-            facts = facts.join(chosen, "track_id", "left_semi")
+            facts = of_tracks(facts, chosen)
         if scope.title is not None:
             chosen = self.tracks("title").where(F.col("title") == scope.title)
-            facts = facts.join(chosen, "track_id", "left_semi")
+            facts = of_tracks(facts, chosen)
         return facts
 
     @property

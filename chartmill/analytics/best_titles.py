@@ -50,7 +50,7 @@ def genre_week_best_titles(charts: Charts, genre: str, k: int = 5) -> DataFrame:
     """Dice: the best titles of each market's week among those whose macro genre holds `genre`."""
     chosen = charts.track_genres.where(F.col("macro_genre").contains(genre))
     tracks = materialize(charts.tracks(*_NAMES).join(chosen.drop("genre"), "track_id"))
-    return best_titles(charts.facts.join(tracks, "track_id", "left_semi"), tracks, MARKET_WEEK, k)
+    return best_titles(charts.facts, tracks, MARKET_WEEK, k)
 
 
 def week_best_titles(charts: Charts, k: int = 5) -> DataFrame:

@@ -15,13 +15,10 @@ from chartmill.analytics.base import Charts
 from chartmill.functions.dates import DAYS_PER_BLOCK, day_bit, day_block
 from chartmill.functions.numbers import feature_mean, rounded_ratio
 from chartmill.model import MARKET_WEEK, SOUND_FEATURES
-from chartmill.operators.ranking import has_group_over, number_large_groups, numbered, top
+from chartmill.operators.ranking import number_large_groups, top
 
 HIT_POPULARITY = 75
 
-# Decades of daily charts. If a market has more facts, one of its weeks may be too much for a task.
-ORDINARY_MARKET_FACTS = 500_000
-
 
 def _day_sets(period: Sequence[str]) -> list[Column]:
     """Bit sets that tell the days of a period apart: one for a week, six for a year."""
@@ -33,11 +30,15 @@ def _day_sets(period: Sequence[str]) -> list[Column]:
 
 
 def _title_totals(
-    charts: Charts, period: Sequence[str], by_genre: bool, score: Column | None = None
+    charts: Charts,
+    period: Sequence[str],
+    by_genre: bool,
+    score: Column | None = None,
+    features: Sequence[str] = (),
 ) -> tuple[DataFrame, list[str]]:
     """All chart measures per period and title, and the columns that name one chart.
 
-    Spark computes only the measures that the caller goes on to use.
+    Spark computes only the measures that the caller goes on to use. `features` are averaged.
     """
     days = {f"days_{index}": bits for index, bits in enumerate(_day_sets(period))}
     per_track = charts.facts.groupBy("track_id", *period).agg(
@@ -50,7 +51,7 @@ def _title_totals(
         F.count("popularity").alias("n_popularity"),
         *[F.bit_or(bits).alias(name) for name, bits in days.items()],
     )
-    tracks, chart = charts.tracks("title", "artist_names", *SOUND_FEATURES), list(period)
+    tracks, chart = charts.tracks("title", "artist_names", *features), list(period)
     if by_genre:
         tracks, chart = tracks.join(charts.track_genres, "track_id"), [*period, "macro_genre"]
     totals = (
@@ -61,7 +62,7 @@ def _title_totals(
             *[F.min(name).alias(name) for name in ("best_rank", "running_peak", "artist_names")],
             F.max("score").alias("score"),
             sum(F.bit_count(F.bit_or(name)) for name in days).alias("days_on_chart"),
-            *[feature_mean(name, "n_facts").alias(f"avg_{name}") for name in SOUND_FEATURES],
+            *[feature_mean(name, "n_facts").alias(f"avg_{name}") for name in features],
         )
     )
     return totals, chart
@@ -80,13 +81,9 @@ def weekly_chart(charts: Charts, by_genre: bool = False) -> DataFrame:
 
     `peak_rank` is the best rank up to that week, earlier weeks included.
     """
-    totals, chart = _title_totals(charts, MARKET_WEEK, by_genre)
-    order = [F.desc("points"), _mean_popularity().desc_nulls_last(), "title"]
-    is_outsized = has_group_over(charts.facts, ["market"], ORDINARY_MARKET_FACTS)
-    number = number_large_groups if is_outsized else numbered
-    return number(totals, chart, order).select(
+    totals, chart = _title_totals(charts, MARKET_WEEK, by_genre, features=SOUND_FEATURES)
+    lines = totals.select(
         *chart,
-        "position",
         "title",
         "artist_names",
         "points",
@@ -95,6 +92,9 @@ def weekly_chart(charts: Charts, by_genre: bool = False) -> DataFrame:
         _mean_popularity().alias("avg_popularity"),
         *[f"avg_{name}" for name in SOUND_FEATURES],
     )
+    order = [F.desc("points"), F.desc_nulls_last("avg_popularity"), "title"]
+    measures = lines.drop(*chart).columns
+    return number_large_groups(lines, chart, order).select(*chart, "position", *measures)
 
 
 def yearly_chart(charts: Charts, k: int = 10, by_genre: bool = False) -> DataFrame:

@@ -7,8 +7,8 @@ from chartmill.analytics.base import Charts
 from chartmill.functions.measures import band
 from chartmill.functions.text import matches_search
 from chartmill.model import ALBUM_COLUMNS, SOUND_FEATURES
+from chartmill.operators.joining import join_in_parts
 from chartmill.operators.ranking import numbered, top
-from chartmill.scratch import materialize
 
 
 def _careers(facts: DataFrame) -> DataFrame:
@@ -55,9 +55,9 @@ def track_detail(charts: Charts) -> DataFrame:
 
 def search_titles(charts: Charts, text: str, k: int = 15) -> DataFrame:
     """The k longest-running titles that contain the text, whatever its case."""
-    found = materialize(charts.tracks("title", "artist_names").where(matches_search("title", text)))
+    found = charts.tracks("title", "artist_names").where(matches_search("title", text))
     titles = (
-        _careers(charts.facts.join(found, "track_id", "left_semi"))
+        _careers(charts.facts)
         .join(found, "track_id")
         .groupBy("title")
         .agg(
@@ -79,7 +79,7 @@ def rank_history(charts: Charts) -> DataFrame:
         .agg(F.min("daily_rank").alias("global_rank"))
     )
     return (
-        charts.facts.join(titles, "track_id")
+        join_in_parts(charts.facts, titles, "track_id", spread_by="market")
         .groupBy("title", "market", "snapshot_date", "year")
         .agg(F.min("daily_rank").alias("best_rank"))
         .join(global_ranks, ["title", "snapshot_date"], "left")

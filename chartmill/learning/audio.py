@@ -12,6 +12,7 @@ from chartmill.functions.numbers import clamped
 from chartmill.learning.splits import is_train, split_of_track
 from chartmill.model import SOUND_FEATURES
 from chartmill.operators.combining import stacked_by
+from chartmill.operators.joining import join_in_parts
 from chartmill.scratch import materialize, materialize_measured
 
 N_FOLDS = 10
@@ -58,7 +59,7 @@ def _group_evidence(
     """Per track, grouping and feature: how far the train tracks of its groups are from the mean.
 
     A train track sees only the other folds, or the regression would learn to trust its own answer.
-    All other tracks are in extra folds, which add nothing. Folds also split a large group's join.
+    All other tracks are in extra folds, which add nothing.
     """
     fold = F.pmod(F.xxhash64("track_id"), N_FOLDS) + F.when(is_train(), 0).otherwise(N_FOLDS)
     groups = {name: pairs.toDF("track_id", "group") for name, pairs in groupings.items()}
@@ -80,9 +81,7 @@ def _group_evidence(
         for grouping in groupings
         for name in means
     ]
-    return (
-        members.select("track_id", *folds)
-        .join(by_fold.withColumns(shifts).hint("merge"), folds)
-        .groupBy("track_id")
-        .agg(*averages)
-    )
+    cell = F.struct(*folds).alias("cell")
+    statistics = by_fold.withColumns(shifts).select(cell, *means)
+    placed = members.select("track_id", "grouping", cell)
+    return join_in_parts(placed, statistics, "cell", "track_id").groupBy("track_id").agg(*averages)

@@ -1,11 +1,11 @@
 """Predicting, on the day of its debut, whether a new entry will reach a market's top ten."""
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chartmill.functions.numbers import clamped
+from chartmill.learning.fitting import fit_logistic
 from chartmill.learning.splits import is_train, split_of_track
 from chartmill.model import CHART_SIZE, MEASURES, MOVEMENTS, TOP_TEN
 from chartmill.scratch import materialize_measured
@@ -33,7 +33,7 @@ def learn_top_ten_breakout(facts: DataFrame, horizon_days: int = HORIZON_DAYS) -
 
     examples = examples.withColumn("features", array_to_vector("features"))
     train = examples.where(is_train()).withColumn("outcome", F.col("label").cast("double"))
-    model = LogisticRegression(labelCol="outcome", regParam=1e-3, maxIter=20).fit(train)
+    model = fit_logistic(train, "outcome", "binomial")
     chance = vector_to_array("probability")[1].alias("probability")
     return model.transform(examples).select(*_RESULT, chance)
 

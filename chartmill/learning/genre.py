@@ -1,11 +1,11 @@
 """Telling a track's genre from its sound."""
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import IndexToString, StringIndexer
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chartmill.learning.fitting import fit_logistic
 from chartmill.learning.splits import is_train, split_of_track
 from chartmill.model import AUDIO_COLUMNS, OTHER_GENRE
 from chartmill.scratch import materialize_measured
@@ -35,8 +35,7 @@ def learn_track_genre(tracks: DataFrame, known_genres: DataFrame) -> DataFrame:
     examples = examples.withColumn("features", array_to_vector("features"))
     train = examples.where(is_train())
     classes = StringIndexer(inputCol="label", outputCol="class").fit(train)
-    learner = LogisticRegression(labelCol="class", family="multinomial", regParam=1e-3, maxIter=20)
-    model = learner.fit(classes.transform(train))
+    model = fit_logistic(classes.transform(train), "class", "multinomial")
     names = IndexToString(inputCol="prediction", outputCol="predicted_genre", labels=classes.labels)
     predicted = names.transform(model.transform(examples))
     return predicted.select("track_id", "label", "split", "predicted_genre")

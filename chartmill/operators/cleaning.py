@@ -4,7 +4,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartmill.functions.ids import album_id, album_name, content_id
@@ -12,23 +12,19 @@ from chartmill.functions.numbers import total
 from chartmill.functions.text import has_names, split_names
 from chartmill.model import (
     AUDIO_COLUMNS,
-    CHART_SIZE,
     GLOBAL_MARKET,
     GRAIN,
     MEASURES,
-    STAY,
     USUAL_DURATION_MS,
     VALID_RANGES,
 )
-from chartmill.operators.combining import broadcast_if_small
-from chartmill.operators.ranking import has_group_over, keep_last
+from chartmill.operators.combining import fits_broadcast
+from chartmill.operators.joining import join_in_parts, with_keys_among
+from chartmill.operators.ranking import keep_last
 from chartmill.scratch import materialize, materialize_measured
 
 REQUIRED_COLUMNS = ("track_id", "name", "artists", "snapshot_date")
 
-# A daily chart that was sent twenty times over.
-ORDINARY_CHART_ROWS = 20 * CHART_SIZE
-
 # What a broadcast row takes apart from its text.
 _ROW_BYTES = 32
 
@@ -52,28 +48,12 @@ def clean_rows(feed: DataFrame, columns: Sequence[Column | str] | None = None) -
     """The last complete row per track, market and day: a repeat corrects what came before it.
 
     Name the `columns` that are needed beside the grain and `row_seq` to shuffle only those.
-
-    The rows of each daily chart are counted first. If no chart is outsized, a track has few rows
-    in a market, and the shuffle leaves them side by side; that makes later aggregates by track
-    several times cheaper. Otherwise a row may have a flood of copies, and these are collapsed
-    before a shuffle on the full key.
+    Copies of a row collapse before the shuffle, however many there are.
     """
     rows = complete_rows(feed)
     if columns is not None:
         rows = rows.select(*GRAIN, "row_seq", *columns)
-    dated = feed.where(F.isnotnull("snapshot_date"))
-    if has_group_over(dated, ["country", "snapshot_date"], ORDINARY_CHART_ROWS):
-        return keep_last(rows, GRAIN, "row_seq")
-
-    # Leading with a hash lets the sort tell most rows apart without comparing their text.
-    in_order = Window.partitionBy(F.hash(*STAY), *STAY).orderBy("snapshot_date", "row_seq")
-    is_superseded = F.lead("snapshot_date").over(in_order).eqNullSafe(F.col("snapshot_date"))
-    return (
-        rows.repartition(*STAY)
-        .withColumn("is_superseded", is_superseded)
-        .where(~F.col("is_superseded"))
-        .drop("is_superseded")
-    )
+    return keep_last(rows, GRAIN, "row_seq")
 
 
 def out_of_range(column: str) -> Column:
@@ -147,6 +127,10 @@ class CleanRows(ABC):
     def first_rows(self) -> DataFrame:
         """Each track's first clean row in full. It fixes the track's attributes, nulls included."""
 
+    def first_values(self, *columns: str) -> DataFrame:
+        """Some columns of `first_rows`, after `track_id`."""
+        return self.first_rows.select("track_id", *columns)
+
     @property
     def entries(self) -> DataFrame:
         """The clean rows that are valid chart entries, with the measures that they hold."""
@@ -156,12 +140,12 @@ class CleanRows(ABC):
     @property
     def track_ids(self) -> DataFrame:
         """The id of every track."""
-        return self.first_rows.select("track_id")
+        return self.first_values()
 
     @cached_property
     def credits(self) -> DataFrame:
         """The credits of all tracks."""
-        return materialize(extract_credits(self.first_rows))
+        return materialize(extract_credits(self.first_values("artists")))
 
 
 class CleanFeed(CleanRows):
@@ -169,12 +153,13 @@ class CleanFeed(CleanRows):
 
     The wide, repeated track attributes stay out of the deduplication. It yields narrow rows; those
     tell which feed row is each track's first; and attributes are then fetched from these rows
-    alone, in the columns that a reader asks for. `keep` names further columns to hold on every row.
+    alone and written down for all later readers. `keep` names further columns to hold on every row.
     """
 
     def __init__(self, feed: DataFrame, keep: Sequence[str] = ()):
         self.feed = feed
         self._keep = keep
+        self._fetched: DataFrame | None = None
 
     @cached_property
     def rows(self) -> DataFrame:
@@ -187,18 +172,28 @@ class CleanFeed(CleanRows):
         """The entries of tracks that have artists. These become the facts."""
         firsts, sizes = self._firsts
         uncredited = firsts.where(~F.col("has_artists")).select("track_id")
-        uncredited = broadcast_if_small(uncredited, sizes["uncredited_bytes"])
-        return self.entries.join(uncredited, "track_id", "left_anti")
+        if fits_broadcast(sizes["uncredited_bytes"]):
+            return self.entries.join(F.broadcast(uncredited), "track_id", "left_anti")
+        return join_in_parts(self.entries, uncredited, "track_id", "market", "left_anti")
 
     @property
     def track_ids(self) -> DataFrame:
         return self._firsts[0].select("track_id")
 
-    @cached_property
+    @property
     def first_rows(self) -> DataFrame:
-        firsts, sizes = self._firsts
-        wanted = broadcast_if_small(firsts.select("row_seq"), sizes["n_tracks"] * _ROW_BYTES)
-        return self.feed.join(wanted, "row_seq", "left_semi")
+        return self.first_values(*self.feed.drop("track_id").columns)
+
+    def first_values(self, *columns: str) -> DataFrame:
+        """The feed is read again only for a column that no earlier call has fetched."""
+        if self._fetched is None or not set(columns) <= set(self._fetched.columns):
+            earlier = self._fetched.columns if self._fetched else ()
+            wanted = {"row_seq", "track_id", "name", "artists", *earlier, *columns}
+            narrowed = self.feed.select([name for name in self.feed.columns if name in wanted])
+            firsts, sizes = self._firsts
+            first_rows = with_keys_among(narrowed, firsts.select("row_seq"), sizes["n_tracks"])
+            self._fetched = materialize(first_rows)
+        return self._fetched.select("track_id", *columns)
 
     @cached_property
     def _firsts(self) -> tuple[DataFrame, dict]:

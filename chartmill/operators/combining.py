@@ -51,6 +51,11 @@ def with_subtotals(rows: DataFrame, *dimensions: str) -> DataFrame:
     return rows
 
 
+def fits_broadcast(measured_bytes: int) -> bool:
+    """Whether rows of a measured size may be sent to every executor."""
+    return measured_bytes <= BROADCAST_LIMIT_BYTES
+
+
 def broadcast_if_small(rows: DataFrame, measured_bytes: int) -> DataFrame:
     """Mark rows of a measured size for broadcast. Larger ones are left to a shuffle join."""
-    return F.broadcast(rows) if measured_bytes <= BROADCAST_LIMIT_BYTES else rows
+    return F.broadcast(rows) if fits_broadcast(measured_bytes) else rows

@@ -52,15 +52,14 @@ def stays(entries: DataFrame) -> DataFrame:
     )
 
 
-def reach_steps(entries: DataFrame) -> DataFrame:
-    """Each track's `n_countries_charted`, the markets entered so far, from a `debut` `until` the
-    day before the next. A step is listed once for every month that it touches."""
+def reach_steps(track_stays: DataFrame) -> DataFrame:
+    """From `stays`: each track's `n_countries_charted`, the markets entered so far, from a `debut`
+    `until` the day before the next. A step is listed once for every month that it touches."""
     track = Window.partitionBy("track_id")
     in_order = track.orderBy("debut")
     until = F.coalesce(F.lead("debut").over(in_order) - 1, F.max("last_date").over(track))
     return (
-        stays(entries)
-        .groupBy("track_id", "debut")
+        track_stays.groupBy("track_id", "debut")
         .agg(F.count("*").alias("n_debuts"), F.max("last_date").alias("last_date"))
         .select(
             "track_id",
@@ -111,7 +110,8 @@ def build_facts(entries: DataFrame, linked_tracks: DataFrame) -> DataFrame:
     well and aggregates by track shrink before their shuffle.
     """
     links = linked_tracks.select("track_id", "album_key", "artist_group_key").dropna()
-    facts = with_reach(with_market_history(entries), reach_steps(entries).join(links, "track_id"))
+    steps = reach_steps(stays(entries)).join(links, "track_id")
+    facts = with_reach(with_market_history(entries), steps)
     derived = {
         "year": F.year("snapshot_date"),
         "date_key": date_key("snapshot_date"),

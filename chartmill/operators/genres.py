@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from chartmill.functions.ids import content_id
 from chartmill.model import OTHER_GENRE
 from chartmill.operators.catalogue import vote_artist_genres
+from chartmill.operators.joining import join_in_parts
 from chartmill.operators.keywords import KeywordRules
 from chartmill.operators.lookups import logged_genres
 
@@ -80,7 +81,7 @@ def fill_tracks_from_artists(
     labelled = with_text_columns(artists, "genre").select("artist_id", "genre").dropna()
     offer = F.struct("genre", F.col("artist_name").alias("donor"))
     labels = (
-        credits.join(labelled, "artist_id")
+        join_in_parts(credits, labelled, "artist_id", spread_by="track_id")
         .groupBy("track_id")
         .agg(F.min_by(offer, "credit_pos").alias("lead"))
         .select("track_id", "lead.*")

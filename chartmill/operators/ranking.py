@@ -64,11 +64,6 @@ def with_running_total(
     )
 
 
-def has_group_over(rows: DataFrame, by: Sequence[str], limit: int) -> bool:
-    """Count the rows of each group, and tell whether any has more than the limit."""
-    return not rows.groupBy(*by).count().where(F.col("count") > limit).isEmpty()
-
-
 def number_large_groups(
     rows: DataFrame, by: Sequence[str], order: Order, position_type: str = "int"
 ) -> DataFrame:

@@ -4,7 +4,7 @@ from math import ceil
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartmill.functions.numbers import total
@@ -12,8 +12,8 @@ from chartmill.operators.ranking import top
 from chartmill.scratch import materialize, materialize_measured
 
 SETS_PER_TILE = 1000
-ROWS_PER_BLOCK = 2_000_000
-_ITEMS_PER_PRODUCT = 4096
+ROWS_PER_TILE = 1_000_000
+_PATTERNS_PER_PRODUCT = 2048
 
 
 def nearest_sets(
@@ -22,14 +22,14 @@ def nearest_sets(
     item_column: str,
     k: int,
     sets_per_tile: int = SETS_PER_TILE,
-    rows_per_block: int = ROWS_PER_BLOCK,
+    rows_per_tile: int = ROWS_PER_TILE,
 ) -> DataFrame:
     """Each set's k most similar among those it shares an item with: neighbour and similarity.
 
     Joining the rows on their item would emit every pair of sets once per common item, which is
-    ruinous for items that are in nearly all sets. The overlaps are instead the product of the
-    item-by-set matrix with itself. That product is cut into blocks of bounded size, by tiles of
-    sets and shards of items, and a task returns no more than the totals of its block.
+    ruinous for items that are in nearly all sets. Instead the sets are dealt into tiles of bounded
+    size, and each two tiles form a block. A block's overlaps are one matrix product inside a task.
+    They are final there, so only each set's best k leave it.
     """
     members = members.select(F.col(set_column).alias("name"), F.col(item_column).alias("item"))
     members = materialize(members.distinct())
@@ -37,70 +37,61 @@ def nearest_sets(
         members.groupBy("name").agg(F.count("*").alias("size")),
         n_sets=F.count("*"),
         n_rows=total("size"),
-        largest=F.coalesce(F.max("size"), F.lit(0)),
     )
-    n_tiles = max(ceil(counts["n_sets"] / sets_per_tile), 1)
-    tile_rows = counts["n_rows"] / n_tiles + counts["largest"]
-    to_fit = ceil(min(2 * tile_rows, counts["n_rows"]) / rows_per_block)
-    to_fill_cores = ceil(members.sparkSession.sparkContext.defaultParallelism / n_tiles**2)
-    n_shards = max(to_fit, to_fill_cores)
+    needed = ceil(max(counts["n_sets"] / sets_per_tile, counts["n_rows"] / rows_per_tile))
+    n_tiles = max(min(needed, counts["n_sets"]), 1)
+    tile = F.pmod(F.hash("name"), F.lit(n_tiles)).alias("tile")
+
+    def best_in_block(block: tuple, sets: pd.DataFrame, patterns: pd.DataFrame) -> pd.DataFrame:
+        sets = sets.sort_values("name")
+        names, size, tiles = pd.Index(sets["name"]), sets["size"].to_numpy(), sets["tile"].to_numpy()
+        shared = np.zeros((len(sets), len(sets)))
+        for start in range(0, len(patterns), _PATTERNS_PER_PRODUCT):
+            part = patterns.iloc[start : start + _PATTERNS_PER_PRODUCT].reset_index()
+            holders = part["holders"].explode()
+            holds = np.zeros((len(part), len(sets)))
+            holds[holders.index, names.get_indexer(holders)] = 1
+            shared += (holds.T * part["n_items"].to_numpy()) @ holds
+
+        # Two sets of one tile meet in that tile's own block and in no other.
+        np.fill_diagonal(shared, 0)
+        if block[0] != block[1]:
+            shared[tiles[:, None] == tiles] = 0
+        similarity = shared / (size[:, None] + size - shared)
+        np.put_along_axis(similarity, np.argsort(-similarity, kind="stable")[:, k:], 0, axis=1)
+        own, other = np.nonzero(similarity)
+        return pd.DataFrame(
+            {"name": names[own], "neighbour": names[other], "similarity": similarity[own, other]}
+        )
 
-    shared = _overlaps(members, n_tiles, n_shards, k)
-    either = F.col("size") + F.col("neighbour_size") - F.col("n_shared")
+    facing = F.explode(F.sequence(F.lit(0), F.lit(n_tiles - 1))).alias("facing")
+    sets_by_block = sizes.select("*", tile, facing).withColumns(
+        {"low": F.least("tile", "facing"), "high": F.greatest("tile", "facing")}
+    )
     similar = (
-        shared.join(sizes, "name")
-        .join(sizes.toDF("neighbour", "neighbour_size"), "neighbour")
-        .select("name", "neighbour", (F.col("n_shared") / either).alias("similarity"))
+        sets_by_block.groupBy("low", "high")
+        .cogroup(_patterns(members, tile).groupBy("low", "high"))
+        .applyInPandas(best_in_block, "name string, neighbour string, similarity double")
     )
     nearest = top(similar, k, [F.desc("similarity"), "neighbour"], by=["name"])
     return nearest.select(F.col("name").alias(set_column), "position", "neighbour", "similarity")
 
 
-def _overlaps(members: DataFrame, n_tiles: int, n_shards: int, k: int) -> DataFrame:
-    """`n_shared` for each name and every neighbour that could be among its k nearest."""
-
-    def count_shared(items: np.ndarray, sets: np.ndarray, n_sets: int) -> np.ndarray:
-        shared = np.zeros((n_sets, n_sets), dtype=np.int64)
-        slabs, rows = np.divmod(items, _ITEMS_PER_PRODUCT)
-        for slab in np.unique(slabs):
-            matrix = np.zeros((_ITEMS_PER_PRODUCT, n_sets), dtype=np.float32)
-            matrix[rows[slabs == slab], sets[slabs == slab]] = 1
-            shared += (matrix.T @ matrix).astype(np.int64)
-        return shared
+def _patterns(members: DataFrame, tile: Column) -> DataFrame:
+    """Per block (`low`, `high`): each combination of `holders` and how many items just they hold.
 
-    def multiply(block: pd.DataFrame) -> pd.DataFrame:
-        sets, names = pd.factorize(block["name"], sort=True)
-        # Most items are in one set only and add nothing to any overlap.
-        recurs = block.duplicated("item", keep=False).to_numpy()
-        shared = count_shared(pd.factorize(block["item"][recurs])[0], sets[recurs], len(names))
-
-        # Two sets of one tile are counted in that tile's own block and in no other.
-        np.fill_diagonal(shared, 0)
-        if (block["tile"] != block["facing"]).any():
-            tiles = block["tile"].groupby(sets).first().to_numpy()
-            shared[tiles[:, None] == tiles] = 0
-
-        # With a single shard the counts are final, and the block can pick its own best k.
-        if n_shards == 1:
-            sizes = np.bincount(sets)
-            similarity = shared / (sizes[:, None] + sizes - shared)
-            np.put_along_axis(shared, np.argsort(-similarity, kind="stable")[:, k:], 0, axis=1)
-
-        first, second = np.nonzero(shared)
-        return pd.DataFrame(
-            {"name": names[first], "neighbour": names[second], "n_shared": shared[first, second]}
-        )
-
-    low, high = F.least("tile", "facing"), F.greatest("tile", "facing")
-    tile_pair = (high * (high + 1) / 2).cast("int") + low
-    n_tile_pairs = n_tiles * (n_tiles + 1) // 2
+    An item goes only to blocks in which two sets hold it; most go nowhere. Items with the same
+    holders collapse before the shuffle, so even two huge sets make few rows.
+    """
+    held = members.groupBy("item", tile).agg(F.sort_array(F.collect_list("name")).alias("names"))
+    is_own = F.col("low") == F.col("high")
+    holders = F.when(is_own, F.col("below")).otherwise(F.concat("below", "above"))
     return (
-        members.withColumn("tile", F.pmod(F.hash("name"), n_tiles))
-        .withColumn("facing", F.explode(F.sequence(F.lit(0), F.lit(n_tiles - 1))))
-        .withColumn("block", tile_pair * n_shards + F.pmod(F.hash("item"), n_shards))
-        .repartitionById(n_tile_pairs * n_shards, "block")
-        .groupBy("block")
-        .applyInPandas(multiply, "name string, neighbour string, n_shared long")
-        .groupBy("name", "neighbour")
-        .agg(F.sum("n_shared").alias("n_shared"))
+        held.groupBy("item")
+        .agg(F.collect_list(F.struct("tile", "names")).alias("tiles"))
+        .select("tiles", F.inline("tiles").alias("low", "below"))
+        .select("low", "below", F.inline("tiles").alias("high", "above"))
+        .where((F.col("low") <= F.col("high")) & (F.size(holders) > 1))
+        .groupBy("low", "high", holders.alias("holders"))
+        .agg(F.count("*").alias("n_items"))
     )

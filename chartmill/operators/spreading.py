@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from chartmill.operators.combining import stacked
 from chartmill.operators.genres import commonest_genre
+from chartmill.operators.joining import join_in_parts
 from chartmill.scratch import materialize
 
 _LAYERS_PER_UNION = 16
@@ -35,7 +36,7 @@ def spread_genres(tracks: DataFrame, credits: DataFrame) -> DataFrame:
         if artists.isEmpty():
             return tracks.select("track_id").join(stacked(layers), "track_id", "left")
         newest_tracks = materialize(
-            open_credits.join(artists, "artist_id")
+            join_in_parts(open_credits, artists, "artist_id", spread_by="track_id")
             .join(newest_tracks, "track_id", "left_anti")
             .groupBy("track_id")
             .agg(F.min_by("genre", "credit_pos").alias("genre"))

@@ -19,7 +19,7 @@ from chartmill.operators import cleaning, genres, lookups
 from chartmill.operators.catalogue import classify_catalogue
 from chartmill.operators.cleaning import CleanFeed, CleanRows
 from chartmill.operators.dimensions import dim_date
-from chartmill.operators.facts import reach_steps, with_market_history, with_reach
+from chartmill.operators.facts import reach_steps, stays, with_market_history, with_reach
 from chartmill.scratch import materialize
 from chartmill.sources.inputs import Inputs
 
@@ -75,7 +75,9 @@ class DerivedTables:
     @property
     def tracks(self) -> DataFrame:
         """The track table with its final genres."""
-        return self._with_genres(self.artists, cleaning.extract_tracks(self.clean.first_rows))
+        # The widest reader of the first rows goes first, so that they are fetched once.
+        tracks = cleaning.extract_tracks(self.clean.first_rows)
+        return self._with_genres(self.artists, tracks)
 
     def _with_genres(self, artists: DataFrame, tracks: DataFrame) -> DataFrame:
         labelled = genres.label_tracks_from_catalogue(tracks, self.catalogue)
@@ -86,11 +88,19 @@ def normalized_tables(inputs: Inputs, clean: CleanRows | None = None) -> dict[st
     """The seven normalized tables after all three genre passes, with no staging in between."""
     clean = clean or CleanFeed(inputs.feed, keep=[*MOVEMENTS, *ALBUM_COLUMNS])
     derived = DerivedTables(inputs, clean)
-    tracks = materialize(derived.tracks)
+    day = ["market", "snapshot_date"]
+    # One scan finds the days of every market and, apart from them, the albums.
+    seen = clean.rows.groupingSets([day, list(ALBUM_COLUMNS)], *day, *ALBUM_COLUMNS)
+    members, tracks = run_together(
+        inputs.spark,
+        lambda: materialize(seen.agg(F.count("*").alias("n_rows"))),
+        lambda: materialize(derived.tracks),
+    )
+    days = members.where(F.isnotnull("market"))
     return {
-        "calendar": dim_date(clean.rows),
-        "markets": clean.rows.select("market").distinct(),
-        "albums": cleaning.extract_albums(clean.rows),
+        "calendar": dim_date(days),
+        "markets": days.select("market").distinct(),
+        "albums": cleaning.extract_albums(members.where(F.isnull("market"))),
         "tracks": tracks,
         "artists": derived.artists,
         "credits": clean.credits,
@@ -116,18 +126,20 @@ class FeedCharts(Charts):
 
     def with_reach(self, facts: DataFrame) -> DataFrame:
         tracks = materialize(facts.select("track_id").distinct())
-        entries = self._clean.credited_entries.join(tracks, "track_id", "left_semi")
-        return with_reach(facts, reach_steps(entries))
+        own_stays = stays(self._clean.credited_entries).join(tracks, "track_id", "left_semi")
+        return with_reach(facts, reach_steps(own_stays))
 
     def tracks(self, *attributes: str) -> DataFrame:
+        sources = {"title": "name", "artist_names": "artists"}
         derived = {
             "title": F.col("name"),
             "artist_names": join_names(split_names("artists")),
             "is_explicit": cleaning.explicit_unless_denied(),
             "album_name": album_name(),
         }
-        tracks = self._clean.first_rows.withColumns(derived)
-        return materialize(tracks.select("track_id", *attributes))
+        firsts = self._clean.first_values(*[sources.get(name, name) for name in attributes])
+        values = [derived.get(name, F.col(name)).alias(name) for name in attributes]
+        return firsts.select("track_id", *values)
 
     @property
     def track_genres(self) -> DataFrame:
@@ -135,7 +147,7 @@ class FeedCharts(Charts):
 
     @property
     def credits(self) -> DataFrame:
-        listed = self._clean.first_rows.select("track_id", split_names("artists").alias("names"))
+        listed = self._clean.first_values("artists").withColumn("names", split_names("artists"))
         return listed.select(
             "track_id",
             F.explode("names").alias("artist_name"),

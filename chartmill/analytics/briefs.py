@@ -20,24 +20,19 @@ def market_briefs(weekly_chart: DataFrame) -> DataFrame:
 
     Every title weighs the same in the means, and one without audio features counts as 0.
     """
-
-    def at(position: int, value: Column) -> Column:
-        return F.max(F.when(F.col("position") == position, value))
-
-    credited = F.concat("title", F.lit(" by "), "artist_names")
     valence, energy = (F.round(name, _TRUSTED_DECIMALS) for name in ("avg_valence", "avg_energy"))
     weeks = weekly_chart.groupBy(*MARKET_WEEK).agg(
         F.count("*").alias("n_titles"),
         F.avg(F.coalesce("avg_valence", F.lit(0))).alias("avg_valence"),
         F.avg(F.coalesce("avg_energy", F.lit(0))).alias("avg_energy"),
-        *[at(place, F.col("title")).alias(name) for place, name in enumerate(PODIUM, 1)],
-        F.array(*[at(place, credited) for place, _ in enumerate(PODIUM, 1)]).alias("top_titles"),
+        *[_at(place, F.col("title")).alias(name) for place, name in enumerate(PODIUM, 1)],
+        _top_titles().alias("top_titles"),
     )
     brief = F.struct(
         *MARKET_WEEK,
         F.round(valence, 2).alias("avg_valence"),
         F.round(energy, 2).alias("avg_energy"),
-        F.array_compact("top_titles").alias("top_titles"),
+        "top_titles",
     )
     return weeks.select(
         *MARKET_WEEK,
@@ -52,22 +47,31 @@ def market_briefs(weekly_chart: DataFrame) -> DataFrame:
 
 
 def narrative_requests(
-    charts: Charts, briefs: DataFrame, against: str = GLOBAL_MARKET
+    charts: Charts, weekly_chart: DataFrame, against: str = GLOBAL_MARKET
 ) -> DataFrame:
-    """What there is to comment on: each brief alone, and beside that week's brief of `against`.
+    """What there is to comment on: each market's week alone, and beside that week of `against`.
 
     `subject` and `rival` are the figures of the two sides; `compared_with` and `rival` are null for
-    a brief that stands alone.
+    a week that stands alone. Unlike in a brief, titles without audio features are counted apart and
+    left out of the means, or a gap in the data would read as a sombre mood.
     """
-    figures = F.from_json(
-        "brief", "avg_valence double, avg_energy double, top_titles array<string>"
+    is_heard = F.isnotnull("avg_valence") & F.isnotnull("avg_energy")
+    valence, energy = (
+        F.round(F.avg(F.when(is_heard, F.col(name))), _TRUSTED_DECIMALS)
+        for name in ("avg_valence", "avg_energy")
     )
-    side = F.struct("country_name", "n_titles", "is_upbeat", "is_energetic", "figures.*")
-    sides = (
-        charts.with_market(briefs, "country_name")
-        .withColumn("figures", figures)
-        .select(*MARKET_WEEK, side.alias("subject"))
+    weeks = weekly_chart.groupBy(*MARKET_WEEK).agg(
+        F.lit(charts.scope.genre).cast("string").alias("genre"),
+        F.count("*").alias("n_titles"),
+        F.count_if(~is_heard).alias("n_without_audio"),
+        (valence > LIVELY_ABOVE).alias("is_upbeat"),
+        (energy > LIVELY_ABOVE).alias("is_energetic"),
+        F.round(valence, 2).alias("avg_valence"),
+        F.round(energy, 2).alias("avg_energy"),
+        _top_titles().alias("top_titles"),
     )
+    side = F.struct("country_name", *weeks.drop(*MARKET_WEEK).columns)
+    sides = charts.with_market(weeks, "country_name").select(*MARKET_WEEK, side.alias("subject"))
     rivals = sides.where(F.col("market") == against).toDF("compared_with", "year", "week", "rival")
     pairs = sides.where(F.col("market") != against).join(rivals, ["year", "week"])
     return sides.unionByName(pairs, allowMissingColumns=True)
@@ -85,9 +89,10 @@ def commentary(year: Column, week: Column, subject: Column, rival: Column) -> Co
     leaders = subject["top_titles"]
     followers = F.array_join(F.slice(leaders, 2, len(PODIUM)), " and ")
     opening = F.format_string(
-        "In week %d of %d the chart of %s held %d %s, led by %s%s.",
+        "In week %d of %d the %s of %s held %d %s, led by %s%s.",
         week,
         year,
+        F.concat_ws(" ", subject["genre"], F.lit("chart")),
         subject["country_name"],
         subject["n_titles"],
         F.when(subject["n_titles"] == 1, "title").otherwise("titles"),
@@ -101,12 +106,33 @@ def commentary(year: Column, week: Column, subject: Column, rival: Column) -> Co
         F.when(subject["is_energetic"], "energetic").otherwise("calm"),
         subject["avg_energy"],
     )
+    n_missing = subject["n_without_audio"]
+    gap = F.format_string("%s Audio features are missing for %d of the titles.", sound, n_missing)
+    sound = (
+        F.when(n_missing == subject["n_titles"], "Audio features are missing for this week.")
+        .when(n_missing > 0, gap)
+        .otherwise(sound)
+    )
+    contrast = F.format_string(
+        "it was %s and %s",
+        relative("avg_valence", "brighter", "darker"),
+        relative("avg_energy", "livelier", "quieter"),
+    )
+    both_heard = subject["avg_valence"].isNotNull() & rival["avg_valence"].isNotNull()
     comparison = F.format_string(
-        "Against the chart of %s, led by %s, it was %s and %s; they share %d of their top three.",
+        "Against the chart of %s, led by %s, %s; they share %d of their top three.",
         rival["country_name"],
         F.get(rival["top_titles"], 0),
-        relative("avg_valence", "brighter", "darker"),
-        relative("avg_energy", "livelier", "quieter"),
+        F.when(both_heard, contrast).otherwise("its sound cannot be compared"),
         F.size(F.array_intersect(leaders, rival["top_titles"])),
     )
     return F.concat_ws(" ", opening, sound, F.when(rival.isNotNull(), comparison))
+
+
+def _at(position: int, value: Column) -> Column:
+    return F.max(F.when(F.col("position") == position, value))
+
+
+def _top_titles() -> Column:
+    credited = F.concat("title", F.lit(" by "), "artist_names")
+    return F.array_compact(F.array(*[_at(place, credited) for place, _ in enumerate(PODIUM, 1)]))

@@ -5,7 +5,7 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import fields
-from typing import get_args
+from typing import get_args, get_origin
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,10 +17,11 @@ from chartmill.analytics import (
     overlap,
     rankings,
     sound,
+    summaries,
     titles,
 )
 from chartmill.analytics.base import Scope
-from chartmill.commands import COMMANDS, show
+from chartmill.commands import COMMANDS, show, sql
 from chartmill.plans.warehouse import Warehouse
 from chartmill.queries.definitions import all_queries
 from chartmill.session import build_session
@@ -33,6 +34,11 @@ ANALYSES = (
     overlap.global_hit_lag,
     overlap.similar_markets,
     overlap.market_cards,
+    summaries.compare_markets,
+    summaries.overlap_by_continent,
+    summaries.overlap_extremes,
+    summaries.trend_verdict,
+    summaries.market_briefs,
     rankings.weekly_chart,
     rankings.yearly_chart,
     rankings.worldwide_chart,
@@ -44,6 +50,7 @@ ANALYSES = (
     best_titles.week_best_titles,
     best_titles.income_group_best_titles,
     cubes.weekly_market_stats,
+    cubes.weekly_cube,
     cubes.points_cube,
     genres.genre_share_by_continent,
     genres.top_artist_genres,
@@ -96,6 +103,7 @@ def _parser() -> argparse.ArgumentParser:
 
     saving = argparse.ArgumentParser(add_help=False)
     saving.add_argument("--save-to", help="a new folder for the whole result, as Parquet")
+    _add_command(commands, sql, saving)
     query = commands.add_parser("query", help="Answer a ready-made question from the raw inputs.")
     queries = query.add_subparsers(required=True, metavar="name")
     for function in all_queries().values():
@@ -123,7 +131,8 @@ def _add_command(commands, function: Callable, *shared: argparse.ArgumentParser)
         kind, *_ = get_args(parameter.annotation) or [parameter.annotation]
         flag = f"--{parameter.name.replace('_', '-')}"
         if parameter.default is parameter.empty:
-            parser.add_argument(parameter.name, type=kind)
+            is_list = get_origin(parameter.annotation) is Sequence
+            parser.add_argument(parameter.name, type=kind, nargs="+" if is_list else None)
         elif kind is bool:
             parser.add_argument(flag, action="store_true")
         else:

@@ -29,14 +29,15 @@ def profile(spark: SparkSession, inputs: str, reports: str) -> None:
 
 def ingest(spark: SparkSession, inputs: str, store: str) -> None:
     """Read the delivered CSV files into a typed table, setting broken records aside."""
-    stored = intake.ingest_deliveries(Inputs(spark, inputs).delivered_files, Store(spark, store))
+    stored = intake.ingest_deliveries(Inputs(spark, inputs), Store(spark, store))
     show(table_counts(stored))
 
 
 def clean(spark: SparkSession, inputs: str, staging: str) -> None:
     """Clean the raw feed into staged CSV tables."""
-    staged = stage_feed(Inputs(spark, inputs).feed, Store(spark, staging))
+    staged = stage_feed(Inputs(spark, inputs), Store(spark, staging))
     _report(staged, "cleaning_summary", "range_violations")
+    show(table_counts({"malformed_records": staged["malformed_records"]}))
 
 
 def load(spark: SparkSession, staging: str, normalized: str) -> None:
@@ -66,9 +67,8 @@ def export(spark: SparkSession, warehouse: str, target: str, file_format: str =
     """Export the star tables as parquet or csv, and print where each one lies."""
     formats = {"parquet": publishing.export_parquet, "csv": publishing.export_csv}
     write = _chosen(formats, file_format)
-    exported = write(Warehouse.open(spark, warehouse).tables, Store(spark, target))
-    for name in exported:
-        print(name, *exported.locations(name))
+    for name in write(Warehouse.open(spark, warehouse).tables, target):
+        print(f"{target}/{name}")
 
 
 def refresh(spark: SparkSession, inputs: str, output: str, with_deliveries: bool = False) -> None:
@@ -94,10 +94,16 @@ def dashboard(spark: SparkSession, warehouse: str, extracts: str) -> None:
     show(serving.headline_figures(serving.store_extracts(charts, store)))
 
 
-def narrate(spark: SparkSession, warehouse: str, store: str, against: str = GLOBAL_MARKET) -> None:
+def narrate(
+    spark: SparkSession,
+    warehouse: str,
+    store: str,
+    against: str = GLOBAL_MARKET,
+    genre: str | None = None,
+) -> None:
     """Write a commentary on every market's week, reusing the texts that are still current."""
-    texts = serving.narrate_markets(Warehouse.open(spark, warehouse), Store(spark, store), against)
-    show(texts)
+    charts = Warehouse.open(spark, warehouse).where(genre=genre)
+    show(serving.narrate_markets(charts, Store(spark, store), against))
 
 
 def stream(
@@ -108,10 +114,10 @@ def stream(
     follow(read_feed_stream(spark, feed), Store(spark, store), update, every).awaitTermination()
 
 
-def sql(spark: SparkSession, warehouse: str, statement: str) -> None:
+def sql(spark: SparkSession, warehouse: str, statement: str) -> DataFrame:
     """Run a SQL statement over the star tables."""
     Warehouse.open(spark, warehouse).register_views()
-    show(spark.sql(statement))
+    return spark.sql(statement)
 
 
 def unused(spark: SparkSession, store: str) -> None:
@@ -132,7 +138,6 @@ COMMANDS = (
     dashboard,
     narrate,
     stream,
-    sql,
     unused,
 )
 

@@ -1,6 +1,7 @@
 """The few file operations that DataFrames lack, on any file system that Spark can reach."""
 
 import re
+from collections.abc import Iterator
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -37,6 +38,19 @@ def last_name(spark: SparkSession, folder: str, pattern: str) -> str | None:
     return in_order[-1].getPath().getName() if in_order else None
 
 
+def find(spark: SparkSession, folder: str, pattern: str) -> Iterator[str]:
+    """The files and folders at any depth below a folder whose names match a glob pattern."""
+
+    def matches(glob: str):
+        file_system, path = _resolve(spark, glob)
+        return file_system.globStatus(path) or ()
+
+    level = glob_literal(folder)
+    while len(matches(f"{level}/*")):
+        yield from (match.getPath().toString() for match in matches(f"{level}/{pattern}"))
+        level += "/*"
+
+
 def read_text(spark: SparkSession, location: str) -> str:
     """The content of a small UTF-8 file."""
     file_system, path = _resolve(spark, location)
@@ -65,6 +79,27 @@ def create_bytes(spark: SparkSession, location: str, content: bytes) -> None:
         raise FileExistsError(location)
 
 
+def move(spark: SparkSession, source: str, destination: str) -> None:
+    """Give a file or folder a new location on the same file system, which must be free."""
+    file_system, path = _resolve(spark, destination)
+    file_system.mkdirs(path.getParent())
+    if file_system.exists(path) or not file_system.rename(_resolve(spark, source)[1], path):
+        raise OSError(f"{source} could not be moved to {destination}")
+
+
+class NewPath:
+    """A location that was free, and that this run is about to write. Only such can be discarded."""
+
+    def __init__(self, spark: SparkSession, location: str):
+        self._file_system, self._path = _resolve(spark, location)
+        if self._file_system.exists(self._path):
+            raise FileExistsError(location)
+
+    def discard(self) -> None:
+        """Remove what this run wrote there."""
+        self._file_system.delete(self._path, True)
+
+
 class TemporaryFolder:
     """A new folder inside `parent`. It goes when it is discarded or the application ends."""
 

@@ -25,10 +25,6 @@ def album_id() -> Column:
     return content_id(F.concat_ws("|", album_name(), released))
 
 
-def surrogate_key(natural_key: str) -> Column:
-    """The 64-bit key of a dimension row; null for a null natural key.
-
-    Among 200 million rows, the chance that any two share a key is one in a thousand. The warehouse
-    build checks for it and would refuse to publish.
-    """
-    return F.when(F.isnotnull(natural_key), F.xxhash64(natural_key))
+def hashed_key(natural_key: Column) -> Column:
+    """A 64-bit hash of a natural key, or null for null. `SurrogateKeys` settles collisions."""
+    return F.when(natural_key.isNotNull(), F.xxhash64(natural_key))

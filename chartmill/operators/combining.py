@@ -5,6 +5,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from chartmill.model import ALL
 
@@ -43,6 +44,12 @@ def name_rows(spark: SparkSession, label: str, names: Iterable[str]) -> DataFram
     return spark.range(1, numPartitions=1).select(F.explode(F.lit(list(names))).alias(label))
 
 
+def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """An empty table that costs no task."""
+    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    return spark.range(0).select([F.lit(None).cast(f.dataType).alias(f.name) for f in fields])
+
+
 def with_subtotals(rows: DataFrame, *dimensions: str) -> DataFrame:
     """Repeat each row under ALL in every combination of the dimensions, ready to be aggregated."""
     for name in dimensions:

@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartmill.functions.dates import date_key, decade, season
-from chartmill.functions.ids import content_id, surrogate_key
+from chartmill.functions.ids import content_id
 from chartmill.functions.measures import band, credit_weight
 from chartmill.functions.text import join_names, unjoin_names
 from chartmill.model import MARKET_ATTRIBUTES, SOUND_FEATURES, UNKNOWN
 from chartmill.operators.combining import stacked_by
 from chartmill.operators.genres import with_macro_genre
+from chartmill.operators.keys import SurrogateKeys
 from chartmill.operators.keywords import KeywordRules
 from chartmill.operators.ranking import numbered
 
@@ -47,15 +48,17 @@ def with_market_attributes(rows: DataFrame, market_meta: DataFrame, *attributes:
     )
 
 
-def dim_market(rows: DataFrame, market_meta: DataFrame) -> DataFrame:
+def dim_market(rows: DataFrame, market_meta: DataFrame, keys: SurrogateKeys) -> DataFrame:
     """The markets that occur in the rows, with their attributes and place in a pick list."""
     markets = rows.select("market").distinct()
     markets = with_market_attributes(markets, market_meta, *MARKET_ATTRIBUTES)
     markets = numbered(markets, by=[], order=["country_name", "market"])
-    return markets.select(surrogate_key("market").alias("country_key"), "*")
+    return markets.select(keys.of("market").alias("country_key"), "*")
 
 
-def dim_genre(tracks: DataFrame, artists: DataFrame, rules: KeywordRules) -> DataFrame:
+def dim_genre(
+    tracks: DataFrame, artists: DataFrame, rules: KeywordRules, keys: SurrogateKeys
+) -> DataFrame:
     """The genres that tracks and artists use, each with its macro genre."""
     uses = stacked_by("kind", {"track": tracks.select("genre"), "artist": artists.select("genre")})
     genres = (
@@ -67,7 +70,7 @@ def dim_genre(tracks: DataFrame, artists: DataFrame, rules: KeywordRules) -> Dat
         )
     )
     return with_macro_genre(genres, "genre", rules).select(
-        surrogate_key("genre").alias("genre_key"),
+        keys.of("genre").alias("genre_key"),
         F.col("genre").alias("genre_name"),
         "macro_genre",
         "n_tracks",
@@ -75,10 +78,10 @@ def dim_genre(tracks: DataFrame, artists: DataFrame, rules: KeywordRules) -> Dat
     )
 
 
-def dim_track(tracks: DataFrame, *carried: str) -> DataFrame:
+def dim_track(tracks: DataFrame, keys: SurrogateKeys, *carried: str) -> DataFrame:
     """The tracks with banded features; mood is the band of valence. `carried` columns are kept."""
     return tracks.select(
-        surrogate_key("track_id").alias("track_key"),
+        keys.of("track_id").alias("track_key"),
         "track_id",
         "name",
         "duration_ms",
@@ -88,27 +91,27 @@ def dim_track(tracks: DataFrame, *carried: str) -> DataFrame:
         band("energy").alias("energy_band"),
         band("valence").alias("valence_band"),
         "genre",
-        surrogate_key("genre").alias("genre_key"),
+        keys.of("genre").alias("genre_key"),
         *carried,
     )
 
 
-def dim_artist(artists: DataFrame, rules: KeywordRules) -> DataFrame:
+def dim_artist(artists: DataFrame, rules: KeywordRules, keys: SurrogateKeys) -> DataFrame:
     """The artists, linked to the same genre dimension as the tracks."""
     return with_macro_genre(artists, "artist_id", rules).select(
-        surrogate_key("artist_id").alias("artist_key"),
+        keys.of("artist_id").alias("artist_key"),
         "artist_id",
         "name",
         F.col("genre").alias("genre_raw"),
         "macro_genre",
-        surrogate_key("genre").alias("genre_key"),
+        keys.of("genre").alias("genre_key"),
     )
 
 
-def dim_album(albums: DataFrame) -> DataFrame:
+def dim_album(albums: DataFrame, keys: SurrogateKeys) -> DataFrame:
     """The albums with their own time hierarchy: release date, year and decade."""
     return albums.select(
-        surrogate_key("album_id").alias("album_key"),
+        keys.of("album_id").alias("album_key"),
         "album_id",
         "name",
         "release_date",
@@ -123,7 +126,7 @@ def line_ups(credits: DataFrame) -> DataFrame:
     return credits.groupBy("track_id").agg(names.alias("artist_names"))
 
 
-def artist_bridge(track_line_ups: DataFrame) -> DataFrame:
+def artist_bridge(track_line_ups: DataFrame, keys: SurrogateKeys) -> DataFrame:
     """One row per group of artists and member. Tracks with the same artists share a group.
 
     Multiplying a measure by `weight_factor` shares it out among the members, so that a sum over
@@ -133,9 +136,9 @@ def artist_bridge(track_line_ups: DataFrame) -> DataFrame:
     return (
         track_line_ups.groupBy("artist_names")
         .agg(F.count("*").alias("n_tracks"))
-        .withColumn("artist_group_key", surrogate_key("artist_names"))
+        .withColumn("artist_group_key", keys.of("artist_names"))
         .withColumn("weight_factor", credit_weight(F.size(members)))
         .withColumn("artist_name", F.explode(members))
         .withColumn("artist_id", content_id("artist_name"))
-        .withColumn("artist_key", surrogate_key("artist_id"))
+        .withColumn("artist_key", keys.of("artist_id"))
     )

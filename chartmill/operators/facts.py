@@ -8,10 +8,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chartmill.functions.dates import date_key, month_number
-from chartmill.functions.ids import album_id, surrogate_key
+from chartmill.functions.ids import album_id
 from chartmill.functions.measures import chart_points
 from chartmill.functions.text import has_names, join_names, split_names
 from chartmill.model import GRAIN
+from chartmill.operators.keys import SurrogateKeys
 from chartmill.scratch import materialize
 
 RUNNING_MEASURES = ("days_on_chart", "peak_rank", "n_countries_charted")
@@ -84,50 +85,45 @@ def with_reach(entries: DataFrame, steps: DataFrame) -> DataFrame:
     )
 
 
-def with_track_links(tracks: DataFrame) -> DataFrame:
+def with_track_links(tracks: DataFrame, keys: SurrogateKeys) -> DataFrame:
     """From `album_id` and `artist_names`, add the keys of the album and the group of artists."""
     return tracks.withColumns(
-        {"album_key": surrogate_key("album_id"), "artist_group_key": surrogate_key("artist_names")}
+        {"album_key": keys.of("album_id"), "artist_group_key": keys.of("artist_names")}
     )
 
 
-def track_links(first_rows: DataFrame) -> DataFrame:
-    """The same keys, straight from one wide feed row per track.
-
-    They are written down, or Spark would push a later test for nulls, with all its hashing, onto
-    every row of the feed.
-    """
+def track_links(first_rows: DataFrame, keys: SurrogateKeys) -> DataFrame:
+    """The same keys, straight from the artists and album in one feed row per track."""
     names = F.when(has_names("artists"), join_names(split_names("artists"))).alias("artist_names")
-    tracks = with_track_links(first_rows.select("track_id", album_id().alias("album_id"), names))
-    return materialize(tracks.drop("album_id", "artist_names"))
+    return with_track_links(first_rows.select("track_id", album_id().alias("album_id"), names), keys)
 
 
-def build_facts(entries: DataFrame, linked_tracks: DataFrame) -> DataFrame:
+def build_facts(entries: DataFrame, linked_tracks: DataFrame, keys: SurrogateKeys) -> DataFrame:
     """The facts of the entries. Those whose track is unknown or lacks a link are skipped.
 
-    Facts keep their track id, market and date beside the surrogate keys, which spares most
-    analyses a join. They come out clustered by year, track and market, so that the files compress
-    well and aggregates by track shrink before their shuffle.
+    Facts keep their track id, market, date and week beside the surrogate keys, which spares most
+    analyses a join.
     """
     links = linked_tracks.select("track_id", "album_key", "artist_group_key").dropna()
     steps = reach_steps(stays(entries)).join(links, "track_id")
     facts = with_reach(with_market_history(entries), steps)
     derived = {
         "year": F.year("snapshot_date"),
+        "week": F.weekofyear("snapshot_date"),
         "date_key": date_key("snapshot_date"),
-        "country_key": surrogate_key("market"),
-        "track_key": surrogate_key("track_id"),
+        "country_key": keys.of("market"),
+        "track_key": keys.of("track_id"),
         "chart_presence": F.lit(1),
         "performance_score": chart_points(),
     }
     return in_storage_order(
-        facts.withColumns(derived).select(*GRAIN, "year", *FACT_KEYS, *FACT_MEASURES)
+        facts.withColumns(derived).select(*GRAIN, "year", "week", *FACT_KEYS, *FACT_MEASURES)
     )
 
 
 def in_storage_order(facts: DataFrame) -> DataFrame:
-    """Sort each task's facts for a write that is partitioned by year."""
-    return facts.sortWithinPartitions("year", *GRAIN)
+    """Sort each task's facts for a write by year, so that a reader of one week skips the others."""
+    return facts.sortWithinPartitions("year", "week", "market", "track_id", "snapshot_date")
 
 
 def signature(facts: DataFrame) -> DataFrame:

@@ -204,25 +204,32 @@ def check_links(links: Mapping[str, Link]) -> DataFrame:
     """Per `relation`: child rows, those without a parent, missing keys and repeated parent keys.
 
     A null key has no parent. Both sides of all links are counted by key in one aggregate, so there
-    is no join for a hot key to skew, and a single shuffle however many links there are.
+    is no join for a hot key to skew. Each table is scanned once, and there is a single shuffle.
     """
-
-    def keys(relation: str, table: DataFrame, key: str, side: str) -> DataFrame:
-        by_type = f"key_{table.schema[key].dataType.typeName()}"
-        return table.select(F.lit(relation), key, F.lit(True)).toDF("relation", by_type, side)
-
-    spark = next(iter(links.values())).child.sparkSession
-    sides = [name_rows(spark, "relation", links)]
+    types = {link.child.schema[link.key].dataType for link in links.values()}
+    columns = {f"key_{kind.typeName()}": kind for kind in types}
+    uses: dict[DataFrame, list[Column]] = {}
     for relation, (child, parent, key) in links.items():
-        sides.append(keys(relation, child, key, "is_child"))
-        sides.append(keys(relation, parent.where(F.isnotnull(key)), key, "is_parent"))
-    rows = stacked(sides)
-    key_columns = [column for column in rows.columns if column.startswith("key_")]
+        own_type = child.schema[key].dataType
+        values = [
+            (F.col(key) if kind == own_type else F.lit(None)).cast(kind).alias(name)
+            for name, kind in columns.items()
+        ]
+        for table, is_child in ((child, True), (parent, False)):
+            use = F.lit(relation).alias("relation"), F.lit(is_child).alias("is_child")
+            uses.setdefault(table, []).append(F.struct(*use, *values))
+
+    spark = next(iter(uses)).sparkSession
+    sides = [table.select(F.inline(F.array(*keys))) for table, keys in uses.items()]
+    rows, key_columns = stacked([name_rows(spark, "relation", links), *sides]), list(columns)
     has_key = F.greatest(F.lit(False), *map(F.isnotnull, key_columns))
     no_parent = F.col("n_parents") == 0
     return (
         rows.groupBy("relation", *key_columns)
-        .agg(F.count("is_child").alias("n_children"), F.count("is_parent").alias("n_parents"))
+        .agg(
+            F.count_if("is_child").alias("n_children"),
+            F.count_if(~F.col("is_child") & has_key).alias("n_parents"),
+        )
         .groupBy("relation")
         .agg(
             F.sum("n_children").alias("n_rows"),

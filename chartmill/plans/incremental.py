@@ -5,19 +5,22 @@ feed, and then its `row_seq`, which for a delivered row is the record number. Si
 arrival always wins, files may be applied twice, or in any order.
 """
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chartmill.analytics.base import of_tracks
 from chartmill.functions.dates import month_key
 from chartmill.model import ALBUM_COLUMNS, GRAIN, MEASURES
 from chartmill.operators import cleaning, facts
 from chartmill.operators.cleaning import CleanRows
 from chartmill.operators.combining import side_by_side
-from chartmill.operators.constraints import require_zero
+from chartmill.operators.keys import SurrogateKeys
 from chartmill.operators.profiling import row_count
 from chartmill.operators.ranking import keep_first
 from chartmill.plans.derived import normalized_tables
-from chartmill.plans.warehouse import check_star_links, dimension_tables
+from chartmill.plans.warehouse import MOVED_KEYS, check_and_report, dimension_tables
 from chartmill.scratch import materialize
 from chartmill.sources.deliveries import typed_records
 from chartmill.sources.inputs import Inputs
@@ -37,9 +40,10 @@ class StoredCleanRows(CleanRows):
     def rows(self) -> DataFrame:
         return self._rows
 
-    @property
+    @cached_property
     def first_rows(self) -> DataFrame:
-        return keep_first(self._rows, ["track_id"], [F.asc_nulls_first(c) for c in ARRIVAL])
+        by_arrival = [F.asc_nulls_first(column) for column in ARRIVAL]
+        return materialize(keep_first(self._rows, ["track_id"], by_arrival))
 
 
 def store_clean_rows(feed: DataFrame, store: Store) -> Release:
@@ -71,10 +75,8 @@ def merge_outcomes(clean_rows: DataFrame) -> DataFrame:
 def store_facts(clean: CleanRows, store: Store) -> Release:
     """Replace `fact_chart`, stored by year. `fact_report` counts rows read, loaded and skipped."""
     with store.publish() as draft:
-        loaded = draft.replace("fact_chart", _facts_of(clean), "year")
-        report = side_by_side(row_count(clean.entries, "n_read"), row_count(loaded, "n_loaded"))
-        n_skipped = F.col("n_read") - F.col("n_loaded")
-        draft.replace("fact_report", report.withColumn("n_skipped", n_skipped))
+        draft.replace("fact_chart", _facts_of(clean, draft), "year")
+        _report_facts(draft, clean)
     return draft
 
 
@@ -99,20 +101,41 @@ def refresh_facts(records: DataFrame, store: Store) -> Release:
 
 
 def refresh_warehouse(inputs: Inputs, store: Store) -> Release:
-    """Like `refresh_facts` for the delivered files, with the dimensions rebuilt in the same
-    release, so that the store opens as a `Warehouse`. Keys derive from content, which is why the
-    facts that were left alone still find their rows."""
+    """Like `refresh_facts` for the delivered files that `applied_files` does not list yet.
+
+    The dimensions and all reports are rebuilt in the same release, so that the store equals a fully
+    built `Warehouse`. Keys derive from content, which is why the facts that were left alone still
+    find their rows. Should two keys newly collide, all facts are written again.
+    """
     with store.publish() as draft:
-        _repair_facts(draft, typed_records(inputs.delivered_files))
-        normalized = normalized_tables(inputs, StoredCleanRows(draft["clean_rows"]))
-        draft.replace_all(dimension_tables(normalized, inputs.market_meta, inputs.genre_rules))
-        links = draft.replace("link_checks", check_star_links(draft))
-        require_zero(links, "n_orphans", "n_repeated_keys")
+        news = inputs.delivered_files.withColumn("digest", F.xxhash64("file_id", "content"))
+        if "applied_files" in draft:
+            news = news.join(draft["applied_files"], ["file_id", "digest"], "left_anti")
+        news = materialize(news)
+        _repair_facts(draft, typed_records(news))
+        draft.append("applied_files", news.select("file_id", "digest"))
+
+        clean = StoredCleanRows(draft["clean_rows"])
+        normalized = normalized_tables(inputs, clean)
+        tables, keys = dimension_tables(normalized, inputs.market_meta, inputs.genre_rules)
+        draft.replace_all(tables)
+        if keys.moved != draft.notes.get(MOVED_KEYS, {}):
+            draft.notes[MOVED_KEYS] = keys.moved
+            draft.replace("fact_chart", _facts_of(clean, draft), "year")
+        check_and_report(normalized, draft)
     return draft
 
 
-def _facts_of(clean: CleanRows) -> DataFrame:
-    return facts.build_facts(clean.entries, facts.track_links(clean.first_rows))
+def _facts_of(clean: CleanRows, draft: Draft) -> DataFrame:
+    keys = SurrogateKeys(draft.notes.get(MOVED_KEYS))
+    links = facts.track_links(clean.first_values("artists", *ALBUM_COLUMNS), keys)
+    return facts.build_facts(clean.entries, links, keys)
+
+
+def _report_facts(draft: Draft, clean: CleanRows) -> None:
+    counts = row_count(clean.entries, "n_read"), row_count(draft["fact_chart"], "n_loaded")
+    n_skipped = F.col("n_read") - F.col("n_loaded")
+    draft.replace("fact_report", side_by_side(*counts).withColumn("n_skipped", n_skipped))
 
 
 def _repair_facts(draft: Draft, records: DataFrame) -> None:
@@ -121,10 +144,10 @@ def _repair_facts(draft: Draft, records: DataFrame) -> None:
     _upsert_records(draft, records)
 
     history = draft["clean_rows"].select(*GRAIN, *ARRIVAL, *MEASURES, *ALBUM_COLUMNS, "artists")
-    history = materialize(history.join(tracks, "track_id", "left_semi"))
+    history = materialize(of_tracks(history, tracks))
     stored = draft["fact_chart"]
     changes = _fact_changes(
-        before=stored.join(tracks, "track_id", "left_semi"),
+        before=of_tracks(stored, tracks),
         after=_facts_of(StoredCleanRows(history)),
     )
     changes = draft.replace("fact_changes", changes, "year")
@@ -133,6 +156,7 @@ def _repair_facts(draft: Draft, records: DataFrame) -> None:
     unchanged = stored.where(F.col("year").isin(years)).join(changes, list(GRAIN), "left_anti")
     repaired = unchanged.unionByName(changes.where("outcome != 'deleted'").drop("outcome"))
     draft.replace_partitions("fact_chart", facts.in_storage_order(repaired), "year", years)
+    _report_facts(draft, StoredCleanRows(draft["clean_rows"]))
 
 
 def _upsert_records(draft: Draft, records: DataFrame) -> None:
@@ -156,7 +180,7 @@ def _latest_arrival(rows: DataFrame) -> DataFrame:
 
 def _fact_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     """The facts that differ, as they are afterwards; a deleted one keeps only its place."""
-    place = [*GRAIN, "year", "date_key"]
+    place = [*GRAIN, "year", "week", "date_key"]
     measures, keys = F.struct(*facts.FACT_MEASURES), F.struct(*facts.FACT_KEYS)
     old = before.select(*place, measures.alias("old_measures"), keys.alias("old_keys"))
     outcome = (

@@ -7,51 +7,50 @@ from chartmill.model import NO_GENRE
 from chartmill.operators.combining import stacked_by
 from chartmill.plans.warehouse import STAR_PARTITIONS, STAR_TABLES, Tables, Warehouse
 from chartmill.scratch import materialize
-from chartmill.sources.store import Release, Store
+from chartmill.sources.exports import write_export
 
 # The dimensions of a track are put together first, so that the facts meet one large table only.
-# Facts compress so well that, without the hint, Spark can mistake them for the side to broadcast.
+# That table has a row per track and market, which spreads the facts of a worldwide hit over many
+# tasks. Facts compress so well that, without the hint, Spark can take them for the smaller side.
 _DESCRIBED_FACTS = """
     WITH line_ups AS (
         SELECT artist_group_key, array_join(sort_array(collect_list(name)), ', ') AS artist_names
         FROM bridge_artist JOIN dim_artist USING (artist_key)
         GROUP BY artist_group_key
     ), tracks AS (
-        SELECT track_key, track_id, dim_track.name AS title, line_ups.artist_names,
+        SELECT track_key, country_key, track_id, dim_track.name AS title, line_ups.artist_names,
                dim_album.name AS album_name, genre_name AS genre
         FROM dim_track
         JOIN line_ups USING (artist_group_key)
         JOIN dim_album USING (album_key)
         LEFT JOIN dim_genre USING (genre_key)
+        JOIN (SELECT DISTINCT track_key, country_key FROM fact_chart) USING (track_key)
     )
     SELECT /*+ MERGE(tracks) */
-           tracks.track_id, dim_market.market, dim_date.snapshot_date, week, daily_rank, title,
-           artist_names, album_name, genre, country_name, continent
+           tracks.track_id, dim_market.market, dim_date.snapshot_date, dim_date.week, daily_rank,
+           title, artist_names, album_name, genre, country_name, continent
     FROM fact_chart
-    JOIN tracks USING (track_key)
+    JOIN tracks USING (track_key, country_key)
     JOIN dim_date USING (date_key)
     JOIN dim_market USING (country_key)
 """
 
 
-def export_parquet(star: Tables, export: Store) -> Release:
+def export_parquet(star: Tables, target: str) -> Tables:
     """Publish the eight tables as Snappy Parquet, facts by year, in place of an earlier export."""
-    with export.publish("parquet") as draft:
-        draft.replace_all({name: star[name] for name in STAR_TABLES}, STAR_PARTITIONS)
-    return draft
+    tables = {name: star[name] for name in STAR_TABLES}
+    return write_export(tables, target, "parquet", STAR_PARTITIONS)
 
 
-def export_csv(star: Tables, export: Store) -> Release:
+def export_csv(star: Tables, target: str) -> Tables:
     """Publish the eight tables as UTF-8 CSV with headers, in place of an earlier export."""
-    with export.publish("csv") as draft:
-        draft.replace_all({name: star[name] for name in STAR_TABLES})
-    return draft
+    return write_export({name: star[name] for name in STAR_TABLES}, target, "csv")
 
 
-def described_facts(star: Release) -> DataFrame:
+def described_facts(star: Tables) -> DataFrame:
     """Open the tables for SQL by name, and follow every key of every fact to its dimensions."""
     Warehouse(star).register_views()
-    return star.spark.sql(_DESCRIBED_FACTS)
+    return star["fact_chart"].sparkSession.sql(_DESCRIBED_FACTS)
 
 
 def facts_per_member(star: Tables) -> DataFrame:

@@ -5,27 +5,27 @@ import logging
 from chartmill.plans import enrichment, publishing
 from chartmill.plans.loading import load_normalized
 from chartmill.plans.staging import stage_feed
-from chartmill.plans.warehouse import build_warehouse
+from chartmill.plans.warehouse import Tables, build_warehouse
 from chartmill.sources.inputs import Inputs
-from chartmill.sources.store import Release, Store
+from chartmill.sources.store import Store
 
 log = logging.getLogger(__name__)
 
 
-def refresh(inputs: Inputs, output_folder: str) -> Release:
+def refresh(inputs: Inputs, output_folder: str) -> Tables:
     """Clean, load, enrich, build and export; return the Parquet export.
 
-    Below the output folder are the stores `staging`, `normalized`, `warehouse`, `export_parquet`
-    and `export_csv`. A stage that fails publishes nothing and stops those after it. To recover,
-    run the refresh again: each stage replaces what it owns, and the lookup log only gains the
-    artists that it lacks.
+    Below the output folder are the stores `staging`, `normalized` and `warehouse`, and the exports
+    `export_parquet` and `export_csv`. A stage that fails publishes nothing and stops those after
+    it. To recover, run the refresh again: each stage replaces what it owns, and the lookup log only
+    gains the artists that it lacks.
     """
 
     def store(name: str) -> Store:
         return Store(inputs.spark, f"{output_folder}/{name}")
 
     log.info("Cleaning the feed")
-    staged = stage_feed(inputs.feed, store("staging"))
+    staged = stage_feed(inputs, store("staging"))
 
     log.info("Loading the normalized tables")
     normalized = store("normalized")
@@ -40,6 +40,6 @@ def refresh(inputs: Inputs, output_folder: str) -> Release:
     )
 
     log.info("Exporting")
-    published = publishing.export_parquet(star, store("export_parquet"))
-    publishing.export_csv(star, store("export_csv"))
+    published = publishing.export_parquet(star, f"{output_folder}/export_parquet")
+    publishing.export_csv(star, f"{output_folder}/export_csv")
     return published

@@ -1,6 +1,8 @@
 """Results that are stored ahead of time so that a dashboard can read them quickly."""
 
+import json
 from collections.abc import Callable, Mapping
+from dataclasses import asdict
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -91,18 +93,26 @@ def narrate_markets(
 
     Texts are kept in the table `narratives`, and the narrator is asked only for those that it
     lacks; that matters when it is a UDF that calls a text service. Once the signature of the facts
-    changes, all stored texts are stale and the table starts afresh.
+    changes, all stored texts are stale and the table starts afresh. A call that repeats an earlier
+    one finds its texts through `editions`, without compiling any chart or writing anything.
     """
     current = signature(charts.all_facts).first()["status_signature"]
-    weeks = materialize(briefs.market_briefs(rankings.weekly_chart(charts)))
-    requests = briefs.narrative_requests(charts, weeks, against)
-    requests = requests.withColumn("request_id", F.md5(F.to_json(F.struct("*"))))
-    text = narrator(*map(F.col, ("year", "week", "subject", "rival"))).alias("narrative")
-    kept = [*MARKET_WEEK, "compared_with", text, F.lit(current).alias("signature"), "request_id"]
-    with store.publish() as draft:
-        if draft.notes.get("narrated_signature") != current:
-            draft.notes["narrated_signature"] = current
-            return draft.replace("narratives", requests.select(kept)).drop("request_id")
-        missing = requests.join(draft["narratives"], "request_id", "left_anti")
-        draft.append("narratives", missing.select(kept))
-    return draft["narratives"].join(requests, "request_id", "left_semi").drop("request_id")
+    edition = json.dumps({**asdict(charts.scope), "against": against})
+    stored = store.current()
+    is_fresh = stored.notes.get("narrated_signature") == current
+    editions = stored.notes.get("editions", []) if is_fresh else []
+    if edition not in editions:
+        requests = briefs.narrative_requests(charts, rankings.weekly_chart(charts), against)
+        requests = materialize(requests.withColumn("request_id", F.md5(F.to_json(F.struct("*")))))
+        text = narrator(*map(F.col, ("year", "week", "subject", "rival"))).alias("narrative")
+        stamp = F.lit(current).alias("signature")
+        with store.publish() as stored:
+            stored.notes.update(narrated_signature=current, editions=[*editions, edition])
+            write = stored.append if is_fresh else stored.replace
+            write("editions", requests.select(F.lit(edition).alias("edition"), "request_id"))
+            if is_fresh:
+                requests = requests.join(stored["narratives"], "request_id", "left_anti")
+            texts = requests.select(*MARKET_WEEK, "compared_with", text, stamp, "request_id")
+            write("narratives", texts)
+    wanted = stored["editions"].where(F.col("edition") == edition)
+    return stored["narratives"].join(wanted, "request_id", "left_semi").drop("request_id")

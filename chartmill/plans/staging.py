@@ -11,16 +11,18 @@ from chartmill.operators.cleaning import CleanFeed
 from chartmill.operators.combining import side_by_side
 from chartmill.operators.constraints import CHECKED_ATTRIBUTES, feed_rules, violation_counts
 from chartmill.operators.profiling import row_count
+from chartmill.sources.inputs import Inputs
 from chartmill.sources.store import Release, Store
 
 
-def stage_feed(feed: DataFrame, staging: Store) -> Release:
+def stage_feed(inputs: Inputs, staging: Store) -> Release:
     """Clean the feed and publish `tracks`, `artists`, `credits`, `albums` and `chart_rows` as CSV.
 
     Two reports go with them: `cleaning_summary` and `range_violations`. Implausible values are
-    counted there, but it is for the load to decide about them.
+    counted there, but it is for the load to decide about them. `malformed_records` holds the
+    records of a CSV feed that had too many or too few fields to be read.
     """
-    clean = CleanFeed(feed, keep=[*MOVEMENTS, *ALBUM_COLUMNS, *CHECKED_ATTRIBUTES])
+    clean = CleanFeed(inputs.feed, keep=[*MOVEMENTS, *ALBUM_COLUMNS, *CHECKED_ATTRIBUTES])
     chart_rows = clean.rows.select(
         *GRAIN,
         "row_seq",
@@ -38,6 +40,7 @@ def stage_feed(feed: DataFrame, staging: Store) -> Release:
                 "albums": cleaning.extract_albums(clean.rows),
                 "cleaning_summary": cleaning_summary(clean),
                 "range_violations": violation_counts(clean.rows, feed_rules()),
+                "malformed_records": inputs.malformed_records("chart_feed"),
             }
         )
     return draft

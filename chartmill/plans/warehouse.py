@@ -3,7 +3,7 @@
 from collections.abc import Mapping
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartmill.analytics.base import Charts
@@ -12,10 +12,13 @@ from chartmill.operators import dimensions, facts, profiling
 from chartmill.operators.combining import stacked_by
 from chartmill.operators.constraints import require_zero
 from chartmill.operators.genres import with_text_columns
+from chartmill.operators.keys import SurrogateKeys
 from chartmill.operators.keywords import KeywordRules
 from chartmill.operators.profiling import Link
+from chartmill.operators.star_rules import check_star_rules
 from chartmill.scratch import materialize
-from chartmill.sources.store import Release, Store
+from chartmill.sources.exports import read_export
+from chartmill.sources.store import Draft, Release, Store
 
 STAR_TABLES = (
     "dim_date",
@@ -28,6 +31,8 @@ STAR_TABLES = (
     "fact_chart",
 )
 STAR_PARTITIONS = {"fact_chart": "year"}
+# The note of a warehouse's release that holds `SurrogateKeys.moved`.
+MOVED_KEYS = "moved_keys"
 
 # The columns whose quality is compared before and after the build, with their plausible bounds.
 PROFILED_COLUMNS = {
@@ -48,59 +53,93 @@ PROFILED_COLUMNS = {
 Tables = Mapping[str, DataFrame]
 
 
-def dimension_tables(normalized: Tables, market_meta: DataFrame, rules: KeywordRules) -> Tables:
-    """The six dimensions and the artist bridge that follow from the normalized tables."""
+def dimension_tables(
+    normalized: Tables, market_meta: DataFrame, rules: KeywordRules
+) -> tuple[Tables, SurrogateKeys]:
+    """The six dimensions and the artist bridge of the normalized tables, and the keys they use."""
     line_ups = dimensions.line_ups(normalized["credits"])
-    tracks = with_text_columns(normalized["tracks"], "genre").join(line_ups, "track_id", "left")
-    links = ("artist_names", "album_key", "artist_group_key")
-    dim_track = materialize(dimensions.dim_track(facts.with_track_links(tracks), *links))
+    tracks = with_text_columns(normalized["tracks"], "genre")
+    tracks = materialize(tracks.join(line_ups, "track_id", "left"))
     artists = with_text_columns(normalized["artists"], "genre")
-    bridge = dimensions.artist_bridge(dim_track.where(F.isnotnull("artist_names")))
-    return {
+    keys = SurrogateKeys.distinct_for(
+        tracks.select(F.explode(F.array("track_id", "artist_names", "genre"))),
+        artists.select(F.explode(F.array("artist_id", "genre"))),
+        normalized["albums"].select("album_id"),
+        normalized["markets"].select("market"),
+    )
+    links = ("artist_names", "album_key", "artist_group_key")
+    bridge = dimensions.artist_bridge(tracks.where(F.isnotnull("artist_names")), keys)
+    tables = {
         "dim_date": normalized["calendar"],
-        "dim_market": dimensions.dim_market(normalized["markets"], market_meta),
-        "dim_genre": dimensions.dim_genre(dim_track, artists, rules),
-        "dim_track": dim_track,
-        "dim_artist": dimensions.dim_artist(artists, rules),
-        "dim_album": dimensions.dim_album(normalized["albums"]),
+        "dim_market": dimensions.dim_market(normalized["markets"], market_meta, keys),
+        "dim_genre": dimensions.dim_genre(tracks, artists, rules, keys),
+        "dim_track": dimensions.dim_track(facts.with_track_links(tracks, keys), keys, *links),
+        "dim_artist": dimensions.dim_artist(artists, rules, keys),
+        "dim_album": dimensions.dim_album(normalized["albums"], keys),
         "bridge_artist": bridge.select("artist_group_key", "artist_key", "weight_factor"),
     }
+    return tables, keys
 
 
 def star_tables(normalized: Tables, market_meta: DataFrame, rules: KeywordRules) -> Tables:
     """All eight star tables."""
-    tables = dimension_tables(normalized, market_meta, rules)
-    return {**tables, "fact_chart": facts.build_facts(normalized["entries"], tables["dim_track"])}
+    return _with_facts(normalized, *dimension_tables(normalized, market_meta, rules))
 
 
 def build_warehouse(
     normalized: Tables, market_meta: DataFrame, rules: KeywordRules, warehouse: Store
 ) -> Release:
-    """Replace all eight star tables, or none of them.
-
-    The release also holds the reports `table_counts`, `signature`, `link_checks`, `layer_profiles`
-    and `quality_change`. A key that lacks its row, or has two, raises IntegrityError.
-    """
-    before = materialize(layer_profile(*[normalized[t] for t in ("tracks", "artists", "entries")]))
+    """Replace all eight star tables and the reports of `check_and_report`, or none of them."""
+    tables, keys = dimension_tables(normalized, market_meta, rules)
     with warehouse.publish() as draft:
         draft.start_empty()
-        star = draft.replace_all(star_tables(normalized, market_meta, rules), STAR_PARTITIONS)
-        artists = star["dim_artist"].withColumnRenamed("genre_raw", "genre")
-        after = layer_profile(star["dim_track"], artists, star["fact_chart"])
-        reports = draft.replace_all(
-            {
-                "link_checks": check_star_links(star),
-                "table_counts": _table_counts(normalized, star),
-                "signature": facts.signature(star["fact_chart"]),
-                "layer_profiles": layer_profiles(before, after),
-            }
-        )
-        require_zero(reports["link_checks"], "n_orphans", "n_repeated_keys")
-        draft.replace("quality_change", profiling.completeness_change(reports["layer_profiles"]))
+        draft.notes[MOVED_KEYS] = keys.moved
+        draft.replace_all(_with_facts(normalized, tables, keys), STAR_PARTITIONS)
+        check_and_report(normalized, draft)
     return draft
 
 
-def layer_profile(tracks: DataFrame, artists: DataFrame, entries: DataFrame) -> DataFrame:
+def check_and_report(normalized: Tables, draft: Draft) -> None:
+    """Store the reports on a draft's star tables; raise IntegrityError if those are unsound.
+
+    The reports are `table_counts`, `signature`, `link_checks`, `rule_checks`, `layer_profiles` and
+    `quality_change`. Unsound are a key that lacks its row or has two, and a broken binding rule.
+    """
+    star = {name: draft[name] for name in STAR_TABLES}
+    reports = draft.replace_all(
+        {
+            "link_checks": check_star_links(star),
+            "rule_checks": check_star_rules(star),
+            "signature": facts.signature(star["fact_chart"]),
+            "layer_profiles": layer_profiles(normalized, star),
+        }
+    )
+    require_zero(reports["link_checks"], "n_orphans", "n_repeated_keys")
+    require_zero(reports["rule_checks"].where("is_binding"), "n_violations")
+    draft.replace_all(
+        {
+            "quality_change": profiling.completeness_change(reports["layer_profiles"]),
+            "table_counts": _table_counts(star, reports["layer_profiles"]),
+        }
+    )
+
+
+def layer_profiles(normalized: Tables, star: Tables) -> DataFrame:
+    """The profiled columns in the layers `source`, the normalized tables, and `warehouse`."""
+    artists = star["dim_artist"].withColumnRenamed("genre_raw", "genre")
+    layers = {
+        "source": _layer_profile(*[normalized[name] for name in ("tracks", "artists", "entries")]),
+        "warehouse": _layer_profile(star["dim_track"], artists, star["fact_chart"]),
+    }
+    return stacked_by("layer", layers)
+
+
+def _with_facts(normalized: Tables, tables: Tables, keys: SurrogateKeys) -> Tables:
+    fact_chart = facts.build_facts(normalized["entries"], tables["dim_track"], keys)
+    return {**tables, "fact_chart": fact_chart}
+
+
+def _layer_profile(tracks: DataFrame, artists: DataFrame, entries: DataFrame) -> DataFrame:
     """The quality of the profiled columns in one layer's tables."""
     tables = {
         "track": with_text_columns(tracks, "genre"),
@@ -113,18 +152,23 @@ def layer_profile(tracks: DataFrame, artists: DataFrame, entries: DataFrame) ->
     )
 
 
-def layer_profiles(source: DataFrame, built: DataFrame) -> DataFrame:
-    """The profiles of the layers `source` and `warehouse` as one table."""
-    return stacked_by("layer", {"source": source, "warehouse": built})
+def _table_counts(star: Tables, profiles: DataFrame) -> DataFrame:
+    """Rows per table, and the entries that made no fact. The profiles have counted the facts."""
 
+    def entries_in(layer: str) -> Column:
+        return F.max(F.when(F.col("layer") == layer, F.col("n_rows")))
 
-def _table_counts(normalized: Tables, star: Tables) -> DataFrame:
-    counts = profiling.table_counts(star, n_offered={"fact_chart": normalized["entries"]})
-    n_skipped = F.greatest(F.col("n_offered") - F.col("n_rows"), F.lit(0))
-    return counts.select("table_name", "n_rows", n_skipped.alias("n_skipped"))
+    others = profiling.table_counts({name: star[name] for name in star if name != "fact_chart"})
+    fact_chart = profiles.where(F.col("table_name") == "entry").agg(
+        F.lit("fact_chart").alias("table_name"),
+        entries_in("warehouse").alias("n_rows"),
+        (entries_in("source") - entries_in("warehouse")).alias("n_skipped"),
+    )
+    return fact_chart.unionByName(others.withColumn("n_skipped", F.lit(0)))
 
 
 def check_star_links(star: Tables) -> DataFrame:
+    """Whether every key in the star leads to exactly one row."""
     fact, bridge, tracks = star["fact_chart"], star["bridge_artist"], star["dim_track"]
     groups = tracks.select("artist_group_key", "artist_names").distinct()
     bridged_groups = bridge.select("artist_group_key").distinct()
@@ -152,7 +196,7 @@ class Warehouse(Charts):
     @classmethod
     def open(cls, spark: SparkSession, folder: str) -> "Warehouse":
         """The current release of a warehouse, or of an export of one."""
-        release = Store(spark, folder).current()
+        release = Store(spark, folder).current() or read_export(spark, folder)
         if missing := [name for name in STAR_TABLES if name not in release]:
             raise FileNotFoundError(f"{folder} holds no warehouse: it lacks {', '.join(missing)}")
         return cls(release)
@@ -164,7 +208,7 @@ class Warehouse(Charts):
 
     @cached_property
     def all_facts(self) -> DataFrame:
-        return self.tables["fact_chart"].withColumn("week", F.weekofyear("snapshot_date"))
+        return self.tables["fact_chart"]
 
     def with_reach(self, facts: DataFrame) -> DataFrame:
         return facts

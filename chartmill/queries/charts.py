@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from chartmill.analytics import best_titles, briefs, cubes, rankings
 from chartmill.plans import serving
 from chartmill.queries.common import charts_in, scratch_store
+from chartmill.sources.store import Store
 
 
 def weekly_chart(spark: SparkSession, folder: str) -> DataFrame:
@@ -60,9 +61,15 @@ def market_brief(spark: SparkSession, folder: str) -> DataFrame:
     return briefs.market_briefs(weekly_chart(spark, folder))
 
 
-def market_narratives(spark: SparkSession, folder: str) -> DataFrame:
-    """A paragraph on every market's week, alone and against the global chart."""
-    return serving.narrate_markets(charts_in(spark, folder), scratch_store(spark))
+def market_narratives(
+    spark: SparkSession, folder: str, store: str | None = None, genre: str | None = None
+) -> DataFrame:
+    """A paragraph on every market's week, alone and against the global chart.
+
+    Name a `store` to keep the texts in, and later calls reuse them while the facts are unchanged.
+    """
+    texts = Store(spark, store) if store else scratch_store(spark)
+    return serving.narrate_markets(charts_in(spark, folder).where(genre=genre), texts)
 
 
 def weekly_market_stats(spark: SparkSession, folder: str) -> DataFrame:

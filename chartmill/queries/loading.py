@@ -15,7 +15,7 @@ from chartmill.sources.inputs import Inputs
 
 def ingest_feed_files(spark: SparkSession, folder: str) -> DataFrame:
     """Store the delivered CSV files as a typed table, with broken records set aside."""
-    return ingest_deliveries(Inputs(spark, folder).delivered_files, scratch_store(spark))["records"]
+    return ingest_deliveries(Inputs(spark, folder), scratch_store(spark))["records"]
 
 
 def quarantined_deliveries(spark: SparkSession, folder: str) -> DataFrame:
@@ -25,7 +25,7 @@ def quarantined_deliveries(spark: SparkSession, folder: str) -> DataFrame:
 
 def clean_feed(spark: SparkSession, folder: str) -> DataFrame:
     """Clean the feed into five staged CSV tables; return the chart rows as staged."""
-    return stage_feed(feed_in(spark, folder), scratch_store(spark))["chart_rows"]
+    return stage_feed(Inputs(spark, folder), scratch_store(spark))["chart_rows"]
 
 
 def extract_tracks(spark: SparkSession, folder: str) -> DataFrame:
@@ -35,12 +35,12 @@ def extract_tracks(spark: SparkSession, folder: str) -> DataFrame:
 
 def extract_credits(spark: SparkSession, folder: str) -> DataFrame:
     """Each track's artists, with stable ids and in the order of their credits."""
-    return cleaning.extract_credits(CleanFeed(feed_in(spark, folder)).first_rows)
+    return CleanFeed(feed_in(spark, folder)).credits
 
 
 def load_normalized_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Stage the feed and load the seven normalized tables; return their row counts."""
-    staged = stage_feed(feed_in(spark, folder), scratch_store(spark))
+    staged = stage_feed(Inputs(spark, folder), scratch_store(spark))
     return load_counts(load_normalized(staged, scratch_store(spark)))
 
 

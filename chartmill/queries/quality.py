@@ -2,13 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chartmill.model import ALBUM_COLUMNS, MOVEMENTS
+from chartmill.model import ALBUM_COLUMNS
 from chartmill.operators import cleaning, constraints, profiling, sketches
 from chartmill.operators.cleaning import CleanFeed
 from chartmill.plans import intake, staging, warehouse
-from chartmill.plans.derived import DerivedTables
+from chartmill.plans.derived import normalized_tables
 from chartmill.queries.common import feed_in, scratch_store
-from chartmill.scratch import materialize
 from chartmill.sources.inputs import Inputs
 
 
@@ -73,13 +72,9 @@ def orphan_keys(spark: SparkSession, folder: str) -> DataFrame:
 def layer_profiles(spark: SparkSession, folder: str) -> DataFrame:
     """Completeness, cardinality and validity of ten columns before and after the build."""
     inputs = Inputs(spark, folder)
-    clean = CleanFeed(inputs.feed, keep=MOVEMENTS)
-    derived = DerivedTables(inputs, clean)
-    tracks, artists = materialize(derived.tracks), derived.artists
-    return warehouse.layer_profiles(
-        source=warehouse.layer_profile(tracks, artists, clean.entries),
-        built=warehouse.layer_profile(tracks, artists, clean.credited_entries),
-    )
+    normalized = normalized_tables(inputs)
+    star = warehouse.star_tables(normalized, inputs.market_meta, inputs.genre_rules)
+    return warehouse.layer_profiles(normalized, star)
 
 
 def warehouse_quality_change(spark: SparkSession, folder: str) -> DataFrame:

@@ -26,7 +26,7 @@ def stream_daily_overlap(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_track_reach(spark: SparkSession, folder: str) -> DataFrame:
     """Each track's markets, chart days, peak rank and debuts."""
-    return _streamed(spark, folder, updates.track_reach)["track_reach"]
+    return _streamed(spark, folder, updates.track_reach)["track_reach"].drop("month")
 
 
 def stream_chart_runs(spark: SparkSession, folder: str) -> DataFrame:

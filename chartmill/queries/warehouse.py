@@ -5,10 +5,12 @@ from pyspark.sql import DataFrame, SparkSession
 from chartmill.model import ALBUM_COLUMNS, MOVEMENTS
 from chartmill.operators import cleaning, dimensions, facts
 from chartmill.operators.cleaning import CleanFeed
+from chartmill.operators.keys import SurrogateKeys
 from chartmill.plans import incremental, publishing, serving, warehouse
 from chartmill.plans.derived import normalized_tables
 from chartmill.plans.refresh import refresh
 from chartmill.queries.common import charts_in, feed_in, scratch_store, tables_in
+from chartmill.scratch import materialize, scratch_folder
 from chartmill.sources.deliveries import typed_records
 from chartmill.sources.inputs import Inputs
 
@@ -26,36 +28,44 @@ def week_pick_list(spark: SparkSession, folder: str) -> DataFrame:
 def build_dim_market(spark: SparkSession, folder: str) -> DataFrame:
     """Every charted market with its geographic and economic card."""
     inputs = Inputs(spark, folder)
-    return dimensions.dim_market(cleaning.complete_rows(inputs.feed), inputs.market_meta)
+    markets = materialize(cleaning.complete_rows(inputs.feed).select("market").distinct())
+    return dimensions.dim_market(markets, inputs.market_meta, _keys_for(markets, "market"))
 
 
 def build_dim_genre(spark: SparkSession, folder: str) -> DataFrame:
     """The genres of tracks and artists, each with its macro genre."""
     derived = tables_in(spark, folder)
-    return dimensions.dim_genre(derived.track_genres, derived.artists, derived.inputs.genre_rules)
+    tracks, artists = materialize(derived.track_genres), derived.artists
+    keys = SurrogateKeys.distinct_for(tracks.select("genre"), artists.select("genre"))
+    return dimensions.dim_genre(tracks, artists, derived.inputs.genre_rules, keys)
 
 
 def build_dim_track(spark: SparkSession, folder: str) -> DataFrame:
     """The tracks with their banded audio features and genre."""
-    return dimensions.dim_track(tables_in(spark, folder).tracks)
+    tracks = materialize(tables_in(spark, folder).tracks)
+    return dimensions.dim_track(tracks, _keys_for(tracks, "track_id", "genre"))
 
 
 def build_dim_artist(spark: SparkSession, folder: str) -> DataFrame:
     """The artists with their genre and macro genre."""
     derived = tables_in(spark, folder)
-    return dimensions.dim_artist(derived.artists, derived.inputs.genre_rules)
+    keys = _keys_for(derived.artists, "artist_id", "genre")
+    return dimensions.dim_artist(derived.artists, derived.inputs.genre_rules, keys)
 
 
 def build_dim_album(spark: SparkSession, folder: str) -> DataFrame:
     """The albums with their release year and decade."""
     rows = cleaning.clean_rows(feed_in(spark, folder), ALBUM_COLUMNS)
-    return dimensions.dim_album(cleaning.extract_albums(rows))
+    albums = materialize(cleaning.extract_albums(rows))
+    return dimensions.dim_album(albums, _keys_for(albums, "album_id"))
 
 
 def build_artist_bridge(spark: SparkSession, folder: str) -> DataFrame:
     """Every group of artists that shares a track, with the weight of each member."""
-    credits = cleaning.extract_credits(CleanFeed(feed_in(spark, folder)).first_rows)
-    return dimensions.artist_bridge(dimensions.line_ups(credits)).selectExpr(
+    credits = CleanFeed(feed_in(spark, folder)).credits
+    line_ups = materialize(dimensions.line_ups(credits))
+    keys = SurrogateKeys.distinct_for(line_ups.select("artist_names"), credits.select("artist_id"))
+    return dimensions.artist_bridge(line_ups, keys).selectExpr(
         "artist_group_key", "artist_names AS members", "artist_name", "weight_factor", "n_tracks"
     )
 
@@ -102,28 +112,32 @@ def build_warehouse(spark: SparkSession, folder: str) -> DataFrame:
 
 def export_warehouse_parquet(spark: SparkSession, folder: str) -> DataFrame:
     """Export the star as Parquet; return every fact with its dimensions, by SQL on the export."""
-    export = publishing.export_parquet(_star_in(spark, folder), scratch_store(spark))
+    export = publishing.export_parquet(_star_in(spark, folder), scratch_folder(spark))
     return publishing.described_facts(export)
 
 
 def export_warehouse_csv(spark: SparkSession, folder: str) -> DataFrame:
     """Export the star as CSV; return the tracks, artists and markets as read back from it."""
-    export = publishing.export_csv(_star_in(spark, folder), scratch_store(spark))
+    export = publishing.export_csv(_star_in(spark, folder), scratch_folder(spark))
     return publishing.facts_per_member(export)
 
 
 def dashboard_extracts(spark: SparkSession, folder: str) -> DataFrame:
     """Store the star and, from it, all that the dashboard loads; return the opening figures."""
-    stored = publishing.export_parquet(_star_in(spark, folder), scratch_store(spark))
-    opened = warehouse.Warehouse.open(spark, stored.root)
+    stored = publishing.export_parquet(_star_in(spark, folder), scratch_folder(spark))
+    opened = warehouse.Warehouse(stored)
     return serving.headline_figures(serving.store_extracts(opened, scratch_store(spark)))
 
 
 def refresh_and_publish(spark: SparkSession, folder: str) -> DataFrame:
     """Run every stage from raw feed to export; return control totals of the published copy."""
-    return publishing.control_totals(refresh(Inputs(spark, folder), scratch_store(spark).root))
+    return publishing.control_totals(refresh(Inputs(spark, folder), scratch_folder(spark)))
 
 
 def _star_in(spark: SparkSession, folder: str) -> warehouse.Tables:
     inputs = Inputs(spark, folder)
     return warehouse.star_tables(normalized_tables(inputs), inputs.market_meta, inputs.genre_rules)
+
+
+def _keys_for(members: DataFrame, *natural_keys: str) -> SurrogateKeys:
+    return SurrogateKeys.distinct_for(*[members.select(name) for name in natural_keys])

@@ -1,6 +1,7 @@
 """CSV in two forms: our own, which keeps every value exactly, and loosely typed outside files."""
 
 from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -33,6 +34,16 @@ READ_OPTIONS = {
 
 # monotonically_increasing_id counts a task's rows in its lowest 33 bits.
 _ROWS_PER_TASK = 2**33
+_RAGGED = "_ragged_record"
+
+MALFORMED = "file_name string, record string"
+
+
+class CsvContent(NamedTuple):
+    """The typed `rows` of some files and, as `MALFORMED`, the records that fit no row."""
+
+    rows: DataFrame
+    malformed: DataFrame
 
 
 def read_csv(
@@ -43,37 +54,48 @@ def read_csv(
     required: Sequence[str] = (),
     renames: Mapping[str, str] | None = None,
     multi_line: bool = True,
-) -> DataFrame:
+) -> CsvContent:
     """Read outside UTF-8 CSV files that share one header, with or without a byte-order mark.
 
     Columns bind by name, after `renames`. Unknown ones are ignored; absent ones are null unless
     they are `required`, and so are values that do not fit their type. If `order_column` is absent,
     it is filled with the order of the lines, files taken by name. Pass `multi_line=False` where no
     field holds a line break: Spark can then split a large file among tasks.
+
+    A record with more or fewer fields than the header is malformed, since its values may have
+    slipped into other columns. The files are parsed once, and written down for all later readers.
     """
     fields = StructType.fromDDL(schema)
     reader = spark.read.options(**_STANDARD_QUOTING, multiLine=multi_line, enforceSchema=False)
-    text = reader.csv(location)
-    header = {(renames or {}).get(name, name): name for name in text.columns}
+    columns = reader.csv(location).schema
+    header = {(renames or {}).get(name, name): name for name in columns.names}
     if missing := [name for name in required if name not in header]:
         raise ValueError(f"{location} lacks {', '.join(missing)}; it has {', '.join(header)}")
+    # The parser can count a record's fields only if it is not told to skip any.
+    reader = reader.options(columnNameOfCorruptRecord=_RAGGED, columnPruning=False)
+    text = reader.schema(columns.add(_RAGGED, "string")).csv(location)
     values = [
         typed(text[header[field.name]], field.dataType).alias(field.name)
         if field.name in header
         else F.lit(None).cast(field.dataType).alias(field.name)
         for field in fields
     ]
-    if order_column is None or order_column in header:
-        return text.select(values)
-
     lines = materialize(
         text.select(
             *values,
+            _RAGGED,
             F.struct("_metadata.file_path", "_metadata.file_block_start").alias("_split"),
             (F.monotonically_increasing_id() % _ROWS_PER_TASK).alias("_line"),
         )
     )
-    split_number = F.row_number().over(Window.orderBy("_split"))
-    splits = lines.select("_split").distinct().withColumn("_split_number", split_number)
-    order = F.col("_split_number") * _ROWS_PER_TASK + F.col("_line")
-    return lines.join(splits, "_split").withColumn(order_column, order).select(fields.names)
+    malformed = lines.where(F.isnotnull(_RAGGED)).select(
+        F.substring_index("_split.file_path", "/", -1).alias("file_name"),
+        F.btrim(_RAGGED, F.lit("\r\n")).alias("record"),
+    )
+    rows = lines.where(F.isnull(_RAGGED))
+    if order_column is not None and order_column not in header:
+        split_number = F.row_number().over(Window.orderBy("_split"))
+        splits = lines.select("_split").distinct().withColumn("_split_number", split_number)
+        order = F.col("_split_number") * _ROWS_PER_TASK + F.col("_line")
+        rows = rows.join(materialize(splits), "_split").withColumn(order_column, order)
+    return CsvContent(rows.select(fields.names), malformed)

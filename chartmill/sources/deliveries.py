@@ -8,11 +8,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from chartmill import files
 from chartmill.functions.parsing import csv_fields, csv_records, typed, unquoted
 from chartmill.operators.ranking import numbered
 from chartmill.scratch import materialize
 from chartmill.sources import schemas
 
+# A chart is some 10 KB. A file is held as one value, so a far larger one belongs in the feed.
+MAX_FILE_BYTES = 64 * 2**20
+REJECTED = "path string, reason string"
+
 _FILES_PER_MILLISECOND = 1_000_000
 
 
@@ -29,23 +34,44 @@ def read_delivery_table(spark: SparkSession, location: str) -> DataFrame:
 
 
 def read_delivery_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per CSV file below the folder: file_id, file_name and content.
+    """One row per CSV file below the folder, compressed or not: file_id, file_name and content.
 
     `file_id` follows the order of delivery: by modification time, then by path. It is made from
-    that time, so it stays the same when older files are cleared out of the folder.
+    that time, so it stays the same when older files are cleared out of the folder. Every other
+    file is listed by `rejected_deliveries`.
     """
-    reader = spark.read.options(recursiveFileLookup=True, pathGlobFilter="*.csv")
-    found = reader.load(folder, "binaryFile")
-    ties = numbered(found.select("modificationTime", "path"), ["modificationTime"], ["path"])
-    file_id = F.unix_millis("modificationTime") * _FILES_PER_MILLISECOND + F.col("position")
-    file_ids = materialize(ties.select("path", file_id.alias("file_id")))
-    return found.join(file_ids, "path").select(
-        "file_id",
-        F.substring_index("path", "/", -1).alias("file_name"),
-        F.col("content").cast("string"),
+    found = spark.read.text(folder, wholetext=True, recursiveFileLookup=True)
+    arrival = F.col("_metadata.file_modification_time").alias("arrival")
+    found = found.select("value", "_metadata.file_path", "_metadata.file_size", arrival)
+    found = materialize(found.where(_rejection("file_path", "file_size").isNull()))
+    ties = numbered(found.select("arrival", "file_path"), ["arrival"], ["file_path"])
+    file_id = F.unix_millis("arrival") * _FILES_PER_MILLISECOND + F.col("position")
+    file_ids = materialize(ties.select("file_path", file_id.alias("file_id")))
+    name = F.replace(F.substring_index("file_path", "/", -1), F.lit("+"), F.lit("%2B"))
+    return found.join(file_ids, "file_path").select(
+        "file_id", F.url_decode(name).alias("file_name"), F.col("value").alias("content")
     )
 
 
+def rejected_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """What lies below the folder but is not read, as `REJECTED`."""
+    listed = spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
+    refused = listed.select("path", _rejection("path", "length").alias("reason")).dropna()
+    # Spark's readers cannot see such names at all. Checksums and success marks are no deliveries.
+    hidden = [
+        (path, "name starts with _ or .")
+        for path in files.find(spark, folder, "[_.]*")
+        if not path.endswith((".crc", "/_SUCCESS"))
+    ]
+    return refused.union(spark.createDataFrame(hidden, REJECTED)) if hidden else refused
+
+
+def _rejection(path: str, size: str) -> Column:
+    """Why a file is not read; null if it is."""
+    is_csv = F.col(path).rlike(r"(?i:\.csv)(\.gz|\.bz2|\.deflate)?$")
+    return F.when(~is_csv, "not a CSV file").when(F.col(size) > MAX_FILE_BYTES, "too large")
+
+
 def typed_records(delivered_files: DataFrame) -> DataFrame:
     """The records that have as many fields as their header: file_id, record_no, feed columns.
 

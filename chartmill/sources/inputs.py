@@ -1,6 +1,7 @@
 """The raw inputs, found by name in one folder."""
 
 import json
+import logging
 from collections.abc import Sequence
 from functools import cached_property
 
@@ -8,10 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chartmill import files
 from chartmill.operators.cleaning import REQUIRED_COLUMNS
+from chartmill.operators.combining import no_rows
 from chartmill.operators.keywords import KeywordRules
-from chartmill.sources import schemas
-from chartmill.sources.csv_files import read_csv
-from chartmill.sources.deliveries import read_delivery_folder, read_delivery_table
+from chartmill.sources import deliveries, schemas
+from chartmill.sources.csv_files import MALFORMED, read_csv
+
+log = logging.getLogger(__name__)
 
 
 class Inputs:
@@ -26,6 +29,7 @@ class Inputs:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = str(folder).rstrip("/")
+        self._malformed: dict[str, DataFrame] = {}
 
     @cached_property
     def feed(self) -> DataFrame:
@@ -37,8 +41,22 @@ class Inputs:
         """Chart files that came after the feed, one row per file."""
         location = self.locate("feed_files", ".parquet", "")
         if location.endswith(".parquet"):
-            return read_delivery_table(self.spark, location)
-        return read_delivery_folder(self.spark, location)
+            return deliveries.read_delivery_table(self.spark, location)
+        if n_rejected := self.rejected_files.count():
+            log.warning("%d files in %s cannot be read as deliveries", n_rejected, location)
+        return deliveries.read_delivery_folder(self.spark, location)
+
+    @cached_property
+    def rejected_files(self) -> DataFrame:
+        """The files in the folder of deliveries that `delivered_files` lacks, and why."""
+        location = self.locate("feed_files", ".parquet", "")
+        if location.endswith(".parquet"):
+            return no_rows(self.spark, deliveries.REJECTED)
+        return deliveries.rejected_deliveries(self.spark, location)
+
+    def malformed_records(self, name: str) -> DataFrame:
+        """The records that were set aside when an input was opened as CSV."""
+        return self._malformed.get(name) or no_rows(self.spark, MALFORMED)
 
     @cached_property
     def catalogue(self) -> DataFrame:
@@ -57,7 +75,7 @@ class Inputs:
         try:
             return self._table("lookup_log", schemas.LOOKUP_LOG, "log_seq", ["artist_id"])
         except FileNotFoundError:
-            return self.spark.createDataFrame([], schemas.LOOKUP_LOG)
+            return no_rows(self.spark, schemas.LOOKUP_LOG)
 
     @cached_property
     def market_meta(self) -> DataFrame:
@@ -88,4 +106,8 @@ class Inputs:
         dialect_file, dialect = f"{location}.json", {}
         if files.exists(self.spark, dialect_file):
             dialect = json.loads(files.read_text(self.spark, dialect_file))
-        return read_csv(self.spark, location, schema, order_column, required, **dialect)
+        content = read_csv(self.spark, location, schema, order_column, required, **dialect)
+        if n_malformed := content.malformed.count():
+            log.warning("%d records of %s have a wrong number of fields", n_malformed, location)
+        self._malformed[name] = content.malformed
+        return content.rows

@@ -7,7 +7,7 @@ every table. Readers follow the newest manifest, so a job that fails or is stopp
     <root>/_manifests/00000002.json
     <root>/release=00000002-1a2b3c4d/table=fact_chart/year=2024/part-*.parquet
 
-Nothing is ever deleted. A store takes one writer at a time.
+A store takes one writer at a time. What an earlier run wrote is never deleted.
 """
 
 import json
@@ -19,15 +19,15 @@ from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from chartmill import files
 from chartmill.concurrency import run_together
+from chartmill.operators.combining import no_rows
 from chartmill.sources import csv_files
 
-_WRITE_OPTIONS = {"parquet": {"compression": "snappy"}, "csv": csv_files.WRITE_OPTIONS}
-_READ_OPTIONS = {"parquet": {}, "csv": csv_files.READ_OPTIONS}
+WRITE_OPTIONS = {"parquet": {"compression": "snappy"}, "csv": csv_files.WRITE_OPTIONS}
+READ_OPTIONS = {"parquet": {}, "csv": csv_files.READ_OPTIONS}
 
 
 @dataclass
@@ -75,9 +75,8 @@ class Release(Mapping[str, DataFrame]):
     def _read(self, table: Table) -> DataFrame:
         schema = StructType.fromJson(table.schema)
         if not table.folders:
-            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-            return self.spark.range(0).select(nulls)
-        reader = self.spark.read.schema(schema).options(**_READ_OPTIONS[table.file_format])
+            return no_rows(self.spark, schema)
+        reader = self.spark.read.schema(schema).options(**READ_OPTIONS[table.file_format])
         if table.partition_by:
             reader = reader.option("basePath", self.root)
         locations = [f"{self.root}/{folder}" for folder in table.folders]
@@ -95,6 +94,13 @@ class Draft(Release):
         self._file_format = file_format
         self._folder = f"release={self.number:08d}-{uuid4().hex[:8]}"
         self._writes: Counter[str] = Counter()
+        self.own_folder = files.NewPath(spark, f"{root}/{self._folder}")
+        self.own_manifest = files.NewPath(spark, f"{root}/_manifests/{self.number:08d}.json")
+
+    def is_used_by(self, release: Release) -> bool:
+        """Whether any table of a release has files that this draft wrote."""
+        own = f"{self.root}/{self._folder}/"
+        return any(place.startswith(own) for name in release for place in release.locations(name))
 
     def start_empty(self) -> None:
         """Carry none of the current tables over into this release."""
@@ -134,7 +140,7 @@ class Draft(Release):
         repeat = f".{self._writes[name]}" if self._writes[name] > 1 else ""
         folder = f"{self._folder}/table={name}{repeat}"
         location = f"{self.root}/{folder}"
-        options = _WRITE_OPTIONS[self._file_format]
+        options = WRITE_OPTIONS[self._file_format]
         rows.write.save(location, self._file_format, partitionBy=partition_by, **options)
         folders = [folder]
         if partition_by:
@@ -158,6 +164,7 @@ class Store:
         self.spark = spark
         self.root = str(root).rstrip("/")
         self._manifests = f"{self.root}/_manifests"
+        self._published: list[Draft] = []
 
     def current(self) -> Release:
         """The newest release; it has no tables if nothing was published yet."""
@@ -170,6 +177,19 @@ class Store:
         yield draft
         location = f"{self._manifests}/{draft.number:08d}.json"
         files.create_text(self.spark, location, json.dumps(draft.manifest()))
+        self._published.append(draft)
+
+    def discard_own_releases(self, keep: int) -> None:
+        """Delete the releases that this object published, once its last `keep` need nothing of them.
+
+        A job that publishes again and again calls this, so that its disk use stays level.
+        """
+        recent = self._published[-keep:]
+        for draft in self._published[:-keep]:
+            if not any(map(draft.is_used_by, recent)):
+                draft.own_manifest.discard()
+                draft.own_folder.discard()
+                self._published.remove(draft)
 
     def unused_folders(self) -> list[str]:
         """The folders that were replaced or never published, for a retention policy to clear away.

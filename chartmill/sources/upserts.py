@@ -49,3 +49,21 @@ def upsert(
     stored = draft[name].where(F.col(partition_by).isin(touched))
     rewritten = merged(stored, news, key, combine)
     return Rewritten(touched, draft.replace_partitions(name, rewritten, partition_by, touched))
+
+
+def exchange_rows(
+    draft: Draft, name: str, old: DataFrame, new: DataFrame, key: Sequence[str], partition_by: str
+) -> None:
+    """Put `new` in the place of the stored rows `old`, where a row may change its partition.
+
+    Rows that are in both cancel out, and only the partitions of the others are rewritten.
+    """
+    signed = old.withColumn("_sign", F.lit(-1)).unionByName(new.withColumn("_sign", F.lit(1)))
+    changes, seen = materialize_measured(
+        signed.groupBy(old.columns).agg(F.sum("_sign").alias("_sign")).where("_sign != 0"),
+        partitions=F.collect_set(partition_by),
+    )
+    stored = draft[name].where(F.col(partition_by).isin(seen["partitions"]))
+    arrivals = changes.where("_sign > 0").drop("_sign")
+    rewritten = arrivals.unionByName(stored.join(changes, list(key), "left_anti"))
+    draft.replace_partitions(name, rewritten, partition_by, seen["partitions"])

@@ -16,6 +16,8 @@ from chartmill.sources.store import Draft, Release, Store
 
 Update = Callable[[Draft, DataFrame], object]
 
+KEPT_RELEASES = 10
+
 # By default Spark passes over a file that arrives with a time stamp more than a week old.
 _ANY_AGE = "36500d"
 
@@ -33,12 +35,17 @@ def read_feed_stream(
 
 
 def follow(
-    stream: DataFrame, store: Store, update: Update, interval: str | None = None
+    stream: DataFrame,
+    store: Store,
+    update: Update,
+    interval: str | None = None,
+    kept_releases: int = KEPT_RELEASES,
 ) -> StreamingQuery:
     """Start applying the stream to the store: every `interval`, or else until it has caught up.
 
     The release that a batch produces records the batch's number. When Spark replays that batch
-    after a stop, it is recognized and passed over.
+    after a stop, it is recognized and passed over. Readers have `kept_releases` batches' time to
+    finish; after that the stream deletes the files that it wrote and has since replaced.
     """
     progress = f"{store.root}/_stream"
     if "last_batch_id" in store.current().notes and not exists(store.spark, progress):
@@ -49,6 +56,7 @@ def follow(
             with short_lived_scratch(), store.publish() as draft:
                 update(draft, batch)
                 draft.notes["last_batch_id"] = batch_id
+            store.discard_own_releases(kept_releases)
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.option("checkpointLocation", progress)

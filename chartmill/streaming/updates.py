@@ -8,6 +8,7 @@ of the track, and no later row withdraws it.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from chartmill.analytics.base import of_tracks
 from chartmill.analytics.overlap import count_overlap
 from chartmill.functions.dates import day_bit, month_key, week_start
 from chartmill.functions.measures import chart_points
@@ -15,7 +16,7 @@ from chartmill.model import GLOBAL_MARKET, GRAIN, MEASURES, STAY
 from chartmill.operators.cleaning import complete_rows, is_entry, out_of_range
 from chartmill.scratch import materialize, materialize_measured
 from chartmill.sources.store import Draft
-from chartmill.sources.upserts import Rewritten, merged, upsert
+from chartmill.sources.upserts import Rewritten, exchange_rows, upsert
 
 
 def clean_entries(draft: Draft, batch: DataFrame) -> Rewritten:
@@ -65,7 +66,8 @@ def track_reach(draft: Draft, batch: DataFrame) -> None:
     """`track_reach`: each track's markets, chart days, peak and debuts.
 
     It is summed up from `track_months`, which holds a month's days in a market as the bits of one
-    integer. A repeat sets a bit that is already set.
+    integer. A repeat sets a bit that is already set. A track is filed under the month in which it
+    was last seen, so a batch leaves alone the months whose tracks have all left the charts.
     """
     key = [*STAY, "month"]
     extremes = [
@@ -89,6 +91,7 @@ def track_reach(draft: Draft, batch: DataFrame) -> None:
                 *extremes,
                 F.min_by("market", F.struct("first_date", "market")).alias("first_market"),
                 F.min(global_date).alias("global_debut"),
+                month_key(F.max("last_date")).alias("month"),
             )
         )
 
@@ -98,20 +101,22 @@ def track_reach(draft: Draft, batch: DataFrame) -> None:
         {"days": day_bit(F.dayofmonth(day)), "first_date": day, "last_date": day}
     )
     upsert(draft, "track_months", seen, key, "month", by_month)
-    if "track_reach" in draft:
-        tracks = materialize(seen.select("track_id").distinct())
-        unaffected = draft["track_reach"].join(tracks, "track_id", "left_anti")
-        affected = by_track(draft["track_months"].join(tracks, "track_id", "left_semi"))
-        draft.replace("track_reach", affected.unionByName(unaffected))
-    else:
-        draft.replace("track_reach", by_track(draft["track_months"]))
+    if "track_reach" not in draft:
+        draft.replace("track_reach", by_track(draft["track_months"]), "month")
+        return
+    tracks = materialize(seen.groupBy("track_id").agg(F.min("first_date").alias("first_date")))
+    known = materialize(draft["track_reach"].join(tracks, "track_id", "left_semi"))
+    debuts = tracks.select("first_date").union(known.select("first_date"))
+    earliest = debuts.agg(month_key(F.min("first_date"))).first()[0]
+    history = of_tracks(draft["track_months"].where(F.col("month") >= earliest), tracks)
+    exchange_rows(draft, "track_reach", known, by_track(history), ["track_id"], "month")
 
 
 def chart_runs(draft: Draft, batch: DataFrame) -> None:
     """`chart_runs`: each track's unbroken stretches of days in a market. A late day can join two.
 
     A run is filed under the month in which it ends. Those that ended before the batch's earliest
-    day cannot change and are not read.
+    day cannot change and are not read, and only months in which a run changes are rewritten.
     """
     day = F.col("snapshot_date")
     days = _sightings(batch).groupBy(*STAY, day.alias("start_date"), day.alias("end_date"))
@@ -121,10 +126,10 @@ def chart_runs(draft: Draft, batch: DataFrame) -> None:
         return
     runs, seen = materialize_measured(runs, eve=month_key(F.date_sub(F.min("start_date"), 1)))
     if seen["eve"] is not None:
-        months = [month for month in draft.partitions("chart_runs") if month >= seen["eve"]]
-        stored = draft["chart_runs"].where(F.col("month").isin(months))
-        runs = merged(stored, runs, STAY, _join_touching)
-        draft.replace_partitions("chart_runs", runs, "month", months)
+        recent = draft["chart_runs"].where(F.col("month") >= seen["eve"])
+        known = materialize(recent.join(runs, list(STAY), "left_semi"))
+        joined = _join_touching(known.unionByName(runs))
+        exchange_rows(draft, "chart_runs", known, joined, [*STAY, "start_date"], "month")
 
 
 UPDATES = {

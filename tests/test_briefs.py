@@ -8,10 +8,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from chartmill import FeedCharts, Inputs, Store
+from chartmill.analytics import rankings
 from chartmill.plans.serving import narrate_markets
 from chartmill.queries.charts import market_brief, market_narratives
 from tests.awkward import MARKETS
-from tests.comparing import defined
+from tests.comparing import assert_same_rows, defined
 from tests.tables import feed_rows, write_tables
 
 FEED = feed_rows(
@@ -87,3 +88,22 @@ def test_texts_are_reused_until_the_facts_change(spark, folder, tmp_path):
     assert texts(folder, "third", against="IT") == ["first"] * 3 + ["third"]
     changed = write_tables(tmp_path / "changed", chart_feed=FEED[:3], market_meta=MARKETS)
     assert texts(changed, "fourth") == ["fourth"] * 3
+
+
+def test_a_second_call_compiles_no_chart_and_writes_nothing(spark, folder, tmp_path, monkeypatch):
+    store = str(tmp_path / "texts")
+    first = market_narratives(spark, folder, store)
+    monkeypatch.delattr(rankings, "weekly_chart")
+    assert_same_rows(market_narratives(spark, folder, store), first)
+    assert Store(spark, store).current().number == 1
+
+
+def test_missing_audio_is_stated_and_not_taken_for_a_mood(spark, tmp_path):
+    silent = {"track_id": "t2", "name": "Beta", "valence": None, "energy": None, "daily_rank": 2}
+    feed = feed_rows({"valence": Decimal("0.9")}, silent, {**silent, "country": None})
+    texts = market_narratives(spark, write_tables(tmp_path, chart_feed=feed)).collect()
+    texts = {(row.market, row.compared_with): row.narrative for row in texts}
+    assert texts["GL", None].endswith("Beta by Ada. Audio features are missing for this week.")
+    assert "upbeat (valence 0.90)" in texts["IT", None]
+    assert texts["IT", None].endswith("Audio features are missing for 1 of the titles.")
+    assert "its sound cannot be compared" in texts["IT", "GL"]

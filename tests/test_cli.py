@@ -2,7 +2,7 @@
 
 import pytest
 
-from chartmill import Store
+from chartmill import Store, Warehouse
 from chartmill.cli import main
 from chartmill.plans.publishing import control_totals
 from tests.comparing import assert_as_defined
@@ -23,15 +23,20 @@ def test_stage_by_stage_from_feed_to_dashboard(spark, run, awkward_folder, tmp_p
     assert "n_quarantined" in run("load", staging, normalized)
     assert "propagation_report" in run("enrich", awkward_folder, normalized)
     assert "load_signature" in run("build", awkward_folder, normalized, warehouse)
-    assert "table=fact_chart" in run("export", warehouse, export, "--file-format", "csv")
+    assert f"{export}/fact_chart" in run("export", warehouse, export, "--file-format", "csv")
     assert "widest_hit" in run("dashboard", warehouse, tmp_path / "extracts")
     assert "In week" in run("narrate", warehouse, tmp_path / "texts", "--against", "IT")
     assert "Twinland" in run("sql", warehouse, "SELECT * FROM dim_market WHERE market = 'IT'")
     sliced = run("analyse", "yearly_chart", warehouse, "--by-genre", "--where", "year=2023")
     assert "|2023|" in sliced and "|2024|" not in sliced and "macro_genre" in sliced
     assert "Italian" in run("analyse", "market_cards", warehouse, "--where", "market=IT")
+    compared = run("analyse", "compare_markets", warehouse, "IT", "Atlantis")
+    assert "IT|" in compared and "Atlantis|" in compared and "US|" not in compared
+    assert "the Pop chart" in run("narrate", warehouse, tmp_path / "texts", "--genre", "Pop")
+    run("sql", warehouse, "FROM fact_chart SELECT *", "--save-to", tmp_path / "facts")
+    assert spark.read.parquet(str(tmp_path / "facts")).count() > 50
     assert run("unused", warehouse).strip() == ""
-    totals = control_totals(Store(spark, export).current())
+    totals = control_totals(Warehouse.open(spark, export).tables)
     assert_as_defined(totals, awkward_folder, "refresh_and_publish")
 
 

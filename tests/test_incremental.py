@@ -51,6 +51,35 @@ def test_files_in_any_order_and_repeated_equal_a_full_rebuild(spark, awkward_fol
     assert_as_defined(outcomes, awkward_folder, "merge_feed_files")
 
 
+def test_after_a_merge_every_report_equals_that_of_a_full_build(spark, awkward_folder, tmp_path):
+    def build(inputs: Inputs, store: Store):
+        tables = normalized_tables(inputs)
+        return build_warehouse(tables, inputs.market_meta, inputs.genre_rules, store)
+
+    inputs, store = Inputs(spark, awkward_folder), Store(spark, tmp_path / "merged")
+    before = build(inputs, store)
+    incremental.start_from_feed(inputs, store)
+    merged = incremental.refresh_warehouse(inputs, store)
+    assert merged["signature"].first() != before["signature"].first()
+    assert merged["fact_report"].first().n_loaded == merged["fact_chart"].count()
+
+    inputs.feed = extended_feed(inputs.feed, typed_records(inputs.delivered_files))
+    for name, rebuilt in build(inputs, Store(spark, tmp_path / "rebuilt")).items():
+        assert_same_rows(merged[name], rebuilt)
+
+
+def test_an_applied_file_is_not_parsed_again(spark, awkward_folder, tmp_path, monkeypatch):
+    inputs = Inputs(spark, awkward_folder)
+    store, files = start(spark, inputs.feed, tmp_path), inputs.delivered_files
+    inputs.delivered_files = files.where("file_id != 4")
+    incremental.refresh_warehouse(inputs, store)
+
+    inputs.delivered_files, parse = files, Mock(wraps=typed_records)
+    monkeypatch.setattr(incremental, "typed_records", parse)
+    incremental.refresh_warehouse(inputs, store)
+    assert [file.file_id for file in parse.call_args.args[0].collect()] == [4]
+
+
 @pytest.mark.parametrize("tables", ["sample_folder", "empty_folder"])
 def test_control_totals_equal_those_of_a_full_rebuild(spark, request, tables):
     folder = request.getfixturevalue(tables)

@@ -57,8 +57,8 @@ def test_collaboration_groups_are_the_circles_of_the_credits(spark, request, tab
     assert values(groups, "artist_name", "group_name", "group_size") == expected
 
 
-@pytest.mark.parametrize(("sets_per_tile", "rows_per_block"), [(1000, 10**6), (7, 10**6), (7, 900)])
-def test_nearest_sets_are_exact_however_the_product_is_cut(spark, sets_per_tile, rows_per_block):
+@pytest.mark.parametrize(("sets_per_tile", "rows_per_tile"), [(1000, 10**6), (7, 10**6), (7, 900)])
+def test_nearest_sets_are_exact_however_the_product_is_cut(spark, sets_per_tile, rows_per_tile):
     random = Random(2)
     sizes = [3, 50, 2500] * 10
     sets = {f"s{n}": {0, *random.sample(range(9000), size)} for n, size in enumerate(sizes)}
@@ -72,7 +72,7 @@ def test_nearest_sets_are_exact_however_the_product_is_cut(spark, sets_per_tile,
 
     members = [(name, item) for name, items in sets.items() for item in items] * 2
     members = pairs_frame(spark, members, "owner", "thing")
-    found = nearest_sets(members, "owner", "thing", 3, sets_per_tile, rows_per_block)
+    found = nearest_sets(members, "owner", "thing", 3, sets_per_tile, rows_per_tile)
     assert set(map(tuple, found.collect())) == expected
 
 

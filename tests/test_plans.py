@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from chartmill import FeedCharts, Inputs, Store, Warehouse
-from chartmill.analytics import cubes, rankings, titles
+from chartmill.analytics import cubes, rankings
 from chartmill.cli import ANALYSES
 from chartmill.operators import cleaning, combining
 from chartmill.plans import publishing, serving
@@ -21,6 +21,7 @@ REQUIRED_ARGUMENTS = {
     "genre_week_best_titles": ["Pop"],
     "search_titles": ["ka"],
     "search_artists": ["ka"],
+    "compare_markets": [["GL", "NA"]],
 }
 
 
@@ -39,7 +40,7 @@ def plan_of(capsys, configure):
 def warehouse(spark, sample_folder, tmp_path_factory):
     inputs = Inputs(spark, sample_folder)
     star = star_tables(normalized_tables(inputs), inputs.market_meta, inputs.genre_rules)
-    return Warehouse(publishing.export_parquet(star, Store(spark, tmp_path_factory.mktemp("star"))))
+    return Warehouse(publishing.export_parquet(star, str(tmp_path_factory.mktemp("star"))))
 
 
 def test_cleaning_reads_few_columns_and_shuffles_once(spark, sample_folder, plan_of):
@@ -72,8 +73,9 @@ def test_no_analysis_multiplies_tables_or_calls_python_per_row(warehouse, plan_o
 
 
 def test_a_scope_reaches_the_scan_of_the_facts(warehouse, plan_of):
-    plan = plan_of(rankings.weekly_chart(warehouse.where(year=2024, market="GL")))
+    plan = plan_of(rankings.weighted_chart(warehouse.where(year=2024, week=1, market="GL")))
     assert re.search(r"PartitionFilters: \[.*\(year#\d+ = 2024\)", plan)
+    assert "EqualTo(week,1)" in plan
     assert "EqualTo(market,GL)" in plan and "daily_movement" not in plan
 
 
@@ -93,30 +95,11 @@ def test_top_lists_are_cut_before_their_shuffle(warehouse, plan_of):
     assert "TakeOrderedAndProject(limit=400" in plan_of(rankings.popular_tracks(warehouse))
 
 
-def test_a_hot_track_is_split_where_single_facts_meet_their_titles(warehouse, plan_of, configure):
-    configure(
-        {
-            **NO_BROADCASTS,
-            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
-            "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
-            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
-        }
-    )
-    facts = warehouse.tables["fact_chart"]
-    hot = F.when(F.col("daily_rank") % 2 == 0, facts.first().track_id).otherwise(F.col("track_id"))
-    skewed = Warehouse({**warehouse.tables, "fact_chart": facts.withColumn("track_id", hot)})
-    history = titles.rank_history(skewed)
-    history.collect()
-    assert "skew=true" in plan_of(history)
-
-
 def test_the_ways_taken_beyond_the_size_limits_give_the_same_chart(
     spark, awkward_folder, plan_of, configure, monkeypatch
 ):
     configure({**NO_BROADCASTS, "spark.sql.adaptive.coalescePartitions.enabled": "false"})
     monkeypatch.setattr(combining, "BROADCAST_LIMIT_BYTES", 0)
-    monkeypatch.setattr(cleaning, "ORDINARY_CHART_ROWS", 1)
-    monkeypatch.setattr(rankings, "ORDINARY_MARKET_FACTS", 1)
     chart = rankings.weekly_chart(FeedCharts(Inputs(spark, awkward_folder)))
     assert "_part" in plan_of(chart)
     assert_as_defined(chart, awkward_folder, "weekly_chart")

@@ -1,6 +1,7 @@
 """Reading inputs in their text forms, and writing CSV that loses nothing."""
 
 import csv
+import gzip
 import io
 import json
 import os
@@ -14,6 +15,8 @@ from pyspark.sql import functions as F
 
 from chartmill import Inputs, Store
 from chartmill.functions.parsing import NULL_TOKENS
+from chartmill.plans.intake import ingest_deliveries
+from chartmill.plans.staging import stage_feed
 from chartmill.queries import enrichment, loading, overlap
 from chartmill.sources import deliveries
 from tests.awkward import TEXTS, awkward_tables
@@ -111,6 +114,36 @@ def test_file_ids_break_ties_by_name_and_outlast_older_files(spark, tmp_path):
     assert cleared.items() < whole.items()
 
 
+def test_every_delivered_file_is_read_or_reported(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(deliveries, "MAX_FILE_BYTES", 100)
+    chart = "track_id\nt1\n"
+    contents = dict.fromkeys(["a +%.csv", "b.CSV", "_d.csv", "e.txt"], chart) | {"f.csv": chart * 20}
+    deliver(tmp_path, [{"file_id": 1, "file_name": k, "content": v} for k, v in contents.items()])
+    (tmp_path / "feed_files" / "c.csv.gz").write_bytes(gzip.compress(chart.encode()))
+    inputs = Inputs(spark, tmp_path)
+    stored = ingest_deliveries(inputs, Store(spark, tmp_path / "store"))
+    read = values(inputs.delivered_files, "file_name", "content")
+    assert read == dict.fromkeys(["a +%.csv", "b.CSV", "c.csv.gz"], chart)
+    assert stored["records"].count() == 3
+    assert {Path(path).name: reason for path, reason in stored["rejected_files"].collect()} == {
+        "_d.csv": "name starts with _ or .",
+        "e.txt": "not a CSV file",
+        "f.csv": "too large",
+    }
+
+
+@pytest.mark.parametrize("multi_line", [True, False])
+def test_feed_records_with_a_wrong_number_of_fields_are_set_aside(spark, tmp_path, multi_line):
+    good = ["track_id,snapshot_date,name,artists,country,daily_rank", "t1,2024-01-01,Hi,Ada,,3"]
+    ragged = ["t1,2024-01-01,Hello, World,Ada,IT,3", "t1,2024-01-01,Hi,Ada"]
+    (tmp_path / "chart_feed.csv").write_text("\n".join(good + ragged) + "\n")
+    (tmp_path / "chart_feed.csv.json").write_text(json.dumps({"multi_line": multi_line}))
+    staged = stage_feed(Inputs(spark, tmp_path), Store(spark, tmp_path / "store"))
+    assert values(staged["chart_rows"], "market", "daily_rank") == {"GL": 3}
+    set_aside = values(staged["malformed_records"], "record", "file_name")
+    assert set_aside == dict.fromkeys(ragged, "chart_feed.csv")
+
+
 @pytest.fixture(scope="module")
 def text_folder(sample_folder, tmp_path_factory) -> str:
     """The sample inputs as CSV with a byte-order mark and no order column, and as JSON lines."""

@@ -9,7 +9,7 @@ from pyspark.errors import StreamingQueryException
 
 from chartmill import Store, files
 from chartmill.streaming import updates
-from chartmill.streaming.feed import catch_up, read_feed_stream
+from chartmill.streaming.feed import catch_up, follow, read_feed_stream
 from tests.comparing import assert_as_defined
 from tests.tables import arrow_table, feed_rows, values
 
@@ -103,3 +103,25 @@ def test_a_late_day_joins_two_runs_across_a_month(arrivals):
     runs = arrivals.catch_up(updates.chart_runs)["chart_runs"]
     spans = values(runs, "start_date", "end_date", "n_days", "best_rank")
     assert spans == {days[0]: (days[2], 4, 3)}
+
+
+@pytest.mark.parametrize("table", ["chart_runs", "track_reach"])
+def test_a_late_row_rewrites_only_the_month_that_holds_its_key(arrivals, table):
+    arrivals.drop_rows(*[{"track_id": f"t{n}", "snapshot_date": date(2024, n, 9)} for n in (1, 2, 3)])
+    before = arrivals.catch_up(updates.UPDATES[table])
+    arrivals.drop_rows({"track_id": "t1", "snapshot_date": date(2024, 1, 8)})
+    after = arrivals.catch_up(updates.UPDATES[table])
+    rewritten = set(after.locations(table)) - set(before.locations(table))
+    assert [location.rpartition("/")[2] for location in rewritten] == ["month=202401"]
+    assert after[table].count() == 3
+
+
+def test_a_long_stream_keeps_only_the_files_that_recent_releases_need(arrivals, tmp_path):
+    arrivals.drop_rows({"snapshot_date": date(2023, 6, 1)})
+    for number in range(7):
+        arrivals.drop_rows({"row_seq": number})
+    stream = read_feed_stream(arrivals.spark, str(arrivals.feed), files_per_batch=1)
+    follow(stream, arrivals.store, updates.clean_entries, kept_releases=2).awaitTermination()
+    assert len(list((tmp_path / "store").glob("release=*"))) == 3
+    entries = arrivals.store.current()["clean_entries"]
+    assert values(entries, "month", "n_versions") == {202305: 1, 202401: 7}

@@ -1,11 +1,11 @@
 """The full refresh: what it stores, how it fails, and that analyses agree on its warehouse."""
 
-from unittest.mock import Mock
+from unittest.mock import DEFAULT, Mock
 
 import pytest
 from pyspark.sql import functions as F
 
-from chartmill import FeedCharts, Inputs, Store, Warehouse, refresh
+from chartmill import FeedCharts, Inputs, Store, Warehouse, files, refresh
 from chartmill.analytics import (
     artists,
     best_titles,
@@ -16,7 +16,11 @@ from chartmill.analytics import (
     sound,
     titles,
 )
+from chartmill.functions.ids import hashed_key
+from chartmill.operators import keys
+from chartmill.operators.combining import stacked
 from chartmill.operators.constraints import IntegrityError
+from chartmill.operators.star_rules import check_star_rules
 from chartmill.plans import enrichment, publishing
 from chartmill.plans.loading import NORMALIZED_TABLES, load_normalized
 from chartmill.plans.warehouse import STAR_TABLES, build_warehouse
@@ -90,17 +94,62 @@ def test_stored_tables_match_their_definitions(spark, output, awkward_folder, st
 
 @pytest.mark.parametrize("export", ["export_parquet", "export_csv"])
 def test_exports_keep_all_values_and_types(spark, output, stored, export):
-    exported = Store(spark, output / export).current()
+    exported = Warehouse.open(spark, output / export).tables
     for table in STAR_TABLES:
         assert_same_rows(exported[table], stored.tables[table])
 
 
-@pytest.mark.parametrize("export", [publishing.export_parquet, publishing.export_csv])
-def test_an_export_replaces_the_one_before(spark, stored, tmp_path, export):
-    target, one_year = Store(spark, tmp_path), stored.tables["fact_chart"].where("year = 2023")
-    export(stored.tables, target)
-    export({**stored.tables, "fact_chart": one_year}, target)
-    assert_same_rows(Warehouse.open(spark, tmp_path).tables["fact_chart"], one_year)
+@pytest.mark.parametrize("file_format", ["parquet", "csv"])
+def test_an_export_replaces_the_one_before(spark, stored, tmp_path, monkeypatch, file_format):
+    export, facts = getattr(publishing, f"export_{file_format}"), stored.tables["fact_chart"]
+    smaller = {**stored.tables, "fact_chart": facts.where("year = 2023")}
+
+    def rows_for_a_plain_reader() -> int:
+        return run_sql(tmp_path, f"FROM '{tmp_path}/fact_chart/**/*.{file_format}'").num_rows
+
+    export(stored.tables, tmp_path)
+    stop = Mock(side_effect=[DEFAULT, DEFAULT, DEFAULT, OSError("stopped")], wraps=files.move)
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
+        patch.setattr(files, "move", stop)
+        export(smaller, tmp_path)
+    assert rows_for_a_plain_reader() == facts.count()
+    with pytest.raises(ValueError, match="different exports"):
+        Warehouse.open(spark, tmp_path)
+
+    export(smaller, tmp_path)
+    assert rows_for_a_plain_reader() == smaller["fact_chart"].count()
+    assert_same_rows(Warehouse.open(spark, tmp_path).tables["fact_chart"], smaller["fact_chart"])
+
+
+def test_an_export_leaves_other_peoples_folders_alone(stored, tmp_path):
+    (tmp_path / "dim_track").mkdir()
+    with pytest.raises(FileExistsError, match="dim_track"):
+        publishing.export_csv(stored.tables, tmp_path)
+    assert [path.name for path in tmp_path.iterdir()] == ["dim_track"]
+
+
+def test_every_star_rule_can_be_broken(stored):
+    def damaged(rows):
+        texts = {name: F.lit("x" * 501) for name, kind in rows.dtypes if kind == "string"}
+        numbers = [name for name, kind in rows.dtypes if kind == "int" or "decimal" in kind]
+        variants = [dict.fromkeys(numbers, F.lit(value)) | texts for value in (-1, 0)]
+        variants.append(dict.fromkeys(rows.columns, F.lit(None)))
+        return stacked(rows.withColumns(variant) for variant in variants)
+
+    checks = check_star_rules({name: damaged(stored.tables[name]) for name in STAR_TABLES}).collect()
+    assert [check.rule_name for check in checks if not check.n_violations] == []
+    assert len(checks) == stored.tables["rule_checks"].count()
+    assert stored.tables["rule_checks"].where("is_binding AND n_violations > 0").isEmpty()
+
+
+def test_colliding_hashes_still_give_distinct_keys(
+    spark, output, awkward_folder, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(keys, "hashed_key", lambda member: hashed_key(member) % 512)
+    inputs, tables = Inputs(spark, awkward_folder), Store(spark, output / "normalized").current()
+    built = build_warehouse(tables, inputs.market_meta, inputs.genre_rules, Store(spark, tmp_path))
+    assert built.notes["moved_keys"]
+    assert_as_defined(publishing.described_facts(built), awkward_folder, "export_warehouse_parquet")
 
 
 def test_quarantined_rows_carry_their_reasons(spark, output):

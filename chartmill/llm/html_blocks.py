@@ -1,4 +1,4 @@
-"""Flattening a web page into blocks of text, each with the features that tell article from clutter."""
+"""Flattening a web page into blocks of text, with the features that tell article from clutter."""
 
 import re
 from collections import Counter
@@ -12,7 +12,7 @@ INLINE_TAGS = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd mark nobr picture q "
     "rp rt ruby s samp small source span strike strong sub sup time tt u var wbr".split()
 )
-VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 # Elements that hold no markup, and elements that hold nothing for a reader.
 RAW_TAGS = frozenset("iframe noembed noframes script style textarea title".split())
 UNSEEN_TAGS = frozenset("audio button canvas noscript object select svg template video".split())
@@ -22,8 +22,8 @@ FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
 FURNITURE_NAMES = frozenset(
     "ad ads advert advertisement advertising alert banner breadcrumb breadcrumbs comment comments "
     "complementary consent contentinfo cookie cookies copyright dialog foot footer header masthead "
-    "menu modal nav navbar navigation newsletter notice pagination popup promo related replies reply "
-    "share side sidebar signup social sponsor sponsored subscribe widget".split()
+    "menu modal nav navbar navigation newsletter notice pagination popup promo related replies "
+    "reply share side sidebar signup social sponsor sponsored subscribe widget".split()
 )
 # A class such as "has-sidebar" or "tag-social" describes its element rather than naming it.
 _QUALIFIERS = ("has", "no", "with", "without", "tag", "category")
@@ -37,6 +37,7 @@ _MARKUP = re.compile(
     r"""|<!--.*?(?:-->|\Z)|<[!?/][^>]*>?""",
     re.DOTALL,
 )
+_ANOTHER_BREAK = re.compile(r"\s*<br\b", re.IGNORECASE)
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -62,7 +63,8 @@ class Place(NamedTuple):
     block_tag: str = ""
     in_link: bool = False
     unseen: bool = False
-    in_furniture: bool = False
+    # The names and elements around the place that mark it as furniture.
+    furniture: frozenset[str] = frozenset()
     # How plainly the place is called the article: 3 <article>, 2 <main>, 1 by a name, 0 not at all.
     article_mark: int = 0
 
@@ -80,7 +82,8 @@ class Block:
 def blocks_of(html: str) -> list[Block]:
     """The visible blocks of a page in order. Unclosed, stray and cut-off tags are tolerated.
 
-    Character references are decoded, and all white space, `<br>` included, becomes single spaces.
+    Character references are decoded and all white space becomes single spaces. One `<br>` is such
+    a space; two in a row end the block.
     """
     blocks, pieces = [], []
     places, n_open, done = [Place()], Counter(), 0
@@ -107,7 +110,7 @@ def blocks_of(html: str) -> list[Block]:
         if not markup or not markup["tag"]:
             continue
         tag, attributes = markup["tag"].lower(), markup["attributes"]
-        if tag == "br":
+        if tag == "br" and not _ANOTHER_BREAK.match(html, done):
             pieces.append((" ", places[-1]))
         elif pieces and not (tag in INLINE_TAGS or tag in RAW_TAGS or tag in UNSEEN_TAGS):
             if not places[-1].unseen:
@@ -129,7 +132,7 @@ def blocks_of(html: str) -> list[Block]:
 def features_of(blocks: list[Block]) -> list[tuple[float, ...]]:
     """The `FEATURES` of each block of one page. Beyond its ends lie blocks without words."""
     shallow = [(0, 0.0), *((block.n_words, block.link_density) for block in blocks), (0, 0.0)]
-    plainest = max((b.place.article_mark for b in blocks if not b.place.in_furniture), default=0)
+    plainest = max((b.place.article_mark for b in blocks if not b.place.furniture), default=0)
     return [
         (
             *own,
@@ -137,7 +140,7 @@ def features_of(blocks: list[Block]) -> list[tuple[float, ...]]:
             *following,
             block.place.block_tag in _HEADINGS,
             block.place.block_tag in _PROSE_TAGS,
-            block.place.in_furniture,
+            bool(block.place.furniture),
             block.place.article_mark >= plainest > 0,
             block.place.article_mark < plainest,
         )
@@ -148,17 +151,23 @@ def features_of(blocks: list[Block]) -> list[tuple[float, ...]]:
 def _entered(outer: Place, tag: str, attributes: str) -> Place:
     """The place inside an element."""
     names, hidden, links = _described(attributes if tag not in ("html", "body") else "")
-    mark = 3 if tag == "article" else 2 if tag == "main" else int(not ARTICLE_NAMES.isdisjoint(names))
-    furniture = (FURNITURE_NAMES & names) | (FURNITURE_TAGS & {tag})
-    # The header of an article holds its headline, and some sites put the whole page in a form.
-    if outer.article_mark == 3 or mark:
-        furniture -= {"header"}
+    mark = {"article": 3, "main": 2}.get(tag, int(not ARTICLE_NAMES.isdisjoint(names)))
+    own = (FURNITURE_NAMES & names) | (FURNITURE_TAGS & {tag})
+    # The header of an article holds its headline.
+    furniture = outer.furniture | (own - {"header"} if mark or outer.article_mark == 3 else own)
+    if tag == "main":
+        furniture = frozenset()
+    elif tag == "article" and outer.article_mark == 3:
+        furniture |= {"comment"}
+    elif mark:
+        # Some sites put the whole page in a form.
+        furniture -= {"form"}
     return Place(
         tag,
         outer.block_tag if tag in INLINE_TAGS else tag,
         outer.in_link or (tag == "a" and links),
         outer.unseen or hidden or tag in UNSEEN_TAGS,
-        tag != "main" and (outer.in_furniture or bool(furniture)),
+        furniture,
         max(outer.article_mark, 0 if tag in INLINE_TAGS else mark),
     )
 

@@ -52,7 +52,9 @@ class BlockTree:
 
         def read() -> BlockTree | bool:
             feature, threshold, verdict = next(nodes).groups()
-            return verdict == "1.0" if verdict else cls(int(feature), float(threshold), read(), read())
+            if verdict:
+                return verdict == "1.0"
+            return cls(int(feature), float(threshold), read(), read())
 
         root = read()
         return root if isinstance(root, cls) else cls(0, 0.0, root, root)
@@ -100,7 +102,7 @@ def labelled_blocks(spark: SparkSession) -> DataFrame:
     for rows, scale in product(layouts, _WORD_SCALES):
         named = [_block_of(row, scale) for row in rows]
         half_named = [replace(b, place=b.place._replace(article_mark=0)) for b in named]
-        unnamed = [replace(b, place=b.place._replace(in_furniture=False)) for b in half_named]
+        unnamed = [replace(b, place=b.place._replace(furniture=frozenset())) for b in half_named]
         # Most pages name their parts, and the weights say so.
         for blocks, weight in ((named, 20.0), (half_named, 1.0), (unnamed, 1.0)):
             examples += [
@@ -115,7 +117,7 @@ def _block_of(row: dict[str, str], scale: float) -> Block:
     """A block of the table. An inset is furniture within the article, such as an advert."""
     place = Place(
         block_tag=row["tag"],
-        in_furniture=row["part"] in ("furniture", "inset"),
+        furniture=frozenset({row["part"]} & {"furniture", "inset"}),
         article_mark=int(row["part"] in ("article", "inset")),
     )
     return Block("", math.ceil(int(row["words"]) * scale), float(row["link_density"]), place)

@@ -43,6 +43,8 @@ def article_lines(page: str) -> list[str]:
         f"<div class='cookie-notice'>{PROSE}</div>{MENU}<div>{STORY}</div><form>Sign up</form>",
         f"<article>{STORY}<div class=ad>Buy now</div>{MENU}<aside>{PROSE}</aside></article>",
         f"<form><nav>{MENU}</nav><main>{STORY}<p hidden>No</p><button>Like</button></main></form>",
+        f"<form><article>{STORY}<article><p>{PROSE}</article></article></form>",
+        f"<div id=story>Ice &amp; ferries<br> <BR/>{PROSE}<br><br>Yes.<p>See the<br>map too.</div>",
         f"<ARTICLE><header>{STORY}</header><script>'</p><p>no'</script><!-- <p>no --><a href='",
     ],
 )

@@ -17,7 +17,7 @@ from chartmill.llm.workers import with_computed
 KINDS = ("assign", "access", "hex")
 MIN_ASSIGNED_CHARACTERS = 12
 # What may be decoded from one text beyond `DECODED_PER_BYTE` times its size. It stops zip bombs.
-MAX_DECODED_BYTES, DECODED_PER_BYTE = 32 * 2**20, 64
+MAX_DECODED_BYTES, DECODED_PER_BYTE = 8 * 2**20, 32
 
 _KEYWORD_STEMS = (b"passw", b"secret", b"token", b"key")
 _ASSIGN = re.compile(
@@ -54,7 +54,7 @@ def scan_secrets(
     then kind. A secret in plain sight has no encodings. For one beneath URL or Unicode escapes,
     UTF-16, base64 or compression, nested to any depth, the span covers the text that encodes it.
 
-    A text that unpacks to more than `max_decoded_bytes` plus 64 times its size keeps what was found
+    A text that unpacks to more than `max_decoded_bytes` plus 32 times its size keeps what was found
     until then and is marked as not `fully_decoded`, so that it can be set aside. A null or empty
     text has no secrets, and repeated rows are each scanned. Nothing is shuffled.
     """
@@ -84,7 +84,8 @@ def find_secrets(text: bytes, max_decoded_bytes: int) -> tuple[list[Secret], boo
             if identity not in seen:
                 seen.add(identity)
                 worklist.append(inner)
-                allowance -= len(inner.content)
+                if (allowance := allowance - len(inner.content)) < 0:
+                    break
     return _in_code_points(text, found), allowance >= 0
 
 

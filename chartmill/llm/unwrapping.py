@@ -20,7 +20,8 @@ _ESCAPE = re.compile(
     rb"|(?P<unicode>\\u[0-9A-Fa-f]{4}|\\U[0-9A-Fa-f]{8}|\\x[0-9A-Fa-f]{2}|\\u\{[0-9A-Fa-f]{1,6}\}"
     rb"|%u[0-9A-Fa-f]{4}|&#[xX][0-9A-Fa-f]{1,6};|&#[0-9]{1,7};"
     # Full-width ASCII, then zero-width characters, the byte-order mark and the soft hyphen.
-    rb"|\xef\xbc[\x81-\xbf]|\xef\xbd[\x80-\x9e]|\xe2\x80[\x8b-\x8d]|\xe2\x81\xa0|\xef\xbb\xbf|\xc2\xad)"
+    rb"|\xef\xbc[\x81-\xbf]|\xef\xbd[\x80-\x9e]"
+    rb"|\xe2\x80[\x8b-\x8d]|\xe2\x81\xa0|\xef\xbb\xbf|\xc2\xad)"
 )
 _ESCAPE_SIGNS = (b"%", b"\\", b"&#", b"\xef", b"\xe2\x80", b"\xe2\x81\xa0", b"\xc2\xad")
 _UTF16 = re.compile(rb"(?:[\x09-\x7e]\x00){8,}[\x09-\x7e]?")

@@ -4,6 +4,7 @@ import io
 import zipfile
 from collections.abc import Callable, Iterator, Sequence
 from pathlib import Path
+from uuid import uuid4
 from weakref import WeakSet
 
 import numpy as np
@@ -38,7 +39,7 @@ def prepare_workers(spark: SparkSession) -> None:
     with zipfile.ZipFile(content, "w") as archive:
         for source in package.rglob("*.py"):
             archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
-    location = f"{scratch_folder(spark)}/{package.name}-workers.zip"
+    location = f"{scratch_folder(spark)}/{package.name}-{uuid4().hex}.zip"
     create_bytes(spark, location, content.getvalue())
     context.addPyFile(location)
     _shipped_to.add(context)

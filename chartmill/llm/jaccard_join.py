@@ -37,7 +37,7 @@ _LEAST_WEIGHT = 256
 _COLUMNS_AT_ONCE = 4096
 
 _SETS = (
-    f"document {DOCUMENT_KEY}, size int, prefix_group long, item string,"
+    f"document {DOCUMENT_KEY}, copies long, size int, prefix_group long, item string,"
     "n_probed int, n_indexed int, shared array<long>"
 )
 
@@ -51,7 +51,7 @@ def jaccard_classes(
     shard_bytes: int = SHARD_BYTES,
     block_shingles: int = BLOCK_SHINGLES,
 ) -> DataFrame:
-    """One row per input row: `doc_id`, `n_shingles`, `component_id` and `n_links`; nothing else.
+    """Add `n_shingles`, `component_id` and `n_links`.
 
     Words are parted by ASCII white space, with A to Z lower-cased. A document's set holds its
     distinct runs of `shingle_words`; with fewer words, the whole sequence. Two rows are linked if
@@ -61,18 +61,17 @@ def jaccard_classes(
     A null or blank text has an empty set and no links. Repeated rows link with each other. A row
     without an id links like any other; `component_id` is null only if no row in reach has an id.
     """
-    classes = _classes(
-        Shards(documents, id_column, text_column, shard_bytes),
-        shingle_words,
-        min_percent,
-        block_shingles,
-    )
-    return classes.select(
-        id_of(F.col("document")).alias("doc_id"),
+    shards = Shards(documents, id_column, text_column, shard_bytes)
+    key = unused_name(documents, "document")
+    classes = _classes(shards, shingle_words, min_percent, block_shingles).select(
+        F.col("document").alias(key),
         F.col("size").cast("long").alias("n_shingles"),
         id_of(F.col("leader")).alias("component_id"),
         "n_links",
     )
+    own = other_columns(documents, classes.columns)
+    keyed = documents.select(*own, document_key(id_column, text_column).alias(key))
+    return keyed.join(classes, key).drop(key)
 
 
 def drop_near_duplicates(
@@ -94,15 +93,15 @@ def drop_near_duplicates(
     copies = Window.partitionBy(key).orderBy(F.to_json(F.struct(*others)))
     return (
         documents.withColumn(key, document_key(id_column, text_column))
-        .join(followers.toDF(key), key, "left_anti")
         .withColumn(number, F.row_number().over(copies))
         .where(F.col(number) == 1)
+        .join(followers.toDF(key), key, "left_anti")
         .drop(key, number)
     )
 
 
 def _classes(shards: Shards, shingle_words: int, percent: int, block_shingles: int) -> DataFrame:
-    """Each row's `document`, `size`, `n_links` and `leader`, the first document of its class."""
+    """Each distinct `document`, its `size` and `n_links`, and the `leader` of its class."""
     if not 0 < percent <= 100:
         raise ValueError("The similarity threshold must be from 1 to 100 percent.")
     sets = settle(_ordered_sets(shards, shingle_words, percent))
@@ -111,7 +110,7 @@ def _classes(shards: Shards, shingle_words: int, percent: int, block_shingles: i
         sets.where(F.col("item").isNotNull())
         .groupBy("item")
         .agg(
-            F.count("*").alias("copies"),
+            F.sum("copies").alias("copies"),
             F.min("document").alias("first"),
             *[F.first(name).alias(name) for name in alike],
         )
@@ -137,7 +136,7 @@ def _classes(shards: Shards, shingle_words: int, percent: int, block_shingles: i
 
 
 def _ordered_sets(shards: Shards, shingle_words: int, percent: int) -> DataFrame:
-    """Each row's set size and, if it can have a partner, its `shared` shingles, rarest first.
+    """Each document's set size and, if it can have a partner, its `shared` shingles, rarest first.
 
     Of those, `n_probed` lie in the prefix that must meet that of a smaller set, and `n_indexed` in
     the shorter prefix that must meet that of a larger one.
@@ -163,7 +162,7 @@ def _ordered_sets(shards: Shards, shingle_words: int, percent: int) -> DataFrame
             groups[row] = xxhash.xxh3_64_intdigest(own[: n_probed[row]], int(size[row])) >> 1
             items[row] = xxhash.xxh3_128_hexdigest(own, int(size[row]))
         sets = list_array(shared, offsets)
-        return shard["document"], size, groups, items, n_probed, n_indexed, sets
+        return shard["document"], shard["copies"], size, groups, items, n_probed, n_indexed, sets
 
     counts = shards.count_hashes(lambda shard: shingle_sets(shard["text"], shingle_words)[0])
     return shards.apply(sort_sets, _SETS, counts)

@@ -146,7 +146,8 @@ def html_extraction(spark: SparkSession, folder: str) -> DataFrame:
 def jaccard_join(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's class and links among those that share 85% of their four-word shingles."""
     documents = read_table(spark, folder, "documents")
-    return jaccard_classes(documents, shingle_words=4, min_percent=85)
+    classes = jaccard_classes(documents, shingle_words=4, min_percent=85)
+    return classes.select("doc_id", "n_shingles", "component_id", "n_links")
 
 
 def line_dedup(spark: SparkSession, folder: str) -> DataFrame:

@@ -22,8 +22,11 @@ from pyspark.sql.types import StructType
 from chartmill.llm.arrays import Texts, binary_array, run_heads
 from chartmill.llm.columns import document_key, text_of
 from chartmill.llm.workers import prepare_workers, table_of
+from chartmill.operators.combining import broadcast_if_small
+from chartmill.scratch import materialize
 
 SHARD_BYTES = 4 * 2**20
+_KEY_BYTES = 64
 
 # Arrays of equal length, by name, and the NumPy type of each.
 Fields = dict[str, np.ndarray]
@@ -36,7 +39,8 @@ _MOST = np.iinfo(np.uint8).max
 class Shards:
     """The documents of a table, dealt by a hash of their key into groups of about `shard_bytes`.
 
-    Functions get a shard as an Arrow table of `document` (a `document_key`) and `text`.
+    Functions get a shard as an Arrow table with one row per distinct `document` (a `document_key`),
+    in the order of those keys. It also has the `text` and the number of `copies` of the row.
     """
 
     def __init__(
@@ -46,10 +50,22 @@ class Shards:
         prepare_workers(spark)
         key = document_key(id_column, text_column)
         texts = documents.select(key.alias("document"), text_of(text_column).alias("text"))
-        # Every row is charged for its key, so that empty texts fill shards too.
-        n_bytes = texts.agg(F.sum(F.octet_length("text") + 32)).first()[0] or 0
-        self.count = max(1 + n_bytes // shard_bytes, spark.sparkContext.defaultParallelism)
-        self._rows = texts.withColumn("shard", F.pmod(F.xxhash64("document"), F.lit(self.count)))
+        copies = F.count("*").alias("copies")
+        sizes = texts.groupBy("document").agg(
+            copies, F.max(F.octet_length("text") + _KEY_BYTES).alias("size")
+        )
+        # A row that is repeated often enough to flood its shard is collapsed before it is dealt.
+        is_flood = (F.col("copies") > 1) & (F.col("copies") * F.col("size") > shard_bytes)
+        dealt_bytes = F.when(is_flood, 1).otherwise(F.col("copies")) * F.col("size")
+        n_bytes, n_floods = sizes.agg(F.sum(dealt_bytes), F.count_if(is_flood)).first()
+        rows = texts.withColumn("copies", F.lit(1).cast("long"))
+        if n_floods:
+            floods = materialize(sizes.where(is_flood).select("document"))
+            floods = broadcast_if_small(floods, n_floods * _KEY_BYTES)
+            once = texts.join(floods, "document", "left_semi").groupBy(texts.columns).agg(copies)
+            rows = rows.join(floods, "document", "left_anti").union(materialize(once))
+        self.count = max(1 + (n_bytes or 0) // shard_bytes, spark.sparkContext.defaultParallelism)
+        self._rows = rows.withColumn("shard", F.pmod(F.xxhash64("document"), F.lit(self.count)))
 
     def ask(
         self,
@@ -109,13 +125,17 @@ class Shards:
         return self.ask(questions, _COUNTS, answers, _COUNTS)
 
     def _grouped(self, compute: Callable, schema: str, answers: DataFrame | None) -> DataFrame:
+        def alone(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
+            return compute(key[0].as_py(), _distinct_in_order(rows))
+
+        def answered(key: tuple[pa.Scalar, ...], rows: pa.Table, replies: pa.Table) -> pa.Table:
+            return compute(key[0].as_py(), _distinct_in_order(rows), replies)
+
         # Every use shuffles the same plan, so Spark moves the text only once.
         shards = self._rows.toDF(*self._rows.columns).groupBy("shard")
         if answers is None:
-            return shards.applyInArrow(lambda key, rows: compute(key[0].as_py(), rows), schema)
-        return shards.cogroup(answers.groupBy("shard")).applyInArrow(
-            lambda key, rows, replies: compute(key[0].as_py(), rows, replies), schema
-        )
+            return shards.applyInArrow(alone, schema)
+        return shards.cogroup(answers.groupBy("shard")).applyInArrow(answered, schema)
 
 
 def frequencies(hashes: np.ndarray, answers: pa.Table, n_buckets: int) -> np.ndarray:
@@ -140,6 +160,15 @@ def unpack(packed: pa.Table, layout: Layout) -> Fields:
     return {name: Texts.of(packed[name]).data.view(kind) for name, kind in layout.items()}
 
 
+def _distinct_in_order(rows: pa.Table) -> pa.Table:
+    """The same table however the rows arrive, so that a position in it holds from step to step."""
+    parts = [part.to_numpy() for part in rows["document"].flatten()]
+    order = np.lexsort(parts[::-1])
+    heads = np.flatnonzero(run_heads(*(part[order] for part in parts)))
+    copies = np.add.reduceat(rows["copies"].to_numpy()[order], heads)
+    return rows.select(["document", "text"]).take(order[heads]).append_column("copies", [copies])
+
+
 def _slots(hashes: np.ndarray, n_buckets: int) -> np.ndarray:
     return bucket_of(hashes, n_buckets) << 32 | hashes.astype(np.uint32)
 

@@ -76,12 +76,12 @@ def _repeated_ranges(shards: Shards, width: int) -> DataFrame:
     n_buckets = shards.count
 
     def anchor_names(shard: pa.Table) -> np.ndarray:
-        _, words = _in_order(shard)
+        _, words = _keys_and_words(shard)
         numbers, names = _anchors(words, words.hashes(), width)
         return names[np.unique(numbers[run_heads(numbers)])]
 
     def suspects(shard: pa.Table, anchor_counts: pa.Table) -> tuple[np.ndarray, Fields]:
-        keys, words = _in_order(shard)
+        keys, words = _keys_and_words(shard)
         hashes = words.hashes()
         numbers, names = _anchors(words, hashes, width)
         heads = run_heads(numbers)
@@ -102,7 +102,7 @@ def _repeated_ranges(shards: Shards, width: int) -> DataFrame:
         return later, {"word": windows["word"][later]}
 
     def ranges(shard: pa.Table, elsewhere: pa.Table) -> tuple:
-        keys, words = _in_order(shard)
+        keys, words = _keys_and_words(shard)
         windows = words.window_starts(width)
         within = np.delete(windows, _first_of_each(*_window_names(words.hashes(), windows, width)))
         repeats = np.concatenate([within, unpack(elsewhere, _REPEATS)["word"]])
@@ -117,13 +117,8 @@ def _repeated_ranges(shards: Shards, width: int) -> DataFrame:
     return shards.apply(ranges, f"document {DOCUMENT_KEY}, ranges {SPANS}", elsewhere)
 
 
-def _in_order(shard: pa.Table) -> tuple[pa.StructArray, Words]:
-    """The keys and words of a shard's distinct documents, in the order of the keys."""
-    keys = shard["document"].combine_chunks()
-    parts = [keys.field(part).to_numpy(False) for part in _KEY_PARTS]
-    order = np.lexsort(parts[::-1])
-    distinct = order[run_heads(*(part[order] for part in parts))]
-    return keys.take(distinct), Words.of(Texts.of(shard["text"].take(distinct)))
+def _keys_and_words(shard: pa.Table) -> tuple[pa.StructArray, Words]:
+    return shard["document"].combine_chunks(), Words.of(Texts.of(shard["text"]))
 
 
 def _anchors(words: Words, hashes: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:

@@ -1,6 +1,7 @@
 """The Jaccard join against brute force."""
 
 from collections import Counter
+from operator import itemgetter
 
 import pytest
 from pyspark.sql import functions as F
@@ -19,6 +20,8 @@ from tests.llm.corpora import (
     words_of,
 )
 
+RESULT = ("doc_id", "n_shingles", "component_id", "n_links")
+
 
 def by_brute_force(rows: list[tuple], width: int, percent: int) -> Counter:
     ids, sets = [key for key, _ in rows], []
@@ -44,11 +47,14 @@ def by_brute_force(rows: list[tuple], width: int, percent: int) -> Counter:
 )
 def test_against_brute_force(spark, vocabulary, width, percent, block_shingles):
     rows = [*enumerate([*edited_copies(percent, 250, vocabulary, 120), *ODD_TEXTS], -5)]
+    rows += [(None, rows[9][1] + " flood")] * 150
     rows += [rows[7], (None, rows[8][1]), (None, "alone"), (3, "SAME text twice"), (None, None)]
     documents = with_clashes(documents_of(spark, rows), "size", "n_links")
     settings = {"shard_bytes": 9000, "block_shingles": block_shingles}
     classes = jaccard_classes(documents, shingle_words=width, min_percent=percent, **settings)
-    assert Counter(map(tuple, classes.collect())) == by_brute_force(rows, width, percent)
+    found = records(classes)
+    assert_clashes_kept(found)
+    assert Counter(map(itemgetter(*RESULT), found)) == by_brute_force(rows, width, percent)
 
 
 def test_the_threshold_itself_links_and_one_row_of_a_chain_stays(spark):

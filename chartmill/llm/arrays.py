@@ -96,7 +96,7 @@ class Texts:
 
 @dataclass(frozen=True)
 class Words:
-    """The words of several texts, as byte ranges. Text `i` has words `offsets[i]:offsets[i + 1]`."""
+    """The words of several texts, as byte ranges. Text `i` has `offsets[i]:offsets[i + 1]`."""
 
     texts: Texts
     starts: np.ndarray

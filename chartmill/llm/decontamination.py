@@ -1,18 +1,20 @@
 """Finding and removing passages of test items in training documents."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartmill.llm.arrays import Texts, Words
 from chartmill.llm.columns import SPANS, column, text_of, unused_name
 from chartmill.llm.suffix_automaton import WindowAutomaton
 from chartmill.llm.workers import with_computed
+from chartmill.operators.combining import stacked
 from chartmill.scratch import materialize
 
 WINDOW_WORDS = 13
@@ -63,22 +65,18 @@ def decontaminate(
     )
     n_parts = 1 + (items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // part_bytes
 
-    def matcher_of(part: int):
+    def matcher_of(part: int) -> Broadcast:
         own = items.where(F.pmod(F.xxhash64("id", "text"), F.lit(n_parts)) == part).distinct()
         return spark.sparkContext.broadcast(_Matcher.of(own.toArrow(), window_words))
 
     text, earlier = text_of(text_column), unused_name(documents, "earlier_hits")
-    digest, key = F.unhex(F.sha2(text, 256)), unused_name(documents, "text_digest")
-    found = None
-    for part in range(1, n_parts):
-        hits = _hits_by_text(documents.select(digest.alias(key), text), matcher_of(part))
-        found = hits if found is None else found.union(hits)
-    if found is None:
-        documents = documents.withColumn(earlier, F.lit(None).cast(f"array<{_HITS}>"))
+    if n_parts > 1:
+        found = stacked(_hits_by_text(documents, text, matcher_of(n)) for n in range(1, n_parts))
+        key = unused_name(documents, "digest")
+        by_text = found.groupBy("digest").agg(F.collect_list("hits")).toDF(key, earlier)
+        documents = documents.withColumn(key, _digest(text)).join(by_text, key, "left").drop(key)
     else:
-        by_text = found.groupBy(key).agg(F.collect_list("hits").alias(earlier))
-        documents = documents.withColumn(key, digest).join(by_text, key, "left").drop(key)
-
+        documents = documents.withColumn(earlier, F.lit(None).cast(f"array<{_HITS}>"))
     matcher = matcher_of(0)
 
     def judge(texts: pa.Array, earlier_hits: pa.Array) -> tuple:
@@ -86,17 +84,16 @@ def decontaminate(
         hits = [found or [] for found in earlier_hits.to_pylist()]
         for number, own in matcher.value.hits_in(words).items():
             hits[number].append(own)
-        firsts, ends = (
-            np.array(
-                [at + base for own, base in zip(hits, words.offsets) for h in own for at in h[side]],
-                dtype=np.int64,
-            )
-            for side in ("firsts", "ends")
-        )
-        as_written = Words(Texts.of(texts), words.starts, words.ends, words.offsets)
-        n_hit, spans, clean = as_written.without(words.covered(firsts, ends))
-        item_ids = [sorted({item for h in own for item in h["item_ids"]}) for own in hits]
-        longest = [max((h["longest"] for h in own), default=0) for own in hits]
+        ranges = [
+            (origin + first, origin + end)
+            for parts, origin in zip(hits, words.offsets.tolist())
+            for part in parts
+            for first, end in zip(part["firsts"], part["ends"])
+        ]
+        is_hit = words.covered(*np.array(ranges, dtype=np.int64).reshape(-1, 2).T)
+        n_hit, spans, clean = replace(words, texts=Texts.of(texts)).without(is_hit)
+        item_ids = [sorted({item for part in parts for item in part["item_ids"]}) for parts in hits]
+        longest = [max((part["longest"] for part in parts), default=0) for parts in hits]
         contaminated = (n_hit > 0) & (100 * n_hit >= max_hit_percent * words.counts)
         return words.counts, item_ids, longest, contaminated, n_hit, spans, clean
 
@@ -140,22 +137,28 @@ class _Matcher:
                 hits["ends"].append(base + at)
                 hits["item_ids"] |= items
                 hits["longest"] = max(hits["longest"], matched)
-        return {text: {**h, "item_ids": sorted(h["item_ids"] - {None})} for text, h in found.items()}
+        for hits in found.values():
+            hits["item_ids"] = sorted(hits["item_ids"] - {None})
+        return found
 
 
-def _hits_by_text(texts: DataFrame, matcher) -> DataFrame:
-    """For a table of digests and texts: the digest and `hits` of each distinct text with any."""
+def _hits_by_text(documents: DataFrame, text: Column, matcher: Broadcast) -> DataFrame:
+    """The `digest` and `hits` of each distinct text that has any."""
 
-    def find(batch: pa.Array) -> tuple:
-        found = matcher.value.hits_in(_normalized_words(batch))
-        return ([found.get(number) for number in range(len(batch))],)
+    def find(texts: pa.Array) -> tuple:
+        found = matcher.value.hits_in(_normalized_words(texts))
+        return ([found.get(number) for number in range(len(texts))],)
 
-    key = texts.columns[0]
-    hits = with_computed(texts.toDF(key, "text"), F.col("text"), find, f"hits {_HITS}")
-    stored = materialize(hits.where(F.col("hits").isNotNull()).select(key, "hits").distinct())
+    texts = documents.select(text.alias("text"))
+    hit = with_computed(texts, F.col("text"), find, f"hits {_HITS}").where("hits IS NOT NULL")
+    stored = materialize(hit.select(_digest(F.col("text")).alias("digest"), "hits").distinct())
     matcher.unpersist()
     return stored
 
 
+def _digest(text: Column) -> Column:
+    return F.unhex(F.sha2(text, 256))
+
+
 def _normalized_words(texts: pa.Array | pa.ChunkedArray) -> Words:
     return Words.of(Texts.of(pc.ascii_lower(texts)), _WORD_BYTES)

@@ -122,15 +122,17 @@ def similar_pairs(
     left: np.ndarray, right: np.ndarray, axes: np.ndarray, min_cosine: float
 ) -> np.ndarray:
     """Which rows of `left` have a cosine of at least `min_cosine` with which rows of `right`."""
-    length = left.shape[1]
-    ours, theirs = (_unit(side) @ axes if len(axes) == length else _unit(side) for side in (left, right))
+    length, ours, theirs = left.shape[1], _unit(left), _unit(right)
+    if length == len(axes):
+        ours, theirs = ours @ axes, theirs @ axes
     rows, columns = np.arange(len(left)), np.arange(len(right))
     partial, done = np.zeros((len(rows), len(columns))), 0
     linked = np.zeros(partial.shape, dtype=bool)
     for step in range(1, N_STEPS + 1):
         begin, done = done, length * step // N_STEPS
         partial += ours[rows, begin:done] @ theirs[columns, begin:done].T
-        suffix_norms = (np.linalg.norm(rest, axis=1) for rest in (ours[rows, done:], theirs[columns, done:]))
+        suffixes = ours[rows, done:], theirs[columns, done:]
+        suffix_norms = (np.linalg.norm(suffix, axis=1) for suffix in suffixes)
         possible = partial + np.outer(*suffix_norms) >= min_cosine - _SLACK
         live_rows, live_columns = possible.any(axis=1), possible.any(axis=0)
         if not live_rows.any():

@@ -37,7 +37,7 @@ _LEAST_WEIGHT = 256
 _COLUMNS_AT_ONCE = 4096
 
 _SETS = (
-    f"document {DOCUMENT_KEY}, copies long, size int, prefix_group long, item string,"
+    f"document {DOCUMENT_KEY}, copies long, size long, prefix_group long, item string,"
     "n_probed int, n_indexed int, shared array<long>"
 )
 
@@ -65,7 +65,7 @@ def jaccard_classes(
     key = unused_name(documents, "document")
     classes = _classes(shards, shingle_words, min_percent, block_shingles).select(
         F.col("document").alias(key),
-        F.col("size").cast("long").alias("n_shingles"),
+        F.col("size").alias("n_shingles"),
         id_of(F.col("leader")).alias("component_id"),
         "n_links",
     )
@@ -226,7 +226,7 @@ def _blocks_and_tiles(
         small.join(large, "shingle")
         .where(ends[0] != ends[1])
         .where(F.col("small.least") <= F.col("large.most"))
-        .where(F.col("small.most").cast("long") * 100 >= F.col("large.least").cast("long") * percent)
+        .where(F.col("small.most") * 100 >= F.col("large.least") * percent)
         .select(F.least(*ends).alias("left"), F.greatest(*ends).alias("right"))
     )
     within = blocks.select("block", "block")
@@ -241,7 +241,7 @@ class _Block:
         offsets = shared.offsets.to_numpy()
         self.shingles = shared.values.to_numpy()
         self.starts, self.n_shared = offsets[:-1], np.diff(offsets)
-        self.size = members.field("size").to_numpy().astype(np.int64)
+        self.size = members.field("size").to_numpy()
         self.n_probed = members.field("n_probed").to_numpy()
         _, self.delegates, self.group = np.unique(
             members.field("prefix_group").to_numpy(), return_index=True, return_inverse=True
@@ -270,8 +270,8 @@ def _similar_members(left: _Block, right: _Block, percent: int) -> np.ndarray:
     linked = passed[left.group][:, right.group]
     ours, theirs = np.flatnonzero(linked.any(axis=1)), np.flatnonzero(linked.any(axis=0))
     if len(ours):
-        overlap = _overlaps(left.leading(ours, left.n_shared), right.leading(theirs, right.n_shared))
-        linked[np.ix_(ours, theirs)] &= enough(overlap, ours, theirs)
+        sets = left.leading(ours, left.n_shared), right.leading(theirs, right.n_shared)
+        linked[np.ix_(ours, theirs)] &= enough(_overlaps(*sets), ours, theirs)
     return linked
 
 

@@ -1,6 +1,7 @@
 """Identifying languages by Bayes' rule from the text, the markup and the address together."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,6 +28,8 @@ SUFFIX_LANGUAGES = {
 }
 
 _HOST = r"^\s*(?:(?:[a-z][a-z0-9+.-]*:)?//)?(?:[^/?#@]*@)?([^/?#:\s]{0,253})"
+# The last two labels of a host, or three under a suffix such as co.uk.
+_DOMAIN = r"[^.]*(?:\.(?:ac|com?|edu|gov|net|org)(?=\...$))?(?:\.[^.]*)?$"
 _DECLARATIONS = (
     r"""(?i)<html\b[^>]*?[\s:]lang\s*=\s*["']?([a-z]{2,3})(?![a-z])""",
     r"""(?i)<meta\b[^<>]*?content-language[^<>]*?content\s*=\s*["']?([a-z]{2,3})(?![a-z])""",
@@ -118,7 +121,8 @@ def _surroundings(votes: DataFrame, languages: list[str]) -> DataFrame:
 
     A text's vote is its posterior from the text alone.
     """
-    total = F.array(*[F.sum(F.col("votes")[n]) for n in range(len(languages))]).cast("array<double>")
+    sums = [F.sum(F.col("votes")[number]) for number in range(len(languages))]
+    total = F.array(*sums).cast("array<double>")
     contexts, measured = materialize_measured(
         votes.groupBy(*_CONTEXT).agg(total.alias("votes")),
         corpus=total,
@@ -126,7 +130,8 @@ def _surroundings(votes: DataFrame, languages: list[str]) -> DataFrame:
     )
     host = F.col("host")
     pairs = materialize(contexts.groupBy("host", "declared").agg(total.alias("votes")))
-    pairs = pairs.withColumns({"domain": _domain(host), "suffix": _suffix(host)})
+    pairs = pairs.withColumn("domain", F.regexp_extract(host, _DOMAIN, 0))
+    pairs = pairs.withColumn("suffix", _suffix(host))
     levels = ("host", "domain", "suffix", "declared")
     summed = pairs
     for level in levels:
@@ -152,7 +157,7 @@ def _log_prior(evidence: Column, context: Column, own_vote: Column, languages: l
         return _shares(_plus(shares, bonus))
 
     def given(corpus: Column) -> Column:
-        by_suffix = F.create_map(*[F.lit(part) for pair in SUFFIX_LANGUAGES.items() for part in pair])
+        by_suffix = F.create_map(*map(F.lit, chain(*SUFFIX_LANGUAGES.items())))
         by_address = leaning(corpus, F.try_element_at(by_suffix, _suffix(context["host"])))
         for level in ("suffix", "domain", "host"):
             by_address = smoothed(level, by_address)
@@ -169,12 +174,7 @@ def _suffix(host: Column) -> Column:
     return F.regexp_extract(host, r"\.([a-z][^.]*)$", 1)
 
 
-def _domain(host: Column) -> Column:
-    """The last two labels, or three under a suffix such as co.uk."""
-    return F.regexp_extract(host, r"[^.]*(?:\.(?:ac|com?|edu|gov|net|org)(?=\...$))?(?:\.[^.]*)?$", 0)
-
-
-def _bound(value: Column, use) -> Column:
+def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
     """`use(value)`, with the value computed once however often it is used."""
     return F.transform(F.array(value), use)[0]
 
@@ -193,4 +193,7 @@ def _shares(weights: Column) -> Column:
 
 
 def _softmax(logs: Column) -> Column:
-    return _shares(_bound(logs, lambda own: F.transform(own, lambda v: F.exp(v - F.array_max(own)))))
+    def weights(values: Column) -> Column:
+        return F.transform(values, lambda value: F.exp(value - F.array_max(values)))
+
+    return _shares(_bound(logs, weights))

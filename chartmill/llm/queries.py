@@ -3,11 +3,12 @@
 Every job takes a session and the folder that holds `documents`, `pages`, `benchmark` and
 `embeddings` as Parquet. Tokenizer files come from `tokenizer_dir`, by default `$TOKENIZER_DIR`.
 Where an operator returns texts or lists, the job reports their SHA-256, so that runs are cheap to
-compare.
+compare. `sql/` states the results of some jobs in plain DuckDB SQL, and the tests hold them to it.
 """
 
 import hashlib
 import os
+from importlib.resources import files
 
 import numpy as np
 import pyarrow as pa
@@ -85,7 +86,8 @@ def language_id(spark: SparkSession, folder: str) -> DataFrame:
     documents their source. The text model is trained on the documents' `lang`.
     """
     documents = read_table(spark, folder, "documents")
-    pages = read_table(spark, folder, "pages").withColumn("declared", declared_language(F.col("html")))
+    pages = read_table(spark, folder, "pages")
+    pages = pages.withColumn("declared", declared_language(F.col("html")))
     texts = documents.select("doc_id", "text", F.col("source").alias("url")).unionByName(
         materialize(extract_main_text(pages).select("page_id", "text", "url", "declared")),
         allowMissingColumns=True,
@@ -140,7 +142,8 @@ def decontamination(spark: SparkSession, folder: str) -> DataFrame:
 def html_extraction(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of each page, and its length in code points."""
     extracted = extract_main_text(read_table(spark, folder, "pages"))
-    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+    n_chars = F.length("text").cast("long").alias("n_chars")
+    return extracted.select("page_id", "url", "text", n_chars)
 
 
 def jaccard_join(spark: SparkSession, folder: str) -> DataFrame:
@@ -161,3 +164,23 @@ def line_dedup(spark: SparkSession, folder: str) -> DataFrame:
 def embedding_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """Each vector's class and links among the vectors of its label, and whether it is kept."""
     return embedding_classes(read_table(spark, folder, "embeddings"))
+
+
+JOBS = (
+    token_counts,
+    secret_scan,
+    language_id,
+    bpe_round_trip,
+    substring_dedup,
+    decontamination,
+    html_extraction,
+    jaccard_join,
+    line_dedup,
+    embedding_dedup,
+)
+
+
+def sql_for(job_name: str) -> str | None:
+    """The statement that gives a job's result from the input tables, if SQL can state it."""
+    statement = files(__package__) / "sql" / f"{job_name}.sql"
+    return statement.read_text(encoding="utf-8") if statement.is_file() else None

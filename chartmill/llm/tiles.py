@@ -24,8 +24,8 @@ def link_items(items: DataFrame, tiles: DataFrame, compare: Comparison) -> DataF
     """For each item with a link: `item`, `n_links` and `leader`, the least `first` it can reach.
 
     `items` has a unique text `item`, a `block`, `copies` and `first` (how many rows the item stands
-    for, and the least of their keys) and whatever `compare` needs. `tiles` has the blocks `left` and
-    `right` of each tile, each pair once. An item links with itself if its copies link with each
+    for, and the least of their keys) and whatever `compare` needs. `tiles` has the blocks `left`
+    and `right` of each tile, each pair once. An item links with itself if its copies link with each
     other; `n_links` counts the rows that one of its rows is linked with.
     """
     prepare_workers(items.sparkSession)
@@ -37,7 +37,7 @@ def link_items(items: DataFrame, tiles: DataFrame, compare: Comparison) -> DataF
             if found := [rows for tile in zip(*batch.columns) if (rows := _links(*tile, compare))]:
                 yield pa.concat_batches(found)
 
-    # A block that is compared with itself needs no partner fetched, and no shuffle if it is alone.
+    # A block that is compared with itself needs no partner fetched.
     other_block = F.when(F.col("left") != F.col("right"), F.col("right"))
     paired = tiles.where(other_block.isNotNull()).join(blocks.toDF("right", "others"), "right")
     alone = tiles.where(other_block.isNull())
@@ -56,10 +56,12 @@ def link_items(items: DataFrame, tiles: DataFrame, compare: Comparison) -> DataF
         .join(items.select(F.col("item").alias("node"), "first"), "node")
     )
     leaders = settle(linked.groupBy("component").agg(F.min("first").alias("leader")))
-    return linked.join(leaders, "component").select(F.col("node").alias("item"), "n_links", "leader")
+    return linked.join(leaders, "component").selectExpr("node AS item", "n_links", "leader")
 
 
-def _links(items: pa.ListScalar, others: pa.ListScalar, compare: Comparison) -> pa.RecordBatch | None:
+def _links(
+    items: pa.ListScalar, others: pa.ListScalar, compare: Comparison
+) -> pa.RecordBatch | None:
     """The rows for one tile; `others` is null for a block with itself."""
     left = items.values
     right = others.values if others.is_valid else left

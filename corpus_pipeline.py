@@ -32,10 +32,11 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def cut_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the chunks of lines that an earlier place holds. A document that loses everything goes."""
+    """Cut the chunks of lines that an earlier place holds. A document that loses all goes."""
     shortened = remove_repeated_lines(docs.select(DOCUMENT_COLUMNS))
     changed = F.col("n_removed_chunks") > 0
-    return _rewritten(shortened.where(~changed | F.col("kept_text").rlike(r"\S")), changed, "kept_text")
+    remaining = shortened.where(~changed | F.col("kept_text").rlike(r"\S"))
+    return _rewritten(remaining, changed, "kept_text")
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -73,7 +74,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to `documents`. Each result is written to the shared folder and read back."""
+    """Apply the stages to `documents`. Each result is written to the shared folder and reread."""
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
         docs = settle(stage(spark, docs, sf_dir))

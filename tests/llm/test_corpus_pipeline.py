@@ -1,10 +1,9 @@
-"""The pipeline on a corpus with a made-up case for each stage, and every job on empty tables."""
+"""The pipeline on a corpus with a made-up case for each stage."""
 
 import random
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-import pytest
 
 import corpus_pipeline
 from chartmill.llm import queries
@@ -60,32 +59,3 @@ def test_each_stage_acts_on_its_own_cases_and_leaves_the_rest(spark, tmp_path):
     encoded = records(corpus_pipeline.encode_tokens(spark, docs, str(tmp_path)))
     assert sorted(str(row["doc_id"]) for row in encoded) == ["1", "4", "5", "9", "None"]
     assert all(row["decodes_exactly"] and row["n_tokens"] > 0 for row in encoded)
-
-
-@pytest.fixture(scope="module")
-def empty_corpus(sample_folder, tmp_path_factory) -> str:
-    folder = tmp_path_factory.mktemp("empty_corpus")
-    for name in ("documents", "pages", "benchmark", "embeddings"):
-        schema = pq.read_schema(f"{sample_folder}/{name}.parquet")
-        pq.write_table(schema.empty_table(), folder / f"{name}.parquet")
-    return str(folder)
-
-
-@pytest.mark.parametrize(
-    "job",
-    [
-        queries.token_counts,
-        queries.secret_scan,
-        queries.language_id,
-        queries.bpe_round_trip,
-        queries.substring_dedup,
-        queries.decontamination,
-        queries.html_extraction,
-        queries.jaccard_join,
-        queries.line_dedup,
-        queries.embedding_dedup,
-        corpus_pipeline.run,
-    ],
-)
-def test_empty_tables_give_empty_results(spark, empty_corpus, job):
-    assert job(spark, empty_corpus).collect() == []

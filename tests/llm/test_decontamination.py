@@ -108,4 +108,5 @@ def test_the_job(spark, sample_folder, sample_documents):
     assert any(row[-1] for row in rows.values())
     for document in sample_documents:
         n_words, n_hit, hit, too_much = verdict(document["text"], windows)
-        assert rows[document["doc_id"]] == (n_words, n_hit, len(hit), sha256(",".join(hit)), too_much)
+        digest = sha256(",".join(hit))
+        assert rows[document["doc_id"]] == (n_words, n_hit, len(hit), digest, too_much)

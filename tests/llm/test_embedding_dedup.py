@@ -14,7 +14,8 @@ UNUSABLE = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [1.0, float
 
 def embeddings_of(spark, rows: list[tuple]):
     ids, vectors, labels = zip(*rows)
-    columns = {"vec_id": ids, "embedding": pa.array(vectors, pa.list_(pa.float64())), "label": labels}
+    vectors = pa.array(vectors, pa.list_(pa.float64()))
+    columns = {"vec_id": ids, "embedding": vectors, "label": labels}
     return spark.createDataFrame(pa.table(columns)).coalesce(2)
 
 
@@ -45,7 +46,8 @@ def test_against_brute_force_over_many_tiles(spark, label_column):
     centres = chance.normal(size=(12, 10)) * np.linspace(2, 0.3, 10)
     vectors = (centres[chance.integers(12, size=250)] + chance.normal(size=(250, 10)) / 2).tolist()
     vectors += [vectors[0]] * 30 + UNUSABLE * 2 + [[1e300, 1e299], [1e-300, 1e-301], [3.0], [1.0]]
-    rows = [(n, vector, [0, 0, 1, None][n % 4] if n < 280 else 0) for n, vector in enumerate(vectors)]
+    labels = [0, 0, 1, None] * 70 + [0] * 16
+    rows = list(zip(range(len(vectors)), vectors, labels, strict=True))
     rows += [rows[1], (None, vectors[4], 0), (None, [1.0] * 10, 5)]
     embeddings = with_clashes(embeddings_of(spark, rows), "vector", "kept")
     classes = embedding_classes(embeddings, label_column=label_column, block_vectors=16)

@@ -53,7 +53,8 @@ def test_the_article_and_nothing_else(tree, page):
 
 
 def test_blocks_and_their_features():
-    page = '<title>No</title><p title="a>b">1 < 2&nbsp;<b>bo</b>ld<br>x&#233;&lt;p&gt;<p><a href>ab</a> cd'
+    page = '<title>No</title><p title="a>b">1 < 2&nbsp;<b>bo</b>ld<br>x&#233;&lt;p&gt;'
+    page += "<p><a href>ab</a> cd"
     found = [(block.text, block.n_words, block.link_density) for block in blocks_of(page)]
     assert found == [("1 < 2 bold xé<p>", 5, 0.0), ("ab cd", 2, 0.5)]
 

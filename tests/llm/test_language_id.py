@@ -25,7 +25,8 @@ def test_held_out_accuracy(spark, sample_folder):
     held_out = F.hash(F.substring("text", 1, 10)) % 2 == 0
     model = LanguageModel.train(documents.where(~held_out), examples_per_language=40)
     rows = records(identify_languages(documents.where(held_out), model, address_column="source"))
-    assert sum(row["accepted"] and row["language"] == row["lang"] for row in rows) > 0.98 * len(rows)
+    right = [row["accepted"] and row["language"] == row["lang"] for row in rows]
+    assert sum(right) > 0.98 * len(rows)
 
 
 def test_surroundings_decide_a_tie_but_yield_to_a_clear_text(spark, model):

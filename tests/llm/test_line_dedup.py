@@ -72,4 +72,5 @@ def test_equal_hashes_alone_remove_nothing(spark, monkeypatch):
 def test_repeated_rows_are_one_document_and_a_null_id_comes_last(spark):
     text = "\n".join(NOTICE)
     rows = records(remove_repeated_lines(documents_of(spark, [(None, text), (4, text), (4, text)])))
-    assert sorted((row["kept_text"], row["doc_id"]) for row in rows) == [("", None), *[(text, 4)] * 2]
+    kept = sorted((row["kept_text"], row["doc_id"]) for row in rows)
+    assert kept == [("", None), (text, 4), (text, 4)]

@@ -69,7 +69,7 @@ def test_against_brute_force_over_many_shards(spark, vocabulary, width):
 
 
 def test_repeated_rows_shared_ids_and_null_ids(spark):
-    given = [(None, "a b c"), (9, "é\ta b c\n d"), (9, "é\ta b c\n d"), (5, "x y z"), (5, "x y z w")]
+    given = [(None, "a b c"), *[(9, "é\ta b c\n d")] * 2, (5, "x y z"), (5, "x y z w")]
     rows = records(remove_repeated_passages(documents_of(spark, given), window_words=3))
     removed = {key: sorted(r["n_removed"] for r in rows if r["doc_id"] == key) for key, _ in given}
     assert removed == {None: [3], 9: [0, 0], 5: [0, 3]}

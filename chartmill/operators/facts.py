@@ -95,7 +95,8 @@ def with_track_links(tracks: DataFrame, keys: SurrogateKeys) -> DataFrame:
 def track_links(first_rows: DataFrame, keys: SurrogateKeys) -> DataFrame:
     """The same keys, straight from the artists and album in one feed row per track."""
     names = F.when(has_names("artists"), join_names(split_names("artists"))).alias("artist_names")
-    return with_track_links(first_rows.select("track_id", album_id().alias("album_id"), names), keys)
+    tracks = first_rows.select("track_id", album_id().alias("album_id"), names)
+    return with_track_links(tracks, keys)
 
 
 def build_facts(entries: DataFrame, linked_tracks: DataFrame, keys: SurrogateKeys) -> DataFrame:

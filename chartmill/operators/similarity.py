@@ -44,7 +44,8 @@ def nearest_sets(
 
     def best_in_block(block: tuple, sets: pd.DataFrame, patterns: pd.DataFrame) -> pd.DataFrame:
         sets = sets.sort_values("name")
-        names, size, tiles = pd.Index(sets["name"]), sets["size"].to_numpy(), sets["tile"].to_numpy()
+        names = pd.Index(sets["name"])
+        size, tiles = sets["size"].to_numpy(), sets["tile"].to_numpy()
         shared = np.zeros((len(sets), len(sets)))
         for start in range(0, len(patterns), _PATTERNS_PER_PRODUCT):
             part = patterns.iloc[start : start + _PATTERNS_PER_PRODUCT].reset_index()

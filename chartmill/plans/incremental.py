@@ -148,7 +148,7 @@ def _repair_facts(draft: Draft, records: DataFrame) -> None:
     stored = draft["fact_chart"]
     changes = _fact_changes(
         before=of_tracks(stored, tracks),
-        after=_facts_of(StoredCleanRows(history)),
+        after=_facts_of(StoredCleanRows(history), draft),
     )
     changes = draft.replace("fact_changes", changes, "year")
 

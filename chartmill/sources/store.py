@@ -180,7 +180,7 @@ class Store:
         self._published.append(draft)
 
     def discard_own_releases(self, keep: int) -> None:
-        """Delete the releases that this object published, once its last `keep` need nothing of them.
+        """Delete each release that this object published and that its last `keep` no longer use.
 
         A job that publishes again and again calls this, so that its disk use stays level.
         """

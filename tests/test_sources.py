@@ -117,7 +117,8 @@ def test_file_ids_break_ties_by_name_and_outlast_older_files(spark, tmp_path):
 def test_every_delivered_file_is_read_or_reported(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(deliveries, "MAX_FILE_BYTES", 100)
     chart = "track_id\nt1\n"
-    contents = dict.fromkeys(["a +%.csv", "b.CSV", "_d.csv", "e.txt"], chart) | {"f.csv": chart * 20}
+    contents = dict.fromkeys(["a +%.csv", "b.CSV", "_d.csv", "e.txt"], chart)
+    contents["f.csv"] = chart * 20
     deliver(tmp_path, [{"file_id": 1, "file_name": k, "content": v} for k, v in contents.items()])
     (tmp_path / "feed_files" / "c.csv.gz").write_bytes(gzip.compress(chart.encode()))
     inputs = Inputs(spark, tmp_path)

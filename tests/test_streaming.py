@@ -107,7 +107,8 @@ def test_a_late_day_joins_two_runs_across_a_month(arrivals):
 
 @pytest.mark.parametrize("table", ["chart_runs", "track_reach"])
 def test_a_late_row_rewrites_only_the_month_that_holds_its_key(arrivals, table):
-    arrivals.drop_rows(*[{"track_id": f"t{n}", "snapshot_date": date(2024, n, 9)} for n in (1, 2, 3)])
+    monthly = [{"track_id": f"t{n}", "snapshot_date": date(2024, n, 9)} for n in (1, 2, 3)]
+    arrivals.drop_rows(*monthly)
     before = arrivals.catch_up(updates.UPDATES[table])
     arrivals.drop_rows({"track_id": "t1", "snapshot_date": date(2024, 1, 8)})
     after = arrivals.catch_up(updates.UPDATES[table])

@@ -136,7 +136,8 @@ def test_every_star_rule_can_be_broken(stored):
         variants.append(dict.fromkeys(rows.columns, F.lit(None)))
         return stacked(rows.withColumns(variant) for variant in variants)
 
-    checks = check_star_rules({name: damaged(stored.tables[name]) for name in STAR_TABLES}).collect()
+    star = {name: damaged(stored.tables[name]) for name in STAR_TABLES}
+    checks = check_star_rules(star).collect()
     assert [check.rule_name for check in checks if not check.n_violations] == []
     assert len(checks) == stored.tables["rule_checks"].count()
     assert stored.tables["rule_checks"].where("is_binding AND n_violations > 0").isEmpty()

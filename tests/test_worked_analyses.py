@@ -160,7 +160,8 @@ EXPECTED = {
         ("rank_1_10", 5, 125),
     ],
     "track_detail": [
-        "track_id album_name release_year is_explicit mood_band best_rank max_days_on_chart n_markets",
+        "track_id album_name release_year is_explicit mood_band "
+        "best_rank max_days_on_chart n_markets",
         ("a", "First", 1999, False, "High", 1, 3, 2),
         ("b", "[Unknown Album]", None, True, "Low", 20, 1, 1),
         ("c", "First", 1999, False, None, 3, 1, 1),

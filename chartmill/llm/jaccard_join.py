@@ -23,7 +23,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chartmill.llm.arrays import list_array, offsets_of, ranges
-from chartmill.llm.columns import DOCUMENT_KEY, column, document_key, id_of, unused_name
+from chartmill.llm.columns import (
+    DOCUMENT_KEY,
+    column,
+    document_key,
+    id_of,
+    other_columns,
+    unused_name,
+)
 from chartmill.llm.shards import SHARD_BYTES, Shards, frequencies
 from chartmill.llm.shingles import shingle_sets
 from chartmill.llm.tiles import link_items

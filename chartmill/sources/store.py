@@ -164,7 +164,7 @@ class Store:
         self.spark = spark
         self.root = str(root).rstrip("/")
         self._manifests = f"{self.root}/_manifests"
-        self._published: list[Draft] = []
+        self._published: dict[int, Draft] = {}
 
     def current(self) -> Release:
         """The newest release; it has no tables if nothing was published yet."""
@@ -177,19 +177,19 @@ class Store:
         yield draft
         location = f"{self._manifests}/{draft.number:08d}.json"
         files.create_text(self.spark, location, json.dumps(draft.manifest()))
-        self._published.append(draft)
+        self._published[draft.number] = draft
 
     def discard_own_releases(self, keep: int) -> None:
         """Delete each release that this object published and that its last `keep` no longer use.
 
         A job that publishes again and again calls this, so that its disk use stays level.
         """
-        recent = self._published[-keep:]
-        for draft in self._published[:-keep]:
-            if not any(map(draft.is_used_by, recent)):
+        drafts = list(self._published.values())
+        for draft in drafts[:-keep]:
+            if not any(map(draft.is_used_by, drafts[-keep:])):
                 draft.own_manifest.discard()
                 draft.own_folder.discard()
-                self._published.remove(draft)
+                del self._published[draft.number]
 
     def unused_folders(self) -> list[str]:
         """The folders that were replaced or never published, for a retention policy to clear away.

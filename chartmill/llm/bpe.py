@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartmill.llm import pretokens
-from chartmill.llm.arrays import Texts, binary_array, list_array, offsets_of, ranges
+from chartmill.llm.arrays import Texts, list_array, offsets_of, ranges
 from chartmill.llm.columns import column, other_columns, text_of
 from chartmill.llm.workers import prepare_workers, with_computed
 

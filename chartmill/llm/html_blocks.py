@@ -30,6 +30,10 @@ _QUALIFIERS = ("has", "no", "with", "without", "tag", "category")
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _PROSE_TAGS = frozenset("blockquote p pre".split())
 _CLOSED_BY_SIBLING = frozenset("dd dt li option p td th tr".split())
+_WITHIN_BLOCKS = INLINE_TAGS | RAW_TAGS | UNSEEN_TAGS
+_NO_CONTAINERS = _WITHIN_BLOCKS | _HEADINGS | _PROSE_TAGS | frozenset("dd dl dt li ol ul".split())
+# How much of a block's words counts for the container around it, and for the next two around that.
+_CREDIT_SHARES = (1.0, 0.5, 0.25)
 
 _MARKUP = re.compile(
     r"""<(?P<closing>/?)(?P<tag>[A-Za-z][^\s/>]*)"""
@@ -48,6 +52,8 @@ FEATURES = (
     "previous_link_density",
     "next_words",
     "next_link_density",
+    "in_densest",
+    "beside_densest",
     "is_heading",
     "is_prose",
     "in_furniture",
@@ -69,7 +75,7 @@ class Place(NamedTuple):
     article_mark: int = 0
 
 
-@dataclass(frozen=True)
+@dataclass
 class Block:
     """Text that a browser would set as one paragraph."""
 
@@ -77,6 +83,8 @@ class Block:
     n_words: int
     link_density: float
     place: Place
+    # Whether it lies in the element whose blocks have the most words outside links.
+    in_densest: bool = False
 
 
 def blocks_of(html: str) -> list[Block]:
@@ -85,59 +93,107 @@ def blocks_of(html: str) -> list[Block]:
     Character references are decoded and all white space becomes single spaces. One `<br>` is such
     a space; two in a row end the block.
     """
-    blocks, pieces = [], []
-    places, n_open, done = [Place()], Counter(), 0
-
-    def end_block() -> None:
-        if words := "".join(text for text, _ in pieces).split():
-            linked = "".join(text for text, place in pieces if place.in_link)
-            density = len("".join(linked.split())) / sum(map(len, words))
-            _, place = max(pieces, key=lambda piece: len(piece[0].strip()))
-            blocks.append(Block(" ".join(words), len(words), density, place))
-        pieces.clear()
-
-    def close(tag: str) -> None:
-        wanted = n_open[tag] - 1
-        while n_open[tag] > wanted >= 0:
-            n_open[places.pop().tag] -= 1
-
+    page, done = _Page(), 0
     while done < len(html):
         markup = _MARKUP.search(html, done)
         text_end, after = markup.span() if markup else (len(html), len(html))
-        if text_end > done and not places[-1].unseen:
-            pieces.append((_decoded(html[done:text_end]), places[-1]))
+        if text_end > done:
+            page.add_text(_decoded(html[done:text_end]))
         done = after
         if not markup or not markup["tag"]:
             continue
         tag, attributes = markup["tag"].lower(), markup["attributes"]
         if tag == "br" and not _ANOTHER_BREAK.match(html, done):
-            pieces.append((" ", places[-1]))
-        elif pieces and not (tag in INLINE_TAGS or tag in RAW_TAGS or tag in UNSEEN_TAGS):
-            if not places[-1].unseen:
-                end_block()
+            page.add_text(" ")
+        elif tag not in _WITHIN_BLOCKS:
+            page.meet_boundary()
         if markup["closing"]:
-            close(tag)
+            page.close(tag)
         elif tag in RAW_TAGS:
             raw_end = re.compile(f"</{tag}[\\s/>]", re.IGNORECASE).search(html, done)
             done = raw_end.start() if raw_end else len(html)
         elif tag not in VOID_TAGS and not (attributes.endswith("/") and tag != "a"):
-            if tag in _CLOSED_BY_SIBLING and places[-1].block_tag == tag:
-                close(tag)
-            places.append(_entered(places[-1], tag, attributes))
-            n_open[tag] += 1
-    end_block()
-    return blocks
+            page.open(tag, attributes)
+    return page.finish()
+
+
+@dataclass
+class _Container:
+    """An element that holds the blocks `first:end`, and the words that it is credited with."""
+
+    first: int
+    end: int | None = None
+    words: float = 0.0
+
+
+class _Page:
+    """The blocks read so far, and the elements that are still open."""
+
+    def __init__(self):
+        self._blocks: list[Block] = []
+        self._pieces: list[tuple[str, Place]] = []
+        self._places, self._n_open = [Place()], Counter()
+        self._open_containers = [_Container(0)]
+        self._containers = list(self._open_containers)
+
+    def add_text(self, text: str) -> None:
+        if not self._places[-1].unseen:
+            self._pieces.append((text, self._places[-1]))
+
+    def meet_boundary(self) -> None:
+        if self._pieces and not self._places[-1].unseen:
+            self._end_block()
+
+    def open(self, tag: str, attributes: str) -> None:
+        if tag in _CLOSED_BY_SIBLING and self._places[-1].block_tag == tag:
+            self.close(tag)
+        self._places.append(_entered(self._places[-1], tag, attributes))
+        self._n_open[tag] += 1
+        if tag not in _NO_CONTAINERS:
+            self._open_containers.append(_Container(len(self._blocks)))
+            self._containers.append(self._open_containers[-1])
+
+    def close(self, tag: str) -> None:
+        """Close the innermost open element of a kind, if any, and all that is open inside it."""
+        wanted = self._n_open[tag] - 1
+        while self._n_open[tag] > wanted >= 0:
+            closed = self._places.pop().tag
+            self._n_open[closed] -= 1
+            if closed not in _NO_CONTAINERS:
+                self._open_containers.pop().end = len(self._blocks)
+
+    def finish(self) -> list[Block]:
+        self._end_block()
+        densest = max(self._containers, key=lambda container: container.words)
+        for block in self._blocks[densest.first : densest.end]:
+            block.in_densest = True
+        return self._blocks
+
+    def _end_block(self) -> None:
+        pieces, self._pieces = self._pieces, []
+        if not (words := "".join(text for text, _ in pieces).split()):
+            return
+        linked = "".join(text for text, place in pieces if place.in_link)
+        density = len("".join(linked.split())) / sum(map(len, words))
+        _, place = max(pieces, key=lambda piece: len(piece[0].strip()))
+        self._blocks.append(Block(" ".join(words), len(words), density, place))
+        if not place.furniture:
+            for container, share in zip(reversed(self._open_containers), _CREDIT_SHARES):
+                container.words += share * len(words) * (1 - density)
 
 
 def features_of(blocks: list[Block]) -> list[tuple[float, ...]]:
     """The `FEATURES` of each block of one page. Beyond its ends lie blocks without words."""
     shallow = [(0, 0.0), *((block.n_words, block.link_density) for block in blocks), (0, 0.0)]
     plainest = max((b.place.article_mark for b in blocks if not b.place.furniture), default=0)
+    is_flat = all(block.in_densest for block in blocks)
     return [
         (
             *own,
             *previous,
             *following,
+            block.in_densest and not is_flat,
+            not block.in_densest,
             block.place.block_tag in _HEADINGS,
             block.place.block_tag in _PROSE_TAGS,
             bool(block.place.furniture),
@@ -148,6 +204,7 @@ def features_of(blocks: list[Block]) -> list[tuple[float, ...]]:
     ]
 
 
+@lru_cache(maxsize=4096)
 def _entered(outer: Place, tag: str, attributes: str) -> Place:
     """The place inside an element."""
     names, hidden, links = _described(attributes if tag not in ("html", "body") else "")
@@ -172,7 +229,6 @@ def _entered(outer: Place, tag: str, attributes: str) -> Place:
     )
 
 
-@lru_cache(maxsize=1024)
 def _described(attributes: str) -> tuple[frozenset[str], bool, bool]:
     """The words by which attributes name an element, whether they hide it, and whether it links."""
     values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}

@@ -2,7 +2,8 @@
 
 The features are those of Kohlschütter, Fankhauser and Nejdl, "Boilerplate detection using shallow
 text features" (2010): the words and link density of a block and of its two neighbours. To these are
-added the kind of element and what the markup calls the place, where it calls it anything.
+added whether the block stands among the wordiest run of siblings, its kind of element, and what the
+markup calls the place, where it calls it anything.
 """
 
 import csv
@@ -21,7 +22,7 @@ from chartmill.llm.columns import text_of
 from chartmill.llm.html_blocks import Block, Place, blocks_of, features_of
 from chartmill.llm.workers import with_computed
 
-MAX_DEPTH, MIN_LEAF_BLOCKS = 10, 6
+MAX_DEPTH, MIN_LEAF_BLOCKS = 10, 8
 # Each labelled layout stands for pages whose blocks are this many times as long.
 _WORD_SCALES = (0.5, 0.7, 1.0, 1.4, 2.0)
 LABELLED_BLOCKS = "features array<double>, is_article double, weight double"
@@ -92,9 +93,9 @@ def extract_main_text(
 def labelled_blocks(spark: SparkSession) -> DataFrame:
     """The training table that comes with the library: common page layouts, labelled by hand.
 
-    Each layout is shown three times: with all its parts named by the markup, with only the
-    furniture named, and with nothing named. So the tree learns to trust names where a page has
-    them, and to go by words and links where it does not.
+    Each layout is shown four times: with all its parts named by the markup, with only the furniture
+    named, with nothing named, and as one flat list. So the tree learns to trust names and nesting
+    where a page has them, and to go by words and links where it does not.
     """
     table = csv.DictReader((files(__package__) / "labelled_blocks.csv").read_text().splitlines())
     layouts = [list(rows) for _, rows in groupby(table, lambda row: row["layout"])]
@@ -103,21 +104,28 @@ def labelled_blocks(spark: SparkSession) -> DataFrame:
         named = [_block_of(row, scale) for row in rows]
         half_named = [replace(b, place=b.place._replace(article_mark=0)) for b in named]
         unnamed = [replace(b, place=b.place._replace(furniture=frozenset())) for b in half_named]
+        flat = [replace(block, in_densest=True) for block in unnamed]
         # Most pages name their parts, and the weights say so.
-        for blocks, weight in ((named, 20.0), (half_named, 1.0), (unnamed, 1.0)):
+        for blocks, weight in ((named, 20.0), (half_named, 2.0), (unnamed, 1.0), (flat, 1.0)):
             examples += [
                 (list(map(float, features)), float(row["is_article"]), weight)
-                for features, row in zip(features_of(blocks), rows)
+                for features, block, row in zip(features_of(blocks), blocks, rows)
+                # Without its name an inset looks like the article, and would only teach noise.
+                if row["part"] != "inset" or block.place.furniture or block.link_density > 0.5
             ]
     columns = pa.table(list(map(list, zip(*examples))), names=["features", "is_article", "weight"])
     return spark.createDataFrame(columns, LABELLED_BLOCKS).coalesce(1)
 
 
 def _block_of(row: dict[str, str], scale: float) -> Block:
-    """A block of the table. An inset is furniture within the article, such as an advert."""
+    """A block of the table, by its `part`.
+
+    An inset is furniture amid the article's paragraphs, and a lead is article set apart from them.
+    """
     place = Place(
         block_tag=row["tag"],
         furniture=frozenset({row["part"]} & {"furniture", "inset"}),
-        article_mark=int(row["part"] in ("article", "inset")),
+        article_mark=int(row["part"] in ("article", "inset", "lead")),
     )
-    return Block("", math.ceil(int(row["words"]) * scale), float(row["link_density"]), place)
+    n_words, in_densest = math.ceil(int(row["words"]) * scale), row["part"] in ("article", "inset")
+    return Block("", n_words, float(row["link_density"]), place, in_densest)

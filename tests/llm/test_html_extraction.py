@@ -1,4 +1,4 @@
-"""HTML extraction on layouts that the tree was not trained on. The pages are made up."""
+"""HTML extraction on pages that the tree was not trained on. The pages are made up."""
 
 import html
 import re
@@ -45,6 +45,8 @@ def article_lines(page: str) -> list[str]:
         f"<form><nav>{MENU}</nav><main>{STORY}<p hidden>No</p><button>Like</button></main></form>",
         f"<form><article>{STORY}<article><p>{PROSE}</article></article></form>",
         f"<div id=story>Ice &amp; ferries<br> <BR/>{PROSE}<br><br>Yes.<p>See the<br>map too.</div>",
+        f"<div>{MENU}</div><div>{STORY}</div><div><div><p>{PROSE}</div></div><div>Imprint</div>",
+        f"<table><tr><td>{MENU}<td>{STORY}<td><p>{PROSE}<tr><td>All rights reserved</table>",
         f"<ARTICLE><header>{STORY}</header><script>'</p><p>no'</script><!-- <p>no --><a href='",
     ],
 )
@@ -59,14 +61,15 @@ def test_blocks_and_their_features():
     assert found == [("1 < 2 bold xé<p>", 5, 0.0), ("ab cd", 2, 0.5)]
 
 
-def test_words_and_links_alone_classify_most_blocks(tree, sample_pages):
+@pytest.mark.parametrize(("element", "most_wrong"), [("div", 0.01), ("p", 0.1)])
+def test_held_out_accuracy_without_names_or_nesting(tree, sample_pages, element, most_wrong):
     n_blocks = n_wrong = 0
     for page in sample_pages:
-        nameless = re.sub(r"<(/?)(?:nav|article|footer|div)[^>]*>", r"<\1div>", page["html"])
-        found, expected = tree.main_text(nameless).split("\n"), article_lines(page["html"])
-        n_blocks += len(blocks_of(nameless))
+        bare = re.sub(r"<(/?)(?:nav|article|footer|div)[^>]*>", rf"<\1{element}>", page["html"])
+        found, expected = tree.main_text(bare).split("\n"), article_lines(page["html"])
+        n_blocks += len(blocks_of(bare))
         n_wrong += len(set(found) ^ set(expected))
-    assert n_wrong / n_blocks < 0.1
+    assert n_wrong / n_blocks < most_wrong
 
 
 def test_odd_rows(spark, tree):

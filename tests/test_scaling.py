@@ -74,12 +74,13 @@ def test_no_task_receives_all_the_facts_of_a_hit(one_hit, measure, analysis):
 
 
 def test_no_task_receives_all_the_credits_of_an_artist(spark, measure):
-    artist = f"if(row_seq < {HOT_ROWS}, 'star', string(row_seq))"
-    feed = feed_of(spark, 3 * HOT_ROWS, track_id="string(row_seq)", artists=artist)
+    n_hot = 10 * HOT_ROWS
+    artist = f"if(row_seq < {n_hot}, 'star', string(row_seq))"
+    feed = feed_of(spark, 3 * n_hot, track_id="string(row_seq)", artists=artist)
     credits = CleanFeed(feed).credits
     labelled = materialize(credits.select("artist_id", F.lit("Pop").alias("genre")).distinct())
     fill = partial(genres.fill_tracks_from_artists, feed.select("track_id"), credits, labelled)
-    assert measure(fill).most_received < HOT_ROWS / 2
+    assert measure(fill).most_received < n_hot / 2
 
 
 def test_first_rows_are_fetched_once_and_without_shuffling_the_feed(spark, measure):

@@ -14,6 +14,7 @@ from chartmill.llm.arrays import list_array
 from chartmill.llm.columns import column
 from chartmill.llm.tiles import link_items
 from chartmill.llm.workers import prepare_workers, settle
+from chartmill.operators.joining import join_in_parts
 
 MIN_COSINE = 0.93
 BLOCK_VECTORS = 1024
@@ -58,6 +59,7 @@ def embedding_classes(
         family.alias("family"),
         vector.alias("vector"),
     )
+    rows = settle(rows)
     usable = rows.where(F.col("item").isNotNull())
     items = settle(
         usable.groupBy("item").agg(
@@ -76,8 +78,7 @@ def embedding_classes(
     linked = settle(link_items(placed, tiles, compare))
     component = F.coalesce("leader", "vec_id")
     return (
-        usable.select("vec_id", "item")
-        .join(linked, "item", "left")
+        join_in_parts(usable.select("vec_id", "item"), linked, "item", "vec_id", "left")
         .unionByName(rows.where(F.col("item").isNull()).select("vec_id"), allowMissingColumns=True)
         .select(
             "vec_id",
@@ -166,8 +167,9 @@ def _blocks_and_tiles(
     n_blocks = F.ceil(F.count("*") / block_vectors).alias("n_blocks")
     slabs = settle(items.groupBy("family", "slab").agg(n_blocks))
     block = F.struct("family", "slab", "part")
+    cell = F.struct("family", "slab").alias("cell")
     placed = (
-        items.join(slabs, ["family", "slab"])
+        join_in_parts(items.select("*", cell), slabs.select(cell, "n_blocks"), "cell", "item")
         .withColumn("part", F.pmod(F.xxhash64("item"), "n_blocks"))
         .select("item", "copies", "first", "vector", block.alias("block"))
     )

@@ -35,6 +35,7 @@ from chartmill.llm.shards import SHARD_BYTES, Shards, frequencies
 from chartmill.llm.shingles import shingle_sets
 from chartmill.llm.tiles import link_items
 from chartmill.llm.workers import settle
+from chartmill.operators.joining import join_in_parts
 
 SHINGLE_WORDS = 5
 MIN_PERCENT = 80
@@ -130,8 +131,7 @@ def _classes(shards: Shards, shingle_words: int, percent: int, block_shingles: i
     linked = settle(link_items(members.join(blocks, "item"), tiles, compare))
     rows = sets.select("document", "size", "item")
     return (
-        rows.where(F.col("item").isNotNull())
-        .join(linked, "item", "left")
+        join_in_parts(rows.where(F.col("item").isNotNull()), linked, "item", "document", "left")
         .unionByName(rows.where(F.col("item").isNull()), allowMissingColumns=True)
         .select(
             "document",

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from chartmill.llm.arrays import NOT_WHITE_SPACE, Texts, Words, list_array, window_hashes
 from chartmill.llm.columns import document_key, other_columns, text_of, unused_name
 from chartmill.llm.workers import with_computed
+from chartmill.operators.joining import join_in_parts
 from chartmill.scratch import materialize
 
 # Shorter chunks, such as two lines of one word each, repeat by chance rather than by copying.
@@ -36,7 +37,8 @@ def remove_repeated_lines(
     same id and text are one document and get the same result.
 
     Hashes only nominate chunks. The nominees are then grouped by their bytes, so that a collision
-    removes nothing. Both groupings reduce within each task first, which absorbs very common chunks.
+    removes nothing. Both groupings reduce within each task first, and the join between them is
+    parted by document, so a very common chunk burdens no single task.
     """
     key, found = unused_name(documents, "document"), unused_name(documents, "found_chunks")
     keyed = documents.withColumn(key, document_key(id_column, text_column))
@@ -50,7 +52,7 @@ def remove_repeated_lines(
     chunks = materialize(chunks.select("document", F.inline("chunks")))
     repeated = chunks.groupBy("hash").count().where(F.col("count") > 1).select("hash")
     nominees = materialize(
-        chunks.join(materialize(repeated), "hash", "left_semi")
+        join_in_parts(chunks, repeated, "hash", "document", "left_semi")
         .groupBy("document")
         .agg(F.collect_list(F.struct("start", "end", "stop", "n_lines")).alias("nominees"))
     )

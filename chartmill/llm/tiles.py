@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from chartmill.llm.workers import prepare_workers, settle
 from chartmill.operators.graph import connected_components
+from chartmill.operators.joining import join_in_parts
 
 # Takes the items of two blocks and says which of the first link with which of the second.
 Comparison = Callable[[pa.StructArray, pa.StructArray], np.ndarray]
@@ -55,8 +56,9 @@ def link_items(items: DataFrame, tiles: DataFrame, compare: Comparison) -> DataF
         .join(components, "node")
         .join(items.select(F.col("item").alias("node"), "first"), "node")
     )
-    leaders = settle(linked.groupBy("component").agg(F.min("first").alias("leader")))
-    return linked.join(leaders, "component").selectExpr("node AS item", "n_links", "leader")
+    leaders = linked.groupBy("component").agg(F.min("first").alias("leader"))
+    led = join_in_parts(linked, leaders, "component", spread_by="node")
+    return led.selectExpr("node AS item", "n_links", "leader")
 
 
 def _links(

@@ -81,6 +81,9 @@ def encode(documents: DataFrame, vocabulary: Vocabulary, text_column: str = "tex
 
     Each match of `pretokens.PATTERN` is encoded by itself, and there are no special tokens. A null
     or empty text has no ids. Repeated rows are each encoded. Nothing is shuffled.
+
+    A text of any length is read whole, and an empty table gives no rows. Other columns are kept,
+    but one with the name of an added column is replaced.
     """
     shared = documents.sparkSession.sparkContext.broadcast((vocabulary, _classes()))
 

@@ -58,6 +58,9 @@ def decontaminate(
     The items become a suffix automaton that is broadcast, and documents stream through it where
     they lie. Items beyond `part_bytes` are dealt over several automata of about that size. Each
     further one costs a scan of the documents, and their hits are joined in at the end.
+
+    A text of any length is read whole, and an empty table gives no rows. Other columns are kept,
+    but one with the name of an added column is replaced.
     """
     spark = documents.sparkSession
     items = items.select(

@@ -46,6 +46,8 @@ def embedding_classes(
     Equal vectors are collapsed first. A label's vectors are then cut into slabs along the first
     axis, so wide that only neighbouring slabs can link, and each slab into blocks of about
     `block_vectors`. A large label is therefore many tiles, which any number of tasks share.
+
+    An empty table gives no rows, and other columns are ignored whatever their names.
     """
     prepare_workers(embeddings.sparkSession)
     vector = column(vector_column).cast("array<double>")

@@ -81,6 +81,9 @@ def extract_main_text(
     joined by line breaks. The text is empty for a null or empty page, or one without an article.
     Broken markup is read as far as it goes, and repeated rows are each extracted. Nothing is
     shuffled. Without a `tree`, one is trained on `labelled_blocks`.
+
+    A text of any length is read whole, and an empty table gives no rows. Other columns are kept,
+    but one with the name of an added column is replaced.
     """
     tree = tree or BlockTree.train(labelled_blocks(pages.sparkSession))
 

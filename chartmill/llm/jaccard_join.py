@@ -68,6 +68,9 @@ def jaccard_classes(
 
     A null or blank text has an empty set and no links. Repeated rows link with each other. A row
     without an id links like any other; `component_id` is null only if no row in reach has an id.
+
+    A text of any length is read whole, and an empty table gives no rows. Other columns are kept,
+    but one with the name of an added column is replaced.
     """
     shards = Shards(documents, id_column, text_column, shard_bytes)
     key = unused_name(documents, "document")

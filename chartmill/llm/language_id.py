@@ -70,6 +70,9 @@ def identify_languages(
     goes to the first language in the alphabet, and repeated rows each count.
 
     Texts are scored twice, for the priors and for the result, which costs less than storing them.
+
+    A text of any length is read whole, and an empty table gives no rows. Other columns are kept,
+    but one with the name of an added column is replaced.
     """
     spark = documents.sparkSession
     shared = spark.sparkContext.broadcast(model)

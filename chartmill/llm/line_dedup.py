@@ -39,6 +39,9 @@ def remove_repeated_lines(
     Hashes only nominate chunks. The nominees are then grouped by their bytes, so that a collision
     removes nothing. Both groupings reduce within each task first, and the join between them is
     parted by document, so a very common chunk burdens no single task.
+
+    A text of any length is read whole, and an empty table gives no rows. Other columns are kept,
+    but one with the name of an added column is replaced.
     """
     key, found = unused_name(documents, "document"), unused_name(documents, "found_chunks")
     keyed = documents.withColumn(key, document_key(id_column, text_column))

@@ -57,6 +57,9 @@ def scan_secrets(
     A text that unpacks to more than `max_decoded_bytes` plus 32 times its size keeps what was found
     until then and is marked as not `fully_decoded`, so that it can be set aside. A null or empty
     text has no secrets, and repeated rows are each scanned. Nothing is shuffled.
+
+    A text of any length is read whole, and an empty table gives no rows. Other columns are kept,
+    but one with the name of an added column is replaced.
     """
 
     def scan(texts: pa.Array) -> tuple:

@@ -49,6 +49,9 @@ def remove_repeated_passages(
     2. A window whose anchor occurs once is unique. The others are verified: their words are paired
        up, level by level, into one symbol of over 96 bits, and the first place of each is found.
     3. The later places are joined back to the documents and cut out.
+
+    A text of any length is read whole, and an empty table gives no rows. Other columns are kept,
+    but one with the name of an added column is replaced.
     """
     shards = Shards(documents, id_column, text_column, shard_bytes)
     repeats = settle(_repeated_ranges(shards, window_words))

@@ -96,6 +96,9 @@ def count_tokens(
 
     The counts do not depend on `table`. Pass one from `frequent_lengths` of an earlier, similar
     corpus to save the pass that builds it.
+
+    A text of any length is read whole, and an empty table gives no rows. Other columns are kept,
+    but one with the name of an added column is replaced.
     """
     definition = _read_definition(tokenizer_file)
     if table is None:

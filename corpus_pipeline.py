@@ -23,7 +23,8 @@ DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that are clearly in one of the languages that label the input folder's.
 
-    Null and letterless texts go. A missing `lang` is filled in; a given one stays.
+    Null, empty and letterless texts go, and so do ties between languages. Repeated rows share their
+    fate. A missing `lang` is filled in; a given one stays.
     """
     model = LanguageModel.train(read_table(spark, sf_dir, "documents"))
     identified = identify_languages(docs.select(DOCUMENT_COLUMNS), model, address_column="source")
@@ -32,7 +33,10 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def cut_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the chunks of lines that an earlier place holds. A document that loses all goes."""
+    """Cut the chunks of lines that an earlier place holds. A document that loses all goes.
+
+    Null and empty texts stay as they are. Repeated rows are one document, and null ids come last.
+    """
     shortened = remove_repeated_lines(docs.select(DOCUMENT_COLUMNS))
     changed = F.col("n_removed_chunks") > 0
     remaining = shortened.where(~changed | F.col("kept_text").rlike(r"\S"))
@@ -40,18 +44,28 @@ def cut_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of the documents connected by 80% shared five-word shingles, keep the smallest id."""
+    """Of the documents connected by 80% shared five-word shingles, keep the smallest id.
+
+    Null and blank texts link with nothing and stay. Of repeated rows one stays, and a row without
+    an id yields to any with one.
+    """
     return drop_near_duplicates(docs.select(DOCUMENT_COLUMNS))
 
 
 def remove_test_items(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the benchmark contaminates, and cut its passages from the others."""
+    """Drop the documents that the benchmark contaminates, and cut its passages from the others.
+
+    Null and empty texts stay as they are, and repeated rows share their fate.
+    """
     judged = decontaminate(docs.select(DOCUMENT_COLUMNS), read_table(spark, sf_dir, "benchmark"))
     return _rewritten(judged.where(~F.col("contaminated")), F.col("n_hit") > 0, "clean_text")
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document's token ids in place of its text, and whether they decode to that text."""
+    """Each document's token ids in place of its text, and whether they decode to that text.
+
+    A null or empty text has no ids, and repeated rows are each encoded.
+    """
     vocabulary = bpe.Vocabulary.read(tokenizer_file(ENCODING_RANKS))
     decoded = bpe.decode(bpe.encode(docs.select(DOCUMENT_COLUMNS), vocabulary), vocabulary)
     return decoded.select(

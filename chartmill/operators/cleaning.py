@@ -153,12 +153,14 @@ class CleanFeed(CleanRows):
 
     The wide, repeated track attributes stay out of the deduplication. It yields narrow rows; those
     tell which feed row is each track's first; and attributes are then fetched from these rows
-    alone and written down for all later readers. `keep` names further columns to hold on every row.
+    alone and written down for all later readers. `keep` names further columns to hold on every row,
+    and `attributes` those that the first fetch should bring along because a reader will want them.
     """
 
-    def __init__(self, feed: DataFrame, keep: Sequence[str] = ()):
+    def __init__(self, feed: DataFrame, keep: Sequence[str] = (), attributes: Sequence[str] = ()):
         self.feed = feed
         self._keep = keep
+        self._wanted = {"row_seq", "track_id", "name", "artists", *attributes}
         self._fetched: DataFrame | None = None
 
     @cached_property
@@ -186,10 +188,9 @@ class CleanFeed(CleanRows):
 
     def first_values(self, *columns: str) -> DataFrame:
         """The feed is read again only for a column that no earlier call has fetched."""
-        if self._fetched is None or not set(columns) <= set(self._fetched.columns):
-            earlier = self._fetched.columns if self._fetched else ()
-            wanted = {"row_seq", "track_id", "name", "artists", *earlier, *columns}
-            narrowed = self.feed.select([name for name in self.feed.columns if name in wanted])
+        if self._fetched is None or not self._wanted.issuperset(columns):
+            self._wanted.update(columns)
+            narrowed = self.feed.select(sorted(self._wanted))
             firsts, sizes = self._firsts
             first_rows = with_keys_among(narrowed, firsts.select("row_seq"), sizes["n_tracks"])
             self._fetched = materialize(first_rows)

@@ -75,9 +75,7 @@ class DerivedTables:
     @property
     def tracks(self) -> DataFrame:
         """The track table with its final genres."""
-        # The widest reader of the first rows goes first, so that they are fetched once.
-        tracks = cleaning.extract_tracks(self.clean.first_rows)
-        return self._with_genres(self.artists, tracks)
+        return self._with_genres(self.artists, cleaning.extract_tracks(self.clean.first_rows))
 
     def _with_genres(self, artists: DataFrame, tracks: DataFrame) -> DataFrame:
         labelled = genres.label_tracks_from_catalogue(tracks, self.catalogue)
@@ -86,15 +84,16 @@ class DerivedTables:
 
 def normalized_tables(inputs: Inputs, clean: CleanRows | None = None) -> dict[str, DataFrame]:
     """The seven normalized tables after all three genre passes, with no staging in between."""
-    clean = clean or CleanFeed(inputs.feed, keep=[*MOVEMENTS, *ALBUM_COLUMNS])
+    clean = clean or CleanFeed(inputs.feed, [*MOVEMENTS, *ALBUM_COLUMNS], inputs.feed.columns)
     derived = DerivedTables(inputs, clean)
+    labelled_tracks = derived.tracks
     day = ["market", "snapshot_date"]
     # One scan finds the days of every market and, apart from them, the albums.
     seen = clean.rows.groupingSets([day, list(ALBUM_COLUMNS)], *day, *ALBUM_COLUMNS)
     members, tracks = run_together(
         inputs.spark,
         lambda: materialize(seen.agg(F.count("*").alias("n_rows"))),
-        lambda: materialize(derived.tracks),
+        lambda: materialize(labelled_tracks),
     )
     days = members.where(F.isnotnull("market"))
     return {

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartmill.analytics.base import Charts
+from chartmill.concurrency import run_together
 from chartmill.model import ALBUM_COLUMNS, SOUND_FEATURES
 from chartmill.operators import dimensions, facts, profiling
 from chartmill.operators.combining import stacked_by
@@ -106,20 +107,19 @@ def check_and_report(normalized: Tables, draft: Draft) -> None:
     `quality_change`. Unsound are a key that lacks its row or has two, and a broken binding rule.
     """
     star = {name: draft[name] for name in STAR_TABLES}
-    reports = draft.replace_all(
-        {
-            "link_checks": check_star_links(star),
-            "rule_checks": check_star_rules(star),
-            "signature": facts.signature(star["fact_chart"]),
-            "layer_profiles": layer_profiles(normalized, star),
-        }
+    links, rules, profiles, _ = run_together(
+        draft.spark,
+        lambda: draft.replace("link_checks", check_star_links(star)),
+        lambda: draft.replace("rule_checks", check_star_rules(star)),
+        lambda: draft.replace("layer_profiles", layer_profiles(normalized, star)),
+        lambda: draft.replace("signature", facts.signature(star["fact_chart"])),
     )
-    require_zero(reports["link_checks"], "n_orphans", "n_repeated_keys")
-    require_zero(reports["rule_checks"].where("is_binding"), "n_violations")
+    require_zero(links, "n_orphans", "n_repeated_keys")
+    require_zero(rules.where("is_binding"), "n_violations")
     draft.replace_all(
         {
-            "quality_change": profiling.completeness_change(reports["layer_profiles"]),
-            "table_counts": _table_counts(star, reports["layer_profiles"]),
+            "quality_change": profiling.completeness_change(profiles),
+            "table_counts": _table_counts(star, profiles),
         }
     )
 

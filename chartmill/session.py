@@ -13,6 +13,8 @@ SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every expression slows down building the plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # So does describing every plan at length each time that adaptive execution revises it.
+    "spark.sql.ui.explainMode": "simple",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
 }

@@ -14,7 +14,7 @@ _KEYS_PER_WORD, _BITS_PER_KEY = 3, 3
 
 
 def join_in_parts(
-    rows: DataFrame, lookup: DataFrame, key: str, spread_by: str, how: str = "inner"
+    rows: DataFrame, lookup: DataFrame, key: str, spread_by: Column | str, how: str = "inner"
 ) -> DataFrame:
     """Join on `key` so that no task receives all the rows of one key. `how` keeps to the left side.
 

@@ -45,7 +45,7 @@ _LEAST_WEIGHT = 256
 _COLUMNS_AT_ONCE = 4096
 
 _SETS = (
-    f"document {DOCUMENT_KEY}, copies long, size long, prefix_group long, item string,"
+    f"document {DOCUMENT_KEY}, copies long, size long, prefix_group binary, item string,"
     "n_probed int, n_indexed int, shared array<long>"
 )
 
@@ -169,7 +169,7 @@ def _ordered_sets(shards: Shards, shingle_words: int, percent: int) -> DataFrame
         groups, items = [None] * len(shard), [None] * len(shard)
         for row in np.flatnonzero(hopeful):
             own = shared[offsets[row] : offsets[row + 1]]
-            groups[row] = xxhash.xxh3_64_intdigest(own[: n_probed[row]], int(size[row])) >> 1
+            groups[row] = xxhash.xxh3_128_digest(own[: n_probed[row]], int(size[row]))
             items[row] = xxhash.xxh3_128_hexdigest(own, int(size[row]))
         sets = list_array(shared, offsets)
         return shard["document"], shard["copies"], size, groups, items, n_probed, n_indexed, sets
@@ -208,7 +208,7 @@ def _blocks_and_tiles(
     housed = settle(
         groups.join(homes.agg(F.max_by("shingle", busyness).alias("home")), "prefix_group", "left")
         .withColumn("isolated", F.col("home").isNull())
-        .withColumn("home", F.coalesce("home", "prefix_group"))
+        .withColumn("home", F.coalesce("home", F.xxhash64("prefix_group")))
     )
     crowds = housed.groupBy("home").agg(F.ceil(F.sum("weight") / block_shingles).alias("n_blocks"))
     part = F.pmod(F.xxhash64("item"), F.coalesce("n_blocks", F.lit(1)))
@@ -253,9 +253,8 @@ class _Block:
         self.starts, self.n_shared = offsets[:-1], np.diff(offsets)
         self.size = members.field("size").to_numpy()
         self.n_probed = members.field("n_probed").to_numpy()
-        _, self.delegates, self.group = np.unique(
-            members.field("prefix_group").to_numpy(), return_index=True, return_inverse=True
-        )
+        self.group = members.field("prefix_group").dictionary_encode().indices.to_numpy()
+        _, self.delegates = np.unique(self.group, return_index=True)
 
     def leading(self, members: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The first shingles of some members, and how many each of them has."""

@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 
 from chartmill.llm.arrays import Texts, binary_array, run_heads
 from chartmill.llm.columns import document_key, text_of
-from chartmill.llm.workers import prepare_workers, table_of
+from chartmill.llm.workers import prepare_workers, release_memory, table_of
 from chartmill.operators.combining import broadcast_if_small
 from chartmill.scratch import materialize
 
@@ -126,9 +126,11 @@ class Shards:
 
     def _grouped(self, compute: Callable, schema: str, answers: DataFrame | None) -> DataFrame:
         def alone(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
+            release_memory()
             return compute(key[0].as_py(), _distinct_in_order(rows))
 
         def answered(key: tuple[pa.Scalar, ...], rows: pa.Table, replies: pa.Table) -> pa.Table:
+            release_memory()
             return compute(key[0].as_py(), _distinct_in_order(rows), replies)
 
         # Every use shuffles the same plan, so Spark moves the text only once.

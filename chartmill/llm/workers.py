@@ -19,8 +19,8 @@ from chartmill.files import create_bytes
 from chartmill.llm.columns import other_columns
 from chartmill.scratch import materialize, scratch_folder
 
-# Array code needs some fifty times the size of its text, so this keeps a worker near 100 MB.
-SLICE_BYTES = 2 * 2**20
+# Array code needs some fifty times the size of its text, so this keeps its share near 50 MB.
+SLICE_BYTES = 2**20
 BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 * 2**20
 CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -61,6 +61,7 @@ def with_computed(
     def in_slices(*arguments: pa.Array) -> pa.Array:
         parts = ([values[part] for values in arguments] for part in slices(arguments[0]))
         results = [table_of(compute(*part), arrow_schema) for part in parts]
+        release_memory()
         return pa.concat_tables(results).to_struct_array().combine_chunks()
 
     # As a generator the function runs once, even where a later filter looks at its result.
@@ -76,6 +77,11 @@ def slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[slice]:
     return map(slice, cuts, cuts[1:])
 
 
+def release_memory() -> None:
+    """Hand back the memory that Arrow has freed. Workers live on, and idle ones would hoard it."""
+    pa.default_memory_pool().release_unused()
+
+
 def table_of(columns: Sequence, schema: pa.Schema) -> pa.Table:
     """An Arrow table from lists, NumPy arrays or Arrow arrays, in the order of the schema."""
     return pa.Table.from_arrays(list(columns), schema=schema)

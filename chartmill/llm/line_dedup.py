@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from chartmill.llm.arrays import NOT_WHITE_SPACE, Texts, Words, list_array, window_hashes
 from chartmill.llm.columns import document_key, other_columns, text_of, unused_name
-from chartmill.llm.workers import with_computed
+from chartmill.llm.workers import settle, with_computed
 from chartmill.operators.joining import join_in_parts
 from chartmill.scratch import materialize
 
@@ -79,7 +79,7 @@ def remove_repeated_lines(
         "n_removed_chunks": F.size(gone).cast("long"),
         "n_removed_lines": F.aggregate(gone, F.lit(0).cast("long"), lambda n, c: n + c["n_lines"]),
     }
-    return keyed.join(removals.toDF(key, found), key, "left").select(
+    return keyed.join(settle(removals.toDF(key, found)), key, "left").select(
         *other_columns(documents, added), *[value.alias(name) for name, value in added.items()]
     )
 

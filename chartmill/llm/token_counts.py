@@ -6,6 +6,7 @@ the worker, behind which the tokenizer itself encodes.
 """
 
 import json
+import math
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from functools import lru_cache
@@ -21,13 +22,14 @@ from chartmill.llm import pretokens
 from chartmill.llm.arrays import Texts, list_array, mix, offsets_of, pair_hashes
 from chartmill.llm.columns import text_of
 from chartmill.llm.workers import prepare_workers, slices, with_computed
+from chartmill.scratch import materialize
 
 # At 17 bytes a slot and two slots an entry, the table takes 8.5 MB whatever the corpus.
 TABLE_ENTRIES = 2**18
 KEY_BYTES = 15
 CACHE_ENTRIES, CACHED_BYTES = 2**17, 64
-# This many merged summaries, of `TABLE_ENTRIES` pre-tokens at most, reach the driver.
-MERGING_TASKS = 4
+# How many summaries, each of `TABLE_ENTRIES` pre-tokens at most, are merged in one place.
+FAN_IN = 8
 _SUMMARY = "pre_tokens array<binary>, counts array<long>"
 
 
@@ -131,8 +133,8 @@ def frequent_lengths(
 ) -> LengthTable:
     """The lengths of the pre-tokens that are most frequent over all documents.
 
-    Each task reduces its texts to one summary of at most `max_entries` counts. Only these
-    summaries move, so the traffic follows the number of tasks and not the amount of text.
+    Each task reduces its texts to one summary of at most `max_entries` counts. The summaries are
+    written down and merged in a tree of small jobs, so no pre-token is ever shuffled.
     """
     spark = documents.sparkSession
     prepare_workers(spark)
@@ -150,9 +152,12 @@ def frequent_lengths(
     def merge(batches):
         yield _as_summary(_most_frequent(map(_from_summaries, batches), max_entries))
 
-    summaries = documents.select(text_of(text_column)).mapInArrow(summarize, _SUMMARY)
-    merged = summaries.repartition(MERGING_TASKS).mapInArrow(merge, _SUMMARY).toArrow()
-    frequent = _most_frequent([_from_summaries(merged)], max_entries)["pre_token"].combine_chunks()
+    summaries = materialize(documents.select(text_of(text_column)).mapInArrow(summarize, _SUMMARY))
+    while (n_summaries := summaries.count()) > FAN_IN:
+        merging = summaries.coalesce(math.ceil(n_summaries / FAN_IN))
+        summaries = materialize(merging.mapInArrow(merge, _SUMMARY))
+    counts = _most_frequent([_from_summaries(summaries.toArrow())], max_entries)
+    frequent = counts["pre_token"].combine_chunks()
     _, length_of = _worker_tokenizer(_read_definition(tokenizer_file))
     return LengthTable.of(frequent, np.array(list(map(length_of, frequent.to_pylist()))))
 

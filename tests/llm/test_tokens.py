@@ -64,8 +64,8 @@ def test_the_length_table_has_no_false_hits():
 
 
 def test_the_table_holds_the_most_frequent_pre_tokens(spark, tokenizer_file):
-    documents = documents_of(spark, [(1, " qzx qzx qzx the"), (2, " the rare")])
-    table = frequent_lengths(documents, tokenizer_file, max_entries=2)
+    documents = documents_of(spark, [(1, " qzx qzx qzx the"), (2, " the rare")] * 6)
+    table = frequent_lengths(documents.repartition(12), tokenizer_file, max_entries=2)
     length = len(Tokenizer.from_file(tokenizer_file).encode(" qzx"))
     assert table.look_up(pa.array([b" qzx", b" the", b" rare"])).tolist() == [length, 1, 0]
 

@@ -24,6 +24,11 @@ class Scope:
     genre: str | None = None
     title: str | None = None
 
+    @property
+    def has_all_markets(self) -> bool:
+        """Whether no level of geography is limited."""
+        return self.market is None and self.continent is None and self.income_group is None
+
 
 def of_tracks(facts: DataFrame, tracks: DataFrame) -> DataFrame:
     """The facts of the given tracks. A hit's facts are matched market by market."""
@@ -38,12 +43,16 @@ class Charts(ABC):
 
     scope = Scope()
 
-    def where(self, **levels: str | int) -> "Charts":
+    def where(self, **levels: str | int | None) -> "Charts":
         """The same charts with their facts limited to the given levels of a `Scope`."""
         narrowed = copy(self)
         narrowed.scope = replace(self.scope, **levels)
         return narrowed
 
+    def in_market(self, market: str) -> "Charts":
+        """One market's charts to compare with: in this scope apart from its geography."""
+        return self.where(market=market, continent=None, income_group=None)
+
     @property
     def facts(self) -> DataFrame:
         """The facts in scope."""
@@ -56,9 +65,8 @@ class Charts(ABC):
 
     @property
     def global_facts(self) -> DataFrame:
-        """The global chart to compare with: in scope apart from its geography."""
-        worldwide = replace(self.scope, market=GLOBAL_MARKET, continent=None, income_group=None)
-        return self._facts_within(worldwide)
+        """The facts of the global chart to compare with."""
+        return self.in_market(GLOBAL_MARKET).facts
 
     def with_market(self, rows: DataFrame, *attributes: str) -> DataFrame:
         """Add attributes of each row's market, such as `country_name` or `continent`."""

@@ -25,7 +25,7 @@ def market_briefs(weekly_chart: DataFrame) -> DataFrame:
         F.count("*").alias("n_titles"),
         F.avg(F.coalesce("avg_valence", F.lit(0))).alias("avg_valence"),
         F.avg(F.coalesce("avg_energy", F.lit(0))).alias("avg_energy"),
-        *[_at(place, F.col("title")).alias(name) for place, name in enumerate(PODIUM, 1)],
+        *[at_position(place, F.col("title")).alias(name) for place, name in enumerate(PODIUM, 1)],
         _top_titles().alias("top_titles"),
     )
     brief = F.struct(
@@ -52,29 +52,50 @@ def narrative_requests(
     """What there is to comment on: each market's week alone, and beside that week of `against`.
 
     `subject` and `rival` are the figures of the two sides; `compared_with` and `rival` are null for
-    a week that stands alone. Unlike in a brief, titles without audio features are counted apart and
-    left out of the means, or a gap in the data would read as a sombre mood.
+    a week that stands alone.
+    """
+    weeks = weekly_chart.groupBy(*MARKET_WEEK).agg(
+        F.lit(charts.scope.genre).cast("string").alias("genre"),
+        F.count("*").alias("n_titles"),
+        *heard_sound(),
+        _top_titles().alias("top_titles"),
+    )
+    side = F.struct("country_name", *weeks.drop(*MARKET_WEEK).columns)
+    sides = charts.with_market(weeks, "country_name").select(*MARKET_WEEK, side.alias("subject"))
+    rivals = sides.where(F.col("market") == against).toDF("compared_with", "year", "week", "rival")
+    pairs = sides.where(F.col("market") != against).join(rivals, ["year", "week"])
+    return sides.unionByName(pairs, allowMissingColumns=True)
+
+
+def heard_sound() -> list[Column]:
+    """Aggregates over a chart's lines: the figures from which its sound is put into words.
+
+    Unlike in a brief, titles without audio features are counted apart and left out of the means,
+    or a gap in the data would read as a sombre mood.
     """
     is_heard = F.isnotnull("avg_valence") & F.isnotnull("avg_energy")
     valence, energy = (
         F.round(F.avg(F.when(is_heard, F.col(name))), _TRUSTED_DECIMALS)
         for name in ("avg_valence", "avg_energy")
     )
-    weeks = weekly_chart.groupBy(*MARKET_WEEK).agg(
-        F.lit(charts.scope.genre).cast("string").alias("genre"),
-        F.count("*").alias("n_titles"),
+    return [
         F.count_if(~is_heard).alias("n_without_audio"),
         (valence > LIVELY_ABOVE).alias("is_upbeat"),
         (energy > LIVELY_ABOVE).alias("is_energetic"),
         F.round(valence, 2).alias("avg_valence"),
         F.round(energy, 2).alias("avg_energy"),
-        _top_titles().alias("top_titles"),
+    ]
+
+
+def sound_in_words(figures: Column) -> Column:
+    """A sentence on mood and energy, from a struct with the fields of `heard_sound`."""
+    return F.format_string(
+        "Its mood was %s (valence %.2f) and its sound %s (energy %.2f).",
+        F.when(figures["is_upbeat"], "upbeat").otherwise("reflective"),
+        figures["avg_valence"],
+        F.when(figures["is_energetic"], "energetic").otherwise("calm"),
+        figures["avg_energy"],
     )
-    side = F.struct("country_name", *weeks.drop(*MARKET_WEEK).columns)
-    sides = charts.with_market(weeks, "country_name").select(*MARKET_WEEK, side.alias("subject"))
-    rivals = sides.where(F.col("market") == against).toDF("compared_with", "year", "week", "rival")
-    pairs = sides.where(F.col("market") != against).join(rivals, ["year", "week"])
-    return sides.unionByName(pairs, allowMissingColumns=True)
 
 
 def commentary(year: Column, week: Column, subject: Column, rival: Column) -> Column:
@@ -99,13 +120,7 @@ def commentary(year: Column, week: Column, subject: Column, rival: Column) -> Co
         F.get(leaders, 0),
         F.when(followers != "", F.concat(F.lit(", ahead of "), followers)).otherwise(""),
     )
-    sound = F.format_string(
-        "Its mood was %s (valence %.2f) and its sound %s (energy %.2f).",
-        F.when(subject["is_upbeat"], "upbeat").otherwise("reflective"),
-        subject["avg_valence"],
-        F.when(subject["is_energetic"], "energetic").otherwise("calm"),
-        subject["avg_energy"],
-    )
+    sound = sound_in_words(subject)
     n_missing = subject["n_without_audio"]
     gap = F.format_string("%s Audio features are missing for %d of the titles.", sound, n_missing)
     sound = (
@@ -129,10 +144,12 @@ def commentary(year: Column, week: Column, subject: Column, rival: Column) -> Co
     return F.concat_ws(" ", opening, sound, F.when(rival.isNotNull(), comparison))
 
 
-def _at(position: int, value: Column) -> Column:
+def at_position(position: int, value: Column) -> Column:
+    """Aggregate: the value on one line of a chart; null if the chart is shorter."""
     return F.max(F.when(F.col("position") == position, value))
 
 
 def _top_titles() -> Column:
     credited = F.concat("title", F.lit(" by "), "artist_names")
-    return F.array_compact(F.array(*[_at(place, credited) for place, _ in enumerate(PODIUM, 1)]))
+    podium = [at_position(place, credited) for place, _ in enumerate(PODIUM, 1)]
+    return F.array_compact(F.array(*podium))

@@ -57,7 +57,7 @@ def market_cards(charts: Charts) -> DataFrame:
     return charts.with_market(charts.facts.select("market").distinct(), *MARKET_ATTRIBUTES)
 
 
-def compare_markets(charts: Charts, markets: DataFrame) -> DataFrame:
+def listed_overlap(charts: Charts, markets: DataFrame) -> DataFrame:
     """The overlap of each given `market`. One without a chart has 0 tracks and no percentage."""
     overlap = count_overlap(charts.facts, charts.global_facts)
     return markets.join(overlap, "market", "left").fillna(0, ["total_tracks", "shared_tracks"])

@@ -9,10 +9,10 @@ from chartmill.analytics.base import Charts
 from chartmill.operators.combining import name_rows
 
 
-def compare_markets(charts: Charts, markets: Sequence[str]) -> DataFrame:
+def listed_overlap(charts: Charts, markets: Sequence[str]) -> DataFrame:
     """The overlap of some chosen markets with the global chart, side by side."""
     chosen = name_rows(charts.market_meta.sparkSession, "market", dict.fromkeys(markets))
-    return overlap.compare_markets(charts, chosen)
+    return overlap.listed_overlap(charts, chosen)
 
 
 def overlap_by_continent(charts: Charts) -> DataFrame:

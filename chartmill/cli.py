@@ -14,6 +14,7 @@ from chartmill.analytics import (
     best_titles,
     cubes,
     genres,
+    head_to_head,
     overlap,
     rankings,
     sound,
@@ -21,7 +22,7 @@ from chartmill.analytics import (
     titles,
 )
 from chartmill.analytics.base import Scope
-from chartmill.commands import COMMANDS, show, sql
+from chartmill.commands import COMMANDS, scenes, show, sql
 from chartmill.plans.warehouse import Warehouse
 from chartmill.queries.definitions import all_queries
 from chartmill.session import build_session
@@ -34,7 +35,8 @@ ANALYSES = (
     overlap.global_hit_lag,
     overlap.similar_markets,
     overlap.market_cards,
-    summaries.compare_markets,
+    head_to_head.compare_markets,
+    summaries.listed_overlap,
     summaries.overlap_by_continent,
     summaries.overlap_extremes,
     summaries.trend_verdict,
@@ -103,7 +105,8 @@ def _parser() -> argparse.ArgumentParser:
 
     saving = argparse.ArgumentParser(add_help=False)
     saving.add_argument("--save-to", help="a new folder for the whole result, as Parquet")
-    _add_command(commands, sql, saving)
+    for command in (scenes, sql):
+        _add_command(commands, command, saving)
     query = commands.add_parser("query", help="Answer a ready-made question from the raw inputs.")
     queries = query.add_subparsers(required=True, metavar="name")
     for function in all_queries().values():
@@ -130,13 +133,13 @@ def _add_command(commands, function: Callable, *shared: argparse.ArgumentParser)
     for parameter in parameters:
         kind, *_ = get_args(parameter.annotation) or [parameter.annotation]
         flag = f"--{parameter.name.replace('_', '-')}"
+        n_values = "+" if get_origin(parameter.annotation) is Sequence else None
         if parameter.default is parameter.empty:
-            is_list = get_origin(parameter.annotation) is Sequence
-            parser.add_argument(parameter.name, type=kind, nargs="+" if is_list else None)
+            parser.add_argument(parameter.name, type=kind, nargs=n_values)
         elif kind is bool:
             parser.add_argument(flag, action="store_true")
         else:
-            parser.add_argument(flag, type=kind, default=parameter.default)
+            parser.add_argument(flag, type=kind, nargs=n_values, default=parameter.default)
 
 
 def _condition(text: str) -> tuple[str, str | int]:

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chartmill.model import GLOBAL_MARKET
 from chartmill.operators.profiling import table_counts
-from chartmill.plans import enrichment, incremental, intake, publishing, serving
+from chartmill.plans import audits, enrichment, incremental, intake, publishing, serving
 from chartmill.plans.loading import load_counts, load_normalized
 from chartmill.plans.refresh import refresh as refresh_all
 from chartmill.plans.staging import stage_feed
-from chartmill.plans.warehouse import Warehouse, build_warehouse
+from chartmill.plans.warehouse import Warehouse, build_warehouse, store_track_history
 from chartmill.sources.deliveries import typed_records
 from chartmill.sources.inputs import Inputs
 from chartmill.sources.store import Store
@@ -33,6 +33,13 @@ def ingest(spark: SparkSession, inputs: str, store: str) -> None:
     show(table_counts(stored))
 
 
+def audit_charts(spark: SparkSession, inputs: str, reports: str) -> None:
+    """Check every market's daily charts, and list those to request again."""
+    stored = audits.audit_daily_charts(Inputs(spark, inputs).feed, Store(spark, reports))
+    show(stored["chart_audit"].groupBy("status").count())
+    _report(stored, "charts_to_request")
+
+
 def clean(spark: SparkSession, inputs: str, staging: str) -> None:
     """Clean the raw feed into staged CSV tables."""
     staged = stage_feed(Inputs(spark, inputs), Store(spark, staging))
@@ -63,6 +70,18 @@ def build(spark: SparkSession, inputs: str, normalized: str, warehouse: str) ->
     _report(built, "table_counts", "signature", "quality_change")
 
 
+def history(spark: SparkSession, inputs: str, store: str) -> None:
+    """Store the versions that every track has gone through."""
+    versions = store_track_history(Inputs(spark, inputs).feed, Store(spark, store))
+    show(table_counts({"track_history": versions}))
+
+
+def audit(spark: SparkSession, warehouse: str, reports: str) -> None:
+    """Hold a warehouse, or an export of one, to the star's rules and store the offending rows."""
+    star = Warehouse.open(spark, warehouse).tables
+    _report(audits.audit_warehouse(star, Store(spark, reports)), "warehouse_audit")
+
+
 def export(spark: SparkSession, warehouse: str, target: str, file_format: str = "parquet") -> None:
     """Export the star tables as parquet or csv, and print where each one lies."""
     formats = {"parquet": publishing.export_parquet, "csv": publishing.export_csv}
@@ -106,6 +125,18 @@ def narrate(
     show(serving.narrate_markets(charts, Store(spark, store), against))
 
 
+def scenes(
+    spark: SparkSession,
+    warehouse: str,
+    store: str,
+    compared_with: str = GLOBAL_MARKET,
+    macro_genre: str | None = None,
+) -> DataFrame:
+    """Compare every market's week within each genre with one market's, reusing stored texts."""
+    charts = Warehouse.open(spark, warehouse)
+    return serving.narrate_genre_scenes(charts, Store(spark, store), compared_with, macro_genre)
+
+
 def stream(
     spark: SparkSession, table: str, feed: str, store: str, every: str | None = None
 ) -> None:
@@ -128,10 +159,13 @@ def unused(spark: SparkSession, store: str) -> None:
 COMMANDS = (
     profile,
     ingest,
+    audit_charts,
     clean,
     load,
     enrich,
     build,
+    history,
+    audit,
     export,
     refresh,
     merge,

@@ -19,12 +19,13 @@ from chartmill.operators.constraints import (
 )
 
 BANDS = ("Low", "Medium", "High")
+BAND_COLUMNS = ("mood_band", "energy_band", "valence_band")
+COUNTRY_CODE_LENGTH = 2
 
 # The widths that a database needs for the text columns.
 TEXT_WIDTHS = {
     "dim_genre": {"genre_name": 100, "macro_genre": 50},
     "dim_market": {
-        "market": 2,
         "country_name": 100,
         "continent": 50,
         "subregion": 100,
@@ -32,7 +33,7 @@ TEXT_WIDTHS = {
         "income_group": 30,
     },
     "dim_track": {"track_id": ID_LENGTH, "name": MAX_TITLE_LENGTH},
-    "dim_artist": {"name": MAX_ARTIST_NAME_LENGTH},
+    "dim_artist": {"name": MAX_ARTIST_NAME_LENGTH, "genre_raw": 500},
     "dim_album": {"name": MAX_TITLE_LENGTH},
 }
 
@@ -61,7 +62,6 @@ def check_star_rules(star: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def _binding_rules() -> dict[str, Rules]:
-    bands = ("mood_band", "energy_band", "valence_band")
     return {
         "dim_date": {
             **required("dim_date", "snapshot_date", "year", "quarter", "month", "week", "season"),
@@ -73,7 +73,7 @@ def _binding_rules() -> dict[str, Rules]:
         "dim_genre": required("dim_genre", "genre_name", "macro_genre"),
         "dim_track": {
             **required("dim_track", "track_id", "name"),
-            **{f"dim_track_{band}": ~F.col(band).isin(*BANDS) for band in bands},
+            **{f"dim_track_{band}": ~F.col(band).isin(*BANDS) for band in BAND_COLUMNS},
         },
         "dim_artist": required("dim_artist", "artist_id", "name"),
         "dim_album": required("dim_album", "album_id", "name"),
@@ -95,6 +95,8 @@ def _advisory_rules() -> dict[str, Rules]:
         table: {f"{table}_{name}_length": F.length(name) > width for name, width in widths.items()}
         for table, widths in TEXT_WIDTHS.items()
     }
+    # The code of a regional chart is valid, but does not fit a column that is made for countries.
+    rules["dim_market"]["dim_market_market_length"] = F.length("market") > COUNTRY_CODE_LENGTH
     rules["dim_track"]["dim_track_duration"] = F.coalesce("duration_ms", F.lit(0)) <= 0
     # A share is rounded to four decimals, so in a line-up of 20,000 it vanishes.
     return {**rules, "bridge_artist": {"bridge_artist_weight_zero": F.col("weight_factor") == 0}}

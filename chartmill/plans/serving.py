@@ -7,7 +7,7 @@ from dataclasses import asdict
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chartmill.analytics import briefs, cubes, genres, overlap, rankings, sound
+from chartmill.analytics import briefs, cubes, genres, head_to_head, overlap, rankings, sound
 from chartmill.analytics.base import Charts
 from chartmill.model import ALL, GLOBAL_MARKET, MARKET_WEEK
 from chartmill.operators.combining import side_by_side
@@ -116,3 +116,32 @@ def narrate_markets(
             write("narratives", texts)
     wanted = stored["editions"].where(F.col("edition") == edition)
     return stored["narratives"].join(wanted, "request_id", "left_semi").drop("request_id")
+
+
+def narrate_genre_scenes(
+    charts: Charts,
+    store: Store,
+    compared_with: str = GLOBAL_MARKET,
+    macro_genre: str | None = None,
+    narrator: Callable[[Column], Column] = head_to_head.scene_commentary,
+) -> DataFrame:
+    """The rows of `genre_scenes`, each with a `narrative` in place of its figures.
+
+    Texts are kept in `scene_narratives` under a digest of their figures, and the narrator is asked
+    only for those that it lacks. The figures are always worked out anew, since a new genre or title
+    leaves the signature of the facts as it is. A new signature makes all stored texts stale.
+    """
+    current = signature(charts.all_facts).first()["status_signature"]
+    scenes = head_to_head.genre_scenes(charts, compared_with, macro_genre)
+    scenes = materialize(scenes.withColumn("request_id", F.md5(F.to_json("figures"))))
+    stored, untold = store.current(), scenes
+    is_fresh = stored.notes.get("scene_signature") == current and "scene_narratives" in stored
+    if is_fresh:
+        untold = scenes.join(stored["scene_narratives"], "request_id", "left_anti")
+    if not is_fresh or not untold.isEmpty():
+        texts = untold.select("request_id", narrator(F.col("figures")).alias("narrative"))
+        with store.publish() as stored:
+            stored.notes["scene_signature"] = current
+            write = stored.append if is_fresh else stored.replace
+            write("scene_narratives", texts)
+    return scenes.join(stored["scene_narratives"], "request_id").drop("request_id", "figures")

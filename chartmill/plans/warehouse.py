@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from chartmill.analytics.base import Charts
 from chartmill.concurrency import run_together
 from chartmill.model import ALBUM_COLUMNS, SOUND_FEATURES
-from chartmill.operators import dimensions, facts, profiling
+from chartmill.operators import dimensions, facts, history, profiling
 from chartmill.operators.combining import stacked_by
 from chartmill.operators.constraints import require_zero
 from chartmill.operators.genres import with_text_columns
@@ -100,6 +100,12 @@ def build_warehouse(
     return draft
 
 
+def store_track_history(feed: DataFrame, store: Store) -> DataFrame:
+    """Replace `track_history`, the versions that every track has gone through."""
+    with store.publish() as draft:
+        return draft.replace("track_history", history.track_versions(feed))
+
+
 def check_and_report(normalized: Tables, draft: Draft) -> None:
     """Store the reports on a draft's star tables; raise IntegrityError if those are unsound.
 

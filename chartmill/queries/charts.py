@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from chartmill.analytics import best_titles, briefs, cubes, rankings
+from chartmill.model import GLOBAL_MARKET
 from chartmill.plans import serving
 from chartmill.queries.common import charts_in, scratch_store
 from chartmill.sources.store import Store
@@ -72,6 +73,21 @@ def market_narratives(
     return serving.narrate_markets(charts_in(spark, folder).where(genre=genre), texts)
 
 
+def compare_genre_scenes(
+    spark: SparkSession,
+    folder: str,
+    compared_with: str = GLOBAL_MARKET,
+    macro_genre: str | None = None,
+    store: str | None = None,
+) -> DataFrame:
+    """Every market's week within each macro genre beside one market's, in figures and in prose.
+
+    Name a `store` to keep the texts in, and later calls reuse those that still hold.
+    """
+    texts = Store(spark, store) if store else scratch_store(spark)
+    return serving.narrate_genre_scenes(charts_in(spark, folder), texts, compared_with, macro_genre)
+
+
 def weekly_market_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Each market's mean rank and mood for every week."""
     return cubes.weekly_market_stats(charts_in(spark, folder))

@@ -1,8 +1,10 @@
 """Local taste against the global chart."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
-from chartmill.analytics import overlap
+from chartmill.analytics import head_to_head, overlap
 from chartmill.operators.cleaning import CleanFeed
 from chartmill.operators.sketches import roll_up_overlap
 from chartmill.plans.serving import store_overlap_summaries
@@ -18,7 +20,14 @@ def market_overlap(spark: SparkSession, folder: str) -> DataFrame:
 def listed_market_overlap(spark: SparkSession, folder: str) -> DataFrame:
     """The overlap of every listed market, those without a chart included."""
     charts = charts_in(spark, folder)
-    return overlap.compare_markets(charts, charts.market_meta.select("market", "country_name"))
+    return overlap.listed_overlap(charts, charts.market_meta.select("market", "country_name"))
+
+
+def compare_markets(
+    spark: SparkSession, folder: str, compared_with: str = "NA", markets: Sequence[str] = ()
+) -> DataFrame:
+    """All markets, or the named ones, head to head with one: overlap, local hits, common tracks."""
+    return head_to_head.compare_markets(charts_in(spark, folder), compared_with, markets)
 
 
 def overlap_trend(spark: SparkSession, folder: str) -> DataFrame:

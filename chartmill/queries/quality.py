@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from chartmill.model import ALBUM_COLUMNS
 from chartmill.operators import cleaning, constraints, profiling, sketches
 from chartmill.operators.cleaning import CleanFeed
-from chartmill.plans import intake, staging, warehouse
+from chartmill.plans import audits, intake, staging, warehouse
 from chartmill.plans.derived import normalized_tables
 from chartmill.queries.common import feed_in, scratch_store
 from chartmill.sources.inputs import Inputs
@@ -48,6 +48,11 @@ def range_violations(spark: SparkSession, folder: str) -> DataFrame:
     return constraints.violation_counts(rows, constraints.feed_rules())
 
 
+def audit_daily_charts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every chart that is due, with its missing and doubled ranks and contradictory movements."""
+    return audits.audit_daily_charts(feed_in(spark, folder), scratch_store(spark))["chart_audit"]
+
+
 def cleaning_summary(spark: SparkSession, folder: str) -> DataFrame:
     """What became of every raw row, and how many tracks, artists, albums and so on remain."""
     return staging.cleaning_summary(CleanFeed(feed_in(spark, folder), keep=ALBUM_COLUMNS))

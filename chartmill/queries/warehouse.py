@@ -6,7 +6,7 @@ from chartmill.model import ALBUM_COLUMNS, MOVEMENTS
 from chartmill.operators import cleaning, dimensions, facts
 from chartmill.operators.cleaning import CleanFeed
 from chartmill.operators.keys import SurrogateKeys
-from chartmill.plans import incremental, publishing, serving, warehouse
+from chartmill.plans import audits, incremental, publishing, serving, warehouse
 from chartmill.plans.derived import normalized_tables
 from chartmill.plans.refresh import refresh
 from chartmill.queries.common import charts_in, feed_in, scratch_store, tables_in
@@ -46,6 +46,11 @@ def build_dim_track(spark: SparkSession, folder: str) -> DataFrame:
     return dimensions.dim_track(tracks, _keys_for(tracks, "track_id", "genre"))
 
 
+def build_track_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Store and return each track's versions: its renamings, new credits and re-releases."""
+    return warehouse.store_track_history(feed_in(spark, folder), scratch_store(spark))
+
+
 def build_dim_artist(spark: SparkSession, folder: str) -> DataFrame:
     """The artists with their genre and macro genre."""
     derived = tables_in(spark, folder)
@@ -110,6 +115,14 @@ def build_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     return built["table_counts"]
 
 
+def audit_warehouse(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the star and audit it; return how many rows of each table break each kind of rule."""
+    location = scratch_folder(spark)
+    publishing.export_parquet(_star_in(spark, folder), location)
+    stored = warehouse.Warehouse.open(spark, location)
+    return audits.audit_warehouse(stored.tables, scratch_store(spark))["warehouse_audit"]
+
+
 def export_warehouse_parquet(spark: SparkSession, folder: str) -> DataFrame:
     """Export the star as Parquet; return every fact with its dimensions, by SQL on the export."""
     export = publishing.export_parquet(_star_in(spark, folder), scratch_folder(spark))

@@ -20,6 +20,7 @@ PARTLY_DEFINED = {
     "build_dim_album": "dated_albums",
     "build_artist_bridge": "artist_groups",
     "market_brief": "brief_figures",
+    "compare_genre_scenes": "genre_scene_figures",
     "artist_collaboration_groups": "collaborator_counts",
     "learn_track_genre": "genre_examples",
     "learn_top_ten_breakout": "breakout_examples",

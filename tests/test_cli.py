@@ -30,8 +30,13 @@ def test_stage_by_stage_from_feed_to_dashboard(spark, run, awkward_folder, tmp_p
     sliced = run("analyse", "yearly_chart", warehouse, "--by-genre", "--where", "year=2023")
     assert "|2023|" in sliced and "|2024|" not in sliced and "macro_genre" in sliced
     assert "Italian" in run("analyse", "market_cards", warehouse, "--where", "market=IT")
-    compared = run("analyse", "compare_markets", warehouse, "IT", "Atlantis")
+    compared = run("analyse", "listed_overlap", warehouse, "IT", "Atlantis")
     assert "IT|" in compared and "Atlantis|" in compared and "US|" not in compared
+    compared = run("analyse", "compare_markets", warehouse, "NA", "--markets", "IT", "Atlantis")
+    assert "IT|" in compared and "Atlantis|" not in compared and "US|" not in compared
+    scenes = run("scenes", warehouse, tmp_path / "texts", "--macro-genre", "Pop")
+    assert "Pop in week" in scenes and "Hip-Hop" not in scenes
+    assert "n_violations" in run("audit", export, tmp_path / "audit")
     assert "the Pop chart" in run("narrate", warehouse, tmp_path / "texts", "--genre", "Pop")
     run("sql", warehouse, "FROM fact_chart SELECT *", "--save-to", tmp_path / "facts")
     assert spark.read.parquet(str(tmp_path / "facts")).count() > 50
@@ -43,6 +48,8 @@ def test_stage_by_stage_from_feed_to_dashboard(spark, run, awkward_folder, tmp_p
 def test_intake_commands(spark, run, awkward_folder, tmp_path):
     assert "suggested_last_year" in run("profile", awkward_folder, tmp_path / "reports")
     assert "quarantine" in run("ingest", awkward_folder, tmp_path / "records")
+    assert "faulty" in run("audit_charts", awkward_folder, tmp_path / "reports")
+    assert "track_history" in run("history", awkward_folder, tmp_path / "versions")
     assert "inserted" in run("merge", awkward_folder, tmp_path / "facts")
     run("stream", "track_reach", f"{awkward_folder}/chart_feed.parquet", tmp_path / "reach")
     assert "track_reach" in Store(spark, tmp_path / "reach").current()

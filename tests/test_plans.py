@@ -21,7 +21,8 @@ REQUIRED_ARGUMENTS = {
     "genre_week_best_titles": ["Pop"],
     "search_titles": ["ka"],
     "search_artists": ["ka"],
-    "compare_markets": [["GL", "NA"]],
+    "compare_markets": ["NA"],
+    "listed_overlap": [["GL", "NA"]],
 }
 
 

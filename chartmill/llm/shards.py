@@ -6,7 +6,8 @@ shard sends its distinct hashes as packed arrays, one per *bucket* of hash value
 each shard in one packed array, and the answers meet the shard's documents again.
 
 Both counts follow the size of the corpus, so a shard or a bucket is a few MB at any scale. A hash
-that is in every document still reaches its bucket only once per shard.
+that is in every document still reaches its bucket only once per shard, and `exchange` keeps
+the arrays long however many shards there are.
 """
 
 from collections.abc import Callable
@@ -19,8 +20,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from chartmill.llm.arrays import Texts, binary_array, run_heads
+from chartmill.llm.arrays import run_heads
 from chartmill.llm.columns import document_key, text_of
+from chartmill.llm.exchange import Exchange, Fields, Layout, senders, unpack
 from chartmill.llm.workers import prepare_workers, release_memory, table_of
 from chartmill.operators.combining import broadcast_if_small
 from chartmill.scratch import materialize
@@ -28,10 +30,6 @@ from chartmill.scratch import materialize
 SHARD_BYTES = 4 * 2**20
 _KEY_BYTES = 64
 
-# Arrays of equal length, by name, and the NumPy type of each.
-Fields = dict[str, np.ndarray]
-Layout = dict[str, type]
-
 _COUNTS: Layout = {"tag": np.uint32, "count": np.uint8}
 _MOST = np.iinfo(np.uint8).max
 
@@ -81,23 +79,18 @@ class Shards:
         of each question. `answers` takes a bucket's questions and gives the numbers of those that
         it answers and the fields of each answer.
         """
+        there = Exchange.among(self.count, question_layout)
+        back = Exchange.among(self.count, answer_layout)
 
         def send(shard: int, *tables: pa.Table) -> pa.Table:
-            buckets, arrays = _pack(*questions(*tables), question_layout)
-            return pa.table({"shard": np.full(len(buckets), shard), "bucket": buckets, **arrays})
+            return there.send(shard, *questions(*tables))
 
-        def reply(bucket: int, packed: pa.Table) -> pa.Table:
-            name, kind = next(iter(question_layout.items()))
-            sizes = np.diff(Texts.of(packed[name]).offsets) // np.dtype(kind).itemsize
+        def reply(key: tuple[pa.Scalar, ...], packed: pa.Table) -> pa.Table:
             answered, fields = answers(unpack(packed, question_layout))
-            senders = np.repeat(packed["shard"].to_numpy(), sizes)
-            shards, arrays = _pack(senders[answered], fields, answer_layout)
-            return pa.table({"shard": shards, "bucket": np.full(len(shards), bucket), **arrays})
+            return back.send(key[0].as_py(), senders(packed, question_layout)[answered], fields)
 
-        sent = self._grouped(send, _schema(question_layout), earlier)
-        return sent.groupBy("bucket").applyInArrow(
-            lambda key, packed: reply(key[0].as_py(), packed), _schema(answer_layout)
-        )
+        asked = there.deliver(self._grouped(send, there.schema, earlier))
+        return back.deliver(asked.groupBy("receiver").applyInArrow(reply, back.schema))
 
     def apply(self, compute: Callable[..., tuple], schema: str, answers: DataFrame) -> DataFrame:
         """The columns of `schema` that `compute` makes from each shard and its packed answers."""
@@ -137,7 +130,7 @@ class Shards:
         shards = self._rows.toDF(*self._rows.columns).groupBy("shard")
         if answers is None:
             return shards.applyInArrow(alone, schema)
-        return shards.cogroup(answers.groupBy("shard")).applyInArrow(answered, schema)
+        return shards.cogroup(answers.groupBy("receiver")).applyInArrow(answered, schema)
 
 
 def frequencies(hashes: np.ndarray, answers: pa.Table, n_buckets: int) -> np.ndarray:
@@ -147,8 +140,7 @@ def frequencies(hashes: np.ndarray, answers: pa.Table, n_buckets: int) -> np.nda
     they are, but none seems rarer, and every shard learns the same figure for a hash.
     """
     fields = unpack(answers, _COUNTS)
-    sizes = np.diff(Texts.of(answers["count"]).offsets)
-    known = np.repeat(answers["bucket"].to_numpy(), sizes) << 32 | fields["tag"]
+    known = senders(answers, _COUNTS) << 32 | fields["tag"]
     return np.append(fields["count"], 0)[pd.Index(known).get_indexer(_slots(hashes, n_buckets))]
 
 
@@ -157,11 +149,6 @@ def bucket_of(hashes: np.ndarray, n_buckets: int) -> np.ndarray:
     return (hashes >> np.uint64(32)).astype(np.int64) % n_buckets
 
 
-def unpack(packed: pa.Table, layout: Layout) -> Fields:
-    """The fields of all the packed rows, one row after another."""
-    return {name: Texts.of(packed[name]).data.view(kind) for name, kind in layout.items()}
-
-
 def _distinct_in_order(rows: pa.Table) -> pa.Table:
     """The same table however the rows arrive, so that a position in it holds from step to step."""
     parts = [part.to_numpy() for part in rows["document"].flatten()]
@@ -173,19 +160,3 @@ def _distinct_in_order(rows: pa.Table) -> pa.Table:
 
 def _slots(hashes: np.ndarray, n_buckets: int) -> np.ndarray:
     return bucket_of(hashes, n_buckets) << 32 | hashes.astype(np.uint32)
-
-
-def _pack(targets: np.ndarray, fields: Fields, layout: Layout) -> tuple[np.ndarray, dict]:
-    """The distinct targets and, for each field, the bytes of the array that each target gets."""
-    order = np.argsort(targets, kind="stable")
-    heads = np.flatnonzero(run_heads(targets[order]))
-    cuts = np.append(heads, len(order))
-    arrays = {
-        name: binary_array(fields[name][order].astype(kind), cuts).cast(pa.binary())
-        for name, kind in layout.items()
-    }
-    return targets[order[heads]].astype(np.int64), arrays
-
-
-def _schema(layout: Layout) -> str:
-    return ", ".join(["shard long", "bucket long", *(f"{name} binary" for name in layout)])

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from chartmill.llm import recompression
 from chartmill.llm.arrays import Texts, Words, list_array, run_heads, window_hashes
 from chartmill.llm.columns import DOCUMENT_KEY, SPANS, document_key, text_of, unused_name
-from chartmill.llm.shards import SHARD_BYTES, Fields, Shards, bucket_of, frequencies, unpack
+from chartmill.llm.exchange import Fields, unpack
+from chartmill.llm.shards import SHARD_BYTES, Shards, bucket_of, frequencies
 from chartmill.llm.workers import settle, with_computed
 
 WINDOW_WORDS = 20

@@ -6,7 +6,7 @@ from operator import itemgetter
 import pytest
 from pyspark.sql import functions as F
 
-from chartmill.llm import queries
+from chartmill.llm import exchange, queries
 from chartmill.llm.jaccard_join import drop_near_duplicates, jaccard_classes
 from tests.llm.corpora import (
     ODD_TEXTS,
@@ -57,6 +57,13 @@ def test_against_brute_force(spark, vocabulary, width, percent, block_shingles):
     assert Counter(map(itemgetter(*RESULT), found)) == by_brute_force(rows, width, percent)
 
 
+def test_the_relays_of_a_huge_corpus_lose_no_link(spark, monkeypatch):
+    monkeypatch.setattr(exchange, "MAX_DIRECT_PARTIES", 1)
+    rows = [*enumerate([*edited_copies(1, 250, 500, 120), *ODD_TEXTS])]
+    found = records(jaccard_classes(documents_of(spark, rows), shard_bytes=4000))
+    assert Counter(map(itemgetter(*RESULT), found)) == by_brute_force(rows, 5, 80)
+
+
 def test_the_threshold_itself_links_and_one_row_of_a_chain_stays(spark):
     words = [f"w{n}" for n in range(20)]
     # With single words as shingles: 9 and 5 share 8 of 10, 5 and 7 share 10 of 12, 1 too few.

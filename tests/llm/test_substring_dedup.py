@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from chartmill.llm import queries, recompression
+from chartmill.llm import exchange, queries, recompression
 from chartmill.llm.arrays import mix
 from chartmill.llm.substring_dedup import remove_repeated_passages
 from tests.llm.corpora import (
@@ -54,8 +54,12 @@ def test_few_anchors_serve_all_windows():
     assert len(set(numbers)) < len(hashes) / 4
 
 
-@pytest.mark.parametrize(("vocabulary", "width"), [(2, 12), (400, 20)])
-def test_against_brute_force_over_many_shards(spark, vocabulary, width):
+@pytest.mark.parametrize(
+    ("vocabulary", "width", "relayed"), [(2, 12, False), (400, 20, False), (400, 20, True)]
+)
+def test_against_brute_force_over_many_shards(spark, monkeypatch, vocabulary, width, relayed):
+    if relayed:
+        monkeypatch.setattr(exchange, "MAX_DIRECT_PARTIES", 1)
     texts = [*edited_copies(width, 150, vocabulary, 90), *ODD_TEXTS]
     documents = with_clashes(documents_of(spark, [*enumerate(texts, -9)][::-1]), "kept_text")
     rows = records(remove_repeated_passages(documents, window_words=width, shard_bytes=4000))

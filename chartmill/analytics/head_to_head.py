@@ -119,10 +119,10 @@ def scene_commentary(figures: Column) -> Column:
         )
         gap = F.format_string("That leaves out %d without audio features.", n_silent)
         heard = F.concat_ws(" ", sound_in_words(side), F.when(n_silent > 0, gap))
-        sound = F.when(2 * n_silent > n_titles, "Audio features are missing for most of its titles.")
+        unheard = "Audio features are missing for most of its titles."
+        sound = F.when(2 * n_silent > n_titles, unheard).otherwise(heard)
         absent = F.format_string("The chart of %s is missing for this genre and week.", market)
-        present = F.concat_ws(" ", titles, sound.otherwise(heard))
-        return F.when(side.isNull(), absent).otherwise(present)
+        return F.when(side.isNull(), absent).otherwise(F.concat_ws(" ", titles, sound))
 
     heading = [figures[name] for name in ("macro_genre", "week", "year", "market", "compared_with")]
     in_common = F.format_string("Titles in common: %d.", figures["common_titles"])

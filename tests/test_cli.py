@@ -34,8 +34,8 @@ def test_stage_by_stage_from_feed_to_dashboard(spark, run, awkward_folder, tmp_p
     assert "IT|" in compared and "Atlantis|" in compared and "US|" not in compared
     compared = run("analyse", "compare_markets", warehouse, "NA", "--markets", "IT", "Atlantis")
     assert "IT|" in compared and "Atlantis|" not in compared and "US|" not in compared
-    scenes = run("scenes", warehouse, tmp_path / "texts", "--macro-genre", "Pop")
-    assert "Pop in week" in scenes and "Hip-Hop" not in scenes
+    scenes = run("scenes", warehouse, tmp_path / "texts", "--macro-genre", "Pop/R&B")
+    assert "Pop/R&B in week" in scenes and "Hip-Hop" not in scenes
     assert "n_violations" in run("audit", export, tmp_path / "audit")
     assert "the Pop chart" in run("narrate", warehouse, tmp_path / "texts", "--genre", "Pop")
     run("sql", warehouse, "FROM fact_chart SELECT *", "--save-to", tmp_path / "facts")

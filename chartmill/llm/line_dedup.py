@@ -54,10 +54,11 @@ def remove_repeated_lines(
     chunks = with_computed(texts, F.col("text"), chunks_of, _CHUNKS)
     chunks = materialize(chunks.select("document", F.inline("chunks")))
     repeated = chunks.groupBy("hash").count().where(F.col("count") > 1).select("hash")
+    # As a set, a document's nominees are as many as its chunks, however often its row is repeated.
     nominees = materialize(
         join_in_parts(chunks, repeated, "hash", "document", "left_semi")
         .groupBy("document")
-        .agg(F.collect_list(F.struct("start", "end", "stop", "n_lines")).alias("nominees"))
+        .agg(F.collect_set(F.struct("start", "end", "stop", "n_lines")).alias("nominees"))
     )
 
     chunk = F.col("chunk")

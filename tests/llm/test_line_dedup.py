@@ -74,3 +74,17 @@ def test_repeated_rows_are_one_document_and_a_null_id_comes_last(spark):
     rows = records(remove_repeated_lines(documents_of(spark, [(None, text), (4, text), (4, text)])))
     kept = sorted((row["kept_text"], row["doc_id"]) for row in rows)
     assert kept == [("", None), (text, 4), (text, 4)]
+
+
+def test_a_flood_of_one_row_nominates_each_of_its_chunks_once(spark, monkeypatch):
+    stored, materialize = [], line_dedup.materialize
+
+    def recorded(rows):
+        stored.append(materialize(rows))
+        return stored[-1]
+
+    monkeypatch.setattr(line_dedup, "materialize", recorded)
+    text = "\n".join(NOTICE)
+    shortened = remove_repeated_lines(documents_of(spark, [(1, text)] + [(2, text)] * 500))
+    assert dict(shortened.groupBy("kept_text").count().collect()) == {text: 1, "": 500}
+    assert {len(row.nominees) for row in stored[-1].collect()} == {len(chunks_in(text))}

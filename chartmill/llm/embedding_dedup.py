@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from chartmill.llm.arrays import list_array
 from chartmill.llm.columns import column
-from chartmill.llm.tiles import link_items
+from chartmill.llm.tiles import led_items, tile_links
 from chartmill.llm.workers import prepare_workers, settle
 from chartmill.operators.joining import join_in_parts
 
@@ -77,7 +77,7 @@ def embedding_classes(
         return similar_pairs(ours, theirs, axes.value, min_cosine)
 
     placed, tiles = _blocks_and_tiles(items, axes.value[:, 0], min_cosine, block_vectors)
-    linked = settle(link_items(placed, tiles, compare))
+    linked = settle(led_items(items, tile_links(placed, tiles, compare)))
     component = F.coalesce("leader", "vec_id")
     return (
         join_in_parts(usable.select("vec_id", "item"), linked, "item", "vec_id", "left")

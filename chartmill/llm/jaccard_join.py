@@ -11,6 +11,10 @@ It is a grouped prefix join (Bouros, Ge and Mamoulis, "Spatio-textual similarity
    tiles. In a tile, pairs of groups are filtered by prefix, size and position. Those that pass are
    expanded to their members, whose sets are intersected.
 
+Counting every link takes a comparison for each, and so the square of a class of distinct near
+copies. Where only the classes are wanted, a few tiles find the large ones first, and pairs within
+those are left out. The classes are the same, and such a class costs in proportion to its size.
+
 Shingles are compared by 64-bit hashes. A collision could change one intersection by one, and only
 if it happened between the two documents of a candidate pair.
 """
@@ -31,17 +35,16 @@ from chartmill.llm.columns import (
     other_columns,
     unused_name,
 )
+from chartmill.llm.prefix_blocks import BLOCK_SHINGLES, PrefixBlocks
 from chartmill.llm.shards import SHARD_BYTES, Shards, frequencies
 from chartmill.llm.shingles import shingle_sets
-from chartmill.llm.tiles import link_items
+from chartmill.llm.tiles import led_items, tile_links
 from chartmill.llm.workers import settle
+from chartmill.operators.graph import connected_components
 from chartmill.operators.joining import join_in_parts
 
 SHINGLE_WORDS = 5
 MIN_PERCENT = 80
-# A block holds about this many shingles. A member counts as `_LEAST_WEIGHT` of them or more.
-BLOCK_SHINGLES = 2**17
-_LEAST_WEIGHT = 256
 _COLUMNS_AT_ONCE = 4096
 
 _SETS = (
@@ -58,8 +61,9 @@ def jaccard_classes(
     min_percent: int = MIN_PERCENT,
     shard_bytes: int = SHARD_BYTES,
     block_shingles: int = BLOCK_SHINGLES,
+    count_links: bool = True,
 ) -> DataFrame:
-    """Add `n_shingles`, `component_id` and `n_links`.
+    """Add `n_shingles`, `component_id` and, unless `count_links` is false, `n_links`.
 
     Words are parted by ASCII white space, with A to Z lower-cased. A document's set holds its
     distinct runs of `shingle_words`; with fewer words, the whole sequence. Two rows are linked if
@@ -74,11 +78,11 @@ def jaccard_classes(
     """
     shards = Shards(documents, id_column, text_column, shard_bytes)
     key = unused_name(documents, "document")
-    classes = _classes(shards, shingle_words, min_percent, block_shingles).select(
+    classes = _classes(shards, shingle_words, min_percent, block_shingles, count_links).select(
         F.col("document").alias(key),
         F.col("size").alias("n_shingles"),
         id_of(F.col("leader")).alias("component_id"),
-        "n_links",
+        *(["n_links"] if count_links else []),
     )
     own = other_columns(documents, classes.columns)
     keyed = documents.select(*own, document_key(id_column, text_column).alias(key))
@@ -97,7 +101,7 @@ def drop_near_duplicates(
     It is the first in the order of `document_key`; of rows with the same id and text, one stays.
     """
     shards = Shards(documents, id_column, text_column)
-    classes = _classes(shards, shingle_words, min_percent, BLOCK_SHINGLES)
+    classes = _classes(shards, shingle_words, min_percent, BLOCK_SHINGLES, count_links=False)
     followers = settle(classes.where(F.col("document") != F.col("leader")).select("document"))
     key, number = unused_name(documents, "document"), unused_name(documents, "copy_number")
     others = [column(name) for name in documents.columns if name != text_column]
@@ -111,8 +115,10 @@ def drop_near_duplicates(
     )
 
 
-def _classes(shards: Shards, shingle_words: int, percent: int, block_shingles: int) -> DataFrame:
-    """Each distinct `document`, its `size` and `n_links`, and the `leader` of its class."""
+def _classes(
+    shards: Shards, shingle_words: int, percent: int, block_shingles: int, count_links: bool
+) -> DataFrame:
+    """Each distinct `document`, its `size`, the `leader` of its class and the `n_links` seen."""
     if not 0 < percent <= 100:
         raise ValueError("The similarity threshold must be from 1 to 100 percent.")
     sets = settle(_ordered_sets(shards, shingle_words, percent))
@@ -126,12 +132,7 @@ def _classes(shards: Shards, shingle_words: int, percent: int, block_shingles: i
             *[F.first(name).alias(name) for name in alike],
         )
     )
-    blocks, tiles = _blocks_and_tiles(members, percent, block_shingles)
-
-    def compare(left: pa.StructArray, right: pa.StructArray) -> np.ndarray:
-        return _similar_members(_Block(left), _Block(right), percent)
-
-    linked = settle(link_items(members.join(blocks, "item"), tiles, compare))
+    linked = settle(led_items(members, _links(members, percent, block_shingles, count_links)))
     rows = sets.select("document", "size", "item")
     return (
         join_in_parts(rows.where(F.col("item").isNotNull()), linked, "item", "document", "left")
@@ -145,6 +146,23 @@ def _classes(shards: Shards, shingle_words: int, percent: int, block_shingles: i
     )
 
 
+def _links(members: DataFrame, percent: int, block_shingles: int, count_links: bool) -> DataFrame:
+    """The `tile_links` of the members: all of them, or just enough to connect every class."""
+
+    def compare(left: pa.StructArray, right: pa.StructArray) -> np.ndarray:
+        return _similar_members(_Block(left), _Block(right), percent)
+
+    def links_in(placed: DataFrame, tiles: DataFrame) -> DataFrame:
+        return tile_links(members.join(placed.select("item", "block"), "item"), tiles, compare)
+
+    blocks = PrefixBlocks(members, percent, block_shingles)
+    if count_links or blocks.crowded.isEmpty():
+        return links_in(blocks.placed, blocks.all_tiles())
+    scouted = links_in(blocks.crowded, blocks.scouting_tiles())
+    known = settle(connected_components(scouted.select("node", "other").distinct()))
+    return links_in(*blocks.around_classes(known)).union(known.withColumn("n_links", F.lit(0)))
+
+
 def _ordered_sets(shards: Shards, shingle_words: int, percent: int) -> DataFrame:
     """Each document's set size and, if it can have a partner, its `shared` shingles, rarest first.
 
@@ -178,71 +196,6 @@ def _ordered_sets(shards: Shards, shingle_words: int, percent: int) -> DataFrame
     return shards.apply(sort_sets, _SETS, counts)
 
 
-def _blocks_and_tiles(
-    members: DataFrame, percent: int, block_shingles: int
-) -> tuple[DataFrame, DataFrame]:
-    """The `block` of each `item`, and the pairs of blocks that may hold a link.
-
-    A group lives with the others whose busiest prefix shingle is the same. That brings near copies
-    together, so that their many common shingles nominate a few tiles and not all their pairs.
-    A crowded home is split into blocks by a hash of its members.
-    """
-    prefixes = members.select(
-        "item",
-        "prefix_group",
-        "size",
-        "n_indexed",
-        F.slice("shared", 1, F.col("n_probed")).alias("prefix"),
-        F.greatest(F.size("shared"), F.lit(_LEAST_WEIGHT)).alias("weight"),
-    )
-    groups = settle(
-        prefixes.groupBy("prefix_group", "size", "n_indexed", "prefix").agg(
-            F.sum("weight").alias("weight")
-        )
-    )
-    postings = groups.select("prefix_group", F.explode("prefix").alias("shingle"))
-    busy = settle(postings.groupBy("shingle").count().where(F.col("count") > 1))
-    # The count and half the shingle in one number, whose maximum is the busiest, ties included.
-    busyness = F.shiftleft(F.least("count", F.lit(2**30)), 32) + F.pmod("shingle", F.lit(2**32))
-    homes = postings.join(busy, "shingle").groupBy("prefix_group")
-    housed = settle(
-        groups.join(homes.agg(F.max_by("shingle", busyness).alias("home")), "prefix_group", "left")
-        .withColumn("isolated", F.col("home").isNull())
-        .withColumn("home", F.coalesce("home", F.xxhash64("prefix_group")))
-    )
-    crowds = housed.groupBy("home").agg(F.ceil(F.sum("weight") / block_shingles).alias("n_blocks"))
-    part = F.pmod(F.xxhash64("item"), F.coalesce("n_blocks", F.lit(1)))
-    blocks = settle(
-        housed.select("prefix_group", "home")
-        .join(crowds.where(F.col("n_blocks") > 1), "home", "left")
-        .join(members.select("prefix_group", "item"), "prefix_group")
-        .select("prefix_group", "item", F.xxhash64("home", part).alias("block"))
-    )
-
-    index = settle(
-        housed.where(~F.col("isolated"))
-        .join(blocks.select("prefix_group", "block").distinct(), "prefix_group")
-        .select("block", "size", "n_indexed", F.posexplode("prefix").alias("place", "shingle"))
-        .groupBy("shingle", "block")
-        .agg(
-            F.min("size").alias("least"),
-            F.max("size").alias("most"),
-            F.bool_or(F.col("place") < F.col("n_indexed")).alias("indexed"),
-        )
-    )
-    small, large = index.where("indexed").alias("small"), index.alias("large")
-    ends = (F.col("small.block"), F.col("large.block"))
-    across = (
-        small.join(large, "shingle")
-        .where(ends[0] != ends[1])
-        .where(F.col("small.least") <= F.col("large.most"))
-        .where(F.col("small.most") * 100 >= F.col("large.least") * percent)
-        .select(F.least(*ends).alias("left"), F.greatest(*ends).alias("right"))
-    )
-    within = blocks.select("block", "block")
-    return blocks.select("item", "block"), settle(across.union(within).distinct())
-
-
 class _Block:
     """The members of a block, and one of them for each of its groups."""
 

@@ -21,8 +21,8 @@ from chartmill.operators.joining import join_in_parts
 Comparison = Callable[[pa.StructArray, pa.StructArray], np.ndarray]
 
 
-def link_items(items: DataFrame, tiles: DataFrame, compare: Comparison) -> DataFrame:
-    """For each item with a link: `item`, `n_links` and `leader`, the least `first` it can reach.
+def tile_links(items: DataFrame, tiles: DataFrame, compare: Comparison) -> DataFrame:
+    """Per tile and linked item (`node`): its `n_links` there, and an `other` that it can reach.
 
     `items` has a unique text `item`, a `block`, `copies` and `first` (how many rows the item stands
     for, and the least of their keys) and whatever `compare` needs. `tiles` has the blocks `left`
@@ -42,13 +42,16 @@ def link_items(items: DataFrame, tiles: DataFrame, compare: Comparison) -> DataF
     other_block = F.when(F.col("left") != F.col("right"), F.col("right"))
     paired = tiles.where(other_block.isNotNull()).join(blocks.toDF("right", "others"), "right")
     alone = tiles.where(other_block.isNull())
-    links = settle(
+    return settle(
         paired.unionByName(alone, allowMissingColumns=True)
         .join(blocks.toDF("left", "items").hint("merge"), "left")
         .select("items", "others")
         .mapInArrow(compare_tiles, "node string, other string, n_links long")
     )
 
+
+def led_items(items: DataFrame, links: DataFrame) -> DataFrame:
+    """For each `item` of some `tile_links`: `n_links` and `leader`, the least `first` in reach."""
     components = connected_components(links.select("node", "other").distinct())
     linked = settle(
         links.groupBy("node")

@@ -1,13 +1,16 @@
 """The Jaccard join against brute force."""
 
+import random
 from collections import Counter
+from itertools import combinations
 from operator import itemgetter
 
 import pytest
 from pyspark.sql import functions as F
 
-from chartmill.llm import exchange, queries
+from chartmill.llm import exchange, jaccard_join, queries
 from chartmill.llm.jaccard_join import drop_near_duplicates, jaccard_classes
+from chartmill.llm.tiles import tile_links
 from tests.llm.corpora import (
     ODD_TEXTS,
     ascii_lower,
@@ -64,6 +67,40 @@ def test_the_relays_of_a_huge_corpus_lose_no_link(spark, monkeypatch):
     assert Counter(map(itemgetter(*RESULT), found)) == by_brute_force(rows, 5, 80)
 
 
+def near_copies(theme: str, n_copies: int) -> list[str]:
+    """Distinct versions of one text of 120 words, each with two of the words left out."""
+    gaps = random.Random(theme).sample(list(combinations(range(120), 2)), n_copies)
+    return [" ".join(f"{theme}{n}" for n in range(120) if n not in gap) for gap in gaps]
+
+
+@pytest.mark.parametrize(("vocabulary", "width", "percent"), [(40, 1, 50), (3, 5, 80)])
+def test_classes_are_the_same_without_counting_links(spark, vocabulary, width, percent):
+    texts = [*edited_copies(percent, 250, vocabulary, 120), *ODD_TEXTS]
+    rows = [*enumerate([*texts, *near_copies("a", 150), *near_copies("b", 40)])]
+    rows += [rows[-1], (None, rows[-2][1])]
+    settings = {"block_shingles": 4096, "count_links": False}
+    documents = documents_of(spark, rows)
+    classes = jaccard_classes(documents, shingle_words=width, min_percent=percent, **settings)
+    assert "n_links" not in classes.columns
+    expected = Counter(row[:-1] for row in by_brute_force(rows, width, percent).elements())
+    assert Counter(map(itemgetter(*RESULT[:-1]), records(classes))) == expected
+
+
+def test_a_large_class_of_near_copies_takes_few_tiles_a_block(spark, monkeypatch):
+    n_tiles = []
+
+    def counted(items, tiles, compare):
+        n_tiles.append(tiles.count())
+        return tile_links(items, tiles, compare)
+
+    monkeypatch.setattr(jaccard_join, "tile_links", counted)
+    # Sixteen members fill a block, so all pairs of the 200 blocks would be 20,100 tiles.
+    documents = documents_of(spark, [*enumerate(near_copies("a", 3200))])
+    classes = jaccard_classes(documents, shingle_words=2, block_shingles=4096, count_links=False)
+    assert classes.groupBy("component_id").count().collect() == [(0, 3200)]
+    assert sum(n_tiles) < 5 * 200
+
+
 def test_the_threshold_itself_links_and_one_row_of_a_chain_stays(spark):
     words = [f"w{n}" for n in range(20)]
     # With single words as shingles: 9 and 5 share 8 of 10, 5 and 7 share 10 of 12, 1 too few.

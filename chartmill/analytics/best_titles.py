@@ -59,7 +59,11 @@ def week_best_titles(charts: Charts, k: int = 5) -> DataFrame:
     return best.withColumn("period", F.format_string("%d, week %d", "year", "week"))
 
 
-def income_group_best_titles(charts: Charts, k: int = 5) -> DataFrame:
-    """Pivot from geography to wealth: the best titles of each income group's week."""
-    facts = charts.with_market(charts.facts, "income_group").where(F.isnotnull("income_group"))
+def income_group_best_titles(charts: Charts, k: int = 5, include_global: bool = True) -> DataFrame:
+    """Pivot from geography to wealth: the best titles of each income group's week.
+
+    The global chart counts for its listed income group, unless it is left out.
+    """
+    facts = charts.facts if include_global else charts.local_facts
+    facts = charts.with_market(facts, "income_group").where(F.isnotnull("income_group"))
     return best_titles(facts, charts.tracks(*_NAMES), ["income_group", "year", "week"], k)

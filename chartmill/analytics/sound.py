@@ -36,10 +36,16 @@ def market_profiles(charts: Charts) -> DataFrame:
     return _market_tracks(charts, charts.local_facts).groupBy("market").agg(*_profile())
 
 
-def profiles_by_region(charts: Charts, n_languages: int = 10) -> DataFrame:
-    """The mean sound of continents, income groups and the n happiest languages, happiest first."""
+def profiles_by_region(
+    charts: Charts, n_languages: int = 10, include_global: bool = True
+) -> DataFrame:
+    """The mean sound of continents, income groups and the n happiest languages, happiest first.
+
+    The global chart counts for its listed language and income group, unless it is left out.
+    """
     dimensions = ["continent", "language", "income_group"]
-    tracks = charts.with_market(_market_tracks(charts, charts.facts), *dimensions)
+    facts = charts.facts if include_global else charts.local_facts
+    tracks = charts.with_market(_market_tracks(charts, facts), *dimensions)
     profiles = (
         tracks.unpivot(["n_facts", *PROFILE_FEATURES], dimensions, "dimension", "member")
         .where((F.col("dimension") == "continent") | (F.col("member") != NOT_AVAILABLE))

@@ -5,6 +5,9 @@ from decimal import Decimal
 
 import pytest
 
+from chartmill import FeedCharts, Inputs
+from chartmill.analytics.best_titles import income_group_best_titles
+from chartmill.analytics.sound import profiles_by_region
 from chartmill.queries.definitions import all_queries
 from tests.tables import feed_rows, write_tables
 
@@ -255,3 +258,13 @@ def test_points_add_up_in_the_cube_but_tracks_do_not(spark, folder):
     assert cells["Europe", "Winter", "Low", "Unknown"] == (1, 31, 1)
     assert cells["ALL", "ALL", "Unknown", "ALL"] == (1, 48, 1)
     assert cells["Unknown", "ALL", "ALL", "ALL"] == (1, 49, 1)
+
+
+def test_the_global_chart_can_be_left_out_of_its_language_and_income_group(spark, folder):
+    charts = FeedCharts(Inputs(spark, folder))
+    profiles = profiles_by_region(charts, include_global=False).select("member", "avg_valence")
+    local_valences = {"Europe": 0.65, "Unknown": 0.5, "Italian": 0.65, "High": 0.65}
+    assert dict(plain(profiles.collect())) == local_valences
+    best = income_group_best_titles(charts, include_global=False).where("week = 1")
+    ranked = best.select("position", "title", "best_rank").collect()
+    assert sorted(ranked) == [(1, "Quiet", 3), (2, "Same", 3)]

@@ -5,7 +5,7 @@ copies together, so that their many common shingles nominate a few tiles and not
 A crowded home is split into blocks by a hash of its members.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chartmill.llm.workers import settle
@@ -87,11 +87,18 @@ class PrefixBlocks:
         return settle(members.withColumns({"part": part, "block": _block(part)}))
 
     def _meetings(self, placed: DataFrame) -> DataFrame:
-        """Each block with itself, and with those whose prefixes and sizes allow a link."""
+        """Each block with itself, and with those whose prefixes and sizes allow a link.
+
+        An isolated group links only within itself, so it is left out if it lies in one block.
+        Otherwise its first shingle is enough to bring all of its blocks together.
+        """
+        spread = F.count("block").over(Window.partitionBy("prefix_group")) > 1
+        blocks = placed.select("prefix_group", "block").distinct().withColumn("spread", spread)
+        prefix = F.when(F.col("isolated"), F.slice("prefix", 1, 1)).otherwise(F.col("prefix"))
         index = settle(
-            self._groups.where(~F.col("isolated"))
-            .join(placed.select("prefix_group", "block").distinct(), "prefix_group")
-            .select("block", "size", "n_indexed", F.posexplode("prefix").alias("place", "shingle"))
+            self._groups.join(blocks, "prefix_group")
+            .where(~F.col("isolated") | F.col("spread"))
+            .select("block", "size", "n_indexed", F.posexplode(prefix).alias("place", "shingle"))
             .groupBy("shingle", "block")
             .agg(
                 F.min("size").alias("least"),

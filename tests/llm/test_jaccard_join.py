@@ -86,6 +86,24 @@ def test_classes_are_the_same_without_counting_links(spark, vocabulary, width, p
     assert Counter(map(itemgetter(*RESULT[:-1]), records(classes))) == expected
 
 
+@pytest.mark.parametrize("count_links", [True, False])
+def test_an_isolated_group_is_linked_across_its_blocks(spark, count_links):
+    body, common = [f"b{n}" for n in range(10)], [f"c{n}" for n in range(100)]
+    # Near copies, then three texts that link with just one of them, and one that links with none.
+    tails = [[*common[:19], common[20 + n]] for n in range(60)]
+    tails += [[*common[:16], common[20 + n], *common[80 + 3 * n : 83 + 3 * n]] for n in range(3)]
+    tails += [common[80:]]
+    # These make the body the rarest part, and so the one prefix, without having any partner.
+    others = [common + [f"u{n}_{k}" for k in range(50)] for n in range(200)]
+    rows = [*enumerate(map(" ".join, [body + tail for tail in tails] + others))]
+    settings = {"shingle_words": 1, "block_shingles": 4096, "count_links": count_links}
+    found = records(jaccard_classes(documents_of(spark, rows), **settings))
+    names = RESULT if count_links else RESULT[:-1]
+    expected = Counter(row[: len(names)] for row in by_brute_force(rows, 1, 80).elements())
+    assert sum(row["component_id"] == 0 for row in found) == 63
+    assert Counter(map(itemgetter(*names), found)) == expected
+
+
 def test_a_large_class_of_near_copies_takes_few_tiles_a_block(spark, monkeypatch):
     n_tiles = []
 

@@ -11,8 +11,8 @@ from chartmill.llm.workers import settle, with_computed
 from chartmill.operators.joining import join_in_parts
 from chartmill.scratch import materialize
 
-# Shorter chunks, such as two lines of one word each, repeat by chance rather than by copying.
-MIN_CHUNK_BYTES = 40
+# Unless a caller sets a floor, a repeated chunk goes however short it is.
+MIN_CHUNK_BYTES = 0
 
 _LINE_BYTES = np.arange(256) != ord("\n")
 # A chunk's bytes are start:end. Removing it also takes the line breaks up to `stop`.
@@ -28,10 +28,15 @@ def remove_repeated_lines(
     """Add `kept_text`, `n_removed_chunks` and `n_removed_lines`.
 
     Texts are cut into chunks of lines, three on average, at places that depend only on the two
-    lines on either side; see `line_chunks`. So a block is cut alike wherever it is pasted. A chunk
-    of several lines and at least `min_chunk_bytes` is removed if the same bytes are a chunk earlier
-    in the corpus: in a document of a smaller integer id, or earlier in the same one. A single line
-    is never removed, and everything else stays byte for byte.
+    lines on either side; see `line_chunks`. A chunk of several lines is removed if the same bytes
+    are a chunk earlier in the corpus: in a document of a smaller integer id, or earlier in the same
+    one. A single line is never removed, nor is a chunk under `min_chunk_bytes` if that is set, and
+    everything else stays byte for byte.
+
+    Only the inside of a block is cut alike wherever it is pasted: the cuts near its edges depend on
+    the lines around it. So short blocks, such as a header of two lines, and the edges of long ones
+    are removed only in part. In a sample of 10,000 documents, 40% of the lines in later copies of a
+    pair of lines stayed, and 77% of the later copies of the two commonest pairs.
 
     A null text counts as empty. Ties and null ids are ordered as in `document_key`: rows with the
     same id and text are one document and get the same result.

@@ -56,6 +56,13 @@ def test_a_pasted_block_goes_wherever_it_starts_and_own_lines_stay(spark):
         assert row["kept_text"].count("its own") == row["text"].count("its own")
 
 
+def test_a_repeated_chunk_goes_however_short_it_is(spark):
+    texts = ["Home\nLog in", "a\nb", "a", "Home\nLog in", "a\nb", "a"]
+    assert [len(chunks_in(text)) for text in texts[:3]] == [1, 1, 0]
+    rows = records(remove_repeated_lines(documents_of(spark, [*enumerate(texts)])).sort("doc_id"))
+    assert [row["kept_text"] for row in rows] == [*texts[:3], "", "", "a"]
+
+
 def test_equal_hashes_alone_remove_nothing(spark, monkeypatch):
     with_computed = line_dedup.with_computed
 

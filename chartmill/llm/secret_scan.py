@@ -11,15 +11,14 @@ import xxhash
 from pyspark.sql import DataFrame
 
 from chartmill.llm.columns import text_of
-from chartmill.llm.unwrapping import Layer, unwrap
+from chartmill.llm.unwrapping import Layer, Stream, unwrap
 from chartmill.llm.workers import with_computed
 
 KINDS = ("assign", "access", "hex")
 MIN_ASSIGNED_CHARACTERS = 12
-# What may be decoded from one text beyond `DECODED_PER_BYTE` times its size. It stops zip bombs.
-MAX_DECODED_BYTES, DECODED_PER_BYTE = 8 * 2**20, 32
 
 _KEYWORD_STEMS = (b"passw", b"secret", b"token", b"key")
+_KEYWORD_ENDS = (b"password", b"passwd", b"secret", b"token", b"key")
 _ASSIGN = re.compile(
     rb"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
     re.IGNORECASE,
@@ -44,7 +43,7 @@ class Secret(NamedTuple):
 
 
 def scan_secrets(
-    documents: DataFrame, text_column: str = "text", max_decoded_bytes: int = MAX_DECODED_BYTES
+    documents: DataFrame, text_column: str = "text", max_decoded_bytes: int | None = None
 ) -> DataFrame:
     """Add `secrets`, a list of (kind, start, end, encodings), and `fully_decoded`.
 
@@ -54,9 +53,12 @@ def scan_secrets(
     then kind. A secret in plain sight has no encodings. For one beneath URL or Unicode escapes,
     UTF-16, base64 or compression, nested to any depth, the span covers the text that encodes it.
 
-    A text that unpacks to more than `max_decoded_bytes` plus 32 times its size keeps what was found
-    until then and is marked as not `fully_decoded`, so that it can be set aside. A null or empty
-    text has no secrets, and repeated rows are each scanned. Nothing is shuffled.
+    Compressed streams are read to their end, piece by piece; a stretch that cannot be parted, such
+    as one run of base64, is held whole. Against zip bombs, a caller may set `max_decoded_bytes` for
+    each stream. A longer one keeps what was found until then and marks its text as not
+    `fully_decoded`; all other layers are still scanned.
+
+    A null or empty text has no secrets, and repeated rows are each scanned. Nothing is shuffled.
 
     A text of any length is read whole, and an empty table gives no rows. Other columns are kept,
     but one with the name of an added column is replaced.
@@ -69,27 +71,51 @@ def scan_secrets(
     return with_computed(documents, text_of(text_column), scan, _SCHEMA)
 
 
-def find_secrets(text: bytes, max_decoded_bytes: int) -> tuple[list[Secret], bool]:
+def find_secrets(text: bytes, max_decoded_bytes: int | None = None) -> tuple[list[Secret], bool]:
     """Scan a UTF-8 text and every layer beneath it, until no new layer turns up."""
-    allowance = max_decoded_bytes + DECODED_PER_BYTE * len(text)
     found: dict[tuple[int, int, int], tuple[str, ...]] = {}
-    seen, worklist = set(), deque([Layer(text)])
+
+    def streams_in(piece: Layer) -> list[Stream]:
+        return [Stream(layer, _awaits_value, max_decoded_bytes) for layer in _scan(piece, found)]
+
+    # The innermost stream is read first, so that only one is open at each level of nesting.
+    seen, streams, whole = set(), streams_in(Layer(text)), True
+    while streams:
+        if not (piece := streams[-1].next_piece()):
+            whole &= streams.pop().whole
+        elif _is_new(piece, seen):
+            streams += streams_in(piece)
+    return _in_code_points(text, found), whole
+
+
+def _scan(outer: Layer, found: dict) -> list[Layer]:
+    """Add the secrets in and beneath a layer to `found`, and return the compressed layers met."""
+    seen, worklist, compressed = set(), deque([outer]), []
     while worklist:
         layer = worklist.popleft()
         for kind, match in _matches(layer.content):
             start, end = layer.origin(*match.span())
-            found.setdefault((int(start), KINDS.index(kind), int(end)), layer.encodings)
-        for inner in unwrap(layer, allowance + 1) if allowance >= 0 else ():
-            if not inner.content:
-                continue
-            # The same bytes from the same place: a cycle, or a second way to a known layer.
-            identity = (xxhash.xxh3_128_digest(inner.content), *inner.origin(0, len(inner.content)))
-            if identity not in seen:
-                seen.add(identity)
-                worklist.append(inner)
-                if (allowance := allowance - len(inner.content)) < 0:
-                    break
-    return _in_code_points(text, found), allowance >= 0
+            place = (int(start), KINDS.index(kind), int(end))
+            found[place] = min(found.get(place, layer.encodings), layer.encodings, key=len)
+        worklist += (inner for inner in unwrap(layer, compressed) if _is_new(inner, seen))
+    return compressed
+
+
+def _is_new(layer: Layer, seen: set) -> bool:
+    """Whether a layer has anything to scan that is not yet in `seen`, to which it is added."""
+    if not layer.content:
+        return False
+    # The same bytes from the same place: a cycle, or a second way to a known layer.
+    identity = (xxhash.xxh3_128_digest(layer.content), *layer.origin(0, len(layer.content)))
+    if identity in seen:
+        return False
+    seen.add(identity)
+    return True
+
+
+def _awaits_value(content: bytes) -> bool:
+    """Whether some bytes may end between the keyword of an assignment and its value."""
+    return content.rstrip(b" :=\"'").lower().endswith(_KEYWORD_ENDS)
 
 
 def _matches(content: bytes) -> Iterator[tuple[str, re.Match]]:

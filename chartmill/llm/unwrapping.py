@@ -8,7 +8,7 @@ import lzma
 import re
 import unicodedata
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -38,6 +38,18 @@ _COMPRESSED = re.compile(
 _READERS = {"gzip": gzip.open, "bzip2": bz2.open, "xz": lzma.open, "zstd": zstandard.open}
 _DAMAGE = (OSError, EOFError, zlib.error, lzma.LZMAError, zstandard.ZstdError)
 
+# A compressed stream is unpacked in pieces of about this size.
+PIECE_BYTES = 2**18
+# Bytes that no escape and no run of base64 or UTF-16 goes on after, even once escapes are undone.
+_LINE_END = re.compile(
+    rb"\n(?<!%s{60}\n)(?<!%s{60}\r\n)(?=[^\x00])" % (_BASE64_ALPHABET, _BASE64_ALPHABET)
+)
+_SEPARATOR = re.compile(
+    rb"""[\x01-\x09\x0e-\x20!"$'()*,<>?@\[\]^`|~\xc3-\xe1\xe3-\xee\xf0-\xff]"""
+    rb"(?=[^\x00%\\&\xef\xe2\xc2])|\x00(?=\x00)"
+)
+_LONGEST_SIGNATURE = 6
+
 
 @dataclass(frozen=True)
 class Layer:
@@ -55,6 +67,11 @@ class Layer:
         """The bytes of the text behind `content[start:end]`, for numbers or arrays of them."""
         return (start, end) if self.starts is None else (self.starts[start], self.ends[end - 1])
 
+    @property
+    def has_one_origin(self) -> bool:
+        """Whether all bytes came from the same place, as those of a compressed stream do."""
+        return self.starts is not None and self.starts.strides == self.ends.strides == (0,)
+
     def decoded(self, content: bytes, encodings: tuple[str, ...], start, end) -> "Layer":
         """The layer of bytes that were decoded from the given places in this one."""
         places = (
@@ -64,17 +81,74 @@ class Layer:
         return Layer(content, self.encodings + encodings, *places)
 
 
-def unwrap(layer: Layer, max_bytes: int) -> Iterator[Layer]:
-    """The layers directly beneath one. A compressed stream yields up to `max_bytes`."""
+class Stream:
+    """A compressed layer, read as a series of layers so that it need not be unpacked at once.
+
+    A piece ends only where that parts nothing encoded, and never after bytes that are `unfinished`.
+    It grows until there is such a place. If `max_bytes` stops the reading, `whole` becomes false.
+    """
+
+    def __init__(self, layer: Layer, unfinished: Callable[[bytes], bool], max_bytes: int | None):
+        self._layer, self._unfinished, self._max_bytes = layer, unfinished, max_bytes
+        self._kind = _COMPRESSED.match(layer.content).lastgroup
+        self._pieces, self.whole = self._split(), True
+
+    def next_piece(self) -> Layer | None:
+        if content := next(self._pieces, None):
+            return self._layer.decoded(content, (self._kind,), 0, len(self._layer.content))
+        return None
+
+    def _split(self) -> Iterator[bytes]:
+        held, n_read, enough = bytearray(), 0, PIECE_BYTES
+        for part in _decompressed(self._layer.content, self._kind):
+            held += part
+            n_read += len(part)
+            if self._max_bytes is not None and n_read > self._max_bytes:
+                del held[self._max_bytes - n_read :]
+                self.whole = False
+                break
+            # Content that is compressed once more stays in one piece, for a stream of its own.
+            if len(held) < enough or (len(held) == n_read and _COMPRESSED.match(held)):
+                continue
+            if end := self._safe_end(held):
+                yield bytes(held[:end])
+                del held[:end]
+            enough = PIECE_BYTES if end else 2 * len(held)
+        yield bytes(held)
+
+    def _safe_end(self, held: bytearray) -> int | None:
+        """A place in the second half where a piece may end, if one is found."""
+        if line_end := _LINE_END.search(held, len(held) // 2):
+            return line_end.end()
+        if separator := _SEPARATOR.search(held, len(held) // 2):
+            begin = held.rfind(b"\n", 0, separator.start()) + 1
+            if not self._goes_on(bytes(held[begin : separator.end()])):
+                return separator.end()
+        return None
+
+    def _goes_on(self, line: bytes) -> bool:
+        """Whether a line is, or may yet be, compressed or unfinished at any level of escapes."""
+        while len(line) >= _LONGEST_SIGNATURE:
+            if _COMPRESSED.match(line) or self._unfinished(line):
+                break
+            if not (inner := next(_unescaped(Layer(line)), None)):
+                return False
+            if _COMPRESSED.match(inner.content):
+                break
+            line = inner.content.rpartition(b"\n")[2]
+        return True
+
+
+def unwrap(layer: Layer, compressed: list[Layer]) -> Iterator[Layer]:
+    """The layers directly beneath one. If it is for a `Stream` to read, it joins `compressed`."""
     yield from _unescaped(layer)
     yield from _from_base64(layer)
     if b"\x00" in layer.content:
         for run in _UTF16.finditer(layer.content):
             starts = np.arange(run.start(), run.end(), 2)
             yield layer.decoded(run[0][::2], ("utf16",), starts, np.minimum(starts + 2, run.end()))
-    if stream := _COMPRESSED.match(layer.content):
-        content = _decompressed(layer.content, stream.lastgroup, max_bytes)
-        yield layer.decoded(content, (stream.lastgroup,), 0, len(layer.content))
+    if _COMPRESSED.match(layer.content):
+        compressed.append(layer)
 
 
 def _unescaped(layer: Layer) -> Iterator[Layer]:
@@ -117,24 +191,28 @@ def _from_base64(layer: Layer) -> Iterator[Layer]:
     while (begin := in_alphabet.find(_SHORTEST_BASE64, done)) >= 0:
         done = _BASE64.match(layer.content, begin).end()
         digits = layer.content[begin:done].translate(None, b"\r\n=")
-        places = begin + np.flatnonzero(np.frombuffer(in_alphabet[begin:done], np.uint8))
+        if not layer.has_one_origin:
+            places = begin + np.flatnonzero(np.frombuffer(in_alphabet[begin:done], np.uint8))
         for skipped in range(4):
             usable = digits[skipped:]
-            content = base64.urlsafe_b64decode(usable + b"A" * (-len(usable) % 4))
-            first_digits = skipped + np.arange(len(usable) * 3 // 4) * 4 // 3
-            starts, ends = places[first_digits], places[first_digits + 1] + 1
-            yield layer.decoded(content[: len(starts)], ("base64",), starts, ends)
+            n_bytes, starts, ends = len(usable) * 3 // 4, begin, done
+            content = base64.urlsafe_b64decode(usable + b"A" * (-len(usable) % 4))[:n_bytes]
+            if not layer.has_one_origin:
+                first_digits = skipped + np.arange(n_bytes) * 4 // 3
+                starts, ends = places[first_digits], places[first_digits + 1] + 1
+            yield layer.decoded(content, ("base64",), starts, ends)
 
 
-def _decompressed(content: bytes, kind: str, max_bytes: int) -> bytes:
-    """The start of a stream's content: all of it, or up to `max_bytes` or the first damage."""
-    result = bytearray()
+def _decompressed(content: bytes, kind: str) -> Iterator[bytes]:
+    """A stream's content in small parts: all of it, or up to the first damage."""
     try:
         if kind == "zlib":
-            return zlib.decompressobj().decompress(content, max_bytes)
-        with _READERS[kind](io.BytesIO(content), "rb") as stream:
-            while len(result) < max_bytes and (part := stream.read1(2**16)):
-                result += part
+            source, inflater = io.BytesIO(content), zlib.decompressobj()
+            while not inflater.eof and (packed := source.read(2**8)):
+                yield inflater.decompress(packed)
+        else:
+            with _READERS[kind](io.BytesIO(content), "rb") as stream:
+                while part := stream.read1(2**16):
+                    yield part
     except _DAMAGE:
         pass
-    return bytes(result[:max_bytes])

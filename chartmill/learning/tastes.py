@@ -12,7 +12,7 @@ from chartmill.analytics.base import Charts
 from chartmill.analytics.sound import market_profiles
 from chartmill.concurrency import run_together
 from chartmill.operators.ranking import numbered
-from chartmill.scratch import materialize_measured
+from chartmill.scratch import materialize
 
 N_STARTS = 8
 
@@ -25,8 +25,8 @@ def cluster_market_tastes(charts: Charts, k: int = 4, n_starts: int = N_STARTS)
     """
     profiles = market_profiles(charts).dropna()
     axes = profiles.drop("market").columns
-    profiles, sizes = materialize_measured(profiles, n_distinct=F.count_distinct(*axes))
-    if sizes["n_distinct"] <= k:
+    profiles = materialize(profiles)
+    if profiles.agg(F.count_distinct(*axes)).first()[0] <= k:
         clusters = numbered(profiles.select(axes).distinct(), by=[], order=axes)
         return profiles.join(clusters, axes).selectExpr(
             *profiles.columns, "position - 1 AS cluster_id", "double(0) AS distance"

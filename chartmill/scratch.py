@@ -5,7 +5,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from chartmill.files import TemporaryFolder
 
@@ -56,6 +56,17 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 def materialize_measured(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
     """Like `materialize`, and also return some aggregates of the rows, such as their number."""
-    stored = materialize(rows)
+    watched, observation = observed(rows, **aggregates)
+    return materialize(watched), observation.get
+
+
+def observed(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, Observation]:
+    """The same rows, and an observation that holds their aggregates once they have been written.
+
+    The tasks that write the rows take the aggregates on the way, so these cost no scan; they cannot
+    be of distinct values. Write the rows as they are: Spark counts a repeated task once only in the
+    last stage of a job.
+    """
+    observation = Observation()
     named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
-    return stored, stored.agg(*named).first().asDict()
+    return rows.observe(observation, *named), observation

@@ -3,7 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chartmill.operators.combining import broadcast_if_small
+from chartmill.functions.numbers import total
+from chartmill.operators.combining import broadcast_if_small, fits_broadcast
+from chartmill.scratch import materialize_measured
 
 # A hot key is spread over this many tasks at most.
 N_PARTS = 1024
@@ -12,6 +14,10 @@ N_PARTS = 1024
 MAX_FILTER_WORDS, _WORD_BYTES = 2**21, 32
 _KEYS_PER_WORD, _BITS_PER_KEY = 3, 3
 
+# Up to this many keys travel inside a plan, from where they reach the Parquet reader.
+MAX_PUSHED_KEYS = 1000
+_KEY_OVERHEAD_BYTES = 32
+
 
 def join_in_parts(
     rows: DataFrame, lookup: DataFrame, key: str, spread_by: Column | str, how: str = "inner"
@@ -26,23 +32,72 @@ def join_in_parts(
     return parted.join(copies, [key, "_part"], how).drop("_part")
 
 
+class KeyFilter:
+    """A broadcast Bloom filter of the one column of `keys`, which parts rows where they lie.
+
+    About 0.4% of the rows with other keys seem to have one of these. The filter stops growing at
+    six million keys, so at thirty million that share is 15%.
+    """
+
+    def __init__(self, keys: DataFrame, n_keys: int):
+        (key,) = keys.columns
+        n_words = min(1 + n_keys // _KEYS_PER_WORD, MAX_FILTER_WORDS)
+        word, mask = F.pmod(F.xxhash64(key), F.lit(n_words)), _bits_of(key)
+        words = keys.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
+        self._words = broadcast_if_small(words, n_words * _WORD_BYTES)
+        self._is_set = (word == words["_word"]) & (words["_bits"].bitwiseAND(mask) == mask)
+
+    def likely(self, rows: DataFrame) -> DataFrame:
+        """All rows that have one of the keys in the column of that name, and a few that do not."""
+        return rows.join(self._words, self._is_set, "left_semi")
+
+    def others(self, rows: DataFrame) -> DataFrame:
+        """The rows that `likely` leaves out."""
+        return rows.join(self._words, self._is_set, "left_anti")
+
+
 def with_keys_among(rows: DataFrame, keys: DataFrame, n_keys: int) -> DataFrame:
-    """The rows whose value is in the one column of `keys`, without shuffling the others.
+    """The rows whose value is in the one column of `keys`, without shuffling the others."""
+    return KeyFilter(keys, n_keys).likely(rows).join(keys, keys.columns, "left_semi")
+
 
-    A Bloom filter of the keys is broadcast and thins out the rows where they lie; the exact join
-    then moves the wanted rows and about 0.4% of the rest. The filter stops growing at six million
-    keys. It lets 15% through at thirty million, and the result is exact at any size.
+class KeySet:
+    """The distinct non-null values of a one-column table, by which rows are picked at the scan.
+
+    A few keys become a filter, with which the Parquet reader skips the row groups whose dictionary
+    or Bloom filter lacks them. More are broadcast if their measured size allows, and beyond that
+    they thin out the rows before a shuffle join. `table` holds them as the column `key`.
     """
-    (key,) = keys.columns
-    n_words = min(1 + n_keys // _KEYS_PER_WORD, MAX_FILTER_WORDS)
-    word, mask = F.pmod(F.xxhash64(key), F.lit(n_words)), _bits_of(key)
-    bloom = keys.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
-    likely = rows.withColumns({"_wanted_word": word, "_mask": mask}).join(
-        broadcast_if_small(bloom, n_words * _WORD_BYTES),
-        F.expr("_wanted_word = _word AND _bits & _mask = _mask"),
-        "left_semi",
-    )
-    return likely.drop("_wanted_word", "_mask").join(keys, key, "left_semi")
+
+    def __init__(self, keys: DataFrame):
+        distinct = keys.toDF("key").dropna().distinct()
+        leading = [row.key for row in distinct.limit(MAX_PUSHED_KEYS + 1).collect()]
+        self.is_empty = not leading
+        self._listed = None
+        if len(leading) > MAX_PUSHED_KEYS:
+            size = F.octet_length(F.col("key").cast("string")) + _KEY_OVERHEAD_BYTES
+            self.table, self._sizes = materialize_measured(
+                distinct, n_keys=F.count("*"), n_bytes=total(size)
+            )
+        else:
+            self._listed = [F.lit(key) for key in leading]
+            listed = keys.sparkSession.range(1, numPartitions=1)
+            listed = listed.select(F.explode(F.array(*self._listed)).alias("key"))
+            self.table = listed.select(F.col("key").cast(distinct.schema["key"].dataType))
+
+    def among(self, rows: DataFrame, column: str, spread_by: str | None = None) -> DataFrame:
+        """The rows with one of the keys in a column. A shuffle parts hot keys by `spread_by`."""
+        if self._listed is not None:
+            return rows.where(F.col(column).isin(self._listed))
+        keys = self.table.toDF(column)
+        if fits_broadcast(self._sizes["n_bytes"]):
+            picked = rows.join(F.broadcast(keys), column, "left_semi")
+        elif spread_by is None:
+            picked = with_keys_among(rows, keys, self._sizes["n_keys"])
+        else:
+            likely = KeyFilter(keys, self._sizes["n_keys"]).likely(rows)
+            picked = join_in_parts(likely, keys, column, spread_by, "left_semi")
+        return picked.select(rows.columns)
 
 
 def _bits_of(key: str) -> Column:

@@ -1,7 +1,7 @@
 """Ready-made jobs: each applies one operator, with production settings, to a whole input table.
 
-Every job takes a session and the folder that holds `documents`, `pages`, `benchmark` and
-`embeddings` as Parquet. Tokenizer files come from `tokenizer_dir`, by default `$TOKENIZER_DIR`.
+Every job takes a session and a folder of Parquet tables: `documents`, `pages`, `benchmark`,
+`embeddings` and `conversations`. Tokenizer files come from `tokenizer_dir` or `$TOKENIZER_DIR`.
 Where an operator returns texts or lists, the job reports their SHA-256, so that runs are cheap to
 compare. `sql/` states the results of some jobs in plain DuckDB SQL, and the tests hold them to it.
 """
@@ -16,21 +16,26 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartmill.llm import bpe
+from chartmill.llm.conversation_repair import COUNTS, repair_conversations
 from chartmill.llm.decontamination import decontaminate
+from chartmill.llm.digests import EMPTY_SHA256, joined_sha256
 from chartmill.llm.embedding_dedup import embedding_classes
 from chartmill.llm.html_extraction import extract_main_text
 from chartmill.llm.jaccard_join import jaccard_classes
 from chartmill.llm.language_id import declared_language, identify_languages
 from chartmill.llm.language_model import LanguageModel
 from chartmill.llm.line_dedup import remove_repeated_lines
+from chartmill.llm.prefix_trie import PrefixTrie, prefix_trie
 from chartmill.llm.secret_scan import KINDS, scan_secrets
 from chartmill.llm.substring_dedup import remove_repeated_passages
 from chartmill.llm.token_counts import count_tokens
+from chartmill.llm.top_k_search import top_k_by_inner_product
 from chartmill.scratch import materialize
 
 COUNTING_TOKENIZER = "byte_bpe_50k.json"
 ENCODING_RANKS = "byte_bpe_multi_50k.tiktoken"
 CONTEXT_TOKENS = 1024
+QUERY_EVERY = 100
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -166,6 +171,55 @@ def embedding_dedup(spark: SparkSession, folder: str) -> DataFrame:
     return embedding_classes(read_table(spark, folder, "embeddings"))
 
 
+def top_k_search(spark: SparkSession, folder: str) -> DataFrame:
+    """For every vector whose id is a multiple of 100, the ten others that score highest with it."""
+    embeddings = read_table(spark, folder, "embeddings")
+    return top_k_by_inner_product(embeddings.where(F.col("vec_id") % QUERY_EVERY == 0), embeddings)
+
+
+def conversation_repair(spark: SparkSession, folder: str) -> DataFrame:
+    """Each conversation's faults, its cheapest repair and a digest of the repaired turns."""
+    return repair_report(repair_conversations(read_table(spark, folder, "conversations")))
+
+
+def conversation_trie(spark: SparkSession, folder: str) -> DataFrame:
+    """Every distinct opening of the conversations, and what caching would save from there on."""
+    return trie_report(prefix_trie(read_table(spark, folder, "conversations")))
+
+
+def repair_report(pieces: DataFrame, expected: DataFrame | None = None) -> DataFrame:
+    """One row per repaired conversation, with a digest of its turns as lines of `role:text`.
+
+    A `conv_id` of `expected` that has no turns is reported too, with nothing to repair.
+    """
+    lines = F.transform("turns", lambda turn: F.concat_ws(":", turn["role"], turn["text"]))
+    transcript = F.array_join(lines, "\n")
+    whole = pieces.where(~F.col("is_split")).select(
+        "conv_id", *COUNTS, "audit", F.sha2(transcript, 256).alias("repaired_sha256")
+    )
+    split = pieces.where("is_split").withColumn("conversation", F.struct("conv_id"))
+    audits = F.sort_array(F.collect_list(F.struct("piece", "audit")))["audit"]
+    totals = split.groupBy("conversation").agg(*map(F.try_sum, COUNTS), F.array_join(audits, ""))
+    spoken = F.when(F.size("turns") > 0, transcript)
+    digests = joined_sha256(split, ["conversation"], "piece", spoken, "\n")
+    joined = totals.join(digests, "conversation")
+    report = whole.union(joined.withColumn("conversation", F.col("conversation.conv_id")))
+    if expected is None:
+        return report
+    blanks = {**dict.fromkeys(COUNTS, 0), "audit": "", "repaired_sha256": EMPTY_SHA256}
+    ids = expected.select("conv_id").dropna().distinct()
+    return report.join(ids, "conv_id", "full").fillna(blanks)
+
+
+def trie_report(trie: PrefixTrie) -> DataFrame:
+    """The nodes of a trie, each with a digest of the ids of the conversations that end there."""
+    node = ["conv_id", "depth"]
+    ends = joined_sha256(trie.ends, node, "member", F.col("member").cast("string"), ",")
+    nodes = trie.nodes.drop("tour_enter", "tour_exit")
+    digest = F.coalesce("sha256", F.lit(EMPTY_SHA256))
+    return nodes.join(ends, node, "left").select(*nodes.columns, digest.alias("ends_sha256"))
+
+
 JOBS = (
     token_counts,
     secret_scan,
@@ -177,6 +231,9 @@ JOBS = (
     jaccard_join,
     line_dedup,
     embedding_dedup,
+    top_k_search,
+    conversation_repair,
+    conversation_trie,
 )
 
 

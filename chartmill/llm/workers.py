@@ -69,6 +69,36 @@ def with_computed(
     return rows.select(*other_columns(rows, added.names), computed)
 
 
+def map_records(
+    rows: DataFrame, transform: Callable[[Iterator[dict]], Iterator[dict]], schema: str
+) -> DataFrame:
+    """Stream each partition's rows, as dictionaries, through a generator of rows of `schema`.
+
+    Results leave whenever a new batch has been read, so a worker holds about one batch of each.
+    """
+    prepare_workers(rows.sparkSession)
+    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+
+    def by_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        n_read = n_answered = 0
+
+        def records() -> Iterator[dict]:
+            nonlocal n_read
+            for batch in batches:
+                yield from batch.to_pylist()
+                n_read += 1
+
+        results = []
+        for result in transform(records()):
+            if results and n_read > n_answered:
+                yield pa.RecordBatch.from_pylist(results, arrow_schema)
+                results, n_answered = [], n_read
+            results.append(result)
+        yield pa.RecordBatch.from_pylist(results, arrow_schema)
+
+    return rows.mapInArrow(by_batches, schema)
+
+
 def slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[slice]:
     """Consecutive parts of the texts, each of at most `max_bytes` plus one text."""
     sizes = pc.binary_length(texts).to_numpy().astype(np.int64)

@@ -12,7 +12,7 @@ from tests.comparing import assert_same_rows, run_sql
 @pytest.fixture(scope="module")
 def empty_corpus(sample_folder, tmp_path_factory) -> str:
     folder = tmp_path_factory.mktemp("empty_corpus")
-    for name in ("documents", "pages", "benchmark", "embeddings"):
+    for name in ("documents", "pages", "benchmark", "embeddings", "conversations"):
         schema = pq.read_schema(f"{sample_folder}/{name}.parquet")
         pq.write_table(schema.empty_table(), folder / f"{name}.parquet")
     return str(folder)
@@ -23,7 +23,10 @@ def test_empty_tables_give_empty_results(spark, empty_corpus, job):
     assert job(spark, empty_corpus).collect() == []
 
 
-@pytest.mark.parametrize("name", ["substring_dedup", "jaccard_join", "embedding_dedup"])
+@pytest.mark.parametrize(
+    "name",
+    ["substring_dedup", "jaccard_join", "embedding_dedup", "top_k_search", "conversation_trie"],
+)
 def test_the_command_writes_what_the_sql_states(spark, sample_folder, tmp_path, name):
     main([name, sample_folder, str(tmp_path / name)])
     expected = run_sql(sample_folder, queries.sql_for(name))

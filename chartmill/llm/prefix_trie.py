@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from chartmill.llm.columns import column, text_of
 from chartmill.llm.list_ranking import ELEMENTS_PER_TASK, END, rank_list
-from chartmill.operators.joining import join_in_parts
 from chartmill.operators.ranking import number_large_groups
 from chartmill.scratch import materialize, materialize_measured
 
@@ -25,7 +24,7 @@ _TOTALS = ("n_leaves", "saved_tokens")
 
 
 class PrefixTrie(NamedTuple):
-    """`nodes`, each named by `conv_id` and `depth`, and `ends`: that name for every `member`."""
+    """`nodes`, each with a digest as its `name`, and `ends`: the name at which each `member` ends."""
 
     nodes: DataFrame
     ends: DataFrame
@@ -81,6 +80,7 @@ def prefix_trie(
     neighbourhood = F.struct(F.shiftright("conv_id", 9), F.shiftright("depth", 6))
     tour = rank_list(_arcs(nodes), 2 * sizes["n"], neighbourhood, arcs_per_task)
     described = nodes.join(_subtree_totals(tour), "number").select(
+        "name",
         "conv_id",
         "depth",
         "parent_conv_id",
@@ -90,11 +90,8 @@ def prefix_trie(
         "tour_enter",
         "tour_exit",
     )
-    last_visits = visits.groupBy(F.col("conv_id").alias("member")).agg(
-        F.max_by("name", "depth").alias("name")
-    )
-    ends = join_in_parts(last_visits, nodes.select("name", "conv_id", "depth"), "name", "member")
-    return PrefixTrie(described, ends.select("member", "conv_id", "depth"))
+    by_member = visits.groupBy(F.col("conv_id").alias("member"))
+    return PrefixTrie(described, by_member.agg(F.max_by("name", "depth").alias("name")))
 
 
 def _digest(*parts: Column) -> Column:

@@ -213,11 +213,12 @@ def repair_report(pieces: DataFrame, expected: DataFrame | None = None) -> DataF
 
 def trie_report(trie: PrefixTrie) -> DataFrame:
     """The nodes of a trie, each with a digest of the ids of the conversations that end there."""
-    node = ["conv_id", "depth"]
-    ends = joined_sha256(trie.ends, node, "member", F.col("member").cast("string"), ",")
-    nodes = trie.nodes.drop("tour_enter", "tour_exit")
-    digest = F.coalesce("sha256", F.lit(EMPTY_SHA256))
-    return nodes.join(ends, node, "left").select(*nodes.columns, digest.alias("ends_sha256"))
+    ends = joined_sha256(trie.ends, ["name"], "member", F.col("member").cast("string"), ",")
+    return (
+        trie.nodes.join(ends, "name", "left")
+        .withColumn("ends_sha256", F.coalesce("sha256", F.lit(EMPTY_SHA256)))
+        .drop("name", "tour_enter", "tour_exit", "sha256")
+    )
 
 
 JOBS = (

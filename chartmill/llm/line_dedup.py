@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from chartmill.llm.arrays import NOT_WHITE_SPACE, Texts, Words, list_array, window_hashes
 from chartmill.llm.columns import document_key, other_columns, text_of, unused_name
 from chartmill.llm.workers import settle, with_computed
-from chartmill.operators.joining import join_in_parts
-from chartmill.scratch import materialize
+from chartmill.operators.joining import KeyFilter, join_in_parts
+from chartmill.scratch import materialize, materialize_measured
 
 # Unless a caller sets a floor, a repeated chunk goes however short it is.
 MIN_CHUNK_BYTES = 0
@@ -43,7 +43,8 @@ def remove_repeated_lines(
 
     Hashes only nominate chunks. The nominees are then grouped by their bytes, so that a collision
     removes nothing. Both groupings reduce within each task first, and the join between them is
-    parted by document, so a very common chunk burdens no single task.
+    parted by document, so a very common chunk burdens no single task. Bloom filters keep the other
+    chunks, and the documents that lose nothing, out of every shuffle.
 
     A text of any length is read whole, and an empty table gives no rows. Other columns are kept,
     but one with the name of an added column is replaced.
@@ -55,38 +56,52 @@ def remove_repeated_lines(
     def chunks_of(texts: pa.Array) -> tuple:
         return (line_chunks(texts, min_chunk_bytes),)
 
-    texts = keyed.select(F.col(key).alias("document"), text_of(text_column).alias("text"))
-    chunks = with_computed(texts, F.col("text"), chunks_of, _CHUNKS)
-    chunks = materialize(chunks.select("document", F.inline("chunks")))
-    repeated = chunks.groupBy("hash").count().where(F.col("count") > 1).select("hash")
+    def chunked(rows: DataFrame) -> DataFrame:
+        texts = rows.select(F.col(key).alias("document"), text_of(text_column).alias("text"))
+        return with_computed(texts, F.col("text"), chunks_of, _CHUNKS)
+
+    chunks = materialize(chunked(keyed).select("document", F.inline("chunks")))
+    repeated, hashes = materialize_measured(
+        chunks.groupBy("hash").count().where(F.col("count") > 1).select("hash"), n=F.count("*")
+    )
     # As a set, a document's nominees are as many as its chunks, however often its row is repeated.
+    place = F.struct("start", "end", "stop", "n_lines")
     nominees = materialize(
         join_in_parts(chunks, repeated, "hash", "document", "left_semi")
         .groupBy("document")
-        .agg(F.collect_set(F.struct("start", "end", "stop", "n_lines")).alias("nominees"))
+        .agg(F.collect_set(place).alias("nominees"))
     )
 
-    chunk = F.col("chunk")
+    holders = KeyFilter(nominees.select("document").toDF(key), nominees.count()).likely(keyed)
+    spelled = (
+        chunked(holders)
+        .select("document", F.col("text").cast("binary").alias("content"), "chunks")
+        .select("document", "content", F.inline("chunks"))
+        .withColumn("content", _bytes_between(F.col("content"), F.col("start"), F.col("end")))
+    )
     firsts = (
-        keyed.join(nominees.toDF(key, found), key, "left")
-        .select(F.col(key).alias("document"), content.alias("content"), F.col(found).alias("own"))
-        .select("document", "content", F.explode("own").alias("chunk"))
-        .groupBy(_bytes_between(F.col("content"), chunk["start"], chunk["end"]))
-        .agg(F.min(F.struct("document", "chunk")).alias("first"))
+        KeyFilter(repeated, hashes["n"])
+        .likely(spelled)
+        .groupBy("content")
+        .agg(F.min(F.struct("document", place.alias("chunk"))).alias("first"))
         .groupBy("first.document")
         .agg(F.collect_list("first.chunk").alias("firsts"))
     )
-    later = F.array_except("nominees", F.coalesce("firsts", F.array()))
-    removals = nominees.join(firsts, "document", "left").select("document", F.sort_array(later))
+    later = F.sort_array(F.array_except("nominees", F.coalesce("firsts", F.array())))
+    removals = nominees.join(firsts, "document", "left").select("document", later).toDF(key, found)
+    removals = settle(removals.where(F.size(found) > 0))
 
-    gone = F.coalesce(found, F.array())
+    losers = KeyFilter(removals.select(key), removals.count())
+    gone, zero = F.coalesce(found, F.array()), F.lit(0).cast("long")
     added = {
         "kept_text": _without(content, gone),
         "n_removed_chunks": F.size(gone).cast("long"),
-        "n_removed_lines": F.aggregate(gone, F.lit(0).cast("long"), lambda n, c: n + c["n_lines"]),
+        "n_removed_lines": F.aggregate(gone, zero, lambda n, chunk: n + chunk["n_lines"]),
     }
-    return keyed.join(settle(removals.toDF(key, found)), key, "left").select(
-        *other_columns(documents, added), *[value.alias(name) for name, value in added.items()]
+    own = other_columns(documents, added)
+    shortened = losers.likely(keyed).join(removals, key, "left")
+    return shortened.select(*own, *[value.alias(name) for name, value in added.items()]).union(
+        losers.others(keyed).select(*own, text_of(text_column), zero, zero)
     )
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from chartmill.llm import line_dedup
 from chartmill.llm.line_dedup import line_chunks, remove_repeated_lines
 from tests.llm.corpora import ODD_TEXTS, assert_clashes_kept, documents_of, records, with_clashes
+from tests.measuring import work_of
 
 NOTICE = [f"Clause {n} of a notice that is pasted everywhere, señor." for n in range(30)]
 
@@ -95,3 +96,12 @@ def test_a_flood_of_one_row_nominates_each_of_its_chunks_once(spark, monkeypatch
     shortened = remove_repeated_lines(documents_of(spark, [(1, text)] + [(2, text)] * 500))
     assert dict(shortened.groupBy("kept_text").count().collect()) == {text: 1, "": 500}
     assert {len(row.nominees) for row in stored[-1].collect()} == {len(chunks_in(text))}
+
+
+def test_documents_that_lose_nothing_are_not_shuffled(spark, configure, tmp_path):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    chance = random.Random(8)
+    texts = ["\n".join(chance.randbytes(2_000).hex() for _ in range(4)) for _ in range(300)]
+    documents = documents_of(spark, [*enumerate(texts + texts[:3])])
+    work = work_of(spark, tmp_path, lambda: remove_repeated_lines(documents))
+    assert work.bytes_shuffled < sum(map(len, texts)) / 10

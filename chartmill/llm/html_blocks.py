@@ -34,6 +34,9 @@ _WITHIN_BLOCKS = INLINE_TAGS | RAW_TAGS | UNSEEN_TAGS
 _NO_CONTAINERS = _WITHIN_BLOCKS | _HEADINGS | _PROSE_TAGS | frozenset("dd dl dt li ol ul".split())
 # How much of a block's words counts for the container around it, and for the next two around that.
 _CREDIT_SHARES = (1.0, 0.5, 0.25)
+# What it takes for the text in an element to overrule the element's name: so many words at least,
+# and without better signs of an article than the unnamed text has, so many times its words.
+_ARTICLE_WORDS, _OVERWHELMING = 30, 10
 
 _MARKUP = re.compile(
     r"""<(?P<closing>/?)(?P<tag>[A-Za-z][^\s/>]*)"""
@@ -91,9 +94,17 @@ def blocks_of(html: str) -> list[Block]:
     """The visible blocks of a page in order. Unclosed, stray and cut-off tags are tolerated.
 
     Character references are decoded and all white space becomes single spaces. One `<br>` is such
-    a space; two in a row end the block.
+    a space; two in a row end the block. A class such as "sidebar-right" often names the layout
+    around an article, so names do not count on the elements that turn out to hold the main text.
     """
-    page, done = _Page(), 0
+    page = _read(html, misnamed=frozenset())
+    if misnamed := page.around_main_text():
+        page = _read(html, misnamed)
+    return page.finish()
+
+
+def _read(html: str, misnamed: frozenset[int]) -> "_Page":
+    page, done = _Page(misnamed), 0
     while done < len(html):
         markup = _MARKUP.search(html, done)
         text_end, after = markup.span() if markup else (len(html), len(html))
@@ -113,8 +124,9 @@ def blocks_of(html: str) -> list[Block]:
             raw_end = re.compile(f"</{tag}[\\s/>]", re.IGNORECASE).search(html, done)
             done = raw_end.start() if raw_end else len(html)
         elif tag not in VOID_TAGS and not (attributes.endswith("/") and tag != "a"):
-            page.open(tag, attributes)
-    return page.finish()
+            page.open(tag, attributes, markup.start())
+    page.end_block()
+    return page
 
 
 @dataclass
@@ -126,15 +138,45 @@ class _Container:
     words: float = 0.0
 
 
+@dataclass
+class _Region:
+    """The text of an element that is marked as furniture, without that of such elements inside it.
+
+    `start` is where the element begins in the page. The outermost region is all the unnamed text.
+    """
+
+    start: int = 0
+    outer: "_Region | None" = None
+    outer_mark: int = 0
+    words: float = 0.0
+    n_blocks: int = 0
+    has_headline: bool = False
+    has_article: bool = False
+
+    @property
+    def n_signs(self) -> int:
+        return self.has_headline + self.has_article
+
+    def outweighs(self, unnamed: "_Region") -> bool:
+        if self.words <= unnamed.words or (self.words < _ARTICLE_WORDS and self.n_signs < 2):
+            return False
+        if self.n_signs != unnamed.n_signs or unnamed.has_article:
+            return self.n_signs > unnamed.n_signs
+        return self.n_blocks > 2 and self.words > _OVERWHELMING * unnamed.words
+
+
 class _Page:
     """The blocks read so far, and the elements that are still open."""
 
-    def __init__(self):
+    def __init__(self, misnamed: frozenset[int]):
+        self._misnamed = misnamed
         self._blocks: list[Block] = []
         self._pieces: list[tuple[str, Place]] = []
         self._places, self._n_open = [Place()], Counter()
         self._open_containers = [_Container(0)]
         self._containers = list(self._open_containers)
+        self._open_regions = [_Region()]
+        self._regions = list(self._open_regions)
 
     def add_text(self, text: str) -> None:
         if not self._places[-1].unseen:
@@ -142,12 +184,18 @@ class _Page:
 
     def meet_boundary(self) -> None:
         if self._pieces and not self._places[-1].unseen:
-            self._end_block()
+            self.end_block()
 
-    def open(self, tag: str, attributes: str) -> None:
+    def open(self, tag: str, attributes: str, start: int) -> None:
         if tag in _CLOSED_BY_SIBLING and self._places[-1].block_tag == tag:
             self.close(tag)
-        self._places.append(_entered(self._places[-1], tag, attributes))
+        outer, region = self._places[-1], self._open_regions[-1]
+        place, is_furniture = _entered(outer, tag, attributes, start not in self._misnamed)
+        if is_furniture:
+            region = _Region(start, region, outer.article_mark)
+            self._regions.append(region)
+        self._places.append(place)
+        self._open_regions.append(region if place.furniture else self._regions[0])
         self._n_open[tag] += 1
         if tag not in _NO_CONTAINERS:
             self._open_containers.append(_Container(len(self._blocks)))
@@ -158,18 +206,28 @@ class _Page:
         wanted = self._n_open[tag] - 1
         while self._n_open[tag] > wanted >= 0:
             closed = self._places.pop().tag
+            self._open_regions.pop()
             self._n_open[closed] -= 1
             if closed not in _NO_CONTAINERS:
                 self._open_containers.pop().end = len(self._blocks)
 
+    def around_main_text(self) -> frozenset[int]:
+        """Where the supposed furniture begins that holds a better article than the unnamed text."""
+        unnamed, *named = self._regions
+        rivals = [region for region in named if region.outweighs(unnamed)]
+        region, starts = max(rivals, key=lambda own: (own.n_signs, own.words), default=unnamed), []
+        while region.outer:
+            starts.append(region.start)
+            region = region.outer
+        return frozenset(starts)
+
     def finish(self) -> list[Block]:
-        self._end_block()
         densest = max(self._containers, key=lambda container: container.words)
         for block in self._blocks[densest.first : densest.end]:
             block.in_densest = True
         return self._blocks
 
-    def _end_block(self) -> None:
+    def end_block(self) -> None:
         pieces, self._pieces = self._pieces, []
         if not (words := "".join(text for text, _ in pieces).split()):
             return
@@ -177,6 +235,11 @@ class _Page:
         density = len("".join(linked.split())) / sum(map(len, words))
         _, place = max(pieces, key=lambda piece: len(piece[0].strip()))
         self._blocks.append(Block(" ".join(words), len(words), density, place))
+        region = self._open_regions[-1]
+        region.words += len(words) * (1 - density)
+        region.n_blocks += 1
+        region.has_headline |= place.block_tag == "h1"
+        region.has_article |= place.article_mark > max(region.outer_mark, 1)
         if not place.furniture:
             for container, share in zip(reversed(self._open_containers), _CREDIT_SHARES):
                 container.words += share * len(words) * (1 - density)
@@ -205,11 +268,11 @@ def features_of(blocks: list[Block]) -> list[tuple[float, ...]]:
 
 
 @lru_cache(maxsize=4096)
-def _entered(outer: Place, tag: str, attributes: str) -> Place:
-    """The place inside an element."""
+def _entered(outer: Place, tag: str, attributes: str, trust_name: bool) -> tuple[Place, bool]:
+    """The place inside an element, and whether the element itself is marked as furniture."""
     names, hidden, links = _described(attributes if tag not in ("html", "body") else "")
     mark = {"article": 3, "main": 2}.get(tag, int(not ARTICLE_NAMES.isdisjoint(names)))
-    own = (FURNITURE_NAMES & names) | (FURNITURE_TAGS & {tag})
+    own = (FURNITURE_NAMES & names if trust_name else frozenset()) | (FURNITURE_TAGS & {tag})
     # The header of an article holds its headline.
     furniture = outer.furniture | (own - {"header"} if mark or outer.article_mark == 3 else own)
     if tag == "main":
@@ -219,7 +282,7 @@ def _entered(outer: Place, tag: str, attributes: str) -> Place:
     elif mark:
         # Some sites put the whole page in a form.
         furniture -= {"form"}
-    return Place(
+    place = Place(
         tag,
         outer.block_tag if tag in INLINE_TAGS else tag,
         outer.in_link or (tag == "a" and links),
@@ -227,6 +290,7 @@ def _entered(outer: Place, tag: str, attributes: str) -> Place:
         furniture,
         max(outer.article_mark, 0 if tag in INLINE_TAGS else mark),
     )
+    return place, not own.isdisjoint(furniture)
 
 
 def _described(attributes: str) -> tuple[frozenset[str], bool, bool]:

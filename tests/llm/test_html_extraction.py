@@ -54,6 +54,28 @@ def test_the_article_and_nothing_else(tree, page):
     assert tree.main_text(page) == STORY_TEXT
 
 
+@pytest.mark.parametrize(
+    "opening",
+    [
+        "<div class='content-sidebar-wrap'><article>",
+        "<div class='layout sidebar-right'><article>",
+        "<div><article class='post comments-open'>",
+        "<div class='page ad-free'><article>",
+        "<h1 id=masthead>Site</h1><div id=side-by-side><div class='nav-open widget'><article>",
+        "<main><div class=share-enabled><article>",
+    ],
+)
+def test_a_misleading_name_does_not_cost_the_article(tree, opening):
+    comments = f"<p>{PROSE}" * 9
+    after = f"<div class=comments>{comments}</div></article><div class=sidebar>{PROSE}"
+    assert tree.main_text(f"{MENU}{opening}{STORY}{after}</div></div>") == STORY_TEXT
+
+
+def test_furniture_does_not_stand_in_for_a_missing_article(tree):
+    header = "<div id=header><h1>Site</h1><p>All the news</p></div>"
+    assert tree.main_text(f"{header}{MENU}<div class=cookie-notice>{PROSE * 3}</div>") == ""
+
+
 def test_blocks_and_their_features():
     page = '<title>No</title><p title="a>b">1 < 2&nbsp;<b>bo</b>ld<br>x&#233;&lt;p&gt;'
     page += "<p><a href>ab</a> cd"

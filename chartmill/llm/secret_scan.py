@@ -76,7 +76,7 @@ def find_secrets(text: bytes, max_decoded_bytes: int | None = None) -> tuple[lis
     found: dict[tuple[int, int, int], tuple[str, ...]] = {}
 
     def streams_in(piece: Layer) -> list[Stream]:
-        return [Stream(layer, _awaits_value, max_decoded_bytes) for layer in _scan(piece, found)]
+        return [Stream(*place, _awaits_value, max_decoded_bytes) for place in _scan(piece, found)]
 
     # The innermost stream is read first, so that only one is open at each level of nesting.
     seen, streams, whole = set(), streams_in(Layer(text)), True
@@ -88,8 +88,8 @@ def find_secrets(text: bytes, max_decoded_bytes: int | None = None) -> tuple[lis
     return _in_code_points(text, found), whole
 
 
-def _scan(outer: Layer, found: dict) -> list[Layer]:
-    """Add the secrets in and beneath a layer to `found`, and return the compressed layers met."""
+def _scan(outer: Layer, found: dict) -> list[tuple[Layer, re.Match]]:
+    """Add the secrets in and beneath a layer to `found`; return where compressed streams begin."""
     seen, worklist, compressed = set(), deque([outer]), []
     while worklist:
         layer = worklist.popleft()

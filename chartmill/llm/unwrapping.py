@@ -23,6 +23,9 @@ _ESCAPE = re.compile(
     rb"|\xef\xbc[\x81-\xbf]|\xef\xbd[\x80-\x9e]"
     rb"|\xe2\x80[\x8b-\x8d]|\xe2\x81\xa0|\xef\xbb\xbf|\xc2\xad)"
 )
+# A literal of bytes spells a few of them with a letter, beside the others' hex digits.
+_LETTER_ESCAPES = {rb"\t": 9, rb"\n": 10, rb"\r": 13, rb"\'": 39, rb"\\": 92}
+_BYTES_ESCAPE = re.compile(b"|".join([_ESCAPE.pattern, *map(re.escape, _LETTER_ESCAPES)]))
 _ESCAPE_SIGNS = (b"%", b"\\", b"&#", b"\xef", b"\xe2\x80", b"\xe2\x81\xa0", b"\xc2\xad")
 _UTF16 = re.compile(rb"(?:[\x09-\x7e]\x00){8,}[\x09-\x7e]?")
 # 22 characters hold the shortest secret. Lines of 60 or more may continue on the next line.
@@ -82,25 +85,31 @@ class Layer:
 
 
 class Stream:
-    """A compressed layer, read as a series of layers so that it need not be unpacked at once.
+    """What is compressed from a `header` in a layer onwards, unpacked as a series of layers.
 
     A piece ends only where that parts nothing encoded, and never after bytes that are `unfinished`.
     It grows until there is such a place. If `max_bytes` stops the reading, `whole` becomes false.
     """
 
-    def __init__(self, layer: Layer, unfinished: Callable[[bytes], bool], max_bytes: int | None):
+    def __init__(
+        self,
+        layer: Layer,
+        header: re.Match,
+        unfinished: Callable[[bytes], bool],
+        max_bytes: int | None,
+    ):
         self._layer, self._unfinished, self._max_bytes = layer, unfinished, max_bytes
-        self._kind = _COMPRESSED.match(layer.content).lastgroup
+        self._kind, self._span = header.lastgroup, (header.start(), len(layer.content))
         self._pieces, self.whole = self._split(), True
 
     def next_piece(self) -> Layer | None:
         if content := next(self._pieces, None):
-            return self._layer.decoded(content, (self._kind,), 0, len(self._layer.content))
+            return self._layer.decoded(content, (self._kind,), *self._span)
         return None
 
     def _split(self) -> Iterator[bytes]:
         held, n_read, enough = bytearray(), 0, PIECE_BYTES
-        for part in _decompressed(self._layer.content, self._kind):
+        for part in _decompressed(self._layer.content, self._span[0], self._kind):
             held += part
             n_read += len(part)
             if self._max_bytes is not None and n_read > self._max_bytes:
@@ -139,16 +148,19 @@ class Stream:
         return True
 
 
-def unwrap(layer: Layer, compressed: list[Layer]) -> Iterator[Layer]:
-    """The layers directly beneath one. If it is for a `Stream` to read, it joins `compressed`."""
+def unwrap(layer: Layer, compressed: list[tuple[Layer, re.Match]]) -> Iterator[Layer]:
+    """The layers directly beneath one. Each header of a `Stream` in it is added to `compressed`.
+
+    A header may lie anywhere in decoded bytes, since the text before an encoding decodes with it.
+    """
     yield from _unescaped(layer)
     yield from _from_base64(layer)
     if b"\x00" in layer.content:
         for run in _UTF16.finditer(layer.content):
             starts = np.arange(run.start(), run.end(), 2)
             yield layer.decoded(run[0][::2], ("utf16",), starts, np.minimum(starts + 2, run.end()))
-    if _COMPRESSED.match(layer.content):
-        compressed.append(layer)
+    if layer.encodings:
+        compressed += ((layer, header) for header in _COMPRESSED.finditer(layer.content))
 
 
 def _unescaped(layer: Layer) -> Iterator[Layer]:
@@ -161,12 +173,13 @@ def _unescaped(layer: Layer) -> Iterator[Layer]:
         done = content.find(b"\n", first.end()) + 1 or len(content)
         line = np.frombuffer(content[begin:done], np.uint8).copy()
         widths, encodings = np.ones(len(line), dtype=np.uint8), set()
-        for escape in _ESCAPE.finditer(content, first.start(), done):
+        spellings = _BYTES_ESCAPE if content.find(rb"\x", begin, done) >= 0 else _ESCAPE
+        for escape in spellings.finditer(content, begin, done):
             at, byte = escape.start() - begin, _escaped_byte(escape)
             widths[at : escape.end() - begin] = 0
             if byte is not None:
                 line[at], widths[at] = byte, len(escape[0])
-            encodings.add(escape.lastgroup)
+            encodings.add(escape.lastgroup or "unicode")
         kept = np.flatnonzero(widths)
         starts = begin + kept
         yield layer.decoded(
@@ -177,6 +190,8 @@ def _unescaped(layer: Layer) -> Iterator[Layer]:
 def _escaped_byte(escape: re.Match) -> int | None:
     """The byte that an escape stands for: none if it is invisible, "?" if it needs several."""
     spelling = escape[0]
+    if spelling in _LETTER_ESCAPES:
+        return _LETTER_ESCAPES[spelling]
     if not spelling.isascii():
         plain = unicodedata.normalize("NFKC", spelling.decode())
         return ord(plain) if plain.isascii() else None
@@ -203,15 +218,17 @@ def _from_base64(layer: Layer) -> Iterator[Layer]:
             yield layer.decoded(content, ("base64",), starts, ends)
 
 
-def _decompressed(content: bytes, kind: str) -> Iterator[bytes]:
+def _decompressed(content: bytes, start: int, kind: str) -> Iterator[bytes]:
     """A stream's content in small parts: all of it, or up to the first damage."""
+    source = io.BytesIO(content)
+    source.seek(start)
     try:
         if kind == "zlib":
-            source, inflater = io.BytesIO(content), zlib.decompressobj()
+            inflater = zlib.decompressobj()
             while not inflater.eof and (packed := source.read(2**8)):
                 yield inflater.decompress(packed)
         else:
-            with _READERS[kind](io.BytesIO(content), "rb") as stream:
+            with _READERS[kind](source, "rb") as stream:
                 while part := stream.read1(2**16):
                     yield part
     except _DAMAGE:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from chartmill.analytics.base import Charts
 from chartmill.functions.dates import day_bit, day_block
-from chartmill.functions.text import matches_search, unjoin_names
+from chartmill.functions.text import unjoin_names
 from chartmill.operators.graph import connected_components
 from chartmill.operators.joining import join_in_parts
 from chartmill.operators.ranking import number_large_groups, top
@@ -14,8 +14,7 @@ from chartmill.scratch import materialize
 
 def search_artists(charts: Charts, text: str, k: int = 15) -> DataFrame:
     """The first k artist names, in code-point order, that contain the text in any case."""
-    found = charts.artist_names.where(matches_search("artist_name", text))
-    return top(found, k, ["artist_name"]).select("position", "artist_name")
+    return top(charts.artists_matching(text), k, ["artist_name"]).select("position", "artist_name")
 
 
 def artist_weighted_points(charts: Charts) -> DataFrame:
@@ -105,43 +104,51 @@ def collaboration_groups(charts: Charts) -> DataFrame:
 def _collaborator_counts(line_ups: DataFrame) -> DataFrame:
     """The distinct other members of each artist's line-ups, without pairing up the members.
 
-    Artists who are in exactly the same line-ups have the same count, so one of them is counted for
-    all. That artist's largest line-up, its home, is counted by its size. Each other line-up adds
-    only the members that the home lacks, and those are worked out once per home and line-up.
+    Artists who share exactly the same line-ups with others have one career, and one of them stands
+    for all, both in being counted for and in being counted. A career's largest line-up, its home,
+    counts by its size. Each other line-up adds only the careers that the home lacks, and those are
+    worked out once per home and line-up.
     """
     places = line_ups.select(
         "line_up", F.size("members").alias("size"), F.explode("members").alias("artist_name")
     )
-    # A 128-bit digest of an artist's set of line-ups, which needs no list of them.
-    career = F.array(*[F.bit_xor(F.xxhash64(F.lit(seed), "line_up")) for seed in (1, 2)])
+    is_shared = F.col("size") > 1
+    # A 128-bit digest of an artist's set of shared line-ups, which needs no list of them.
+    hashes = [F.when(is_shared, F.xxhash64(F.lit(seed), "line_up")).otherwise(0) for seed in (1, 2)]
     artists = materialize(
         places.groupBy("artist_name").agg(
-            career.alias("career"), F.max(F.struct("size", "line_up")).alias("largest")
+            F.array(*map(F.bit_xor, hashes)).alias("career"),
+            F.max(F.struct("size", "line_up")).alias("largest"),
         )
     )
     careers = materialize(
-        artists.groupBy("career", "largest")
-        .agg(F.min("artist_name").alias("artist_name"))
-        .selectExpr("career", "artist_name", "largest.line_up AS home", "largest.size AS home_size")
+        artists.where("largest.size > 1")
+        .groupBy("career", F.col("largest.line_up").alias("home"), F.expr("largest.size home_size"))
+        .agg(F.min("artist_name").alias("artist_name"), F.count("*").alias("n_artists"))
     )
-    visits = join_in_parts(places.where(F.col("size") > 1), careers, "artist_name", "line_up")
-    visits = materialize(visits.where("line_up != home").select("career", "home", "line_up"))
+    seats = materialize(join_in_parts(places.where(is_shared), careers, "artist_name", "line_up"))
+    casts = materialize(seats.groupBy("line_up").agg(F.collect_list("artist_name").alias("cast")))
+    visits = seats.where("line_up != home").select("career", "home", "line_up")
     newcomers = (
         visits.select("home", "line_up")
         .distinct()
-        .join(line_ups, "line_up")
-        .join(line_ups.toDF("home", "at_home"), "home")
-        .select("home", "line_up", F.array_except("members", "at_home").alias("newcomers"))
+        .join(casts, "line_up")
+        .join(casts.toDF("home", "at_home"), "home")
+        .select(F.struct("home", "line_up"), F.array_except("cast", "at_home"))
+        .toDF("visit", "newcomers")
     )
-    further = (
-        visits.join(newcomers, ["home", "line_up"])
-        .select("career", F.explode("newcomers").alias("newcomer"))
-        .groupBy("career")
-        .agg(F.count_distinct("newcomer").alias("n_further"))
+    visits = visits.select("career", F.struct("home", "line_up").alias("visit"))
+    met = materialize(
+        join_in_parts(visits, newcomers, "visit", spread_by="career")
+        .select("career", F.explode("newcomers").alias("artist_name"))
+        .distinct()
     )
-    n_collaborators = F.col("home_size") - 1 + F.coalesce("n_further", F.lit(0))
-    counts = careers.join(further, "career", "left").select(
-        "career", n_collaborators.alias("n_collaborators")
+    weighed = join_in_parts(met, careers.select("artist_name", "n_artists"), "artist_name", "career")
+    counts = (
+        careers.selectExpr("career", "home_size - 1 AS n_artists")
+        .union(weighed.select("career", "n_artists"))
+        .groupBy("career")
+        .agg(F.sum("n_artists").alias("n_artists"))
     )
-    counted = join_in_parts(artists, counts, "career", spread_by="artist_name")
-    return counted.select("artist_name", "n_collaborators")
+    counted = join_in_parts(artists, counts, "career", "artist_name", "left")
+    return counted.select("artist_name", F.zeroifnull("n_artists").alias("n_collaborators"))

@@ -1,5 +1,7 @@
 """Cutting CSV text into records and fields, and giving the fields their types."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -12,6 +14,7 @@ NULL_TOKENS = ("", "NaN", "nan", "NULL", "null", "None")
 _QUOTED = r'(?:"[^"]*+")++'
 _RECORD = rf'(?:[^"\r\n]++|(?<![^,\n]){_QUOTED}|"|\r(?!\n))++'
 _FIELD = rf"(?:{_QUOTED})?+[^,]*+"
+_LEFT_OPEN = rf'\A(?:(?:{_QUOTED})?+(?!")[^,]*+,)*+(?:{_QUOTED})?+"'
 
 # What a field must look like to have each type; the group is the part that is cast.
 # Spark's casts alone are more lenient: they take "2024" for a date and "y" for a boolean.
@@ -30,21 +33,28 @@ def csv_records(content: Column | str) -> Column:
     return F.regexp_extract_all(F.regexp_replace(content, "\\A\ufeff", ""), F.lit(_RECORD), 0)
 
 
-def csv_fields(record: Column | str) -> Column:
-    """The fields of one record, still quoted."""
-    return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
+def ends_inside_quotes(line: Column) -> Column:
+    """Whether a line that opens a record leaves a quoted field open."""
+    return line.rlike(_LEFT_OPEN)
+
+
+def csv_fields(record: Column) -> Column:
+    """The texts that the fields of one record stand for."""
+    fields = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
+    plain = F.split(record, ",")
+    return F.when(record.contains('"'), F.transform(fields, _unquoted)).otherwise(plain)
 
 
-def unquoted(field: Column) -> Column:
-    """The text that a CSV field stands for."""
+def _unquoted(field: Column) -> Column:
     inner = F.substring(field, 2, F.length(field) - 2)
     is_quoted = field.startswith('"') & field.endswith('"') & (field != '"')
     return F.when(is_quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
-def typed(text: Column, data_type: T.DataType) -> Column:
+def typed(text: Column, data_type: T.DataType, null_tokens: Sequence[str] = NULL_TOKENS) -> Column:
     """The value of a field; null for a null token or for text that does not fit the type."""
+    given = F.when(~text.isin(*null_tokens), text)
     if isinstance(data_type, T.StringType):
-        return F.when(~text.isin(*NULL_TOKENS), text)
-    matches = F.regexp_extract_all(text, F.lit(_SPELLINGS[type(data_type)]), 1)
+        return given
+    matches = F.regexp_extract_all(given, F.lit(_SPELLINGS[type(data_type)]), 1)
     return F.get(matches, 0).try_cast(data_type)

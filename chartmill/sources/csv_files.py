@@ -3,12 +3,13 @@
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
-from chartmill.functions.parsing import typed
-from chartmill.scratch import materialize
+from chartmill.functions.parsing import NULL_TOKENS, csv_fields, typed
+from chartmill.scratch import materialize_measured
+from chartmill.sources.csv_records import cut_records, file_name, read_lines
 
 _STANDARD_QUOTING = {"header": True, "encoding": "UTF-8", "quote": '"', "escape": '"'}
 
@@ -32,18 +33,16 @@ READ_OPTIONS = {
     "mode": "FAILFAST",
 }
 
-# monotonically_increasing_id counts a task's rows in its lowest 33 bits.
-_ROWS_PER_TASK = 2**33
-_RAGGED = "_ragged_record"
-
-MALFORMED = "file_name string, record string"
+MALFORMED = "file_name string, record_no bigint, n_fields int, record string"
 
 
 class CsvContent(NamedTuple):
-    """The typed `rows` of some files and, as `MALFORMED`, the records that fit no row."""
+    """The typed `rows` of some files, their `header`, and as `MALFORMED` what fits no row."""
 
     rows: DataFrame
+    header: list[str]
     malformed: DataFrame
+    n_malformed: int
 
 
 def read_csv(
@@ -53,49 +52,40 @@ def read_csv(
     order_column: str | None = None,
     required: Sequence[str] = (),
     renames: Mapping[str, str] | None = None,
-    multi_line: bool = True,
+    null_tokens: Sequence[str] = NULL_TOKENS,
 ) -> CsvContent:
     """Read outside UTF-8 CSV files that share one header, with or without a byte-order mark.
 
+    Many tasks share a large file, even if its quoted fields hold line breaks (see `csv_records`).
     Columns bind by name, after `renames`. Unknown ones are ignored; absent ones are null unless
-    they are `required`, and so are values that do not fit their type. If `order_column` is absent,
-    it is filled with the order of the lines, files taken by name. Pass `multi_line=False` where no
-    field holds a line break: Spark can then split a large file among tasks.
+    they are `required`, and so are `null_tokens` and values that do not fit their type. If
+    `order_column` is absent, it numbers the records from 1, files taken by name.
 
     A record with more or fewer fields than the header is malformed, since its values may have
     slipped into other columns. The files are parsed once, and written down for all later readers.
     """
-    fields = StructType.fromDDL(schema)
-    reader = spark.read.options(**_STANDARD_QUOTING, multiLine=multi_line, enforceSchema=False)
-    columns = reader.csv(location).schema
-    header = {(renames or {}).get(name, name): name for name in columns.names}
+    columns, cut = StructType.fromDDL(schema), cut_records(read_lines(spark, location))
+    headers = cut.headers.select(csv_fields(F.col("header"))).distinct().take(2)
+    if len(headers) > 1:
+        raise ValueError(f"The files in {location} have different headers")
+    header = [(renames or {}).get(name, name) for (names,) in headers for name in names]
     if missing := [name for name in required if name not in header]:
         raise ValueError(f"{location} lacks {', '.join(missing)}; it has {', '.join(header)}")
-    # The parser can count a record's fields only if it is not told to skip any.
-    reader = reader.options(columnNameOfCorruptRecord=_RAGGED, columnPruning=False)
-    text = reader.schema(columns.add(_RAGGED, "string")).csv(location)
-    values = [
-        typed(text[header[field.name]], field.dataType).alias(field.name)
-        if field.name in header
-        else F.lit(None).cast(field.dataType).alias(field.name)
-        for field in fields
-    ]
-    lines = materialize(
-        text.select(
-            *values,
-            _RAGGED,
-            F.struct("_metadata.file_path", "_metadata.file_block_start").alias("_split"),
-            (F.monotonically_increasing_id() % _ROWS_PER_TASK).alias("_line"),
-        )
-    )
-    malformed = lines.where(F.isnotnull(_RAGGED)).select(
-        F.substring_index("_split.file_path", "/", -1).alias("file_name"),
-        F.btrim(_RAGGED, F.lit("\r\n")).alias("record"),
+
+    def value_of(column: StructField) -> Column:
+        if column.name in header:
+            return typed(F.get("fields", header.index(column.name)), column.dataType, null_tokens)
+        filler = F.col("serial") if column.name == order_column else F.lit(None)
+        return filler.cast(column.dataType)
+
+    ragged = F.struct(file_name("file_path"), "record_no", F.size("fields"), "record")
+    ragged = F.when(F.size("fields") != len(header), ragged).cast(StructType.fromDDL(MALFORMED))
+    parsed, seen = materialize_measured(
+        cut.records.withColumn("fields", csv_fields(F.col("record"))).select(
+            *[value_of(column).alias(column.name) for column in columns], ragged.alias("_ragged")
+        ),
+        n_malformed=F.count("_ragged"),
     )
-    rows = lines.where(F.isnull(_RAGGED))
-    if order_column is not None and order_column not in header:
-        split_number = F.row_number().over(Window.orderBy("_split"))
-        splits = lines.select("_split").distinct().withColumn("_split_number", split_number)
-        order = F.col("_split_number") * _ROWS_PER_TASK + F.col("_line")
-        rows = rows.join(materialize(splits), "_split").withColumn(order_column, order)
-    return CsvContent(rows.select(fields.names), malformed)
+    malformed = parsed.where(F.isnotnull("_ragged.record_no")).select("_ragged.*")
+    rows = parsed.where(F.isnull("_ragged.record_no")).drop("_ragged")
+    return CsvContent(rows, header, malformed, seen["n_malformed"])

@@ -1,7 +1,8 @@
-"""Delivered chart files: small CSV files, one chart each, every one with a header of its own.
+"""Delivered chart files: CSV files, mostly of one chart each, every one with a header of its own.
 
 Spark's CSV source applies one header to all files and does not number records, so each file is
-read as a single value and cut up with column expressions. No shuffle is involved.
+read as a single value and cut up with column expressions. No shuffle is involved. A file that is
+too large for one value is first cut into batches of records, which then pass for files.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,16 +10,23 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from chartmill import files
-from chartmill.functions.parsing import csv_fields, csv_records, typed, unquoted
+from chartmill.functions.numbers import total
+from chartmill.functions.parsing import csv_fields, csv_records, typed
+from chartmill.operators.combining import broadcast_if_small
 from chartmill.operators.ranking import numbered
-from chartmill.scratch import materialize
+from chartmill.scratch import materialize, materialize_measured
 from chartmill.sources import schemas
+from chartmill.sources.csv_records import cut_records, file_name, read_lines
 
-# A chart is some 10 KB. A file is held as one value, so a far larger one belongs in the feed.
-MAX_FILE_BYTES = 64 * 2**20
+# A chart is some 10 KB. Up to this size a file is held as one value.
+WHOLE_FILE_BYTES = 4 * 2**20
+RECORDS_PER_BATCH = 1000
 REJECTED = "path string, reason string"
 
 _FILES_PER_MILLISECOND = 1_000_000
+_COMPRESSED = r"\.gz|\.bz2|\.deflate"
+_LIKELY_COMPRESSION = 16
+_ROW_BYTES = 48
 
 
 def read_delivery_table(spark: SparkSession, location: str) -> DataFrame:
@@ -34,29 +42,58 @@ def read_delivery_table(spark: SparkSession, location: str) -> DataFrame:
 
 
 def read_delivery_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per CSV file below the folder, compressed or not: file_id, file_name and content.
+    """The CSV files below the folder, compressed or not: file_id, file_name and content.
 
+    A large file has several rows, each with its header and the number of `records_before` its own.
     `file_id` follows the order of delivery: by modification time, then by path. It is made from
-    that time, so it stays the same when older files are cleared out of the folder. Every other
-    file is listed by `rejected_deliveries`.
+    that time, so it stays the same when older files are cleared out of the folder. What is not a
+    CSV file is listed by `rejected_deliveries`.
     """
-    found = spark.read.text(folder, wholetext=True, recursiveFileLookup=True)
-    arrival = F.col("_metadata.file_modification_time").alias("arrival")
-    found = found.select("value", "_metadata.file_path", "_metadata.file_size", arrival)
-    found = materialize(found.where(_rejection("file_path", "file_size").isNull()))
-    ties = numbered(found.select("arrival", "file_path"), ["arrival"], ["file_path"])
+    path = F.col("_metadata.file_path")
+    growth = F.when(path.rlike(f"({_COMPRESSED})$"), _LIKELY_COMPRESSION).otherwise(1)
+    is_large = F.col("_metadata.file_size") * growth > WHOLE_FILE_BYTES
+    listed = spark.read.load(folder, "binaryFile", recursiveFileLookup=True).where(_is_csv(path))
+    listed = listed.select(path, "_metadata.file_modification_time", is_large)
+    ties = numbered(listed.toDF("file_path", "arrival", "is_large"), ["arrival"], ["file_path"])
     file_id = F.unix_millis("arrival") * _FILES_PER_MILLISECOND + F.col("position")
-    file_ids = materialize(ties.select("file_path", file_id.alias("file_id")))
-    name = F.replace(F.substring_index("file_path", "/", -1), F.lit("+"), F.lit("%2B"))
-    return found.join(file_ids, "file_path").select(
-        "file_id", F.url_decode(name).alias("file_name"), F.col("value").alias("content")
+    file_ids, seen = materialize_measured(
+        ties.select("file_path", "is_large", file_id.alias("file_id")),
+        n_large=F.count_if("is_large"),
+        n_bytes=total(F.octet_length("file_path") + _ROW_BYTES),
+    )
+
+    small = spark.read.text(folder, wholetext=True, recursiveFileLookup=True)
+    found = small.where(_is_csv(path) & ~is_large).select(
+        path, F.col("value").alias("content"), F.lit(0).alias("records_before")
+    )
+    if seen["n_large"]:
+        lines = read_lines(spark, folder, recursiveFileLookup=True)
+        found = found.unionByName(_in_batches(lines.where(_is_csv(path) & is_large)))
+    return materialize(
+        found.join(broadcast_if_small(file_ids, seen["n_bytes"]), "file_path").select(
+            "file_id", file_name("file_path").alias("file_name"), "content", "records_before"
+        )
+    )
+
+
+def _in_batches(lines: DataFrame) -> DataFrame:
+    cut = cut_records(lines)
+    size = F.octet_length("file_path") + F.octet_length("header") + _ROW_BYTES
+    headers, seen = materialize_measured(cut.headers, n_bytes=total(size))
+    in_order = F.sort_array(F.collect_list(F.struct("record_no", "record")))["record"]
+    return (
+        cut.records.groupBy("file_path", F.expr(f"record_no div {RECORDS_PER_BATCH}"))
+        .agg(in_order.alias("records"), (F.min("record_no") - 1).cast("int").alias("records_before"))
+        .join(broadcast_if_small(headers, seen["n_bytes"]), "file_path")
+        .withColumn("content", F.concat_ws("\r\n", "header", "records"))
+        .select("file_path", "content", "records_before")
     )
 
 
 def rejected_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     """What lies below the folder but is not read, as `REJECTED`."""
     listed = spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
-    refused = listed.select("path", _rejection("path", "length").alias("reason")).dropna()
+    refused = listed.where(~_is_csv(F.col("path"))).selectExpr("path", "'not a CSV file' AS reason")
     # Spark's readers cannot see such names at all. Checksums and success marks are no deliveries.
     hidden = [
         (path, "name starts with _ or .")
@@ -66,10 +103,8 @@ def rejected_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     return refused.union(spark.createDataFrame(hidden, REJECTED)) if hidden else refused
 
 
-def _rejection(path: str, size: str) -> Column:
-    """Why a file is not read; null if it is."""
-    is_csv = F.col(path).rlike(r"(?i:\.csv)(\.gz|\.bz2|\.deflate)?$")
-    return F.when(~is_csv, "not a CSV file").when(F.col(size) > MAX_FILE_BYTES, "too large")
+def _is_csv(path: Column) -> Column:
+    return path.rlike(rf"(?i:\.csv)({_COMPRESSED})?$")
 
 
 def typed_records(delivered_files: DataFrame) -> DataFrame:
@@ -84,7 +119,7 @@ def typed_records(delivered_files: DataFrame) -> DataFrame:
     )
 
     def as_row(fields: Column) -> Column:
-        texts = [unquoted(F.get(fields, F.get("places", index))) for index in range(len(columns))]
+        texts = [F.get(fields, F.get("places", index)) for index in range(len(columns))]
         row = [typed(text, c.dataType).alias(c.name) for text, c in zip(texts, columns)]
         return F.when(F.size(fields) == F.size("header"), F.struct(*row))
 
@@ -92,9 +127,9 @@ def typed_records(delivered_files: DataFrame) -> DataFrame:
     return (
         _with_records(delivered_files)
         .withColumn("places", places)
-        .select("file_id", F.posexplode(rows).alias("record_no", "row"))
+        .select("file_id", "records_before", F.posexplode(rows).alias("record_no", "row"))
         .where((F.col("record_no") > 0) & F.isnotnull("row"))
-        .select("file_id", "record_no", "row.*")
+        .select("file_id", _number_in_file(), "row.*")
     )
 
 
@@ -104,13 +139,19 @@ def broken_records(delivered_files: DataFrame) -> DataFrame:
         _with_records(delivered_files)
         .withColumn("n_expected", F.size("header"))
         .select("*", F.posexplode_outer("records").alias("record_no", "record"))
-        .withColumn("n_fields", F.size(csv_fields("record")))
+        .withColumn("n_fields", F.size(csv_fields(F.col("record"))))
         .where(F.col("n_fields") != F.col("n_expected"))
-        .select("file_id", "file_name", "record_no", "n_fields", "n_expected", "record")
+        .select("file_id", "file_name", _number_in_file(), "n_fields", "n_expected", "record")
     )
 
 
 def _with_records(delivered_files: DataFrame) -> DataFrame:
     """Add each file's `records`, of which number 0 is the header, and the `header`'s names."""
     cut = delivered_files.withColumn("records", csv_records("content"))
-    return cut.withColumn("header", F.transform(csv_fields(F.get("records", 0)), unquoted))
+    if "records_before" not in cut.columns:
+        cut = cut.withColumn("records_before", F.lit(0))
+    return cut.withColumn("header", csv_fields(F.get("records", 0)))
+
+
+def _number_in_file() -> Column:
+    return (F.col("records_before") + F.col("record_no")).alias("record_no")

@@ -3,13 +3,15 @@
 from abc import ABC, abstractmethod
 from copy import copy
 from dataclasses import dataclass, replace
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chartmill.functions.text import matches_search
 from chartmill.model import GLOBAL_MARKET
 from chartmill.operators.dimensions import with_market_attributes
-from chartmill.operators.joining import join_in_parts
+from chartmill.operators.joining import KeySet
 
 
 @dataclass(frozen=True)
@@ -30,11 +32,6 @@ class Scope:
         return self.market is None and self.continent is None and self.income_group is None
 
 
-def of_tracks(facts: DataFrame, tracks: DataFrame) -> DataFrame:
-    """The facts of the given tracks. A hit's facts are matched market by market."""
-    return join_in_parts(facts, tracks.select("track_id"), "track_id", "market", "left_semi")
-
-
 class Charts(ABC):
     """Chart facts and what describes them, either stored or derived from the raw inputs.
 
@@ -47,6 +44,7 @@ class Charts(ABC):
         """The same charts with their facts limited to the given levels of a `Scope`."""
         narrowed = copy(self)
         narrowed.scope = replace(self.scope, **levels)
+        narrowed._tracks_by_level = self._tracks_by_level
         return narrowed
 
     def in_market(self, market: str) -> "Charts":
@@ -56,7 +54,11 @@ class Charts(ABC):
     @property
     def facts(self) -> DataFrame:
         """The facts in scope."""
-        return self._facts_within(self.scope)
+        return self._facts_within(self._chosen_tracks())
+
+    def facts_of(self, tracks: DataFrame) -> DataFrame:
+        """The facts in scope of the given tracks, picked out as they are read."""
+        return self._facts_within([KeySet(tracks.select("track_id")), *self._chosen_tracks()])
 
     @property
     def local_facts(self) -> DataFrame:
@@ -72,20 +74,59 @@ class Charts(ABC):
         """Add attributes of each row's market, such as `country_name` or `continent`."""
         return with_market_attributes(rows, self.market_meta, *attributes)
 
-    def _facts_within(self, scope: Scope) -> DataFrame:
-        facts = self.all_facts
+    def all_facts_of(self, tracks: KeySet) -> DataFrame:
+        """The `all_facts` of some tracks. If they must be shuffled, a hit's go market by market."""
+        return tracks.among(self.all_facts, "track_id", spread_by="market")
+
+    def tracks_in_scope(self, *attributes: str) -> DataFrame:
+        """Like `tracks`, but only those with the scope's title if it has one."""
+        if self.scope.title is None:
+            return self.tracks(*attributes)
+        return self.tracks_titled(self.scope.title, *attributes)
+
+    def tracks_titled(self, title: str, *attributes: str) -> DataFrame:
+        """The `tracks` with exactly this title."""
+        tracks = self.tracks(*dict.fromkeys(["title", *attributes]))
+        return tracks.where(F.col("title") == title).select("track_id", *attributes)
+
+    def tracks_matching(self, text: str, *attributes: str) -> DataFrame:
+        """The `tracks` whose title contains a text, whatever its case."""
+        tracks = self.tracks(*dict.fromkeys(["title", *attributes]))
+        return tracks.where(matches_search("title", text)).select("track_id", *attributes)
+
+    def artists_matching(self, text: str) -> DataFrame:
+        """The `artist_names` that contain a text, whatever its case."""
+        return self.artist_names.where(matches_search("artist_name", text))
+
+    @cached_property
+    def _tracks_by_level(self) -> dict[tuple[str, str], KeySet]:
+        """The tracks of each title or genre that a scope has named, shared by all the slices."""
+        return {}
+
+    def _chosen_tracks(self) -> list[KeySet]:
+        def tracks_of(level: str, member: str) -> KeySet:
+            if (level, member) not in self._tracks_by_level:
+                if level == "title":
+                    tracks = self.tracks_titled(member)
+                else:
+                    tracks = self.track_genres.where(F.col("macro_genre").contains(member))
+                self._tracks_by_level[level, member] = KeySet(tracks.select("track_id"))
+            return self._tracks_by_level[level, member]
+
+        members = {"title": self.scope.title, "genre": self.scope.genre}
+        return [tracks_of(level, own) for level, own in members.items() if own is not None]
+
+    def _facts_within(self, track_sets: list[KeySet]) -> DataFrame:
+        scope = self.scope
+        facts = self.all_facts_of(track_sets[0]) if track_sets else self.all_facts
+        for tracks in track_sets[1:]:
+            facts = tracks.among(facts, "track_id", spread_by="market")
         for level in ("market", "year", "week"):
             if (member := getattr(scope, level)) is not None:
                 facts = facts.where(F.col(level) == member)
         for level in ("continent", "income_group"):
             if (member := getattr(scope, level)) is not None:
                 facts = self.with_market(facts, level).where(F.col(level) == member).drop(level)
-        if scope.genre is not None:
-            chosen = self.track_genres.where(F.col("macro_genre").contains(scope.genre))
-            facts = of_tracks(facts, chosen)
-        if scope.title is not None:
-            chosen = self.tracks("title").where(F.col("title") == scope.title)
-            facts = of_tracks(facts, chosen)
         return facts
 
     @property

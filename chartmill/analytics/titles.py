@@ -1,14 +1,14 @@
 """Looking up single tracks and titles: search, detail cards and rank histories."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chartmill.analytics.base import Charts
 from chartmill.functions.measures import band
-from chartmill.functions.text import matches_search
-from chartmill.model import ALBUM_COLUMNS, SOUND_FEATURES
+from chartmill.model import ALBUM_COLUMNS, GLOBAL_MARKET, GRAIN, SOUND_FEATURES
 from chartmill.operators.joining import join_in_parts
 from chartmill.operators.ranking import numbered, top
+from chartmill.scratch import materialize
 
 
 def _careers(facts: DataFrame) -> DataFrame:
@@ -32,10 +32,14 @@ def _careers(facts: DataFrame) -> DataFrame:
 
 def track_detail(charts: Charts) -> DataFrame:
     """The card of every track with facts: attributes, bands, album, artists and career bests."""
-    tracks = charts.tracks(
+    return _cards(charts, charts.facts)
+
+
+def _cards(charts: Charts, facts: DataFrame) -> DataFrame:
+    tracks = charts.tracks_in_scope(
         "title", "artist_names", *ALBUM_COLUMNS, "duration_ms", "is_explicit", *SOUND_FEATURES
     )
-    return tracks.join(_careers(charts.facts), "track_id").select(
+    return tracks.join(_careers(facts), "track_id").select(
         "track_id",
         "title",
         "artist_names",
@@ -54,10 +58,13 @@ def track_detail(charts: Charts) -> DataFrame:
 
 
 def search_titles(charts: Charts, text: str, k: int = 15) -> DataFrame:
-    """The k longest-running titles that contain the text, whatever its case."""
-    found = charts.tracks("title", "artist_names").where(matches_search("title", text))
+    """The k longest-running titles that contain the text, whatever its case.
+
+    Only the facts of the matching tracks are summed up.
+    """
+    found = charts.tracks_matching(text, "title", "artist_names")
     titles = (
-        _careers(charts.facts)
+        _careers(charts.facts_of(found))
         .join(found, "track_id")
         .groupBy("title")
         .agg(
@@ -72,7 +79,7 @@ def search_titles(charts: Charts, text: str, k: int = 15) -> DataFrame:
 
 def rank_history(charts: Charts) -> DataFrame:
     """Each title's rank per market and day, beside its rank in that day's global chart."""
-    titles = charts.tracks("title")
+    titles = charts.tracks_in_scope("title")
     global_ranks = (
         charts.global_facts.join(titles, "track_id")
         .groupBy("title", "snapshot_date")
@@ -92,9 +99,47 @@ def title_markets(charts: Charts) -> DataFrame:
     charted = (
         charts.facts.select("track_id", "market")
         .distinct()
-        .join(charts.tracks("title"), "track_id")
+        .join(charts.tracks_in_scope("title"), "track_id")
         .select("title", "market")
         .distinct()
     )
     named = charts.with_market(charted, "country_name").select("title", "market", "country_name")
     return numbered(named, ["title"], ["country_name", "market"])
+
+
+def title_page(
+    charts: Charts, title: str, preferred_market: str = GLOBAL_MARKET, year: int | None = None
+) -> DataFrame:
+    """One title's page: a row for each market in which it ever charted, in pick-list order.
+
+    `is_shown` marks the preferred market, or the first if the title never charted there. The curves
+    `local_history` and `global_history` list its best rank of each day as `date:rank`, joined by
+    `|`, within the year if one is given. The rest is the card of the namesake with the smallest id.
+    The title's facts are read once.
+    """
+    own = charts.where(title=title)
+    facts = materialize(own.facts.select(*GRAIN, "year", "daily_rank", "popularity"))
+    card = _cards(own, facts).drop("title").agg(F.min(F.struct("*")))
+
+    point = F.struct("snapshot_date", F.concat_ws(":", "snapshot_date", "rank").alias("text"))
+    points = F.collect_list(point if year is None else F.when(F.col("year") == year, point))
+    curves = (
+        facts.groupBy("market", "snapshot_date", "year")
+        .agg(F.min("daily_rank").alias("rank"))
+        .groupBy("market")
+        .agg(F.array_join(F.sort_array(points)["text"], "|").alias("local_history"))
+    )
+
+    def in_market(market: str, column: str, otherwise: str | int) -> Column:
+        value = F.max(F.when(F.col("market") == market, F.col(column))).over(Window.partitionBy())
+        return F.coalesce(value, F.lit(otherwise))
+
+    named = charts.with_market(curves, "country_name")
+    page = numbered(named, by=[], order=["country_name", "market"]).select(
+        F.lit(title).alias("title"),
+        *["market", "country_name", "position"],
+        (F.col("position") == in_market(preferred_market, "position", 1)).alias("is_shown"),
+        "local_history",
+        in_market(GLOBAL_MARKET, "local_history", "").alias("global_history"),
+    )
+    return page.withColumn("card", card.scalar()).select(*page.columns, "card.*")

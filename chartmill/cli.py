@@ -61,6 +61,7 @@ ANALYSES = (
     sound.hits_vs_all_tracks,
     sound.duration_by_tier,
     titles.search_titles,
+    titles.title_page,
     titles.track_detail,
     titles.rank_history,
     titles.title_markets,

@@ -1,12 +1,14 @@
 """The jobs as commands. Each takes locations, runs one job and prints its reports."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from chartmill.functions.parsing import NULL_TOKENS
 from chartmill.model import GLOBAL_MARKET
 from chartmill.operators.profiling import table_counts
-from chartmill.plans import audits, enrichment, incremental, intake, publishing, serving
+from chartmill.plans import audits, enrichment, incremental, intake, publishing, searching, serving
 from chartmill.plans.loading import load_counts, load_normalized
 from chartmill.plans.refresh import refresh as refresh_all
 from chartmill.plans.staging import stage_feed
@@ -21,6 +23,18 @@ SHOWN_ROWS = 50
 SHOWN_WIDTH = 60
 
 
+def import_feed(
+    spark: SparkSession,
+    file: str,
+    inputs: str,
+    null_tokens: Sequence[str] = NULL_TOKENS,
+    id_column: str = "track_id",
+) -> None:
+    """Read a raw CSV feed of any size in parallel, and store it typed in a folder of inputs."""
+    stored = intake.import_feed(file, Store(spark, inputs), null_tokens, {id_column: "track_id"})
+    _report(stored, "import_report")
+
+
 def profile(spark: SparkSession, inputs: str, reports: str) -> None:
     """Profile the raw feed."""
     stored = intake.profile_feed(Inputs(spark, inputs).feed, Store(spark, reports))
@@ -30,7 +44,7 @@ def profile(spark: SparkSession, inputs: str, reports: str) -> None:
 def ingest(spark: SparkSession, inputs: str, store: str) -> None:
     """Read the delivered CSV files into a typed table, setting broken records aside."""
     stored = intake.ingest_deliveries(Inputs(spark, inputs), Store(spark, store))
-    show(table_counts(stored))
+    show(stored.row_counts(stored))
 
 
 def audit_charts(spark: SparkSession, inputs: str, reports: str) -> None:
@@ -40,11 +54,17 @@ def audit_charts(spark: SparkSession, inputs: str, reports: str) -> None:
     _report(stored, "charts_to_request")
 
 
+def audit_catalogue(spark: SparkSession, inputs: str, reports: str) -> None:
+    """Account for every record of the tag catalogue that the genre pass drops."""
+    stored = audits.audit_catalogue(Inputs(spark, inputs), Store(spark, reports))
+    _report(stored, "catalogue_counts")
+
+
 def clean(spark: SparkSession, inputs: str, staging: str) -> None:
     """Clean the raw feed into staged CSV tables."""
     staged = stage_feed(Inputs(spark, inputs), Store(spark, staging))
     _report(staged, "cleaning_summary", "range_violations")
-    show(table_counts({"malformed_records": staged["malformed_records"]}))
+    show(staged.row_counts(["malformed_records"]))
 
 
 def load(spark: SparkSession, staging: str, normalized: str) -> None:
@@ -82,9 +102,28 @@ def audit(spark: SparkSession, warehouse: str, reports: str) -> None:
     _report(audits.audit_warehouse(star, Store(spark, reports)), "warehouse_audit")
 
 
-def export(spark: SparkSession, warehouse: str, target: str, file_format: str = "parquet") -> None:
-    """Export the star tables as parquet or csv, and print where each one lies."""
-    formats = {"parquet": publishing.export_parquet, "csv": publishing.export_csv}
+def reconcile(spark: SparkSession, before: str, after: str, reports: str) -> None:
+    """Compare two warehouses or exports by natural keys, and store every row that differs."""
+    sides = Warehouse.open(spark, before), Warehouse.open(spark, after)
+    _report(audits.reconcile_warehouses(*sides, Store(spark, reports)), "reconciliation")
+
+
+def index(spark: SparkSession, warehouse: str) -> None:
+    """Index a warehouse's titles and artists, so that a search reads only likely matches."""
+    stored = searching.build_search_index(Store(spark, warehouse))
+    show(stored.row_counts(table for table, _ in searching.INDEXES.values()))
+
+
+def export(
+    spark: SparkSession,
+    warehouse: str,
+    target: str,
+    file_format: str = "parquet",
+    buckets: int | None = None,
+) -> None:
+    """Export the star tables as parquet, with bucketed facts if asked, or as csv."""
+    parquet = partial(publishing.export_parquet, n_buckets=buckets)
+    formats = {"parquet": parquet, "csv": publishing.export_csv}
     write = _chosen(formats, file_format)
     for name in write(Warehouse.open(spark, warehouse).tables, target):
         print(f"{target}/{name}")
@@ -102,8 +141,11 @@ def merge(spark: SparkSession, inputs: str, warehouse: str) -> None:
     """Apply the delivered files to a warehouse; the first run starts it from the feed."""
     raw, store = Inputs(spark, inputs), Store(spark, warehouse)
     incremental.start_from_feed(raw, store)
-    changes = incremental.refresh_warehouse(raw, store)["fact_changes"]
-    show(changes.groupBy("year", "outcome").count())
+    before, after = store.current(), incremental.refresh_warehouse(raw, store)
+    if after.number == before.number:
+        print("Nothing is new.")
+    else:
+        show(after["fact_changes"].groupBy("year", "outcome").count())
 
 
 def dashboard(spark: SparkSession, warehouse: str, extracts: str) -> None:
@@ -157,15 +199,19 @@ def unused(spark: SparkSession, store: str) -> None:
 
 
 COMMANDS = (
+    import_feed,
     profile,
     ingest,
     audit_charts,
+    audit_catalogue,
     clean,
     load,
     enrich,
     build,
     history,
     audit,
+    reconcile,
+    index,
     export,
     refresh,
     merge,

@@ -49,8 +49,13 @@ def unjoin_names(joined: Column | str) -> Column:
     return F.array_remove(F.split(joined, NAME_SEPARATOR), "")
 
 
+def is_searchable(wanted: str) -> bool:
+    """Whether a text is long enough to be searched for."""
+    return len(wanted.strip(WHITE_SPACE)) >= MIN_SEARCH_LENGTH
+
+
 def matches_search(text: Column | str, wanted: str) -> Column:
     """Whether the text contains `wanted` literally, in any case. One character matches nothing."""
-    if len(wanted.strip(WHITE_SPACE)) < MIN_SEARCH_LENGTH:
+    if not is_searchable(wanted):
         return F.lit(False)
     return F.lower(text).contains(F.lower(F.lit(wanted)))

@@ -5,19 +5,31 @@ from pyspark.sql import functions as F
 
 from chartmill.functions.text import blank_to_null, folded, trimmed
 from chartmill.model import OTHER_GENRE
+from chartmill.operators.combining import stacked_by
+from chartmill.operators.joining import join_in_parts
 from chartmill.operators.keywords import KeywordRules
 from chartmill.operators.ranking import keep_first
 
+# Why a catalogue record gives no track its genre.
+DROP_REASONS = NO_ID, REPEATED_ID = "no_id", "repeated_id"
+
 
 def classify_catalogue(catalogue: DataFrame, rules: KeywordRules) -> DataFrame:
-    """One genre per catalogue track, from its first line: track_id, row_seq, artist, genre, source.
+    """Each catalogue track by its first record: track_id, row_seq, artist, genre and source."""
+    tracks = keep_first(catalogue.where(F.isnotnull("track_id")), ["track_id"], ["row_seq"])
+    return with_standard_genre(tracks, rules).selectExpr(
+        "track_id", "row_seq", "artist", "standard_genre AS genre", "source"
+    )
+
+
+def with_standard_genre(records: DataFrame, rules: KeywordRules) -> DataFrame:
+    """Add to catalogue records their `standard_genre`, and the `source` that it came from.
 
     A free-text genre that the `direct` rules know decides. Otherwise the first tag that a `tag`
     rule matches does; tags that match nothing give Other, and no tags give no genre.
     """
-    tracks = keep_first(catalogue.where(F.isnotnull("track_id")), ["track_id"], ["row_seq"])
-    tracks = rules.label(
-        tracks, "track_id", F.array(folded("genre")), "direct", into="named", whole_term=True
+    records = rules.label(
+        records, "row_seq", F.array(folded("genre")), "direct", into="named", whole_term=True
     )
     source = F.when(F.isnotnull("named"), "direct").when(blank_to_null("tags").isNotNull(), "tags")
     by_tags = F.col("source") == "tags"
@@ -25,10 +37,32 @@ def classify_catalogue(catalogue: DataFrame, rules: KeywordRules) -> DataFrame:
         F.split(F.lower(F.when(by_tags, F.col("tags"))), "[,;]"),
         lambda tag: F.replace(trimmed(tag), F.lit(" "), F.lit("_")),
     )
-    tracks = tracks.withColumn("source", source)
-    tracks = rules.label(tracks, "track_id", tags, "tag", into="tagged", first_term_wins=True)
+    records = records.withColumn("source", source)
+    records = rules.label(records, "row_seq", tags, "tag", into="tagged", first_term_wins=True)
     genre = F.coalesce("named", "tagged", F.when(by_tags, OTHER_GENRE))
-    return tracks.select("track_id", "row_seq", "artist", genre.alias("genre"), "source")
+    return records.withColumn("standard_genre", genre).drop("named", "tagged")
+
+
+def dropped_records(records: DataFrame) -> DataFrame:
+    """Of records with their standard `genre`, those that `classify_catalogue` passes over.
+
+    Each has its `reason`, and a repeat also the `kept_row_seq` and `kept_genre` of its track.
+    """
+    identified = records.where(F.isnotnull("track_id"))
+    kept = (
+        identified.groupBy("track_id")
+        .agg(
+            F.min("row_seq").alias("kept_row_seq"),
+            F.min_by("genre", "row_seq").alias("kept_genre"),
+            F.count("*").alias("n_records"),
+        )
+        .where("n_records > 1")
+    )
+    repeats = join_in_parts(identified, kept, "track_id", "row_seq").where("row_seq > kept_row_seq")
+    reasons = {REPEATED_ID: repeats, NO_ID: records.where(F.isnull("track_id"))}
+    return stacked_by("reason", reasons).select(
+        "row_seq", "track_id", "artist", "reason", "genre", "kept_row_seq", "kept_genre"
+    )
 
 
 def vote_artist_genres(classified: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """From the raw feed to clean rows, and from those to tracks, artists, credits and albums."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
@@ -137,6 +137,11 @@ class CleanRows(ABC):
         measures = [measure for measure in MEASURES if measure in self.rows.columns]
         return self.rows.where(is_entry()).select(*GRAIN, *measures)
 
+    @cached_property
+    def n_entries(self) -> int:
+        """The number of `entries`."""
+        return self.entries.count()
+
     @property
     def track_ids(self) -> DataFrame:
         """The id of every track."""
@@ -155,19 +160,35 @@ class CleanFeed(CleanRows):
     tell which feed row is each track's first; and attributes are then fetched from these rows
     alone and written down for all later readers. `keep` names further columns to hold on every row,
     and `attributes` those that the first fetch should bring along because a reader will want them.
+    `tallied` names conditions whose clean rows are counted while those are written.
     """
 
-    def __init__(self, feed: DataFrame, keep: Sequence[str] = (), attributes: Sequence[str] = ()):
+    def __init__(
+        self,
+        feed: DataFrame,
+        keep: Sequence[str] = (),
+        attributes: Sequence[str] = (),
+        tallied: Mapping[str, Column] | None = None,
+    ):
         self.feed = feed
         self._keep = keep
+        self._tallied = {"rows": F.lit(True), "entries": is_entry(), **(tallied or {})}
         self._wanted = {"row_seq", "track_id", "name", "artists", *attributes}
         self._fetched: DataFrame | None = None
 
-    @cached_property
+    @property
     def rows(self) -> DataFrame:
         """The clean rows: grain, row_seq, daily_rank, popularity and the kept columns."""
-        columns = ["daily_rank", "popularity", has_names("artists").alias("has_artists")]
-        return materialize(clean_rows(self.feed, [*columns, *self._keep]))
+        return self._cleaned[0]
+
+    @property
+    def tallies(self) -> dict[str, int]:
+        """The numbers of `rows`, of `entries` and of the rows that meet each `tallied` condition."""
+        return self._cleaned[1]
+
+    @property
+    def n_entries(self) -> int:
+        return self.tallies["entries"]
 
     @property
     def credited_entries(self) -> DataFrame:
@@ -196,6 +217,12 @@ class CleanFeed(CleanRows):
             self._fetched = materialize(first_rows)
         return self._fetched.select("track_id", *columns)
 
+    @cached_property
+    def _cleaned(self) -> tuple[DataFrame, dict]:
+        columns = ["daily_rank", "popularity", has_names("artists").alias("has_artists")]
+        counts = {name: F.count_if(condition) for name, condition in self._tallied.items()}
+        return materialize_measured(clean_rows(self.feed, [*columns, *self._keep]), **counts)
+
     @cached_property
     def _firsts(self) -> tuple[DataFrame, dict]:
         """Where each track's first clean row is, and the sizes that decide about broadcasts."""

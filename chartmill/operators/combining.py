@@ -1,6 +1,6 @@
 """Putting tables together: stacking, joining one-row summaries and size-checked broadcasts."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -44,6 +44,22 @@ def name_rows(spark: SparkSession, label: str, names: Iterable[str]) -> DataFram
     return spark.range(1, numPartitions=1).select(F.explode(F.lit(list(names))).alias(label))
 
 
+def literal_rows(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:
+    """One or more rows of numbers and texts, as a table that needs no Python worker."""
+    fields = StructType.fromDDL(schema)
+    structs = [
+        F.struct(*[F.lit(value).cast(f.dataType).alias(f.name) for value, f in zip(row, fields)])
+        for row in rows
+    ]
+    return spark.range(1, numPartitions=1).select(F.inline(F.array(*structs)))
+
+
+def count_row(spark: SparkSession, counts: Mapping[str, int | None]) -> DataFrame:
+    """One row with a long column for each of some numbers."""
+    schema = ", ".join(f"{name} long" for name in counts)
+    return literal_rows(spark, [list(counts.values())], schema)
+
+
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """An empty table that costs no task."""
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema

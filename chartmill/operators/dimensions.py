@@ -69,7 +69,12 @@ def dim_genre(
             F.count_if(F.col("kind") == "artist").alias("n_artists"),
         )
     )
-    return with_macro_genre(genres, "genre", rules).select(
+    return described_genres(genres, rules, keys)
+
+
+def described_genres(uses: DataFrame, rules: KeywordRules, keys: SurrogateKeys) -> DataFrame:
+    """The genre dimension, from each `genre` with its `n_tracks` and `n_artists`."""
+    return with_macro_genre(uses, "genre", rules).select(
         keys.of("genre").alias("genre_key"),
         F.col("genre").alias("genre_name"),
         "macro_genre",

@@ -117,18 +117,26 @@ def build_facts(entries: DataFrame, linked_tracks: DataFrame, keys: SurrogateKey
         "chart_presence": F.lit(1),
         "performance_score": chart_points(),
     }
-    return in_storage_order(
-        facts.withColumns(derived).select(*GRAIN, "year", "week", *FACT_KEYS, *FACT_MEASURES)
-    )
+    return facts.withColumns(derived).select(*GRAIN, "year", "week", *FACT_KEYS, *FACT_MEASURES)
 
 
-def in_storage_order(facts: DataFrame) -> DataFrame:
-    """Sort each task's facts for a write by year, so that a reader of one week skips the others."""
-    return facts.sortWithinPartitions("year", "week", "market", "track_id", "snapshot_date")
+def control_sums() -> dict[str, Column]:
+    """The aggregates of the facts that make up their `signature`."""
+    return {
+        "n_facts": F.count("*"),
+        "sum_rank": F.sum("daily_rank"),
+        "sum_score": F.sum("performance_score"),
+        "sum_popularity": F.sum("popularity"),
+    }
 
 
 def signature(facts: DataFrame) -> DataFrame:
-    """One row of control totals, and two fingerprints of them.
+    """One row of control totals, and two fingerprints of them."""
+    return with_fingerprints(facts.agg(*[own.alias(name) for name, own in control_sums().items()]))
+
+
+def with_fingerprints(sums: DataFrame) -> DataFrame:
+    """Add two fingerprints to a row of `control_sums`.
 
     `load_signature` covers ranks and points and serves to compare rebuilds. `status_signature`
     covers ranks and popularity and tells when results derived from the facts have gone stale.
@@ -138,12 +146,7 @@ def signature(facts: DataFrame) -> DataFrame:
         texts = [F.coalesce(F.col(name).cast("string"), F.lit("None")) for name in totals]
         return F.md5(F.concat_ws("|", *texts))
 
-    return facts.agg(
-        F.count("*").alias("n_facts"),
-        F.sum("daily_rank").alias("sum_rank"),
-        F.sum("performance_score").alias("sum_score"),
-        F.sum("popularity").alias("sum_popularity"),
-    ).withColumns(
+    return sums.withColumns(
         {
             "load_signature": fingerprint("n_facts", "sum_rank", "sum_score"),
             "status_signature": fingerprint("n_facts", "sum_rank", "sum_popularity"),

@@ -20,7 +20,7 @@ class KeywordRules:
     """
 
     def __init__(self, rules: DataFrame, inline_limit: int = INLINE_RULE_LIMIT):
-        self._table = rules
+        self.table = rules
         leading = rules.orderBy("rule_id").take(inline_limit + 1)
         self._inline = leading if len(leading) <= inline_limit else None
 
@@ -42,7 +42,7 @@ class KeywordRules:
         """
         matches = F.equal_null if whole_term else F.contains
         if self._inline is None:
-            rules = self._table.where(F.col("rule_set") == rule_set)
+            rules = self.table.where(F.col("rule_set") == rule_set)
             places = rows.select(key, F.posexplode(terms).alias("place", "term"))
             hits = places.join(_best_rule_per_term(places, rules, matches), "term")
             winner = F.min_by("rule.label", "place" if first_term_wins else "rule.rule_id")

@@ -1,15 +1,16 @@
 """Reports that describe a table: what is missing, repeated, unusual or unlinked."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from chartmill.functions.numbers import percent, total, weighted_mean
 from chartmill.functions.text import join_names
 from chartmill.model import AUDIO_COLUMNS, MOVEMENTS, NO_GENRE
-from chartmill.operators.combining import aggregate_each, name_rows, stacked
+from chartmill.operators.combining import aggregate_each, name_rows, stacked, stacked_by
 from chartmill.operators.ranking import numbered, with_running_total
 
 Bounds = tuple[float, float]
@@ -138,19 +139,80 @@ def distributions(rows: DataFrame, valid_ranges: Mapping[str, Bounds]) -> DataFr
 
 
 def column_profile(rows: DataFrame, columns: Mapping[str, Bounds | None]) -> DataFrame:
-    """Per column: completeness, exact cardinality and the share of values within its bounds."""
+    """Per column: completeness, exact cardinality and the share of values within its bounds.
 
-    def measures(name: str, bounds: Bounds | None) -> dict[str, Column]:
+    Distinct integers are counted as bits, 64 to a word. The rows are grouped by the words that
+    their values fall in, so for ranks and the like a task hands on a few groups, where a distinct
+    count would copy every row once for each column. Any other value is a word of its own.
+    """
+    words, tallies = [], []
+    for name, bounds in columns.items():
+        word, bit = F.col(name), F.when(F.isnotnull(name), F.lit(1).cast("long"))
+        if isinstance(rows.schema[name].dataType, IntegralType):
+            position = word.bitwiseAND(63).cast("int")
+            word, bit = F.shiftright(word, 6), F.call_function("shiftleft", bit, position)
         n_in_range = F.count_if(F.col(name).between(*bounds)) if bounds else F.lit(None)
-        return {
+        tally = {
+            "column_name": F.lit(name),
+            "word": F.col(f"_word_{name}").cast("string"),
+            "bits": F.bit_or(bit),
             "n_rows": F.count("*"),
             "n_non_null": F.count(name),
-            "cardinality": F.count_distinct(name),
-            "completeness_pct": F.coalesce(percent(F.count(name), F.count("*")), F.lit(0.0)),
-            "in_range_pct": percent(n_in_range.cast("long"), F.count(name)),
+            "n_in_range": n_in_range.cast("long"),
         }
+        words.append(word.alias(f"_word_{name}"))
+        tallies.append(F.struct(*[value.alias(field) for field, value in tally.items()]))
+    sums = [F.sum(count).alias(count) for count in ("n_rows", "n_non_null", "n_in_range")]
+    by_word = (
+        rows.select(*columns, *words)
+        .groupBy(*[f"_word_{name}" for name in columns])
+        .agg(F.array(*tallies).alias("tallies"))
+        .select(F.inline("tallies"))
+        .groupBy("column_name", "word")
+        .agg(F.bit_count(F.bit_or("bits")).alias("n_distinct"), *sums)
+    )
+    return _profile_of(by_word, columns)
+
+
+def value_counts(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
+    """Per `column_name` and `value`, as text or null: the `n_rows` that hold it."""
+    cells = [
+        F.struct(F.lit(name).alias("column_name"), F.col(name).cast("string").alias("value"))
+        for name in columns
+    ]
+    by_value = rows.select(F.inline(F.array(*cells))).groupBy("column_name", "value")
+    return by_value.agg(F.count("*").alias("n_rows"))
+
+
+def profile_of_counts(counts: DataFrame, columns: Mapping[str, Bounds | None]) -> DataFrame:
+    """The `column_profile` of a table, from its `value_counts` alone."""
+    number, is_given = F.col("value").try_cast("double"), F.isnotnull("value").cast("long")
+    within = [
+        F.when(F.col("column_name") == name, number.between(*bounds).cast("long"))
+        for name, bounds in columns.items()
+        if bounds
+    ]
+    tallies = {
+        "n_distinct": is_given,
+        "n_non_null": is_given * F.col("n_rows"),
+        "n_in_range": F.coalesce(*within, F.lit(None).cast("long")) * F.col("n_rows"),
+    }
+    return _profile_of(counts.withColumns(tallies), columns)
+
 
-    return aggregate_each(rows, "column_name", {c: measures(c, b) for c, b in columns.items()})
+def _profile_of(tallies: DataFrame, columns: Iterable[str]) -> DataFrame:
+    n_rows, n_non_null = total("n_rows"), total("n_non_null")
+    return (
+        stacked([name_rows(tallies.sparkSession, "column_name", columns), tallies])
+        .groupBy("column_name")
+        .agg(
+            n_rows.alias("n_rows"),
+            n_non_null.alias("n_non_null"),
+            total("n_distinct").alias("cardinality"),
+            F.coalesce(percent(n_non_null, n_rows), F.lit(0.0)).alias("completeness_pct"),
+            percent(F.sum("n_in_range"), n_non_null).alias("in_range_pct"),
+        )
+    )
 
 
 def completeness_change(profiles: DataFrame, tolerance: float = 0.05) -> DataFrame:
@@ -180,16 +242,9 @@ def row_count(rows: DataFrame, name: str = "n_rows") -> DataFrame:
     return rows.agg(F.count("*").alias(name))
 
 
-def table_counts(tables: Mapping[str, DataFrame], **related: Mapping[str, DataFrame]) -> DataFrame:
-    """Per `table_name`: its `n_rows`. Each keyword adds a column that counts the rows of another
-    table for some of the names, and is 0 for the rest."""
-    columns = {"n_rows": tables, **related}
-    counts = stacked(
-        row_count(table, column).withColumn("table_name", F.lit(name))
-        for column, counted in columns.items()
-        for name, table in counted.items()
-    )
-    return counts.groupBy("table_name").agg(*[total(column).alias(column) for column in columns])
+def table_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Per `table_name`: its `n_rows`. A store knows those of its own tables without counting."""
+    return stacked_by("table_name", {name: row_count(rows) for name, rows in tables.items()})
 
 
 class Link(NamedTuple):

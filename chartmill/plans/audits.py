@@ -1,15 +1,25 @@
-"""Audits of the feed and of a warehouse. Each stores a report and the list of what to mend."""
+"""Audits of the inputs and of warehouses. Each stores a report, and the rows that it is about."""
 
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chartmill.files import exists
 from chartmill.model import MEASURES
-from chartmill.operators import chart_audit, star_audit
+from chartmill.operators import chart_audit, star_audit, star_diff
+from chartmill.operators.catalogue import DROP_REASONS, dropped_records, with_standard_genre
 from chartmill.operators.cleaning import clean_rows
+from chartmill.operators.combining import count_row, literal_rows
+from chartmill.plans.warehouse import STAR_TABLES, Warehouse
+from chartmill.scratch import materialize_measured
+from chartmill.sources.inputs import Inputs
 from chartmill.sources.store import Release, Store
 
+_RECONCILIATION = """
+    table_name string, n_added long, n_removed long, n_changed long, n_unchanged long
+"""
+
 
 def audit_daily_charts(feed: DataFrame, reports: Store) -> Release:
     """Replace `chart_audit`, and `charts_to_request`: those of it that are missing or faulty."""
@@ -20,14 +30,74 @@ def audit_daily_charts(feed: DataFrame, reports: Store) -> Release:
     return draft
 
 
-def audit_warehouse(star: Mapping[str, DataFrame], reports: Store) -> Release:
-    """Replace `offending_rows` and their count per table and rule, `warehouse_audit`.
+def audit_catalogue(inputs: Inputs, reports: Store) -> Release:
+    """Account for every record of the tag catalogue, in place of an earlier account.
 
-    An audit changes no warehouse, so a store that holds one is refused as the place for reports.
+    `dropped_records` are those that give no track its genre, and `malformed_records` those of a CSV
+    file that do not fit its header. In `catalogue_counts`, `n_read` is the sum of `n_kept`,
+    `n_malformed` and the count of each reason; it also counts the non-null ids, genres and tags.
     """
-    if "fact_chart" in reports.current():
-        raise ValueError(f"{reports.root} holds a warehouse; keep the audit in a store of its own")
+    given = {f"n_{name}": F.isnotnull(name) for name in ("track_id", "genre", "tags")}
+    classified = with_standard_genre(inputs.catalogue, inputs.genre_rules).withColumns(given)
+    records, filled = materialize_measured(
+        classified.selectExpr("row_seq", "track_id", "artist", "standard_genre AS genre", *given),
+        n_rows=F.count("*"),
+        **{name: F.count_if(name) for name in given},
+    )
+    by_reason = {f"n_{reason}": F.count_if(F.col("reason") == reason) for reason in DROP_REASONS}
+    with reports.publish() as draft:
+        draft.watch("dropped_records", by_reason)
+        dropped, malformed = dropped_records(records), inputs.malformed_records("tag_catalogue")
+        draft.replace_all({"dropped_records": dropped, "malformed_records": malformed})
+        n_rows, n_malformed = filled.pop("n_rows"), draft.row_count("malformed_records")
+        counts = {
+            "n_read": n_rows + n_malformed,
+            "n_kept": n_rows - draft.row_count("dropped_records"),
+            **{name: draft.observed["dropped_records"][name] for name in by_reason},
+            "n_malformed": n_malformed,
+            **filled,
+        }
+        draft.replace("catalogue_counts", count_row(inputs.spark, counts))
+    return draft
+
+
+def audit_warehouse(star: Mapping[str, DataFrame], reports: Store) -> Release:
+    """Replace `offending_rows` and their count per table and rule, `warehouse_audit`."""
+    _require_no_warehouse(reports)
     with reports.publish() as draft:
         offenders = draft.replace("offending_rows", star_audit.offending_rows(star))
         draft.replace("warehouse_audit", star_audit.audit_summary(star, offenders))
     return draft
+
+
+def reconcile_warehouses(before: Warehouse, after: Warehouse, reports: Store) -> Release:
+    """Replace `differences`, the rows that were added, removed or changed, and `reconciliation`.
+
+    That counts them for each star table, beside the unchanged rows. Rows pair up by their natural
+    keys, so two builds of the same data are equal however their surrogate keys were numbered.
+    """
+    _require_no_warehouse(reports)
+    table, outcome = F.col("table_name"), F.col("outcome")
+    tallies = {
+        f"{name}_{kind}": F.count_if((table == name) & (outcome == kind))
+        for name in STAR_TABLES
+        for kind in star_diff.OUTCOMES
+    }
+
+    def counts_of(name: str) -> tuple:
+        seen = draft.observed["differences"]
+        n_added, n_removed, n_changed = (seen[f"{name}_{kind}"] for kind in star_diff.OUTCOMES)
+        return name, n_added, n_removed, n_changed, after.row_count(name) - n_added - n_changed
+
+    with reports.publish() as draft:
+        draft.watch("differences", tallies)
+        draft.replace("differences", star_diff.differing_rows(before.tables, after.tables))
+        counts = list(map(counts_of, STAR_TABLES))
+        draft.replace("reconciliation", literal_rows(reports.spark, counts, _RECONCILIATION))
+    return draft
+
+
+def _require_no_warehouse(reports: Store) -> None:
+    """An audit changes no warehouse, so the place of one is refused as the place for reports."""
+    if "fact_chart" in reports.current() or exists(reports.spark, f"{reports.root}/fact_chart"):
+        raise ValueError(f"{reports.root} holds a warehouse; keep the audit in a store of its own")

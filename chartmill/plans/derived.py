@@ -4,6 +4,7 @@ Each part is computed when it is first asked for, so a question that needs no ge
 the catalogue. The same operators as in the stored jobs do the work, with the same results.
 """
 
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -24,27 +25,27 @@ from chartmill.scratch import materialize
 from chartmill.sources.inputs import Inputs
 
 
-class DerivedTables:
-    """The cleaned feed, and its tracks and artists as they stand after each genre pass."""
+class LabelledArtists:
+    """The artists of some credits after each genre pass. `credits` is called when they are needed."""
 
-    def __init__(self, inputs: Inputs, clean: CleanRows | None = None):
+    def __init__(self, inputs: Inputs, credits: Callable[[], DataFrame]):
         self.inputs = inputs
-        self.clean = clean or CleanFeed(inputs.feed)
+        self._credits = credits
 
     @cached_property
     def catalogue(self) -> DataFrame:
-        """The classified catalogue. The feed is cleaned meanwhile, as every reader needs both."""
+        """The classified catalogue. The credits are made meanwhile, as every reader needs both."""
         classified, _ = run_together(
             self.inputs.spark,
             lambda: materialize(classify_catalogue(self.inputs.catalogue, self.inputs.genre_rules)),
-            lambda: self.clean.credits,
+            self._credits,
         )
         return classified
 
     @property
     def catalogue_artists(self) -> DataFrame:
         """The artists after the catalogue pass."""
-        catalogue, credits = self.catalogue, self.clean.credits
+        catalogue, credits = self.catalogue, self._credits()
         artists = genres.label_artists_from_catalogue(cleaning.extract_artists(credits), catalogue)
         return genres.fill_artists_from_tracks(artists, credits, catalogue)
 
@@ -57,7 +58,7 @@ class DerivedTables:
             lambda: materialize(lookups.classify_responses(self.inputs.lookup_responses, rules)),
             lambda: self.catalogue,
         )
-        pending = lookups.pending_artists(cleaning.extract_artists(self.clean.credits), log)
+        pending = lookups.pending_artists(cleaning.extract_artists(self._credits()), log)
         added = lookups.match_artists(pending, answers).withColumn("log_seq", F.lit(0))
         return log.unionByName(added, allowMissingColumns=True)
 
@@ -67,6 +68,14 @@ class DerivedTables:
         log = self.complete_log
         return materialize(genres.label_artists_from_log(self.catalogue_artists, log))
 
+
+class DerivedTables(LabelledArtists):
+    """The cleaned feed, and its tracks and artists as they stand after each genre pass."""
+
+    def __init__(self, inputs: Inputs, clean: CleanRows | None = None):
+        self.clean = clean or CleanFeed(inputs.feed)
+        super().__init__(inputs, lambda: self.clean.credits)
+
     @property
     def track_genres(self) -> DataFrame:
         """Every track_id with its final genre, source and donor."""
@@ -82,11 +91,17 @@ class DerivedTables:
         return genres.fill_tracks_from_artists(labelled, self.clean.credits, artists)
 
 
-def normalized_tables(inputs: Inputs, clean: CleanRows | None = None) -> dict[str, DataFrame]:
-    """The seven normalized tables after all three genre passes, with no staging in between."""
+def normalized_tables(
+    inputs: Inputs, clean: CleanRows | None = None, with_genres: bool = True
+) -> dict[str, DataFrame]:
+    """The seven normalized tables after all three genre passes, or none, with no staging."""
     clean = clean or CleanFeed(inputs.feed, [*MOVEMENTS, *ALBUM_COLUMNS], inputs.feed.columns)
-    derived = DerivedTables(inputs, clean)
-    labelled_tracks = derived.tracks
+    if with_genres:
+        derived = DerivedTables(inputs, clean)
+        labelled_tracks, artists = derived.tracks, derived.artists
+    else:
+        labelled_tracks = cleaning.extract_tracks(clean.first_rows)
+        artists = cleaning.extract_artists(clean.credits)
     day = ["market", "snapshot_date"]
     # One scan finds the days of every market and, apart from them, the albums.
     seen = clean.rows.groupingSets([day, list(ALBUM_COLUMNS)], *day, *ALBUM_COLUMNS)
@@ -101,7 +116,7 @@ def normalized_tables(inputs: Inputs, clean: CleanRows | None = None) -> dict[st
         "markets": days.select("market").distinct(),
         "albums": cleaning.extract_albums(members.where(F.isnull("market"))),
         "tracks": tracks,
-        "artists": derived.artists,
+        "artists": artists,
         "credits": clean.credits,
         "entries": clean.entries,
     }

@@ -1,33 +1,45 @@
 """Keeping clean rows and facts current as chart files are delivered, without a full reload.
 
-The table `clean_rows` is stored by month. A row's arrival is its `file_id`, null for the original
-feed, and then its `row_seq`, which for a delivered row is the record number. Since the latest
-arrival always wins, files may be applied twice, or in any order.
+The table `clean_rows` is stored by month, and like the facts in hash buckets of tracks. A row's
+arrival is its `file_id`, null for the original feed, and then its `row_seq`, which for a delivered
+row is the record number. Since the latest arrival always wins, files may be applied twice, or in
+any order.
 """
 
+import logging
 from functools import cached_property
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chartmill.analytics.base import of_tracks
+from chartmill.concurrency import run_together
 from chartmill.functions.dates import month_key
 from chartmill.model import ALBUM_COLUMNS, GRAIN, MEASURES
 from chartmill.operators import cleaning, facts
 from chartmill.operators.cleaning import CleanRows
-from chartmill.operators.combining import side_by_side
+from chartmill.operators.combining import count_row
+from chartmill.operators.constraints import IntegrityError
+from chartmill.operators.joining import KeySet
 from chartmill.operators.keys import SurrogateKeys
-from chartmill.operators.profiling import row_count
 from chartmill.operators.ranking import keep_first
-from chartmill.plans.derived import normalized_tables
-from chartmill.plans.warehouse import MOVED_KEYS, check_and_report, dimension_tables
-from chartmill.scratch import materialize
+from chartmill.plans.upkeep import Upkeep, rebuild_dimensions, side_inputs_digest
+from chartmill.plans.warehouse import MOVED_KEYS, STAR_LAYOUTS
+from chartmill.scratch import materialize, materialize_measured
 from chartmill.sources.deliveries import typed_records
 from chartmill.sources.inputs import Inputs
+from chartmill.sources.layouts import Layout
 from chartmill.sources.store import Draft, Release, Store
-from chartmill.sources.upserts import upsert
+from chartmill.sources.upserts import deal_anew_if_outgrown, upsert
+
+log = logging.getLogger(__name__)
 
 ARRIVAL = ("file_id", "row_seq")
+CLEAN_ROWS_LAYOUT = Layout("month", key="track_id", sort_by=("track_id",))
+
+# The note of a release whose dimensions and books match its clean rows: the digest of the side
+# inputs that they were built from. A job that changes the rows alone removes it.
+BUILT_FROM = "side_inputs"
 
 
 class StoredCleanRows(CleanRows):
@@ -46,6 +58,14 @@ class StoredCleanRows(CleanRows):
         return materialize(keep_first(self._rows, ["track_id"], by_arrival))
 
 
+class _Repair(NamedTuple):
+    """The delivered tracks, and all their clean rows before and after the delivery."""
+
+    tracks: KeySet
+    old: CleanRows
+    new: CleanRows
+
+
 def store_clean_rows(feed: DataFrame, store: Store) -> Release:
     """Start the table `clean_rows` from the whole feed."""
     origin = {
@@ -53,13 +73,15 @@ def store_clean_rows(feed: DataFrame, store: Store) -> Release:
         "in_feed": F.lit(True),
         "month": month_key("snapshot_date"),
     }
+    layout = CLEAN_ROWS_LAYOUT.sized_for(store.spark, feed.count())
     with store.publish() as draft:
-        draft.replace("clean_rows", cleaning.clean_rows(feed).withColumns(origin), "month")
+        draft.notes.pop(BUILT_FROM, None)
+        draft.replace("clean_rows", cleaning.clean_rows(feed).withColumns(origin), layout)
     return draft
 
 
 def merge_deliveries(records: DataFrame, store: Store) -> Release:
-    """Upsert delivered records into `clean_rows`. Months without a delivery are not rewritten."""
+    """Upsert delivered records into `clean_rows`. Parts without a delivery are not rewritten."""
     with store.publish() as draft:
         _upsert_records(draft, records)
     return draft
@@ -74,9 +96,11 @@ def merge_outcomes(clean_rows: DataFrame) -> DataFrame:
 
 def store_facts(clean: CleanRows, store: Store) -> Release:
     """Replace `fact_chart`, stored by year. `fact_report` counts rows read, loaded and skipped."""
+    layout = STAR_LAYOUTS["fact_chart"].sized_for(store.spark, clean.n_entries)
     with store.publish() as draft:
-        draft.replace("fact_chart", _facts_of(clean, draft), "year")
-        _report_facts(draft, clean)
+        draft.notes.pop(BUILT_FROM, None)
+        draft.replace("fact_chart", _facts_of(clean, draft), layout)
+        _report_facts(draft, clean.n_entries)
     return draft
 
 
@@ -88,12 +112,22 @@ def start_from_feed(inputs: Inputs, store: Store) -> None:
         store_facts(StoredCleanRows(store.current()["clean_rows"]), store)
 
 
+def start_warehouse(inputs: Inputs, store: Store) -> Release:
+    """Like `start_from_feed`, and add the dimensions and the books by which merges keep them up."""
+    start_from_feed(inputs, store)
+    if BUILT_FROM not in store.current().notes:
+        with store.publish() as draft:
+            rebuild_dimensions(inputs, StoredCleanRows(draft["clean_rows"]), draft)
+            draft.notes[BUILT_FROM] = side_inputs_digest(inputs)
+    return store.current()
+
+
 def refresh_facts(records: DataFrame, store: Store) -> Release:
     """Upsert delivered records into `clean_rows` and repair `fact_chart`, both in one release.
 
-    Running measures never cross tracks, so only the delivered tracks are recomputed, and only the
-    years in which a fact differs are rewritten. `fact_changes` lists those facts with an `outcome`:
-    inserted, updated, deleted, or relinked if only the album or artist key moved.
+    Running measures never cross tracks, so only the delivered tracks are read and recomputed, and
+    only the parts in which a fact differs are rewritten. `fact_changes` lists those facts with an
+    `outcome`: inserted, updated, deleted, or relinked if only the album or artist key moved.
     """
     with store.publish() as draft:
         _repair_facts(draft, records)
@@ -103,60 +137,79 @@ def refresh_facts(records: DataFrame, store: Store) -> Release:
 def refresh_warehouse(inputs: Inputs, store: Store) -> Release:
     """Like `refresh_facts` for the delivered files that `applied_files` does not list yet.
 
-    The dimensions and all reports are rebuilt in the same release, so that the store equals a fully
-    built `Warehouse`. Keys derive from content, which is why the facts that were left alone still
-    find their rows. Should two keys newly collide, all facts are written again.
+    The dimensions and all reports follow in the same release, so that the store equals a fully
+    built `Warehouse`. They follow from the changed rows alone (see `upkeep`), and are rebuilt only
+    if the store has no current books, if the genre sources or market facts have changed, or if two
+    keys newly collide. With nothing new, nothing is published.
     """
+    before = store.current()
+    news = inputs.delivered_files.withColumn("digest", F.xxhash64("file_id", "content"))
+    if "applied_files" in before:
+        news = news.join(before["applied_files"], ["file_id", "digest"], "left_anti")
+    (news, seen), side_inputs = run_together(
+        store.spark,
+        lambda: materialize_measured(news, n_files=F.count("*")),
+        lambda: side_inputs_digest(inputs),
+    )
+    has_books = before.notes.get(BUILT_FROM) == side_inputs
+    if has_books and not seen["n_files"]:
+        return before
     with store.publish() as draft:
-        news = inputs.delivered_files.withColumn("digest", F.xxhash64("file_id", "content"))
-        if "applied_files" in draft:
-            news = news.join(draft["applied_files"], ["file_id", "digest"], "left_anti")
-        news = materialize(news)
-        _repair_facts(draft, typed_records(news))
+        repair = _repair_facts(draft, typed_records(news))
         draft.append("applied_files", news.select("file_id", "digest"))
-
-        clean = StoredCleanRows(draft["clean_rows"])
-        normalized = normalized_tables(inputs, clean)
-        tables, keys = dimension_tables(normalized, inputs.market_meta, inputs.genre_rules)
-        draft.replace_all(tables)
-        if keys.moved != draft.notes.get(MOVED_KEYS, {}):
-            draft.notes[MOVED_KEYS] = keys.moved
-            draft.replace("fact_chart", _facts_of(clean, draft), "year")
-        check_and_report(normalized, draft)
+        if not (has_books and _kept_up(Upkeep(inputs, before, draft, *repair))):
+            rebuild_dimensions(inputs, StoredCleanRows(draft["clean_rows"]), draft)
+        draft.notes[BUILT_FROM] = side_inputs
     return draft
 
 
+def _kept_up(upkeep: Upkeep) -> bool:
+    try:
+        upkeep.run()
+    except IntegrityError as error:
+        log.warning("Rebuilding the dimensions, as updating them broke a rule: %s", error)
+        return False
+    return True
+
+
 def _facts_of(clean: CleanRows, draft: Draft) -> DataFrame:
     keys = SurrogateKeys(draft.notes.get(MOVED_KEYS))
     links = facts.track_links(clean.first_values("artists", *ALBUM_COLUMNS), keys)
     return facts.build_facts(clean.entries, links, keys)
 
 
-def _report_facts(draft: Draft, clean: CleanRows) -> None:
-    counts = row_count(clean.entries, "n_read"), row_count(draft["fact_chart"], "n_loaded")
-    n_skipped = F.col("n_read") - F.col("n_loaded")
-    draft.replace("fact_report", side_by_side(*counts).withColumn("n_skipped", n_skipped))
+def _report_facts(draft: Draft, n_read: int) -> None:
+    n_loaded = draft.row_count("fact_chart")
+    counts = {"n_read": n_read, "n_loaded": n_loaded, "n_skipped": n_read - n_loaded}
+    draft.replace("fact_report", count_row(draft.spark, counts))
 
 
-def _repair_facts(draft: Draft, records: DataFrame) -> None:
+def _repair_facts(draft: Draft, records: DataFrame) -> _Repair:
     records = materialize(records)
-    tracks = materialize(records.where(cleaning.is_complete()).select("track_id").distinct())
-    _upsert_records(draft, records)
+    tracks = KeySet(records.where(cleaning.is_complete()).select("track_id"))
 
-    history = draft["clean_rows"].select(*GRAIN, *ARRIVAL, *MEASURES, *ALBUM_COLUMNS, "artists")
-    history = materialize(of_tracks(history, tracks))
-    stored = draft["fact_chart"]
-    changes = _fact_changes(
-        before=of_tracks(stored, tracks),
-        after=_facts_of(StoredCleanRows(history), draft),
-    )
-    changes = draft.replace("fact_changes", changes, "year")
+    def history() -> StoredCleanRows:
+        rows = draft.rows_with("clean_rows", "track_id", tracks, spread_by="market")
+        return StoredCleanRows(materialize(rows))
+
+    if BUILT_FROM in draft.notes and "fact_report" in draft:
+        n_read = draft["fact_report"].first().n_read
+    else:
+        n_read = StoredCleanRows(draft["clean_rows"]).n_entries
+    old = history()
+    _upsert_records(draft, records)
+    new = history()
 
-    years = draft.partitions("fact_changes")
-    unchanged = stored.where(F.col("year").isin(years)).join(changes, list(GRAIN), "left_anti")
+    stored = draft.rows_with("fact_chart", "track_id", tracks, spread_by="market")
+    draft.watch("fact_changes", {"parts": F.collect_set(draft.layout("fact_chart").part())})
+    changes = draft.replace("fact_changes", _fact_changes(stored, _facts_of(new, draft)), "year")
+    parts = draft.observed["fact_changes"]["parts"]
+    unchanged = draft.rows_in("fact_chart", parts).join(changes, list(GRAIN), "left_anti")
     repaired = unchanged.unionByName(changes.where("outcome != 'deleted'").drop("outcome"))
-    draft.replace_partitions("fact_chart", facts.in_storage_order(repaired), "year", years)
-    _report_facts(draft, StoredCleanRows(draft["clean_rows"]))
+    draft.replace_parts("fact_chart", repaired, parts)
+    deal_anew_if_outgrown(draft, "fact_chart")
+    _report_facts(draft, n_read - old.n_entries + new.n_entries)
+    return _Repair(tracks, old, new)
 
 
 def _upsert_records(draft: Draft, records: DataFrame) -> None:
@@ -166,7 +219,8 @@ def _upsert_records(draft: Draft, records: DataFrame) -> None:
         .withColumns({"in_feed": F.lit(False), "month": month_key("snapshot_date")})
         .drop("record_no")
     )
-    upsert(draft, "clean_rows", updates, GRAIN, "month", _latest_arrival)
+    draft.notes.pop(BUILT_FROM, None)
+    upsert(draft, "clean_rows", updates, GRAIN, CLEAN_ROWS_LAYOUT, _latest_arrival)
 
 
 def _latest_arrival(rows: DataFrame) -> DataFrame:

@@ -60,10 +60,11 @@ def load_normalized(staged: Mapping[str, DataFrame], normalized: Store) -> Relea
     return draft
 
 
-def load_counts(normalized: Mapping[str, DataFrame]) -> DataFrame:
+def load_counts(normalized: Release) -> DataFrame:
     """Per normalized table: the rows that are stored, and those that were quarantined."""
-    tables = {name: normalized[name] for name in NORMALIZED_TABLES}
-    return profiling.table_counts(tables, n_quarantined={"entries": normalized["quarantine"]})
+    of_entries = F.when(F.col("table_name") == "entries", normalized.row_count("quarantine"))
+    n_quarantined = of_entries.otherwise(0).cast("long")
+    return normalized.row_counts(NORMALIZED_TABLES).withColumn("n_quarantined", n_quarantined)
 
 
 def _check_keys(tables: Mapping[str, DataFrame]) -> DataFrame:

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from chartmill.model import NO_GENRE
 from chartmill.operators.combining import stacked_by
-from chartmill.plans.warehouse import STAR_PARTITIONS, STAR_TABLES, Tables, Warehouse
+from chartmill.plans.warehouse import STAR_LAYOUTS, STAR_TABLES, Tables, Warehouse
 from chartmill.scratch import materialize
-from chartmill.sources.exports import write_export
+from chartmill.sources.exports import Clustering, write_export
 
 # The dimensions of a track are put together first, so that the facts meet one large table only.
 # That table has a row per track and market, which spreads the facts of a worldwide hit over many
@@ -36,10 +36,17 @@ _DESCRIBED_FACTS = """
 """
 
 
-def export_parquet(star: Tables, target: str) -> Tables:
-    """Publish the eight tables as Snappy Parquet, facts by year, in place of an earlier export."""
-    tables = {name: star[name] for name in STAR_TABLES}
-    return write_export(tables, target, "parquet", STAR_PARTITIONS)
+def export_parquet(star: Tables, target: str, n_buckets: int | None = None) -> Tables:
+    """Publish the eight tables as Snappy Parquet, facts by year, in place of an earlier export.
+
+    With `n_buckets` the facts are bucketed by track and market, so that they meet their tracks
+    without being shuffled and a worldwide hit still fills no bucket. They are then no longer in the
+    order of weeks.
+    """
+    layouts = dict(STAR_LAYOUTS)
+    if n_buckets:
+        layouts["fact_chart"] = Clustering("year", ("track_key", "country_key"), n_buckets)
+    return write_export({name: star[name] for name in STAR_TABLES}, target, "parquet", layouts)
 
 
 def export_csv(star: Tables, target: str) -> Tables:

@@ -3,17 +3,21 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chartmill.concurrency import run_together
 from chartmill.functions.ids import album_id
 from chartmill.functions.numbers import percent, total
 from chartmill.model import ALBUM_COLUMNS, GRAIN, MEASURES, MOVEMENTS
 from chartmill.operators import cleaning
 from chartmill.operators.cleaning import CleanFeed
-from chartmill.operators.combining import side_by_side
-from chartmill.operators.constraints import CHECKED_ATTRIBUTES, feed_rules, violation_counts
+from chartmill.operators.combining import count_row, literal_rows, side_by_side
+from chartmill.operators.constraints import CHECKED_ATTRIBUTES, feed_rules
 from chartmill.operators.profiling import row_count
 from chartmill.sources.inputs import Inputs
 from chartmill.sources.store import Release, Store
 
+_ENTITIES = ("tracks", "artists", "albums")
+_VIOLATIONS = "rule_name string, n_checked long, n_violations long"
+
 
 def stage_feed(inputs: Inputs, staging: Store) -> Release:
     """Clean the feed and publish `tracks`, `artists`, `credits`, `albums` and `chart_rows` as CSV.
@@ -22,7 +26,8 @@ def stage_feed(inputs: Inputs, staging: Store) -> Release:
     counted there, but it is for the load to decide about them. `malformed_records` holds the
     records of a CSV feed that had too many or too few fields to be read.
     """
-    clean = CleanFeed(inputs.feed, keep=[*MOVEMENTS, *ALBUM_COLUMNS, *CHECKED_ATTRIBUTES])
+    spark, rules = inputs.spark, feed_rules()
+    clean = CleanFeed(inputs.feed, [*MOVEMENTS, *ALBUM_COLUMNS, *CHECKED_ATTRIBUTES], tallied=rules)
     chart_rows = clean.rows.select(
         *GRAIN,
         "row_seq",
@@ -30,24 +35,44 @@ def stage_feed(inputs: Inputs, staging: Store) -> Release:
         album_id().alias("album_id"),
         cleaning.has_unusual_duration().alias("duration_flag"),
     )
+    violations = [(name, clean.tallies["rows"], clean.tallies[name]) for name in rules]
+
+    def write_entities() -> None:
+        tables = {
+            "tracks": cleaning.extract_tracks(clean.first_rows),
+            "artists": cleaning.extract_artists(clean.credits),
+            "credits": clean.credits,
+        }
+        draft.replace_all(tables)
+
+    def write_rows() -> None:
+        tables = {
+            "chart_rows": chart_rows,
+            "albums": cleaning.extract_albums(clean.rows),
+            "range_violations": literal_rows(spark, violations, _VIOLATIONS),
+            "malformed_records": inputs.malformed_records("chart_feed"),
+        }
+        draft.replace_all(tables)
+
     with staging.publish("csv") as draft:
-        draft.replace_all(
-            {
-                "chart_rows": chart_rows,
-                "tracks": cleaning.extract_tracks(clean.first_rows),
-                "artists": cleaning.extract_artists(clean.credits),
-                "credits": clean.credits,
-                "albums": cleaning.extract_albums(clean.rows),
-                "cleaning_summary": cleaning_summary(clean),
-                "range_violations": violation_counts(clean.rows, feed_rules()),
-                "malformed_records": inputs.malformed_records("chart_feed"),
-            }
-        )
+        flow, *_ = run_together(spark, _row_flow(clean).first, write_entities, write_rows)
+        counts = {**flow.asDict(), **{f"n_{name}": draft.row_count(name) for name in _ENTITIES}}
+        draft.replace("cleaning_summary", _summary(count_row(spark, counts)))
     return draft
 
 
 def cleaning_summary(clean: CleanFeed) -> DataFrame:
     """One row that accounts for every raw row. The clean rows must keep their album columns."""
+    counts = side_by_side(
+        _row_flow(clean),
+        row_count(clean.track_ids, "n_tracks"),
+        row_count(cleaning.extract_artists(clean.credits), "n_artists"),
+        row_count(cleaning.extract_albums(clean.rows), "n_albums"),
+    )
+    return _summary(counts)
+
+
+def _row_flow(clean: CleanFeed) -> DataFrame:
     raw = clean.feed.agg(
         F.count("*").alias("n_raw"), F.count_if(cleaning.is_complete()).alias("n_complete")
     )
@@ -61,13 +86,11 @@ def cleaning_summary(clean: CleanFeed) -> DataFrame:
             F.count_distinct("snapshot_date").alias("n_days"),
         )
     )
-    return side_by_side(
-        raw,
-        kept,
-        row_count(clean.track_ids, "n_tracks"),
-        row_count(cleaning.extract_artists(clean.credits), "n_artists"),
-        row_count(cleaning.extract_albums(clean.rows), "n_albums"),
-    ).select(
+    return side_by_side(raw, kept)
+
+
+def _summary(counts: DataFrame) -> DataFrame:
+    return counts.select(
         "n_raw",
         (F.col("n_raw") - F.col("n_complete")).alias("n_incomplete"),
         (F.col("n_complete") - F.col("n_kept")).alias("n_superseded"),

@@ -1,24 +1,28 @@
 """The star schema: building it from the normalized tables, checking it and reading it."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartmill.analytics.base import Charts
 from chartmill.concurrency import run_together
+from chartmill.functions.text import matches_search
 from chartmill.model import ALBUM_COLUMNS, SOUND_FEATURES
 from chartmill.operators import dimensions, facts, history, profiling
-from chartmill.operators.combining import stacked_by
+from chartmill.operators.combining import count_row, stacked_by
 from chartmill.operators.constraints import require_zero
 from chartmill.operators.genres import with_text_columns
+from chartmill.operators.joining import KeySet
 from chartmill.operators.keys import SurrogateKeys
 from chartmill.operators.keywords import KeywordRules
 from chartmill.operators.profiling import Link
 from chartmill.operators.star_rules import check_star_rules
+from chartmill.plans import searching
 from chartmill.scratch import materialize
 from chartmill.sources.exports import read_export
+from chartmill.sources.layouts import Layout
 from chartmill.sources.store import Draft, Release, Store
 
 STAR_TABLES = (
@@ -31,7 +35,14 @@ STAR_TABLES = (
     "bridge_artist",
     "fact_chart",
 )
-STAR_PARTITIONS = {"fact_chart": "year"}
+# Facts are sorted so that a reader of one week skips the others, and one track's lie close together.
+STAR_LAYOUTS = {
+    "fact_chart": Layout("year", "track_id", ("week", "market", "track_id", "snapshot_date")),
+    "dim_track": Layout(key="track_key", sort_by=("track_key",), searched_by=("name",)),
+    "dim_artist": Layout(key="artist_key", sort_by=("artist_key",)),
+    "dim_album": Layout(key="album_key", sort_by=("album_key",)),
+    "bridge_artist": Layout(key="artist_group_key", sort_by=("artist_group_key",)),
+}
 # The note of a warehouse's release that holds `SurrogateKeys.moved`.
 MOVED_KEYS = "moved_keys"
 
@@ -68,35 +79,74 @@ def dimension_tables(
         normalized["albums"].select("album_id"),
         normalized["markets"].select("market"),
     )
-    links = ("artist_names", "album_key", "artist_group_key")
-    bridge = dimensions.artist_bridge(tracks.where(F.isnotnull("artist_names")), keys)
     tables = {
         "dim_date": normalized["calendar"],
         "dim_market": dimensions.dim_market(normalized["markets"], market_meta, keys),
         "dim_genre": dimensions.dim_genre(tracks, artists, rules, keys),
-        "dim_track": dimensions.dim_track(facts.with_track_links(tracks, keys), keys, *links),
+        "dim_track": linked_tracks(tracks, keys),
         "dim_artist": dimensions.dim_artist(artists, rules, keys),
         "dim_album": dimensions.dim_album(normalized["albums"], keys),
-        "bridge_artist": bridge.select("artist_group_key", "artist_key", "weight_factor"),
+        "bridge_artist": bridge_artist(tracks.where(F.isnotnull("artist_names")), keys),
     }
     return tables, keys
 
 
+def linked_tracks(tracks: DataFrame, keys: SurrogateKeys) -> DataFrame:
+    """The rows of `dim_track`, which keep their artists' names and the keys that facts copy."""
+    links = ("artist_names", "album_key", "artist_group_key")
+    return dimensions.dim_track(facts.with_track_links(tracks, keys), keys, *links)
+
+
+def bridge_artist(line_ups: DataFrame, keys: SurrogateKeys) -> DataFrame:
+    """The rows of the bridge for some `artist_names`."""
+    bridge = dimensions.artist_bridge(line_ups, keys)
+    return bridge.select("artist_group_key", "artist_key", "weight_factor")
+
+
+def with_facts(normalized: Tables, tables: Tables, keys: SurrogateKeys) -> Tables:
+    """The `dimension_tables` together with `fact_chart`."""
+    fact_chart = facts.build_facts(normalized["entries"], tables["dim_track"], keys)
+    return {**tables, "fact_chart": fact_chart}
+
+
 def star_tables(normalized: Tables, market_meta: DataFrame, rules: KeywordRules) -> Tables:
     """All eight star tables."""
-    return _with_facts(normalized, *dimension_tables(normalized, market_meta, rules))
+    return with_facts(normalized, *dimension_tables(normalized, market_meta, rules))
+
+
+def star_layouts(spark: SparkSession, n_tracks: int, n_entries: int) -> dict[str, Layout]:
+    """`STAR_LAYOUTS` at a size. There are about as many artists, albums and groups as tracks."""
+    return {
+        name: layout.sized_for(spark, n_entries if name == "fact_chart" else n_tracks)
+        for name, layout in STAR_LAYOUTS.items()
+    }
+
+
+def write_star(
+    normalized: Tables, market_meta: DataFrame, rules: KeywordRules, draft: Draft
+) -> None:
+    """Make the eight star tables all that a draft holds."""
+    (tables, keys), *sizes = run_together(
+        draft.spark,
+        lambda: dimension_tables(normalized, market_meta, rules),
+        normalized["tracks"].count,
+        normalized["entries"].count,
+    )
+    draft.start_empty()
+    draft.notes[MOVED_KEYS] = keys.moved
+    draft.replace_all(with_facts(normalized, tables, keys), star_layouts(draft.spark, *sizes))
 
 
 def build_warehouse(
     normalized: Tables, market_meta: DataFrame, rules: KeywordRules, warehouse: Store
 ) -> Release:
     """Replace all eight star tables and the reports of `check_and_report`, or none of them."""
-    tables, keys = dimension_tables(normalized, market_meta, rules)
+    sums = facts.control_sums()
     with warehouse.publish() as draft:
-        draft.start_empty()
-        draft.notes[MOVED_KEYS] = keys.moved
-        draft.replace_all(_with_facts(normalized, tables, keys), STAR_PARTITIONS)
-        check_and_report(normalized, draft)
+        draft.watch("fact_chart", sums)
+        write_star(normalized, market_meta, rules, draft)
+        taken = count_row(draft.spark, {name: draft.observed["fact_chart"][name] for name in sums})
+        check_and_report(normalized, draft, facts.with_fingerprints(taken))
     return draft
 
 
@@ -106,28 +156,33 @@ def store_track_history(feed: DataFrame, store: Store) -> DataFrame:
         return draft.replace("track_history", history.track_versions(feed))
 
 
-def check_and_report(normalized: Tables, draft: Draft) -> None:
+def check_and_report(normalized: Tables, draft: Draft, signature: DataFrame) -> None:
     """Store the reports on a draft's star tables; raise IntegrityError if those are unsound.
 
     The reports are `table_counts`, `signature`, `link_checks`, `rule_checks`, `layer_profiles` and
     `quality_change`. Unsound are a key that lacks its row or has two, and a broken binding rule.
     """
     star = {name: draft[name] for name in STAR_TABLES}
-    links, rules, profiles, _ = run_together(
+    links, rules, *_ = run_together(
         draft.spark,
         lambda: draft.replace("link_checks", check_star_links(star)),
         lambda: draft.replace("rule_checks", check_star_rules(star)),
         lambda: draft.replace("layer_profiles", layer_profiles(normalized, star)),
-        lambda: draft.replace("signature", facts.signature(star["fact_chart"])),
+        lambda: draft.replace("signature", signature),
     )
     require_zero(links, "n_orphans", "n_repeated_keys")
     require_zero(rules.where("is_binding"), "n_violations")
-    draft.replace_all(
-        {
-            "quality_change": profiling.completeness_change(profiles),
-            "table_counts": _table_counts(star, profiles),
-        }
-    )
+    summarize_profiles(draft)
+
+
+def summarize_profiles(draft: Draft) -> None:
+    """From `layer_profiles`, store `quality_change`, and `table_counts` with the skipped entries."""
+    profiles = draft["layer_profiles"]
+    n_entries = profiles.where("layer = 'source' AND table_name = 'entry'").agg(F.max("n_rows"))
+    lost = F.when(F.col("table_name") == "fact_chart", n_entries.scalar() - F.col("n_rows"))
+    counts = draft.row_counts(STAR_TABLES).withColumn("n_skipped", lost.otherwise(0))
+    quality_change = profiling.completeness_change(profiles)
+    draft.replace_all({"quality_change": quality_change, "table_counts": counts})
 
 
 def layer_profiles(normalized: Tables, star: Tables) -> DataFrame:
@@ -140,11 +195,6 @@ def layer_profiles(normalized: Tables, star: Tables) -> DataFrame:
     return stacked_by("layer", layers)
 
 
-def _with_facts(normalized: Tables, tables: Tables, keys: SurrogateKeys) -> Tables:
-    fact_chart = facts.build_facts(normalized["entries"], tables["dim_track"], keys)
-    return {**tables, "fact_chart": fact_chart}
-
-
 def _layer_profile(tracks: DataFrame, artists: DataFrame, entries: DataFrame) -> DataFrame:
     """The quality of the profiled columns in one layer's tables."""
     tables = {
@@ -158,25 +208,10 @@ def _layer_profile(tracks: DataFrame, artists: DataFrame, entries: DataFrame) ->
     )
 
 
-def _table_counts(star: Tables, profiles: DataFrame) -> DataFrame:
-    """Rows per table, and the entries that made no fact. The profiles have counted the facts."""
-
-    def entries_in(layer: str) -> Column:
-        return F.max(F.when(F.col("layer") == layer, F.col("n_rows")))
-
-    others = profiling.table_counts({name: star[name] for name in star if name != "fact_chart"})
-    fact_chart = profiles.where(F.col("table_name") == "entry").agg(
-        F.lit("fact_chart").alias("table_name"),
-        entries_in("warehouse").alias("n_rows"),
-        (entries_in("source") - entries_in("warehouse")).alias("n_skipped"),
-    )
-    return fact_chart.unionByName(others.withColumn("n_skipped", F.lit(0)))
-
-
 def check_star_links(star: Tables) -> DataFrame:
     """Whether every key in the star leads to exactly one row."""
     fact, bridge, tracks = star["fact_chart"], star["bridge_artist"], star["dim_track"]
-    groups = tracks.select("artist_group_key", "artist_names").distinct()
+    groups = star.get("line_ups", tracks).select("artist_group_key", "artist_names").distinct()
     bridged_groups = bridge.select("artist_group_key").distinct()
     genre_uses = tracks.select("genre_key").union(star["dim_artist"].select("genre_key")).dropna()
     return profiling.check_links(
@@ -194,7 +229,11 @@ def check_star_links(star: Tables) -> DataFrame:
 
 
 class Warehouse(Charts):
-    """The charts as stored in the star tables. A scope with a year reads only that year's facts."""
+    """The charts as stored in the star tables.
+
+    A scope with a year or a title reads only the part of the facts that may hold it, and a search
+    uses the index of names if the warehouse has one.
+    """
 
     def __init__(self, tables: Tables):
         self.tables = tables
@@ -212,19 +251,34 @@ class Warehouse(Charts):
         for name in STAR_TABLES:
             self.tables[name].createOrReplaceTempView(name)
 
+    def row_count(self, name: str) -> int:
+        """The number of rows in a star table."""
+        if isinstance(self.tables, Release):
+            return self.tables.row_count(name)
+        return self.tables[name].count()
+
     @cached_property
     def all_facts(self) -> DataFrame:
         return self.tables["fact_chart"]
 
+    def all_facts_of(self, tracks: KeySet) -> DataFrame:
+        return self._rows_with("fact_chart", "track_id", tracks, spread_by="market")
+
     def with_reach(self, facts: DataFrame) -> DataFrame:
         return facts
 
     def tracks(self, *attributes: str) -> DataFrame:
-        tracks = self.tables["dim_track"].withColumnRenamed("name", "title")
-        if set(attributes) & set(ALBUM_COLUMNS):
-            albums = self.tables["dim_album"].select("album_key", "name", "release_date")
-            tracks = tracks.join(albums.toDF("album_key", *ALBUM_COLUMNS), "album_key")
-        return tracks.select("track_id", *attributes)
+        return self._described(self.tables["dim_track"], attributes, are_few=False)
+
+    def tracks_titled(self, title: str, *attributes: str) -> DataFrame:
+        namesakes = self.tables["dim_track"].where(F.col("name") == title)
+        return self._described(namesakes, attributes, are_few=True)
+
+    def tracks_matching(self, text: str, *attributes: str) -> DataFrame:
+        return self._described(self._matching("dim_track", text), attributes, are_few=True)
+
+    def artists_matching(self, text: str) -> DataFrame:
+        return self._matching("dim_artist", text).select(F.col("name").alias("artist_name"))
 
     @property
     def track_genres(self) -> DataFrame:
@@ -250,3 +304,29 @@ class Warehouse(Charts):
     @property
     def market_meta(self) -> DataFrame:
         return self.tables["dim_market"]
+
+    def _described(self, tracks: DataFrame, attributes: Sequence[str], are_few: bool) -> DataFrame:
+        tracks = tracks.withColumnRenamed("name", "title")
+        if set(attributes) & set(ALBUM_COLUMNS):
+            if are_few:
+                wanted = KeySet(tracks.select("album_key"))
+                albums = self._rows_with("dim_album", "album_key", wanted)
+            else:
+                albums = self.tables["dim_album"]
+            albums = albums.select("album_key", "name", "release_date")
+            tracks = tracks.join(albums.toDF("album_key", *ALBUM_COLUMNS), "album_key")
+        return tracks.select("track_id", *attributes)
+
+    def _matching(self, dimension: str, text: str) -> DataFrame:
+        if isinstance(self.tables, Release) and searching.has_search_index(self.tables):
+            members = searching.likely_members(self.tables, dimension, text)
+        else:
+            members = self.tables[dimension]
+        return members.where(matches_search("name", text))
+
+    def _rows_with(
+        self, name: str, column: str, keys: KeySet, spread_by: str | None = None
+    ) -> DataFrame:
+        if isinstance(self.tables, Release):
+            return self.tables.rows_with(name, column, keys, spread_by)
+        return keys.among(self.tables[name], column, spread_by)

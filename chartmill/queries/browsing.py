@@ -3,7 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from chartmill.analytics import artists, titles
-from chartmill.queries.common import charts_in
+from chartmill.plans import searching
+from chartmill.plans.warehouse import Warehouse
+from chartmill.queries.common import charts_in, stored_star
+from chartmill.sources.inputs import Inputs
+from chartmill.sources.store import Release
 
 
 def track_detail(spark: SparkSession, folder: str) -> DataFrame:
@@ -31,6 +35,33 @@ def search_artists(spark: SparkSession, folder: str, text: str = "ka") -> DataFr
     return artists.search_artists(charts_in(spark, folder), text)
 
 
+def serve_title_page(
+    spark: SparkSession,
+    folder: str,
+    title: str | None = None,
+    preferred_market: str = "NA",
+    year: int = 2024,
+) -> DataFrame:
+    """Store the star and serve one title's page from it: by default the top result for "ka"."""
+    charts = Warehouse(stored_star(Inputs(spark, folder), with_genres=False).current())
+    if title is None:
+        found = titles.search_titles(charts, "ka", k=1).first()
+        if found is None:
+            return titles.title_page(charts, "").limit(0)
+        title = found.title
+    return titles.title_page(charts, title, preferred_market, year)
+
+
+def build_search_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the star and index its titles and artists; return how many names hold each gram."""
+    return searching.gram_frequencies(_indexed_star(spark, folder))
+
+
+def search_indexed_titles(spark: SparkSession, folder: str, text: str = "ka") -> DataFrame:
+    """Store the star and its index, and answer the search for titles from those."""
+    return titles.search_titles(Warehouse(_indexed_star(spark, folder)), text)
+
+
 def artist_titles(spark: SparkSession, folder: str) -> DataFrame:
     """Every artist's charted titles, longest-running first."""
     return artists.artist_titles(charts_in(spark, folder))
@@ -44,3 +75,7 @@ def artist_weighted_points(spark: SparkSession, folder: str) -> DataFrame:
 def artist_collaboration_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The circles of artists that are linked through any chain of shared tracks."""
     return artists.collaboration_groups(charts_in(spark, folder))
+
+
+def _indexed_star(spark: SparkSession, folder: str) -> Release:
+    return searching.build_search_index(stored_star(Inputs(spark, folder), with_genres=False))

@@ -4,8 +4,12 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chartmill.plans.derived import DerivedTables, FeedCharts
+from chartmill.operators.combining import no_rows
+from chartmill.operators.keywords import KeywordRules
+from chartmill.plans.derived import DerivedTables, FeedCharts, normalized_tables
+from chartmill.plans.warehouse import write_star
 from chartmill.scratch import scratch_folder
+from chartmill.sources import schemas
 from chartmill.sources.inputs import Inputs
 from chartmill.sources.store import Store
 
@@ -32,3 +36,15 @@ def scratch_store(spark: SparkSession, tables: Mapping[str, DataFrame] | None =
         with store.publish() as draft:
             draft.replace_all(tables)
     return store
+
+
+def stored_star(inputs: Inputs, with_genres: bool = True) -> Store:
+    """A scratch store with the star of the inputs. Without genres, their sources are not read."""
+    store, normalized = scratch_store(inputs.spark), normalized_tables(inputs, None, with_genres)
+    if with_genres:
+        rules = inputs.genre_rules
+    else:
+        rules = KeywordRules(no_rows(inputs.spark, schemas.GENRE_RULES))
+    with store.publish() as draft:
+        write_star(normalized, inputs.market_meta, rules, draft)
+    return store

@@ -2,6 +2,7 @@
 
 Each file in `sql/` is one SELECT for DuckDB, written for clarity rather than speed; the tests hold
 the Spark code to it. Its first line, `-- uses: a, b`, may name other files that it reads as tables.
+`{{name}}` stands for another file's whole statement, over the tables in force at that place.
 """
 
 import inspect
@@ -63,7 +64,7 @@ def sql_for(name: str) -> str:
         uses = re.match(r"-- uses: (.*)", text)
         for used in uses[1].split(", ") if uses else ():
             add(used)
-        parts.setdefault(part, text)
+        parts.setdefault(part, re.sub(r"{{(\w+)}}", lambda inner: sql_for(inner[1]), text))
 
     add(name)
     tables = ",\n".join(f"{part} AS MATERIALIZED (\n{text})" for part, text in parts.items())

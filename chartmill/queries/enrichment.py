@@ -8,7 +8,7 @@ from chartmill.operators.combining import stacked_by
 from chartmill.operators.genres import label_tracks_from_catalogue
 from chartmill.operators.lookups import classify_responses
 from chartmill.operators.spreading import spread_genres
-from chartmill.plans import enrichment
+from chartmill.plans import audits, enrichment
 from chartmill.queries.common import scratch_store, tables_in
 from chartmill.sources.inputs import Inputs
 
@@ -19,6 +19,11 @@ def classify_catalogue_tags(spark: SparkSession, folder: str) -> DataFrame:
     return classify_catalogue(inputs.catalogue, inputs.genre_rules)
 
 
+def audit_catalogue(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the account of the catalogue; return the records that give no track its genre."""
+    return audits.audit_catalogue(Inputs(spark, folder), scratch_store(spark))["dropped_records"]
+
+
 def catalogue_artist_vote(spark: SparkSession, folder: str) -> DataFrame:
     """Each catalogue artist's genre, by majority of its tracks."""
     return vote_artist_genres(classify_catalogue_tags(spark, folder))

@@ -1,24 +1,5 @@
-WITH lines AS (
-    SELECT *, lower(regexp_replace(genre, '^[\s\v\x85\pZ]+|[\s\v\x85\pZ]+$', '', 'g')) AS named
-    FROM tag_catalogue
-    WHERE track_id IS NOT NULL
-    QUALIFY row_seq = min(row_seq) OVER (PARTITION BY track_id)
-), pieces AS (
-    SELECT track_id, unnest(regexp_split_to_array(lower(tags), '[,;]')) AS tag,
-           generate_subscripts(regexp_split_to_array(tags, '[,;]'), 1) AS place
-    FROM lines
-), by_name AS (
-    SELECT track_id, arg_min(label, rule_id) AS direct
-    FROM lines JOIN genre_rules ON rule_set = 'direct' AND keyword = named
-    GROUP BY track_id
-), by_tag AS (
-    SELECT track_id, first(label ORDER BY place, rule_id) AS tagged
-    FROM pieces JOIN genre_rules ON rule_set = 'tag' AND contains(
-        replace(regexp_replace(tag, '^[\s\v\x85\pZ]+|[\s\v\x85\pZ]+$', '', 'g'), ' ', '_'), keyword)
-    GROUP BY track_id
-)
-SELECT track_id, row_seq, artist,
-       coalesce(direct, tagged, if(regexp_matches(tags, '[^\s\v\x85\pZ]'), 'Other', NULL)) AS genre,
-       CASE WHEN direct IS NOT NULL THEN 'direct'
-            WHEN regexp_matches(tags, '[^\s\v\x85\pZ]') THEN 'tags' END AS source
-FROM lines LEFT JOIN by_name USING (track_id) LEFT JOIN by_tag USING (track_id)
+-- uses: catalogue_record_genres
+SELECT *
+FROM catalogue_record_genres
+WHERE track_id IS NOT NULL
+QUALIFY row_seq = min(row_seq) OVER (PARTITION BY track_id)

@@ -2,14 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from chartmill.concurrency import run_together
 from chartmill.model import ALBUM_COLUMNS, MOVEMENTS
 from chartmill.operators import cleaning, dimensions, facts
 from chartmill.operators.cleaning import CleanFeed
 from chartmill.operators.keys import SurrogateKeys
 from chartmill.plans import audits, incremental, publishing, serving, warehouse
 from chartmill.plans.derived import normalized_tables
+from chartmill.plans.intake import extended_feed
 from chartmill.plans.refresh import refresh
-from chartmill.queries.common import charts_in, feed_in, scratch_store, tables_in
+from chartmill.queries.common import charts_in, feed_in, scratch_store, stored_star, tables_in
 from chartmill.scratch import materialize, scratch_folder
 from chartmill.sources.deliveries import typed_records
 from chartmill.sources.inputs import Inputs
@@ -97,10 +99,31 @@ def refresh_facts_incrementally(spark: SparkSession, folder: str) -> DataFrame:
 def refresh_warehouse_incrementally(spark: SparkSession, folder: str) -> DataFrame:
     """Bring facts and dimensions up to date with the delivered files; return control totals."""
     inputs, store = Inputs(spark, folder), scratch_store(spark)
-    incremental.start_from_feed(inputs, store)
+    incremental.start_warehouse(inputs, store)
     return publishing.control_totals(incremental.refresh_warehouse(inputs, store))
 
 
+def merge_release_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge the delivered files into a warehouse; return what that changed in each star table."""
+    inputs, store = Inputs(spark, folder), scratch_store(spark)
+    before = warehouse.Warehouse(incremental.start_warehouse(inputs, store))
+    after = warehouse.Warehouse(incremental.refresh_warehouse(inputs, store))
+    return audits.reconcile_warehouses(before, after, scratch_store(spark))["reconciliation"]
+
+
+def reconcile_warehouses(spark: SparkSession, folder: str) -> DataFrame:
+    """Build the warehouse without and with the delivered files; return how each table differs."""
+
+    def built(with_deliveries: bool) -> warehouse.Warehouse:
+        inputs = Inputs(spark, folder)
+        if with_deliveries:
+            inputs.feed = extended_feed(inputs.feed, typed_records(inputs.delivered_files))
+        return warehouse.Warehouse.open(spark, stored_star(inputs).root)
+
+    before, after = run_together(spark, lambda: built(False), lambda: built(True))
+    return audits.reconcile_warehouses(before, after, scratch_store(spark))["reconciliation"]
+
+
 def warehouse_signature(spark: SparkSession, folder: str) -> DataFrame:
     """Control totals and fingerprints of the facts."""
     return facts.signature(charts_in(spark, folder).facts)
@@ -129,6 +152,13 @@ def export_warehouse_parquet(spark: SparkSession, folder: str) -> DataFrame:
     return publishing.described_facts(export)
 
 
+def export_warehouse_bucketed(spark: SparkSession, folder: str) -> DataFrame:
+    """Export the star with bucketed facts; return them with their dimensions, left unshuffled."""
+    n_buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    export = publishing.export_parquet(_star_in(spark, folder), scratch_folder(spark), n_buckets)
+    return publishing.described_facts(export)
+
+
 def export_warehouse_csv(spark: SparkSession, folder: str) -> DataFrame:
     """Export the star as CSV; return the tracks, artists and markets as read back from it."""
     export = publishing.export_csv(_star_in(spark, folder), scratch_folder(spark))

@@ -54,13 +54,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(location)
 
 
-def materialize_measured(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
+def materialize_measured(rows: DataFrame, /, **aggregates: Column) -> tuple[DataFrame, dict]:
     """Like `materialize`, and also return some aggregates of the rows, such as their number."""
     watched, observation = observed(rows, **aggregates)
     return materialize(watched), observation.get
 
 
-def observed(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, Observation]:
+def observed(rows: DataFrame, /, **aggregates: Column) -> tuple[DataFrame, Observation]:
     """The same rows, and an observation that holds their aggregates once they have been written.
 
     The tasks that write the rows take the aggregates on the way, so these cost no scan; they cannot

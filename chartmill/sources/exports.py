@@ -6,27 +6,40 @@ for its owner to roll back to or to clear away; Spark and Hive pass over both fo
 """
 
 import json
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import datetime, timezone
 from functools import partial
-from uuid import uuid4
+from typing import NamedTuple
+from uuid import NAMESPACE_URL, uuid4, uuid5
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from chartmill import files
 from chartmill.concurrency import run_together
+from chartmill.sources.layouts import Layout
 from chartmill.sources.store import READ_OPTIONS, WRITE_OPTIONS
 
 # In every exported table: its format and schema, and the export that it belongs to.
 LABEL = "_export.json"
 
 
+class Clustering(NamedTuple):
+    """Spark's own bucketing, with which a join or grouping by `columns` needs no shuffle.
+
+    Only a catalogue can tell Spark about it, so `read_export` enters such a table there.
+    """
+
+    partition_by: str
+    columns: Sequence[str]
+    n_buckets: int
+
+
 def write_export(
     tables: Mapping[str, DataFrame],
     target: str,
     file_format: str,
-    partition_by: Mapping[str, str] | None = None,
+    layouts: Mapping[str, Layout | Clustering] | None = None,
 ) -> dict[str, DataFrame]:
     """Put the tables in the place of an earlier export, and return them as read back.
 
@@ -41,10 +54,14 @@ def write_export(
     staging = f"{target}/_staging/{export_id}"
 
     def stage(name: str) -> None:
-        rows, column = tables[name], (partition_by or {}).get(name)
-        options = WRITE_OPTIONS[file_format]
-        rows.write.save(f"{staging}/{name}", file_format, partitionBy=column, **options)
+        rows, layout = tables[name], (layouts or {}).get(name, Layout())
         label = {"export": export_id, "format": file_format, "schema": rows.schema.jsonValue()}
+        if isinstance(layout, Clustering):
+            _write_clustered(rows, f"{staging}/{name}", file_format, layout)
+            label["clustering"] = layout._asdict()
+        else:
+            writer = layout.writer(layout.dealt(rows))
+            writer.save(f"{staging}/{name}", file_format, **WRITE_OPTIONS[file_format])
         files.create_text(spark, f"{staging}/{name}/{LABEL}", json.dumps(label))
 
     run_together(spark, *[partial(stage, name) for name in tables])
@@ -67,7 +84,37 @@ def read_export(spark: SparkSession, target: str) -> dict[str, DataFrame]:
 
     def read(name: str, label: dict) -> DataFrame:
         schema, options = StructType.fromJson(label["schema"]), READ_OPTIONS[label["format"]]
-        rows = spark.read.load(f"{target}/{name}", label["format"], schema, **options)
+        if "clustering" in label:
+            rows = _open_clustered(spark, f"{target}/{name}", schema, label)
+        else:
+            rows = spark.read.load(f"{target}/{name}", label["format"], schema, **options)
         return rows.select(schema.names)
 
     return {name: read(name, label) for name, label in labels.items()}
+
+
+def _write_clustered(rows: DataFrame, location: str, file_format: str, by: Clustering) -> None:
+    """Spark writes buckets only for a table. It is an external one, so dropping it keeps the files."""
+    spark, table = rows.sparkSession, f"chartmill_{uuid4().hex}"
+    writer = rows.repartition(by.n_buckets, *by.columns).write.partitionBy(by.partition_by)
+    writer = writer.bucketBy(by.n_buckets, *by.columns).sortBy(*by.columns)
+    path = files.qualified(spark, location)
+    writer.saveAsTable(table, file_format, path=path, **WRITE_OPTIONS[file_format])
+    spark.sql(f"DROP TABLE {table}")
+
+
+def _open_clustered(
+    spark: SparkSession, location: str, schema: StructType, label: dict
+) -> DataFrame:
+    by, path = Clustering(**label["clustering"]), files.qualified(spark, location)
+    table = f"chartmill_{uuid5(NAMESPACE_URL, path + label['export']).hex}"
+    if not spark.catalog.tableExists(table):
+        escaped = path.replace("\\", "\\\\").replace("'", "\\'")
+        spark.sql(f"""
+            CREATE TABLE {table} ({schema.toNullable().toDDL()}) USING {label["format"]}
+            PARTITIONED BY ({by.partition_by})
+            CLUSTERED BY ({", ".join(by.columns)}) INTO {by.n_buckets} BUCKETS
+            LOCATION '{escaped}'
+        """)
+        spark.catalog.recoverPartitions(table)
+    return spark.table(table)

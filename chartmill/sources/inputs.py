@@ -13,6 +13,7 @@ from chartmill.operators.combining import no_rows
 from chartmill.operators.keywords import KeywordRules
 from chartmill.sources import deliveries, schemas
 from chartmill.sources.csv_files import MALFORMED, read_csv
+from chartmill.sources.store import Store
 
 log = logging.getLogger(__name__)
 
@@ -22,8 +23,8 @@ class Inputs:
 
     An input is `<name>.parquet`, or else its text form (`<name>.csv`, `lookup_responses.json`,
     a `feed_files` folder of CSV files). Either may be one file or a folder of files. An optional
-    `<name>.csv.json` holds the `renames` and `multi_line` of `read_csv`. To take an input from
-    elsewhere, assign it to its attribute.
+    `<name>.csv.json` holds the `renames` and `null_tokens` of `read_csv`. A feed that was imported
+    into the folder comes before both forms. To take an input from elsewhere, assign its attribute.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -34,6 +35,9 @@ class Inputs:
     @cached_property
     def feed(self) -> DataFrame:
         """The wide chart feed, in order of arrival by `row_seq`."""
+        if "chart_feed" in (imported := Store(self.spark, self.folder).current()):
+            self._malformed["chart_feed"] = imported["malformed_records"]
+            return imported["chart_feed"]
         return self._table("chart_feed", schemas.CHART_FEED, "row_seq", REQUIRED_COLUMNS)
 
     @cached_property
@@ -105,9 +109,10 @@ class Inputs:
             return self.spark.read.schema(schema).parquet(location)
         dialect_file, dialect = f"{location}.json", {}
         if files.exists(self.spark, dialect_file):
-            dialect = json.loads(files.read_text(self.spark, dialect_file))
+            given = json.loads(files.read_text(self.spark, dialect_file))
+            dialect = {key: given[key] for key in ("renames", "null_tokens") if key in given}
         content = read_csv(self.spark, location, schema, order_column, required, **dialect)
-        if n_malformed := content.malformed.count():
+        if n_malformed := content.n_malformed:
             log.warning("%d records of %s have a wrong number of fields", n_malformed, location)
         self._malformed[name] = content.malformed
         return content.rows

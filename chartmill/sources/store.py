@@ -5,39 +5,61 @@ job instead writes to new folders and finally publishes a small manifest that na
 every table. Readers follow the newest manifest, so a job that fails or is stopped changes nothing.
 
     <root>/_manifests/00000002.json
-    <root>/release=00000002-1a2b3c4d/table=fact_chart/year=2024/part-*.parquet
+    <root>/release=00000002-1a2b3c4d/table=fact_chart/year=2024/bucket=7/part-*.parquet
 
 A store takes one writer at a time. What an earlier run wrote is never deleted.
 """
 
 import json
 from collections import Counter
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Collection, Iterable, Iterator, Mapping
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from functools import partial
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from chartmill import files
 from chartmill.concurrency import run_together
-from chartmill.operators.combining import no_rows
+from chartmill.operators.combining import literal_rows, no_rows
+from chartmill.operators.joining import KeySet
+from chartmill.scratch import observed
 from chartmill.sources import csv_files
+from chartmill.sources.layouts import BUCKET, Layout
 
 WRITE_OPTIONS = {"parquet": {"compression": "snappy"}, "csv": csv_files.WRITE_OPTIONS}
 READ_OPTIONS = {"parquet": {}, "csv": csv_files.READ_OPTIONS}
 
 
-@dataclass
+@dataclass(frozen=True)
 class Table:
     """A manifest's entry for one table. `folders` are relative to the root of the store."""
 
     file_format: str
     schema: dict
-    partition_by: str | None
+    layout: Layout
     folders: list[str]
+    n_rows: int | None
+
+    @classmethod
+    def from_entry(cls, entry: dict) -> "Table":
+        """Older manifests give only a partition column, and no count."""
+        layout = Layout(**entry.get("layout", {"partition_by": entry.get("partition_by")}))
+        described = entry["file_format"], entry["schema"], layout, entry["folders"]
+        return cls(*described, entry.get("n_rows"))
+
+    def only(self, parts: Collection[str]) -> "Table":
+        """Just some parts of the table."""
+        wanted = set(parts)
+        folders = [folder for folder in self.folders if _part_in(folder) in wanted]
+        return replace(self, folders=folders, n_rows=None)
+
+
+def _part_in(folder: str) -> str:
+    return "/".join(folder.split("/")[2:])
 
 
 class Release(Mapping[str, DataFrame]):
@@ -48,7 +70,7 @@ class Release(Mapping[str, DataFrame]):
         self.root = root
         self.number: int = manifest["number"]
         self.notes: dict = manifest["notes"]
-        self._tables = {name: Table(**entry) for name, entry in manifest["tables"].items()}
+        self._tables = {name: Table.from_entry(entry) for name, entry in manifest["tables"].items()}
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self:
@@ -68,21 +90,59 @@ class Release(Mapping[str, DataFrame]):
         """The folders that hold a table's files, for tools that read them directly."""
         return [f"{self.root}/{folder}" for folder in self._tables[name].folders]
 
+    def layout(self, name: str) -> Layout:
+        """How a table is spread over its folders."""
+        return self._tables[name].layout
+
+    def parts(self, name: str) -> list[str]:
+        """The parts of a table's layout that hold rows."""
+        return [_part_in(folder) for folder in self._tables[name].folders]
+
     def partitions(self, name: str) -> list[int]:
         """The values that the partition column of a table takes."""
-        return sorted({int(folder.rpartition("=")[2]) for folder in self._tables[name].folders})
+        return partitions_of(self.parts(name))
+
+    def row_count(self, name: str) -> int:
+        """A table's number of rows, as it was counted while they were written."""
+        n_rows = self._tables[name].n_rows
+        return self[name].count() if n_rows is None else n_rows
+
+    def row_counts(self, names: Iterable[str]) -> DataFrame:
+        """The `n_rows` of each `table_name`, without a look at the tables."""
+        counts = [(name, self.row_count(name)) for name in names]
+        return literal_rows(self.spark, counts, "table_name string, n_rows long")
+
+    def rows_in(self, name: str, parts: Collection[str]) -> DataFrame:
+        """The rows of some parts of a table."""
+        return self._read(self._tables[name].only(parts))
+
+    def rows_with(
+        self, name: str, column: str, keys: KeySet, spread_by: str | None = None
+    ) -> DataFrame:
+        """The rows with one of the keys in a column. Buckets that can hold none are not opened."""
+        layout, parts = self.layout(name), [] if keys.is_empty else self.parts(name)
+        if parts and column == layout.key and layout.n_buckets > 1:
+            numbers = keys.table.agg(F.collect_set(layout.bucket_of("key"))).first()[0]
+            buckets = {f"{BUCKET}={number}" for number in numbers}
+            parts = [part for part in parts if part.rpartition("/")[2] in buckets]
+        return keys.among(self.rows_in(name, parts), column, spread_by)
 
     def _read(self, table: Table) -> DataFrame:
         schema = StructType.fromJson(table.schema)
         if not table.folders:
             return no_rows(self.spark, schema)
         reader = self.spark.read.schema(schema).options(**READ_OPTIONS[table.file_format])
-        if table.partition_by:
+        if table.layout.partition_by:
             reader = reader.option("basePath", self.root)
         locations = [f"{self.root}/{folder}" for folder in table.folders]
         return reader.load(locations, table.file_format).select(schema.names)
 
 
+def partitions_of(parts: Collection[str]) -> list[int]:
+    """The values of the partition column in some parts."""
+    return sorted({int(part.partition("/")[0].rpartition("=")[2]) for part in parts})
+
+
 class Draft(Release):
     """The next release while it is being written. It starts out with the current tables.
 
@@ -94,6 +154,8 @@ class Draft(Release):
         self._file_format = file_format
         self._folder = f"release={self.number:08d}-{uuid4().hex[:8]}"
         self._writes: Counter[str] = Counter()
+        self._watched: dict[str, Mapping[str, Column]] = {}
+        self.observed: dict[str, dict] = {}
         self.own_folder = files.NewPath(spark, f"{root}/{self._folder}")
         self.own_manifest = files.NewPath(spark, f"{root}/_manifests/{self.number:08d}.json")
 
@@ -103,58 +165,83 @@ class Draft(Release):
         return any(place.startswith(own) for name in release for place in release.locations(name))
 
     def start_empty(self) -> None:
-        """Carry none of the current tables over into this release."""
+        """Carry none of the current tables and notes over into this release."""
         self._tables.clear()
+        self.notes.clear()
+
+    def watch(self, name: str, aggregates: Mapping[str, Column]) -> None:
+        """Take aggregates of the rows next written to a table; they appear in `observed[name]`."""
+        self._watched[name] = aggregates
 
-    def replace(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
-        """Replace a whole table. `partition_by` names an integer column without nulls."""
-        self._tables[name] = self._write(name, rows, partition_by)
+    def replace(self, name: str, rows: DataFrame, layout: Layout | str | None = None) -> DataFrame:
+        """Replace a whole table. In place of a layout, its partition column will do."""
+        self._tables[name] = self._write(name, rows, Layout.of(layout))
         return self[name]
 
     def replace_all(
-        self, tables: Mapping[str, DataFrame], partition_by: Mapping[str, str] | None = None
+        self, tables: Mapping[str, DataFrame], layouts: Mapping[str, Layout | str] | None = None
     ) -> dict[str, DataFrame]:
         """Replace several tables, writing them side by side."""
-        columns = partition_by or {}
-        writes = [partial(self.replace, name, tables[name], columns.get(name)) for name in tables]
+        layouts = layouts or {}
+        writes = [partial(self.replace, name, tables[name], layouts.get(name)) for name in tables]
         return dict(zip(tables, run_together(self.spark, *writes)))
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add rows to an unpartitioned table, leaving its files as they are."""
-        return self._extend(name, self._write(name, rows, None), dropped=set())
-
-    def replace_partitions(
-        self, name: str, rows: DataFrame, partition_by: str, values: Iterable[int]
+        return self.replace_parts(name, rows, parts=())
+
+    def replace_parts(
+        self,
+        name: str,
+        rows: DataFrame,
+        parts: Collection[str],
+        first_layout: Layout | str | None = None,
     ) -> DataFrame:
-        """Replace the given partitions only. One that gets no rows ceases to exist."""
-        dropped = {f"{partition_by}={value}" for value in values}
-        return self._extend(name, self._write(name, rows, partition_by), dropped)
+        """Replace the given parts only. One that gets no rows ceases to exist.
+
+        A table keeps its layout; one that does not exist yet is made with `first_layout`.
+        """
+        if name not in self:
+            return self.replace(name, rows, first_layout)
+        table = self._tables[name]
+        dropped, kept = table.only(parts), table.only(set(self.parts(name)) - set(parts))
+
+        def n_kept() -> int:
+            if not kept.folders:
+                return 0
+            return self.row_count(name) - (self._read(dropped).count() if dropped.folders else 0)
+
+        write = partial(self._write, name, rows, table.layout)
+        written, n_rows = run_together(self.spark, write, n_kept)
+        self._tables[name] = replace(
+            written, folders=kept.folders + written.folders, n_rows=n_rows + written.n_rows
+        )
+        return self._read(written)
 
     def manifest(self) -> dict:
         """What has to be published for the draft to become the current release."""
         tables = {name: asdict(table) for name, table in sorted(self._tables.items())}
         return {"number": self.number, "notes": self.notes, "tables": tables}
 
-    def _write(self, name: str, rows: DataFrame, partition_by: str | None) -> Table:
+    def _write(self, name: str, rows: DataFrame, layout: Layout) -> Table:
         self._writes[name] += 1
         repeat = f".{self._writes[name]}" if self._writes[name] > 1 else ""
         folder = f"{self._folder}/table={name}{repeat}"
-        location = f"{self.root}/{folder}"
+        aggregates = {"n_rows": F.count("*"), **self._watched.pop(name, {})}
+        dealt, observation = observed(layout.dealt(rows), **aggregates)
         options = WRITE_OPTIONS[self._file_format]
-        rows.write.save(location, self._file_format, partitionBy=partition_by, **options)
+        layout.writer(dealt).save(f"{self.root}/{folder}", self._file_format, **options)
+        self.observed[name] = observation.get
         folders = [folder]
-        if partition_by:
-            children = files.list_names(self.spark, location)
-            folders = [f"{folder}/{child}" for child in children if child.startswith(partition_by)]
-        return Table(self._file_format, rows.schema.jsonValue(), partition_by, folders)
-
-    def _extend(self, name: str, written: Table, dropped: set[str]) -> DataFrame:
-        rows = self._read(written)
-        earlier = self._tables[name].folders if name in self else []
-        kept = [folder for folder in earlier if folder.rpartition("/")[2] not in dropped]
-        written.folders = kept + written.folders
-        self._tables[name] = written
-        return rows
+        for column in layout.folder_columns:
+            folders = [
+                f"{parent}/{child}"
+                for parent in folders
+                for child in files.list_names(self.spark, f"{self.root}/{parent}")
+                if child.startswith(f"{column}=")
+            ]
+        n_rows = self.observed[name]["n_rows"]
+        return Table(self._file_format, rows.schema.jsonValue(), layout, folders, n_rows)
 
 
 class Store:

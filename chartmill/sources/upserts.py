@@ -1,4 +1,8 @@
-"""Merging new rows into a stored table while rewriting only the partitions that they fall in."""
+"""Merging new rows into a stored table while rewriting only the parts that they fall in.
+
+With a layout that has a key, a part is one hash bucket of one partition. A table gets more buckets
+as it grows, so the cost of changing a row stays about the same.
+"""
 
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
@@ -6,16 +10,21 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chartmill.operators.deltas import SIGN, difference
 from chartmill.scratch import materialize_measured
+from chartmill.sources.layouts import Layout
 from chartmill.sources.store import Draft
 
 Combine = Callable[[DataFrame], DataFrame]
 
+# A table is dealt anew once it should have this many times the buckets that it has.
+_GROWTH = 2
+
 
 class Rewritten(NamedTuple):
-    """The partitions that an upsert replaced, and all the rows that they now hold."""
+    """The parts that an upsert replaced, and all the rows that they now hold."""
 
-    partitions: list[int]
+    parts: list[str]
     rows: DataFrame
 
 
@@ -29,41 +38,50 @@ def merged(stored: DataFrame, news: DataFrame, key: Sequence[str], combine: Comb
 
 
 def upsert(
-    draft: Draft,
-    name: str,
-    rows: DataFrame,
-    key: Sequence[str],
-    partition_by: str,
-    combine: Combine,
+    draft: Draft, name: str, rows: DataFrame, key: Sequence[str], layout: Layout, combine: Combine
 ) -> Rewritten:
-    """Merge rows into a table, creating it if need be. The key must determine the partition.
+    """Merge rows into a table, creating it with the layout if need be. The key must fix the part.
 
     `combine` reduces rows to one per key with the same columns. It is applied to the new rows and
     again to those together with the stored ones, so its outcome must not depend on that grouping.
     """
     if name not in draft:
-        written = draft.replace(name, combine(rows), partition_by)
-        return Rewritten(draft.partitions(name), written)
-    news, seen = materialize_measured(combine(rows), partitions=F.collect_set(partition_by))
-    touched = sorted(seen["partitions"])
-    stored = draft[name].where(F.col(partition_by).isin(touched))
-    rewritten = merged(stored, news, key, combine)
-    return Rewritten(touched, draft.replace_partitions(name, rewritten, partition_by, touched))
+        draft.replace(name, combine(rows), layout.sized_for(draft.spark, rows.count()))
+    else:
+        part = draft.layout(name).part()
+        news, seen = materialize_measured(combine(rows), parts=F.collect_set(part))
+        stored = draft.rows_in(name, seen["parts"])
+        written = draft.replace_parts(name, merged(stored, news, key, combine), seen["parts"])
+        if not deal_anew_if_outgrown(draft, name):
+            return Rewritten(seen["parts"], written)
+    return Rewritten(draft.parts(name), draft[name])
 
 
 def exchange_rows(
-    draft: Draft, name: str, old: DataFrame, new: DataFrame, key: Sequence[str], partition_by: str
-) -> None:
-    """Put `new` in the place of the stored rows `old`, where a row may change its partition.
+    draft: Draft, name: str, old: DataFrame, new: DataFrame, key: Sequence[str]
+) -> DataFrame:
+    """Put `new` in the place of the stored rows `old`, and return their `difference`.
+
+    Rows that are in both cancel out, and only the parts of the others are rewritten. A row may
+    change its part.
+    """
+    part = draft.layout(name).part()
+    changes, seen = materialize_measured(difference(old, new), parts=F.collect_set(part))
+    if seen["parts"]:
+        kept = draft.rows_in(name, seen["parts"]).join(changes, list(key), "left_anti")
+        arrivals = changes.where(F.col(SIGN) > 0).drop(SIGN)
+        draft.replace_parts(name, arrivals.unionByName(kept), seen["parts"])
+        deal_anew_if_outgrown(draft, name)
+    return changes
+
+
+def deal_anew_if_outgrown(draft: Draft, name: str) -> bool:
+    """Rewrite a table with more buckets if it needs them; say whether it did.
 
-    Rows that are in both cancel out, and only the partitions of the others are rewritten.
+    This happens when the table has doubled, so over its life it costs about one write a row.
     """
-    signed = old.withColumn("_sign", F.lit(-1)).unionByName(new.withColumn("_sign", F.lit(1)))
-    changes, seen = materialize_measured(
-        signed.groupBy(old.columns).agg(F.sum("_sign").alias("_sign")).where("_sign != 0"),
-        partitions=F.collect_set(partition_by),
-    )
-    stored = draft[name].where(F.col(partition_by).isin(seen["partitions"]))
-    arrivals = changes.where("_sign > 0").drop("_sign")
-    rewritten = arrivals.unionByName(stored.join(changes, list(key), "left_anti"))
-    draft.replace_partitions(name, rewritten, partition_by, seen["partitions"])
+    layout = draft.layout(name)
+    fitting = layout.sized_for(draft.spark, draft.row_count(name))
+    if outgrown := fitting.n_buckets >= _GROWTH * layout.n_buckets:
+        draft.replace(name, draft[name], fitting)
+    return outgrown

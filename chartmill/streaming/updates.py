@@ -8,16 +8,19 @@ of the track, and no later row withdraws it.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from chartmill.analytics.base import of_tracks
 from chartmill.analytics.overlap import count_overlap
 from chartmill.functions.dates import day_bit, month_key, week_start
 from chartmill.functions.measures import chart_points
 from chartmill.model import GLOBAL_MARKET, GRAIN, MEASURES, STAY
 from chartmill.operators.cleaning import complete_rows, is_entry, out_of_range
+from chartmill.operators.joining import KeySet
 from chartmill.scratch import materialize, materialize_measured
-from chartmill.sources.store import Draft
+from chartmill.sources.layouts import Layout
+from chartmill.sources.store import Draft, partitions_of
 from chartmill.sources.upserts import Rewritten, exchange_rows, upsert
 
+_BY_TRACK = Layout("month", key="track_id")
+
 
 def clean_entries(draft: Draft, batch: DataFrame) -> Rewritten:
     """`clean_entries`: the latest row per track, market and day, and how many versions it had.
@@ -34,32 +37,43 @@ def clean_entries(draft: Draft, batch: DataFrame) -> Rewritten:
     rows = complete_rows(batch).withColumns(
         {"n_versions": F.lit(1), "month": month_key(week_start("snapshot_date"))}
     )
-    return upsert(draft, "clean_entries", rows, GRAIN, "month", latest)
+    return upsert(draft, "clean_entries", rows, GRAIN, _BY_TRACK, latest)
 
 
 def weekly_points(draft: Draft, batch: DataFrame) -> None:
     """`weekly_points` per market and track. A correction takes back the points that it replaces."""
-    months, rows = clean_entries(draft, batch)
-    points = (
-        rows.where(is_entry())
-        .groupBy("market", week_start("snapshot_date").alias("week_start"), "track_id", "month")
-        .agg(
-            F.sum(chart_points()).alias("points"),
-            F.count("*").cast("int").alias("days_on_chart"),
-            F.min("daily_rank").alias("best_rank"),
+
+    def points(rows: DataFrame) -> DataFrame:
+        week = week_start("snapshot_date").alias("week_start")
+        return (
+            rows.where(is_entry())
+            .groupBy("market", week, "track_id", "month")
+            .agg(
+                F.sum(chart_points()).alias("points"),
+                F.count("*").cast("int").alias("days_on_chart"),
+                F.min("daily_rank").alias("best_rank"),
+            )
         )
-    )
-    draft.replace_partitions("weekly_points", points, "month", months)
+
+    # The points are laid out like the entries, so each part follows from the part of that name.
+    parts, rewritten = clean_entries(draft, batch)
+    layout = draft.layout("clean_entries")
+    if "weekly_points" in draft and draft.layout("weekly_points").n_buckets == layout.n_buckets:
+        draft.replace_parts("weekly_points", points(rewritten), parts)
+    else:
+        draft.replace("weekly_points", points(draft["clean_entries"]), layout)
 
 
 def daily_overlap(draft: Draft, batch: DataFrame) -> None:
     """`daily_overlap` of each market with the same day's global chart, whichever came first."""
     seen = _sightings(batch).drop("daily_rank")
-    months, rows = upsert(draft, "sightings", seen, GRAIN, "month", lambda rows: rows.distinct())
+    parts, _ = upsert(draft, "sightings", seen, GRAIN, _BY_TRACK, lambda rows: rows.distinct())
+    months = partitions_of(parts)
+    rows = draft["sightings"].where(F.col("month").isin(months))
     is_global = F.col("market") == GLOBAL_MARKET
     day = ["snapshot_date", "month"]
     overlap = count_overlap(rows.where(~is_global), rows.where(is_global), period=day)
-    draft.replace_partitions("daily_overlap", overlap, "month", months)
+    draft.replace_parts("daily_overlap", overlap, [f"month={month}" for month in months], "month")
 
 
 def track_reach(draft: Draft, batch: DataFrame) -> None:
@@ -100,16 +114,18 @@ def track_reach(draft: Draft, batch: DataFrame) -> None:
     seen = seen.withColumns(
         {"days": day_bit(F.dayofmonth(day)), "first_date": day, "last_date": day}
     )
-    upsert(draft, "track_months", seen, key, "month", by_month)
+    upsert(draft, "track_months", seen, key, _BY_TRACK, by_month)
     if "track_reach" not in draft:
-        draft.replace("track_reach", by_track(draft["track_months"]), "month")
+        layout = _BY_TRACK.sized_for(draft.spark, draft.row_count("track_months"))
+        draft.replace("track_reach", by_track(draft["track_months"]), layout)
         return
-    tracks = materialize(seen.groupBy("track_id").agg(F.min("first_date").alias("first_date")))
-    known = materialize(draft["track_reach"].join(tracks, "track_id", "left_semi"))
-    debuts = tracks.select("first_date").union(known.select("first_date"))
+    tracks = KeySet(seen.select("track_id"))
+    known = materialize(draft.rows_with("track_reach", "track_id", tracks))
+    debuts = seen.select("first_date").union(known.select("first_date"))
     earliest = debuts.agg(month_key(F.min("first_date"))).first()[0]
-    history = of_tracks(draft["track_months"].where(F.col("month") >= earliest), tracks)
-    exchange_rows(draft, "track_reach", known, by_track(history), ["track_id"], "month")
+    history = draft.rows_with("track_months", "track_id", tracks, spread_by="market")
+    renewed = by_track(history.where(F.col("month") >= earliest))
+    exchange_rows(draft, "track_reach", known, renewed, ["track_id"])
 
 
 def chart_runs(draft: Draft, batch: DataFrame) -> None:
@@ -122,14 +138,14 @@ def chart_runs(draft: Draft, batch: DataFrame) -> None:
     days = _sightings(batch).groupBy(*STAY, day.alias("start_date"), day.alias("end_date"))
     runs = _join_touching(days.agg(F.min("daily_rank").alias("best_rank")))
     if "chart_runs" not in draft:
-        draft.replace("chart_runs", runs, "month")
+        draft.replace("chart_runs", runs, _BY_TRACK.sized_for(draft.spark, batch.count()))
         return
     runs, seen = materialize_measured(runs, eve=month_key(F.date_sub(F.min("start_date"), 1)))
     if seen["eve"] is not None:
         recent = draft["chart_runs"].where(F.col("month") >= seen["eve"])
         known = materialize(recent.join(runs, list(STAY), "left_semi"))
         joined = _join_touching(known.unionByName(runs))
-        exchange_rows(draft, "chart_runs", known, joined, [*STAY, "start_date"], "month")
+        exchange_rows(draft, "chart_runs", known, joined, [*STAY, "start_date"])
 
 
 UPDATES = {

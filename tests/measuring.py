@@ -10,12 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 class Work(NamedTuple):
-    """Totals over all tasks, and the most shuffled records that one task received."""
+    """Totals over all tasks, and the most records that one task received by shuffle or read."""
 
     records_read: int
     records_shuffled: int
     bytes_shuffled: int
     most_received: int
+    most_read: int
 
 
 def work_of(spark: SparkSession, folder: Path, make_result: Callable[[], DataFrame]) -> Work:
@@ -42,4 +43,5 @@ def work_of(spark: SparkSession, folder: Path, make_result: Callable[[], DataFra
         sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks),
         sum(task["Shuffle Write Metrics"]["Shuffle Bytes Written"] for task in tasks),
         max(task["Shuffle Read Metrics"]["Total Records Read"] for task in tasks),
+        max(task["Input Metrics"]["Records Read"] for task in tasks),
     )

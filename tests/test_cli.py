@@ -40,6 +40,11 @@ def test_stage_by_stage_from_feed_to_dashboard(spark, run, awkward_folder, tmp_p
     assert "the Pop chart" in run("narrate", warehouse, tmp_path / "texts", "--genre", "Pop")
     run("sql", warehouse, "FROM fact_chart SELECT *", "--save-to", tmp_path / "facts")
     assert spark.read.parquet(str(tmp_path / "facts")).count() > 50
+    assert "title_index" in run("index", warehouse)
+    assert "Kappa" in run("analyse", "search_titles", warehouse, "APP")
+    assert "local_history" in run("analyse", "title_page", warehouse, "Kappa", "--year", "2024")
+    run("reconcile", warehouse, export, tmp_path / "differences")
+    assert Store(spark, tmp_path / "differences").current().row_count("differences") == 0
     assert run("unused", warehouse).strip() == ""
     totals = control_totals(Warehouse.open(spark, export).tables)
     assert_as_defined(totals, awkward_folder, "refresh_and_publish")
@@ -49,8 +54,13 @@ def test_intake_commands(spark, run, awkward_folder, tmp_path):
     assert "suggested_last_year" in run("profile", awkward_folder, tmp_path / "reports")
     assert "quarantine" in run("ingest", awkward_folder, tmp_path / "records")
     assert "faulty" in run("audit_charts", awkward_folder, tmp_path / "reports")
+    assert "n_repeated_id" in run("audit_catalogue", awkward_folder, tmp_path / "reports")
+    (tmp_path / "raw.csv").write_text("id,name,artists,snapshot_date\n")
+    imported = run("import_feed", tmp_path / "raw.csv", tmp_path / "inputs", "--id-column", "id")
+    assert "n_records" in imported
     assert "track_history" in run("history", awkward_folder, tmp_path / "versions")
     assert "inserted" in run("merge", awkward_folder, tmp_path / "facts")
+    assert "Nothing is new" in run("merge", awkward_folder, tmp_path / "facts")
     run("stream", "track_reach", f"{awkward_folder}/chart_feed.parquet", tmp_path / "reach")
     assert "track_reach" in Store(spark, tmp_path / "reach").current()
 

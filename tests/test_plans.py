@@ -8,19 +8,20 @@ from pyspark.sql import functions as F
 from chartmill import FeedCharts, Inputs, Store, Warehouse
 from chartmill.analytics import cubes, rankings
 from chartmill.cli import ANALYSES
-from chartmill.operators import cleaning, combining
+from chartmill.operators import cleaning, combining, profiling
 from chartmill.plans import publishing, serving
 from chartmill.plans.derived import normalized_tables
-from chartmill.plans.warehouse import star_tables
+from chartmill.plans.warehouse import PROFILED_COLUMNS, star_tables
 from chartmill.sources.deliveries import typed_records
-from tests.comparing import assert_as_defined
-from tests.tables import feed_rows, frame
+from tests.comparing import assert_as_defined, assert_same_rows
+from tests.tables import feed_rows, frame, values
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 REQUIRED_ARGUMENTS = {
     "genre_week_best_titles": ["Pop"],
     "search_titles": ["ka"],
     "search_artists": ["ka"],
+    "title_page": ["Alpha"],
     "compare_markets": ["NA"],
     "listed_overlap": [["GL", "NA"]],
 }
@@ -80,6 +81,28 @@ def test_a_scope_reaches_the_scan_of_the_facts(warehouse, plan_of):
     assert "EqualTo(market,GL)" in plan and "daily_movement" not in plan
 
 
+def test_a_title_reaches_the_scan_of_the_facts_as_its_track_ids(warehouse, plan_of):
+    title = warehouse.tracks("title").first().title
+    plan = plan_of(warehouse.where(title=title).facts)
+    assert re.search(r"PushedFilters: .*(In|EqualTo)\(track_id", plan) and "Join" not in plan
+
+
+def test_distinct_measures_are_counted_without_copying_rows(warehouse, plan_of):
+    plan = plan_of(profiling.column_profile(warehouse.all_facts, PROFILED_COLUMNS["entry"]))
+    assert "Expand" not in plan and "SortAggregate" not in plan
+    assert "Generate" not in plan.rpartition("Exchange")[2]
+
+
+def test_bitmaps_count_integers_of_any_size_exactly(spark):
+    numbers = [None, 0, 1, 63, 64, -1, -64, -65, 2**63 - 1, -(2**63), 1, 64]
+    rows = spark.createDataFrame([(n, str(n)) for n in numbers], "n long, text string")
+    profile = profiling.column_profile(rows, {"n": (0, 64), "text": None})
+    counted = profiling.value_counts(rows, rows.columns)
+    assert_same_rows(profiling.profile_of_counts(counted, {"n": (0, 64), "text": None}), profile)
+    found = values(profile, "column_name", "n_rows", "n_non_null", "cardinality")
+    assert found == {"n": (12, 11, 9), "text": (12, 12, 10)}
+
+
 def test_a_cube_slice_prunes_by_year_and_week(spark, warehouse, plan_of, tmp_path):
     cube = serving.store_weekly_cube(warehouse, Store(spark, tmp_path))
     plan = plan_of(cubes.cube_slice(cube, 2024, 1))

@@ -1,9 +1,9 @@
 """How the work grows with hot keys and large groups, with no help from broadcasts or Spark."""
 
+import re
 from functools import partial
 
 import pytest
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartmill import FeedCharts, Inputs, Warehouse
@@ -16,7 +16,7 @@ from chartmill.plans.derived import normalized_tables
 from chartmill.plans.warehouse import star_tables
 from chartmill.scratch import materialize
 from tests.measuring import work_of
-from tests.tables import feed_rows, frame
+from tests.tables import feed_of, feed_rows, frame
 
 HOT_ROWS = 2000
 
@@ -37,13 +37,6 @@ def measure(spark, configure, tmp_path):
     return measured
 
 
-def feed_of(spark, n_rows: int, **columns: str) -> DataFrame:
-    """Plain rows with `row_seq` from 0, and some columns given as SQL over that."""
-    numbers = F.explode(F.sequence(F.lit(0), F.lit(n_rows - 1).cast("long")))
-    plain = frame(spark, "chart_feed", feed_rows({})).withColumn("row_seq", numbers)
-    return materialize(plain.withColumns({name: F.expr(sql) for name, sql in columns.items()}))
-
-
 @pytest.fixture(scope="module")
 def one_hit(spark, empty_folder, tmp_path_factory) -> Warehouse:
     """A warehouse in which one track has a third of the facts."""
@@ -73,6 +66,19 @@ def test_no_task_receives_all_the_facts_of_a_hit(one_hit, measure, analysis):
     assert measure(partial(analysis, one_hit)).most_received < HOT_ROWS / 2
 
 
+def test_bucketed_facts_meet_their_dimensions_where_they_lie(spark, one_hit, measure, tmp_path):
+    export = publishing.export_parquet(one_hit.tables, str(tmp_path / "it's here"), n_buckets=16)
+    facts = export["fact_chart"]
+    sizes = [n for _, n in facts.groupBy(F.input_file_name()).count().collect()]
+    assert len(sizes) == 16 and max(sizes) < HOT_ROWS / 2
+
+    described = publishing.described_facts(export)
+    plan = described._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Bucketed: true") == 2
+    assert len(re.findall(r"Exchange hashpartitioning\(track_key\S+ country_key", plan)) == 1
+    assert measure(partial(publishing.described_facts, export)).most_received < HOT_ROWS / 2
+
+
 def test_no_task_receives_all_the_credits_of_an_artist(spark, measure):
     n_hot = 10 * HOT_ROWS
     artist = f"if(row_seq < {n_hot}, 'star', string(row_seq))"
@@ -103,8 +109,9 @@ def test_similar_sets_make_rows_in_proportion_to_the_sets(spark, measure):
 def test_collaborators_make_rows_in_proportion_to_the_artists(spark, measure, empty_folder):
     def shuffled(n_shared: int) -> int:
         names = [f"a{number}" for number in range(3 * n_shared)]
-        line_ups = (names[: 2 * n_shared], names[n_shared:])
-        rows = feed_rows(*[{"track_id": own[0], "artists": ", ".join(own)} for own in line_ups])
+        solos = names[n_shared : 2 * n_shared]
+        line_ups = [", ".join(names[: 2 * n_shared]), ", ".join(names[n_shared:]), *solos]
+        rows = feed_rows(*[{"track_id": str(n), "artists": own} for n, own in enumerate(line_ups)])
         inputs = Inputs(spark, empty_folder)
         inputs.feed = frame(spark, "chart_feed", rows)
         return measure(partial(artists.collaboration_groups, FeedCharts(inputs))).records_shuffled

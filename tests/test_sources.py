@@ -114,8 +114,23 @@ def test_file_ids_break_ties_by_name_and_outlast_older_files(spark, tmp_path):
     assert cleared.items() < whole.items()
 
 
+def test_large_deliveries_give_the_same_records_as_small_ones(
+    spark, awkward_folder, configure, monkeypatch, tmp_path
+):
+    monkeypatch.setattr(deliveries, "WHOLE_FILE_BYTES", 0)
+    monkeypatch.setattr(deliveries, "RECORDS_PER_BATCH", 4)
+    configure({"spark.sql.files.maxPartitionBytes": "3000"})
+    inputs = Inputs(spark, awkward_folder)
+    small = inputs.delivered_files
+    large = Inputs(spark, deliver(tmp_path, small.toArrow().to_pylist())).delivered_files
+    large = large.withColumn("file_id", F.expr("file_id div 1000000000"))
+    assert large.count() > 5 * small.count()
+    for records in (deliveries.typed_records, deliveries.broken_records):
+        assert_same_rows(records(large), records(small))
+
+
 def test_every_delivered_file_is_read_or_reported(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(deliveries, "MAX_FILE_BYTES", 100)
+    monkeypatch.setattr(deliveries, "WHOLE_FILE_BYTES", 100)
     chart = "track_id\nt1\n"
     contents = dict.fromkeys(["a +%.csv", "b.CSV", "_d.csv", "e.txt"], chart)
     contents["f.csv"] = chart * 20
@@ -123,22 +138,19 @@ def test_every_delivered_file_is_read_or_reported(spark, tmp_path, monkeypatch):
     (tmp_path / "feed_files" / "c.csv.gz").write_bytes(gzip.compress(chart.encode()))
     inputs = Inputs(spark, tmp_path)
     stored = ingest_deliveries(inputs, Store(spark, tmp_path / "store"))
-    read = values(inputs.delivered_files, "file_name", "content")
-    assert read == dict.fromkeys(["a +%.csv", "b.CSV", "c.csv.gz"], chart)
-    assert stored["records"].count() == 3
+    read = stored["records"].join(inputs.delivered_files, "file_id").groupBy("file_name").count()
+    assert dict(read.collect()) == {"a +%.csv": 1, "b.CSV": 1, "c.csv.gz": 1, "f.csv": 39}
     assert {Path(path).name: reason for path, reason in stored["rejected_files"].collect()} == {
         "_d.csv": "name starts with _ or .",
         "e.txt": "not a CSV file",
-        "f.csv": "too large",
     }
 
 
-@pytest.mark.parametrize("multi_line", [True, False])
-def test_feed_records_with_a_wrong_number_of_fields_are_set_aside(spark, tmp_path, multi_line):
-    good = ["track_id,snapshot_date,name,artists,country,daily_rank", "t1,2024-01-01,Hi,Ada,,3"]
+def test_feed_records_with_a_wrong_number_of_fields_are_set_aside(spark, tmp_path):
+    good = ["track_id,snapshot_date,name,artists,country,daily_rank", "t1,2024-01-01,Hi,Ada,-,3"]
     ragged = ["t1,2024-01-01,Hello, World,Ada,IT,3", "t1,2024-01-01,Hi,Ada"]
     (tmp_path / "chart_feed.csv").write_text("\n".join(good + ragged) + "\n")
-    (tmp_path / "chart_feed.csv.json").write_text(json.dumps({"multi_line": multi_line}))
+    (tmp_path / "chart_feed.csv.json").write_text(json.dumps({"null_tokens": ["-"]}))
     staged = stage_feed(Inputs(spark, tmp_path), Store(spark, tmp_path / "store"))
     assert values(staged["chart_rows"], "market", "daily_rank") == {"GL": 3}
     set_aside = values(staged["malformed_records"], "record", "file_name")
@@ -177,7 +189,7 @@ def test_text_inputs_give_the_same_results(spark, sample_folder, text_folder, qu
 
 
 def test_line_order_survives_when_files_are_split(spark, configure, tmp_path):
-    dialect = {"renames": {"id": "track_id"}, "multi_line": False}
+    dialect = {"renames": {"id": "track_id"}}
     (tmp_path / "tag_catalogue.csv.json").write_text(json.dumps(dialect))
     parts = tmp_path / "tag_catalogue.csv"
     parts.mkdir()

@@ -4,10 +4,18 @@ from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
+from pyspark.sql import functions as F
 
 from chartmill import Store
 from chartmill.files import exists
-from chartmill.scratch import CHECKPOINT_SETTING, scratch_folder, short_lived_scratch
+from chartmill.scratch import (
+    CHECKPOINT_SETTING,
+    materialize_measured,
+    scratch_folder,
+    short_lived_scratch,
+)
+from chartmill.sources.store import Release
+from tests.measuring import work_of
 
 
 @pytest.fixture
@@ -67,13 +75,36 @@ def test_partitions_are_replaced_emptied_or_left_alone(spark, store):
     with store.publish() as first:
         first.replace("a", by_tens(1, 11, 21), "ten")
     with store.publish() as second:
-        second.replace_partitions("a", by_tens(12, 31), "ten", [1, 2, 3])
+        second.replace_parts("a", by_tens(12, 31), ["ten=1", "ten=2", "ten=3"])
     assert ids(store.current()["a"]) == [1, 12, 31]
-    assert second.partitions("a") == [0, 1, 3]
+    assert second.partitions("a") == [0, 1, 3] and second.row_count("a") == 3
     assert second.locations("a")[0] == first.locations("a")[0]
     assert store.unused_folders() == first.locations("a")[1:]
 
 
+def test_counts_and_sums_are_taken_while_writing(spark, store, tmp_path):
+    def write():
+        with store.publish() as draft:
+            draft.watch("a", {"total": F.sum("id")})
+            draft.replace("a", spark.range(1000))
+        _, measured = materialize_measured(spark.range(10), last=F.max("id"))
+        assert (draft.observed["a"]["total"], measured["last"]) == (499_500, 9)
+        return store.current().row_counts(["a"])
+
+    assert work_of(spark, tmp_path, write).records_read == 1000 + 10 + 1
+    assert store.current().row_counts(["a"]).collect() == [("a", 1000)]
+
+
+def test_a_manifest_without_layouts_or_counts_is_still_read(spark, store):
+    with store.publish() as draft:
+        draft.replace("a", spark.range(3).withColumn("ten", F.lit(0)), "ten")
+    entry = draft.manifest()["tables"]["a"]
+    del entry["layout"], entry["n_rows"]
+    manifest = {"number": 1, "notes": {}, "tables": {"a": {**entry, "partition_by": "ten"}}}
+    release = Release(spark, store.root, manifest)
+    assert (release.row_count("a"), release["a"].first().ten) == (3, 0)
+
+
 def test_superseded_folders_are_reported_but_not_removed(spark, store):
     with store.publish() as first:
         first.replace("a", spark.range(1))

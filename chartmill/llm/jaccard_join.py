@@ -41,7 +41,7 @@ from chartmill.llm.shingles import shingle_sets
 from chartmill.llm.tiles import led_items, tile_links
 from chartmill.llm.workers import settle
 from chartmill.operators.graph import connected_components
-from chartmill.operators.joining import join_in_parts
+from chartmill.operators.joining import KeyFilter, join_in_parts
 
 SHINGLE_WORDS = 5
 MIN_PERCENT = 80
@@ -99,20 +99,28 @@ def drop_near_duplicates(
     """Keep one row, with all its columns, of each class of `jaccard_classes`.
 
     It is the first in the order of `document_key`; of rows with the same id and text, one stays.
+    Only the rows that go, and repeated ones, take part in this last join. A text of any length is
+    read whole, an empty table gives no rows, and no column is added or replaced whatever its name.
     """
     shards = Shards(documents, id_column, text_column)
     classes = _classes(shards, shingle_words, min_percent, BLOCK_SHINGLES, count_links=False)
-    followers = settle(classes.where(F.col("document") != F.col("leader")).select("document"))
     key, number = unused_name(documents, "document"), unused_name(documents, "copy_number")
+    followers = classes.where(F.col("document") != F.col("leader")).select("document").toDF(key)
+    followers = settle(followers)
+    keyed = documents.withColumn(key, document_key(id_column, text_column))
+    repeated = keyed.groupBy(key).count().where(F.col("count") > 1).select(key)
+    in_question = settle(followers.union(repeated))
+    suspects = KeyFilter(in_question, in_question.count())
+
     others = [column(name) for name in documents.columns if name != text_column]
     copies = Window.partitionBy(key).orderBy(F.to_json(F.struct(*others)))
-    return (
-        documents.withColumn(key, document_key(id_column, text_column))
+    spared = (
+        suspects.likely(keyed)
         .withColumn(number, F.row_number().over(copies))
         .where(F.col(number) == 1)
-        .join(followers.toDF(key), key, "left_anti")
-        .drop(key, number)
+        .join(followers, key, "left_anti")
     )
+    return spared.drop(key, number).union(suspects.others(keyed).drop(key))
 
 
 def _classes(

@@ -91,8 +91,8 @@ class BlockIndex:
         leaders, searching, done = Leaders(len(queries), k), np.arange(len(queries)), 0
         while len(searching) and done < len(self._ids):
             step = slice(done, 2 * done + 1)
-            blocks = order[searching, step]
-            hopeful = leaders.would_take(searching, bounds[searching, step], self._least_ids[blocks])
+            blocks, best_cases = order[searching, step], bounds[searching, step]
+            hopeful = leaders.would_take(searching, best_cases, self._least_ids[blocks])
             askers = searching[np.nonzero(hopeful)[0]]
             self._score(queries, excluded, askers, blocks[hopeful], leaders)
             searching, done = searching[hopeful[:, -1]], step.stop

@@ -35,7 +35,7 @@ def rank_list(
 ) -> DataFrame:
     """Add `position`, from 0, to the rows of one list. Each has a long `id` and its `next` or END.
 
-    Rows with the same `neighbourhood` start in the same task, so its groups must be of bounded size.
+    Rows with the same `neighbourhood` start in the same task, so its groups must be bounded.
     """
     spark = elements.sparkSession
     prepare_workers(spark)

@@ -1,9 +1,9 @@
 """The trie of conversations' opening turns, and what a prefix cache would save below each node.
 
 Subtree totals come from the Euler-tour technique (Tarjan and Vishkin, 1985). Every node has an arc
-that enters it and one that leaves it, and each arc knows the next. Ranking that list gives every arc
-its position, and a subtree is what lies between its top's two arcs: a difference of prefix sums. No
-step depends on the depth of the trie or gathers the children or members of a node.
+that enters it and one that leaves it, and each arc knows the next. Ranking that list gives every
+arc its position, and a subtree is what lies between its top's two arcs: a difference of prefix
+sums. No step depends on the depth of the trie or gathers the children or members of a node.
 """
 
 from typing import NamedTuple
@@ -24,7 +24,7 @@ _TOTALS = ("n_leaves", "saved_tokens")
 
 
 class PrefixTrie(NamedTuple):
-    """`nodes`, each with a digest as its `name`, and `ends`: the name at which each `member` ends."""
+    """`nodes`, each with a digest as its `name`, and `ends`: where each `member` ends."""
 
     nodes: DataFrame
     ends: DataFrame
@@ -116,7 +116,8 @@ def _with_prefix_names(steps: DataFrame, block_size: int) -> DataFrame:
         coarse = blocks.where(is_full | (F.col("block") > 0))
         coarse = coarse.select("conv_id", "block", F.element_at(names, -1), F.lit(0))
         outer = _with_prefix_names(coarse.toDF(*steps.columns), block_size)
-        blocks = blocks.join(outer.withColumnRenamed("depth", "block"), ["conv_id", "block"], "left")
+        outer = outer.withColumnRenamed("depth", "block")
+        blocks = blocks.join(outer, ["conv_id", "block"], "left")
         seeded = _chained(F.coalesce("parent", F.lit(b"")))
         closed = F.array_append(F.slice(seeded, 1, block_size), F.col("name"))
         names = F.when(is_full, closed).otherwise(seeded)

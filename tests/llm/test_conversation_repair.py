@@ -34,7 +34,7 @@ def faults_by_hand(turns: list[tuple]) -> list[str | None]:
 
 
 def cheapest_edits(turns: list[tuple], costs: Costs = Costs()) -> tuple[int, str, list[str]]:
-    """Try edit scripts in the order of their cost and audit until one gives a sound conversation."""
+    """Try edit scripts in the order of their cost and audit until one is well-formed."""
     faults, scripts, tried = faults_by_hand(turns), [(0, "", 0, "", [])], set()
     while True:
         cost, audit, done, initials, lines = heapq.heappop(scripts)
@@ -84,11 +84,15 @@ def messy_turns(seed: int, lengths: list[int]) -> list[tuple]:
     ]
 
 
-@pytest.mark.parametrize("costs", [Costs(), Costs(1, 1, 1, 1), Costs(9, 5, 1, 7), Costs(0, 0, 3, 0)])
+@pytest.mark.parametrize(
+    "costs", [Costs(), Costs(1, 1, 1, 1), Costs(9, 5, 1, 7), Costs(0, 0, 3, 0)]
+)
 def test_every_short_conversation_gets_the_least_of_its_cheapest_audits(costs):
     kinds = [*product(["system", "user", "assistant"], [".", ""]), ("tool", "."), ("user", None)]
     for shape in (shape for length in range(1, 5) for shape in product(kinds, repeat=length)):
-        turns = [(n, role, "" if end is None else f"{n}{end}") for n, (role, end) in enumerate(shape)]
+        turns = [
+            (n, role, "" if end is None else f"{n}{end}") for n, (role, end) in enumerate(shape)
+        ]
         rows = [dict(zip(("turn", "role", "text", "seen_before"), (*t, False))) for t in turns]
         found = turn_edits.repair(rows, None, OPENING, CLOSED, costs)
         lines = [f"{turn['role']}:{turn['text']}" for turn in found["turns"]]
@@ -148,7 +152,7 @@ def test_a_tie_goes_to_the_first_difference_however_far_back():
 def test_one_huge_conversation_is_shared_among_tasks(spark, configure, tmp_path):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     turns = spark.range(40_000).selectExpr(
-        "1L AS conv_id", "id AS turn", "'user' AS role", "if(id % 2 = 0, 'Same.', id || '.') AS text"
+        "1L conv_id", "id turn", "'user' role", "if(id % 2 = 0, 'Same.', id || '.') text"
     )
     work = work_of(
         spark, tmp_path, lambda: repair_report(repair_conversations(turns, piece_bytes=100_000))

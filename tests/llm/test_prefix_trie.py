@@ -75,7 +75,8 @@ def test_the_tour_nests_subtrees_and_tokens_may_be_given(spark):
         (4, 5, 2, 2, 0),
         (7, 8, 3, 1, 0),
     ]
-    assert sorted(map(tuple, trie.ends.collect())) == [(1, 1, 2), (2, 2, 2), (3, 3, 1), (4, 1, 1)]
+    ends = trie.ends.join(trie.nodes, "name").select("member", "conv_id", "depth")
+    assert sorted(map(tuple, ends.collect())) == [(1, 1, 2), (2, 2, 2), (3, 3, 1), (4, 1, 1)]
 
 
 def test_a_list_in_random_order_is_ranked_over_several_levels(spark):
@@ -91,7 +92,7 @@ def test_two_lists_are_refused(spark):
         rank_list(elements, 2, F.col("id"))
 
 
-def test_no_task_gathers_a_deep_conversation_or_a_wide_node(spark, configure, monkeypatch, tmp_path):
+def test_no_task_gathers_a_deep_path_or_a_wide_node(spark, configure, monkeypatch, tmp_path):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     configure({"spark.sql.shuffle.partitions": "16", "spark.sql.autoBroadcastJoinThreshold": "-1"})
     monkeypatch.setattr(tries, "_STRETCH_BITS", 8)
@@ -102,7 +103,8 @@ def test_no_task_gathers_a_deep_conversation_or_a_wide_node(spark, configure, mo
 
     def build():
         nodes = prefix_trie(turns, arcs_per_task=1_000).nodes
-        roots.extend(nodes.where("depth = 0").select("n_children", "n_leaves", "tour_exit").collect())
+        root = nodes.where("depth = 0").select("n_children", "n_leaves", "tour_exit")
+        roots.extend(root.collect())
         return nodes
 
     assert work_of(spark, tmp_path, build).most_received < 15_000

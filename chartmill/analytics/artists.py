@@ -143,7 +143,8 @@ def _collaborator_counts(line_ups: DataFrame) -> DataFrame:
         .select("career", F.explode("newcomers").alias("artist_name"))
         .distinct()
     )
-    weighed = join_in_parts(met, careers.select("artist_name", "n_artists"), "artist_name", "career")
+    weights = careers.select("artist_name", "n_artists")
+    weighed = join_in_parts(met, weights, "artist_name", spread_by="career")
     counts = (
         careers.selectExpr("career", "home_size - 1 AS n_artists")
         .union(weighed.select("career", "n_artists"))

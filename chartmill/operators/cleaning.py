@@ -183,7 +183,7 @@ class CleanFeed(CleanRows):
 
     @property
     def tallies(self) -> dict[str, int]:
-        """The numbers of `rows`, of `entries` and of the rows that meet each `tallied` condition."""
+        """The numbers of `rows`, of `entries` and of the rows under each `tallied` condition."""
         return self._cleaned[1]
 
     @property

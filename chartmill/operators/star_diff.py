@@ -57,12 +57,13 @@ def _differing(name: str, before: DataFrame, after: DataFrame) -> DataFrame:
     def spelled(column: str) -> Column:
         return F.to_json(column, {"ignoreNullFields": "false"}).alias(column)
 
-    outcome = F.when(F.isnull("before"), ADDED).when(F.isnull("after"), REMOVED).otherwise(CHANGED)
+    outcome = F.when(F.isnull("before"), ADDED).when(F.isnull("after"), REMOVED)
+    outcome = outcome.otherwise(CHANGED).alias("outcome")
     return (
         packed(before, "before")
         .join(packed(after, "after"), "natural_key", "full")
         .where(~F.col("before").eqNullSafe(F.col("after")))
-        .select(spelled("natural_key"), outcome.alias("outcome"), *map(spelled, ["before", "after"]))
+        .select(spelled("natural_key"), outcome, spelled("before"), spelled("after"))
     )
 
 

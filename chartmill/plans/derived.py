@@ -26,7 +26,7 @@ from chartmill.sources.inputs import Inputs
 
 
 class LabelledArtists:
-    """The artists of some credits after each genre pass. `credits` is called when they are needed."""
+    """The artists of some credits after each genre pass. `credits` gives those on demand."""
 
     def __init__(self, inputs: Inputs, credits: Callable[[], DataFrame]):
         self.inputs = inputs

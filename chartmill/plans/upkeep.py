@@ -9,8 +9,8 @@ Beside the star, a warehouse that takes merges holds four tables of books:
   exact when rows leave.
 
 Genres travel one step each way. An artist whose credits changed is labelled anew, and if the label
-differs, so are that artist's other tracks. Reports are sums over rows, so each is carried forward by
-taking it on the affected slice of the star before and after.
+differs, so are that artist's other tracks. Reports are sums over rows, so each is carried forward
+by taking it on the affected slice of the star before and after.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -97,10 +97,11 @@ def rebuild_dimensions(inputs: Inputs, clean: CleanRows, draft: Draft) -> None:
         "value_counts": _value_counts(clean.entries, draft),
     }
     layouts = {name: BOOK_LAYOUTS[name].sized_for(draft.spark, n_tracks) for name in books}
+    signature = facts.signature(draft["fact_chart"])
     run_together(
         draft.spark,
         partial(draft.replace_all, books, layouts),
-        partial(warehouse.check_and_report, normalized, draft, facts.signature(draft["fact_chart"])),
+        partial(warehouse.check_and_report, normalized, draft, signature),
     )
     if searching.has_search_index(draft):
         searching.index_names(draft)
@@ -109,7 +110,7 @@ def rebuild_dimensions(inputs: Inputs, clean: CleanRows, draft: Draft) -> None:
 class Upkeep:
     """The work that follows once a draft holds the new clean rows and facts of some `tracks`.
 
-    `old` and `new` are all the clean rows of those tracks, in the release `before` and in the draft.
+    `old` and `new` are all the clean rows of those tracks, in the release `before` and the draft.
     """
 
     def __init__(
@@ -126,7 +127,7 @@ class Upkeep:
         self._keys = SurrogateKeys(draft.notes.get(MOVED_KEYS))
 
     def run(self) -> None:
-        """Update the draft. IntegrityError means that it is unsound, as after a collision of keys."""
+        """Update the draft. IntegrityError means that it is unsound, as when keys collide."""
         artist_changes, affected = self._update_artists()
         track_changes, track_keys = self._update_tracks(affected)
         updates = [
@@ -249,8 +250,8 @@ class Upkeep:
         uses = added_up(
             ["genre"],
             stored.selectExpr("genre_name AS genre", "n_tracks", "n_artists"),
-            track_changes.selectExpr("genre", f"{SIGN} AS n_tracks", "0 AS n_artists"),
-            artist_changes.selectExpr("genre_raw AS genre", "0 AS n_tracks", f"{SIGN} AS n_artists"),
+            track_changes.selectExpr("genre", f"{SIGN} n_tracks", "0 n_artists"),
+            artist_changes.selectExpr("genre_raw AS genre", "0 n_tracks", f"{SIGN} n_artists"),
         ).where("genre IS NOT NULL AND n_tracks + n_artists > 0")
         used = dimensions.described_genres(uses, self._inputs.genre_rules, self._keys)
         exchange_rows(self._draft, "dim_genre", stored, used, ["genre_name"])

@@ -35,7 +35,7 @@ STAR_TABLES = (
     "bridge_artist",
     "fact_chart",
 )
-# Facts are sorted so that a reader of one week skips the others, and one track's lie close together.
+# Facts are sorted so that a reader of one week skips the others, and a track's lie together.
 STAR_LAYOUTS = {
     "fact_chart": Layout("year", "track_id", ("week", "market", "track_id", "snapshot_date")),
     "dim_track": Layout(key="track_key", sort_by=("track_key",), searched_by=("name",)),
@@ -176,7 +176,7 @@ def check_and_report(normalized: Tables, draft: Draft, signature: DataFrame) ->
 
 
 def summarize_profiles(draft: Draft) -> None:
-    """From `layer_profiles`, store `quality_change`, and `table_counts` with the skipped entries."""
+    """From `layer_profiles`, store `quality_change`, and `table_counts` with skipped entries."""
     profiles = draft["layer_profiles"]
     n_entries = profiles.where("layer = 'source' AND table_name = 'entry'").agg(F.max("n_rows"))
     lost = F.when(F.col("table_name") == "fact_chart", n_entries.scalar() - F.col("n_rows"))

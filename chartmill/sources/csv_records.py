@@ -2,9 +2,9 @@
 
 Spark cannot split a file whose quoted fields hold line breaks, because a task that starts in the
 middle does not know whether it is inside quotes. So here every task reads the lines of its split
-under both assumptions, and writes them down once. What a whole split does to the quote state is then
-known, and a prefix scan over one row per split tells which assumption holds and how many records
-come before. Only the lines of records that span several are shuffled.
+under both assumptions, and writes them down once. What a whole split does to the quote state is
+then known, and a prefix scan over one row per split tells which assumption holds and how many
+records come before. Only the lines of records that span several are shuffled.
 
 The result is that of `parsing.csv_records` on the whole file, wherever the splits fall.
 """
@@ -41,7 +41,7 @@ class CsvRecords(NamedTuple):
 
 
 def read_lines(spark: SparkSession, location: str, **options) -> DataFrame:
-    """The lines of UTF-8 files, as `cut_records` takes them. A carriage return stays in its line."""
+    """The lines of UTF-8 files, as `cut_records` takes them. They keep their carriage returns."""
     return spark.read.options(**options).text(location, lineSep="\n")
 
 

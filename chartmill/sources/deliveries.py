@@ -81,9 +81,10 @@ def _in_batches(lines: DataFrame) -> DataFrame:
     size = F.octet_length("file_path") + F.octet_length("header") + _ROW_BYTES
     headers, seen = materialize_measured(cut.headers, n_bytes=total(size))
     in_order = F.sort_array(F.collect_list(F.struct("record_no", "record")))["record"]
+    records_before = (F.min("record_no") - 1).cast("int")
     return (
         cut.records.groupBy("file_path", F.expr(f"record_no div {RECORDS_PER_BATCH}"))
-        .agg(in_order.alias("records"), (F.min("record_no") - 1).cast("int").alias("records_before"))
+        .agg(in_order.alias("records"), records_before.alias("records_before"))
         .join(broadcast_if_small(headers, seen["n_bytes"]), "file_path")
         .withColumn("content", F.concat_ws("\r\n", "header", "records"))
         .select("file_path", "content", "records_before")

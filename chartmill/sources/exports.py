@@ -94,7 +94,7 @@ def read_export(spark: SparkSession, target: str) -> dict[str, DataFrame]:
 
 
 def _write_clustered(rows: DataFrame, location: str, file_format: str, by: Clustering) -> None:
-    """Spark writes buckets only for a table. It is an external one, so dropping it keeps the files."""
+    """Spark writes buckets only for a table. It is external, so dropping it keeps the files."""
     spark, table = rows.sparkSession, f"chartmill_{uuid4().hex}"
     writer = rows.repartition(by.n_buckets, *by.columns).write.partitionBy(by.partition_by)
     writer = writer.bucketBy(by.n_buckets, *by.columns).sortBy(*by.columns)

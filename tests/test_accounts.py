@@ -20,7 +20,7 @@ SURROGATE_KEYS = (
 
 def test_the_counts_of_a_catalogue_file_add_up(spark, tmp_path):
     lines = [
-        "﻿track_id,artist,genre,tags",
+        "\ufefftrack_id,artist,genre,tags",
         "t1,Ada,,",
         't1,Ada,,"pop,\nmetal"',
         ",Bo,rap,",

@@ -19,13 +19,16 @@ from tests.tables import frame, values
 
 
 def split_every(n_bytes: int) -> dict[str, str]:
-    return {"spark.sql.files.maxPartitionBytes": str(n_bytes), "spark.sql.files.openCostInBytes": "0"}
+    return {
+        "spark.sql.files.maxPartitionBytes": str(n_bytes),
+        "spark.sql.files.openCostInBytes": "0",
+    }
 
 
 def records_by_hand(content: str) -> list[str]:
     """Walk through a whole file, one character at a time."""
     records, own, inside, may_open = [], "", False, True
-    content = content.removeprefix("﻿")
+    content = content.removeprefix("\ufeff")
     for place, letter in enumerate(content):
         if letter == "\n" and not inside:
             records.append(own.removesuffix("\r"))
@@ -41,9 +44,9 @@ def records_by_hand(content: str) -> list[str]:
 
 def test_any_jumble_of_quotes_is_cut_as_the_whole_file_would_be(spark, configure, tmp_path):
     chance = random.Random(1)
-    pieces = ["a", "é", ",", ",", '"', '"', '""', ',"', '",', "\n", "\n", "\n", "\r\n", "\r", "\n\n"]
+    pieces = [*'aé,,""', '""', ',"', '",', "\n", "\n", "\n", "\r\n", "\r", "\n\n"]
     contents = {
-        f"{number:03}.csv": chance.choice(["", "﻿"])
+        f"{number:03}.csv": chance.choice(["", "\ufeff"])
         + "".join(chance.choices(pieces, k=chance.randrange(60)))
         + chance.choice(["\n", "z", "\nno\n\nmore\r\nquotes\nfrom\nhere\non"])
         for number in range(60)

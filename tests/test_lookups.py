@@ -79,7 +79,8 @@ def test_the_index_finds_just_the_names_that_contain_a_text(indexed):
     names = [name for (name,) in indexed.artist_names.collect()]
     for text in ["KA", "émi", "uest 1"]:
         expected = sorted(name for name in names if text.lower() in name.lower())
-        assert sorted(name for (name,) in indexed.artists_matching(text).collect()) == expected != []
+        found = sorted(name for (name,) in indexed.artists_matching(text).collect())
+        assert found == expected != []
     assert all(indexed.artists_matching(text).isEmpty() for text in ("", "a", " a "))
 
 
@@ -89,7 +90,7 @@ def test_a_page_falls_back_to_the_first_market_and_may_span_all_years(indexed, a
     history = defined(awkward_folder, "rank_history").sort_by("snapshot_date").to_pylist()
     for day in history:
         if day["title"] == "50%_off":
-            curves.setdefault(day["market"], []).append(f"{day['snapshot_date']}:{day['best_rank']}")
+            curves.setdefault(day["market"], []).append("{snapshot_date}:{best_rank}".format(**day))
     assert {row.market: row.local_history.split("|") for row in page} == curves != {}
     assert {row.global_history for row in page} == {"|".join(curves.get("GL", []))}
     assert [row.position for row in page if row.is_shown] == [1]

@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from chartmill import Store, files
+from chartmill.sources import layouts
 from chartmill.streaming import updates
 from chartmill.streaming.feed import catch_up, follow, read_feed_stream
 from tests.comparing import assert_as_defined
@@ -52,6 +53,20 @@ def test_batches_and_restarts_do_not_matter(arrivals, awkward_folder, table):
     assert_as_defined(tables[table].drop("month"), awkward_folder, f"stream_{table}")
 
 
+@pytest.mark.parametrize("table", ["weekly_points", "daily_overlap", "track_reach"])
+def test_tables_that_outgrow_one_bucket_stay_the_same(
+    arrivals, configure, monkeypatch, awkward_folder, table
+):
+    configure({layouts.BUCKET_SETTING: "50"})
+    monkeypatch.setattr(layouts, "MAX_BUCKETS", 2)
+    feed = pq.read_table(f"{awkward_folder}/chart_feed.parquet")
+    for part in (feed.slice(0, 20), feed.slice(25), feed.slice(20, 5)):
+        arrivals.drop(part)
+    tables = arrivals.catch_up(updates.UPDATES[table])
+    assert max(tables.layout(name).n_buckets for name in tables) == 2
+    assert_as_defined(tables[table].drop("month"), awkward_folder, f"stream_{table}")
+
+
 @pytest.mark.parametrize("was_published", [False, True])
 def test_a_batch_that_was_cut_short_counts_once(arrivals, monkeypatch, was_published):
     arrivals.drop_rows({}, {})

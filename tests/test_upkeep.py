@@ -24,6 +24,7 @@ from tests.measuring import work_of
 from tests.tables import feed_of, feed_rows, frame, values, write_tables
 
 HEADER = "track_id,name,artists,country,snapshot_date,daily_rank,album_name"
+N_FACTS = 240_000
 HISTORY_TABLES = {"clean_rows", "fact_changes", "applied_files"}
 
 
@@ -111,55 +112,55 @@ def test_the_digest_of_the_side_inputs_notices_one_changed_row(spark, awkward_fo
     assert upkeep.side_inputs_digest(inputs) != before
 
 
-class TestALargerWarehouse:
-    N_FACTS = 240_000
-
-    @pytest.fixture(scope="class")
-    def stored(self, spark, empty_folder, tmp_path_factory) -> tuple[Inputs, Store]:
-        """Two thousand tracks, each in four markets for thirty days."""
-        inputs, store = Inputs(spark, empty_folder), Store(spark, tmp_path_factory.mktemp("large"))
-        inputs.feed = feed_of(
-            spark,
-            self.N_FACTS,
-            track_id="'t' || row_seq % 2000",
-            name="md5(string(row_seq % 2000))",
-            artists="'Artist ' || row_seq % 2000",
-            country="string(row_seq % 50 * 4 + row_seq div 60000)",
-            snapshot_date="date_add(snapshot_date, int(row_seq div 2000 % 30))",
-        )
-        spark.conf.set(BUCKET_SETTING, "10000")
-        try:
-            start_warehouse(inputs, store)
-            searching.build_search_index(store)
-        finally:
-            spark.conf.unset(BUCKET_SETTING)
-        return inputs, store
-
-    def test_a_title_page_reads_a_small_part_of_the_facts(self, spark, stored, tmp_path):
-        charts = Warehouse(stored[1].current())
-        title = charts.tracks("title").where("track_id = 't77'").first().title
-        work = work_of(spark, tmp_path, lambda: titles.title_page(charts, title))
-        assert work.records_read < self.N_FACTS / 25
-
-    def test_a_search_reads_neither_all_names_nor_all_facts(self, spark, stored, tmp_path):
-        charts = Warehouse(stored[1].current())
-        text = charts.tracks("title").where("track_id = 't77'").first().title[5:11].upper()
-        assert titles.search_titles(charts, text).first().artist_names == "Artist 77"
-        work = work_of(spark, tmp_path, lambda: titles.search_titles(charts, text))
-        assert work.records_read < self.N_FACTS / 20 and work.records_shuffled < 200
-        work = work_of(spark, tmp_path, lambda: artists.search_artists(charts, "nobody"))
-        assert work.records_read < 100
-
-    def test_merging_a_file_reads_and_rewrites_only_around_its_tracks(self, spark, stored, tmp_path):
-        inputs, store = stored
-        before = store.current()
-        inputs.delivered_files = files_of(spark, "t5,Again,Artist 5,20,2024-01-09,7,First")
-        work = work_of(spark, tmp_path, lambda: refresh_warehouse(inputs, store)["signature"])
-        assert work.records_read < self.N_FACTS / 2
-
-        after = store.current()
-        for table in ("clean_rows", "fact_chart"):
-            assert len(set(after.locations(table)) - set(before.locations(table))) == 1
-        assert after.locations("dim_artist") == before.locations("dim_artist")
-        assert after["signature"].first().sum_rank == self.N_FACTS + 6
-        assert after["fact_report"].first().n_read == StoredCleanRows(after["clean_rows"]).n_entries
+@pytest.fixture(scope="module")
+def stored(spark, empty_folder, tmp_path_factory) -> tuple[Inputs, Store]:
+    """Two thousand tracks, each in four markets for thirty days."""
+    inputs, store = Inputs(spark, empty_folder), Store(spark, tmp_path_factory.mktemp("large"))
+    inputs.feed = feed_of(
+        spark,
+        N_FACTS,
+        track_id="'t' || row_seq % 2000",
+        name="md5(string(row_seq % 2000))",
+        artists="'Artist ' || row_seq % 2000",
+        country="string(row_seq % 50 * 4 + row_seq div 60000)",
+        snapshot_date="date_add(snapshot_date, int(row_seq div 2000 % 30))",
+    )
+    spark.conf.set(BUCKET_SETTING, "10000")
+    try:
+        start_warehouse(inputs, store)
+        searching.build_search_index(store)
+    finally:
+        spark.conf.unset(BUCKET_SETTING)
+    return inputs, store
+
+
+def test_a_title_page_reads_a_small_part_of_the_facts(spark, stored, tmp_path):
+    charts = Warehouse(stored[1].current())
+    title = charts.tracks("title").where("track_id = 't77'").first().title
+    work = work_of(spark, tmp_path, lambda: titles.title_page(charts, title))
+    assert work.records_read < N_FACTS / 25
+
+
+def test_a_search_reads_neither_all_names_nor_all_facts(spark, stored, tmp_path):
+    charts = Warehouse(stored[1].current())
+    text = charts.tracks("title").where("track_id = 't77'").first().title[5:11].upper()
+    assert titles.search_titles(charts, text).first().artist_names == "Artist 77"
+    work = work_of(spark, tmp_path, lambda: titles.search_titles(charts, text))
+    assert work.records_read < N_FACTS / 20 and work.records_shuffled < 200
+    work = work_of(spark, tmp_path, lambda: artists.search_artists(charts, "nobody"))
+    assert work.records_read < 100
+
+
+def test_merging_a_file_reads_and_rewrites_only_around_its_tracks(spark, stored, tmp_path):
+    inputs, store = stored
+    before = store.current()
+    inputs.delivered_files = files_of(spark, "t5,Again,Artist 5,20,2024-01-09,7,First")
+    work = work_of(spark, tmp_path, lambda: refresh_warehouse(inputs, store)["signature"])
+    assert work.records_read < N_FACTS / 2
+
+    after = store.current()
+    for table in ("clean_rows", "fact_chart"):
+        assert len(set(after.locations(table)) - set(before.locations(table))) == 1
+    assert after.locations("dim_artist") == before.locations("dim_artist")
+    assert after["signature"].first().sum_rank == N_FACTS + 6
+    assert after["fact_report"].first().n_read == StoredCleanRows(after["clean_rows"]).n_entries

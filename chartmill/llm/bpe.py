@@ -88,10 +88,7 @@ def encode(documents: DataFrame, vocabulary: Vocabulary, text_column: str = "tex
     shared = documents.sparkSession.sparkContext.broadcast((vocabulary, _classes()))
 
     def token_ids(texts: pa.Array) -> tuple:
-        vocabulary, classes = shared.value
-        pieces, text_offsets = pretokens.split(texts, classes)
-        encoded = encode_pieces(pieces.dictionary, vocabulary).take(pieces.indices)
-        return (list_array(encoded.values, encoded.offsets.to_numpy()[text_offsets]),)
+        return (_ids_of(texts, *shared.value),)
 
     return with_computed(documents, text_of(text_column), token_ids, "token_ids array<int>")
 
@@ -99,23 +96,53 @@ def encode(documents: DataFrame, vocabulary: Vocabulary, text_column: str = "tex
 def decode(rows: DataFrame, vocabulary: Vocabulary, ids_column: str = "token_ids") -> DataFrame:
     """Add `decoded`: the bytes of the tokens, which for the ids of a whole text are its UTF-8.
 
-    It is null where the list is null, or holds a null or an id that the vocabulary lacks.
+    It is null where the list is null, or holds a null or an id that the vocabulary lacks. A list of
+    any length is read whole, repeated rows are each decoded, and an empty table gives no rows.
+    Other columns are kept, but one that is called `decoded` is replaced.
     """
     prepare_workers(rows.sparkSession)
     shared = rows.sparkSession.sparkContext.broadcast(vocabulary.tokens)
 
     @F.arrow_udf("binary")
     def token_bytes(lists: pa.Array) -> pa.Array:
-        tokens, ids = shared.value.cast(pa.binary()), lists.flatten()
-        known = pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(tokens)))
-        offsets = offsets_of(pc.list_value_length(lists).fill_null(0).to_numpy())
-        spelled = list_array(tokens.take(pc.if_else(known, ids, None)), offsets)
-        return pc.if_else(lists.is_valid(), pc.binary_join(spelled, b""), None)
+        return _bytes_of(lists, shared.value)
 
     decoded = token_bytes(column(ids_column))
     return rows.select(*other_columns(rows, ["decoded"]), decoded.alias("decoded"))
 
 
+def encode_verified(
+    documents: DataFrame, vocabulary: Vocabulary, text_column: str = "text"
+) -> DataFrame:
+    """Like `encode`, and add `decodes_exactly`: whether decoding the ids gives back the text.
+
+    One Python worker does both, where `decode` after `encode` would keep two on every core.
+    """
+    shared = documents.sparkSession.sparkContext.broadcast((vocabulary, _classes()))
+
+    def round_trip(texts: pa.Array) -> tuple:
+        vocabulary, classes = shared.value
+        ids = _ids_of(texts, vocabulary, classes)
+        return ids, pc.equal(_bytes_of(ids, vocabulary.tokens), texts.cast(pa.binary()))
+
+    schema = "token_ids array<int>, decodes_exactly boolean"
+    return with_computed(documents, text_of(text_column), round_trip, schema)
+
+
+def _ids_of(texts: pa.Array, vocabulary: Vocabulary, classes: np.ndarray) -> pa.ListArray:
+    pieces, text_offsets = pretokens.split(texts, classes)
+    encoded = encode_pieces(pieces.dictionary, vocabulary).take(pieces.indices)
+    return list_array(encoded.values, encoded.offsets.to_numpy()[text_offsets])
+
+
+def _bytes_of(lists: pa.Array, tokens: pa.Array) -> pa.Array:
+    tokens, ids = tokens.cast(pa.binary()), lists.flatten()
+    known = pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(tokens)))
+    offsets = offsets_of(pc.list_value_length(lists).fill_null(0).to_numpy())
+    spelled = list_array(tokens.take(pc.if_else(known, ids, None)), offsets)
+    return pc.if_else(lists.is_valid(), pc.binary_join(spelled, b""), None)
+
+
 def encode_pieces(pieces: pa.Array, vocabulary: Vocabulary) -> pa.ListArray:
     """The ids of each of some non-empty byte strings."""
     sizes = pc.binary_length(pieces).to_numpy()

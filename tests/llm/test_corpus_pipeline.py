@@ -4,11 +4,12 @@ import random
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 import corpus_pipeline
 from chartmill.llm import queries
 from chartmill.scratch import materialize
-from tests.llm.corpora import records, with_clashes
+from tests.llm.corpora import ODD_TEXTS, documents_of, records, with_clashes
 
 
 def prose(seed: int, n_words: int, words_per_line: int = 10**6) -> str:
@@ -59,3 +60,21 @@ def test_each_stage_acts_on_its_own_cases_and_leaves_the_rest(spark, tmp_path):
     encoded = records(corpus_pipeline.encode_tokens(spark, docs, str(tmp_path)))
     assert sorted(str(row["doc_id"]) for row in encoded) == ["1", "4", "5", "9", "None"]
     assert all(row["decodes_exactly"] and row["n_tokens"] > 0 for row in encoded)
+
+
+@pytest.mark.parametrize(
+    ("name", "lost"),
+    [("line_dedup", []), ("jaccard_join", [0, 7]), ("decontamination", []), ("bpe_round_trip", [])],
+)
+def test_later_stages_take_odd_rows_directly(spark, sample_folder, name, lost):
+    rows = [*enumerate(ODD_TEXTS), (0, None)]
+    docs = documents_of(spark, rows).selectExpr(
+        "*", "string(NULL) AS lang", "string(NULL) AS source", "bigint(NULL) AS n_chars"
+    )
+    docs = with_clashes(docs, "kept_text", "n_hit", "token_ids", "decodes_exactly")
+    kept = records(dict(corpus_pipeline.STAGES)[name](spark, docs, sample_folder))
+    assert sorted([row["doc_id"] for row in kept] + lost) == sorted(key for key, _ in rows)
+    if name == "bpe_round_trip":
+        assert all(row["decodes_exactly"] for row in kept)
+    else:
+        assert all(row["text"] == ODD_TEXTS[row["doc_id"]] for row in kept)

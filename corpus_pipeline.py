@@ -2,7 +2,8 @@
 
 A stage takes the session, the documents that the stage before it kept, and the folder of input
 tables. All but the last return `DOCUMENT_COLUMNS`; any other column is left behind. Nulls, repeated
-rows and ties are treated as each stage's operator describes, and an empty table stays empty.
+rows and ties are treated as each stage's operator describes, and an empty table stays empty. Every
+stage reads a text of any length whole, in one worker that needs some fifty times its size.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -67,14 +68,13 @@ def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     A null or empty text has no ids, and repeated rows are each encoded.
     """
     vocabulary = bpe.Vocabulary.read(tokenizer_file(ENCODING_RANKS))
-    decoded = bpe.decode(bpe.encode(docs.select(DOCUMENT_COLUMNS), vocabulary), vocabulary)
-    return decoded.select(
+    return bpe.encode_verified(docs.select(DOCUMENT_COLUMNS), vocabulary).select(
         "doc_id",
         "lang",
         "source",
         "token_ids",
         F.size("token_ids").cast("long").alias("n_tokens"),
-        (F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")).alias("decodes_exactly"),
+        "decodes_exactly",
     )
 
 

@@ -37,6 +37,8 @@ ENCODING_RANKS = "byte_bpe_multi_50k.tiktoken"
 CONTEXT_TOKENS = 1024
 QUERY_EVERY = 100
 
+_STRETCH_BITS = 14
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One of the input tables."""
@@ -213,7 +215,11 @@ def repair_report(pieces: DataFrame, expected: DataFrame | None = None) -> DataF
 
 def trie_report(trie: PrefixTrie) -> DataFrame:
     """The nodes of a trie, each with a digest of the ids of the conversations that end there."""
-    ends = joined_sha256(trie.ends, ["name"], "member", F.col("member").cast("string"), ",")
+    listed = F.array_join(F.sort_array(F.collect_list("member")).cast("array<string>"), ",")
+    # Many tasks sort and spell the ids of a much repeated conversation, a stretch of them each.
+    stretch = F.shiftright("member", _STRETCH_BITS).alias("stretch")
+    stretches = trie.ends.groupBy("name", stretch).agg(listed.alias("ids"))
+    ends = joined_sha256(stretches, ["name"], "stretch", F.col("ids"), ",")
     return (
         trie.nodes.join(ends, "name", "left")
         .withColumn("ends_sha256", F.coalesce("sha256", F.lit(EMPTY_SHA256)))

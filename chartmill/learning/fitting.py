@@ -5,6 +5,8 @@ import warnings
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.sql import DataFrame
 
+from chartmill.scratch import scratch_folder
+
 MAX_ITERATIONS = 500
 TOLERANCE = 1e-4
 
@@ -18,4 +20,9 @@ def fit_logistic(train: DataFrame, label: str, family: str) -> LogisticRegressio
     if model.summary.totalIterations >= MAX_ITERATIONS:
         message = f"The model of {label} has not converged after {MAX_ITERATIONS} iterations."
         warnings.warn(message, RuntimeWarning, stacklevel=2)
-    return model
+    # The summary of a model of two classes holds the session, which Spark 4.1 cannot send to a task
+    # once it has observed metrics. A stored model comes back without its summary.
+    spark = train.sparkSession
+    location = f"{scratch_folder(spark)}/model"
+    model.write().session(spark).save(location)
+    return LogisticRegressionModel.read().session(spark).load(location)

@@ -22,6 +22,9 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values
 
 
+_LENGTH_SEEDS = mix(~np.arange(_LONG_WORD_BYTES + 1, dtype=np.uint64))
+
+
 def pair_hashes(left: np.ndarray, right: np.ndarray, seed: int = 0) -> np.ndarray:
     """A 64-bit hash of each ordered pair. The left values must be hashes themselves."""
     return mix(left * np.uint64(0x9E3779B97F4A7C15 + 2 * seed) + right)
@@ -118,19 +121,23 @@ class Words:
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each word."""
         lengths = self.ends - self.starts
-        hashes = pair_hashes(
-            lengths.astype(np.uint64), self.texts.leading_bytes(self.starts, lengths)
-        )
+        hashes = _LENGTH_SEEDS.take(lengths, mode="clip")
+        hashes = _absorbed(hashes, self.texts.leading_bytes(self.starts, lengths))
         longer = np.flatnonzero(lengths > 8)
         for done in range(8, _LONG_WORD_BYTES, 8):
             further = self.texts.leading_bytes(self.starts[longer] + done, lengths[longer] - done)
-            hashes[longer] = pair_hashes(hashes[longer], further)
+            hashes[longer] = _absorbed(hashes[longer], further)
             longer = longer[lengths[longer] > done + 8]
         for word in longer:
             content = self.texts.data[self.starts[word] : self.ends[word]]
             hashes[word] = xxhash.xxh3_64_intdigest(content)
         return hashes
 
+    def spellings(self, words: np.ndarray) -> pa.Array:
+        """The bytes of each of the given words."""
+        starts, lengths = self.starts[words], self.ends[words] - self.starts[words]
+        return binary_array(self.texts.data[ranges(starts, lengths)], offsets_of(lengths))
+
     def window_starts(self, width: int) -> np.ndarray:
         """The words at which `width` consecutive words of one text begin."""
         return ranges(self.offsets[:-1], np.maximum(self.counts - width + 1, 0))
@@ -177,6 +184,15 @@ class Words:
         )
 
 
+def _absorbed(hashes: np.ndarray, blocks: np.ndarray) -> np.ndarray:
+    """The hashes after eight more bytes each.
+
+    The bytes enter both before and after the scramble, so that it cannot be undone to find bytes
+    that make up for a difference in the hashes.
+    """
+    return mix(hashes ^ blocks) + blocks
+
+
 def _marked_runs(marked: np.ndarray, breaks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     joined = np.zeros(len(marked) + 1, dtype=bool)
     joined[1:-1] = marked[1:] & marked[:-1]

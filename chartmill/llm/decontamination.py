@@ -1,30 +1,27 @@
 """Finding and removing passages of test items in training documents."""
 
-from dataclasses import dataclass, replace
+from dataclasses import replace
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chartmill.llm.arrays import Texts, Words
-from chartmill.llm.columns import SPANS, column, text_of, unused_name
-from chartmill.llm.suffix_automaton import WindowAutomaton
+from chartmill.llm.arrays import Texts
+from chartmill.llm.columns import SPANS, column, other_columns, text_of, unused_name
+from chartmill.llm.item_matching import HITS, Matcher, compile_matchers, normalized_words
 from chartmill.llm.workers import with_computed
 from chartmill.operators.combining import stacked
-from chartmill.scratch import materialize
+from chartmill.operators.joining import KeyFilter, join_in_parts
+from chartmill.scratch import materialize, materialize_measured
 
 WINDOW_WORDS = 13
 MAX_HIT_PERCENT = 5
-# Test items per automaton, in bytes of text. A worker needs about 100 MB to hold one this large.
+# Test items per automaton, in bytes of text. A task needs about 150 MB to build one this large.
 PART_BYTES = 2**20
+# The finished automata that a worker holds at once. They take some twelve times their text.
+MATCHER_BYTES = 320 * 2**20
 
-# After lower-casing, words are made of digits, a to z and everything beyond ASCII.
-_WORD_BYTES = np.array([byte > 0x7F or chr(byte).isalnum() for byte in range(256)])
-_HITS = "struct<firsts:array<int>,ends:array<int>,item_ids:array<string>,longest:int>"
 _SCHEMA = (
     "n_words long, item_ids array<string>, longest_match long, contaminated boolean,"
     f"n_hit long, hit_spans {SPANS}, clean_text string"
@@ -40,6 +37,7 @@ def decontaminate(
     window_words: int = WINDOW_WORDS,
     max_hit_percent: int = MAX_HIT_PERCENT,
     part_bytes: int = PART_BYTES,
+    matcher_bytes: int = MATCHER_BYTES,
 ) -> DataFrame:
     """Mark the words of each document that lie in a window of a test item.
 
@@ -55,37 +53,27 @@ def decontaminate(
     A null text has no words, in either table. An item without an id still hits but is not listed.
     Repeated items count once and repeated documents are each judged.
 
-    The items become a suffix automaton that is broadcast, and documents stream through it where
-    they lie. Items beyond `part_bytes` are dealt over several automata of about that size. Each
-    further one costs a scan of the documents, and their hits are joined in at the end.
+    The executors compile the items into suffix automata of about `part_bytes` of text each. These
+    are broadcast, and the documents stream through them where they lie, in one scan. Only automata
+    beyond `matcher_bytes` cost a further scan, after which just the documents with hits are joined.
 
     A text of any length is read whole, and an empty table gives no rows. Other columns are kept,
     but one with the name of an added column is replaced.
     """
-    spark = documents.sparkSession
     items = items.select(
         column(item_id_column).cast("string").alias("id"), text_of(item_text_column).alias("text")
     )
-    n_parts = 1 + (items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // part_bytes
-
-    def matcher_of(part: int) -> Broadcast:
-        own = items.where(F.pmod(F.xxhash64("id", "text"), F.lit(n_parts)) == part).distinct()
-        return spark.sparkContext.broadcast(_Matcher.of(own.toArrow(), window_words))
-
     text, earlier = text_of(text_column), unused_name(documents, "earlier_hits")
-    if n_parts > 1:
-        found = stacked(_hits_by_text(documents, text, matcher_of(n)) for n in range(1, n_parts))
-        key = unused_name(documents, "digest")
-        by_text = found.groupBy("digest").agg(F.collect_list("hits")).toDF(key, earlier)
-        documents = documents.withColumn(key, _digest(text)).join(by_text, key, "left").drop(key)
-    else:
-        documents = documents.withColumn(earlier, F.lit(None).cast(f"array<{_HITS}>"))
-    matcher = matcher_of(0)
+    found = []
+    for matcher in compile_matchers(items, window_words, part_bytes, matcher_bytes):
+        if not matcher.is_last:
+            found.append(_hits_by_text(documents, text, matcher))
+    documents = _with_hits(documents, text_column, found, earlier)
 
     def judge(texts: pa.Array, earlier_hits: pa.Array) -> tuple:
-        words = _normalized_words(texts)
-        hits = [found or [] for found in earlier_hits.to_pylist()]
-        for number, own in matcher.value.hits_in(words).items():
+        words = normalized_words(texts)
+        hits = [parts or [] for parts in earlier_hits.to_pylist()]
+        for number, own in matcher.hits_in(words).items():
             hits[number].append(own)
         ranges = [
             (origin + first, origin + end)
@@ -103,65 +91,41 @@ def decontaminate(
     return with_computed(documents, text, judge, _SCHEMA, F.col(earlier)).drop(earlier)
 
 
-@dataclass(frozen=True)
-class _Matcher:
-    """The automaton of some items, over the numbers that `vocabulary` gives to word hashes."""
-
-    automaton: WindowAutomaton
-    vocabulary: pd.Index
-    shortest_window: int
-
-    @classmethod
-    def of(cls, items: pa.Table, window_words: int) -> "_Matcher":
-        words = _normalized_words(items["text"])
-        numbers, vocabulary = pd.factorize(words.hashes())
-        sequences = [part.tolist() for part in np.split(numbers, words.offsets[1:-1])]
-        automaton = WindowAutomaton(zip(items["id"].to_pylist(), sequences), window_words)
-        shortest = words.counts[words.counts > 0].min(initial=window_words)
-        return cls(automaton, pd.Index(vocabulary), shortest)
-
-    def hits_in(self, words: Words) -> dict[int, dict]:
-        """For each text with hits, by its number: a value of the type `_HITS`."""
-        numbers = self.vocabulary.get_indexer(words.hashes())
-        # A word that no item has resets the automaton, so short stretches between them are skipped.
-        firsts, ends = words.runs(numbers >= 0)
-        long_enough = ends - firsts >= self.shortest_window
-        firsts, ends = firsts[long_enough], ends[long_enough]
-        owners = words.text_numbers(firsts)
-        stretches = np.column_stack([owners, firsts - words.offsets[owners], firsts, ends])
-
-        found: dict[int, dict] = {}
-        for text, base, first, end in stretches.tolist():
-            for at, size, matched, items in self.automaton.windows_in(numbers[first:end].tolist()):
-                if text not in found:
-                    found[text] = {"firsts": [], "ends": [], "item_ids": set(), "longest": 0}
-                hits = found[text]
-                hits["firsts"].append(base + at - size)
-                hits["ends"].append(base + at)
-                hits["item_ids"] |= items
-                hits["longest"] = max(hits["longest"], matched)
-        for hits in found.values():
-            hits["item_ids"] = sorted(hits["item_ids"] - {None})
-        return found
-
-
-def _hits_by_text(documents: DataFrame, text: Column, matcher: Broadcast) -> DataFrame:
+def _hits_by_text(documents: DataFrame, text: Column, matcher: Matcher) -> DataFrame:
     """The `digest` and `hits` of each distinct text that has any."""
 
     def find(texts: pa.Array) -> tuple:
-        found = matcher.value.hits_in(_normalized_words(texts))
+        found = matcher.hits_in(normalized_words(texts))
         return ([found.get(number) for number in range(len(texts))],)
 
     texts = documents.select(text.alias("text"))
-    hit = with_computed(texts, F.col("text"), find, f"hits {_HITS}").where("hits IS NOT NULL")
+    hit = with_computed(texts, F.col("text"), find, f"hits {HITS}").where("hits IS NOT NULL")
     stored = materialize(hit.select(_digest(F.col("text")).alias("digest"), "hits").distinct())
-    matcher.unpersist()
+    matcher.release()
     return stored
 
 
-def _digest(text: Column) -> Column:
-    return F.unhex(F.sha2(text, 256))
+def _with_hits(
+    documents: DataFrame, text_column: str, found: list[DataFrame], name: str
+) -> DataFrame:
+    """Add the stored hits of each text as a list. Documents without any are not shuffled."""
+    nothing = F.lit(None).cast(f"array<{HITS}>").alias(name)
+    if not found:
+        return documents.select("*", nothing)
+    key = unused_name(documents, "digest")
+    by_text, sizes = materialize_measured(
+        stacked(found).groupBy("digest").agg(F.collect_list("hits")).toDF(key, name),
+        n_texts=F.count("*"),
+    )
+    is_hit = KeyFilter(by_text.select(key), sizes["n_texts"])
+    keyed = documents.withColumn(key, _digest(text_of(text_column)))
+    # The copies of one text are spread over tasks by whatever else their rows hold.
+    rest = F.struct(F.lit(0), *other_columns(documents, [text_column])).cast("string")
+    row = F.struct(*map(column, documents.columns))
+    packed = is_hit.likely(keyed).select(key, row.alias("row"), F.hash(rest).alias("spread"))
+    joined = join_in_parts(packed, by_text, key, "spread", "left").select("row.*", name)
+    return joined.union(is_hit.others(keyed).drop(key).select("*", nothing))
 
 
-def _normalized_words(texts: pa.Array | pa.ChunkedArray) -> Words:
-    return Words.of(Texts.of(pc.ascii_lower(texts)), _WORD_BYTES)
+def _digest(text: Column) -> Column:
+    return F.unhex(F.sha2(text, 256))

@@ -1,6 +1,9 @@
 """A generalised suffix automaton that finds windows of test items in a stream of words."""
 
-from collections.abc import Hashable, Iterable, Iterator, Sequence
+from array import array
+from bisect import bisect_left
+from collections.abc import Hashable, Iterable, Iterator, Sequence, Sized
+from itertools import accumulate, chain
 
 
 class WindowAutomaton:
@@ -9,77 +12,118 @@ class WindowAutomaton:
     A window is `width` consecutive words of an item, or the whole of a shorter item. A state stands
     for the stretches that end at the same places; they are suffixes of its longest one. Its link
     leads to the state of the next shorter suffix. There are at most two states per item word.
+
+    All of it lies in flat arrays of 32-bit numbers, about 50 bytes per item word. The moves of a
+    state, its windows and the items of a window are consecutive entries, found by an array of cuts.
     """
 
     def __init__(self, items: Iterable[tuple[Hashable, Sequence[int]]], width: int):
-        self._moves: list[dict[int, int]] = [{}]
-        self._link, self._length = [-1], [0]
         items = list(items)
-        for _, words in items:
-            state = 0
-            for word in words:
-                state = self._extend(state, word)
+        self._ids = [item for item, _ in items]
+        draft = _Draft([words for _, words in items], width)
+        self._link, self._length = array("i", draft.link), array("i", draft.length)
+        self._nearest = array("i", draft.nearest_with_window())
 
-        # state -> size of a window that it stands for -> the items with that window
-        self._windows: dict[int, dict[int, set]] = {}
-        for item, words in items:
-            size, state = min(width, len(words)), 0
-            for n_read, word in enumerate(words, start=1):
-                state = self._moves[state][word]
-                while self._length[self._link[state]] >= size:
-                    state = self._link[state]
-                if n_read >= size:
-                    self._windows.setdefault(state, {}).setdefault(size, set()).add(item)
+        self._move_cuts = _cuts(draft.moves)
+        self._move_words, self._targets = array("i"), array("i")
+        for moves in draft.moves:
+            words = sorted(moves)
+            self._move_words.extend(words)
+            self._targets.extend(map(moves.__getitem__, words))
 
-        # The first state with a window on the way along the links; 0 if there is none.
-        self._nearest = [0] * len(self._link)
-        for state in sorted(range(1, len(self._link)), key=self._length.__getitem__):
-            inherited = self._nearest[self._link[state]]
-            self._nearest[state] = state if state in self._windows else inherited
+        windows = [draft.windows.get(state, {}) for state in range(len(draft.link))]
+        holders = [numbers for by_size in windows for numbers in by_size.values()]
+        self._window_cuts, self._sizes = _cuts(windows), array("i", chain.from_iterable(windows))
+        self._item_cuts, self._items = _cuts(holders), array("i", chain.from_iterable(holders))
 
     def windows_in(self, words: Iterable[int]) -> Iterator[tuple[int, int, int, set]]:
         """Each occurrence of a window: its end, its size, the longest match there, its items."""
-        moves, link, length, nearest = self._moves, self._link, self._length, self._nearest
+        link, length, nearest, cuts = self._link, self._length, self._nearest, self._window_cuts
         state = matched = 0
         for end, word in enumerate(words, start=1):
-            while state and word not in moves[state]:
+            while not (target := self._move(state, word)) and state:
                 state = link[state]
                 matched = length[state]
-            state = moves[state].get(word, 0)
-            matched = matched + 1 if state else 0
+            state, matched = target, matched + 1 if target else 0
             holder = nearest[state]
             while holder:
-                for size, items in self._windows[holder].items():
-                    if size <= matched:
-                        yield end, size, matched, items
+                for window in range(cuts[holder], cuts[holder + 1]):
+                    if self._sizes[window] <= matched:
+                        yield end, self._sizes[window], matched, self._items_with(window)
                 holder = nearest[link[holder]]
 
+    def _move(self, state: int, word: int) -> int:
+        """Where a word leads from a state; 0 if nowhere."""
+        end = self._move_cuts[state + 1]
+        at = bisect_left(self._move_words, word, self._move_cuts[state], end)
+        return self._targets[at] if at < end and self._move_words[at] == word else 0
+
+    def _items_with(self, window: int) -> set:
+        numbers = self._items[self._item_cuts[window] : self._item_cuts[window + 1]]
+        return set(map(self._ids.__getitem__, numbers))
+
+
+def _cuts(parts: Iterable[Sized]) -> array:
+    return array("i", accumulate(map(len, parts), initial=0))
+
+
+class _Draft:
+    """The automaton while it grows, with a dictionary of moves for each state."""
+
+    def __init__(self, items: list[Sequence[int]], width: int):
+        self.moves: list[dict[int, int]] = [{}]
+        self.link, self.length = [-1], [0]
+        for words in items:
+            state = 0
+            for word in words:
+                state = self._extend(state, word)
+
+        # state -> size of a window that it stands for -> the numbers of the items with that window
+        self.windows: dict[int, dict[int, list[int]]] = {}
+        for number, words in enumerate(items):
+            size, state = min(width, len(words)), 0
+            for n_read, word in enumerate(words, start=1):
+                state = self.moves[state][word]
+                while self.length[self.link[state]] >= size:
+                    state = self.link[state]
+                if n_read >= size:
+                    holders = self.windows.setdefault(state, {}).setdefault(size, [])
+                    if holders[-1:] != [number]:
+                        holders.append(number)
+
+    def nearest_with_window(self) -> list[int]:
+        """For each state, the first one with a window along its links; 0 if there is none."""
+        nearest = [0] * len(self.link)
+        for state in sorted(range(1, len(self.link)), key=self.length.__getitem__):
+            nearest[state] = state if state in self.windows else nearest[self.link[state]]
+        return nearest
+
     def _extend(self, last: int, word: int) -> int:
         """The state for the longest stretch of `last` followed by a word, made if need be."""
-        if word in self._moves[last]:
+        if word in self.moves[last]:
             return self._exact_target(last, word)
-        state, suffix = self._add_state({}, 0, self._length[last] + 1), last
-        while suffix >= 0 and word not in self._moves[suffix]:
-            self._moves[suffix][word] = state
-            suffix = self._link[suffix]
+        state, suffix = self._add_state({}, 0, self.length[last] + 1), last
+        while suffix >= 0 and word not in self.moves[suffix]:
+            self.moves[suffix][word] = state
+            suffix = self.link[suffix]
         if suffix >= 0:
-            self._link[state] = self._exact_target(suffix, word)
+            self.link[state] = self._exact_target(suffix, word)
         return state
 
     def _exact_target(self, source: int, word: int) -> int:
         """Where a word leads, split off from any state that also stands for longer stretches."""
-        target, length = self._moves[source][word], self._length[source] + 1
-        if self._length[target] == length:
+        target, length = self.moves[source][word], self.length[source] + 1
+        if self.length[target] == length:
             return target
-        clone = self._add_state(dict(self._moves[target]), self._link[target], length)
-        self._link[target] = clone
-        while source >= 0 and self._moves[source].get(word) == target:
-            self._moves[source][word] = clone
-            source = self._link[source]
+        clone = self._add_state(dict(self.moves[target]), self.link[target], length)
+        self.link[target] = clone
+        while source >= 0 and self.moves[source].get(word) == target:
+            self.moves[source][word] = clone
+            source = self.link[source]
         return clone
 
     def _add_state(self, moves: dict[int, int], link: int, length: int) -> int:
-        self._moves.append(moves)
-        self._link.append(link)
-        self._length.append(length)
-        return len(self._link) - 1
+        self.moves.append(moves)
+        self.link.append(link)
+        self.length.append(length)
+        return len(self.link) - 1

@@ -6,10 +6,12 @@ import re
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from chartmill.llm import queries
 from chartmill.llm.decontamination import decontaminate
 from chartmill.llm.suffix_automaton import WindowAutomaton
+from chartmill.scratch import materialize
 from tests.llm.corpora import (
     ODD_TEXTS,
     ascii_lower,
@@ -20,6 +22,7 @@ from tests.llm.corpora import (
     sha256,
     with_clashes,
 )
+from tests.measuring import work_of
 
 
 def normalized(text: str | None) -> tuple[str, ...]:
@@ -71,12 +74,14 @@ def test_the_automaton_finds_exactly_the_windows(vocabulary):
         )
 
 
-@pytest.mark.parametrize("part_bytes", [2**20, 900])
-def test_against_brute_force_with_one_automaton_or_several(spark, part_bytes):
+@pytest.mark.parametrize(
+    "limits", [{}, {"part_bytes": 900}, {"part_bytes": 900, "matcher_bytes": 1}]
+)
+def test_against_brute_force_with_one_automaton_or_several(spark, limits):
     texts = [*edited_copies(3, 150, 300, 60), *ODD_TEXTS]
     items = [*enumerate(texts[5:60:5], 3), (3, texts[5]), (None, "SAME, text"), (1, None), (2, "?")]
     documents = with_clashes(documents_of(spark, [(None, text) for text in texts]), "n_hit")
-    rows = records(decontaminate(documents, items_of(spark, items), part_bytes=part_bytes))
+    rows = records(decontaminate(documents, items_of(spark, items), **limits))
     assert len(rows) == len(texts)
     assert_clashes_kept(rows)
     windows = windows_of([(item, normalized(text)) for item, text in items], 13)
@@ -86,6 +91,32 @@ def test_against_brute_force_with_one_automaton_or_several(spark, part_bytes):
         assert len(normalized(row["clean_text"])) == row["n_words"] - row["n_hit"]
 
 
+def test_items_of_every_length_over_few_words(spark):
+    chance = random.Random(8)
+    texts = [" ".join(chance.choices("abcd", k=chance.randrange(40))) for _ in range(300)]
+    items = [(n, " ".join(chance.choices("abcd", k=3 + n % 12))) for n in range(60)]
+    documents = documents_of(spark, [*enumerate(texts)])
+    rows = records(decontaminate(documents, items_of(spark, items), window_words=7, part_bytes=300))
+    windows = windows_of([(item, normalized(text)) for item, text in items], 7)
+    for row in rows:
+        found = row["n_words"], row["n_hit"], row["item_ids"], row["contaminated"]
+        assert found == verdict(row["text"], windows)
+
+
+def test_automata_share_a_scan_and_clean_texts_are_never_shuffled(spark, configure, tmp_path):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    n_documents, text_bytes = 4000, 990
+    text = F.expr("array_join(transform(sequence(1, 30), n -> md5(concat(id, ':', n))), ' ')")
+    documents = materialize(spark.range(n_documents, numPartitions=2).withColumn("text", text))
+    items = materialize(documents.where("id < 12").withColumnRenamed("id", "item_id"))
+
+    def work(**limits):
+        return work_of(spark, tmp_path, lambda: decontaminate(documents, items, **limits))
+
+    assert work(part_bytes=3000).records_read < 1.1 * n_documents
+    assert work(part_bytes=6000, matcher_bytes=1).bytes_shuffled < n_documents * text_bytes / 20
+
+
 def test_spans_are_cut_and_coverage_decides(spark):
     texts = ["Él dijo: One, TWO three four! y" + " pad" * pads for pads in (73, 74)]
     documents, items = documents_of(spark, [*enumerate(texts)]), [(1, "one two three four five")]

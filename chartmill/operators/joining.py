@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartmill.functions.numbers import total
-from chartmill.operators.combining import broadcast_if_small, fits_broadcast
+from chartmill.operators.combining import BROADCAST_LIMIT_BYTES, broadcast_if_small, fits_broadcast
 from chartmill.scratch import materialize_measured
 
 # A hot key is spread over this many tasks at most.
@@ -32,6 +32,35 @@ def join_in_parts(
     return parted.join(copies, [key, "_part"], how).drop("_part")
 
 
+def join_by_frequency(
+    rows: DataFrame,
+    lookup: DataFrame,
+    key: str,
+    row_bytes: Column,
+    broadcast_bytes: int = BROADCAST_LIMIT_BYTES,
+) -> DataFrame:
+    """Left-join a `lookup` that has one row per key and says in `n_rows` how many rows hold it.
+
+    The most frequent keys are broadcast, as many as fit into `broadcast_bytes` by their measured
+    `row_bytes`, and their rows stay where they lie. Only the rows of rarer keys are shuffled, so no
+    hot key is. If there are such keys, `rows` is read twice.
+    """
+    lookup, sizes = materialize_measured(lookup, n_bytes=total(row_bytes))
+    if sizes["n_bytes"] <= broadcast_bytes:
+        return rows.join(F.broadcast(lookup.drop("n_rows")), key, "left")
+
+    # Keys are taken by the binary digits of their frequency, which make 63 tiers at most.
+    tier = F.length(F.bin("n_rows"))
+    taken, n_bytes = [], 0
+    for digits, tier_bytes in sorted(lookup.groupBy(tier).agg(total(row_bytes)).collect())[::-1]:
+        if (n_bytes := n_bytes + tier_bytes) <= broadcast_bytes:
+            taken.append(digits)
+    frequent = F.broadcast(lookup.where(tier.isin(taken)).drop("n_rows"))
+    rare = lookup.where(~tier.isin(taken)).drop("n_rows")
+    others = rows.join(frequent, key, "left_anti").join(rare.hint("merge"), key, "left")
+    return rows.join(frequent, key).unionByName(others)
+
+
 class KeyFilter:
     """A broadcast Bloom filter of the one column of `keys`, which parts rows where they lie.
 

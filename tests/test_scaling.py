@@ -10,6 +10,7 @@ from chartmill import FeedCharts, Inputs, Warehouse
 from chartmill.analytics import artists, titles
 from chartmill.operators import genres
 from chartmill.operators.cleaning import CleanFeed
+from chartmill.operators.joining import join_by_frequency
 from chartmill.operators.similarity import nearest_sets
 from chartmill.plans import publishing
 from chartmill.plans.derived import normalized_tables
@@ -97,6 +98,18 @@ def test_first_rows_are_fetched_once_and_without_shuffling_the_feed(spark, measu
     assert measure(lambda: clean.first_values("valence")).records_read == 500
 
 
+@pytest.mark.parametrize(("broadcast_bytes", "most_shuffled"), [(10**6, 0), (500, 2100)])
+def test_only_the_rows_of_rare_keys_are_shuffled(spark, measure, broadcast_bytes, most_shuffled):
+    key = "CASE WHEN id < 9000 THEN id % 3 WHEN id < 9990 THEN id END AS key"
+    rows = spark.range(10_000, numPartitions=2).selectExpr(key, "id")
+    counts = rows.where("key < 9900").groupBy("key").agg(F.count("*").alias("n_rows"))
+    lookup = materialize(counts.withColumn("twice", 2 * F.col("key")))
+    joined = partial(join_by_frequency, rows, lookup, "key", F.lit(100), broadcast_bytes)
+    expected = rows.join(lookup.drop("n_rows"), "key", "left")
+    assert sorted(joined().collect(), key=str) == sorted(expected.collect(), key=str)
+    assert measure(joined).records_shuffled <= most_shuffled
+
+
 def test_similar_sets_make_rows_in_proportion_to_the_sets(spark, measure):
     def shuffled(n_sets: int) -> int:
         members = spark.range(n_sets).select(F.hex("id").alias("owner"), F.lit(1).alias("thing"))

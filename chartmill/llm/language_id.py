@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from chartmill.llm.columns import column, other_columns, text_of, unused_name
 from chartmill.llm.language_model import LanguageModel
 from chartmill.llm.workers import with_computed
-from chartmill.operators.combining import broadcast_if_small
-from chartmill.scratch import materialize, materialize_measured
+from chartmill.operators.combining import BROADCAST_LIMIT_BYTES
+from chartmill.operators.joining import join_by_frequency
+from chartmill.scratch import materialize
 
 MIN_CONFIDENCE = 0.8
 # A text with fewer known trigrams than this is in none of the model's languages.
@@ -34,7 +35,8 @@ _DECLARATIONS = (
     r"""(?i)<html\b[^>]*?[\s:]lang\s*=\s*["']?([a-z]{2,3})(?![a-z])""",
     r"""(?i)<meta\b[^<>]*?content-language[^<>]*?content\s*=\s*["']?([a-z]{2,3})(?![a-z])""",
 )
-_CONTEXT = ["host", "declared", "salt"]
+# What one array of votes takes in a broadcast table, beside its numbers.
+_ARRAY_BYTES = 48
 
 
 def declared_language(html: Column) -> Column:
@@ -51,6 +53,8 @@ def identify_languages(
     declared_column: str | None = None,
     wanted: Sequence[str] | None = None,
     min_confidence: float = MIN_CONFIDENCE,
+    keep_text: bool = True,
+    broadcast_bytes: int = BROADCAST_LIMIT_BYTES,
 ) -> DataFrame:
     """Add `language`, its posterior probability `confidence`, and `accepted`.
 
@@ -70,6 +74,9 @@ def identify_languages(
     goes to the first language in the alphabet, and repeated rows each count.
 
     Texts are scored twice, for the priors and for the result, which costs less than storing them.
+    Without `keep_text` the result lacks the text column, and the scores are stored instead. The
+    priors of the busiest hosts are broadcast, up to `broadcast_bytes`; only the rows of any other
+    hosts are shuffled.
 
     A text of any length is read whole, and an empty table gives no rows. Other columns are kept,
     but one with the name of an added column is replaced.
@@ -84,24 +91,27 @@ def identify_languages(
         F.coalesce(F.lower(column(name)), F.lit("")) if name else F.lit("")
         for name in (address_column, declared_column)
     )
-    # The salt spreads a host with a large share of the corpus over all tasks of the join.
-    n_salts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    salt = F.pmod(F.xxhash64(column(text_column)), F.lit(n_salts))
     host = F.regexp_extract(address, _HOST, 1)
-    parts = F.struct(host.alias("host"), declared.alias("declared"), salt.alias("salt"))
-    scored = with_computed(
-        documents.withColumn(context, parts),
-        text_of(text_column),
-        lambda texts: shared.value.score(texts),
-        f"{likelihoods} array<double>, {familiarity} double",
-    )
+    placed = documents.withColumn(context, F.struct(host.alias("host"), declared.alias("declared")))
+
+    def with_scores(rows: DataFrame) -> DataFrame:
+        text, schema = text_of(text_column), f"{likelihoods} array<double>, {familiarity} double"
+        return with_computed(rows, text, lambda texts: shared.value.score(texts), schema)
+
+    scored = with_scores(placed)
+    if not keep_text:
+        scored = materialize(scored.select(other_columns(scored, [text_column])))
     readable = F.col(familiarity) >= MIN_FAMILIARITY
     vote = _softmax(F.col(likelihoods))
 
-    votes = scored.where(readable).select(f"{context}.*", vote.alias("votes"))
-    surroundings = _surroundings(votes, model.languages).toDF(context, evidence)
+    n_languages = len(model.languages)
+    votes = scored.select(context, F.when(readable, vote)).toDF("context", "votes")
+    priors = _surroundings(votes, n_languages, broadcast_bytes).toDF(context, "n_rows", evidence)
+    row_bytes = _entry_bytes(context, len(priors.schema[evidence].dataType), n_languages)
+    rows = placed if keep_text else scored
+    informed = join_by_frequency(rows, priors, context, row_bytes, broadcast_bytes)
     prior = _log_prior(F.col(evidence), F.col(context), vote, model.languages)
-    fused = scored.join(surroundings, context, "left").withColumn(
+    fused = (with_scores(informed) if keep_text else informed).withColumn(
         posterior, F.when(readable, _softmax(_plus(F.col(likelihoods), prior)))
     )
 
@@ -114,35 +124,38 @@ def identify_languages(
         "confidence": confidence,
         "accepted": allowed & (confidence >= min_confidence),
     }
-    return fused.select(
-        *other_columns(documents, added), *[value.alias(name) for name, value in added.items()]
-    )
+    own = other_columns(documents, added if keep_text else [*added, text_column])
+    return fused.select(*own, *[value.alias(name) for name, value in added.items()])
 
 
-def _surroundings(votes: DataFrame, languages: list[str]) -> DataFrame:
-    """For each context, the summed votes of its host, domain, suffix, declaration and corpus.
+def _surroundings(votes: DataFrame, n_languages: int, broadcast_bytes: int) -> DataFrame:
+    """Each context, its `n_rows`, and the votes of its host, domain, suffix, claim and corpus.
 
-    A text's vote is its posterior from the text alone.
+    A text's vote is its posterior from the text alone; an unreadable one has none.
     """
-    sums = [F.sum(F.col("votes")[number]) for number in range(len(languages))]
-    total = F.array(*sums).cast("array<double>")
-    contexts, measured = materialize_measured(
-        votes.groupBy(*_CONTEXT).agg(total.alias("votes")),
-        corpus=total,
-        n_bytes=F.sum(F.octet_length(F.concat("host", "declared")) + 200 + 40 * len(languages)),
-    )
-    host = F.col("host")
-    pairs = materialize(contexts.groupBy("host", "declared").agg(total.alias("votes")))
-    pairs = pairs.withColumn("domain", F.regexp_extract(host, _DOMAIN, 0))
-    pairs = pairs.withColumn("suffix", _suffix(host))
-    levels = ("host", "domain", "suffix", "declared")
-    summed = pairs
-    for level in levels:
-        summed = summed.join(pairs.groupBy(level).agg(total.alias(f"by_{level}")), level)
-    corpus = F.lit(measured["corpus"]).cast("array<double>").alias("corpus")
-    evidence = F.struct(corpus, *[F.col(f"by_{level}").alias(level) for level in levels])
-    table = contexts.join(summed, ["host", "declared"]).select(F.struct(*_CONTEXT), evidence)
-    return broadcast_if_small(table, measured["n_bytes"] or 0)
+    sums = [F.coalesce(F.sum(F.col("votes")[number]), F.lit(0.0)) for number in range(n_languages)]
+    tally = F.count("*").alias("n_rows"), F.array(*sums).cast("array<double>").alias("votes")
+    contexts = materialize(votes.groupBy("context").agg(*tally))
+    host = F.col("context.host")
+    names = {
+        "host": host,
+        "domain": F.regexp_extract(host, _DOMAIN, 0),
+        "suffix": _suffix(host),
+        "declared": F.col("context.declared"),
+        "corpus": F.lit(""),
+    }
+    groups = [F.struct(F.lit(level).alias("level"), names[level].alias("name")) for level in names]
+    members = contexts.withColumn("group", F.explode(F.array(*groups)))
+    totals = members.groupBy("group").agg(*tally)
+    row_bytes = _entry_bytes("group", 1, n_languages)
+    summed = join_by_frequency(members.drop("votes"), totals, "group", row_bytes, broadcast_bytes)
+    by_level = F.map_from_entries(F.collect_list(F.struct("group.level", "votes")))
+    evidence = F.struct(*[by_level[level].alias(level) for level in names])
+    return summed.groupBy("context", "n_rows").agg(evidence)
+
+
+def _entry_bytes(key: str, n_arrays: int, n_languages: int) -> Column:
+    return F.octet_length(F.col(key).cast("string")) + n_arrays * (_ARRAY_BYTES + 8 * n_languages)
 
 
 def _log_prior(evidence: Column, context: Column, own_vote: Column, languages: list[str]) -> Column:

@@ -99,8 +99,9 @@ def language_id(spark: SparkSession, folder: str) -> DataFrame:
         materialize(extract_main_text(pages).select("page_id", "text", "url", "declared")),
         allowMissingColumns=True,
     )
+    model = LanguageModel.train(documents)
     identified = identify_languages(
-        texts, LanguageModel.train(documents), address_column="url", declared_column="declared"
+        texts, model, address_column="url", declared_column="declared", keep_text=False
     )
     return identified.select("doc_id", "page_id", "language", "confidence", "accepted")
 

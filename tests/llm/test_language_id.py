@@ -1,5 +1,8 @@
 """Language ID: held-out accuracy, and what each kind of evidence contributes."""
 
+import random
+
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -47,6 +50,56 @@ def test_surroundings_decide_a_tie_but_yield_to_a_clear_text(spark, model):
     assert {case: found[case] for case in expected} == expected
 
 
+def posteriors_by_brute_force(model: LanguageModel, rows: list[dict]) -> list[np.ndarray | None]:
+    """Bayes' rule for each row, from a loop over all the other rows."""
+    likelihoods, familiarity = model.score(pa.array([row["text"] for row in rows]))
+    weights = [np.exp(np.array(logs) - max(logs)) for logs in likelihoods.to_pylist()]
+    votes = {n: own / own.sum() for n, own in enumerate(weights) if familiarity[n] >= 0.2}
+
+    def smoothed(own: int, level: str, wider: np.ndarray) -> np.ndarray:
+        alike = [n for n in votes if n != own and rows[n].get(level) == rows[own].get(level)]
+        return (sum(votes[n] for n in alike) + 5 * wider) / (len(alike) + 5)
+
+    def hinted(shares: np.ndarray, language: str) -> np.ndarray:
+        is_named = np.array(model.languages) == language
+        return 0.3 * shares + 0.7 * is_named if is_named.any() else shares
+
+    def posterior(own: int) -> np.ndarray:
+        prior = corpus = smoothed(own, "corpus", np.full(2, 0.5))
+        if rows[own]["host"]:
+            prior = hinted(corpus, rows[own]["suffix"])
+            for level in ("suffix", "domain", "host"):
+                prior = smoothed(own, level, prior)
+        if rows[own]["claim"]:
+            prior = prior * smoothed(own, "claim", hinted(corpus, rows[own]["claim"])) / corpus
+        return prior * votes[own] / (prior @ votes[own])
+
+    return [posterior(own) if own in votes else None for own in range(len(rows))]
+
+
+@pytest.mark.parametrize("settings", [{"keep_text": False}, {"broadcast_bytes": 1200}])
+def test_posteriors_against_brute_force(spark, model, settings):
+    chance, rows = random.Random(6), []
+    for number in range(200):
+        suffix = chance.choice(["com", "de", "fr"])
+        domain = f"site{chance.randrange(3)}.{suffix}"
+        address = {"host": f"{chance.choice('aaab')}.{domain}", "domain": domain, "suffix": suffix}
+        text = " ".join(chance.choices(["taxi", "taxi", "lok", "pum", "42"], k=chance.randrange(4)))
+        claim = chance.choice([None, None, "de", "fr", "xx"])
+        address = address if number % 4 else dict.fromkeys(address)
+        rows.append({"number": number, "text": text, "claim": claim, **address})
+    table = spark.createDataFrame(pa.Table.from_pylist(rows)).coalesce(2)
+    found = records(identify_languages(table, model, "text", "host", "claim", **settings))
+    found.sort(key=lambda row: row["number"])
+    for row, posterior in zip(found, posteriors_by_brute_force(model, rows), strict=True):
+        assert ("text" in row) == settings.get("keep_text", True)
+        if posterior is None:
+            assert (row["language"], row["confidence"]) == (None, 0)
+        else:
+            chosen = posterior[model.languages.index(row["language"])]
+            assert [row["confidence"], chosen] == pytest.approx([posterior.max()] * 2)
+
+
 def test_odd_rows_and_unwanted_languages(spark, model):
     texts = [None, "", "12 + 34 = 46", "Совсем другой язык", *[TEXTS["fr"] * 500] * 2, TEXTS["de"]]
     documents = with_clashes(documents_of(spark, [*enumerate(texts)]), "language", "posterior")

@@ -12,16 +12,15 @@ from pyspark.sql import functions as F
 
 from chartmill.llm.arrays import list_array
 from chartmill.llm.columns import column
-from chartmill.llm.tiles import led_items, tile_links
+from chartmill.llm.cosine_tiles import Forest, close_pairs, unit
+from chartmill.llm.tiles import led_items
 from chartmill.llm.workers import prepare_workers, settle
-from chartmill.operators.joining import join_in_parts
+from chartmill.operators.joining import join_by_frequency, join_in_parts
 
 MIN_COSINE = 0.93
-BLOCK_VECTORS = 1024
-# The dimensions are added up in this many steps, with a test of the bound after each.
-N_STEPS = 4
-# More than rounding can move a cosine. Pairs this close to the threshold are computed anew.
-_SLACK = 1e-9
+# A block holds about this many vectors of up to 64 dimensions, or 26 MB, and fewer of longer ones.
+BLOCK_VECTORS, _BLOCK_DIMENSIONS = 50_000, 64
+_FAMILY_OVERHEAD_BYTES = 64
 
 
 def embedding_classes(
@@ -43,14 +42,17 @@ def embedding_classes(
     null or non-finite number. Repeated rows link with each other and get the same result. A row
     without an id links like any other, and is kept only if no row in reach has an id.
 
-    Equal vectors are collapsed first. A label's vectors are then cut into slabs along the first
-    axis, so wide that only neighbouring slabs can link, and each slab into blocks of about
-    `block_vectors`. A large label is therefore many tiles, which any number of tasks share.
+    Equal vectors are collapsed first. A label's vectors are then dealt into blocks of about
+    `block_vectors`. A task receives a *square*, one block or two, and works through its thousands
+    of tiles, so a vector travels once per block of its label and any number of tasks share a large
+    label. Only a count and one item in reach leave a square for each vector, never the pairs.
 
     An empty table gives no rows, and other columns are ignored whatever their names.
     """
     prepare_workers(embeddings.sparkSession)
-    vector = column(vector_column).cast("array<double>")
+    vector = column(vector_column)
+    if embeddings.select(vector).dtypes[0][1] != "array<float>":
+        vector = vector.cast("array<double>")
     label = column(label_column) if label_column else F.lit(0)
     comparable = label.isNotNull() & _has_direction(vector)
     family = F.to_json(F.struct(label.alias("label"), F.size(vector).alias("length")))
@@ -72,12 +74,12 @@ def embedding_classes(
     )
     axes = embeddings.sparkSession.sparkContext.broadcast(principal_axes(items.select("vector")))
 
-    def compare(left: pa.StructArray, right: pa.StructArray) -> np.ndarray:
-        ours, theirs = _matrix(left.field("vector")), _matrix(right.field("vector"))
-        return similar_pairs(ours, theirs, axes.value, min_cosine)
+    def compare(square: pa.Table) -> pa.Table:
+        return _square_links(square, axes.value, min_cosine)
 
-    placed, tiles = _blocks_and_tiles(items, axes.value[:, 0], min_cosine, block_vectors)
-    linked = settle(led_items(items, tile_links(placed, tiles, compare)))
+    squares = _in_squares(items, block_vectors).groupBy("family", "low", "high")
+    links = settle(squares.applyInArrow(compare, "node string, other string, n_links long"))
+    linked = settle(led_items(items, links))
     component = F.coalesce("leader", "vec_id")
     return (
         join_in_parts(usable.select("vec_id", "item"), linked, "item", "vec_id", "left")
@@ -103,8 +105,8 @@ def principal_axes(vectors: DataFrame) -> np.ndarray:
     def second_moments(batches):
         total = np.zeros((length, length))
         for batch in batches:
-            unit = _unit(_matrix(batch["vector"]))
-            total += unit.T @ unit
+            directions = unit(_matrix(batch["vector"]))
+            total += directions.T @ directions
         sums = list_array(total.ravel(), np.arange(length + 1) * length)
         yield pa.record_batch([np.arange(length), sums], names=["row", "sums"])
 
@@ -121,68 +123,42 @@ def principal_axes(vectors: DataFrame) -> np.ndarray:
     return np.linalg.eigh(moments)[1][:, ::-1].copy()
 
 
-def similar_pairs(
-    left: np.ndarray, right: np.ndarray, axes: np.ndarray, min_cosine: float
-) -> np.ndarray:
-    """Which rows of `left` have a cosine of at least `min_cosine` with which rows of `right`."""
-    length, ours, theirs = left.shape[1], _unit(left), _unit(right)
-    if length == len(axes):
-        ours, theirs = ours @ axes, theirs @ axes
-    rows, columns = np.arange(len(left)), np.arange(len(right))
-    partial, done = np.zeros((len(rows), len(columns))), 0
-    linked = np.zeros(partial.shape, dtype=bool)
-    for step in range(1, N_STEPS + 1):
-        begin, done = done, length * step // N_STEPS
-        partial += ours[rows, begin:done] @ theirs[columns, begin:done].T
-        suffixes = ours[rows, done:], theirs[columns, done:]
-        suffix_norms = (np.linalg.norm(suffix, axis=1) for suffix in suffixes)
-        possible = partial + np.outer(*suffix_norms) >= min_cosine - _SLACK
-        live_rows, live_columns = possible.any(axis=1), possible.any(axis=0)
-        if not live_rows.any():
-            return linked
-        rows, columns = rows[live_rows], columns[live_columns]
-        partial = partial[live_rows][:, live_columns]
-
-    linked[np.ix_(rows, columns)] = partial >= min_cosine
-    for row, place in np.argwhere(np.abs(partial - min_cosine) <= _SLACK):
-        a, b = left[rows[row]], right[columns[place]]
-        linked[rows[row], columns[place]] = a @ b / np.sqrt((a @ a) * (b @ b)) >= min_cosine
-    return linked
-
-
-def _blocks_and_tiles(
-    items: DataFrame, first_axis: np.ndarray, min_cosine: float, block_vectors: int
-) -> tuple[DataFrame, DataFrame]:
-    """The items with their `block`, and the pairs of blocks in the same or neighbouring slabs."""
-    # No two linked unit vectors are further apart than this, along any axis.
-    reach = np.sqrt(2 - 2 * min(min_cosine, 1) + _SLACK)
-
-    @F.arrow_udf("long")
-    def slab_of(vectors: pa.Array) -> pa.Array:
-        slabs = np.zeros(len(vectors), dtype=np.int64)
-        fitted = vectors.value_lengths().to_numpy() == len(first_axis)
-        if fitted.any():
-            slabs[fitted] = np.round(_unit(_matrix(vectors.filter(fitted))) @ first_axis / reach)
-        return pa.array(slabs)
-
-    items = settle(items.withColumn("slab", slab_of("vector")))
-    n_blocks = F.ceil(F.count("*") / block_vectors).alias("n_blocks")
-    slabs = settle(items.groupBy("family", "slab").agg(n_blocks))
-    block = F.struct("family", "slab", "part")
-    cell = F.struct("family", "slab").alias("cell")
-    placed = (
-        join_in_parts(items.select("*", cell), slabs.select(cell, "n_blocks"), "cell", "item")
-        .withColumn("part", F.pmod(F.xxhash64("item"), "n_blocks"))
-        .select("item", "copies", "first", "vector", block.alias("block"))
+def _in_squares(items: DataFrame, block_vectors: int) -> DataFrame:
+    """Each item with its `block`, once for every square of the blocks `low` and `high` it is in."""
+    weight = F.greatest(F.size("vector") / _BLOCK_DIMENSIONS, F.lit(1))
+    families = items.groupBy("family").agg(
+        F.count("*").alias("n_rows"), F.ceil(F.sum(weight) / block_vectors).alias("n_blocks")
     )
-    blocks = slabs.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
-    within_reach = F.explode(F.array("slab", F.col("slab") + 1)).alias("slab")
-    tiles = (
-        blocks.select("family", block.alias("left"), within_reach)
-        .join(blocks.select("family", "slab", block.alias("right")), ["family", "slab"])
-        .where(F.col("left") <= F.col("right"))
+    row_bytes = F.octet_length("family") + _FAMILY_OVERHEAD_BYTES
+    sized = join_by_frequency(items, families.where("n_blocks > 1"), "family", row_bytes)
+    n_blocks = F.coalesce("n_blocks", F.lit(1))
+    facing = sized.select(
+        "family",
+        "item",
+        "copies",
+        "vector",
+        F.pmod(F.xxhash64("item"), n_blocks).alias("block"),
+        F.explode(F.sequence(F.lit(0), n_blocks - 1)).alias("facing"),
     )
-    return placed, tiles.select("left", "right")
+    corners = {"low": F.least("block", "facing"), "high": F.greatest("block", "facing")}
+    return facing.withColumns(corners).drop("facing")
+
+
+def _square_links(square: pa.Table, axes: np.ndarray, min_cosine: float) -> pa.Table:
+    """Per linked item (`node`): its `n_links` in the square, and the least `other` in reach."""
+    square = square.sort_by("item")
+    copies, low, high = square["copies"].to_numpy(), square["low"][0], square["high"][0]
+    is_left = None if low == high else square["block"].to_numpy() == low.as_py()
+    # The copies of an item link with each other in its block's own square.
+    n_links = (copies - 1) * (low == high and min_cosine <= 1)
+    classes, vectors = Forest(len(square)), _matrix(square["vector"].combine_chunks())
+    for left, right in close_pairs(vectors, is_left, axes, min_cosine):
+        np.add.at(n_links, left, copies[right])
+        np.add.at(n_links, right, copies[left])
+        classes.unite(left, right)
+    found, names = np.flatnonzero(n_links), square["item"]
+    columns = [names.take(found), names.take(classes.least(found)), n_links[found]]
+    return pa.table(columns, names=["node", "other", "n_links"])
 
 
 def _has_direction(vector: Column) -> Column:
@@ -192,9 +168,5 @@ def _has_direction(vector: Column) -> Column:
 
 def _matrix(vectors: pa.ListArray) -> np.ndarray:
     """Equally long vectors as rows, each scaled by a power of two so that no square overflows."""
-    values = vectors.flatten().to_numpy().reshape(len(vectors), -1)
+    values = vectors.flatten().to_numpy().astype(float, copy=False).reshape(len(vectors), -1)
     return np.ldexp(values, -np.frexp(np.abs(values).max(axis=1, keepdims=True))[1])
-
-
-def _unit(vectors: np.ndarray) -> np.ndarray:
-    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)

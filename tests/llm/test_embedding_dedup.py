@@ -6,8 +6,11 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from chartmill.llm.embedding_dedup import embedding_classes, principal_axes, similar_pairs
+from chartmill.llm.cosine_tiles import Forest, close_pairs, unit
+from chartmill.llm.embedding_dedup import embedding_classes, principal_axes
+from chartmill.scratch import materialize
 from tests.llm.corpora import classes_by_brute_force, with_clashes
+from tests.measuring import work_of
 
 UNUSABLE = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [1.0, float("-inf")]]
 
@@ -54,11 +57,44 @@ def test_against_brute_force_over_many_tiles(spark, label_column):
     assert Counter(map(tuple, classes.collect())) == by_brute_force(rows, bool(label_column))
 
 
+def listed(tiles) -> list[tuple[int, int]]:
+    return sorted((min(pair), max(pair)) for left, right in tiles for pair in zip(left, right))
+
+
 def test_a_cosine_exactly_at_the_threshold_links_under_any_rotation():
-    left, right = np.array([[5.0, 0.0]]), np.array([[4.0, 3.0], [4.0, 3.000000001]])
+    vectors, is_left = np.array([[5.0, 0.0], [4.0, 3.0], [4.0, 3.000000001]]), np.arange(3) == 0
     for angle in np.linspace(0, 3, 50):
         axes = np.array([[np.cos(angle), -np.sin(angle)], [np.sin(angle), np.cos(angle)]])
-        assert similar_pairs(left, right, axes, 0.8).tolist() == [[True, False]]
+        assert listed(close_pairs(vectors, is_left, axes, 0.8)) == [(0, 1)]
+
+
+@pytest.mark.parametrize("min_cosine", [-0.5, 0.5, 0.93, 0.99])
+@pytest.mark.parametrize("length", [1, 3, 32])
+def test_tiles_find_every_close_pair_once(length, min_cosine):
+    chance = np.random.default_rng(length)
+    centres = chance.normal(size=(150, length))
+    vectors = centres[chance.integers(150, size=400)] + chance.normal(size=(400, length)) / 5
+    axes = np.linalg.qr(chance.normal(size=(length, length)))[0]
+    is_close = np.triu(unit(vectors) @ unit(vectors).T >= min_cosine, 1)
+    for is_left in (None, chance.random(400) < 0.3, np.ones(400, dtype=bool)):
+        wanted = is_close if is_left is None else is_close & (is_left[:, None] != is_left)
+        found = close_pairs(vectors, is_left, axes, min_cosine, tile_vectors=64)
+        assert listed(found) == list(zip(*np.nonzero(wanted)))
+
+
+def test_a_shuffled_chain_becomes_one_class():
+    chain, classes = np.random.default_rng(7).permutation(np.arange(1, 1000)), Forest(1001)
+    for steps in np.array_split(np.random.default_rng(8).permutation(998), 7):
+        classes.unite(chain[steps], chain[steps + 1])
+    assert classes.least(np.arange(1001)).tolist() == [0, *[1] * 999, 1000]
+
+
+def test_the_vectors_of_a_large_label_do_not_travel_once_per_tile(spark, configure, tmp_path):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    n_vectors, vector = 40_000, "transform(sequence(1, 64), n -> float(hash(id, n))) AS embedding"
+    embeddings = materialize(spark.range(n_vectors).selectExpr("id AS vec_id", vector, "0 label"))
+    work = work_of(spark, tmp_path, lambda: embedding_classes(embeddings))
+    assert work.bytes_shuffled < 3 * n_vectors * 64 * 4
 
 
 def test_axes_come_strongest_first(spark):

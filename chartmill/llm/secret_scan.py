@@ -53,10 +53,11 @@ def scan_secrets(
     then kind. A secret in plain sight has no encodings. For one beneath URL or Unicode escapes,
     UTF-16, base64 or compression, nested to any depth, the span covers the text that encodes it.
 
-    Compressed streams are read to their end, piece by piece; a stretch that cannot be parted, such
-    as one run of base64, is held whole. Against zip bombs, a caller may set `max_decoded_bytes` for
-    each stream. A longer one keeps what was found until then and marks its text as not
-    `fully_decoded`; all other layers are still scanned.
+    Compressed streams are read to their end, piece by piece. A long stretch that cannot be parted,
+    such as one run of base64, is read in pieces that overlap by 512 KB, so there a secret is found
+    if it is spelled within that much. Only a stream inside another is held whole, still compressed.
+    Against zip bombs, a caller may set `max_decoded_bytes` for each stream. A longer one keeps what
+    was found until then and marks its text as not `fully_decoded`; other layers are still scanned.
 
     A null or empty text has no secrets, and repeated rows are each scanned. Nothing is shuffled.
 

@@ -43,6 +43,8 @@ _DAMAGE = (OSError, EOFError, zlib.error, lzma.LZMAError, zstandard.ZstdError)
 
 # A compressed stream is unpacked in pieces of about this size.
 PIECE_BYTES = 2**18
+# A stretch this long without a place to part it is read in pieces that overlap by so much.
+LONG_PIECE_BYTES, OVERLAP_BYTES = 2**21, 2**19
 # Bytes that no escape and no run of base64 or UTF-16 goes on after, even once escapes are undone.
 _LINE_END = re.compile(
     rb"\n(?<!%s{60}\n)(?<!%s{60}\r\n)(?=[^\x00])" % (_BASE64_ALPHABET, _BASE64_ALPHABET)
@@ -88,7 +90,8 @@ class Stream:
     """What is compressed from a `header` in a layer onwards, unpacked as a series of layers.
 
     A piece ends only where that parts nothing encoded, and never after bytes that are `unfinished`.
-    It grows until there is such a place. If `max_bytes` stops the reading, `whole` becomes false.
+    A long stretch without such a place comes in overlapping pieces, which grow only while an inner
+    stream is open. If `max_bytes` stops the reading, `whole` becomes false.
     """
 
     def __init__(
@@ -109,7 +112,7 @@ class Stream:
 
     def _split(self) -> Iterator[bytes]:
         held, n_read, enough = bytearray(), 0, PIECE_BYTES
-        for part in _decompressed(self._layer.content, self._span[0], self._kind):
+        for part in _decompressed(_opened_at(self._layer, self._span[0]), self._kind):
             held += part
             n_read += len(part)
             if self._max_bytes is not None and n_read > self._max_bytes:
@@ -122,6 +125,9 @@ class Stream:
             if end := self._safe_end(held):
                 yield bytes(held[:end])
                 del held[:end]
+            elif len(held) >= LONG_PIECE_BYTES and not self._ends_midway(piece := bytes(held)):
+                yield piece
+                del held[:-OVERLAP_BYTES]
             enough = PIECE_BYTES if end else 2 * len(held)
         yield bytes(held)
 
@@ -135,6 +141,15 @@ class Stream:
                 return separator.end()
         return None
 
+    def _ends_midway(self, piece: bytes) -> bool:
+        """Whether any layer of a piece is unfinished, or holds a stream that may go on after it."""
+        layers, compressed = [Layer(piece).decoded(piece, (self._kind,), 0, len(piece))], []
+        while layers:
+            if self._unfinished((layer := layers.pop()).content):
+                return True
+            layers += unwrap(layer, compressed)
+        return any(_reads_to_end(layer, header) for layer, header in compressed)
+
     def _goes_on(self, line: bytes) -> bool:
         """Whether a line is, or may yet be, compressed or unfinished at any level of escapes."""
         while len(line) >= _LONGEST_SIGNATURE:
@@ -218,10 +233,23 @@ def _from_base64(layer: Layer) -> Iterator[Layer]:
             yield layer.decoded(content, ("base64",), starts, ends)
 
 
-def _decompressed(content: bytes, start: int, kind: str) -> Iterator[bytes]:
-    """A stream's content in small parts: all of it, or up to the first damage."""
-    source = io.BytesIO(content)
+def _opened_at(layer: Layer, start: int) -> io.BytesIO:
+    source = io.BytesIO(layer.content)
     source.seek(start)
+    return source
+
+
+def _reads_to_end(layer: Layer, header: re.Match) -> bool:
+    """Whether the stream behind a header takes in all the rest of its layer."""
+    source, size = _opened_at(layer, header.start()), len(layer.content)
+    for _ in _decompressed(source, header.lastgroup):
+        if source.tell() == size:
+            break
+    return source.tell() == size
+
+
+def _decompressed(source: io.BytesIO, kind: str) -> Iterator[bytes]:
+    """A stream's content in small parts: all of it, or up to the first damage."""
     try:
         if kind == "zlib":
             inflater = zlib.decompressobj()

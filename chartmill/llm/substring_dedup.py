@@ -47,8 +47,9 @@ def remove_repeated_passages(
 
     1. Each window is anchored at its largest interior symbol (see `recompression`), which all its
        copies have too. Neighbouring windows mostly share one, so few anchors need to be counted.
-    2. A window whose anchor occurs once is unique. The others are verified: their words are paired
-       up, level by level, into one symbol of over 96 bits, and the first place of each is found.
+    2. A window whose anchor occurs once is unique. The others are verified: the 64-bit names of
+       their words are paired up, level by level, into one symbol, and its first place is found.
+       Two different words are thus taken for equal with a chance of one in 2**64.
     3. The later places are joined back to the documents and cut out.
 
     A text of any length is read whole, and an empty table gives no rows. Other columns are kept,

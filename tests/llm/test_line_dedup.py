@@ -1,11 +1,14 @@
 """Line dedup: the chunks, and their removal against brute force."""
 
 import random
+import re
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
 from chartmill.llm import line_dedup
+from chartmill.llm.arrays import Texts, Words, pair_hashes
 from chartmill.llm.line_dedup import line_chunks, remove_repeated_lines
 from tests.llm.corpora import ODD_TEXTS, assert_clashes_kept, documents_of, records, with_clashes
 from tests.measuring import work_of
@@ -21,11 +24,26 @@ def chunks_in(text: str, min_bytes: int = line_dedup.MIN_CHUNK_BYTES) -> list[di
     return line_chunks(pa.array([text]), min_bytes).to_pylist()[0]
 
 
+def chunks_by_definition(content: bytes) -> list[dict]:
+    """The cutting rule, line by line. Only the two hash functions are the library's."""
+    lines = [line for line in re.finditer(rb"[^\n]+", content) if line[0].strip()]
+    any_byte = np.ones(256, dtype=bool)
+    hashes = [Words.of(Texts.of(pa.array([line[0]])), any_byte).hashes() for line in lines]
+    before = {n: pair_hashes(hashes[n - 1], hashes[n])[0] for n in range(1, len(lines))}
+    inner = [n for n in range(2, len(lines) - 1) if before[n - 1] > before[n] <= before[n + 1]]
+    starts = [line.start() for line in lines] + [len(content)]
+    return [
+        {"start": starts[first], "end": lines[end - 1].end(), "stop": starts[end]}
+        for first, end in zip([0, *inner], [*inner, len(lines)])
+        if end - first > 1
+    ]
+
+
 def kept_by_brute_force(texts: list[str | None]) -> list[str]:
     seen, results = set(), []
     for text in texts:
         content, kept, done = (text or "").encode(), b"", 0
-        for chunk in chunks_in(text or ""):
+        for chunk in chunks_by_definition(content):
             if content[chunk["start"] : chunk["end"]] in seen:
                 kept, done = kept + content[done : chunk["start"]], chunk["stop"]
             seen.add(content[chunk["start"] : chunk["end"]])

@@ -62,6 +62,7 @@ FEATURES = (
     "in_furniture",
     "in_article",
     "beside_article",
+    "in_closing_box",
 )
 
 
@@ -88,6 +89,8 @@ class Block:
     place: Place
     # Whether it lies in the element whose blocks have the most words outside links.
     in_densest: bool = False
+    # Whether it lies in a box within that element, after the element's own paragraphs.
+    in_closing_box: bool = False
 
 
 def blocks_of(html: str) -> list[Block]:
@@ -136,6 +139,8 @@ class _Container:
     first: int
     end: int | None = None
     words: float = 0.0
+    # The block after its last paragraph that lies in no inner container.
+    prose_end: int | None = None
 
 
 @dataclass
@@ -171,6 +176,7 @@ class _Page:
     def __init__(self, misnamed: frozenset[int]):
         self._misnamed = misnamed
         self._blocks: list[Block] = []
+        self._innermost: list[_Container] = []
         self._pieces: list[tuple[str, Place]] = []
         self._places, self._n_open = [Place()], Counter()
         self._open_containers = [_Container(0)]
@@ -225,6 +231,10 @@ class _Page:
         densest = max(self._containers, key=lambda container: container.words)
         for block in self._blocks[densest.first : densest.end]:
             block.in_densest = True
+        if densest.prose_end is not None:
+            closing = slice(densest.prose_end, densest.end)
+            for block, container in zip(self._blocks[closing], self._innermost[closing]):
+                block.in_closing_box = container is not densest
         return self._blocks
 
     def end_block(self) -> None:
@@ -235,6 +245,9 @@ class _Page:
         density = len("".join(linked.split())) / sum(map(len, words))
         _, place = max(pieces, key=lambda piece: len(piece[0].strip()))
         self._blocks.append(Block(" ".join(words), len(words), density, place))
+        self._innermost.append(self._open_containers[-1])
+        if place.block_tag in _PROSE_TAGS:
+            self._open_containers[-1].prose_end = len(self._blocks)
         region = self._open_regions[-1]
         region.words += len(words) * (1 - density)
         region.n_blocks += 1
@@ -262,6 +275,7 @@ def features_of(blocks: list[Block]) -> list[tuple[float, ...]]:
             bool(block.place.furniture),
             block.place.article_mark >= plainest > 0,
             block.place.article_mark < plainest,
+            block.in_closing_box,
         )
         for block, previous, own, following in zip(blocks, shallow, shallow[1:], shallow[2:])
     ]

@@ -2,8 +2,8 @@
 
 The features are those of Kohlschütter, Fankhauser and Nejdl, "Boilerplate detection using shallow
 text features" (2010): the words and link density of a block and of its two neighbours. To these are
-added whether the block stands among the wordiest run of siblings, its kind of element, and what the
-markup calls the place, where it calls it anything.
+added whether the block stands among the wordiest run of siblings or in a box at their end, its kind
+of element, and what the markup calls the place, where it calls it anything.
 """
 
 import csv
@@ -96,9 +96,9 @@ def extract_main_text(
 def labelled_blocks(spark: SparkSession) -> DataFrame:
     """The training table that comes with the library: common page layouts, labelled by hand.
 
-    Each layout is shown four times: with all its parts named by the markup, with only the furniture
-    named, with nothing named, and as one flat list. So the tree learns to trust names and nesting
-    where a page has them, and to go by words and links where it does not.
+    Each layout is shown five times: with all its parts named by the markup, with only the furniture
+    or only the article named, with nothing named, and as one flat list. So the tree learns to trust
+    names and nesting where a page has them, and to go by words and links where it does not.
     """
     table = csv.DictReader((files(__package__) / "labelled_blocks.csv").read_text().splitlines())
     layouts = [list(rows) for _, rows in groupby(table, lambda row: row["layout"])]
@@ -106,10 +106,12 @@ def labelled_blocks(spark: SparkSession) -> DataFrame:
     for rows, scale in product(layouts, _WORD_SCALES):
         named = [_block_of(row, scale) for row in rows]
         half_named = [replace(b, place=b.place._replace(article_mark=0)) for b in named]
-        unnamed = [replace(b, place=b.place._replace(furniture=frozenset())) for b in half_named]
-        flat = [replace(block, in_densest=True) for block in unnamed]
+        foreign = [replace(b, place=b.place._replace(furniture=frozenset())) for b in named]
+        unnamed = [replace(b, place=b.place._replace(article_mark=0)) for b in foreign]
+        flat = [replace(block, in_densest=True, in_closing_box=False) for block in unnamed]
         # Most pages name their parts, and the weights say so.
-        for blocks, weight in ((named, 20.0), (half_named, 2.0), (unnamed, 1.0), (flat, 1.0)):
+        showings = (named, 20.0), (half_named, 2.0), (foreign, 2.0), (unnamed, 1.0), (flat, 1.0)
+        for blocks, weight in showings:
             examples += [
                 (list(map(float, features)), float(row["is_article"]), weight)
                 for features, block, row in zip(features_of(blocks), blocks, rows)
@@ -124,11 +126,14 @@ def _block_of(row: dict[str, str], scale: float) -> Block:
     """A block of the table, by its `part`.
 
     An inset is furniture amid the article's paragraphs, and a lead is article set apart from them.
+    In a box after those paragraphs, a thread holds readers' comments and an annex more article.
     """
+    is_closing = row["part"] in ("thread", "annex")
+    in_densest = is_closing or row["part"] in ("article", "inset")
     place = Place(
         block_tag=row["tag"],
-        furniture=frozenset({row["part"]} & {"furniture", "inset"}),
-        article_mark=int(row["part"] in ("article", "inset", "lead")),
+        furniture=frozenset({row["part"]} & {"furniture", "inset", "thread"}),
+        article_mark=int(in_densest or row["part"] == "lead"),
     )
-    n_words, in_densest = math.ceil(int(row["words"]) * scale), row["part"] in ("article", "inset")
-    return Block("", n_words, float(row["link_density"]), place, in_densest)
+    n_words = math.ceil(int(row["words"]) * scale)
+    return Block("", n_words, float(row["link_density"]), place, in_densest, is_closing)

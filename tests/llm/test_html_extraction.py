@@ -71,6 +71,28 @@ def test_a_misleading_name_does_not_cost_the_article(tree, opening):
     assert tree.main_text(f"{MENU}{opening}{STORY}{after}</div></div>") == STORY_TEXT
 
 
+@pytest.mark.parametrize(
+    "comment",
+    [
+        "<div><div><a href=u>Anna K.</a> schrieb am Montag</div><p>{}<div><a href=r>Antworten</a>",
+        "<div><div><p>Von <a href=u>hafenfreund</a></p><p>{}</p>",
+    ],
+)
+@pytest.mark.parametrize("remark", ["Danke für den Text!", PROSE])
+def test_comments_under_an_unknown_name_are_told_by_their_bylines(tree, comment, remark):
+    thread = "<div id=kommentare><h3>Meinungen</h3>" + f"{comment.format(remark)}</div></div>" * 3
+    page = f"{MENU}<article>{STORY}{f'<p>{PROSE}</p>' * 3}{thread}</div></article>"
+    assert tree.main_text(page) == STORY_TEXT + f"\n{PROSE.strip()}" * 3
+
+
+@pytest.mark.parametrize("after", ["", MENU, f"<footer>{PROSE}</footer>"])
+def test_a_closing_section_without_bylines_stays(tree, after):
+    section = f"<section><h2>The thaw</h2><table><tr><td>March<td>12 days</table><p>{PROSE}"
+    page = f"{MENU}<article>{STORY}<p>{PROSE}</p>{section}</section></article>{after}"
+    lines = [STORY_TEXT, PROSE.strip(), "The thaw", "March", "12 days", PROSE.strip()]
+    assert tree.main_text(page) == "\n".join(lines)
+
+
 def test_furniture_does_not_stand_in_for_a_missing_article(tree):
     header = "<div id=header><h1>Site</h1><p>All the news</p></div>"
     assert tree.main_text(f"{header}{MENU}<div class=cookie-notice>{PROSE * 3}</div>") == ""

@@ -16,15 +16,21 @@ BLOCK_SIZE = 64
 _BOUNDS_AT_ONCE = 2**20
 _CANDIDATES_AT_ONCE = 2**19
 
-_NO_SCORE, _MOST = np.iinfo(np.int64).min, np.iinfo(np.int64).max
+_MOST = np.iinfo(np.int64).max
+# The score and id of a floor that every candidate beats.
+NO_FLOOR = (np.iinfo(np.int64).min, _MOST)
 
 
 class Leaders:
-    """The best `k` candidates so far of each query, highest score first and ties by smaller id."""
+    """The best `k` candidates so far of each query, highest score first and ties by smaller id.
 
-    def __init__(self, n_queries: int, k: int):
-        self.scores = np.full((n_queries, k), _NO_SCORE)
-        self.ids = np.full((n_queries, k), _MOST)
+    A query's floor, a score and an id, holds all places until candidates come before it.
+    """
+
+    def __init__(self, floors: np.ndarray, k: int):
+        self._floors = floors
+        self.scores = np.repeat(floors[:, :1], k, axis=1)
+        self.ids = np.repeat(floors[:, 1:], k, axis=1)
 
     def would_take(self, queries: np.ndarray, scores: np.ndarray, ids: np.ndarray) -> np.ndarray:
         """Whether each entry, in one row per query, comes before that query's k-th candidate."""
@@ -43,7 +49,7 @@ class Leaders:
 
     def found(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The query number, id and score of every candidate."""
-        filled = self.scores != _NO_SCORE
+        filled = (self.scores != self._floors[:, :1]) | (self.ids != self._floors[:, 1:])
         return np.nonzero(filled)[0], self.ids[filled], self.scores[filled]
 
 
@@ -66,18 +72,32 @@ class BlockIndex:
         self.n_scored = 0
 
     def search(
-        self, queries: np.ndarray, k: int, excluded_ids: np.ndarray | None = None
+        self,
+        queries: np.ndarray,
+        k: int,
+        excluded_ids: np.ndarray | None = None,
+        floors: np.ndarray | None = None,
     ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The query number, id and score of each query's best `k`, bar its one excluded id."""
+        """The query number, id and score of each query's best `k`, bar its one excluded id.
+
+        `floors` has a row for each query: the score and id of the k-th candidate that it has found
+        elsewhere. Only what comes before that is searched for.
+        """
+        if floors is None:
+            floors = np.tile(NO_FLOOR, (len(queries), 1))
         step, results = max(_BOUNDS_AT_ONCE // max(len(self._ids), k), 1), []
         for start in range(0, len(queries), step):
             batch = slice(start, start + step)
             excluded = None if excluded_ids is None else excluded_ids[batch]
-            numbers, ids, scores = self._search_batch(queries[batch], k, excluded).found()
+            leaders = Leaders(floors[batch], k)
+            self._search_batch(queries[batch], excluded, leaders)
+            numbers, ids, scores = leaders.found()
             results.append((numbers + start, ids, scores))
         return tuple(map(np.concatenate, zip(*results)))
 
-    def _search_batch(self, queries: np.ndarray, k: int, excluded: np.ndarray | None) -> Leaders:
+    def _search_batch(
+        self, queries: np.ndarray, excluded: np.ndarray | None, leaders: Leaders
+    ) -> None:
         """Each query goes through the blocks by falling bound until one cannot beat its k-th.
 
         The queries move in step, twice as many blocks each time, so that all which need a block in
@@ -88,7 +108,7 @@ class BlockIndex:
         order = np.argsort(-bounds, axis=1, kind="stable")
         bounds = np.take_along_axis(bounds, order, axis=1)
 
-        leaders, searching, done = Leaders(len(queries), k), np.arange(len(queries)), 0
+        searching, done = np.arange(len(queries)), 0
         while len(searching) and done < len(self._ids):
             step = slice(done, 2 * done + 1)
             blocks, best_cases = order[searching, step], bounds[searching, step]
@@ -96,7 +116,6 @@ class BlockIndex:
             askers = searching[np.nonzero(hopeful)[0]]
             self._score(queries, excluded, askers, blocks[hopeful], leaders)
             searching, done = searching[hopeful[:, -1]], step.stop
-        return leaders
 
     def _score(
         self,

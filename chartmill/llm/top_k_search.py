@@ -1,13 +1,16 @@
 """Exact search for the vectors with the highest inner product with each query."""
 
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chartmill.llm.block_max import BLOCK_SIZE, BlockIndex
+from chartmill.llm.block_max import BLOCK_SIZE, NO_FLOOR, BlockIndex
 from chartmill.llm.columns import column
-from chartmill.llm.workers import prepare_workers, release_memory
+from chartmill.llm.workers import prepare_workers, release_memory, settle
+from chartmill.operators.combining import no_rows
 from chartmill.operators.ranking import top
 from chartmill.scratch import materialize_measured
 
@@ -15,6 +18,17 @@ SCALE = 1024
 SIDE_BYTES = 48 * 2**20
 
 _WEIGHT_BYTES, _CANDIDATE_BYTES = 8, 24
+_INTEGER_BITS = {"tinyint": 8, "smallint": 16, "int": 32, "bigint": 64}
+_FOUND = "query_id long, vec_id long, score long"
+_FLOOR = ("floor_score", "floor_id")
+
+
+class _Side(NamedTuple):
+    """The queries or the corpus, and the greatest length of their vectors."""
+
+    rows: DataFrame
+    n_rows: int
+    width: int
 
 
 def top_k_by_inner_product(
@@ -42,20 +56,23 @@ def top_k_by_inner_product(
     The corpus is dealt evenly into shards and the queries into batches, `side_bytes` each at most,
     however often a vector or an id occurs. A task searches one shard's `BlockIndex` for one batch
     and hands on only `k` rows a query. Nothing is broadcast.
+
+    Several batches go round the shards in turns, a shard meeting one batch in each. So the shuffle
+    on disk stays in proportion to the input, and a failure repeats one turn at most. A query starts
+    each turn from its k-th result so far, by which it skips blocks and hands on fewer rows.
     """
     if k < 1:
         raise ValueError("A search must ask for at least one result.")
     spark = corpus.sparkSession
     prepare_workers(spark)
-    asked, n_queries, query_width = _stored(
-        _weighted(queries, id_column, vector_column, scale).distinct()
-    )
-    offered, n_rows, row_width = _stored(_weighted(corpus, id_column, vector_column, scale))
-    width = max(query_width, row_width, 1)
+    asked = _stored(_weighted(queries, id_column, vector_column, scale).distinct())
+    offered = _stored(_weighted(corpus, id_column, vector_column, scale))
+    width = max(asked.width, offered.width, 1)
     row_bytes = (width + 1) * _WEIGHT_BYTES
-    n_batches = 1 + n_queries * (row_bytes + k * _CANDIDATE_BYTES) // side_bytes
-    n_shards = 1 + n_rows * row_bytes // side_bytes
-    n_shards = max(n_shards, spark.sparkContext.defaultParallelism // n_batches)
+    n_batches = 1 + asked.n_rows * (row_bytes + k * _CANDIDATE_BYTES) // side_bytes
+    n_shards = 1 + offered.n_rows * row_bytes // side_bytes
+    n_turns = min(n_batches, n_shards)
+    n_shards = max(n_shards, spark.sparkContext.defaultParallelism * n_turns // n_batches)
 
     def search(batch: pa.Table, shard: pa.Table) -> pa.Table:
         release_memory()
@@ -64,20 +81,28 @@ def top_k_by_inner_product(
         if len(batch) and len(shard):
             index = BlockIndex(shard["id"].to_numpy(), _matrix(shard["weights"], width), block_size)
             excluded = query_ids if exclude_own_id else None
-            numbers, ids, scores = index.search(_matrix(batch["weights"], width), k, excluded)
+            floors = np.column_stack([batch[name].to_numpy() for name in _FLOOR])
+            weights = _matrix(batch["weights"], width)
+            numbers, ids, scores = index.search(weights, k, excluded, floors)
         return pa.table({"query_id": query_ids[numbers], "vec_id": ids, "score": scores})
 
-    def by_tile(rows: DataFrame, batch: Column, shard: Column):
-        tiled = rows.select("id", "weights", batch.alias("batch"), shard.alias("shard"))
+    def by_tile(rows: DataFrame):
         # A tile is far more work than its size suggests, so Spark must not merge the partitions.
-        return tiled.repartition(n_batches * n_shards, "batch", "shard").groupBy("batch", "shard")
-
-    found = (
-        by_tile(asked, _one_of(n_batches), _each_of(n_shards))
-        .cogroup(by_tile(offered, _each_of(n_batches), _one_of(n_shards)))
-        .applyInArrow(search, "query_id long, vec_id long, score long")
-    )
-    ranked = top(found, k, [F.desc("score"), "vec_id"], by=["query_id"])
+        n_tiles = n_batches * n_shards // n_turns
+        return rows.repartition(n_tiles, "batch", "shard").groupBy("batch", "shard")
+
+    def best_after(turn: int, earlier: DataFrame) -> DataFrame:
+        batches = _with_floors(asked.rows, earlier, k).withColumn("batch", _one_of(n_batches))
+        batches = batches.withColumn("shard", _met_by(F.col("batch") + turn, n_shards, n_turns))
+        shards = offered.rows.withColumn("shard", _one_of(n_shards))
+        shards = shards.withColumn("batch", _met_by(F.col("shard") - turn, n_batches, n_turns))
+        found = by_tile(batches).cogroup(by_tile(shards)).applyInArrow(search, _FOUND)
+        candidates = found.unionByName(earlier.drop("position"))
+        return top(candidates, k, [F.desc("score"), "vec_id"], by=["query_id"])
+
+    ranked = best_after(0, no_rows(spark, f"{_FOUND}, position int"))
+    for turn in range(1, n_turns):
+        ranked = best_after(turn, settle(ranked))
     return ranked.select("query_id", F.col("position").alias("rank"), "vec_id", "score")
 
 
@@ -91,20 +116,35 @@ def _weighted(rows: DataFrame, id_column: str, vector_column: str, scale: int) -
     )
 
 
-def _stored(rows: DataFrame) -> tuple[DataFrame, int, int]:
-    """The rows, their number and their greatest length. Each gets a `serial`, which is written
-    down so that a task that has to be run again deals its rows as before."""
-    numbered = rows.withColumn("serial", F.monotonically_increasing_id())
-    stored, sizes = materialize_measured(numbered, n=F.count("*"), width=F.max(F.size("weights")))
-    return stored, sizes["n"], sizes["width"] or 0
+def _stored(rows: DataFrame) -> _Side:
+    """The rows, with weights in the narrowest type that holds them. Each gets a `serial`, which is
+    written down so that a task that has to be run again deals its rows as before."""
+    stored, sizes = materialize_measured(
+        rows.withColumn("serial", F.monotonically_increasing_id()),
+        n=F.count("*"),
+        width=F.max(F.size("weights")),
+        largest=F.max(F.greatest(F.array_max("weights"), -F.array_min("weights"))),
+    )
+    n_bits = (sizes["largest"] or 0).bit_length()
+    narrowest = next(name for name, bits in _INTEGER_BITS.items() if n_bits < bits)
+    narrowed = stored.withColumn("weights", F.col("weights").cast(f"array<{narrowest}>"))
+    return _Side(narrowed, sizes["n"], sizes["width"] or 0)
+
+
+def _with_floors(queries: DataFrame, ranked: DataFrame, k: int) -> DataFrame:
+    """Add the score and id of each query's k-th result so far, as `_FLOOR`."""
+    last = ranked.where(F.col("position") == k).select("query_id", "score", "vec_id")
+    floors = {name: F.coalesce(name, F.lit(absent)) for name, absent in zip(_FLOOR, NO_FLOOR)}
+    return queries.join(last.toDF("id", *_FLOOR), "id", "left").withColumns(floors)
 
 
 def _one_of(count: int) -> Column:
     return F.pmod(F.xxhash64("serial"), F.lit(count)).cast("int")
 
 
-def _each_of(count: int) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
+def _met_by(place: Column, count: int, n_turns: int) -> Column:
+    """One row for each number below `count` that stands at a place on a ring of `n_turns`."""
+    return F.explode(F.sequence(F.pmod(place, F.lit(n_turns)), F.lit(count - 1), F.lit(n_turns)))
 
 
 def _matrix(vectors: pa.ChunkedArray, width: int) -> np.ndarray:

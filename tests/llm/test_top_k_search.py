@@ -85,6 +85,41 @@ def test_among_copies_the_search_stops_at_the_smallest_ids():
     assert (ids.tolist(), index.n_scored) == ([0, 1, 2, 4, 5, 6, 7, 8, 9, 10], 1)
 
 
+def test_a_floor_from_another_shard_spares_blocks_and_loses_nothing():
+    chance = np.random.default_rng(3)
+    vectors, queries = chance.integers(-99, 99, (4_000, 3)), chance.integers(-99, 99, (50, 3))
+    exact = queries @ vectors.T
+    order = np.argsort(-exact, axis=1, kind="stable")
+    floors = np.column_stack([exact[np.arange(50), order[:, 2]], order[:, 2]])
+    alone, floored = (BlockIndex(np.arange(4_000), vectors, block_size=4) for _ in range(2))
+    alone.search(queries, 30)
+    _, ids, _ = floored.search(queries, 30, floors=floors)
+    assert (ids.reshape(50, 2) == order[:, :2]).all()
+    assert floored.n_scored < alone.n_scored / 2
+
+
+def test_repeated_rows_and_short_rankings_carry_over_the_turns(spark):
+    rows = [(n % 5, [n % 3 / 8, -32.0]) for n in range(15)] * 2
+    for k, side_bytes in [(7, 350), (40, 700)]:
+        found = searched(spark, rows[:4], rows, k, side_bytes=side_bytes, block_size=2)
+        assert found == by_brute_force(rows[:4], rows, k)
+
+
+@pytest.mark.parametrize("largest", [127, 128, 2**15, 2**31])
+def test_weights_at_the_edge_of_a_type_stay_exact(spark, largest):
+    rows = [(1, [largest / 1024, 0.0]), (2, [-largest / 1024, 0.001]), (3, [0.002, -0.002])]
+    assert searched(spark, rows, rows, 2) == by_brute_force(rows, rows, 2)
+
+
+def test_the_shuffle_of_a_turn_grows_in_proportion_to_the_input(spark, tmp_path):
+    def shuffled_in_last_turn(n_rows: int) -> int:
+        corpus = spark.range(n_rows).selectExpr("id vec_id", "array(sin(id), cos(id)) embedding")
+        found = top_k_by_inner_product(corpus.where("vec_id % 4 = 0"), corpus, 1, side_bytes=13_000)
+        return work_of(spark, tmp_path, lambda: found).records_shuffled
+
+    assert shuffled_in_last_turn(8_000) < 2.3 * shuffled_in_last_turn(4_000)
+
+
 def test_a_flood_of_one_row_is_shared_among_tasks(spark, tmp_path):
     corpus = spark.range(60_000).selectExpr("7L AS vec_id", "array(1d, 2d) AS embedding")
     queries = vectors_of(spark, [(1, [1.0, 1.0])])

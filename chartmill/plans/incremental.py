@@ -29,6 +29,7 @@ from chartmill.scratch import materialize, materialize_measured
 from chartmill.sources.deliveries import typed_records
 from chartmill.sources.inputs import Inputs
 from chartmill.sources.layouts import Layout
+from chartmill.sources.listings import arrived_with, listing_digest
 from chartmill.sources.store import Draft, Release, Store
 from chartmill.sources.upserts import deal_anew_if_outgrown, upsert
 
@@ -40,6 +41,9 @@ CLEAN_ROWS_LAYOUT = Layout("month", key="track_id", sort_by=("track_id",))
 # The note of a release whose dimensions and books match its clean rows: the digest of the side
 # inputs that they were built from. A job that changes the rows alone removes it.
 BUILT_FROM = "side_inputs"
+# The note that gives, by a digest of the side inputs' last listing, the digest of their rows.
+_SIDE_LISTING = "side_listing"
+_SIDE_INPUTS = ("catalogue", "lookup_responses", "lookup_log", "market_meta", "genre_rules")
 
 
 class StoredCleanRows(CleanRows):
@@ -66,6 +70,14 @@ class _Repair(NamedTuple):
     new: CleanRows
 
 
+class _News(NamedTuple):
+    """The deliveries still to be applied, and the stamps of the files opened to find them."""
+
+    files: DataFrame
+    n_files: int
+    stamps: DataFrame | None
+
+
 def store_clean_rows(feed: DataFrame, store: Store) -> Release:
     """Start the table `clean_rows` from the whole feed."""
     origin = {
@@ -117,8 +129,9 @@ def start_warehouse(inputs: Inputs, store: Store) -> Release:
     start_from_feed(inputs, store)
     if BUILT_FROM not in store.current().notes:
         with store.publish() as draft:
+            side_notes = _side_notes(inputs, draft)
             rebuild_dimensions(inputs, StoredCleanRows(draft["clean_rows"]), draft)
-            draft.notes[BUILT_FROM] = side_inputs_digest(inputs)
+            draft.notes.update(side_notes)
     return store.current()
 
 
@@ -141,28 +154,54 @@ def refresh_warehouse(inputs: Inputs, store: Store) -> Release:
     built `Warehouse`. They follow from the changed rows alone (see `upkeep`), and are rebuilt only
     if the store has no current books, if the genre sources or market facts have changed, or if two
     keys newly collide. With nothing new, nothing is published.
+
+    With fresh `inputs`, what is new is told from listings: neither the files of earlier merges nor
+    unchanged side inputs are read to find that out.
     """
     before = store.current()
-    news = inputs.delivered_files.withColumn("digest", F.xxhash64("file_id", "content"))
-    if "applied_files" in before:
-        news = news.join(before["applied_files"], ["file_id", "digest"], "left_anti")
-    (news, seen), side_inputs = run_together(
-        store.spark,
-        lambda: materialize_measured(news, n_files=F.count("*")),
-        lambda: side_inputs_digest(inputs),
+    news, side_notes = run_together(
+        store.spark, lambda: _unapplied(inputs, before), lambda: _side_notes(inputs, before)
     )
-    has_books = before.notes.get(BUILT_FROM) == side_inputs
-    if has_books and not seen["n_files"]:
+    has_books = before.notes.get(BUILT_FROM) == side_notes[BUILT_FROM]
+    if has_books and not news.n_files:
         return before
     with store.publish() as draft:
-        repair = _repair_facts(draft, typed_records(news))
-        draft.append("applied_files", news.select("file_id", "digest"))
+        repair = _repair_facts(draft, typed_records(news.files))
+        draft.append("applied_files", news.files.select("file_id", "digest"))
+        if news.stamps is not None:
+            draft.append("opened_files", news.stamps)
         if not (has_books and _kept_up(Upkeep(inputs, before, draft, *repair))):
             rebuild_dimensions(inputs, StoredCleanRows(draft["clean_rows"]), draft)
-        draft.notes[BUILT_FROM] = side_inputs
+        draft.notes.update(side_notes)
     return draft
 
 
+def _unapplied(inputs: Inputs, release: Release) -> _News:
+    """Stamps only spare the reading. Whether a delivery was applied is decided by its content."""
+    listed, stamps = inputs.list_files("delivered_files"), None
+    if listed is None:
+        delivered = inputs.delivered_files
+    else:
+        if "opened_files" in release:
+            listed = listed.join(release["opened_files"], "stamp", "left_anti")
+        listed = materialize(listed)
+        delivered, stamps = inputs.read_deliveries(arrived_with(listed)), listed.select("stamp")
+    news = delivered.withColumn("digest", F.xxhash64("file_id", "content"))
+    if "applied_files" in release:
+        news = news.join(release["applied_files"], ["file_id", "digest"], "left_anti")
+    news, seen = materialize_measured(news, n_files=F.count("*"))
+    return _News(news, seen["n_files"], stamps)
+
+
+def _side_notes(inputs: Inputs, release: Release) -> dict:
+    """What to note of the side inputs. They are read unless the release knows their listing."""
+    if (listed := inputs.list_files(*_SIDE_INPUTS)) is None:
+        return {BUILT_FROM: side_inputs_digest(inputs)}
+    listing = listing_digest(listed)
+    digest = release.notes.get(_SIDE_LISTING, {}).get(listing) or side_inputs_digest(inputs)
+    return {BUILT_FROM: digest, _SIDE_LISTING: {listing: digest}}
+
+
 def _kept_up(upkeep: Upkeep) -> bool:
     try:
         upkeep.run()

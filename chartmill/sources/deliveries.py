@@ -29,20 +29,24 @@ _LIKELY_COMPRESSION = 16
 _ROW_BYTES = 48
 
 
-def read_delivery_table(spark: SparkSession, location: str) -> DataFrame:
-    """Deliveries that were landed in a Parquet table, one row per file.
+def read_delivery_table(
+    spark: SparkSession, location: str, wanted: Column | bool = True
+) -> DataFrame:
+    """Deliveries that were landed in the `wanted` files of a Parquet table, one row per delivery.
 
     Cutting up a file costs far more than reading it, so a small table is spread over all cores.
     """
-    delivered = spark.read.schema(schemas.FEED_FILES).parquet(location)
+    delivered = spark.read.schema(schemas.FEED_FILES).parquet(location).where(F.lit(wanted))
     cores = spark.sparkContext.defaultParallelism
     if len(delivered.inputFiles()) < cores:
         return delivered.repartition(cores, "file_id")
     return delivered
 
 
-def read_delivery_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The CSV files below the folder, compressed or not: file_id, file_name and content.
+def read_delivery_folder(
+    spark: SparkSession, folder: str, wanted: Column | bool = True
+) -> DataFrame:
+    """The `wanted` CSV files below the folder, compressed or not: file_id, file_name and content.
 
     A large file has several rows, each with its header and the number of `records_before` its own.
     `file_id` follows the order of delivery: by modification time, then by path. It is made from
@@ -52,7 +56,8 @@ def read_delivery_folder(spark: SparkSession, folder: str) -> DataFrame:
     path = F.col("_metadata.file_path")
     growth = F.when(path.rlike(f"({_COMPRESSED})$"), _LIKELY_COMPRESSION).otherwise(1)
     is_large = F.col("_metadata.file_size") * growth > WHOLE_FILE_BYTES
-    listed = spark.read.load(folder, "binaryFile", recursiveFileLookup=True).where(_is_csv(path))
+    is_read = _is_csv(path) & wanted
+    listed = spark.read.load(folder, "binaryFile", recursiveFileLookup=True).where(is_read)
     listed = listed.select(path, "_metadata.file_modification_time", is_large)
     ties = numbered(listed.toDF("file_path", "arrival", "is_large"), ["arrival"], ["file_path"])
     file_id = F.unix_millis("arrival") * _FILES_PER_MILLISECOND + F.col("position")
@@ -63,12 +68,12 @@ def read_delivery_folder(spark: SparkSession, folder: str) -> DataFrame:
     )
 
     small = spark.read.text(folder, wholetext=True, recursiveFileLookup=True)
-    found = small.where(_is_csv(path) & ~is_large).select(
+    found = small.where(is_read & ~is_large).select(
         path, F.col("value").alias("content"), F.lit(0).alias("records_before")
     )
     if seen["n_large"]:
         lines = read_lines(spark, folder, recursiveFileLookup=True)
-        found = found.unionByName(_in_batches(lines.where(_is_csv(path) & is_large)))
+        found = found.unionByName(_in_batches(lines.where(is_read & is_large)))
     return materialize(
         found.join(broadcast_if_small(file_ids, seen["n_bytes"]), "file_path").select(
             "file_id", file_name("file_path").alias("file_name"), "content", "records_before"

@@ -5,18 +5,23 @@ import logging
 from collections.abc import Sequence
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from chartmill import files
 from chartmill.operators.cleaning import REQUIRED_COLUMNS
-from chartmill.operators.combining import no_rows
+from chartmill.operators.combining import no_rows, stacked
 from chartmill.operators.keywords import KeywordRules
 from chartmill.sources import deliveries, schemas
 from chartmill.sources.csv_files import MALFORMED, read_csv
+from chartmill.sources.listings import list_files
 from chartmill.sources.store import Store
 
 log = logging.getLogger(__name__)
 
+# The inputs whose files are not named like their attribute, and the suffixes that inputs can have.
+_FILE_NAMES = {"delivered_files": "feed_files", "catalogue": "tag_catalogue"}
+_SUFFIXES = ("", ".parquet", ".csv", ".csv.json", ".json")
+
 
 class Inputs:
     """Opens each input when it is first used, and fails with FileNotFoundError if it is missing.
@@ -43,12 +48,16 @@ class Inputs:
     @cached_property
     def delivered_files(self) -> DataFrame:
         """Chart files that came after the feed, one row per file."""
+        return self.read_deliveries()
+
+    def read_deliveries(self, wanted: Column | bool = True) -> DataFrame:
+        """The deliveries in the files whose metadata meets a condition. No other is opened."""
         location = self.locate("feed_files", ".parquet", "")
         if location.endswith(".parquet"):
-            return deliveries.read_delivery_table(self.spark, location)
+            return deliveries.read_delivery_table(self.spark, location, wanted)
         if n_rejected := self.rejected_files.count():
             log.warning("%d files in %s cannot be read as deliveries", n_rejected, location)
-        return deliveries.read_delivery_folder(self.spark, location)
+        return deliveries.read_delivery_folder(self.spark, location, wanted)
 
     @cached_property
     def rejected_files(self) -> DataFrame:
@@ -93,6 +102,19 @@ class Inputs:
         required = ["rule_set", "keyword", "label"]
         return KeywordRules(self._table("genre_rules", schemas.GENRE_RULES, "rule_id", required))
 
+    def list_files(self, *attributes: str) -> DataFrame | None:
+        """A listing of the files that some deliveries or side inputs are about to be read from.
+
+        There is none if one of them was assigned or is open already, as it may then hold other rows
+        than the files do now.
+        """
+        if any(attribute in vars(self) for attribute in attributes):
+            return None
+        names = [_FILE_NAMES.get(attribute, attribute) for attribute in attributes]
+        places = [f"{self.folder}/{name}{suffix}" for name in names for suffix in _SUFFIXES]
+        present = [place for place in places if files.exists(self.spark, place)]
+        return stacked(list_files(self.spark, place) for place in present) if present else None
+
     def locate(self, name: str, *suffixes: str) -> str:
         """The location of an input under the first of the suffixes that exists."""
         candidates = [f"{self.folder}/{name}{suffix}" for suffix in suffixes]

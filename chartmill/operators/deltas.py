@@ -33,5 +33,14 @@ def carried_forward(
     by: Sequence[str], whole: DataFrame, before: DataFrame, after: DataFrame
 ) -> DataFrame:
     """The tally of a whole table, once a slice of it with one tally has come to have another."""
-    taken_back = before.withColumns({c: -F.col(c) for c in before.columns if c not in by})
-    return added_up(by, whole, taken_back, after)
+    return added_up(by, whole, _taken_back(by, before), after)
+
+
+def gains(by: Sequence[str], before: DataFrame, after: DataFrame) -> DataFrame:
+    """What has to be added to one tally to give another, for just the groups that differ."""
+    counts = F.array(*after.drop(*by).columns)
+    return added_up(by, after, _taken_back(by, before)).where(F.exists(counts, lambda n: n != 0))
+
+
+def _taken_back(by: Sequence[str], tally: DataFrame) -> DataFrame:
+    return tally.withColumns({c: -F.col(c) for c in tally.columns if c not in by})

@@ -11,15 +11,18 @@ from pyspark.sql import functions as F
 from chartmill.analytics.overlap import count_overlap
 from chartmill.functions.dates import day_bit, month_key, week_start
 from chartmill.functions.measures import chart_points
+from chartmill.functions.numbers import rounded_percent
 from chartmill.model import GLOBAL_MARKET, GRAIN, MEASURES, STAY
 from chartmill.operators.cleaning import complete_rows, is_entry, out_of_range
+from chartmill.operators.deltas import added_up, gains
 from chartmill.operators.joining import KeySet
 from chartmill.scratch import materialize, materialize_measured
 from chartmill.sources.layouts import Layout
-from chartmill.sources.store import Draft, partitions_of
+from chartmill.sources.store import Draft
 from chartmill.sources.upserts import Rewritten, exchange_rows, upsert
 
 _BY_TRACK = Layout("month", key="track_id")
+_BY_MARKET = Layout("month", key="market")
 
 
 def clean_entries(draft: Draft, batch: DataFrame) -> Rewritten:
@@ -65,15 +68,34 @@ def weekly_points(draft: Draft, batch: DataFrame) -> None:
 
 
 def daily_overlap(draft: Draft, batch: DataFrame) -> None:
-    """`daily_overlap` of each market with the same day's global chart, whichever came first."""
+    """`daily_overlap` of each market with the same day's global chart, whichever came first.
+
+    Every track adds to a day's counts by itself. So only the batch's tracks are counted, on its
+    days, with and without it; what they gain is added to the stored counts.
+    """
+    day, is_global = ["snapshot_date", "month"], F.col("market") == GLOBAL_MARKET
+    chart = ["market", *day]
+
+    def tally(rows: DataFrame) -> DataFrame:
+        return count_overlap(rows.where(~is_global), rows.where(is_global), day).drop("overlap_pct")
+
+    def summed(tallies: DataFrame) -> DataFrame:
+        share = rounded_percent("shared_tracks", "total_tracks")
+        return added_up(chart, tallies.drop("overlap_pct")).withColumn("overlap_pct", share)
+
     seen = _sightings(batch).drop("daily_rank")
-    parts, _ = upsert(draft, "sightings", seen, GRAIN, _BY_TRACK, lambda rows: rows.distinct())
-    months = partitions_of(parts)
-    rows = draft["sightings"].where(F.col("month").isin(months))
-    is_global = F.col("market") == GLOBAL_MARKET
-    day = ["snapshot_date", "month"]
-    overlap = count_overlap(rows.where(~is_global), rows.where(is_global), period=day)
-    draft.replace_parts("daily_overlap", overlap, [f"month={month}" for month in months], "month")
+    if "sightings" not in draft:
+        _, rows = upsert(draft, "sightings", seen, GRAIN, _BY_TRACK, lambda rows: rows.distinct())
+        gained = materialize(tally(rows))
+    else:
+        part = draft.layout("sightings").part()
+        seen, found = materialize_measured(seen.distinct(), parts=F.collect_set(part))
+        stored = draft.rows_in("sightings", found["parts"])
+        known = materialize(stored.join(seen, ["track_id", "snapshot_date"], "left_semi"))
+        news = seen.join(known, list(GRAIN), "left_anti")
+        upsert(draft, "sightings", news, GRAIN, _BY_TRACK, lambda rows: rows.distinct())
+        gained = gains(chart, tally(known), tally(known.unionByName(seen)))
+    upsert(draft, "daily_overlap", gained, chart, _BY_MARKET, summed)
 
 
 def track_reach(draft: Draft, batch: DataFrame) -> None:
@@ -132,7 +154,8 @@ def chart_runs(draft: Draft, batch: DataFrame) -> None:
     """`chart_runs`: each track's unbroken stretches of days in a market. A late day can join two.
 
     A run is filed under the month in which it ends. Those that ended before the batch's earliest
-    day cannot change and are not read, and only months in which a run changes are rewritten.
+    day cannot change and are not read, nor are the buckets without a track of the batch. Only the
+    parts in which a run changes are rewritten.
     """
     day = F.col("snapshot_date")
     days = _sightings(batch).groupBy(*STAY, day.alias("start_date"), day.alias("end_date"))
@@ -142,7 +165,9 @@ def chart_runs(draft: Draft, batch: DataFrame) -> None:
         return
     runs, seen = materialize_measured(runs, eve=month_key(F.date_sub(F.min("start_date"), 1)))
     if seen["eve"] is not None:
-        recent = draft["chart_runs"].where(F.col("month") >= seen["eve"])
+        tracks = KeySet(runs.select("track_id"))
+        stored = draft.rows_with("chart_runs", "track_id", tracks, spread_by="market")
+        recent = stored.where(F.col("month") >= seen["eve"])
         known = materialize(recent.join(runs, list(STAY), "left_semi"))
         joined = _join_touching(known.unionByName(runs))
         exchange_rows(draft, "chart_runs", known, joined, [*STAY, "start_date"])

@@ -53,7 +53,7 @@ def test_batches_and_restarts_do_not_matter(arrivals, awkward_folder, table):
     assert_as_defined(tables[table].drop("month"), awkward_folder, f"stream_{table}")
 
 
-@pytest.mark.parametrize("table", ["weekly_points", "daily_overlap", "track_reach"])
+@pytest.mark.parametrize("table", ["weekly_points", "daily_overlap", "track_reach", "chart_runs"])
 def test_tables_that_outgrow_one_bucket_stay_the_same(
     arrivals, configure, monkeypatch, awkward_folder, table
 ):
@@ -132,6 +132,24 @@ def test_a_late_row_rewrites_only_the_month_that_holds_its_key(arrivals, table):
     assert after[table].count() == 3
 
 
+def test_a_late_global_row_moves_only_the_overlap_of_its_tracks_markets(arrivals, configure):
+    def rewritten_by(row: dict) -> list[int]:
+        before = arrivals.catch_up(updates.daily_overlap)
+        arrivals.drop_rows(row)
+        after = arrivals.catch_up(updates.daily_overlap)
+        names = ("sightings", "daily_overlap")
+        assert all(len(after.parts(name)) > 1 for name in names)
+        return [len(set(after.locations(name)) - set(before.locations(name))) for name in names]
+
+    configure({layouts.BUCKET_SETTING: "10"})
+    arrivals.drop_rows(*[{"track_id": f"t{n}", "country": f"M{n // 2}"} for n in range(40)])
+    assert rewritten_by({"track_id": "t7", "country": None}) == [1, 1]
+    assert rewritten_by({"track_id": "t7", "country": "GL"}) == [0, 0]
+    overlap = arrivals.store.current()["daily_overlap"]
+    expected = {f"M{n}": (2, 0, 0.0) for n in range(20)} | {"M3": (2, 1, 50.0)}
+    assert values(overlap, "market", "total_tracks", "shared_tracks", "overlap_pct") == expected
+
+
 def test_a_long_stream_keeps_only_the_files_that_recent_releases_need(arrivals, tmp_path):
     arrivals.drop_rows({"snapshot_date": date(2023, 6, 1)})
     for number in range(7):

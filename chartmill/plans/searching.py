@@ -32,7 +32,7 @@ _USUAL_GRAMS_PER_NAME = 16
 
 
 def build_search_index(warehouse: Store) -> Release:
-    """Add the `INDEXES` to a warehouse. Merges then keep them current; a full build drops them."""
+    """Add the `INDEXES` to a warehouse. Merges and full builds then keep them current."""
     with warehouse.publish() as draft:
         index_names(draft)
     return draft

@@ -140,13 +140,19 @@ def write_star(
 def build_warehouse(
     normalized: Tables, market_meta: DataFrame, rules: KeywordRules, warehouse: Store
 ) -> Release:
-    """Replace all eight star tables and the reports of `check_and_report`, or none of them."""
+    """Replace all eight star tables and the reports of `check_and_report`, or none of them.
+
+    A warehouse that has a search index gets a new one in the same release.
+    """
     sums = facts.control_sums()
     with warehouse.publish() as draft:
+        was_indexed = searching.has_search_index(draft)
         draft.watch("fact_chart", sums)
         write_star(normalized, market_meta, rules, draft)
         taken = count_row(draft.spark, {name: draft.observed["fact_chart"][name] for name in sums})
         check_and_report(normalized, draft, facts.with_fingerprints(taken))
+        if was_indexed:
+            searching.index_names(draft)
     return draft
 
 

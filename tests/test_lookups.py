@@ -8,6 +8,8 @@ from chartmill.analytics import titles
 from chartmill.operators import combining, joining
 from chartmill.operators.joining import KeyFilter, KeySet
 from chartmill.plans import searching
+from chartmill.plans.derived import normalized_tables
+from chartmill.plans.warehouse import build_warehouse
 from chartmill.queries.common import stored_star
 from chartmill.sources.layouts import BUCKET_SETTING, Layout
 from chartmill.sources.upserts import upsert
@@ -84,6 +86,18 @@ def test_the_index_finds_just_the_names_that_contain_a_text(indexed):
     assert all(indexed.artists_matching(text).isEmpty() for text in ("", "a", " a "))
 
 
+def test_a_full_build_renews_the_index_that_it_finds(spark, empty_folder):
+    inputs = Inputs(spark, empty_folder)
+    inputs.feed = frame(spark, "chart_feed", feed_rows({"name": "Old song"}))
+    store = stored_star(inputs, with_genres=False)
+    searching.build_search_index(store)
+    inputs.feed = frame(spark, "chart_feed", feed_rows({"name": "New"}))
+    tables = normalized_tables(inputs)
+    built = build_warehouse(tables, inputs.market_meta, inputs.genre_rules, store)
+    assert {row.gram for row in built["title_index"].collect()} == {"new", "ew"}
+    assert Warehouse(built).tracks_matching("NEW", "title").collect() == [("t1", "New")]
+
+
 def test_a_page_falls_back_to_the_first_market_and_may_span_all_years(indexed, awkward_folder):
     page = titles.title_page(indexed, "50%_off", preferred_market="Atlantis").collect()
     curves = {}

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartmill.functions.numbers import total
+from chartmill.operators.joining import join_in_parts
 from chartmill.operators.ranking import top
 from chartmill.scratch import materialize, materialize_measured
 
@@ -30,16 +31,45 @@ def nearest_sets(
     ruinous for items that are in nearly all sets. Instead the sets are dealt into tiles of bounded
     size, and each two tiles form a block. A block's overlaps are one matrix product inside a task.
     They are final there, so only each set's best k leave it.
+
+    Sets of one size that differ only in items which no other set has are *twins*: equally similar
+    to each other and to any third. Ties go by name, so only the first k of them can be anyone's
+    neighbours. Just those and the next are compared, and the rest take that one's neighbours. The
+    work is quadratic in the sets that remain.
     """
     members = members.select(F.col(set_column).alias("name"), F.col(item_column).alias("item"))
     members = materialize(members.distinct())
-    sizes, counts = materialize_measured(
-        members.groupBy("name").agg(F.count("*").alias("size")),
-        n_sets=F.count("*"),
-        n_rows=total("size"),
+    sets, of_all = materialize_measured(_profiles(members), n_sets=F.count("*"))
+    compared, counts = materialize_measured(
+        top(sets, k + 1, ["name"], by=["profile"]), n_sets=F.count("*"), n_rows=total("size")
     )
     needed = ceil(max(counts["n_sets"] / sets_per_tile, counts["n_rows"] / rows_per_tile))
     n_tiles = max(min(needed, counts["n_sets"]), 1)
+    if has_spare_twins := counts["n_sets"] < of_all["n_sets"]:
+        members = join_in_parts(members, compared.select("name"), "name", "item", "left_semi")
+    nearest = _nearest_by_blocks(compared.select("name", "size"), members, k, n_tiles)
+    if has_spare_twins:
+        nearest = materialize(nearest)
+        models = compared.where(F.col("position") == k + 1).select("name", "profile")
+        spare = sets.join(compared, "name", "left_anti").select("name", "profile")
+        lent = models.join(nearest, "name").drop("name")
+        nearest = nearest.unionByName(join_in_parts(spare, lent, "profile", "name").drop("profile"))
+    return nearest.select(F.col("name").alias(set_column), "position", "neighbour", "similarity")
+
+
+def _profiles(members: DataFrame) -> DataFrame:
+    """Each set's `size`, and a `profile` that twins have in common: the size, and two independent
+    sums of 64-bit hashes of the items that are also in another set."""
+    holders = members.groupBy("item").agg(F.count("*").alias("n"), F.min("name").alias("name"))
+    own_items = holders.where("n = 1").select("name", "item", F.lit(-1).alias("sign"))
+    signed = members.withColumn("sign", F.lit(1)).unionByName(own_items)
+    size = F.count_if(F.col("sign") > 0).alias("size")
+    hashes = [F.xxhash64(F.lit(seed), "item").cast("decimal(20)") for seed in (1, 2)]
+    sums = F.array(*[F.sum(hashed * F.col("sign")) for hashed in hashes]).alias("sums")
+    return signed.groupBy("name").agg(size, F.struct(size, sums).alias("profile"))
+
+
+def _nearest_by_blocks(sizes: DataFrame, members: DataFrame, k: int, n_tiles: int) -> DataFrame:
     tile = F.pmod(F.hash("name"), F.lit(n_tiles)).alias("tile")
 
     def best_in_block(block: tuple, sets: pd.DataFrame, patterns: pd.DataFrame) -> pd.DataFrame:
@@ -74,8 +104,7 @@ def nearest_sets(
         .cogroup(_patterns(members, tile).groupBy("low", "high"))
         .applyInPandas(best_in_block, "name string, neighbour string, similarity double")
     )
-    nearest = top(similar, k, [F.desc("similarity"), "neighbour"], by=["name"])
-    return nearest.select(F.col("name").alias(set_column), "position", "neighbour", "similarity")
+    return top(similar, k, [F.desc("similarity"), "neighbour"], by=["name"])
 
 
 def _patterns(members: DataFrame, tile: Column) -> DataFrame:

@@ -110,15 +110,30 @@ def test_only_the_rows_of_rare_keys_are_shuffled(spark, measure, broadcast_bytes
     assert measure(joined).records_shuffled <= most_shuffled
 
 
-def test_similar_sets_make_rows_in_proportion_to_the_sets(spark, measure):
+def test_sets_around_one_hit_make_rows_in_proportion_to_their_number(spark, measure):
     def shuffled(n_sets: int) -> int:
-        members = spark.range(n_sets).select(F.hex("id").alias("owner"), F.lit(1).alias("thing"))
-        nearest = partial(nearest_sets, members, "owner", "thing", 5, rows_per_tile=n_sets // 2)
+        members = spark.range(n_sets).selectExpr("hex(id) owner", "explode(array(-1, id)) thing")
+        nearest = partial(nearest_sets, members, "owner", "thing", 5, sets_per_tile=50)
         return measure(nearest).records_shuffled
 
     assert shuffled(1000) < 2.2 * shuffled(500) < 40_000
 
 
+def test_twins_that_are_not_compared_still_get_their_own_neighbours(spark):
+    shared = [[], ["x"], ["x", "y"], ["y", "z"]]
+    sets = {f"s{n}": {*shared[n % 4], *[f"{n}/{own}" for own in range(n % 3)]} for n in range(90)}
+    sets = {name: items for name, items in sets.items() if items} | {"all": {"x", "y", "z"}}
+    expected = []
+    for name, own in sets.items():
+        met = {other: items for other, items in sets.items() if other != name and own & items}
+        ranked = sorted((-len(own & items) / len(own | items), key) for key, items in met.items())
+        expected += [(name, n, other, -score) for n, (score, other) in enumerate(ranked[:3], 1)]
+    rows = [(name, item) for name, items in sets.items() for item in items]
+    members = spark.createDataFrame(rows, "owner string, thing string")
+    found = nearest_sets(members, "owner", "thing", 3, sets_per_tile=20).collect()
+    assert sorted(map(tuple, found)) == sorted(expected)
+
+
 def test_collaborators_make_rows_in_proportion_to_the_artists(spark, measure, empty_folder):
     def shuffled(n_shared: int) -> int:
         names = [f"a{number}" for number in range(3 * n_shared)]

@@ -16,6 +16,11 @@ _made_in_block: ContextVar[list[TemporaryFolder] | None] = ContextVar("scratch",
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new, empty folder under `spark.checkpoint.dir` that lasts as long as the application."""
+    return discardable_folder(spark).location
+
+
+def discardable_folder(spark: SparkSession) -> TemporaryFolder:
+    """Like `scratch_folder`, for a caller that knows when it is done with the folder."""
     context = spark.sparkContext
     shared = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not shared:
@@ -26,7 +31,7 @@ def scratch_folder(spark: SparkSession) -> str:
     folder = TemporaryFolder(spark, shared)
     if (made := _made_in_block.get()) is not None:
         made.append(folder)
-    return folder.location
+    return folder
 
 
 @contextmanager
@@ -42,14 +47,14 @@ def short_lived_scratch() -> Iterator[None]:
             folder.discard()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows once, as a Parquet table that later steps read.
+def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
+    """Compute the rows once, as a Parquet table in a new or given folder that later steps read.
 
     This cuts the lineage like `checkpoint()`. In addition each reader scans only the columns it
     needs, and Spark learns the true size of the table when it plans a join.
     """
     spark = rows.sparkSession
-    location = f"{scratch_folder(spark)}/rows"
+    location = f"{folder or scratch_folder(spark)}/rows"
     rows.write.parquet(location)
     return spark.read.schema(rows.schema).parquet(location)
 

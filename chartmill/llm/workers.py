@@ -117,12 +117,12 @@ def table_of(columns: Sequence, schema: pa.Schema) -> pa.Table:
     return pa.Table.from_arrays(list(columns), schema=schema)
 
 
-def settle(rows: DataFrame) -> DataFrame:
+def settle(rows: DataFrame, folder: str | None = None) -> DataFrame:
     """Materialize the rows and free at once the disk that the shuffles behind them took."""
     settings = rows.sparkSession.conf
     before = settings.get(CLEANUP_SETTING)
     settings.set(CLEANUP_SETTING, "true")
     try:
-        return materialize(rows)
+        return materialize(rows, folder)
     finally:
         settings.set(CLEANUP_SETTING, before)

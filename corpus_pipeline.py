@@ -16,7 +16,8 @@ from chartmill.llm.language_id import identify_languages
 from chartmill.llm.language_model import LanguageModel
 from chartmill.llm.line_dedup import remove_repeated_lines
 from chartmill.llm.queries import ENCODING_RANKS, read_table, tokenizer_file
-from chartmill.llm.workers import settle
+from chartmill.llm.workers import prepare_workers, settle
+from chartmill.scratch import discardable_folder, short_lived_scratch
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
@@ -88,10 +89,20 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to `documents`. Each result is written to the shared folder and reread."""
-    docs = read_table(spark, sf_dir, "documents")
+    """Apply the stages to `documents`. Each result is written to the shared folder and reread.
+
+    Once a stage's result is written, its own tables and the result before it are discarded.
+    """
+    # The package that goes to the executors must outlast the first stage's tables.
+    prepare_workers(spark)
+    docs, earlier = read_table(spark, sf_dir, "documents"), None
     for _, stage in STAGES:
-        docs = settle(stage(spark, docs, sf_dir))
+        result = discardable_folder(spark)
+        with short_lived_scratch():
+            docs = settle(stage(spark, docs, sf_dir), result.location)
+        if earlier is not None:
+            earlier.discard()
+        earlier = result
     return docs
 
 

@@ -8,7 +8,8 @@ import pytest
 
 import corpus_pipeline
 from chartmill.llm import queries
-from chartmill.scratch import materialize
+from chartmill.llm.workers import prepare_workers
+from chartmill.scratch import CHECKPOINT_SETTING, materialize
 from tests.llm.corpora import ODD_TEXTS, documents_of, records, with_clashes
 
 
@@ -62,6 +63,25 @@ def test_each_stage_acts_on_its_own_cases_and_leaves_the_rest(spark, tmp_path):
     assert all(row["decodes_exactly"] and row["n_tokens"] > 0 for row in encoded)
 
 
+def test_a_run_leaves_nothing_behind_but_its_result(spark, tmp_path):
+    item = prose(100, 15)
+    texts = [prose(1, 200), prose(1, 200) + " kakakaka", None, item, prose(5, 90)]
+    labels = {"lang": ["xx"] * 5, "source": ["site"] * 5, "n_chars": [0] * 5}
+    documents = pa.table({"doc_id": range(5), "text": texts, **labels})
+    pq.write_table(documents, tmp_path / "documents.parquet")
+    pq.write_table(pa.table({"item_id": [1], "text": [item]}), tmp_path / "benchmark.parquet")
+
+    prepare_workers(spark)
+    settings = spark._jsparkSession.sessionState().conf()
+    settings.setConfString(CHECKPOINT_SETTING, str(tmp_path / "shared"))
+    try:
+        encoded = corpus_pipeline.run(spark, str(tmp_path))
+    finally:
+        settings.unsetConf(CHECKPOINT_SETTING)
+    assert len(list((tmp_path / "shared").iterdir())) == 1
+    assert {row["doc_id"]: row["decodes_exactly"] for row in records(encoded)} == {0: True, 4: True}
+
+
 @pytest.mark.parametrize(
     ("name", "lost"),
     [("line_dedup", []), ("jaccard_join", [0, 7]), ("decontamination", []), ("bpe_round_trip", [])],

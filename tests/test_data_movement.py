@@ -1,14 +1,17 @@
 """Rows that a job has no reason to move stay where they lie, with no help from broadcasts."""
 
+from unittest.mock import Mock
+
 import pytest
 from pyspark.sql import functions as F
 
 from chartmill import Inputs, Store
 from chartmill.operators import star_diff
-from chartmill.plans import incremental
+from chartmill.operators.combining import stacked
+from chartmill.plans import incremental, upkeep
 from chartmill.sources.layouts import BUCKET_SETTING
 from tests.measuring import work_of
-from tests.tables import feed_of
+from tests.tables import feed_of, values
 
 N_ROWS = 30_000
 ONE_ROW = "track_id = 't7' AND market = 'm1' AND snapshot_date = '2024-01-09'"
@@ -79,3 +82,19 @@ def test_facts_differ_by_their_album_and_not_by_its_key(star):
     }
     differing = star_diff.differing_rows(star, after)
     assert differing.where("table_name = 'fact_chart'").count() == N_ROWS / 50
+
+
+def test_references_are_counted_without_a_shuffle_of_the_rows(star, measure):
+    rows = star["clean_rows"]
+    changed = upkeep._changed_references(rows, rows.where(f"NOT ({ONE_ROW})"))
+    for lost in changed.values():
+        assert [row[-1] for row in lost.collect()] == [-1]
+    assert measure(lambda: stacked(changed.values())).records_shuffled < N_ROWS / 10
+
+
+def test_only_first_rows_are_sorted_and_shuffled_in_full(star, monkeypatch):
+    sorting = Mock(wraps=incremental.keep_first)
+    monkeypatch.setattr(incremental, "keep_first", sorting)
+    firsts = incremental.StoredCleanRows(star["clean_rows"]).first_rows
+    assert values(firsts, "track_id", "row_seq") == {f"t{n}": n for n in range(50)}
+    assert max(call.args[0].count() for call in sorting.call_args_list) < N_ROWS / 20

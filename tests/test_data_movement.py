@@ -1,6 +1,7 @@
 """Rows that a job has no reason to move stay where they lie, with no help from broadcasts."""
 
-from unittest.mock import Mock
+from shutil import copytree
+from unittest.mock import Mock, patch
 
 import pytest
 from pyspark.sql import functions as F
@@ -98,3 +99,26 @@ def test_only_first_rows_are_sorted_and_shuffled_in_full(star, monkeypatch):
     firsts = incremental.StoredCleanRows(star["clean_rows"]).first_rows
     assert values(firsts, "track_id", "row_seq") == {f"t{n}": n for n in range(50)}
     assert max(call.args[0].count() for call in sorting.call_args_list) < N_ROWS / 20
+
+
+def correction(feed, rank: int):
+    """A delivery that changes the rank in the feed's last row."""
+    last = feed.where(F.col("row_seq") == N_ROWS - 1).withColumnRenamed("row_seq", "record_no")
+    return last.withColumns({"file_id": F.lit(rank).cast("long"), "daily_rank": F.lit(rank)})
+
+
+@pytest.fixture
+def own_store(spark, store, tmp_path) -> Store:
+    return Store(spark, copytree(store.root, tmp_path / "store"))
+
+
+def test_a_repair_shuffles_only_the_facts_around_its_changes(feed, own_store, measure):
+    records = correction(feed, 9)
+    incremental.merge_deliveries(records, own_store)
+    with patch.object(incremental, "_upsert_records"):
+        work = measure(lambda: incremental.refresh_facts(records, own_store)["fact_changes"])
+    assert work.records_shuffled < N_ROWS / 10
+    after = own_store.current()
+    assert values(after["fact_changes"], "outcome", "daily_rank") == {"updated": 9}
+    ranks = after["fact_chart"].groupBy("daily_rank").count()
+    assert values(ranks, "daily_rank", "count") == {1: N_ROWS - 1, 9: 1}

@@ -1,5 +1,6 @@
 """Rows that a job has no reason to move stay where they lie, with no help from broadcasts."""
 
+from datetime import date
 from shutil import copytree
 from unittest.mock import Mock, patch
 
@@ -7,12 +8,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from chartmill import Inputs, Store
-from chartmill.operators import star_diff
+from chartmill.operators import cleaning, star_diff
 from chartmill.operators.combining import stacked
 from chartmill.plans import incremental, upkeep
 from chartmill.sources.layouts import BUCKET_SETTING
+from tests.comparing import assert_same_rows
 from tests.measuring import work_of
-from tests.tables import feed_of, values
+from tests.tables import feed_of, feed_rows, frame, values
 
 N_ROWS = 30_000
 ONE_ROW = "track_id = 't7' AND market = 'm1' AND snapshot_date = '2024-01-09'"
@@ -122,3 +124,29 @@ def test_a_repair_shuffles_only_the_facts_around_its_changes(feed, own_store, me
     assert values(after["fact_changes"], "outcome", "daily_rank") == {"updated": 9}
     ranks = after["fact_chart"].groupBy("daily_rank").count()
     assert values(ranks, "daily_rank", "count") == {1: N_ROWS - 1, 9: 1}
+
+
+def test_an_upsert_leaves_the_other_rows_of_a_part_where_they_lie(feed, own_store, measure):
+    records = correction(feed, 9)
+    work = measure(lambda: incremental.merge_deliveries(records, own_store)["clean_rows"])
+    assert work.records_shuffled < N_ROWS / 100
+    outcomes = incremental.merge_outcomes(own_store.current()["clean_rows"]).groupBy("outcome")
+    assert values(outcomes.count(), "outcome", "count") == {"kept": N_ROWS - 1, "updated": 1}
+
+
+def test_clean_rows_are_shuffled_once_on_their_way_into_the_store(spark, feed, measure, tmp_path):
+    store = Store(spark, tmp_path / "rows")
+    work = measure(lambda: incremental.store_clean_rows(feed, store)["clean_rows"])
+    assert work.records_shuffled < 1.1 * N_ROWS
+
+
+def test_repeats_are_found_however_often_they_come(spark):
+    days = [date(1969, 12, 31), date(1970, 1, 1), date(1970, 3, 5), date(2024, 1, 1)]
+    rows = [
+        {"track_id": f"t{n_copies}{n_others}", "snapshot_date": day}
+        for n_copies in range(1, 6)
+        for n_others in range(4)
+        for day in days[::2] * n_copies + days[1::2] * n_others
+    ]
+    feed = frame(spark, "chart_feed", feed_rows(*rows))
+    assert_same_rows(cleaning.clean_rows_in_place(feed), cleaning.clean_rows(feed))

@@ -8,8 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from chartmill import Inputs, Store
+from chartmill.model import MOVEMENTS
 from chartmill.operators import cleaning, star_diff
 from chartmill.operators.combining import stacked
+from chartmill.operators.facts import reach_steps, stays, with_market_history, with_reach
 from chartmill.plans import incremental, upkeep
 from chartmill.sources.layouts import BUCKET_SETTING
 from tests.comparing import assert_same_rows
@@ -150,3 +152,25 @@ def test_repeats_are_found_however_often_they_come(spark):
     ]
     feed = frame(spark, "chart_feed", feed_rows(*rows))
     assert_same_rows(cleaning.clean_rows_in_place(feed), cleaning.clean_rows(feed))
+
+
+def test_a_build_shuffles_only_the_repeated_rows_to_clean_its_feed(feed, measure):
+    repeated = feed.where("row_seq % 100 = 0").withColumn("row_seq", F.col("row_seq") + N_ROWS)
+    clean = cleaning.CleanFeed(feed.union(repeated), keep=["album_name"])
+    assert measure(lambda: clean.rows).records_shuffled < N_ROWS / 10
+    assert clean.tallies["rows"] == N_ROWS
+    assert clean.rows.where(F.col("row_seq") >= N_ROWS).count() == N_ROWS / 100
+
+
+def test_facts_are_shuffled_once_and_a_hit_keeps_its_measures_across_lanes(
+    spark, feed, measure, monkeypatch, tmp_path
+):
+    monkeypatch.setattr("chartmill.operators.facts.ROWS_PER_LANE", 100, raising=False)
+    staggered = feed.where("row_seq div 250 >= row_seq div 50 % 5 * (row_seq % 7)")
+    staggered = staggered.withColumn("daily_rank", F.expr("int(1 + row_seq % 47)"))
+    clean = cleaning.CleanFeed(staggered, keep=MOVEMENTS)
+    expected = with_reach(with_market_history(clean.entries), reach_steps(stays(clean.entries)))
+    store = Store(spark, tmp_path / "facts")
+    work = measure(lambda: incremental.store_facts(clean, store)["fact_chart"])
+    assert work.records_shuffled < 1.3 * clean.n_entries
+    assert_same_rows(store.current()["fact_chart"].select(expected.columns), expected)

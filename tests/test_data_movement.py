@@ -12,7 +12,10 @@ from chartmill.model import MOVEMENTS
 from chartmill.operators import cleaning, star_diff
 from chartmill.operators.combining import stacked
 from chartmill.operators.facts import reach_steps, stays, with_market_history, with_reach
+from chartmill.operators.star_rules import check_star_rules
 from chartmill.plans import incremental, upkeep
+from chartmill.plans.loading import load_normalized
+from chartmill.plans.staging import stage_feed
 from chartmill.sources.layouts import BUCKET_SETTING
 from tests.comparing import assert_same_rows
 from tests.measuring import work_of
@@ -174,3 +177,22 @@ def test_facts_are_shuffled_once_and_a_hit_keeps_its_measures_across_lanes(
     work = measure(lambda: incremental.store_facts(clean, store)["fact_chart"])
     assert work.records_shuffled < 1.3 * clean.n_entries
     assert_same_rows(store.current()["fact_chart"].select(expected.columns), expected)
+
+
+def test_repeated_keys_are_counted_without_shuffling_the_others(star, measure):
+    facts = star["fact_chart"]
+    undated = facts.where(ONE_ROW).withColumn("date_key", F.lit(None).cast("int"))
+    broken = {**star, "fact_chart": stacked([facts, facts.where(ONE_ROW), undated, undated])}
+    assert measure(lambda: check_star_rules(broken)).records_shuffled < N_ROWS / 5
+    counts = values(check_star_rules(broken), "rule_name", "n_checked", "n_violations")
+    assert counts["fact_chart_key_repeated"] == (N_ROWS + 1, 2)
+
+
+def test_a_load_checks_its_entries_where_they_lie(spark, feed, measure, empty_folder, tmp_path):
+    inputs, store = Inputs(spark, empty_folder), Store(spark, tmp_path / "loaded")
+    inputs.feed = feed
+    staged = stage_feed(inputs, Store(spark, tmp_path / "staged"))
+    work = measure(lambda: load_normalized(staged, store)["key_checks"])
+    assert work.records_shuffled < N_ROWS / 5
+    counts = values(store.current()["key_checks"], "rule_name", "n_checked", "n_violations")
+    assert counts["entries_key_repeated"] == (N_ROWS, 0)

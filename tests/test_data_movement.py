@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from chartmill import Inputs, Store
 from chartmill.model import MOVEMENTS
-from chartmill.operators import cleaning, star_diff
+from chartmill.operators import cleaning, star_audit, star_diff
 from chartmill.operators.combining import stacked
 from chartmill.operators.facts import reach_steps, stays, with_market_history, with_reach
 from chartmill.operators.star_rules import check_star_rules
@@ -196,3 +196,16 @@ def test_a_load_checks_its_entries_where_they_lie(spark, feed, measure, empty_fo
     assert work.records_shuffled < N_ROWS / 5
     counts = values(store.current()["key_checks"], "rule_name", "n_checked", "n_violations")
     assert counts["entries_key_repeated"] == (N_ROWS, 0)
+
+
+def test_an_audit_shuffles_only_the_facts_that_may_share_a_key(star, measure):
+    facts, found = star["fact_chart"], []
+    broken = {**star, "fact_chart": facts.union(facts.where(ONE_ROW))}
+
+    def audit():
+        found.append(star_audit.offending_rows(broken))
+        return found[0]
+
+    assert measure(audit).records_shuffled < N_ROWS / 5
+    offenders = found[0].where("table_name = 'fact_chart'").groupBy("rule_name").count()
+    assert values(offenders, "rule_name", "count") == {"key": 2}
